@@ -32,9 +32,10 @@ def base_quantity(quantity: str = "product_qty") -> Column:
     return F.when(F.col("uom_factor") == 1, F.col(quantity)).otherwise(F.try_divide(quantity, "uom_factor"))
 
 
-def base_unit_price() -> Column:
-    """The price of one base unit, from a price that is quoted per the row's own unit."""
-    return F.col("price_unit") * F.col("uom_factor")
+def base_unit_price(line: str | None = None) -> Column:
+    """The price of one base unit, from a price per the unit of the row itself or of its struct ``line``."""
+    prefix = f"{line}." if line else ""
+    return F.col(f"{prefix}price_unit") * F.col(f"{prefix}uom_factor")
 
 
 def with_doubles(rows: DataFrame) -> DataFrame:

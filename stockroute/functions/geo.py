@@ -29,3 +29,8 @@ def surface_distance(dx: Column, dy: Column, dz: Column) -> Column:
     """Great-circle metres between two points, from the differences of their cartesian coordinates."""
     chord = F.sqrt(dx * dx + dy * dy + dz * dz)
     return F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0))) * (2 * EARTH_RADIUS_M)
+
+
+def whole_metres(distance: Column) -> Column:
+    """Round a distance without ``round``, which takes every double through a decimal."""
+    return F.floor(distance + 0.5)

@@ -15,10 +15,10 @@ from stockroute.defaults import PEAK_THURSDAY
 from stockroute.functions.workdays import BUSINESS_ZONE, Day, Period, parse_date
 from stockroute.models import categories, forecast, recommendations, risks, zones
 from stockroute.operators.frames import stack
-from stockroute.plans.inventory import availability, demand, ledger, picks, replenishment, stock_history
+from stockroute.plans.inventory import availability, demand, ledger, picks, replenishment, safety_stock, stock_history
 from stockroute.plans.logistics import backlog, fleet, load_sheets, manifest, returns, service, upcoming
 from stockroute.plans.partners import agents, identity, messages
-from stockroute.plans.pricing import audit, margins, price_history
+from stockroute.plans.pricing import audit, margins, outliers, price_history
 from stockroute.plans.purchasing import purchase_orders, receipts, requisitions, suppliers
 from stockroute.plans.sales import assortment, confirmation, export, layaway, order_lines, screening, summaries
 from stockroute.plans.upkeep import backfill, business_days, delivery_files, extract, order_copy, quality
@@ -52,6 +52,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         purchase_orders.received_purchase_orders,
         availability.available_vs_outbound_report,
         replenishment.replenishment_report,
+        replenishment.pooled_replenishment_report,
         demand.pending_demand,
         order_lines.warehouse_order_lines,
         order_lines.farm_construction_order_lines,
@@ -61,6 +62,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         audit.price_changes,
         audit.pricelist_changes,
         manifest.delivery_manifest_report,
+        load_sheets.route_load_true_weights,
         upcoming.routing_sheet,
         upcoming.new_agent_deliveries,
         upcoming.institution_deliveries,
@@ -78,6 +80,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         stock_history.backfill_stock_history_trailing,
         order_lines.reload_confirmed_order_lines,
         backfill.copy_snapshots_to_database,
+        extract.extract_erp,
         extract.extract_and_summarise_orders,
         delivery_files.ingest_delivery_files,
         order_copy.merge_order_changes,
@@ -91,12 +94,15 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         ledger.daily_stock_balance,
         ledger.stockout_spells,
         ledger.stock_ageing,
+        ledger.requisition_stock_check,
         demand.pending_order_allocation,
         replenishment.reorder_proposals,
+        safety_stock.safety_stock_levels,
         picks.approx_fast_movers,
         price_history.list_price_history,
         price_history.sales_below_list_price,
         margins.realised_margin,
+        outliers.supplier_price_outliers,
         summaries.sales_rollup,
         summaries.approx_rolling_customers,
         summaries.approx_order_value_quantiles,

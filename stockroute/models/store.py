@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockroute.concurrency import side_by_side
-from stockroute.sinks.versions import Versions, store
-from stockroute.storage import output_root
+from stockroute.sinks.versions import Versions
+from stockroute.storage import output_root, store
 
 log = logging.getLogger(__name__)
 

@@ -26,11 +26,9 @@ def smallest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return kept.select(*[f"kept.{name}" if name in values else name for name in rows.columns if name != COPIES], COPIES)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep the row of each key that is greatest by ``order``, which should leave no ties."""
-    values = [name for name in rows.columns if name not in key]
-    kept = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("kept"))
-    return kept.select(*[name if name in key else f"kept.{name}" for name in rows.columns])
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
+    """Keep the row of each key that is greatest by ``order``, which must be neither null nor tied."""
+    return rows.groupBy(*key).agg(*[F.max_by(name, order).alias(name) for name in rows.columns if name not in key])
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

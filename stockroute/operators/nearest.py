@@ -7,18 +7,20 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroute.functions.geo import AXES, surface_distance
+from stockroute.functions.geo import AXES, surface_distance, whole_metres
 from stockroute.operators.frames import stack
 from stockroute.storage import pin
 
 # A cell with more targets than this is divided, along each axis into so many parts, down to this width in metres.
-CROWDED = 64
+CROWDED = 128
 DIVISIONS = 4
 NARROWEST_M = 1e-4
 
 # Covers floating-point error in a lower bound.
 SLACK_M = 1e-6
 
+HIGHEST_ID = 2**63 - 1
+
 
 def nearest_within(seekers: DataFrame, targets: DataFrame, radius_m: int, crowded: int = CROWDED) -> DataFrame:
     """Each ``seeker``'s closest ``target`` and its ``distance_m``, if one is within ``radius_m``.
@@ -27,48 +29,58 @@ def nearest_within(seekers: DataFrame, targets: DataFrame, radius_m: int, crowde
     metres, and ties go to the lowest target.
 
     Targets are sorted into a grid of cubes. A seeker keeps only the cells that could beat the best target it has seen,
-    and a crowded cell is divided before it is opened. So a seeker is compared with a few dozen targets even if a third
-    of them all are in one town.
+    and a crowded cell is divided before it is opened. So a seeker is compared with the targets of a few cells even if a
+    third of them all are in one town.
     """
     width = 2.0 * (radius_m + 1)
     points = pin(targets.groupBy(*AXES).agg(F.min("target").alias("target")).select(F.struct("*").alias("point")))
     around = [
-        F.array(*[F.floor(F.col(axis) / width - 0.5) + step for axis, step in zip(AXES, steps)])
+        F.xxhash64(*[F.floor(F.col(axis) / width - 0.5) + step for axis, step in zip(AXES, steps)])
         for steps in product((0, 1), repeat=len(AXES))
     ]
-    searches = seekers.select("seeker", *AXES, F.explode(F.array(*around)).alias("cell"))
+    to_beat = _offer(F.lit(radius_m), F.lit(HIGHEST_ID))
+    searches = seekers.select("seeker", *AXES, to_beat.alias("to_beat"), F.explode(F.array(*around)).alias("cell"))
+
     compared = []
     while True:
         points = points.withColumn("cell", _cell(width))
-        cells = pin(_summarise(points, width))
+        cells = _summarise(points, width)
         divide = (F.col("size") > crowded) & F.lit(width > NARROWEST_M)
         if cells.where(divide).isEmpty():
             compared.append(searches.join(points, "cell"))
             break
-        promising = pin(_promising(searches.join(cells, "cell"), radius_m))
+        cells = pin(cells)
+        promising = pin(_promising(searches.join(cells, "cell")))
         unsettled = promising.where(~F.col("settled")).drop("point")
         compared += [promising.where("settled"), unsettled.where(~divide).join(points, "cell")]
-        searches = unsettled.where(divide).select("seeker", *AXES, F.explode("parts").alias("cell"))
-        if searches.isEmpty():
-            break
-        points = pin(points.join(cells.where(divide), "cell", "left_semi"))
+        divided = unsettled.join(cells.where(divide), "cell")
+        searches = divided.select("seeker", *AXES, "to_beat", F.explode("parts").alias("cell"))
+        points = pin(points.join(divided.select("cell").distinct(), "cell", "left_semi"))
         width /= DIVISIONS
 
-    offers = stack(pairs.select("seeker", _offer(_distance_to_point()).alias("offer")) for pairs in compared)
-    in_reach = offers.where(F.col("offer.distance_m") <= radius_m)
-    return in_reach.groupBy("seeker").agg(F.min("offer").alias("best")).select("seeker", "best.target", "best.distance_m")
+    offer = _offer(_distance_to_point(), F.col("point.target"))
+    offers = stack(pairs.where(offer <= F.col("to_beat")).select("seeker", offer.alias("offer")) for pairs in compared)
+    return offers.groupBy("seeker").agg(F.min("offer").alias("best")).select("seeker", "best.target", "best.distance_m")
 
 
 def _cell(width: float) -> Column:
-    return F.array(*[F.floor(F.col(f"point.{axis}") / width) for axis in AXES])
+    """Cubes whose hashes collide merely act as one cell, since all bounds come from the points themselves."""
+    return F.xxhash64(*[F.floor(F.col(f"point.{axis}") / width) for axis in AXES])
 
 
 def _distance_to_point() -> Column:
     return surface_distance(*[F.col(axis) - F.col(f"point.{axis}") for axis in AXES])
 
 
-def _offer(distance: Column) -> Column:
-    return F.struct(F.round(distance).cast("long").alias("distance_m"), F.col("point.target").alias("target"))
+def _distance_to_box() -> Column:
+    def gap(axis: str) -> Column:
+        return F.greatest(F.col(f"low.{axis}") - F.col(axis), F.col(axis) - F.col(f"high.{axis}"), F.lit(0.0))
+
+    return surface_distance(*map(gap, AXES)) - SLACK_M
+
+
+def _offer(distance: Column, target: Column) -> Column:
+    return F.struct(whole_metres(distance).cast("long").alias("distance_m"), target.alias("target"))
 
 
 def _summarise(points: DataFrame, width: float) -> DataFrame:
@@ -82,14 +94,14 @@ def _summarise(points: DataFrame, width: float) -> DataFrame:
     )
 
 
-def _promising(visits: DataFrame, radius_m: int) -> DataFrame:
+def _promising(visits: DataFrame) -> DataFrame:
     """Drop the cells that cannot hold a seeker's answer. A cell is ``settled`` if its lowest target is its best."""
-    gaps = [F.greatest(F.col(f"low.{axis}") - F.col(axis), F.col(axis) - F.col(f"high.{axis}"), F.lit(0.0)) for axis in AXES]
-    at_best, certain = F.col("at_best"), F.col("certain")
+    at_best, certain, lowest = F.col("at_best"), F.col("certain"), F.col("point.target")
     return (
-        visits.withColumns({"at_best": _offer(surface_distance(*gaps) - SLACK_M), "certain": _offer(_distance_to_point())})
-        .where(at_best["distance_m"] <= radius_m)
-        .withColumn("to_beat", F.min(certain).over(Window.partitionBy("seeker")))
+        visits.withColumn("at_best", _offer(_distance_to_box(), lowest))
+        .where(at_best <= F.col("to_beat"))
+        .withColumn("certain", _offer(_distance_to_point(), lowest))
+        .withColumn("to_beat", F.least("to_beat", F.min(certain).over(Window.partitionBy("seeker"))))
         .where(at_best <= F.col("to_beat"))
-        .select("seeker", *AXES, "cell", "size", "point", "parts", (at_best == certain).alias("settled"))
+        .select("seeker", *AXES, "to_beat", "cell", "size", "point", (at_best == certain).alias("settled"))
     )

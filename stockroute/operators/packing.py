@@ -30,7 +30,7 @@ def pack(items: DataFrame, key: Sequence[str], capacity: int, limit: int = ITEMS
     best-fit decreasing. A group of more than ``limit`` items is packed in pieces, whose emptiest bins are then combined.
     """
     items = pin(items)
-    oversized = pin(oversized_groups(items, key, limit))
+    oversized = oversized_groups(items, key, limit)
     if oversized.isEmpty():
         return _pack_groups(items, key, capacity).select(*items.columns, "bin_no")
     ordinary = _pack_groups(join_groups(items, oversized, key, "left_anti"), key, capacity)

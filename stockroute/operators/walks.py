@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stockroute.functions.geo import AXES, EARTH_RADIUS_M, surface_distance
+from stockroute.functions.geo import AXES, EARTH_RADIUS_M, surface_distance, whole_metres
 from stockroute.operators.frames import stack
 from stockroute.operators.groups import join_groups, oversized_groups
 from stockroute.operators.sequences import numbered
@@ -34,7 +34,7 @@ def nearest_neighbour_walks(stops: DataFrame, key: Sequence[str], limit: int = S
     nearest to where the walk stands, and goes on for as long as no stop that was left out could be the next one.
     """
     stops = pin(stops.select(*key, "stop", *AXES))
-    oversized = pin(oversized_groups(stops, key, limit))
+    oversized = oversized_groups(stops, key, limit)
     if oversized.isEmpty():
         return _whole_walks(stops, key)
     ordinary, large = (join_groups(stops, oversized, key, how) for how in ("left_anti", "left_semi"))
@@ -48,7 +48,7 @@ def _whole_walks(stops: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _walks_in_stages(stops: DataFrame, key: Sequence[str], limit: int) -> list[DataFrame]:
     positions = stops.groupBy(*key).agg(F.min_by(F.struct(*AXES), "stop").alias("start"), F.lit(0).alias("visited"))
-    distance = F.round(surface_distance(*[F.col(axis) - F.col(f"start.{axis}") for axis in AXES]))
+    distance = whole_metres(surface_distance(*[F.col(axis) - F.col(f"start.{axis}") for axis in AXES]))
     stages = []
     while not stops.isEmpty():
         around = join_groups(stops, positions, key).withColumn("distance", distance)

@@ -101,6 +101,35 @@ def stockout_spells(
     )
 
 
+def requisition_stock_check(
+    spark: SparkSession,
+    source: Source,
+    start: Day = SEASON_START,
+    end: Day = SEASON_END,
+    locations: Sequence[int] = STORES,
+) -> DataFrame:
+    """Set the stock that a buyer saw on each requisition line beside what the ledger held at that moment.
+
+    The daily snapshots go by the first figure and replenishment by the second, so a difference explains why they
+    disagree. Lines that show the same figure for the same product and time are one row.
+    """
+    erp, period = Erp.open(spark, source), Period.between(start, end)
+    sightings = (
+        erp.requisition_lines.where(period.has_time("create_date"))
+        .selectExpr("product_id", "create_date AS seen_at", "qty_available AS qty_seen")
+        .dropna()
+        .distinct()
+    )
+    # Having no qty_seen, the moves of one instant sort ahead of what was seen at that instant.
+    moves = ledger(erp, period.last, locations).selectExpr("product_id", "write_date AS seen_at", "move_id", "change")
+    timeline = Sequences.of(stack([sightings, moves]), ["product_id"], ["seen_at", "qty_seen", "move_id"])
+    return with_doubles(
+        timeline.running_sums(qty_in_ledger=F.col("change"))
+        .rows.where(F.col("qty_seen").isNotNull())
+        .select(*sightings.columns, "qty_in_ledger", (F.col("qty_seen") - F.col("qty_in_ledger")).alias("difference"))
+    )
+
+
 def stock_ageing(
     spark: SparkSession, source: Source, as_of: Day = REPORT_DATE, locations: Sequence[int] = STORES
 ) -> DataFrame:

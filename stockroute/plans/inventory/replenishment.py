@@ -24,6 +24,7 @@ from stockroute.sources.erp import Erp, Source
 SALES_JOURNAL = "SAJ"
 
 REPLENISHMENT_REPORT = Report("replenishment_report", "Replenishment")
+POOLED_REPORT = Report("pooled_replenishment_report", "Replenishment, Both Stores Together")
 
 
 def store_flows(erp: Erp, locations: Sequence[int], pool_locations: bool) -> DataFrame:
@@ -112,19 +113,29 @@ def replenishment_report(
     return REPLENISHMENT_REPORT.publish(stock_cover(Erp.open(spark, source), day, **options), output, day)
 
 
-def reorder_proposals(
-    spark: SparkSession, source: Source, as_of: Day = REPORT_DATE, locations: Sequence[int] = STORES
+def pooled_replenishment_report(
+    spark: SparkSession, source: Source, as_of: Day = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
-    """Propose buying up to the maximum wherever stock, less what is promised to customers, is under the minimum.
+    """Show cover from one true balance over both stores, and from the working-day sales up to the report date."""
+    day = parse_date(as_of)
+    cover = stock_cover(Erp.open(spark, source), day, pool_locations=True, bounded=True, exclude_sundays=True)
+    return POOLED_REPORT.publish(cover, output, day)
 
-    A product follows its first active rule that has both limits.
-    """
-    erp, day = Erp.open(spark, source), parse_date(as_of)
+
+def rule_in_force() -> Column:
+    """A product follows its first active reorder rule that has both limits."""
     usable = F.filter(
         "orderpoints",
         lambda rule: rule["active"] & rule["product_min_qty"].isNotNull() & rule["product_max_qty"].isNotNull(),
     )
-    rule = F.get(usable, 0)
+    return F.get(usable, 0)
+
+
+def reorder_proposals(
+    spark: SparkSession, source: Source, as_of: Day = REPORT_DATE, locations: Sequence[int] = STORES
+) -> DataFrame:
+    """Propose buying up to the maximum wherever stock, less what is promised to customers, is under the minimum."""
+    erp, day, rule = Erp.open(spark, source), parse_date(as_of), rule_in_force()
     stock = ledger(erp, day, locations).groupBy("product_id").agg(F.sum("change").alias("stock"))
     promised = (
         join_details(pending_orders(erp, day).where(F.col("date_order") <= day), erp.lines, "order_id")

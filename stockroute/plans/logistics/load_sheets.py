@@ -45,6 +45,7 @@ SHEET_COLUMNS = (
 
 LOAD_SHEET = Report("route_load_sheet", "Route Load Sheet", order=("agent_name",))
 REDELIVERY_SHEET = Report("route_load_with_redeliveries", "Route Load Sheet with Redeliveries", order=("agent_name",))
+WEIGHED_SHEET = Report("route_load_true_weights", "Route Load Sheet with True Weights", order=("agent_name",))
 
 
 def _sheet_lines(erp: Erp, orders: DataFrame) -> DataFrame:
@@ -130,6 +131,15 @@ def route_load_with_redeliveries(
     return REDELIVERY_SHEET.publish(loads_due_or_rescheduled(Erp.open(spark, source), day, **options), output, day)
 
 
+def route_load_true_weights(
+    spark: SparkSession, source: Source, as_of: Day = PEAK_SUNDAY, output: str | None = None
+) -> DataFrame:
+    """Write the sheet to load vehicles by: weight times quantity, and a rescheduling logged twice counted once."""
+    day = parse_date(as_of)
+    loads = loads_due_or_rescheduled(Erp.open(spark, source), day, weight_by_quantity=True, distinct_redeliveries=True)
+    return WEIGHED_SHEET.publish(loads, output, day)
+
+
 def travel_days() -> Column:
     """The distinct days on which an order is on a vehicle: as planned and as rescheduled, Sundays moved to Monday."""
     planned = F.array_append(F.coalesce("redelivery_dates", F.array()), F.col("date_delivery"))

@@ -2,7 +2,7 @@ WITH places AS (
     SELECT id, is_agent IS TRUE AS agent,
            [p FOR p IN profiles IF abs(p.latitude) <= 90 AND abs(p.longitude) <= 180
                                    AND NOT (p.latitude = 0 AND p.longitude = 0)][1] AS place,
-           radians(place.latitude) AS north, radians(place.longitude) AS east
+           radians(place['latitude']) AS north, radians(place['longitude']) AS east
     FROM res_partner
 ), in_reach AS (
     SELECT c.id, a.id AS agent_id,

@@ -7,16 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroute.codes import LIST_PRICE, PRICELIST_ITEM, PRODUCT_TEMPLATE
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.workdays import Day, midnight, parse_date
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 
-# What the audit log calls the two kinds of record that hold prices, and the template's price field.
-PRODUCT_TEMPLATE = "Product Template"
-PRICELIST_ITEM = "Pricelist item"
-LIST_PRICE = "list_price"
-
 AUDIT_DAYS = 2
 
 PRICE_REPORT = Report(

@@ -33,7 +33,7 @@ def last_invoiced(erp: Erp, **invoice_types: str) -> DataFrame:
 
     A line without a creation time counts as the latest, and ties go to the highest id.
     """
-    line = F.struct("price_unit", base_unit_price().alias("unit_price"), "date_invoice", "uom_name")
+    line = F.struct("price_unit", "uom_factor", "date_invoice", "uom_name")
     recency = F.struct(F.isnull("create_date"), "create_date", "invoice_line_id")
     kind = F.col("invoice_type")
     return (
@@ -51,7 +51,7 @@ def products_sold_at_a_loss(erp: Erp) -> DataFrame:
     return (
         _saleable_products(erp)
         .join(last_invoiced(erp, bill=SUPPLIER_BILL), "product_id", "left")
-        .where(or_zero("bill.unit_price") > F.col("list_price"))
+        .where(or_zero(base_unit_price("bill")) > F.col("list_price"))
         .select(
             "product_id",
             "product_code",
@@ -60,7 +60,7 @@ def products_sold_at_a_loss(erp: Erp) -> DataFrame:
             F.col("list_price").alias("sale_price"),
             F.col("list_price").alias("cost_price"),
             or_zero("bill.price_unit").alias("invoice_price"),
-            rounded("bill.unit_price").alias("unit_cost"),
+            rounded(base_unit_price("bill")).alias("unit_cost"),
             _or_dash("bill.uom_name").alias("uom_name"),
         )
     )
@@ -97,7 +97,7 @@ def latest_prices(erp: Erp, day: date) -> DataFrame:
     def price_columns(side: str) -> list[Column]:
         return [
             or_zero(f"{side}.price_unit").alias(f"{side}_price"),
-            rounded(f"{side}.unit_price").alias(f"{side}_unit_price"),
+            rounded(base_unit_price(side)).alias(f"{side}_unit_price"),
             F.col(f"{side}.date_invoice").alias(f"{side}_date"),
             _or_dash(f"{side}.uom_name").alias(f"{side}_uom"),
         ]

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroute.codes import LIST_PRICE, PRODUCT_TEMPLATE
 from stockroute.functions.amounts import with_doubles
 from stockroute.functions.text import parse_price
 from stockroute.operators.groups import join_groups, latest_per_key
 from stockroute.operators.sequences import Sequences, as_of_join
-from stockroute.plans.pricing.audit import LIST_PRICE, PRODUCT_TEMPLATE
 from stockroute.sinks.versions import replace_table
 from stockroute.sources.erp import Erp, Source
 from stockroute.storage import output_root
@@ -43,7 +43,7 @@ def unreadable(items: DataFrame) -> DataFrame:
 
 def price_periods(edits: DataFrame) -> DataFrame:
     """Turn edits into back-to-back periods. The last of simultaneous edits wins, and a repeated price starts none."""
-    settled = latest_per_key(edits, ["product_tmpl_id", "changed_at"], ["log_id", "position"])
+    settled = latest_per_key(edits, ["product_tmpl_id", "changed_at"], F.struct("log_id", "position"))
     return (
         Sequences.of(settled.drop("log_id", "position"), ["product_tmpl_id"], ["changed_at"])
         .previous(price_before=F.col("list_price"))

@@ -11,9 +11,9 @@ from stockroute.concurrency import side_by_side
 from stockroute.functions.amounts import total
 from stockroute.operators.frames import stack
 from stockroute.operators.groups import join_groups, oversized_groups
-from stockroute.sinks.versions import Versions, store
+from stockroute.sinks.versions import Versions
 from stockroute.sources.erp import Erp, Source
-from stockroute.storage import output_root
+from stockroute.storage import output_root, store
 
 EXTRA_COPIES = "extra_copies"
 

@@ -15,14 +15,14 @@ from pyspark.sql.types import StructType
 from stockroute.operators.frames import conform, empty
 from stockroute.operators.groups import latest_per_key
 from stockroute.sinks.versions import Versions
-from stockroute.sources.schemas import FLAG, TEXT, record
+from stockroute.sources.schemas import FLAG, INTEGER, record
 
 REMOVED = "removed"
 WRITTEN_IN = "written_in"
 
 
-class BatchLog:
-    """A table that batches only add rows to."""
+class _Parts:
+    """The versions that together make up a table. The newest one's notes list them all."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -31,19 +31,12 @@ class BatchLog:
         newest = next(self._versions.finished(), None)
         self._state = newest.notes if newest else {"parts": [], "batch_id": -1}
 
-    @property
-    def is_new(self) -> bool:
-        return not self._state["parts"]
-
-    def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self._state["batch_id"]
-
-    def read(self) -> DataFrame:
-        return self._scan(self.schema)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if not self.has_batch(batch_id):
-            self._commit(conform(rows, self.schema), self._state["parts"], batch_id)
+    def _add(self, rows: DataFrame, batch_id: int | None) -> None:
+        if batch_id is None or batch_id > self._state["batch_id"]:
+            self._commit(rows, self._state["parts"], batch_id)
+        else:
+            # A stream saves its own state only as the batch is computed, so even a known batch has to run.
+            rows.write.format("noop").mode("append").save()
 
     def _scan(self, schema: StructType) -> DataFrame:
         paths = [f"{self._versions.folder.path}/{name}" for name in self._state["parts"]]
@@ -51,13 +44,23 @@ class BatchLog:
 
     def _commit(self, rows: DataFrame, earlier_parts: list[str], batch_id: int | None) -> None:
         with self._versions.write() as version:
-            rows.withColumn(WRITTEN_IN, F.lit(version.name)).write.parquet(version.path)
+            rows.withColumn(WRITTEN_IN, F.lit(version.number)).write.parquet(version.path)
             version.notes["parts"] = [*earlier_parts, version.name]
             version.notes["batch_id"] = self._state["batch_id"] if batch_id is None else batch_id
         self._state = version.notes
 
 
-class KeyedTable(BatchLog):
+class BatchLog(_Parts):
+    """A table that batches only add rows to."""
+
+    def read(self) -> DataFrame:
+        return self._scan(self.schema)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self._add(conform(rows, self.schema), batch_id)
+
+
+class KeyedTable(_Parts):
     """A table with one row per key, in which a later batch's row replaces an earlier one.
 
     Once ``max_parts`` batches have piled up they are folded into one, which keeps reads short.
@@ -70,18 +73,14 @@ class KeyedTable(BatchLog):
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` picks the wanted keys first, so that only their history is shuffled."""
-        history = narrow(self._scan(StructType([*self.schema, *record(**{REMOVED: FLAG, WRITTEN_IN: TEXT})])))
+        history = narrow(self._scan(StructType([*self.schema, *record(**{REMOVED: FLAG, WRITTEN_IN: INTEGER})])))
         if len(self._state["parts"]) > 1:
-            history = latest_per_key(history, self.key, [WRITTEN_IN])
+            history = latest_per_key(history, self.key, WRITTEN_IN)
         return history.where(~F.col(REMOVED)).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace ``rows``, at most one per key. A true ``removed`` column takes the key out instead."""
-        if self.has_batch(batch_id):
-            return
         removed = REMOVED if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
-        self._commit(conform(rows, self.schema, removed), self._state["parts"], batch_id)
+        self._add(conform(rows, self.schema, removed), batch_id)
         if len(self._state["parts"]) > self.max_parts:
             self._commit(self.read().withColumn(REMOVED, F.lit(False)), [], batch_id)
-
-    upsert = append

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroute.storage import Location
+from stockroute.storage import Location, store
 
 NOTES = "_notes.json"
 FINISHED = "_FINISHED"
@@ -29,6 +29,10 @@ class Version:
     path: str
     notes: dict = field(default_factory=dict)
 
+    @property
+    def number(self) -> int:
+        return int(self.name[1:])
+
 
 class Versions:
     """The versions of one output, of which the newest finished one is current."""
@@ -64,12 +68,6 @@ class Versions:
         (folder / FINISHED).create()
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and return the stored copy."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the current version of the Parquet table at ``path`` and return the stored copy."""
     with Versions(rows.sparkSession, path).write() as version:

@@ -52,17 +52,19 @@ class Database:
     def count(self, table: str) -> int:
         return self._query(f"SELECT COUNT(*) AS n FROM {_checked(table)}")[0][0]
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
+    def read(self, table: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
         """The declared columns of a whole table, divided among tasks by the first integer column.
 
-        The tasks do not share a transaction, so read from a replica or at a quiet hour.
+        An ``optional`` column that the table lacks is null. The tasks do not share a transaction, so read from a
+        replica or at a quiet hour.
         """
         present = self.columns(table)
         missing = [name for name in schema.names if name not in present]
-        if missing:
-            raise SchemaError(f"{table} lacks {', '.join(missing)}")
+        if required := [name for name in missing if name not in optional]:
+            raise SchemaError(f"{table} lacks {', '.join(required)}")
         divider = next((field.name for field in schema if field.dataType == ID), None)
-        return conform(self._relation(table, self.ranges(table, divider) if divider else None), schema)
+        rows = self._relation(table, self.ranges(table, divider) if divider else None)
+        return conform(rows.withColumns(dict.fromkeys(missing, F.lit(None))), schema)
 
     def ranges(self, table: str, column: str) -> list[str]:
         """Conditions that together cover every row once, each matching no more than about ``rows_per_task`` rows.

@@ -19,26 +19,36 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out, in which case it gets a temporary folder.
     """
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return configured.rstrip("/")
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stockroute-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockroute-"))
+    return context.getCheckpointDir()
 
 
 def output_root(spark: SparkSession, output: str | None) -> str:
     """The folder that a job writes under: ``output``, or else a new one inside the shared folder."""
     if output is not None:
         return str(output).rstrip("/")
-    return f"{shared_folder(spark).rstrip('/')}/stockroute-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/stockroute-output/{uuid.uuid4().hex}"
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and return the stored copy."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where the result outlives any executor.
+
+    A written table has a true size for Spark to choose joins by. ``checkpoint()`` would keep the old plan's estimate,
+    which in a loop of joins grows until merely multiplying it takes minutes.
+    """
+    return store(rows, f"{shared_folder(rows.sparkSession)}/stockroute-scratch/{uuid.uuid4().hex}")
 
 
 @contextmanager

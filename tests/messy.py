@@ -102,4 +102,15 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         columns = [field for field in schema if field.name != "id"]
         rows = [{f.name: _value(rng, table, f.name, f.dataType) for f in columns} for _ in range(SIZES[table])]
         tables[table] = rows + rng.sample(rows, len(rows) // 10)
+    _add_rare_cases(rng, tables["sale_order"], tables["sale_order_line"])
     return tables
+
+
+def _add_rare_cases(rng: random.Random, orders: list[dict], lines: list[dict]) -> None:
+    """Chance alone gives too few next-day orders, and hardly any that were sent twice."""
+    for order in rng.sample(orders, 120):
+        order.update(confirmation_date=datetime(2024, 1, 19) + rng.choice(TIMES), date_delivery=date(2024, 1, 20))
+    for original in rng.choices(range(1, 200), k=60):
+        orders.append(orders[original - 1])
+        copies = [{**line, "order_id": len(orders)} for line in lines if line["order_id"] == original]
+        lines += copies[::-1] + (copies[:1] if rng.random() < 0.3 else [])

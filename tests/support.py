@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import csv
+import io
 import math
 import os
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,8 +15,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stockroute.sources.schemas import TABLES
 
@@ -38,13 +42,22 @@ def _typed(value, kind: pa.DataType):
     return value
 
 
+def typed_rows(schema: StructType, rows: list[dict]) -> pa.Table:
+    columns = to_arrow_schema(schema)
+    return pa.Table.from_pylist([_typed(row, pa.struct(columns)) for row in rows], columns)
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(typed_rows(schema, [dict(zip(schema.names, row)) for row in rows]), schema)
+
+
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file. Columns left out are null, except that ``id`` counts from 1."""
-    schema = to_arrow_schema(TABLES[table])
-    if "id" in schema.names:
+    if "id" in TABLES[table].names:
         rows = [{"id": number, **row} for number, row in enumerate(rows, start=1)]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([_typed(row, pa.struct(schema)) for row in rows], schema), path)
+    pq.write_table(typed_rows(TABLES[table], rows), path)
 
 
 def write_extract(folder: Path, **tables: list[dict]) -> str:
@@ -92,6 +105,12 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in plain] if len(columns) == 1 else plain
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def csv_files(report: Path, section: str = "*") -> list[list[list[str]]]:
     """The records of each file of a report's newest version, as an independent CSV reader sees them."""
     files = []
