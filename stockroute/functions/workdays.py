@@ -36,6 +36,26 @@ def midnight(day: date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def day_index(timestamp: str) -> str:
+    """The name of the column in which an extract may repeat a timestamp's day; null in one that does not.
+
+    Spark skips Parquet row groups by a date, but not by a timestamp without a zone.
+    """
+    return f"{timestamp}_day"
+
+
+def since(timestamp: str, day: date) -> Column:
+    """Whether a timestamp that has a day index is on ``day`` or later."""
+    index = F.col(day_index(timestamp))
+    return (F.col(timestamp) >= midnight(day)) & (index.isNull() | (index >= day))
+
+
+def before(timestamp: str, day: date) -> Column:
+    """Whether a timestamp that has a day index is earlier than ``day``."""
+    index = F.col(day_index(timestamp))
+    return (F.col(timestamp) < midnight(day)) & (index.isNull() | (index < day))
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``start`` up to, but not including, ``end``."""
@@ -68,8 +88,7 @@ class Period:
         return (F.col(column) >= self.start) & (F.col(column) < self.end)
 
     def has_time(self, column: str) -> Column:
-        """Whether a timestamp falls in the period, as a plain range that a scan can use."""
-        return (F.col(column) >= midnight(self.start)) & (F.col(column) < midnight(self.end))
+        return since(column, self.start) & before(column, self.end)
 
     def dates(self) -> Column:
         """The period's days as an array."""

@@ -81,6 +81,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         order_lines.reload_confirmed_order_lines,
         backfill.copy_snapshots_to_database,
         extract.extract_erp,
+        extract.prepare_extract,
         extract.extract_and_summarise_orders,
         delivery_files.ingest_delivery_files,
         order_copy.merge_order_changes,
@@ -165,7 +166,7 @@ def job_arguments(name: str, source: Source | None, as_of: Day | None, output: s
     signature = inspect.signature(JOBS[name])
     day = default_date(name) if as_of is None else parse_date(as_of)
     usual = {"source": source, "as_of": day, "output": output, "recheck": False}
-    arguments = {key: value for key, value in usual.items() if key in signature.parameters and value is not None} | options
+    arguments = {key: usual[key] for key in signature.parameters if usual.get(key) is not None} | options
     if "start" in signature.parameters:
         if not {"start", "end"} <= options.keys():
             raise ValueError(f"{name} needs a start and an end")

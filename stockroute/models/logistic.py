@@ -87,7 +87,9 @@ class RiskLearner:
     def quality(self, scores: DataFrame) -> dict:
         """The exact area under the ROC curve, ties counting half; None unless both outcomes occur."""
         outcome, positives, negatives = F.col(self.outcome), F.col("positives"), F.col("negatives")
-        by_risk = scores.groupBy("risk").agg(F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives"))
+        by_risk = scores.groupBy("risk").agg(
+            F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives")
+        )
         ranked = Sequences.of(by_risk, [], ["risk"]).running_sums(negatives_so_far=negatives).rows
         outranked = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
         figures = ranked.agg(

@@ -34,7 +34,7 @@ def fit_charts(purchases: DataFrame) -> Model:
 
     The chart with a null ``region_name`` has every product, at the appeal it has where nobody has bought it.
     """
-    agents = purchases.select("region_name", "agent_id").distinct().groupBy("region_name").agg(F.count("*").alias("agents"))
+    agents = purchases.groupBy("region_name").agg(F.count_distinct("agent_id").alias("agents"))
     national = purchases.groupBy("product_id").count().select(
         "product_id", (F.col("count") * PRIOR_AGENTS / agents.agg(F.sum("agents")).scalar()).alias("appeal")
     )
@@ -64,12 +64,13 @@ def recommend(model: Model, purchases: DataFrame, count: int) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + count)))
     )
     score = F.max(F.col("appeal") / (or_zero("agents") + model.parameters["prior_agents"]))
+    best_first = Window.partitionBy("agent_id").orderBy(F.desc("score"), "product_id")
     return (
         join_groups(places, model.tables["charts"], ["region_name", "place"])
         .groupBy("agent_id", "product_id")
         .agg(score.alias("score"))
         .join(purchases, ["agent_id", "product_id"], "left_anti")
-        .withColumn("rank_no", F.row_number().over(Window.partitionBy("agent_id").orderBy(F.desc("score"), "product_id")))
+        .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= count)
         .select("agent_id", "rank_no", "product_id", "score")
     )

@@ -8,12 +8,15 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stockroute.models.store import Model, ModelStore
 from stockroute.plans.partners.agents import located_partners
 from stockroute.sources.erp import Erp, Source
+from stockroute.sources.schemas import DOUBLE, INTEGER, record
 from stockroute.storage import pin
 
+ZONE = record(zone_no=INTEGER, centre_latitude=DOUBLE, centre_longitude=DOUBLE)
 ZONES = 20
 POINTS_PER_TASK = 100_000
 MIN_TASKS = 4
@@ -23,7 +26,7 @@ SEED = 1
 def _nearest_zone(centres: list[list[float]]) -> Column:
     """The closest of the centres as a struct; they are few, so they go into the plan as constants."""
     zones = ", ".join(f"({number}, {north!r}D, {east!r}D)" for number, (north, east) in enumerate(centres, start=1))
-    typed = F.expr(f"array({zones})").cast("array<struct<zone_no int, centre_latitude double, centre_longitude double>>")
+    typed = F.expr(f"array({zones})").cast(ArrayType(ZONE))
 
     def with_distance(zone: Column) -> Column:
         north, east = F.col("latitude") - zone["centre_latitude"], F.col("longitude") - zone["centre_longitude"]

@@ -15,12 +15,13 @@ LARGE_BASKET = 128
 def frequent_pairs(contents: DataFrame, min_baskets: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_baskets`` baskets.
 
-    ``contents`` holds distinct ``(basket, item)`` rows and is read several times. ``baskets_a`` and ``baskets_b`` in the
-    result count all baskets with each item.
+    ``contents`` holds distinct ``(basket, item)`` rows and is read several times. ``baskets_a`` and ``baskets_b`` in
+    the result count all baskets with each item.
 
     Listing every pair in a huge basket would take quadratic time, so this uses the prefix filter of set-similarity
-    joins (Bayardo, Ma and Srikant, 2007). Each item sets aside its ``min_baskets - 1`` largest large baskets. A frequent
-    pair still meets in the smallest basket it shares, and the set-aside baskets are then looked up for just those pairs.
+    joins (Bayardo, Ma and Srikant, 2007). Each item sets aside its ``min_baskets - 1`` largest large baskets. A
+    frequent pair still meets in the smallest basket it shares, and only such pairs are looked up in the baskets that
+    were set aside.
     """
     sized = join_groups(contents, oversized_groups(contents, ["basket"], large_basket), ["basket"], "left")
     sized = sized.withColumn("rank", F.struct(or_zero("group_size").alias("size"), "basket"))

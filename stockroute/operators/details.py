@@ -1,16 +1,33 @@
-"""Join a selection of headers, such as one day's orders, to a far larger table of their lines."""
+"""Join a selection of rows, such as one day's orders, to a far larger table of their details."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroute.operators.frames import stack
-from stockroute.storage import pin
+from stockroute.operators.frames import input_bytes, stack
 
 # Below this size, joining a whole table is quicker than first finding out how little of it is needed.
 LARGE_TABLE_BYTES = 32 * 2**20
 
+# At eight bytes each, this many ids are still cheap to send to every executor.
+MAX_BROADCAST_IDS = 2_000_000
+
+
+def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
+    """Thin out a large table before it is shuffled, keeping at least the rows whose integer ``key`` a header has.
+
+    Ids are handed out in time order, so the span of the headers' ids lets the scan skip most files and row groups. If
+    the headers have been counted as few, their ids are also broadcast to drop the other rows within that span.
+    """
+    if input_bytes(details) < LARGE_TABLE_BYTES:
+        return details
+    count, lowest, highest = headers.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_span = details.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if count > MAX_BROADCAST_IDS:
+        return in_span
+    return in_span.join(F.broadcast(headers.select(key).dropna()), key, "left_semi")
+
 
 def join_details(headers: DataFrame, details: DataFrame, key: str, keep_empty: bool = False) -> DataFrame:
     """One row per header and detail row. With ``keep_empty``, a header without details comes once, with nulls.
@@ -18,7 +35,7 @@ def join_details(headers: DataFrame, details: DataFrame, key: str, keep_empty: b
     That is an inner join plus the unmatched headers rather than a left join, because Spark cannot split a hot key on
     the right of a left join, and cannot broadcast the left side however small it is.
     """
-    headers, details = _narrowed(headers, details, key)
+    details = narrowed(details, headers, key)
     matched = headers.join(details, key)
     if not keep_empty:
         return matched
@@ -27,26 +44,8 @@ def join_details(headers: DataFrame, details: DataFrame, key: str, keep_empty: b
 
 def with_details(headers: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """The headers that have at least one detail row."""
-    headers, details = _narrowed(headers, details, key)
-    return headers.join(_keys_in_use(headers, details, key), key, "left_semi")
+    return headers.join(_keys_in_use(headers, narrowed(details, headers, key), key), key, "left_semi")
 
 
 def _keys_in_use(headers: DataFrame, details: DataFrame, key: str) -> DataFrame:
     return details.select(key).join(headers, key, "left_semi").distinct()
-
-
-def _narrowed(headers: DataFrame, details: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Keep a large table of details from being read and shuffled whole for the sake of a few headers.
-
-    Ids are handed out in time order, so the span of the headers' keys lets the scan skip most files and row groups. And
-    once the headers are stored Spark knows their true size, and broadcasts them if that is under its threshold.
-    """
-    if _estimated_bytes(details) < LARGE_TABLE_BYTES:
-        return headers, details
-    headers = pin(headers)
-    lowest, highest = headers.agg(F.min(key), F.max(key)).first()
-    return headers, details.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -12,11 +12,9 @@ from pyspark.sql.types import StructType
 
 def conform(rows: DataFrame, schema: StructType, *extra: Column | str) -> DataFrame:
     """Select the schema's columns by name, in its order and with its types, followed by ``extra``."""
-    kinds = {field.name: field.dataType for field in rows.schema}
-    columns = [
-        field.name if kinds.get(field.name) == field.dataType else F.col(field.name).cast(field.dataType).alias(field.name)
-        for field in schema
-    ]
+    found = {field.name: field.dataType for field in rows.schema}
+    wanted = {field.name: field.dataType for field in schema}
+    columns = [name if found.get(name) == kind else F.col(name).cast(kind).alias(name) for name, kind in wanted.items()]
     return rows.select(*columns, *extra)
 
 
@@ -28,3 +26,14 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` for work that is slow per byte, which Spark would otherwise leave to very few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` is read from, going by file listings rather than by running anything."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(number).computeStats().sizeInBytes()) for number in range(inputs.size()))

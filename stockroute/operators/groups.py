@@ -34,8 +34,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) ->
 def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key, where null is a key like any other.
 
-    Use this to join rows to an aggregate. Adaptive execution splits a hot key only if both sides of a join come straight
-    out of a shuffle. A plain join would reuse the aggregate's partitioning and lose that; a null-safe one does not.
+    Use this to join rows to an aggregate. Adaptive execution splits a hot key only if both sides of a join come
+    straight out of a shuffle. A plain join would reuse the aggregate's partitioning instead; a null-safe one does not.
     """
     aliases = {name: f"group_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]

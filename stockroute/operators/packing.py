@@ -27,7 +27,7 @@ def pack(items: DataFrame, key: Sequence[str], capacity: int, limit: int = ITEMS
     """Add a ``bin_no``, running from 1 in each group, to rows with an ``item`` id and a whole, non-negative ``size``.
 
     An item larger than ``capacity`` gets a bin to itself, and no two bins of a group would fit into one. Packing is
-    best-fit decreasing. A group of more than ``limit`` items is packed in pieces, whose emptiest bins are then combined.
+    best-fit decreasing. A group of more than ``limit`` items is packed in pieces, whose emptiest bins are combined.
     """
     items = pin(items)
     oversized = oversized_groups(items, key, limit)
@@ -53,7 +53,9 @@ def _pack_in_pieces(items: DataFrame, key: Sequence[str], capacity: int, limit:
     return join_groups(packed.drop("bin_no"), renumbered, [*key, "bin"])
 
 
-def _combine_emptiest(bins: DataFrame, key: Sequence[str], among: Sequence[str], count: int, capacity: int) -> DataFrame:
+def _combine_emptiest(
+    bins: DataFrame, key: Sequence[str], among: Sequence[str], count: int, capacity: int
+) -> DataFrame:
     """Take the ``count`` emptiest bins for each value of ``among``, and pack those of a group as if they were items."""
     emptiest = (
         bins.groupBy(*among, F.col("bin").alias("item"))

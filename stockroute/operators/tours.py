@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stockroute.functions.geo import AXES, EARTH_RADIUS_M
+from stockroute.operators.frames import spread
 from stockroute.operators.sequences import Sequences, numbered
 from stockroute.sources.schemas import COUNT, record
 from stockroute.storage import pin
@@ -36,11 +37,13 @@ def plan_tours(drops: DataFrame, key: Sequence[str], capacity: int, sector_size:
     up_x, up_y, up_z = (F.col(f"depot.{axis}") / EARTH_RADIUS_M for axis in AXES)
     bearing = F.atan2(up_x * y - up_y * x, z * (up_x * up_x + up_y * up_y) - up_z * (up_x * x + up_y * y))
     coordinates = F.concat(*[F.array_prepend(f"drops.{axis}", F.col(f"depot.{axis}")) for axis in AXES])
+    swept = numbered(drops.withColumn("bearing", bearing), key, ["bearing", "drop_id"], "place")
     sectors = pin(
-        numbered(drops.withColumn("bearing", bearing), key, ["bearing", "drop_id"], "place")
-        .groupBy(*key, "depot", F.ceil(F.col("place") / sector_size).alias("sector"))
+        spread(swept.withColumn("sector", F.ceil(F.col("place") / sector_size)), *key, "sector")
+        .groupBy(*key, "sector", "depot")
         .agg(F.sort_array(F.collect_list(F.struct("drop_id", "size", *AXES))).alias("drops"))
-        .select(*key, "sector", "drops.drop_id", _plan_sectors(coordinates, "drops.size", F.lit(capacity)).alias("plan"))
+        .withColumn("plan", _plan_sectors(coordinates, "drops.size", F.lit(capacity)))
+        .select(*key, "sector", "drops.drop_id", "plan")
     )
     tours = F.array_max("plan.tour")
     return (
@@ -77,7 +80,7 @@ def _plan_sector(coordinates: np.ndarray, sizes: np.ndarray, capacity: int) -> l
 
 
 def _join_by_savings(metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Begin with a tour per drop, and keep joining the two tour ends that save the most distance and fit one vehicle."""
+    """Begin with a tour per drop, and keep joining the two tour ends that save most and fit one vehicle."""
     savings = np.triu(metres[0][:, None] + metres[0] - metres, k=1)
     firsts, seconds = np.nonzero((savings > 0) & (sizes[:, None] + sizes <= capacity))
     best_first = np.argsort(-savings[firsts, seconds], kind="stable")

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stockroute.functions.geo import AXES, EARTH_RADIUS_M, surface_distance, whole_metres
-from stockroute.operators.frames import stack
+from stockroute.operators.frames import spread, stack
 from stockroute.operators.groups import join_groups, oversized_groups
 from stockroute.operators.sequences import numbered
 from stockroute.sources.schemas import ID, record
@@ -41,8 +41,12 @@ def nearest_neighbour_walks(stops: DataFrame, key: Sequence[str], limit: int = S
     return stack([_whole_walks(ordinary, key), *_walks_in_stages(large, key, limit)])
 
 
+def _ascending_stops() -> Column:
+    return F.sort_array(F.collect_list(F.struct("stop", *AXES))).alias("stops")
+
+
 def _whole_walks(stops: DataFrame, key: Sequence[str]) -> DataFrame:
-    groups = stops.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("stop", *AXES))).alias("stops"))
+    groups = spread(stops, *key).groupBy(*key).agg(_ascending_stops())
     return _walk(groups.withColumns({"start": F.get("stops", 0), "visited": F.lit(0), "horizon": F.lit(math.inf)}), key)
 
 
@@ -57,7 +61,7 @@ def _walks_in_stages(stops: DataFrame, key: Sequence[str], limit: int) -> list[D
             .where(F.col("place") <= limit)
             .groupBy(*key, "start", "visited")
             .agg(
-                F.sort_array(F.collect_list(F.struct("stop", *AXES))).alias("stops"),
+                _ascending_stops(),
                 F.when(F.count("*") == limit, F.max("distance") - 1).otherwise(math.inf).alias("horizon"),
             )
         )

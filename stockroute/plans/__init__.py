@@ -1,7 +1,7 @@
 """The batch jobs, by business area.
 
-Each module has two layers. Functions of an ``Erp`` describe a result and write nothing but intermediate checkpoints.
+Each module has two layers. Functions of an ``Erp`` describe a result and write nothing but intermediate results.
 Functions of ``(spark, source, ...)`` are the jobs: they check their arguments, deliver the result under ``output`` and
-return it. Where SQL can state a result, a ``.sql`` file of the job's name (DuckDB dialect, default arguments) lies beside
-the module, and the tests compare the two.
+return it. Where SQL can state a result, a ``.sql`` file of the job's name lies beside the module,
+and the tests compare the two.
 """

@@ -39,7 +39,9 @@ def available_vs_outbound(erp: Erp, period: Period, location: int = MAIN_STORE)
         & F.col("date_delivery").between(next_working_day(period.start), next_working_day(period.last))
     )
     outbound = (
-        join_details(due, erp.lines, "order_id").groupBy("product_id", "date_delivery").agg(F.sum("qty").alias("outbound"))
+        join_details(due, erp.lines, "order_id")
+        .groupBy("product_id", "date_delivery")
+        .agg(F.sum("qty").alias("outbound"))
     )
     return (
         stock.join(inbound, ["product_id", "date_report"], "left")

@@ -6,7 +6,8 @@ WITH seen AS (
     WHERE uom_name IS NOT NULL AND requisition_date::DATE = DATE '2024-01-20'
     GROUP BY product_id, date_report
 ), coming AS (
-    SELECT product_id, scheduled_date::DATE AS date_report, sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS coming
+    SELECT product_id, scheduled_date::DATE AS date_report,
+           sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS coming
     FROM stock_move WHERE state = 'done' AND location_dest_id = 13 AND location_id <> 13 GROUP BY ALL
 ), going AS (
     SELECT product_id, date_delivery, sum(product_uom_qty) AS going

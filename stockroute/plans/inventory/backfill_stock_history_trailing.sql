@@ -6,7 +6,8 @@ WITH asked AS (
     QUALIFY row_number() OVER (PARTITION BY product_id, date_report ORDER BY qty_on_hand, qty_ordered) = 1
 )
 SELECT a.product_id, p.default_code AS product_code, p.tmpl_name AS product_name, qty_on_hand, qty_ordered,
-       coalesce(round((sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) / 26)::DECIMAL(38, 12), 1), 0)::DOUBLE
+       coalesce(round((sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12))
+            / 26)::DECIMAL(38, 12), 1), 0)::DOUBLE
            AS avg_4_wk_sale,
        date_report
 FROM asked a, product_product p, stock_move m

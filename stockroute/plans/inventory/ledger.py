@@ -12,7 +12,7 @@ from stockroute.codes import STORES
 from stockroute.defaults import REPORT_DATE, SEASON_END, SEASON_START
 from stockroute.functions.amounts import base_quantity, total, with_doubles
 from stockroute.functions.moves import enters, leaves
-from stockroute.functions.workdays import Day, Period, day_of, midnight, parse_date
+from stockroute.functions.workdays import Day, Period, before, day_of, midnight, parse_date
 from stockroute.operators.frames import stack
 from stockroute.operators.sequences import Sequences
 from stockroute.sources.erp import Erp, Source
@@ -25,7 +25,7 @@ def ledger(erp: Erp, through: date, locations: Sequence[int] = STORES) -> DataFr
     """
     qty, inward = F.round(base_quantity(), 3), enters(*locations)
     return (
-        erp.done_moves.where((inward | leaves(*locations)) & (F.col("write_date") < midnight(through + timedelta(days=1))))
+        erp.done_moves.where((inward | leaves(*locations)) & before("write_date", through + timedelta(days=1)))
         .where(F.col("product_id").isNotNull() & F.col("product_qty").isNotNull() & (F.col("uom_factor") != 0))
         .select("move_id", "product_id", "write_date", inward.alias("inward"), qty.alias("qty"))
         .withColumn("change", F.when(F.col("inward"), F.col("qty")).otherwise(-F.col("qty")))
@@ -89,7 +89,11 @@ def stockout_spells(
         .withColumn("spell", spell)
         .where(F.col("closing") <= 0)
         .groupBy("product_id", "spell")
-        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.min("closing").alias("lowest"))
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.min("closing").alias("lowest"),
+        )
         .select(
             "product_id",
             "first_day",

@@ -1,5 +1,6 @@
 WITH ledger AS (
-    SELECT id, product_id, write_date, write_date::DATE AS moved_on, if(location_dest_id IN (12, 61), 1, -1) AS direction,
+    SELECT id, product_id, write_date, write_date::DATE AS moved_on,
+           if(location_dest_id IN (12, 61), 1, -1) AS direction,
            round((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12), 3) AS units
     FROM stock_move
     WHERE state = 'done' AND (location_id IN (12, 61)) <> (location_dest_id IN (12, 61))

@@ -1,5 +1,6 @@
 WITH ledger AS (
-    SELECT id, product_id, write_date, write_date::DATE AS moved_on, if(location_dest_id IN (12, 61), 1, -1) AS direction,
+    SELECT id, product_id, write_date, write_date::DATE AS moved_on,
+           if(location_dest_id IN (12, 61), 1, -1) AS direction,
            round((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12), 3) AS units
     FROM stock_move
     WHERE state = 'done' AND (location_id IN (12, 61)) <> (location_dest_id IN (12, 61))
@@ -8,7 +9,8 @@ WITH ledger AS (
     SELECT product_id, sum(direction * units) AS stock FROM ledger WHERE moved_on <= DATE '2024-01-19' GROUP BY ALL
 ), promised AS (
     SELECT product_id, sum(product_uom_qty) AS promised FROM sale_order_line, sale_order o
-    WHERE o.id = order_id AND state = 'progress' AND date_order <= DATE '2024-01-19' AND date_delivery > DATE '2024-01-19'
+    WHERE o.id = order_id AND state = 'progress' AND date_order <= DATE '2024-01-19'
+      AND date_delivery > DATE '2024-01-19'
     GROUP BY ALL
 ), rules AS (
     SELECT id AS product_id, default_code,

@@ -13,7 +13,7 @@ from stockroute.codes import MAIN_STORE
 from stockroute.defaults import REPORT_DATE, SEASON_END, SEASON_START
 from stockroute.functions.amounts import base_quantity, rounded
 from stockroute.functions.moves import leaves
-from stockroute.functions.workdays import SUNDAY, Day, Period, day_of, midnight
+from stockroute.functions.workdays import SUNDAY, Day, Period, before, day_of, since
 from stockroute.operators.frames import stack
 from stockroute.operators.groups import COPIES, smallest_per_key
 from stockroute.plans.purchasing.requisitions import requested_lines
@@ -51,12 +51,10 @@ def stock_history(
     )
 
     moves = erp.done_moves.where(
-        leaves(location)
-        & F.col("uom_name").isNotNull()
-        & (F.col("write_date") >= midnight(period.start - timedelta(days=days)))
+        leaves(location) & F.col("uom_name").isNotNull() & since("write_date", period.start - timedelta(days=days))
     )
     if bounded:
-        moves = moves.where(F.col("write_date") < midnight(period.end))
+        moves = moves.where(before("write_date", period.end))
     if exclude_sundays:
         moves = moves.where(F.weekday(day_of("write_date")) != SUNDAY)
     outflows = moves.groupBy("product_id", day_of("write_date").alias("moved_on")).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.functions.amounts import with_doubles
+from stockroute.operators.details import join_details
 from stockroute.sources.erp import Erp, Source
 
 BACKLOG_THRESHOLD = 400
@@ -14,8 +15,8 @@ ALERT_TEXT = "%d delivered order lines are waiting to be invoiced. Please check
 
 def traceable(erp: Erp, deliveries: DataFrame) -> DataFrame:
     """The delivery reports that name a known line of a known order, with ``line_name`` and ``order_name``."""
-    lines = erp.lines.select("line_id", "order_id", "line_name")
-    return deliveries.join(lines, "line_id").join(erp.orders.select("order_id", "order_name"), "order_id")
+    of_known_lines = join_details(deliveries, erp.lines.select("line_id", "order_id", "line_name"), "line_id")
+    return of_known_lines.join(erp.orders.select("order_id", "order_name"), "order_id")
 
 
 def invoicing_backlog(erp: Erp) -> DataFrame:

@@ -56,9 +56,9 @@ def agent_places(erp: Erp) -> DataFrame:
 def route_stop_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Put each route's stops for each delivery day into a driving order, always going to the nearest one left."""
     erp = Erp.open(spark, source)
-    stops = erp.confirmed_orders.select("date_delivery", "agent_id").dropna().distinct().join(agent_places(erp), "agent_id")
-    walks = nearest_neighbour_walks(stops.withColumnRenamed("agent_id", "stop"), ["date_delivery", "route_id"])
-    return walks.withColumnRenamed("stop", "agent_id")
+    visits = erp.confirmed_orders.select("date_delivery", "agent_id").dropna().distinct()
+    stops = visits.join(agent_places(erp), "agent_id").withColumnRenamed("agent_id", "stop")
+    return nearest_neighbour_walks(stops, ["date_delivery", "route_id"]).withColumnRenamed("stop", "agent_id")
 
 
 def vehicle_packing(spark: SparkSession, source: Source, payload_kg: float = PAYLOAD_KG) -> DataFrame:

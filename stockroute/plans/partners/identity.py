@@ -35,5 +35,7 @@ def partner_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
 
     nodes = partners.select("partner_id", F.coalesce("a", "b", "partner_id").alias("cluster"))
     members = relabel(nodes, "cluster", connected_components(partners))
-    clusters = members.groupBy("cluster").agg(F.min("partner_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("cluster").agg(
+        F.min("partner_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return join_groups(members, clusters, ["cluster"]).drop("cluster")

@@ -47,7 +47,8 @@ def _if_known(*parts: Column | str) -> Column:
 def _addressed(erp: Erp, rows: DataFrame) -> DataFrame:
     """Keep the rows of registered agents. Those without a usable phone stay, marked, so that staff can call on them."""
     phone = _dialable("agent_phone")
-    return rows.join(erp.agents.where("is_agent"), "agent_id").withColumns({"phone": phone, "sendable": phone.isNotNull()})
+    agents = erp.agents.where("is_agent").withColumns({"phone": phone, "sendable": phone.isNotNull()})
+    return rows.join(agents, "agent_id")
 
 
 def agent_balances(erp: Erp, day: date) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockroute.codes import LIST_PRICE, PRICELIST_ITEM, PRODUCT_TEMPLATE
 from stockroute.defaults import REPORT_DATE
-from stockroute.functions.workdays import Day, midnight, parse_date
+from stockroute.functions.workdays import Day, parse_date, since
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 
@@ -28,9 +28,9 @@ PRICELIST_REPORT = Report("pricelist_changes", "Pricelist Changes", order=("-cha
 def recent_edits(erp: Erp, model: str, day: date, days: int = AUDIT_DAYS) -> DataFrame:
     """One row per field changed on a record of ``model`` from ``days`` before ``day`` on. Values stay as typed."""
     return (
-        erp.audit_log.where((F.col("model_name") == model) & (F.col("changed_at") >= midnight(day - timedelta(days=days))))
+        erp.audit_log.where((F.col("model_name") == model) & since("changed_at", day - timedelta(days=days)))
         .join(erp.partners("editor"), "editor_id", "left")
-        .select("changed_at", "pricelist_name", "record_name", F.inline("changes"), F.col("editor_name").alias("changed_by"))
+        .selectExpr("changed_at", "pricelist_name", "record_name", "inline(changes)", "editor_name AS changed_by")
     )
 
 

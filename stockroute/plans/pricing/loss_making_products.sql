@@ -1,5 +1,6 @@
 WITH last_lines AS (
-    SELECT product_id, invoice_type, price_unit, price_unit::DECIMAL(38, 2) * uom_factor AS per_unit, date_invoice, uom_name
+    SELECT product_id, invoice_type, price_unit, price_unit::DECIMAL(38, 2) * uom_factor AS per_unit, date_invoice,
+           uom_name
     FROM account_invoice_line WHERE invoice_state IN ('open', 'paid')
     QUALIFY row_number() OVER (PARTITION BY product_id, invoice_type ORDER BY create_date DESC NULLS FIRST, id DESC) = 1
 )

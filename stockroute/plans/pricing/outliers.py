@@ -21,7 +21,10 @@ def median_costs(bills: DataFrame, min_bills: int) -> DataFrame:
     ladder = Sequences.of(stack([prices, starts]), ["product_id"], ["unit_cost"]).running_sums(climbed=F.col("steps"))
     return (
         ladder.rows.groupBy("product_id")
-        .agg(F.min(F.when(F.col("climbed") >= 0, F.col("unit_cost"))).alias("usual_cost"), F.min("steps").alias("start"))
+        .agg(
+            F.min(F.when(F.col("climbed") >= 0, F.col("unit_cost"))).alias("usual_cost"),
+            F.min("steps").alias("start"),
+        )
         .where(-F.col("start") >= min_bills)
         .drop("start")
     )

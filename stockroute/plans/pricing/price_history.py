@@ -71,18 +71,19 @@ def sales_below_list_price(spark: SparkSession, source: Source) -> DataFrame:
     edits = readable(list_price_items(erp)).withColumnRenamed("changed_at", "create_date")
     highest = edits.groupBy("product_tmpl_id").agg(F.max("list_price").alias("highest_edit"))
     products = join_groups(erp.products, highest, ["product_tmpl_id"], "left")
+    shown = ["line_id", "order_id", "product_id", "price_unit"]
     # Only a line below the highest price that its product ever had needs looking up.
     suspects = (
         erp.sold_lines.where(F.col("create_date").isNotNull())
         .join(products, "product_id")
         .where(F.col("price_unit") < F.coalesce("highest_edit", "list_price"))
         .withColumn("unedited_price", F.when(F.col("highest_edit").isNull(), F.col("list_price")))
-        .select("line_id", "order_id", "product_id", "product_tmpl_id", "create_date", "price_unit", "qty", "unedited_price")
+        .select(*shown, "product_tmpl_id", "create_date", "qty", "unedited_price")
     )
     discount = F.col("price_in_force") - F.col("price_unit")
     return with_doubles(
         as_of_join(suspects, edits, "product_tmpl_id", "create_date", ["log_id", "position", "line_id"])
         .withColumn("price_in_force", F.coalesce("in_force.list_price", "unedited_price"))
         .where(discount > 0)
-        .select("line_id", "order_id", "product_id", "price_unit", "price_in_force", (discount * F.col("qty")).alias("forgone"))
+        .select(*shown, "price_in_force", (discount * F.col("qty")).alias("forgone"))
     )

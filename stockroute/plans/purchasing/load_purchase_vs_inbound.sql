@@ -8,7 +8,8 @@ WITH bought AS (
 ), arrived AS (
     SELECT product_id, date_report, sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS arrived
     FROM stock_move
-    JOIN (SELECT DISTINCT order_id, date_planned::DATE AS date_report FROM purchase_order_line) ON order_id = purchase_id
+    JOIN (SELECT DISTINCT order_id, date_planned::DATE AS date_report FROM purchase_order_line)
+      ON order_id = purchase_id
     WHERE state = 'done' AND location_dest_id = 12 AND location_id <> 12
     GROUP BY ALL
 ), judged AS (

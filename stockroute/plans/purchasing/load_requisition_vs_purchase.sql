@@ -6,7 +6,8 @@ WITH asked AS (
     WHERE uom_name IS NOT NULL AND requisition_date::DATE = DATE '2024-01-19'
     GROUP BY ALL
 ), bought AS (
-    SELECT product_id, create_date::DATE AS date_report, sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS bought
+    SELECT product_id, create_date::DATE AS date_report,
+           sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS bought
     FROM purchase_order_line WHERE order_state = 'approved' GROUP BY ALL
 ), judged AS (
     SELECT *, coalesce(round(stock, 2), 0) AS qoh, coalesce(round(asked, 2), 0) AS qty_ordered,

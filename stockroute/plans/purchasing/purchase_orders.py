@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockroute.codes import NOT_LIVE
 from stockroute.defaults import REPORT_DATE
-from stockroute.functions.workdays import Day, Period, midnight, parse_date
+from stockroute.functions.workdays import Day, Period, midnight, parse_date, since
 from stockroute.operators.details import join_details
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
@@ -31,7 +31,7 @@ def _described(erp: Erp, lines: DataFrame, *columns: Column | str) -> DataFrame:
 
 def purchases_placed(erp: Erp, day: date) -> DataFrame:
     """Live purchase lines ordered strictly after the midnight that starts ``day``, in their own units."""
-    lines = live_purchase_lines(erp).where(F.col("date_order") > midnight(day))
+    lines = live_purchase_lines(erp).where(since("date_order", day) & (F.col("date_order") != midnight(day)))
     return _described(erp, lines, "product_code", "product_name", F.col("product_qty").alias("qty_ordered"))
 
 
@@ -40,7 +40,9 @@ def purchases_received(erp: Erp, day: date, whole_day: bool = False) -> DataFram
 
     Only orders stamped with the bare date, that is at midnight, count unless ``whole_day`` is set.
     """
-    dated = Period.of_day(day).has_time("date_order") if whole_day else F.col("date_order") == midnight(day)
+    dated = Period.of_day(day).has_time("date_order")
+    if not whole_day:
+        dated &= F.col("date_order") == midnight(day)
     receipts = erp.done_moves.select("purchase_line_id", F.col("product_qty").alias("qty_received"))
     return _described(
         erp,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockroute.defaults import REPORT_DATE, SEASON_END, SEASON_START
 from stockroute.functions.amounts import base_quantity, mean, or_zero, rounded, with_doubles
-from stockroute.functions.workdays import Day, Period, day_of, midnight, parse_date, week_start
+from stockroute.functions.workdays import Day, Period, day_of, parse_date, since, week_start
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
@@ -136,10 +136,9 @@ def requisition_vs_purchase_report(
 
 def new_requisition_lines(erp: Erp, day: date) -> DataFrame:
     """Lines of known products added from the start of ``day`` on, however old their requisition is."""
-    return (
-        erp.requisition_lines.where(F.col("create_date") >= midnight(day))
-        .join(erp.products, "product_id")
-        .select("product_id", "product_name", "product_qty", "qty_available", "pending_out", "qty_to_purchase", "category")
+    lines = erp.requisition_lines.where(since("create_date", day)).join(erp.products, "product_id")
+    return lines.select(
+        "product_id", "product_name", "product_qty", "qty_available", "pending_out", "qty_to_purchase", "category"
     )
 
 

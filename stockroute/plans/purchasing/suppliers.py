@@ -41,8 +41,12 @@ def purchase_three_way_match(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("over")
     )
     totals = [rounded(name).alias(name) for name in ("ordered", "received", "billed")]
-    lines = purchase_line_receipts(erp).join(bills, "purchase_line_id", "left")
-    return with_doubles(lines.select("purchase_line_id", "order_id", "product_id", *totals).withColumn("status", status))
+    return with_doubles(
+        purchase_line_receipts(erp)
+        .join(bills, "purchase_line_id", "left")
+        .select("purchase_line_id", "order_id", "product_id", *totals)
+        .withColumn("status", status)
+    )
 
 
 def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,5 +16,7 @@ def spreadsheet_safe_export(spark: SparkSession, source: Source, output: str | N
     """Export every order line with its text intact, and with times that a spreadsheet will not reformat."""
     erp = Erp.open(spark, source)
     orders = erp.orders.withColumn("created_text", spreadsheet_time(F.col("create_date")))
-    lines = erp.lines.join(orders, "order_id", "left")
-    return EXPORT.publish(lines.select("line_id", "order_name", "created_text", "line_name", "qty", "price_unit"), output)
+    lines = erp.lines.join(orders, "order_id", "left").select(
+        "line_id", "order_name", "created_text", "line_name", "qty", "price_unit"
+    )
+    return EXPORT.publish(lines, output)

@@ -20,7 +20,9 @@ LAYAWAY_REPORT = Report("layaway_orders", "Layaway Orders", order=("agent_name",
 def amount_paid(payments: Column | str) -> Column:
     """The sum of a list of payments; 0 for none."""
     wide = "decimal(28,2)"
-    return or_zero(F.aggregate(payments, F.lit(0).cast(wide), lambda paid, one: (paid + or_zero(one["amount"])).cast(wide)))
+    return or_zero(
+        F.aggregate(payments, F.lit(0).cast(wide), lambda paid, payment: (paid + or_zero(payment["amount"])).cast(wide))
+    )
 
 
 def payments_through(day: date) -> Column:

@@ -27,8 +27,11 @@ def confirmed_order_lines(erp: Erp, period: Period | None = None) -> DataFrame:
 
     The agent shown is the partner whose login entered the order. A line with any part unknown is left out.
     """
-    dated = F.col("date_order").isNotNull() if period is None else period.has_date("date_order")
-    lines = join_details(erp.orders.where(F.col("state").isin(*BOOKED) & dated), erp.lines, "order_id")
+    orders = erp.orders.where(F.col("state").isin(*BOOKED))
+    if period is None:
+        lines = join_details(erp.lines, orders.where(F.col("date_order").isNotNull()), "order_id")
+    else:
+        lines = join_details(orders.where(period.has_date("date_order")), erp.lines, "order_id")
     return per_route(
         lines.join(erp.products, "product_id")
         .join(erp.partners("user_partner"), "user_partner_id")

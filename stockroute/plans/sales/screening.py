@@ -130,7 +130,8 @@ def repeat_order_customers(
 ) -> DataFrame:
     """List the order lines of customers who have several orders confirmed in one day."""
     day = parse_date(as_of)
-    return REPEAT_REPORT.publish(repeat_customer_lines(Erp.open(spark, source), day, min_orders, whole_day), output, day)
+    lines = repeat_customer_lines(Erp.open(spark, source), day, min_orders, whole_day)
+    return REPEAT_REPORT.publish(lines, output, day)
 
 
 def basket_fingerprints(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ WITH days AS (
     WITH profiles AS (SELECT id AS partner_id, unnest(profiles, recursive := true) FROM res_partner)
     SELECT o.id AS so_id, o.name AS so_name, o.state AS so_state, o.date_order, o.date_delivery, p.id AS product_id,
            p.default_code AS product_code, p.tmpl_name AS product_name, l.product_uom_qty::DOUBLE AS qty_ordered,
-           u.id AS agent_id, u.name AS agent_name, c.id AS customer_id, c.name AS customer_name, f.route_id, f.route_name,
+           u.id AS agent_id, u.name AS agent_name, c.id AS customer_id, c.name AS customer_name, f.route_id,
+           f.route_name,
            l.id AS sol_id, (l.product_uom_qty::DECIMAL(38, 3) * l.price_unit)::DOUBLE AS sol_value,
            o.date_order AS date_report
     FROM sale_order_line l, sale_order o, product_product p, res_partner u, res_partner c, profiles f
@@ -21,7 +22,8 @@ WITH days AS (
         WHERE uom_name IS NOT NULL AND requisition_date::DATE BETWEEN DATE '2023-11-06' AND DATE '2024-01-28'
         GROUP BY ALL
     ), bought AS (
-        SELECT product_id, create_date::DATE AS date_report, sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS bought
+        SELECT product_id, create_date::DATE AS date_report,
+               sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS bought
         FROM purchase_order_line WHERE order_state = 'approved' GROUP BY ALL
     ), judged AS (
         SELECT *, coalesce(round(stock, 2), 0) AS qoh, coalesce(round(asked, 2), 0) AS qty_ordered,
@@ -50,7 +52,8 @@ WITH days AS (
     ), arrived AS (
         SELECT product_id, date_report, sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS arrived
         FROM stock_move
-        JOIN (SELECT DISTINCT order_id, date_planned::DATE AS date_report FROM purchase_order_line) ON order_id = purchase_id
+        JOIN (SELECT DISTINCT order_id, date_planned::DATE AS date_report FROM purchase_order_line)
+          ON order_id = purchase_id
         WHERE state = 'done' AND location_dest_id = 12 AND location_id <> 12
         GROUP BY ALL
     ), judged AS (
@@ -74,7 +77,8 @@ WITH days AS (
         WHERE uom_name IS NOT NULL AND requisition_date::DATE BETWEEN DATE '2023-11-06' AND DATE '2024-01-28'
         GROUP BY product_id, date_report
     ), coming AS (
-        SELECT product_id, scheduled_date::DATE AS date_report, sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS coming
+        SELECT product_id, scheduled_date::DATE AS date_report,
+               sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS coming
         FROM stock_move WHERE state = 'done' AND location_dest_id = 12 AND location_id <> 12 GROUP BY ALL
     ), going AS (
         SELECT product_id, date_delivery, sum(product_uom_qty) AS going
@@ -91,7 +95,8 @@ WITH days AS (
 ), load_delivery_manifest AS (
     WITH profiles AS (SELECT id AS partner_id, unnest(profiles, recursive := true) FROM res_partner)
     SELECT o.id AS so_id, o.name AS so_name, o.state AS so_state, o.date_order, confirmation_date::DATE AS date_confirm,
-           o.date_delivery, u.id AS agent_id, u.name AS agent_name, route_id, route_name, i.invoice_id, i.invoice_number,
+           o.date_delivery, u.id AS agent_id, u.name AS agent_name, route_id, route_name, i.invoice_id,
+           i.invoice_number,
            i.receipt_ref, i.invoice_state, i.date_invoice, p.id AS product_id, p.default_code AS product_code,
            p.tmpl_name AS product_name, i.quantity::DOUBLE AS qty_invoice, confirmation_date::DATE AS date_report
     FROM sale_order o, res_partner u, profiles f, sale_order_line l, account_invoice_line link, account_invoice_line i,
@@ -103,7 +108,8 @@ WITH days AS (
     QUALIFY row_number() OVER (PARTITION BY o.id, p.id ORDER BY route_id, route_name, i.invoice_id, i.invoice_number,
                                i.receipt_ref, i.invoice_state, i.date_invoice, i.quantity) = 1
 ), load_delivery_returns AS (
-    SELECT o.id AS so_id, o.name AS so_name, a.id AS agent_id, a.name AS agent_name, return_code AS return_no, product_id,
+    SELECT o.id AS so_id, o.name AS so_name, a.id AS agent_id, a.name AS agent_name, return_code AS return_no,
+           product_id,
            default_code AS product_code, tmpl_name AS product_name,
            product_returned_quantity::DOUBLE AS product_returned_quantity,
            (r.product_returned_quantity::DECIMAL(38, 3) * unit_sale_price)::DOUBLE AS product_return_value,
@@ -123,7 +129,8 @@ WITH days AS (
         QUALIFY row_number() OVER (PARTITION BY product_id, date_report ORDER BY qty_on_hand, qty_ordered) = 1
     )
     SELECT a.product_id, p.default_code AS product_code, p.tmpl_name AS product_name, qty_on_hand, qty_ordered,
-           coalesce(round((sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) / 26)::DECIMAL(38, 12), 1), 0)::DOUBLE
+           coalesce(round((sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12))
+                / 26)::DECIMAL(38, 12), 1), 0)::DOUBLE
                AS avg_4_wk_sale,
            date_report
     FROM asked a, product_product p, stock_move m

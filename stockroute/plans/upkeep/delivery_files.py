@@ -49,7 +49,7 @@ def screen_deliveries(text: DataFrame, erp: Erp) -> DataFrame:
     )
     as_sent = F.to_csv(F.struct(*ACCEPTED.names), {name: CSV_DIALECT[name] for name in CSV_DIALECT if name != "header"})
     return (
-        text.join(erp.lines.select(F.col("line_id").alias("known_line")), typed["line_id"] == F.col("known_line"), "left")
+        text.join(erp.lines.selectExpr("line_id AS known_line"), typed["line_id"] == F.col("known_line"), "left")
         .withColumn("status", status)
         .withColumn("raw_text", F.when(F.col("status") != "accepted", F.coalesce(BROKEN_RECORD, as_sent)))
         .withColumns(typed)

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.functions.amounts import total, with_doubles
-from stockroute.operators.frames import conform
+from stockroute.operators.frames import conform, stack
 from stockroute.sinks.batch_tables import KeyedTable
 from stockroute.sources.schemas import DATE, ID, INTEGER, MONEY, TEXT, TIME, record
-from stockroute.storage import output_root, pin
+from stockroute.storage import output_root
 
 log = logging.getLogger(__name__)
 
@@ -46,27 +46,33 @@ class OrderCopy:
 
     def merge(self, changes: DataFrame) -> MergeCounts:
         """Apply one batch, whole or not at all. A change without an order or a version is ignored."""
-        newest = (
-            conform(changes, ORDER_CHANGES)
-            .groupBy("order_id")
-            .agg(F.max(F.struct(*ORDER_CHANGES.names[1:])).alias("change"), F.count("*").alias("changes"))
-            .select("order_id", "change.*", "changes")
-        )
-        stored = self._table.read(lambda rows: rows.join(newest, "order_id", "left_semi"))
+        changes = conform(changes, ORDER_CHANGES)
+        offered = changes.select("order_id", F.struct(*ORDER_CHANGES.names[1:]).alias("change"))
+        stored = self._table.read(touched_by=changes).selectExpr("order_id", "version AS stored_version")
         action = (
-            F.when(F.col("order_id").isNull() | F.col("version").isNull(), None)
+            F.when(F.col("order_id").isNull() | F.col("change.version").isNull(), None)
             .when(F.col("stored_version").isNull(), "insert")
-            .when(F.col("version") > F.col("stored_version"), "update")
+            .when(F.col("change.version") > F.col("stored_version"), "update")
         )
-        decided = pin(
-            newest.join(stored.selectExpr("order_id", "version AS stored_version"), "order_id", "left").withColumn(
-                "action", action
+        observed = Observation()
+        self._table.upsert(
+            stack([offered, stored])
+            .groupBy("order_id")
+            .agg(
+                F.max("change").alias("change"),
+                F.count("change").alias("changes"),
+                F.max("stored_version").alias("stored_version"),
+            )
+            .observe(
+                observed,
+                F.count_if(action == "insert").alias("inserted"),
+                F.count_if(action == "update").alias("updated"),
+                (total("changes") - F.count(action)).alias("ignored"),
             )
+            .where(action.isNotNull())
+            .select("order_id", "change.*")
         )
-        applied = [F.count_if(F.col("action") == name) for name in ("insert", "update")]
-        counts = MergeCounts(*decided.agg(*applied, total("changes") - F.count("action")).first())
-        if counts.inserted or counts.updated:
-            self._table.upsert(decided.where(F.col("action").isNotNull()))
+        counts = MergeCounts(**observed.get)
         log.info("Order changes: %d inserted, %d updated, %d ignored", *counts)
         return counts
 

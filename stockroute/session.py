@@ -26,6 +26,9 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Repeated loads and stream batches run the same plans, which these two let share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression is a large part of planning a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

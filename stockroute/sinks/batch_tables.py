@@ -1,17 +1,18 @@
 """Parquet tables that change one batch at a time.
 
 A batch writes only its own rows, as a new version. It therefore costs what it holds rather than what the table holds,
-is seen whole or not at all, and is skipped when a restarted stream offers it again.
+is seen whole or not at all, and is not stored again when a restarted stream offers it a second time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockroute.operators.details import narrowed
 from stockroute.operators.frames import conform, empty
 from stockroute.operators.groups import latest_per_key
 from stockroute.sinks.versions import Versions
@@ -19,62 +20,80 @@ from stockroute.sources.schemas import FLAG, INTEGER, record
 
 REMOVED = "removed"
 WRITTEN_IN = "written_in"
+FOLD_EVERY = 16
 
 
 class _Parts:
-    """The versions that together make up a table. The newest one's notes list them all."""
+    """The versions that together make up a table. The newest one's notes say how many batches each of them holds.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    Whenever the last ``fold_every`` parts hold equally many batches they are folded into one. Reads thus stay short,
+    and a row is rewritten only a few times however long a stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold_every: int = FOLD_EVERY):
         self.spark = spark
-        self.schema = schema
+        self.schema = self._stored_schema = schema
+        self._fold_every = fold_every
         self._versions = Versions(spark, path)
         newest = next(self._versions.finished(), None)
-        self._state = newest.notes if newest else {"parts": [], "batch_id": -1}
+        self._parts, self._batch_id = (newest.notes["parts"], newest.notes["batch_id"]) if newest else ({}, -1)
 
     def _add(self, rows: DataFrame, batch_id: int | None) -> None:
-        if batch_id is None or batch_id > self._state["batch_id"]:
-            self._commit(rows, self._state["parts"], batch_id)
-        else:
+        if batch_id is not None and batch_id <= self._batch_id:
             # A stream saves its own state only as the batch is computed, so even a known batch has to run.
             rows.write.format("noop").mode("append").save()
-
-    def _scan(self, schema: StructType) -> DataFrame:
-        paths = [f"{self._versions.folder.path}/{name}" for name in self._state["parts"]]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
-
-    def _commit(self, rows: DataFrame, earlier_parts: list[str], batch_id: int | None) -> None:
+            return
+        self._commit(rows, self._batch_id if batch_id is None else batch_id)
+        while True:
+            last = list(self._parts)[-self._fold_every :]
+            if len(last) < self._fold_every or self._parts[last[0]] != self._parts[last[-1]]:
+                return
+            self._commit(self._folded(last), self._batch_id, replaces=last)
+
+    def _folded(self, parts: Sequence[str]) -> DataFrame:
+        return self._scan(parts)
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return empty(self.spark, self._stored_schema)
+        paths = [f"{self._versions.folder.path}/{name}" for name in parts]
+        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+
+    def _commit(self, rows: DataFrame, batch_id: int, replaces: Sequence[str] = ()) -> None:
+        parts = dict(self._parts)
         with self._versions.write() as version:
             rows.withColumn(WRITTEN_IN, F.lit(version.number)).write.parquet(version.path)
-            version.notes["parts"] = [*earlier_parts, version.name]
-            version.notes["batch_id"] = self._state["batch_id"] if batch_id is None else batch_id
-        self._state = version.notes
+            parts[version.name] = sum(map(parts.pop, replaces)) or 1
+            version.notes.update(parts=parts, batch_id=batch_id)
+        self._parts, self._batch_id = parts, batch_id
 
 
 class BatchLog(_Parts):
     """A table that batches only add rows to."""
 
     def read(self) -> DataFrame:
-        return self._scan(self.schema)
+        return self._scan(list(self._parts))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._add(conform(rows, self.schema), batch_id)
 
 
 class KeyedTable(_Parts):
-    """A table with one row per key, in which a later batch's row replaces an earlier one.
+    """A table with one row per key, in which a later batch's row replaces an earlier one."""
 
-    Once ``max_parts`` batches have piled up they are folded into one, which keeps reads short.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], max_parts: int = 32):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = FOLD_EVERY
+    ):
+        super().__init__(spark, path, schema, fold_every)
         self.key = list(key)
-        self.max_parts = max_parts
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` picks the wanted keys first, so that only their history is shuffled."""
-        history = narrow(self._scan(StructType([*self.schema, *record(**{REMOVED: FLAG, WRITTEN_IN: INTEGER})])))
-        if len(self._state["parts"]) > 1:
+        self._stored_schema = StructType([*schema, *record(**{REMOVED: FLAG, WRITTEN_IN: INTEGER})])
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current rows. Those whose first key column is not in the batch ``touched_by`` may be left out."""
+        history = self._scan(list(self._parts))
+        if touched_by is not None:
+            history = narrowed(history, touched_by, self.key[0])
+        if len(self._parts) > 1:
             history = latest_per_key(history, self.key, WRITTEN_IN)
         return history.where(~F.col(REMOVED)).select(*self.schema.names)
 
@@ -82,5 +101,8 @@ class KeyedTable(_Parts):
         """Insert or replace ``rows``, at most one per key. A true ``removed`` column takes the key out instead."""
         removed = REMOVED if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
         self._add(conform(rows, self.schema, removed), batch_id)
-        if len(self._state["parts"]) > self.max_parts:
-            self._commit(self.read().withColumn(REMOVED, F.lit(False)), [], batch_id)
+
+    def _folded(self, parts: Sequence[str]) -> DataFrame:
+        latest = latest_per_key(self._scan(parts), self.key, WRITTEN_IN)
+        # A removal has to be remembered for as long as an older part may still hold the key.
+        return latest.where(~F.col(REMOVED)) if len(parts) == len(self._parts) else latest

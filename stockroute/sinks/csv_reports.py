@@ -81,8 +81,9 @@ class Report:
         if self.order:
             rows = rows.orderBy(*self._sort_keys(rows.columns))
         as_text = spreadsheet_time if self.guard_times else timestamp_text
-        cells = rows.select(*[as_text(F.col(name)) if kind == "timestamp_ntz" else name for name, kind in shown.items()])
-        cells.toDF(*[self.labels.get(name) or heading(name) for name in shown]).write.options(**CSV_DIALECT).csv(path)
+        cells = [as_text(F.col(name)) if kind == "timestamp_ntz" else name for name, kind in shown.items()]
+        headings = [self.labels.get(name) or heading(name) for name in shown]
+        rows.select(*cells).toDF(*headings).write.options(**CSV_DIALECT).csv(path)
         return shown
 
     def _sort_keys(self, columns: list[str]) -> list[Column | str]:

@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 
 from stockroute.functions.amounts import total
 from stockroute.functions.workdays import Period
-from stockroute.operators.frames import conform, empty
+from stockroute.operators.frames import conform, empty, input_bytes, spread
 from stockroute.operators.groups import COPIES, join_groups, smallest_per_key
 from stockroute.storage import Location, pin
 
 log = logging.getLogger(__name__)
 
 PARTITION = "date_report"
+SMALL_LOAD_BYTES = 64 * 2**20
 
 
 class LoadCounts(NamedTuple):
@@ -58,7 +59,7 @@ class SnapshotTable:
         """
         marked = self._mark_new(candidates, period)
         if period is None or period.days > 1:
-            marked = marked.hint("rebalance", PARTITION)
+            marked = _gathered_by_day(marked)
         # Counted in the writing stage itself, where a retried task is not counted twice.
         observed = Observation()
         self._write_new(marked.observe(observed, *_count_columns()))
@@ -69,7 +70,7 @@ class SnapshotTable:
     def append_by_day(self, candidates: DataFrame, period: Period | None = None) -> DataFrame:
         """Like ``append``, but return ``inserted`` and ``duplicates`` for each ``date_report``."""
         marked = pin(self._mark_new(candidates, period))
-        self._write_new(marked.hint("rebalance", PARTITION))
+        self._write_new(_gathered_by_day(marked))
         return marked.groupBy(PARTITION).agg(*_count_columns())
 
     def _mark_new(self, candidates: DataFrame, period: Period | None) -> DataFrame:
@@ -92,6 +93,14 @@ class SnapshotTable:
         )
 
 
+def _gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together, so that not every task writes a file for every day.
+
+    A large load is rebalanced, which cuts a busy day into pieces. A small one is mostly spent opening files.
+    """
+    return spread(rows, PARTITION) if input_bytes(rows) < SMALL_LOAD_BYTES else rows.hint("rebalance", PARTITION)
+
+
 def _count_columns() -> list[Column]:
     inserted = F.count_if("is_new")
     return [inserted.alias("inserted"), (total(COPIES) - inserted).alias("duplicates")]

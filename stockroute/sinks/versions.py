@@ -39,6 +39,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
+        self._last_number: int | None = None
 
     def _names(self) -> list[str]:
         return [name for name in self.folder.names() if re.fullmatch(r"v[0-9]{8}", name)]
@@ -59,8 +60,8 @@ class Versions:
     @contextmanager
     def write(self) -> Iterator[Version]:
         """Give out a new version to fill. It becomes current if the block ends without an error."""
-        number = max((int(name[1:]) for name in self._names()), default=0) + 1
-        name = f"v{number:08d}"
+        self._last_number = (self._last_number or max((int(name[1:]) for name in self._names()), default=0)) + 1
+        name = f"v{self._last_number:08d}"
         folder = self.folder / name
         version = Version(name, folder.path)
         yield version

@@ -40,8 +40,8 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession, name: str) -> Database:
         """The database whose options are the session's ``spark.stockroute.database.<name>.*`` settings."""
-        prefix = f"{SETTINGS_PREFIX}.{name}."
-        options = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        prefix, settings = f"{SETTINGS_PREFIX}.{name}.", spark.conf.getAll
+        options = {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}
         if "url" not in options:
             raise ValueError(f"Set {prefix}url to reach the database {name!r}")
         return cls(spark, options)
@@ -84,7 +84,7 @@ class Database:
         return [f"{quoted} < {cuts[0]} OR {quoted} IS NULL", *inner, f"{quoted} >= {cuts[-1]}"]
 
     def _bins(self, table: str, column: str, where: str, bin_of: str) -> Iterator[tuple[int, int]]:
-        """The lowest value and row count of ascending bins, which the database divides further while they are too full."""
+        """The lowest value and row count of ascending bins, which the database divides until none is too full."""
         for low, high, rows in self._query(
             "SELECT MIN(v) AS lo, MAX(v) AS hi, COUNT(*) AS n "
             f"FROM (SELECT {column} AS v, {bin_of} AS b FROM {table} WHERE {where}) binned GROUP BY b"

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from stockroute.codes import CONFIRMED, POSTED
 from stockroute.functions.profiles import first_profile, is_routed
 from stockroute.functions.text import referenced_id
-from stockroute.sources.schemas import TABLES, require_columns
+from stockroute.functions.workdays import day_index
+from stockroute.sources.schemas import DATE, INDEXED_TIMES, TABLES, record, require_columns
 
 
 class Erp:
@@ -37,11 +38,12 @@ class Erp:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str | os.PathLike) -> Erp:
         """An extract with one ``<table>.parquet`` file or folder per table."""
-        return cls(
-            spark,
-            lambda name: spark.read.schema(TABLES[name]).parquet(table_path(folder, name)),
-            lambda name: spark.read.parquet(table_path(folder, name)).schema,
-        )
+
+        def read(name: str) -> DataFrame:
+            indexes = record(**dict.fromkeys(_day_indexes(name), DATE))
+            return spark.read.schema(StructType([*TABLES[name], *indexes])).parquet(table_path(folder, name))
+
+        return cls(spark, read, lambda name: spark.read.parquet(table_path(folder, name)).schema)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Erp:
@@ -49,25 +51,32 @@ class Erp:
 
     def replacing(self, **tables: DataFrame) -> Erp:
         """The same data with some tables swapped, for instance for one batch of a stream."""
-        return Erp(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return Erp(self.spark, lambda name: tables[name] if name in tables else self._stored(name))
 
     def table(self, name: str) -> DataFrame:
+        stored = self._stored(name)
+        return stored.select(*[column for column in stored.columns if column in TABLES[name].names])
+
+    def check_schema(self, name: str) -> None:
+        """Raise if the stored table lacks a declared column, which a plain read would fill with nulls."""
+        require_columns(name, self._stored_schema(name), TABLES[name])
+
+    def _stored(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise ValueError(f"Unknown table {name!r}; choose from {', '.join(TABLES)}")
         if name not in self._tables:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
-    def check_schema(self, name: str) -> None:
-        """Raise if the stored table lacks a declared column, which a plain read would fill with nulls."""
-        require_columns(name, self._stored_schema(name), TABLES[name])
-
-    def _renamed(self, table: str, /, **names: str) -> DataFrame:
-        return self.table(table).withColumnsRenamed(names)
+    def _view(self, table: str, /, **names: str) -> DataFrame:
+        rows = self._stored(table)
+        for index in set(_day_indexes(table)).difference(rows.columns):
+            rows = rows.withColumn(index, F.lit(None).cast(DATE))
+        return rows.withColumnsRenamed(names)
 
     @property
     def orders(self) -> DataFrame:
-        return self._renamed(
+        return self._view(
             "sale_order", id="order_id", name="order_name", partner_id="agent_id", sale_associate_id="associate_id"
         )
 
@@ -77,7 +86,7 @@ class Erp:
 
     @property
     def lines(self) -> DataFrame:
-        lines = self._renamed("sale_order_line", id="line_id", name="line_name", product_uom_qty="qty")
+        lines = self._view("sale_order_line", id="line_id", name="line_name", product_uom_qty="qty")
         return lines.withColumn("sale_value", F.col("qty") * F.col("price_unit"))
 
     @property
@@ -87,14 +96,12 @@ class Erp:
 
     def partners(self, role: str) -> DataFrame:
         """Every partner as ``<role>_id``, ``<role>_name`` and ``<role>_phone``."""
-        return self.table("res_partner").select("id", "name", "phone").toDF(
-            f"{role}_id", f"{role}_name", f"{role}_phone"
-        )
+        return self._stored("res_partner").selectExpr(*[f"{name} AS {role}_{name}" for name in ("id", "name", "phone")])
 
     @property
     def agents(self) -> DataFrame:
         """Every partner in the role of an order's agent, whether flagged ``is_agent`` or not."""
-        return self._renamed(
+        return self._view(
             "res_partner", id="agent_id", name="agent_name", phone="agent_phone", sale_associate_id="mentor_id"
         )
 
@@ -106,7 +113,7 @@ class Erp:
 
     @property
     def products(self) -> DataFrame:
-        return self._renamed(
+        return self._view(
             "product_product",
             id="product_id",
             default_code="product_code",
@@ -117,29 +124,29 @@ class Erp:
 
     @property
     def categories(self) -> DataFrame:
-        return self._renamed("product_category", id="category_id", name="category")
+        return self._view("product_category", id="category_id", name="category")
 
     @property
     def catalogue(self) -> DataFrame:
         """Every product with the names of its ``category`` and ``parent_category``, null where unknown."""
-        parents = self.table("product_category").select("id", "name").toDF("parent_id", "parent_category")
+        parents = self._stored("product_category").selectExpr("id AS parent_id", "name AS parent_category")
         return self.products.join(self.categories.join(parents, "parent_id", "left"), "category_id", "left")
 
     @property
     def requisition_lines(self) -> DataFrame:
-        return self.table("purchase_requisition_line")
+        return self._view("purchase_requisition_line")
 
     @property
     def purchase_lines(self) -> DataFrame:
-        return self._renamed("purchase_order_line", id="purchase_line_id", partner_id="supplier_id")
+        return self._view("purchase_order_line", id="purchase_line_id", partner_id="supplier_id")
 
     @property
     def done_moves(self) -> DataFrame:
-        return self._renamed("stock_move", id="move_id").where(F.col("state") == "done")
+        return self._view("stock_move", id="move_id").where(F.col("state") == "done")
 
     @property
     def invoice_lines(self) -> DataFrame:
-        return self._renamed("account_invoice_line", id="invoice_line_id", sale_line_id="line_id")
+        return self._view("account_invoice_line", id="invoice_line_id", sale_line_id="line_id")
 
     @property
     def posted_invoice_lines(self) -> DataFrame:
@@ -148,7 +155,7 @@ class Erp:
     @property
     def return_lines(self) -> DataFrame:
         """Returned goods, with the ``order_id`` that each line's text points at."""
-        lines = self._renamed("product_return_line", partner_id="agent_id")
+        lines = self._view("product_return_line", partner_id="agent_id")
         return lines.withColumn("order_id", referenced_id("order_ref"))
 
     @property
@@ -157,13 +164,22 @@ class Erp:
 
     @property
     def audit_log(self) -> DataFrame:
-        return self._renamed(
-            "auditlog_log", id="log_id", name="record_name", user_partner_id="editor_id", write_date="changed_at"
+        return self._view(
+            "auditlog_log",
+            id="log_id",
+            name="record_name",
+            user_partner_id="editor_id",
+            write_date="changed_at",
+            write_date_day="changed_at_day",
         )
 
 
 Source = Erp | str | os.PathLike
 
 
+def _day_indexes(table: str) -> list[str]:
+    return [day_index(timestamp) for timestamp in INDEXED_TIMES.get(table, ())]
+
+
 def table_path(folder: str | os.PathLike, table: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{table}.parquet"

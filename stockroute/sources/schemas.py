@@ -199,3 +199,13 @@ TABLES = {
         changes=T.ArrayType(record(field_name=TEXT, old_value=TEXT, new_value=TEXT)),
     ),
 }
+
+# The timestamps that jobs pick days by, and that therefore have a day index.
+INDEXED_TIMES = {
+    "sale_order": ("confirmation_date",),
+    "purchase_requisition_line": ("requisition_date", "create_date"),
+    "purchase_order_line": ("create_date", "date_order", "date_planned"),
+    "stock_move": ("scheduled_date", "write_date"),
+    "product_return_line": ("return_date",),
+    "auditlog_log": ("write_date",),
+}

@@ -83,6 +83,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def entry_count(self) -> int:
+        return len(self._files.listStatus(self._path))
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():

@@ -28,9 +28,8 @@ def line_statuses(reports: DataFrame) -> DataFrame:
         reports.dropDuplicates()
         .groupBy("line_id")
         .agg(F.count("*").alias("report_count"), total("qty").alias("delivered"), latest.alias("latest"))
-        .selectExpr(
-            "line_id", "report_count", "delivered", "latest.date_sync AS last_sync", "latest.balance", "latest.processed"
-        )
+        .select("line_id", "report_count", "delivered", "latest.date_sync", "latest.balance", "latest.processed")
+        .withColumnRenamed("date_sync", "last_sync")
     )
 
 
@@ -73,7 +72,11 @@ def stream_backlog_windows(
         changed = (
             stack([added, windows.read()])
             .groupBy("window_start", "window_end")
-            .agg(*[F.sum(name).alias(name) for name in ("report_count", "unprocessed")], F.max("is_new").alias("changed"))
+            .agg(
+                F.sum("report_count").alias("report_count"),
+                F.sum("unprocessed").alias("unprocessed"),
+                F.bool_or("is_new").alias("changed"),
+            )
             .where("changed")
         )
         windows.upsert(changed.withColumn("unprocessed_share", F.col("unprocessed") / F.col("report_count")), batch_id)

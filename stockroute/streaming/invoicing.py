@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockroute.codes import CUSTOMER_INVOICE, POSTED
 from stockroute.functions.workdays import day_of, time_slot
+from stockroute.operators.details import narrowed
 from stockroute.operators.frames import stack
 from stockroute.sinks.batch_tables import REMOVED, BatchLog, KeyedTable
 from stockroute.sources.schemas import DATE, ID, TIME, record
@@ -30,7 +31,9 @@ def as_events(reports: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     events = stack(
         [
             reports.selectExpr("line_id", "date_sync AS happened_at"),
-            billed.selectExpr("sale_line_id AS line_id", "create_date AS happened_at", "id AS invoice_line_id", "invoice_id"),
+            billed.selectExpr(
+                "sale_line_id AS line_id", "create_date AS happened_at", "id AS invoice_line_id", "invoice_id"
+            ),
         ]
     )
     return events.dropna(subset=["line_id", "happened_at"]).withColumn("day", day_of("happened_at"))
@@ -83,7 +86,7 @@ def stream_delivery_invoice_match(
                 return
             nearby = seen.read().where(F.col("day").between(first - margin, last + margin))
             # The events are stored last, so that a batch which is handed over again still finds them new.
-            matches.upsert(match_changes(arrived, nearby, tolerance), batch_id)
+            matches.upsert(match_changes(arrived, narrowed(nearby, arrived, "line_id"), tolerance), batch_id)
             seen.append(arrived, batch_id)
 
     job.run(job.query("matches", as_events(job.feed("ofs_delivery"), job.feed("account_invoice_line")), update))

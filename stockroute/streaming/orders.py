@@ -80,9 +80,7 @@ def stream_order_bursts(
     bursts = KeyedTable(spark, f"{job.folder}/bursts", BURSTS, ["customer_id", "first_at"])
 
     def update(orders: DataFrame, batch_id: int) -> None:
-        customers = orders.select("customer_id").distinct()
-        stored = bursts.read(lambda rows: rows.join(customers, "customer_id", "left_semi"))
-        bursts.upsert(burst_changes(orders, stored, timedelta(minutes=gap_minutes)), batch_id)
+        bursts.upsert(burst_changes(orders, bursts.read(touched_by=orders), timedelta(minutes=gap_minutes)), batch_id)
 
     orders = job.feed("sale_order").select("customer_id", "create_date", "amount_total")
     job.run(job.query("bursts", orders.dropna(subset=["customer_id", "create_date"]), update))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stockroute.functions.amounts import with_doubles
+from stockroute.functions.amounts import total, with_doubles
 from stockroute.operators.frames import stack
 from stockroute.plans.pricing.price_history import EDIT_ORDER, list_price_items, readable, unreadable
 from stockroute.sinks.batch_tables import BatchLog, KeyedTable
@@ -21,7 +21,7 @@ PRICES = record(product_tmpl_id=ID, last_edits=ArrayType(EDIT), edit_count=COUNT
 
 
 def merge_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each template's last two edits, newest first, and its number of edits, once ``edits`` are added to ``stored``."""
+    """For each template in ``edits``, its last two edits and its number of edits, counting the ``stored`` ones too."""
     # Spark applies a small row-number limit before the shuffle too, so a busy template sends two rows per task.
     recency = F.row_number().over(Window.partitionBy(TEMPLATE).orderBy(*map(F.desc, EDIT_ORDER)))
     last_two = (
@@ -31,8 +31,12 @@ def merge_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(TEMPLATE)
         .agg(F.sort_array(F.collect_list(F.struct(*EDIT.names)), asc=False).alias("last_edits"))
     )
-    counts = stack([edits.withColumn("edit_count", F.lit(1)), stored]).groupBy(TEMPLATE)
-    return last_two.join(counts.agg(F.sum("edit_count").alias("edit_count")), TEMPLATE)
+    counts = (
+        stack([edits, stored])
+        .groupBy(TEMPLATE)
+        .agg(F.count("log_id").alias("new_edits"), (F.count("log_id") + total("edit_count")).alias("edit_count"))
+    )
+    return last_two.join(counts.where(F.col("new_edits") > 0), TEMPLATE)
 
 
 def stream_current_prices(
@@ -47,8 +51,7 @@ def stream_current_prices(
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             edits = readable(arrived)
-            stored = prices.read(lambda rows: rows.join(edits.select(TEMPLATE).distinct(), TEMPLATE, "left_semi"))
-            prices.upsert(merge_edits(edits, stored), batch_id)
+            prices.upsert(merge_edits(edits, prices.read(touched_by=edits)), batch_id)
             set_aside.append(unreadable(arrived), batch_id)
 
     job.run(job.query("prices", items, update))

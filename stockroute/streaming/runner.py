@@ -14,7 +14,7 @@ from stockroute.sources.erp import table_path
 from stockroute.sources.schemas import TABLES
 from stockroute.storage import Location, output_root
 
-# A backlog of files is worked off in at least this many batches, so that a stop costs only part of the work.
+# A backlog of files is worked off in about this many batches, so that a stop costs only part of the work.
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
@@ -34,9 +34,9 @@ class StreamJob:
         stored = Location(self.spark, table_path(self.source, table))
         if not stored.is_folder():
             stored = self._in_pieces(stored, table)
-        waiting = sum(not name.startswith(("_", ".")) for name in stored.names())
-        share = MAX_FILES_PER_BATCH if self.every else min(max(waiting // CATCH_UP_BATCHES, 1), MAX_FILES_PER_BATCH)
-        return self.spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", share).parquet(stored.path)
+        share = MAX_FILES_PER_BATCH if self.every else max(stored.entry_count() // CATCH_UP_BATCHES, 1)
+        reader = self.spark.readStream.schema(TABLES[table])
+        return reader.option("maxFilesPerTrigger", min(share, MAX_FILES_PER_BATCH)).parquet(stored.path)
 
     def _in_pieces(self, file: Location, table: str) -> Location:
         """A stream reads folders, a whole file at a time, so a table held in one file is first cut up, once."""
@@ -57,9 +57,9 @@ class StreamJob:
             # A stream's own session may run without adaptive execution, and so could not split a hot join key.
             on_batch(empty(self.spark, batch.schema).union(batch), batch_id)
 
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.trigger(**trigger).foreachBatch(handle)
+        return writer.outputMode("update").trigger(**trigger).foreachBatch(handle)
 
     def run(self, *queries: DataStreamWriter) -> None:
         """Run the queries side by side until all have ended. If one fails, the others are stopped too."""

@@ -16,7 +16,7 @@ from stockroute.plans.upkeep.extract import (
     extract_erp,
     extract_table,
 )
-from stockroute.sinks.versions import Versions
+from stockroute.sinks.versions import Versions, read_table
 from stockroute.sources.database import Database
 from stockroute.sources.normalised import ERP_TABLES
 from stockroute.sources.schemas import ID, TABLES, TEXT, SchemaError, record
@@ -173,7 +173,8 @@ def test_an_extract_is_assembled_from_the_erps_own_tables(spark, database, tmp_p
 
     for table in ERP_TABLES:
         create(table)
-    assert dict(values(extract_erp(spark, tmp_path)))["further_links"] == 1
+    assert dict(values(extract_erp(spark, tmp_path)))["sale_order"] == 2
+    assert values(read_table(spark, f"{tmp_path}/further_links")) == [("sale_order_line_invoice_rel", 4, 9)]
 
     found = Erp.open(spark, Versions(spark, f"{tmp_path}/erp").current().path)
     expected = Erp.open(spark, write_extract(tmp_path / "expected", **ASSEMBLED))

@@ -3,7 +3,12 @@ import pytest
 from stockroute import Period
 from stockroute.plans.inventory.availability import available_vs_outbound
 from stockroute.plans.inventory.demand import pending_by_template, pending_order_allocation
-from stockroute.plans.inventory.ledger import daily_stock_balance, requisition_stock_check, stock_ageing, stockout_spells
+from stockroute.plans.inventory.ledger import (
+    daily_stock_balance,
+    requisition_stock_check,
+    stock_ageing,
+    stockout_spells,
+)
 from stockroute.plans.inventory.replenishment import stock_cover
 from stockroute.plans.inventory.stock_history import stock_history
 from tests.rows import FRIDAY, ON_FRIDAY, invoice_line, issue, line, order, product, receipt, request

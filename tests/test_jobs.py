@@ -68,5 +68,6 @@ def test_every_job_copes_with_empty_tables(spark, nothing):
         "backlog_alert": 1,
         "sales_rollup": 1,
         "source_quality_audit": 9,
+        "prepare_extract": 12,
         "backfill_snapshots": 588,
     }

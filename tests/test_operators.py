@@ -21,8 +21,9 @@ def test_the_smallest_row_puts_nulls_last_and_counts_the_rest(spark):
     assert values(smallest_per_key(rows, ["key"])) == [(1, 2, "z", 3), (None, 5, "x", 1)]
 
 
-@pytest.mark.parametrize("large_table_bytes", [0, 2**40])
-def test_details_join_like_a_left_join_however_large_the_table(spark, monkeypatch, large_table_bytes):
+@pytest.mark.parametrize("large_table_bytes, max_ids", [(0, 10), (0, 2), (2**40, 10)])
+def test_details_join_like_a_left_join_however_large_either_side(spark, monkeypatch, large_table_bytes, max_ids):
+    monkeypatch.setattr(details, "MAX_BROADCAST_IDS", max_ids)
     monkeypatch.setattr(details, "LARGE_TABLE_BYTES", large_table_bytes)
     headers = frame(spark, "key long, title string", [(2, "a"), (3, "b"), (5, "c"), (None, "d")])
     lines = frame(spark, "key long, qty int", [(1, 1), (2, 2), (2, 2), (5, None), (6, 6), (None, 7)])

@@ -85,7 +85,7 @@ def test_what_a_killed_load_left_behind_is_not_stored_twice(spark, snapshot, tmp
 
 def test_a_keyed_table_takes_each_batch_once_and_survives_folding(spark, tmp_path):
     def table():
-        return KeyedTable(spark, str(tmp_path), record(key=ID, note=TEXT), ["key"], max_parts=2)
+        return KeyedTable(spark, str(tmp_path), record(key=ID, note=TEXT), ["key"], fold_every=2)
 
     def batch(*rows):
         return frame(spark, "key long, note string, removed boolean", rows)
@@ -97,13 +97,17 @@ def test_a_keyed_table_takes_each_batch_once_and_survives_folding(spark, tmp_pat
         table().upsert(failing(batch((1, "", False))), 2)
     assert values(table().read()) == [(1, None), (None, "c")]
     table().upsert(batch((None, "d", False)), 2)
-    assert values(table().read()) == [(1, None), (None, "d")]
+    table().upsert(batch((3, "e", False)), 3)
+    assert values(table().read()) == [(1, None), (3, "e"), (None, "d")]
     assert len({path.rsplit("/", 2)[1] for path in table().read().inputFiles()}) == 1
+    table().upsert(batch((3, None, True)), 4)
+    table().upsert(batch((2, "back", False)), 5)
+    assert values(table().read()) == [(1, None), (2, "back"), (None, "d")]
 
 
 def test_a_batch_log_skips_a_replayed_batch(spark, tmp_path):
     for batch_id in (0, 1, 1):
-        BatchLog(spark, str(tmp_path), record(id=ID)).append(spark.range(2), batch_id)
+        BatchLog(spark, str(tmp_path), record(id=ID), fold_every=2).append(spark.range(2), batch_id)
     assert values(BatchLog(spark, str(tmp_path), record(id=ID)).read(), "id") == [0, 0, 1, 1]
 
 
