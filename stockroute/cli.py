@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("jobs", help="a job, several separated by commas, or 'daily' for the daily run")
     parser.add_argument("date", nargs="?", help="YYYY-MM-DD; by default today, or a load sheet's next delivery day")
-    parser.add_argument("--source", help="folder of the ERP extract, or of its versions")
+    parser.add_argument("--source", help="folder of the ERP extract or of its versions, or database:NAME")
     parser.add_argument("--output", required=True, help="folder to write under")
     parser.add_argument("--start", help="first day, for a job that covers a period")
     parser.add_argument("--end", help="the day after that period")
@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stockroute").setLevel(logging.INFO)
     spark, source = build_session(), request.source
-    if source and (newest := next(Versions(spark, source).finished(), None)):
+    if source and not source.startswith("database:") and (newest := next(Versions(spark, source).finished(), None)):
         source = newest.path
     for job, rows in run_jobs_by_name(spark, source, names, request.date, request.output, **options).collect():
         print(f"{job}: {rows} rows")

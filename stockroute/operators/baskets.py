@@ -66,6 +66,7 @@ def _pairs_met(entries: DataFrame, block_size: int) -> DataFrame:
     spare = or_zero(F.array_size("set_aside"))
     lower = kept.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item", spare)
     upper = kept.select("basket", F.pmod(F.xxhash64("item"), blocks), "item", spare)
+    # A broadcast join would leave all of a basket's blocks in the task that read it.
     return (
         lower.toDF("basket", "block", "item_a", "spare_a")
         .join(upper.toDF("basket", "block", "item_b", "spare_b").hint("merge"), ["basket", "block"])

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroute.operators.frames import input_bytes, stack
+from stockroute.storage import pin
 
 # Below this size, joining a whole table is quicker than first finding out how little of it is needed.
-LARGE_TABLE_BYTES = 32 * 2**20
+LARGE_TABLE_BYTES = 10 * 2**20
 
 # At eight bytes each, this many ids are still cheap to send to every executor.
 MAX_BROADCAST_IDS = 2_000_000
@@ -29,6 +30,11 @@ def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     return in_span.join(F.broadcast(headers.select(key).dropna()), key, "left_semi")
 
 
+def pin_if_costly(rows: DataFrame) -> DataFrame:
+    """Store rows that were picked from a large table, before they in turn serve as headers and are read repeatedly."""
+    return rows if input_bytes(rows) < LARGE_TABLE_BYTES else pin(rows)
+
+
 def join_details(headers: DataFrame, details: DataFrame, key: str, keep_empty: bool = False) -> DataFrame:
     """One row per header and detail row. With ``keep_empty``, a header without details comes once, with nulls.
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockroute.session import fixed_partitions
+
 
 def conform(rows: DataFrame, schema: StructType, *extra: Column | str) -> DataFrame:
     """Select the schema's columns by name, in its order and with its types, followed by ``extra``."""
@@ -30,7 +32,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` for work that is slow per byte, which Spark would otherwise leave to very few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *key)
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from stockroute.defaults import PEAK_SATURDAY, PEAK_SUNDAY
 from stockroute.functions.amounts import or_zero, total, with_doubles
 from stockroute.functions.profiles import per_profile
 from stockroute.functions.workdays import Day, day_of, parse_date, roll_forward
-from stockroute.operators.details import join_details
+from stockroute.plans.sales.order_lines import described_lines
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 
@@ -50,14 +50,8 @@ WEIGHED_SHEET = Report("route_load_true_weights", "Route Load Sheet with True We
 
 def _sheet_lines(erp: Erp, orders: DataFrame) -> DataFrame:
     """Every line of ``orders`` paired with every profile of its agent. Unknown agents and products lose their id."""
-    lines = (
-        join_details(orders, erp.lines, "order_id", keep_empty=True)
-        .join(erp.catalogue.withColumn("known_product", F.col("product_id")), "product_id", "left")
-        .join(erp.partners("customer"), "customer_id", "left")
-        .join(erp.agents.withColumn("known_agent", F.col("agent_id")), "agent_id", "left")
-        .withColumns({"agent_id": F.col("known_agent"), "date_confirmed": day_of("confirmation_date")})
-    )
-    return per_profile(lines)
+    lines = per_profile(described_lines(erp, orders, erp.catalogue, "customer"))
+    return lines.withColumns({"agent_id": F.col("known_agent"), "date_confirmed": day_of("confirmation_date")})
 
 
 def _add_up(lines: DataFrame, weight_by_quantity: bool, *apart: str) -> DataFrame:

@@ -11,7 +11,7 @@ from stockroute.codes import DISPATCHING
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.profiles import per_route
 from stockroute.functions.workdays import Day, Period, day_of, next_working_day, parse_date
-from stockroute.operators.details import join_details
+from stockroute.operators.details import join_details, pin_if_costly
 from stockroute.operators.groups import COPIES, smallest_per_key
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
@@ -32,7 +32,8 @@ def _next_day_orders(erp: Erp, period: Period) -> DataFrame:
 
 
 def _invoice_lines_of(erp: Erp, orders: DataFrame) -> DataFrame:
-    return join_details(orders, erp.lines.select("order_id", "line_id"), "order_id").join(erp.invoice_lines, "line_id")
+    lines = join_details(orders.select("order_id"), erp.lines.select("order_id", "line_id"), "order_id")
+    return join_details(pin_if_costly(lines), erp.invoice_lines, "line_id")
 
 
 def _invoices_of(erp: Erp, orders: DataFrame, link: str) -> DataFrame:
@@ -43,7 +44,7 @@ def _invoices_of(erp: Erp, orders: DataFrame, link: str) -> DataFrame:
         pairs = join_details(orders, links, "order_id")
     else:
         raise ValueError(f"link must be 'line' or 'header', got {link!r}")
-    return pairs.select("order_id", "invoice_id").distinct()
+    return pin_if_costly(pairs.select("order_id", "invoice_id").distinct())
 
 
 def delivery_manifest(erp: Erp, period: Period, link: str = "line") -> DataFrame:
@@ -55,11 +56,11 @@ def delivery_manifest(erp: Erp, period: Period, link: str = "line") -> DataFrame
     """
     orders = _next_day_orders(erp, period)
     invoices = _invoices_of(erp, orders, link)
-    billed = erp.invoice_lines.join(invoices.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    billed = join_details(invoices.select("invoice_id").distinct(), erp.invoice_lines, "invoice_id")
     goods = smallest_per_key(
         billed.select("invoice_id", *INVOICE, "date_invoice", "product_id", "quantity"), ["invoice_id", "product_id"]
     )
-    entered_by = orders.withColumn("agent_id", F.col("user_partner_id")).join(erp.agents, "agent_id")
+    entered_by = orders.withColumn("agent_id", F.col("user_partner_id")).join(erp.around(orders).agents, "agent_id")
     return (
         per_route(entered_by.join(invoices, "order_id"))
         .join(goods, "invoice_id")
@@ -132,8 +133,9 @@ def load_delivery_manifest(
 
 def dispatch_lines(erp: Erp, day: date) -> DataFrame:
     """One row per invoice line that bills a line of a next-day order, and per route of the order's agent."""
-    invoiced = _invoice_lines_of(erp, _next_day_orders(erp, Period.of_day(day)))
-    return per_route(invoiced.join(erp.products, "product_id").join(erp.agents, "agent_id")).select(
+    orders = _next_day_orders(erp, Period.of_day(day))
+    invoiced = _invoice_lines_of(erp, orders).join(orders, "order_id").join(erp.products, "product_id")
+    return per_route(invoiced.join(erp.around(orders).agents, "agent_id")).select(
         "order_name",
         F.col("state").alias("order_state"),
         "date_order",

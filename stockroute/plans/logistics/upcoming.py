@@ -12,8 +12,8 @@ from stockroute.codes import BOOKED
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.profiles import per_profile
 from stockroute.functions.workdays import FRIDAY, Day, day_of, next_working_day, parse_date
-from stockroute.operators.details import join_details
 from stockroute.operators.groups import join_groups
+from stockroute.plans.sales.order_lines import described_lines
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 
@@ -44,11 +44,9 @@ def routing_lines(erp: Erp, day: date, friday_only: bool = True) -> DataFrame:
     tag = F.col("tag")
     served_on = F.when(tag == INSTITUTION_TAG, second_day).when(tag.isin(*NEXT_DAY_TAGS), next_day)
     lines = (
-        join_details(orders, erp.lines, "order_id", keep_empty=True)
-        .join(erp.agents, "agent_id")
+        described_lines(erp, orders, erp.products.join(erp.categories, "category_id", "left"))
         .withColumn("tag", F.explode("tags"))
         .where(F.col("date_delivery") == served_on)
-        .join(erp.products.join(erp.categories, "category_id", "left"), "product_id", "left")
     )
     return per_profile(lines).select(
         "date_delivery",
@@ -85,11 +83,7 @@ def new_agent_lines(erp: Erp, day: date, max_orders: int = NEW_AGENT_ORDERS) ->
     orders = erp.orders.where(F.col("agent_id").isNotNull())
     new_agents = orders.groupBy("agent_id").count().where(F.col("count") <= max_orders)
     due = orders.where(F.col("date_delivery") == day + timedelta(days=1))
-    lines = (
-        join_groups(join_details(due, erp.lines, "order_id", keep_empty=True), new_agents, ["agent_id"], "left_semi")
-        .join(erp.agents, "agent_id", "left")
-        .join(erp.partners("mentor"), "mentor_id", "left")
-    )
+    lines = join_groups(described_lines(erp, due, None, "mentor"), new_agents, ["agent_id"], "left_semi")
     return per_profile(lines).select(
         "date_order",
         "date_delivery",

@@ -35,6 +35,7 @@ def confirmed_layaways(erp: Erp, day: date) -> DataFrame:
     orders = erp.orders.where(
         F.col("islayaway") & (F.col("state") == "sale") & Period.of_day(day).has_time("confirmation_date")
     )
+    erp = erp.around(orders)
     return (
         with_details(orders, erp.lines, "order_id")
         .join(erp.partners("user_partner"), "user_partner_id")

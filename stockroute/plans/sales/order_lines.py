@@ -12,7 +12,7 @@ from stockroute.codes import BOOKED, NOT_LIVE
 from stockroute.defaults import LAST_MONDAY, REPORT_DATE
 from stockroute.functions.profiles import per_profile, per_route
 from stockroute.functions.workdays import Day, Period, parse_date, previous_working_day
-from stockroute.operators.details import join_details
+from stockroute.operators.details import join_details, pin_if_costly
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
@@ -31,7 +31,8 @@ def confirmed_order_lines(erp: Erp, period: Period | None = None) -> DataFrame:
     if period is None:
         lines = join_details(erp.lines, orders.where(F.col("date_order").isNotNull()), "order_id")
     else:
-        lines = join_details(orders.where(period.has_date("date_order")), erp.lines, "order_id")
+        orders = orders.where(period.has_date("date_order"))
+        lines, erp = join_details(orders, erp.lines, "order_id"), erp.around(orders)
     return per_route(
         lines.join(erp.products, "product_id")
         .join(erp.partners("user_partner"), "user_partner_id")
@@ -101,13 +102,22 @@ def reload_confirmed_order_lines(spark: SparkSession, source: Source, output: st
     return CONFIRMED_ORDER_LINES.table(spark, output).append_by_day(confirmed_order_lines(Erp.open(spark, source)))
 
 
-def describe_lines(erp: Erp, lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Add product, agent and customer to order lines, leaving nulls for whichever is unknown."""
-    return (
-        lines.join(erp.products if products is None else products, "product_id", "left")
-        .join(erp.partners("customer"), "customer_id", "left")
-        .join(erp.agents, "agent_id", "left")
-    )
+def described_lines(
+    erp: Erp, orders: DataFrame, products: DataFrame | None, *roles: str, keep_empty: bool = True
+) -> DataFrame:
+    """The lines of ``orders`` with their order, their agent, their row of ``products`` and the partners in ``roles``.
+
+    Whichever of those is unknown gives nulls, and so does the line of an order that has none.
+    """
+    orders = pin_if_costly(orders.drop("payments"))
+    lines, nearby = join_details(orders, erp.lines, "order_id", keep_empty), erp.around(orders)
+    if products is not None:
+        lines = lines.join(products.withColumn("known_product", F.col("product_id")), "product_id", "left")
+    lines = lines.join(nearby.agents.withColumn("known_agent", F.col("agent_id")), "agent_id", "left")
+    for role in roles:
+        # An agent's mentor is named by the agent's record rather than by the order.
+        lines = lines.join((erp if role == "mentor" else nearby).partners(role), f"{role}_id", "left")
+    return lines
 
 
 def _taken_before(erp: Erp, day: date) -> DataFrame:
@@ -116,8 +126,7 @@ def _taken_before(erp: Erp, day: date) -> DataFrame:
 
 def lines_to_pick(erp: Erp, day: date) -> DataFrame:
     """One row per line and agent profile of the live orders taken on the working day before ``day``."""
-    lines = join_details(_taken_before(erp, day), erp.lines, "order_id", keep_empty=True)
-    return per_profile(describe_lines(erp, lines)).select(
+    return per_profile(described_lines(erp, _taken_before(erp, day), erp.products, "customer")).select(
         "order_name",
         "date_order",
         "date_delivery",
@@ -133,9 +142,8 @@ def lines_to_pick(erp: Erp, day: date) -> DataFrame:
 
 def category_order_lines(erp: Erp, day: date, parents: Sequence[str]) -> DataFrame:
     """Like ``lines_to_pick``, for products whose category lies directly under one of ``parents``."""
-    lines = join_details(_taken_before(erp, day), erp.lines, "order_id")
-    chosen = describe_lines(erp, lines, erp.catalogue).where(F.col("parent_category").isin(*parents))
-    return per_profile(chosen).select(
+    lines = described_lines(erp, _taken_before(erp, day), erp.catalogue, "customer", keep_empty=False)
+    return per_profile(lines.where(F.col("parent_category").isin(*parents))).select(
         "date_order",
         "date_delivery",
         "agent_name",

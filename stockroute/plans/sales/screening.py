@@ -14,10 +14,9 @@ from stockroute.defaults import REPORT_DATE
 from stockroute.functions.amounts import with_doubles
 from stockroute.functions.profiles import per_profile
 from stockroute.functions.workdays import Day, Period, midnight, parse_date, previous_working_day
-from stockroute.operators.details import join_details
 from stockroute.operators.frames import stack
 from stockroute.operators.groups import join_groups, oversized_groups
-from stockroute.plans.sales.order_lines import describe_lines
+from stockroute.plans.sales.order_lines import described_lines
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 from stockroute.storage import output_root, pin
@@ -32,8 +31,9 @@ REPEAT_REPORT = Report(
 )
 
 
-def _call_sheet(erp: Erp, lines: DataFrame) -> DataFrame:
-    return per_profile(describe_lines(erp, lines).join(erp.partners("associate"), "associate_id", "left")).select(
+def _call_sheet(erp: Erp, orders: DataFrame, keep_empty: bool) -> DataFrame:
+    lines = described_lines(erp, orders, erp.products, "customer", "associate", keep_empty=keep_empty)
+    return per_profile(lines).select(
         "date_delivery",
         "order_name",
         "product_code",
@@ -54,13 +54,13 @@ def large_order_lines(erp: Erp, day: date, state: str = "draft", above: float =
     orders = erp.orders.where(
         (F.col("state") == state) & (F.col("date_order") == previous_working_day(day)) & (F.col("amount_total") > above)
     )
-    return _call_sheet(erp, join_details(orders, erp.lines, "order_id", keep_empty=True))
+    return _call_sheet(erp, orders, keep_empty=True)
 
 
 def expensive_product_lines(erp: Erp, day: date, state: str = "draft", above: float = HIGH_LIST_PRICE) -> DataFrame:
     """Yesterday's lines, even a Sunday's, for products listed at more than ``above``, once per agent profile."""
     orders = erp.orders.where((F.col("state") == state) & (F.col("date_order") == day - timedelta(days=1)))
-    return _call_sheet(erp, join_details(orders, erp.lines, "order_id")).where(F.col("list_price") > above)
+    return _call_sheet(erp, orders, keep_empty=False).where(F.col("list_price") > above)
 
 
 def high_value_orders(
@@ -97,26 +97,22 @@ def repeat_customer_lines(erp: Erp, day: date, min_orders: int = 2, whole_day: b
     confirmed = erp.orders.where(Period.of_day(day).has_time("confirmation_date") & F.col("customer_id").isNotNull())
     counted = confirmed if whole_day else confirmed.where(F.col("confirmation_date") == midnight(day))
     customers = oversized_groups(counted, ["customer_id"], min_orders - 1)
-    lines = join_details(confirmed, erp.lines, "order_id", keep_empty=True)
-    return (
-        describe_lines(erp, join_groups(lines, customers, ["customer_id"], "left_semi"))
-        .join(erp.partners("mentor"), "mentor_id", "left")
-        .select(
-            "customer_id",
-            "customer_name",
-            "customer_phone",
-            "agent_name",
-            "agent_phone",
-            F.col("mentor_name").alias("associate_name"),
-            "order_name",
-            "tmpl_code",
-            F.col("product_name").alias("tmpl_name"),
-            "list_price",
-            "qty",
-            "amount_total",
-            "date_order",
-            "date_delivery",
-        )
+    lines = described_lines(erp, confirmed, erp.products, "customer", "mentor")
+    return join_groups(lines, customers, ["customer_id"], "left_semi").select(
+        "customer_id",
+        "customer_name",
+        "customer_phone",
+        "agent_name",
+        "agent_phone",
+        F.col("mentor_name").alias("associate_name"),
+        "order_name",
+        "tmpl_code",
+        F.col("product_name").alias("tmpl_name"),
+        "list_price",
+        "qty",
+        "amount_total",
+        "date_order",
+        "date_delivery",
     )
 
 

@@ -10,6 +10,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,3 +40,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("stockroute").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partition count for steps that Spark does not resize: the session's, but on one machine at most its cores."""
+    configured, context = int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext
+    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured

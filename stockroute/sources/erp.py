@@ -13,6 +13,9 @@ from stockroute.codes import CONFIRMED, POSTED
 from stockroute.functions.profiles import first_profile, is_routed
 from stockroute.functions.text import referenced_id
 from stockroute.functions.workdays import day_index
+from stockroute.operators.details import narrowed
+from stockroute.sources.database import Database
+from stockroute.sources.normalised import ERP_TABLES, OPTIONAL_COLUMNS, NormalisedErp
 from stockroute.sources.schemas import DATE, INDEXED_TIMES, TABLES, record, require_columns
 
 
@@ -45,14 +48,32 @@ class Erp:
 
         return cls(spark, read, lambda name: spark.read.parquet(table_path(folder, name)).schema)
 
+    @classmethod
+    def from_jdbc(cls, database: Database) -> Erp:
+        """The ERP's own database, read afresh by every job. For more than the odd report, extract it first."""
+        tables = NormalisedErp(lambda name: database.read(name, ERP_TABLES[name], OPTIONAL_COLUMNS.get(name, ())))
+        return cls(database.spark, tables.table)
+
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Erp:
-        return source if isinstance(source, Erp) else cls.from_parquet(spark, source)
+        """A source is an ``Erp``, an extract's folder, or ``database:<name>`` for one in the session's settings."""
+        if isinstance(source, Erp):
+            return source
+        kind, _, name = os.fspath(source).partition(":")
+        if kind == "database" and name:
+            return cls.from_jdbc(Database.from_settings(spark, name))
+        return cls.from_parquet(spark, source)
 
     def replacing(self, **tables: DataFrame) -> Erp:
         """The same data with some tables swapped, for instance for one batch of a stream."""
         return Erp(self.spark, lambda name: tables[name] if name in tables else self._stored(name))
 
+    def around(self, orders: DataFrame) -> Erp:
+        """The same data, except that partners who have no part in ``orders`` may be missing and so cost no join."""
+        roles = F.array("agent_id", "user_partner_id", "customer_id", "associate_id")
+        involved = orders.select(F.explode(F.array_distinct(roles)).alias("id"))
+        return self.replacing(res_partner=narrowed(self._stored("res_partner"), involved, "id"))
+
     def table(self, name: str) -> DataFrame:
         stored = self._stored(name)
         return stored.select(*[column for column in stored.columns if column in TABLES[name].names])

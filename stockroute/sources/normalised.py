@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,10 +145,10 @@ LINKS = {
 
 
 class NormalisedErp:
-    """Builds extract tables from frames with the schemas in ``ERP_TABLES``. No lookup ever drops or repeats a row."""
+    """Builds extract tables from the ``ERP_TABLES`` that ``read`` gives by name. No lookup drops or repeats a row."""
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self._tables = tables
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = cache(read)
 
     def table(self, name: str) -> DataFrame:
         builders = {
@@ -161,7 +162,7 @@ class NormalisedErp:
             "product_return_line": self._return_lines,
             "auditlog_log": self._audit_log,
         }
-        rows = self._tables[name]
+        rows = self._read(name)
         return conform(builders[name](rows) if name in builders else rows, TABLES[name])
 
     def further_links(self) -> DataFrame:
@@ -174,30 +175,30 @@ class NormalisedErp:
         )
 
     def _links(self, table: str) -> DataFrame:
-        return self._tables[table].select(*LINKS[table]).toDF("id", "linked_id")
+        return self._read(table).select(*LINKS[table]).toDF("id", "linked_id")
 
     def _first_links(self, table: str) -> DataFrame:
         return self._links(table).groupBy("id").agg(F.min("linked_id").alias("first_id"))
 
     def _look_up(self, rows: DataFrame, pointer: str, table: str, /, **columns: str) -> DataFrame:
         """Add columns, given as new name and old name, from the row of ``table`` whose id is in ``pointer``."""
-        source = self._first_links(table) if table in LINKS else self._tables[table]
+        source = self._first_links(table) if table in LINKS else self._read(table)
         return rows.join(source.select("id", *columns.values()).toDF(pointer, *columns), pointer, "left")
 
     def _with_unit(self, rows: DataFrame, pointer: str) -> DataFrame:
         return self._look_up(rows, pointer, "product_uom", uom_name="name", uom_factor="factor")
 
     def _orders(self, rows: DataFrame) -> DataFrame:
-        moved = self._look_up(self._tables["redelivery_log"], "picking_id", "stock_picking", order_id="sale_id")
+        moved = self._look_up(self._read("redelivery_log"), "picking_id", "stock_picking", order_id="sale_id")
         rows = self._look_up(rows, "user_id", "res_users", user_partner_id="partner_id")
-        rows = _with_list(rows, "payments", self._tables["account_payment"], "order_id", "amount", "payment_date")
+        rows = _with_list(rows, "payments", self._read("account_payment"), "order_id", "amount", "payment_date")
         rows = _with_list(rows, "redelivery_dates", moved, "order_id", "new_date")
         return rows.withColumn("date_confirm", F.coalesce("date_confirm", day_of("confirmation_date")))
 
     def _partners(self, rows: DataFrame) -> DataFrame:
-        tags = self._tables["res_partner_res_partner_category_rel"].withColumnRenamed("category_id", "id")
+        tags = self._read("res_partner_res_partner_category_rel").withColumnRenamed("category_id", "id")
         tags = self._look_up(tags, "id", "res_partner_category", tag="name")
-        places = self._tables["res_partner_data"].withColumnsRenamed({"route_id": "route", "location_id": "village"})
+        places = self._read("res_partner_data").withColumnsRenamed({"route_id": "route", "location_id": "village"})
         places = self._look_up(places, "route", "delivery_route", route_id="id", route_name="name", depot="region_id")
         places = self._look_up(places, "depot", "delivery_region", region_name="name")
         places = self._look_up(places, "village", "res_partner_location", location_id="id", location_name="name")
@@ -206,8 +207,8 @@ class NormalisedErp:
 
     def _products(self, rows: DataFrame) -> DataFrame:
         names = {"id": "product_tmpl_id", "name": "tmpl_name", "default_code": "tmpl_code"}
-        rows = rows.join(self._tables["product_template"].withColumnsRenamed(names), "product_tmpl_id", "left")
-        rules = self._tables["stock_warehouse_orderpoint"]
+        rows = rows.join(self._read("product_template").withColumnsRenamed(names), "product_tmpl_id", "left")
+        rules = self._read("stock_warehouse_orderpoint")
         return _with_list(rows, "orderpoints", rules, "product_id", *_item_fields("product_product", "orderpoints"))
 
     def _requisition_lines(self, rows: DataFrame) -> DataFrame:
@@ -216,30 +217,30 @@ class NormalisedErp:
 
     def _purchase_lines(self, rows: DataFrame) -> DataFrame:
         names = {"id": "order_id", "name": "order_name", "state": "order_state"}
-        orders = self._tables["purchase_order"].withColumnsRenamed(names)
+        orders = self._read("purchase_order").withColumnsRenamed(names)
         orders = self._look_up(orders, "picking_type_id", "stock_picking_type", warehouse="warehouse_id")
         orders = self._look_up(orders, "warehouse", "stock_warehouse", warehouse_name="name")
         return self._with_unit(rows.join(orders, "order_id", "left"), "product_uom")
 
     def _moves(self, rows: DataFrame) -> DataFrame:
-        shipments = self._tables["stock_picking"]
+        shipments = self._read("stock_picking")
         shipments = self._look_up(shipments, "id", "purchase_order_stock_picking_rel", purchase_id="first_id")
         rows = rows.join(shipments.withColumnRenamed("id", "picking_id"), "picking_id", "left")
         return self._with_unit(rows, "product_uom")
 
     def _invoice_lines(self, rows: DataFrame) -> DataFrame:
         names = {name: f"invoice_{name}" for name in ("id", "number", "type", "state")}
-        rows = rows.join(self._tables["account_invoice"].withColumnsRenamed(names), "invoice_id", "left")
+        rows = rows.join(self._read("account_invoice").withColumnsRenamed(names), "invoice_id", "left")
         rows = self._look_up(rows, "id", "sale_order_line_invoice_rel", sale_line_id="first_id")
         return self._with_unit(rows.withColumn("unit", F.coalesce("uom_id", "uos_id")), "unit")
 
     def _return_lines(self, rows: DataFrame) -> DataFrame:
         names = {"id": "product_return_id", "code": "return_code", "ref": "order_ref", "date": "return_date"}
-        rows = rows.join(self._tables["product_return"].withColumnsRenamed(names), "product_return_id", "left")
+        rows = rows.join(self._read("product_return").withColumnsRenamed(names), "product_return_id", "left")
         return self._look_up(rows, "return_reason_id", "return_reason", reason_code="reason_code")
 
     def _audit_log(self, rows: DataFrame) -> DataFrame:
-        changes = self._look_up(self._tables["auditlog_log_line"], "field_id", "ir_model_fields", field_name="name")
+        changes = self._look_up(self._read("auditlog_log_line"), "field_id", "ir_model_fields", field_name="name")
         rows = self._look_up(rows, "model_id", "ir_model", model_name="name")
         rows = self._look_up(rows, "user_id", "res_users", user_partner_id="partner_id")
         rows = rows.withColumn("item", F.when(F.col("model_name") == PRICELIST_ITEM, F.col("res_id")))

@@ -84,7 +84,8 @@ class Location:
         return self._files.isDirectory(self._path)
 
     def entry_count(self) -> int:
-        return len(self._files.listStatus(self._path))
+        """The number of entries in this folder, leaving out the hidden ones that Spark does not read."""
+        return len(self._files.globStatus((self / "[!_.]*")._path))
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""

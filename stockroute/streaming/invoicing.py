@@ -39,25 +39,29 @@ def as_events(reports: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     return events.dropna(subset=["line_id", "happened_at"]).withColumn("day", day_of("happened_at"))
 
 
-def match_changes(arrived: DataFrame, earlier: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The matches that the ``arrived`` events bring about, and the unmatched rows that they add or take back."""
-    events = stack([arrived.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
-    deliveries = (
-        events.where(F.col("invoice_line_id").isNull())
-        .groupBy("line_id", F.col("happened_at").alias("date_sync"))
-        .agg(F.bool_and("is_new").alias("new_delivery"))
-    )
-    # Joining on time slots as well keeps a busy line's events from being compared across the whole calendar.
+def distinct_deliveries(events: DataFrame) -> DataFrame:
+    """A delivery is new if every report of it ``is_new``."""
+    reports = events.where(F.col("invoice_line_id").isNull()).withColumnRenamed("happened_at", "date_sync")
+    return reports.groupBy(*DELIVERY).agg(F.bool_and("is_new").alias("new_delivery"))
+
+
+def new_matches(deliveries: DataFrame, events: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The pairs of a delivery and an invoice line within ``tolerance`` of it, of which at least one is new."""
     invoiced_at, reach = F.col("invoiced_at"), F.lit(tolerance)
-    slots = F.sequence(time_slot(invoiced_at - reach, 2 * tolerance), time_slot(invoiced_at + reach, 2 * tolerance))
     invoices = events.where(F.col("invoice_line_id").isNotNull()).withColumnRenamed("happened_at", "invoiced_at")
-    matches = (
+    # Joining on time slots as well keeps a busy line's events from being compared across the whole calendar.
+    slots = F.sequence(time_slot(invoiced_at - reach, 2 * tolerance), time_slot(invoiced_at + reach, 2 * tolerance))
+    return (
         deliveries.withColumn("slot", time_slot(F.col("date_sync"), 2 * tolerance))
         .join(invoices.withColumn("slot", F.explode(slots)), ["line_id", "slot"])
         .where(F.col("date_sync").between(invoiced_at - reach, invoiced_at + reach))
         .where(F.col("new_delivery") | F.col("is_new"))
+        .select(*MATCHES.names, "new_delivery")
     )
-    # A new delivery needs a row if it found no match, and an old one loses its row if it found one.
+
+
+def table_changes(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The matches, a row for each new delivery that found none, and its removal for each old one that found one."""
     unmatched = (
         stack([deliveries.where("new_delivery"), matches])
         .groupBy(*DELIVERY, "new_delivery")
@@ -85,8 +89,14 @@ def stream_delivery_invoice_match(
             if first is None:
                 return
             nearby = seen.read().where(F.col("day").between(first - margin, last + margin))
+            earlier = narrowed(nearby, arrived, "line_id").withColumn("is_new", F.lit(False))
+            events = stack([arrived.withColumn("is_new", F.lit(True)), earlier])
+            with (
+                cached(distinct_deliveries(events)) as deliveries,
+                cached(new_matches(deliveries, events, tolerance)) as found,
+            ):
+                matches.upsert(table_changes(deliveries, found), batch_id)
             # The events are stored last, so that a batch which is handed over again still finds them new.
-            matches.upsert(match_changes(arrived, narrowed(nearby, arrived, "line_id"), tolerance), batch_id)
             seen.append(arrived, batch_id)
 
     job.run(job.query("matches", as_events(job.feed("ofs_delivery"), job.feed("account_invoice_line")), update))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockroute.operators.frames import empty
+from stockroute.session import PARTITIONS_SETTING, fixed_partitions
 from stockroute.sinks.versions import Versions
 from stockroute.sources.erp import table_path
 from stockroute.sources.schemas import TABLES
@@ -18,6 +20,8 @@ from stockroute.storage import Location, output_root
 CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
+_STARTING = threading.Lock()
+
 
 class StreamJob:
     """One streaming job, with its tables and checkpoints in the folder ``<output>/<name>``."""
@@ -66,9 +70,19 @@ class StreamJob:
         running = []
         try:
             for query in queries:
-                running.append(query.start())
+                running.append(self._start(query))
             while not all([query.awaitTermination(1) for query in running]):
                 pass
         finally:
             for query in running:
                 query.stop()
+
+    def _start(self, query: DataStreamWriter) -> StreamingQuery:
+        """A query keeps a state store for each shuffle partition that the session has at the moment it starts."""
+        with _STARTING:
+            configured = self.spark.conf.get(PARTITIONS_SETTING)
+            self.spark.conf.set(PARTITIONS_SETTING, fixed_partitions(self.spark))
+            try:
+                return query.start()
+            finally:
+                self.spark.conf.set(PARTITIONS_SETTING, configured)

@@ -4,19 +4,14 @@ from contextlib import contextmanager
 
 import pytest
 
-from stockroute import Erp, build_session
+from stockroute import Erp
 from tests.messy import messy_tables
-from tests.support import write_extract
+from tests.support import local_session, write_extract
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture

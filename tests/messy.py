@@ -28,7 +28,9 @@ DAYS = [date(2024, 1, day) for day in (14, 16, 17, 18, 18, 19, 19, 19, 19, 20, 2
 DAYS += [date(2023, 11, 1), date(2023, 11, 6), date(2023, 12, 19), date(2023, 12, 20), date(2024, 1, 12)]
 TIMES = [timedelta(0), timedelta(0), timedelta(minutes=59), timedelta(hours=1), timedelta(hours=21, milliseconds=250)]
 TIMES += [timedelta(days=1, microseconds=-1)]
-TEXTS = ["", " ", "a", "A ", "a  b", "A b", "x-y", "x–y", 'say "hi"', "a,b", "1\n2", "1\r\n2", "\r", "é\\", "#", "null", "😀"]
+TEXTS = [
+    "", " ", "a", "A ", "a  b", "A b", "x-y", "x–y", 'say "hi"', "a,b", "1\n2", "1\r\n2", "\r", "é\\", "#", "null", "😀"
+]
 STATES = ["draft", "sent", "sale", "sale", "progress", "progress", "done", "done", "cancel", "rejected", "Done "]
 
 CHOICES = {
@@ -42,12 +44,16 @@ CHOICES = {
     "default_code": ["KX001", "A", "B", "C", "D", "E", "F", "a", ""],
     "uom_name": ["Piece", "Dozen", ""],
     "tags": ["Institution", "Vendor", "TBCs", "vendor"],
-    "phone": ["0000000000", "n/a", "123456789", *[f"{prefix}000-000-{n:04d}" for prefix in ("", "+999 ") for n in range(60)]],
+    "phone": [
+        "0000000000", "n/a", "123456789", *[f"{prefix}000-000-{n:04d}" for prefix in ("", "+999 ") for n in range(60)]
+    ],
     "res_partner.name": [*TEXTS, *[f"{word}-{n}" for word in ("shop", " SHOP") for n in range(60)]],
     "order_ref": [
         form.format(n)
         for n in range(1, 40)
-        for form in ("sale.order,{}", "sale.order, {} ", "x,{},7", ",0{}", "sale.order {}", "x,{}.0", "x,{}\n", "x,{}" + "0" * 20)
+        for form in (
+            "sale.order,{}", "sale.order, {} ", "x,{},7", ",0{}", "sale.order {}", "x,{}.0", "x,{}\n", "x,{}" + "0" * 20
+        )
     ],
     "model_name": ["Product Template", "Product Template", "Pricelist item", "Pricelist Item"],
     "field_name": ["list_price", "list_price", "name"],

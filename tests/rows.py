@@ -33,7 +33,9 @@ purchase = _builder(
 receipt = _builder(
     **PIECES, state="done", product_id=1, location_id=8, location_dest_id=12, write_date="2024-01-19 14:00"
 )
-issue = _builder(**PIECES, state="done", product_id=1, location_id=12, location_dest_id=9, write_date="2024-01-19 15:00")
+issue = _builder(
+    **PIECES, state="done", product_id=1, location_id=12, location_dest_id=9, write_date="2024-01-19 15:00"
+)
 invoice_line = _builder(
     **PIECES,
     invoice_id=1,

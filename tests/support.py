@@ -19,9 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stockroute.session import build_session
 from stockroute.sources.schemas import TABLES
 
 
+def local_session() -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def sample_extract(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -88,19 +102,20 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and types, and the same rows in any order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     found, wanted = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected))
     for found_row, wanted_row in zip(found, wanted):
         assert all(map(_same, found_row, wanted_row)), f"Found {found_row}, wanted {wanted_row}"
     assert len(found) == len(wanted), f"Found {len(found)} rows, wanted {len(wanted)}"
 
 
+def _plain(cell):
+    return str(cell) if isinstance(cell, date) else float(cell) if isinstance(cell, Decimal) else cell
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as bare values for a single column, with dates and times as text."""
-    plain = [
-        tuple(str(cell) if isinstance(cell, date) else float(cell) if isinstance(cell, Decimal) else cell for cell in row)
-        for row in rows.select(*columns or "*").collect()
-    ]
+    plain = [tuple(map(_plain, row)) for row in rows.select(*columns or "*").collect()]
     plain.sort(key=lambda row: [(cell is None, cell) for cell in row])
     return [row[0] for row in plain] if len(columns) == 1 else plain
 

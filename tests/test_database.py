@@ -77,7 +77,9 @@ def test_rows_that_a_retried_task_wrote_twice_are_inserted_once(spark, database,
 
 def test_the_order_summary_keeps_text_and_times_exact_and_stores_no_key_twice(spark, database, with_settings, tmp_path):
     stamp = "2024-03-10 02:30:00.000001"
-    orders = [{"id": n, "state": state, "write_date": stamp} for n, state in enumerate(["sale", "sale ", "Sale", None, None])]
+    orders = [
+        {"id": n, "state": state, "write_date": stamp} for n, state in enumerate(["sale", "sale ", "Sale", None, None])
+    ]
     with with_settings({"spark.sql.session.timeZone": "America/New_York"}):
         database.write(spark.createDataFrame(typed_rows(ORDER_HEADERS, orders), ORDER_HEADERS), "sale_order")
         extract_and_summarise_orders(spark, tmp_path)
@@ -147,9 +149,15 @@ ASSEMBLED = {
         dict(id=10, product_tmpl_id=11, default_code="P", name="Blue", tmpl_name="Soap", tmpl_code="T", list_price=2.5)
         | dict(orderpoints=[dict(product_min_qty=4)])
     ],
-    "purchase_requisition_line": [PAIRS | dict(requisition_id=14, requisition_date="2024-01-18", create_date="2024-01-19")],
-    "purchase_order_line": [PAIRS | dict(id=17, order_id=15, order_name="PO", order_state="approved", warehouse_name="Main")],
-    "stock_move": [PAIRS | dict(id=19, picking_id=18, sale_id=1, purchase_id=15, scheduled_date="2024-01-20"), dict(id=20)],
+    "purchase_requisition_line": [
+        PAIRS | dict(requisition_id=14, requisition_date="2024-01-18", create_date="2024-01-19")
+    ],
+    "purchase_order_line": [
+        PAIRS | dict(id=17, order_id=15, order_name="PO", order_state="approved", warehouse_name="Main")
+    ],
+    "stock_move": [
+        PAIRS | dict(id=19, picking_id=18, sale_id=1, purchase_id=15, scheduled_date="2024-01-20"), dict(id=20)
+    ],
     "account_invoice_line": [
         PAIRS | dict(id=4, invoice_id=22, invoice_number="SAJ/1", invoice_type="out_invoice", invoice_state="open")
         | dict(sale_line_id=3)
@@ -184,3 +192,4 @@ def test_an_extract_is_assembled_from_the_erps_own_tables(spark, database, tmp_p
         assert values(found.table(table)) == values(expected.table(table)), table
 
     side_by_side(spark, compare, TABLES)
+    assert values(Erp.open(spark, "database:erp").products) == values(expected.products)

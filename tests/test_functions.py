@@ -13,7 +13,9 @@ def mapped(spark, function, inputs, kind="string") -> list:
     return [row[0] for row in rows.select(function(F.col("value")).cast("string")).collect()]
 
 
-@pytest.mark.parametrize("value", ["19/01/2024", "20240119", "2024-1-19", "2024-02-30", "", None, datetime(2024, 1, 19)])
+@pytest.mark.parametrize(
+    "value", ["19/01/2024", "20240119", "2024-1-19", "2024-02-30", "", None, datetime(2024, 1, 19)]
+)
 def test_malformed_dates_are_rejected(value):
     with pytest.raises(ValueError):
         parse_date(value)
@@ -45,7 +47,14 @@ def test_working_days_step_over_sundays(spark, function, offsets):
     [
         (
             text.referenced_id,
-            {"sale.order,7": "7", "x, 7 ,9": "7", ",-7": "-7", "sale.order": None, "x,7.0": None, "x," + "9" * 20: None},
+            {
+                "sale.order,7": "7",
+                "x, 7 ,9": "7",
+                ",-7": "-7",
+                "sale.order": None,
+                "x,7.0": None,
+                "x," + "9" * 20: None,
+            },
         ),
         (
             text.parse_price,

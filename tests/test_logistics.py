@@ -33,7 +33,9 @@ def test_the_snapshot_manifest_takes_whole_invoices_and_the_report_only_billed_l
 def test_a_return_with_an_unreadable_pointer_is_left_out(erp_with):
     returned = {"partner_id": 1, "product_id": 1, "reason_code": "DAMAGED", "return_date": "2024-01-19 15:00"}
     erp = erp_with(
-        product_return_line=[{**returned, "order_ref": text} for text in ("sale.order,7", "sale.order", "sale.order,x", None)],
+        product_return_line=[
+            {**returned, "order_ref": text} for text in ("sale.order,7", "sale.order", "sale.order,x", None)
+        ],
         sale_order=[order(id=7)],
         product_product=[product()],
         res_partner=[partner()],

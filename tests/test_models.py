@@ -37,7 +37,8 @@ def test_the_forecast_beats_the_flat_average_without_seeing_the_week(spark, samp
     scores = demand_forecast(spark, sample).toPandas()
     assert (scores.forecast - scores.actual).abs().sum() < (scores.baseline - scores.actual).abs().sum()
     blind = sample.replacing(sale_order=sample.table("sale_order").where("date_order < '2024-01-22'"))
-    assert values(demand_forecast(spark, blind), "product_id", "forecast") == sorted(zip(scores.product_id, scores.forecast))
+    forecasts = values(demand_forecast(spark, blind), "product_id", "forecast")
+    assert forecasts == sorted(zip(scores.product_id, scores.forecast))
 
 
 def test_the_forecast_covers_every_product_with_earlier_demand(spark, messy):
@@ -49,7 +50,8 @@ def test_the_forecast_covers_every_product_with_earlier_demand(spark, messy):
         WHERE state IN ('sale', 'progress', 'done') AND product_uom_qty > 0 AND product_id IS NOT NULL
         GROUP BY 1 HAVING min(date_order) < '2024-01-22' ORDER BY 1
     """)
-    for (number, forecast, *rest), wanted in zip(values(demand_forecast(spark, messy)), expected.fetchall(), strict=True):
+    found = values(demand_forecast(spark, messy))
+    for (number, forecast, *rest), wanted in zip(found, expected.fetchall(), strict=True):
         assert (number, *rest) == pytest.approx(wanted) and 0 <= forecast < math.inf
 
 
@@ -70,7 +72,8 @@ def test_return_risk_ranks_returned_goods_higher_without_seeing_them(spark, samp
 
     scored_orders = sample.orders.where("date_order >= '2024-01-01'")
     earlier_returns = sample.return_lines.join(scored_orders, "order_id", "left_anti").drop("order_id")
-    assert values(return_risk(spark, sample.replacing(product_return_line=earlier_returns)), "risk") == sorted(scores.risk)
+    blind = sample.replacing(product_return_line=earlier_returns)
+    assert values(return_risk(spark, blind), "risk") == sorted(scores.risk)
 
 
 def test_risks_are_chances_even_for_messy_rows_or_without_any_loss_to_learn_from(spark, messy, erp_with):
@@ -88,11 +91,14 @@ def test_zones_are_compact_nearest_and_independent_of_the_file_layout(spark, sam
     middle = [sum(row[axis] for row in zoned) / len(zoned) for axis in (1, 2)]
     spread = sum(math.dist(row[1:3], middle) ** 2 for row in zoned)
     assert sum(math.dist(row[1:3], row[4:]) ** 2 for row in zoned) < 0.06 * spread
-    assert values(delivery_zones(spark, sample.replacing(res_partner=sample.table("res_partner").repartition(5)))) == zoned
+    reshuffled = sample.replacing(res_partner=sample.table("res_partner").repartition(5))
+    assert values(delivery_zones(spark, reshuffled)) == zoned
 
 
 def test_agents_at_one_point_make_one_zone(spark, erp_with):
-    erp = erp_with(res_partner=[partner(profiles=[{"latitude": 0, "longitude": 0}, {"latitude": 1, "longitude": 2}])] * 2)
+    erp = erp_with(
+        res_partner=[partner(profiles=[{"latitude": 0, "longitude": 0}, {"latitude": 1, "longitude": 2}])] * 2
+    )
     assert values(delivery_zones(spark, erp)) == [(1, 1, 2, 1, 1, 2), (2, 1, 2, 1, 1, 2)]
 
 
@@ -126,8 +132,12 @@ def test_recommendations_get_more_hits_than_the_most_popular_products(spark, tmp
     earlier, later, _ = purchases_of(sample_extract("sf0.1"))
     buyers = Counter(item for items in earlier.values() for item in items)
     chart = sorted(buyers, key=lambda item: (-buyers[item], item))
-    popular = {agent: [item for item in chart[: len(own) + 10] if item not in own][:10] for agent, own in earlier.items()}
-    suggested = values(agent_product_recommendations(spark, sample_extract("sf0.1"), output=tmp_path), "agent_id", "product_id")
+    popular = {
+        agent: [item for item in chart[: len(own) + 10] if item not in own][:10] for agent, own in earlier.items()
+    }
+    suggested = values(
+        agent_product_recommendations(spark, sample_extract("sf0.1"), output=tmp_path), "agent_id", "product_id"
+    )
     hits = sum(item in later[agent] for agent, item in suggested)
     assert hits > sum(len(later[agent].intersection(items)) for agent, items in popular.items())
     assert ModelStore(spark, tmp_path, "agent_product_recommendations").quality()["hits"] == hits
@@ -139,9 +149,18 @@ def test_most_held_out_products_get_their_own_category(spark):
 
 
 def test_category_suggestions_ignore_case_and_fall_back_on_the_commonest(spark, erp_with):
-    named = [("Vano bar soap", 1, 1), ("Redo hoe", 2, 2), ("Vano axe", 2, None), ("BAR SOAP", 2, 5), ("???", 99, 6), (None, None, 7)]
+    named = [
+        ("Vano bar soap", 1, 1),
+        ("Redo hoe", 2, 2),
+        ("Vano axe", 2, None),
+        ("BAR SOAP", 2, 5),
+        ("???", 99, 6),
+        (None, None, 7),
+    ]
     erp = erp_with(
         product_category=[category(), category()],
-        product_product=[product(tmpl_name=name, categ_id=kind, product_tmpl_id=template) for name, kind, template in named],
+        product_product=[
+            product(tmpl_name=name, categ_id=kind, product_tmpl_id=template) for name, kind, template in named
+        ],
     )
     assert values(category_suggestion(spark, erp)) == [(3, 1, 2), (4, 1, 2), (5, 1, None)]

@@ -27,7 +27,8 @@ def test_details_join_like_a_left_join_however_large_either_side(spark, monkeypa
     monkeypatch.setattr(details, "LARGE_TABLE_BYTES", large_table_bytes)
     headers = frame(spark, "key long, title string", [(2, "a"), (3, "b"), (5, "c"), (None, "d")])
     lines = frame(spark, "key long, qty int", [(1, 1), (2, 2), (2, 2), (5, None), (6, 6), (None, 7)])
-    assert values(details.join_details(headers, lines, "key", keep_empty=True)) == values(headers.join(lines, "key", "left"))
+    joined = details.join_details(headers, lines, "key", keep_empty=True)
+    assert values(joined) == values(headers.join(lines, "key", "left"))
     assert values(details.with_details(headers, lines, "key"), "title") == ["a", "c"]
     assert details.join_details(headers.limit(0), lines, "key").isEmpty()
 
@@ -46,7 +47,8 @@ def test_a_hot_sequence_is_spread_over_slices_and_still_adds_up(spark, many_task
     assert sequences.sliced.where("key = 0").select(SLICE).distinct().count() > 3
 
     amount = F.col("amount")
-    found = sequences.running_sums(total=amount).running_maxima(top=amount).previous(before=amount).following(after=amount)
+    found = sequences.running_sums(total=amount).running_maxima(top=amount)
+    found = found.previous(before=amount).following(after=amount)
     expected = []
     for key in {row[0] for row in rows}:
         steps, amounts = zip(*[row[1:] for row in rows if row[0] == key])
@@ -74,7 +76,9 @@ def test_as_of_join_finds_the_latest_change_across_slices(spark, many_tasks):
 
 def test_components_of_a_chain_a_star_and_loose_links(spark):
     chain = random.Random(3).sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *[(100, n) for n in range(101, 160)], (200, 201), (201, 200), (300, 300), (301, None)]
+    links = [
+        *zip(chain, chain[1:]), *[(100, n) for n in range(101, 160)], (200, 201), (201, 200), (300, 300), (301, None)
+    ]
     members = defaultdict(list)
     for node, label in values(connected_components(frame(spark, "a long, b long", links))):
         members[label].append(node)

@@ -31,11 +31,17 @@ def test_balance_messages_are_queued_once_and_keep_unreachable_agents(spark, erp
         res_partner=[partner(name=" Mama  Eva", phone="+999 000-000-0001"), partner(name=None, phone="n/a"), partner()],
         sale_order=[order(partner_id=1), order(partner_id=2)],
         sale_order_line=[line(order_id=1), line(order_id=2)],
-        account_invoice_line=[invoice_line(sale_line_id=1, price_unit=1250.5), invoice_line(sale_line_id=2, price_unit=5)],
+        account_invoice_line=[
+            invoice_line(sale_line_id=1, price_unit=1250.5), invoice_line(sale_line_id=2, price_unit=5)
+        ],
     )
     agent_balance_messages(spark, erp, output=tmp_path)
     assert values(agent_balance_messages(spark, erp, output=tmp_path), "phone", "sendable", "message") == [
-        ("+9990000000001", True, "Hello Mama Eva, your balance to pay on 2024-01-19 is 1,250.50, for 1 order(s). Thank you."),
+        (
+            "+9990000000001",
+            True,
+            "Hello Mama Eva, your balance to pay on 2024-01-19 is 1,250.50, for 1 order(s). Thank you.",
+        ),
         (None, False, "Hello agent, your balance to pay on 2024-01-19 is 5.00, for 1 order(s). Thank you."),
     ]
 
@@ -43,7 +49,9 @@ def test_balance_messages_are_queued_once_and_keep_unreachable_agents(spark, erp
 def test_new_agents_are_welcomed_and_the_quiet_ones_followed_up(spark, erp_with):
     days = {1: ["2024-01-19", "2024-01-25"], 2: ["2024-01-12"], 3: ["2024-01-12", "2024-01-15"], 4: ["2024-01-18"]}
     erp = erp_with(
-        res_partner=[partner(sale_associate_id=5), *[partner()] * 3, partner(name="Zawi", phone="0000000005", is_agent=False)],
+        res_partner=[
+            partner(sale_associate_id=5), *[partner()] * 3, partner(name="Zawi", phone="0000000005", is_agent=False)
+        ],
         sale_order=[
             order(partner_id=1, date_order="2024-01-02", state="cancel"),
             *[order(partner_id=agent, date_order=day) for agent in days for day in days[agent]],
@@ -58,4 +66,6 @@ def test_partners_are_linked_through_chains_but_not_through_fillers(spark, erp_w
     people = [("Ada", "0000000001"), ("Bo", "+999 0000000001"), (" BO", "0000000002"), ("Cy", "000-000-0002")]
     fillers = [("", "0000000000"), ("", "0000000000"), (None, None)]
     erp = erp_with(res_partner=[partner(name=name, phone=phone) for name, phone in people + fillers])
-    assert values(partner_identity_clusters(spark, erp)) == [*[(n, 1, 4) for n in (1, 2, 3, 4)], (5, 5, 1), (6, 6, 1), (7, 7, 1)]
+    assert values(partner_identity_clusters(spark, erp)) == [
+        *[(n, 1, 4) for n in (1, 2, 3, 4)], (5, 5, 1), (6, 6, 1), (7, 7, 1)
+    ]

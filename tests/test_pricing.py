@@ -52,7 +52,9 @@ def test_sales_are_judged_by_the_price_of_their_time(spark, erp_with, many_tasks
         sale_order=[order(create_date=f"2024-01-{day}") for day in ("09", "10", "16")],
         sale_order_line=[line(order_id=1), line(order_id=2), line(order_id=3), line(product_id=2, product_uom_qty=3)],
     )
-    assert values(sales_below_list_price(spark, erp), "line_id", "price_in_force", "forgone") == [(2, 20, 10), (4, 11, 3)]
+    assert values(sales_below_list_price(spark, erp), "line_id", "price_in_force", "forgone") == [
+        (2, 20, 10), (4, 11, 3)
+    ]
 
 
 def test_a_sale_is_costed_at_the_last_bill_up_to_its_own_time(spark, erp_with, many_tasks):
@@ -69,5 +71,7 @@ def test_a_sale_is_costed_at_the_last_bill_up_to_its_own_time(spark, erp_with, m
 
 def test_a_slipped_decimal_point_stands_out_against_the_median(spark, erp_with, many_tasks):
     prices = {1: (10, 11, 12, 110), 2: (10, 100)}
-    erp = erp_with(account_invoice_line=[bill_line(product_id=n, price_unit=price) for n in prices for price in prices[n]])
+    erp = erp_with(
+        account_invoice_line=[bill_line(product_id=n, price_unit=price) for n in prices for price in prices[n]]
+    )
     assert values(supplier_price_outliers(spark, erp), "unit_cost", "usual_cost", "overcharge") == [(110, 11, 99)]

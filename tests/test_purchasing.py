@@ -57,7 +57,9 @@ def test_midnight_divides_placed_from_received_purchases(erp_with):
 def test_requisition_lines_are_titled_and_sorted_by_a_hidden_product_id(spark, erp_with, tmp_path):
     erp = erp_with(
         product_product=[product(tmpl_name="Zinc"), product(tmpl_name="Axe")],
-        purchase_requisition_line=[request(product_id=2), request(product_id=1), request(create_date="2024-01-18 23:59")],
+        purchase_requisition_line=[
+            request(product_id=2), request(product_id=1), request(create_date="2024-01-18 23:59")
+        ],
     )
     assert "product_id" not in requisition_lines_report(spark, erp, output=tmp_path).columns
     report = tmp_path / "requisition_lines_report" / "2024-01-19"
@@ -65,7 +67,14 @@ def test_requisition_lines_are_titled_and_sorted_by_a_hidden_product_id(spark, e
 
 
 def test_three_way_match_puts_billing_differences_first(spark, erp_with):
-    cases = {"overbilled": (8, 10), "underbilled": (10, 8), "matched": (10, 10), "open": (0, 0), "short": (8, 8), "over": (12, 12)}
+    cases = {
+        "overbilled": (8, 10),
+        "underbilled": (10, 8),
+        "matched": (10, 10),
+        "open": (0, 0),
+        "short": (8, 8),
+        "over": (12, 12),
+    }
     numbered = list(enumerate(cases.values(), 1))
     erp = erp_with(
         purchase_order_line=[purchase(product_qty=5, uom_factor=0.5) for _ in cases],

@@ -22,7 +22,8 @@ from tests.support import duckdb_over, frame, sample_extract, values
 def metres(a, b) -> int:
     north_a, east_a, north_b, east_b = map(math.radians, (*a, *b))
     across = math.cos(north_a) * math.cos(north_b) * math.sin((east_a - east_b) / 2) ** 2
-    return math.floor(2 * 6_371_000 * math.asin(math.sqrt(min(1, math.sin((north_a - north_b) / 2) ** 2 + across))) + 0.5)
+    haversine = math.sin((north_a - north_b) / 2) ** 2 + across
+    return math.floor(2 * 6_371_000 * math.asin(math.sqrt(min(1, haversine))) + 0.5)
 
 
 def scatter(rng, count, centre, degrees):
@@ -72,8 +73,12 @@ def test_nearest_target_in_a_town_at_the_pole_and_across_the_date_line(spark, cr
 def test_a_group_too_large_for_one_task_is_walked_in_the_same_order(spark):
     rng = random.Random(2)
     along_a_road = [(0.5, 30 + rng.random() / 10) for _ in range(22)]
-    groups = {1: dict(enumerate([*along_a_road, *[(0.5, 30.05)] * 4])), 2: dict(enumerate(scatter(rng, 5, (1, 36), 0.1)))}
-    stops = located(spark, "route int, stop long", [(n, stop, *place) for n in groups for stop, place in groups[n].items()])
+    groups = {
+        1: dict(enumerate([*along_a_road, *[(0.5, 30.05)] * 4])), 2: dict(enumerate(scatter(rng, 5, (1, 36), 0.1)))
+    }
+    stops = located(
+        spark, "route int, stop long", [(n, stop, *place) for n in groups for stop, place in groups[n].items()]
+    )
     expected = sorted((route, *step) for route, places in groups.items() for step in greedy_walk(places))
     assert values(nearest_neighbour_walks(stops, ["route"], limit=16)) == expected
 
@@ -102,7 +107,9 @@ def test_route_stops_are_in_nearest_first_order(spark, extract):
 def test_groups_packed_in_pieces_keep_all_the_rules(spark):
     rng = random.Random(3)
     mixes = [[0], [1, 2], [100, 145, 160], [301, 0], [151], range(320), *[rng.sample(range(200), 3) for _ in range(30)]]
-    items = [(group, item, rng.choice(mix)) for group, mix in enumerate(mixes) for item in range(rng.choice([4, 40, 60]))]
+    items = [
+        (group, item, rng.choice(mix)) for group, mix in enumerate(mixes) for item in range(rng.choice([4, 40, 60]))
+    ]
     packed = values(pack(frame(spark, "trip int, item long, size long", items), ["trip"], 300, limit=6))
     assert [row[:3] for row in packed] == items
     groups = defaultdict(lambda: defaultdict(list))
@@ -123,7 +130,8 @@ def test_every_routed_order_is_weighed_and_packed(spark, extract):
     """)
     routed = [row for row in orders.fetchall() if row[2] is not None]
     trips = defaultdict(lambda: defaultdict(list))
-    for (*found, vehicle), (number, day, route, weight) in zip(values(vehicle_packing(spark, extract)), routed, strict=True):
+    packed = values(vehicle_packing(spark, extract))
+    for (*found, vehicle), (number, day, route, weight) in zip(packed, routed, strict=True):
         assert found == [number, day, route, float(weight)]
         trips[day, route][vehicle].append(weight)
     for vehicles in trips.values():
@@ -141,7 +149,9 @@ def shortest_plan(depot, drops, capacity) -> int:
         costs = [0]
         for end in range(1, len(sequence) + 1):
             fitting = [start for start in range(end) if sum(size for size, _ in sequence[start:end]) <= capacity]
-            costs.append(min(costs[start] + round_trip(depot, [at for _, at in sequence[start:end]]) for start in fitting))
+            costs.append(
+                min(costs[start] + round_trip(depot, [at for _, at in sequence[start:end]]) for start in fitting)
+            )
         best = min(best, costs[-1])
     return best
 

@@ -22,7 +22,9 @@ def test_an_agent_without_a_route_is_left_out_of_the_snapshot_but_not_the_pickin
 
 
 def test_prepayments_do_not_multiply_with_lines(erp_with):
-    layaway = order(islayaway=True, confirmation_date="2024-01-19 09:00", payments=[{"amount": 100}, {"amount": 50}, {}, None])
+    layaway = order(
+        islayaway=True, confirmation_date="2024-01-19 09:00", payments=[{"amount": 100}, {"amount": 50}, {}, None]
+    )
     erp = erp_with(sale_order=[layaway, layaway], sale_order_line=[line()] * 3, res_partner=[partner()])
     assert values(confirmed_layaways(erp, FRIDAY), "order_id", "prepayments") == [(1, 150)]
 
@@ -38,7 +40,9 @@ def test_on_monday_large_orders_are_saturdays_and_expensive_products_sundays(spa
         product_product=[product(list_price=6000.01)],
     )
     rows = high_value_orders(spark, erp, "2024-01-22", tmp_path)
-    assert values(rows, "section", "order_name") == [("High Value Orders", "saturday"), ("High Value Products", "sunday")]
+    assert values(rows, "section", "order_name") == [
+        ("High Value Orders", "saturday"), ("High Value Products", "sunday")
+    ]
     for section in ("High Value Orders", "High Value Products"):
         [[header]] = csv_files(tmp_path / "high_value_orders" / "2024-01-22" / "sale", section)
         assert header[:2] == ["Delivery Date", "Order Number"]
@@ -47,14 +51,18 @@ def test_on_monday_large_orders_are_saturdays_and_expensive_products_sundays(spa
 def test_only_midnight_confirmations_make_a_repeat_customer_unless_the_whole_day_counts(erp_with):
     times = {1: ["09:00", "10:00"], 2: ["00:00", "00:00", "11:00"], None: ["00:00", "00:00"]}
     erp = erp_with(
-        sale_order=[order(customer_id=who, confirmation_date=f"2024-01-19 {time}") for who in times for time in times[who]]
+        sale_order=[
+            order(customer_id=who, confirmation_date=f"2024-01-19 {time}") for who in times for time in times[who]
+        ]
     )
     assert values(repeat_customer_lines(erp, FRIDAY), "customer_id") == [2, 2, 2]
     assert values(repeat_customer_lines(erp, FRIDAY, whole_day=True), "customer_id") == [1, 1, 2, 2, 2]
 
 
 def test_duplicate_orders_have_the_same_goods_in_any_order(spark, erp_with):
-    baskets = [[(1, 2), (2, 1)], [(2, 1), (1, 2)], [(1, 1), (2, 2)], [(1, 2), (2, 1), (2, 1)], [(None, 0.005)], [(5, None)]]
+    baskets = [
+        [(1, 2), (2, 1)], [(2, 1), (1, 2)], [(1, 1), (2, 2)], [(1, 2), (2, 1), (2, 1)], [(None, 0.005)], [(5, None)]
+    ]
     erp = erp_with(
         sale_order=[order() for _ in baskets],
         sale_order_line=[
@@ -107,10 +115,11 @@ def extract(request, messy):
 
 def test_rolling_customer_estimates_are_close_to_the_true_counts(spark, extract):
     exact = duckdb_over(extract).sql("""
-        SELECT [p.region_name FOR p IN profiles IF p.route_id IS NOT NULL][1], (date_order + ahead::INTEGER)::VARCHAR AS day,
-               count(*), count(DISTINCT customer_id)
+        SELECT [p.region_name FOR p IN profiles IF p.route_id IS NOT NULL][1],
+               (date_order + ahead::INTEGER)::VARCHAR AS day, count(*), count(DISTINCT customer_id)
         FROM sale_order LEFT JOIN res_partner a ON a.id = partner_id, range(30) t(ahead)
-        WHERE state IN ('sale', 'progress', 'done') AND customer_id IS NOT NULL AND day BETWEEN '2023-11-06' AND '2024-01-28'
+        WHERE state IN ('sale', 'progress', 'done') AND customer_id IS NOT NULL
+          AND day BETWEEN '2023-11-06' AND '2024-01-28'
         GROUP BY ALL ORDER BY ALL
     """)
     for found, wanted in zip(values(approx_rolling_customers(spark, extract)), exact.fetchall(), strict=True):
@@ -120,7 +129,9 @@ def test_rolling_customer_estimates_are_close_to_the_true_counts(spark, extract)
 
 def test_order_value_quantiles_are_amounts_of_about_the_right_rank(spark, extract):
     groups = defaultdict(list)
-    amounts = "SELECT state, date_trunc('week', date_order)::DATE::VARCHAR, amount_total::DOUBLE FROM sale_order ORDER BY 3"
+    amounts = """
+        SELECT state, date_trunc('week', date_order)::DATE::VARCHAR, amount_total::DOUBLE FROM sale_order ORDER BY 3
+    """
     for state, week, amount in duckdb_over(extract).sql(amounts).fetchall():
         if week is not None and amount is not None:
             groups[state, week].append(amount)

@@ -45,11 +45,15 @@ DAILY_REPORTS = [
     upcoming.institution_order_counts,
     margins.latest_prices,
 ]
-DAILY_PLANS = [(plan, FRIDAY) for plan in DAILY_REPORTS] + [(one.candidates, ON_FRIDAY) for one, _ in SNAPSHOTS.values()]
+DAILY_PLANS = [(plan, FRIDAY) for plan in DAILY_REPORTS] + [
+    (one.candidates, ON_FRIDAY) for one, _ in SNAPSHOTS.values()
+]
 
 
 @pytest.mark.parametrize("describe, when", DAILY_PLANS)
-def test_daily_plans_push_their_dates_down_and_force_nothing_into_one_place(spark, messy, with_settings, describe, when):
+def test_daily_plans_push_their_dates_down_and_force_nothing_into_one_place(
+    spark, messy, with_settings, describe, when
+):
     with with_settings(NO_BROADCASTS):
         plan = plan_of(describe(Erp.open(spark, messy), when))
     assert re.search(r"PushedFilters: .*20\d\d-\d\d-\d\d[\])]", plan)
@@ -57,10 +61,14 @@ def test_daily_plans_push_their_dates_down_and_force_nothing_into_one_place(spar
 
 
 @pytest.mark.parametrize(
-    "job", [ledger.stock_ageing, demand.pending_order_allocation, margins.realised_margin, assortment.product_abc_classes]
+    "job", [
+        ledger.stock_ageing, demand.pending_order_allocation, margins.realised_margin, assortment.product_abc_classes
+    ]
 )
 def test_running_totals_never_window_over_a_whole_key(spark, messy, job):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe\(RowFrame.*?\), (\w+)", plan_of(job(spark, messy)))
+    windows = re.findall(
+        r"windowspecdefinition\((.*?)specifiedwindowframe\(RowFrame.*?\), (\w+)", plan_of(job(spark, messy))
+    )
     running = [spec for spec, end in windows if end == "currentrow"]
     assert running and all("slice_no" in spec for spec in running)
 
@@ -87,7 +95,9 @@ def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(spark, with_setting
 
 def test_a_prepared_extract_lets_a_days_scan_skip_the_other_days(spark, erp_with, with_settings, tmp_path, many_tasks):
     times = [None if hour % 50 == 0 else datetime(2023, 11, 1) + timedelta(hours=hour) for hour in range(80 * 24)]
-    plain = erp_with(purchase_requisition_line=[request(requisition_id=n, requisition_date=t) for n, t in enumerate(times)])
+    plain = erp_with(
+        purchase_requisition_line=[request(requisition_id=n, requisition_date=t) for n, t in enumerate(times)]
+    )
     prepare_extract(spark, plain, tmp_path)
     prepared = Erp.open(spark, Versions(spark, f"{tmp_path}/erp").current().path)
 

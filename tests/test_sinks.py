@@ -17,7 +17,9 @@ from tests.support import csv_column, csv_files, frame, values
 
 FRIDAY, SATURDAY = date(2024, 1, 19), date(2024, 1, 20)
 SNAPSHOT = record(key=ID, note=TEXT, date_report=DATE)
-AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\t", "\\", '\\"', "#", "\0", "﻿", "é😀"]
+AWKWARD = [
+    None, "", " ", " a ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\t", "\\", '\\"', "#", "\0", "\ufeff", "é😀"
+]
 
 
 def failing(rows):
@@ -29,7 +31,8 @@ def failing(rows):
 @given(st.lists(st.none() | st.text('",\n\r\\ a#\'') | st.text(), min_size=50))
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path_factory, texts):
     output, rows = tmp_path_factory.mktemp("report"), list(enumerate(texts))
-    assert values(Report("notes", "Notes", order=("n",)).publish(frame(spark, "n int, note string", rows), output)) == rows
+    report = Report("notes", "Notes", order=("n",))
+    assert values(report.publish(frame(spark, "n int, note string", rows), output)) == rows
     assert csv_column(output / "notes", "Note") == [text or "" for text in texts]
 
 

@@ -13,7 +13,7 @@ from stockroute.streaming.deliveries import stream_delivery_status
 from stockroute.streaming.invoicing import stream_delivery_invoice_match
 from stockroute.streaming.orders import stream_order_bursts
 from stockroute.streaming.prices import stream_current_prices
-from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.runner import CATCH_UP_BATCHES, StreamJob
 from tests.messy import messy_tables
 from tests.rows import invoice_line, order, price_edit
 from tests.support import assert_same_rows, duckdb_over, values, write_table
@@ -56,9 +56,17 @@ def test_a_stream_stopped_after_storing_a_batch_resumes_without_losing_or_repeat
     side_by_side(spark, stop_and_resume, GROUPS["Streams"])
 
 
+def test_a_table_in_one_file_is_worked_off_in_several_batches(spark, messy, tmp_path):
+    job, sizes = StreamJob(spark, messy, "count_moves", tmp_path, every=None), []
+    job.run(job.query("sizes", job.feed("stock_move"), lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [550] * CATCH_UP_BATCHES
+
+
 def test_a_late_order_joins_two_bursts_into_one(spark, tmp_path):
     def after(*times):
-        orders = [order(id=int(time.replace(":", "")), create_date=f"2024-01-19 {time}", amount_total=1) for time in times]
+        orders = [
+            order(id=int(time.replace(":", "")), create_date=f"2024-01-19 {time}", amount_total=1) for time in times
+        ]
         bursts = stream_order_bursts(spark, arrive(tmp_path, sale_order=orders), tmp_path / "output")
         return [(first[11:16], last[11:16], count) for _, first, last, count, _ in values(bursts)]
 
@@ -68,7 +76,9 @@ def test_a_late_order_joins_two_bursts_into_one(spark, tmp_path):
 
 def test_an_unmatched_delivery_is_taken_back_when_its_invoice_arrives(spark, tmp_path):
     def after(**tables):
-        return values(stream_delivery_invoice_match(spark, arrive(tmp_path, **tables), tmp_path / "output"), "invoice_line_id")
+        return values(
+            stream_delivery_invoice_match(spark, arrive(tmp_path, **tables), tmp_path / "output"), "invoice_line_id"
+        )
 
     report = {"line_id": 1, "date_sync": "2024-01-10 12:00"}
     just_too_late = invoice_line(id=1, sale_line_id=1, create_date="2024-01-17 12:00:00.000001")
@@ -88,7 +98,9 @@ def test_reports_without_a_line_or_a_time_are_quarantined(spark, tmp_path):
 def test_a_late_edit_can_become_the_previous_price(spark, tmp_path):
     edits = [price_edit("2024-01-01", "10", id=1), price_edit("2024-01-09", "30", "False", id=2)]
     stream_current_prices(spark, arrive(tmp_path, auditlog_log=edits), tmp_path)
-    prices = stream_current_prices(spark, arrive(tmp_path, auditlog_log=[price_edit("2024-01-05", "20", id=3)]), tmp_path)
+    prices = stream_current_prices(
+        spark, arrive(tmp_path, auditlog_log=[price_edit("2024-01-05", "20", id=3)]), tmp_path
+    )
     assert values(prices) == [(1, 30, 20, "2024-01-09 00:00:00", 3)]
     set_aside = BatchLog(spark, f"{tmp_path}/stream_current_prices/unreadable", record(new_value=TEXT))
     assert values(set_aside.read(), "new_value") == ["False"]

@@ -25,14 +25,18 @@ def test_a_backfill_in_overlapping_pieces_equals_daily_loads_across_a_weekend(sp
     def compare(name):
         snapshot, _ = SNAPSHOTS[name]
         for offset in range(weekend.days):
-            daily = snapshot.load_day(spark, messy, weekend.start + timedelta(offset), tmp_path / "daily", recheck=False)
+            daily = snapshot.load_day(
+                spark, messy, weekend.start + timedelta(offset), tmp_path / "daily", recheck=False
+            )
         assert values(daily) == values(snapshot.table(spark, tmp_path / "range").read()) != []
 
     side_by_side(spark, compare, SNAPSHOTS)
 
 
 def test_a_backfill_checks_its_arguments_before_it_writes(spark, messy, tmp_path):
-    for arguments in ({"snapshots": "load_nothing"}, {"start": "2024-13-01"}, {"start": "2024-01-22", "end": "2024-01-19"}):
+    for arguments in (
+        {"snapshots": "load_nothing"}, {"start": "2024-13-01"}, {"start": "2024-01-22", "end": "2024-01-19"}
+    ):
         with pytest.raises(ValueError):
             backfill_snapshots(spark, messy, output=tmp_path, **arguments)
     assert backfill_snapshots(spark, messy, "2024-01-19", "2024-01-19", tmp_path).isEmpty()
@@ -108,7 +112,9 @@ def test_a_delivery_file_without_a_column_is_refused_and_nothing_is_stored(spark
 def test_the_audit_stores_the_rows_that_fail(spark, erp_with, tmp_path):
     erp = erp_with(sale_order=[order()], sale_order_line=[line(), line(order_id=7)], ofs_delivery=[{}] * 3)
     counts = {name: rest for name, *rest in values(source_quality_audit(spark, erp, tmp_path))}
-    assert (counts["line_without_order"], counts["repeated_delivery"], counts["unusable_unit"]) == ([2, 1], [3, 2], [0, 0])
+    assert (counts["line_without_order"], counts["repeated_delivery"], counts["unusable_unit"]) == (
+        [2, 1], [3, 2], [0, 0]
+    )
     [folder] = tmp_path.glob("source_quality_audit/v*/line_without_order")
     assert values(spark.read.parquet(str(folder)), "line_id", "order_id") == [(2, 7)]
 
