@@ -1,7 +1,8 @@
 """The SQL statement of each job's result, kept in a file of the job's name beside its code.
 
 The statements are in DuckDB's dialect, over the extract's tables and for the job's default arguments. They are the
-shortest exact description of a result, and the tests hold the Spark jobs to them.
+shortest description of a result, and the tests hold the Spark jobs to them. DuckDB divides in floating point, so with
+quantities in the millions it can round a half the other way; the jobs divide as decimals.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroute.arguments import Names, name_list
 from stockroute.concurrency import side_by_side
 from stockroute.defaults import PEAK_THURSDAY
 from stockroute.functions.workdays import BUSINESS_ZONE, Day, Period, parse_date
@@ -181,7 +182,7 @@ def job_arguments(name: str, source: Source | None, as_of: Day | None, output: s
 def run_jobs_by_name(
     spark: SparkSession,
     source: Source | None,
-    names: Sequence[str] = DAILY_JOBS,
+    names: Names = DAILY_JOBS,
     as_of: Day | None = PEAK_THURSDAY,
     output: str | None = None,
     **options,
@@ -192,7 +193,7 @@ def run_jobs_by_name(
     result of a job that has no output of its own is stored as the Parquet table ``<output>/<name>``.
     """
     root = output_root(spark, output)
-    requests = {name: job_arguments(name, source, as_of, root, **options) for name in names}
+    requests = {name: job_arguments(name, source, as_of, root, **options) for name in name_list(names)}
 
     def run(name: str) -> DataFrame:
         rows = JOBS[name](spark, **requests[name])

@@ -17,6 +17,7 @@ from stockroute.operators.sequences import Sequences
 from stockroute.storage import pin
 
 FOLDS = 5
+NO_FOLD = -1
 
 # A track record is blended with this many examples at the overall rate, so that a short one says little.
 PRIOR_EXAMPLES = 20
@@ -41,7 +42,7 @@ class RiskLearner:
         examples = pin(examples.select(self.outcome, *self.numbers, *self.entities, fold.alias("fold")))
         count, positives = examples.agg(F.count("*"), F.count_if(self.outcome)).first()
         base_rate = (positives + 1) / (count + 2)
-        records = {entity: self._track_records(examples, entity) for entity in self.entities}
+        records = pin(self._track_records(examples))
 
         weights, intercept = [0.0] * (len(self.numbers) + len(self.entities)), math.log(base_rate / (1 - base_rate))
         if 0 < positives < count:
@@ -53,36 +54,42 @@ class RiskLearner:
             weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
 
         named = {name: round(weight, 6) for name, weight in zip((*self.numbers, *self.entities), weights)}
-        return Model({"base_rate": base_rate, "intercept": round(intercept, 6), "weights": named}, records)
+        parameters = {"base_rate": base_rate, "intercept": round(intercept, 6), "weights": named}
+        return Model(parameters, {"track_records": records})
 
     def score(self, model: Model, examples: DataFrame) -> DataFrame:
         """Add the predicted ``risk``. An id without a track record counts as average."""
-        joined, features = self._features(examples, model.tables, model.parameters["base_rate"], left_out=F.lit(-1))
+        records, base_rate = model.tables["track_records"], model.parameters["base_rate"]
+        joined, features = self._features(examples, records, base_rate, left_out=F.lit(NO_FOLD))
         weights = [model.parameters["weights"][name] for name in (*self.numbers, *self.entities)]
         log_odds = sum((feature * weight for feature, weight in zip(features, weights)), model.parameters["intercept"])
         return joined.select(*examples.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
-    def _track_records(self, examples: DataFrame, entity: str) -> DataFrame:
-        """Per id, how many examples were ``seen`` in each fold and for how many of them the outcome ``came`` about."""
+    def _track_records(self, examples: DataFrame) -> DataFrame:
+        """Per entity and id, how many examples were ``seen`` in each fold and for how many the outcome ``came``."""
         in_fold = [F.col("fold") == fold for fold in range(FOLDS)]
-        return examples.groupBy(entity).agg(
-            F.array(*map(F.count_if, in_fold)).alias(f"{entity}_seen"),
-            F.array(*[F.count_if(member & F.col(self.outcome)) for member in in_fold]).alias(f"{entity}_came"),
+        return (
+            examples.unpivot(["fold", self.outcome], list(self.entities), "entity", "id")
+            .groupBy("entity", "id")
+            .agg(
+                F.array(*map(F.count_if, in_fold)).alias("seen"),
+                F.array(*[F.count_if(member & F.col(self.outcome)) for member in in_fold]).alias("came"),
+            )
         )
 
     def _features(
-        self, examples: DataFrame, records: dict, base_rate: float, left_out: Column
+        self, examples: DataFrame, records: DataFrame, base_rate: float, left_out: Column
     ) -> tuple[DataFrame, list[Column]]:
         def other_folds(counts: str) -> Column:
             return or_zero(sum(F.get(counts, fold) for fold in range(FOLDS))) - or_zero(F.get(counts, left_out))
 
-        features = [or_zero(F.col(name).cast("double")) for name in self.numbers]
+        came, seen = other_folds("came") + PRIOR_EXAMPLES * base_rate, other_folds("seen") + PRIOR_EXAMPLES
         for entity in self.entities:
-            examples = join_groups(examples, records[entity], [entity], "left")
-            came = other_folds(f"{entity}_came") + PRIOR_EXAMPLES * base_rate
-            seen = other_folds(f"{entity}_seen") + PRIOR_EXAMPLES
-            features.append(F.log(came / (seen - came)))
-        return examples, features
+            of_entity = records.where(F.col("entity") == entity).select(F.col("id").alias(entity), "seen", "came")
+            joined = join_groups(examples, of_entity, [entity], "left")
+            examples = joined.select(*examples.columns, F.log(came / (seen - came)).alias(f"{entity}_log_odds"))
+        names = [*self.numbers, *[f"{entity}_log_odds" for entity in self.entities]]
+        return examples, [or_zero(F.col(name).cast("double")) for name in names]
 
     def quality(self, scores: DataFrame) -> dict:
         """The exact area under the ROC curve, ties counting half; None unless both outcomes occur."""

@@ -15,13 +15,17 @@ LARGE_TABLE_BYTES = 10 * 2**20
 MAX_BROADCAST_IDS = 2_000_000
 
 
+def is_large(rows: DataFrame) -> bool:
+    return input_bytes(rows) >= LARGE_TABLE_BYTES
+
+
 def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     """Thin out a large table before it is shuffled, keeping at least the rows whose integer ``key`` a header has.
 
     Ids are handed out in time order, so the span of the headers' ids lets the scan skip most files and row groups. If
     the headers have been counted as few, their ids are also broadcast to drop the other rows within that span.
     """
-    if input_bytes(details) < LARGE_TABLE_BYTES:
+    if not is_large(details):
         return details
     count, lowest, highest = headers.agg(F.count(key), F.min(key), F.max(key)).first()
     in_span = details.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
@@ -32,7 +36,7 @@ def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
 
 def pin_if_costly(rows: DataFrame) -> DataFrame:
     """Store rows that were picked from a large table, before they in turn serve as headers and are read repeatedly."""
-    return rows if input_bytes(rows) < LARGE_TABLE_BYTES else pin(rows)
+    return pin(rows) if is_large(rows) else rows
 
 
 def join_details(headers: DataFrame, details: DataFrame, key: str, keep_empty: bool = False) -> DataFrame:

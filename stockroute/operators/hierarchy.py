@@ -11,7 +11,7 @@ from stockroute.storage import pin
 def lineages(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Give each node its ``lineage``: itself and then its ancestors, nearest first.
 
-    A null or unknown parent ends a lineage, and a loop is followed once round. Every step appends the lineage found so
+    A null or unknown parent ends a lineage, and a loop is followed just once. Every step appends the lineage found so
     far for the next node, which doubles the length, so a tree of depth ``d`` takes about ``log2(d)`` joins.
     """
     paths = nodes.select(node, F.array(node).alias("lineage"), F.col(parent).alias("next_node"))

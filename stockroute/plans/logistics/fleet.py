@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,9 @@ def weighed_orders(erp: Erp, capacity: int) -> DataFrame:
         .groupBy("order_id")
         .agg(F.sum(F.col("qty") * F.col("weight")).alias("weight_kg"))
     )
-    weight = or_zero("weight_kg")
+    weight, overweight = or_zero("weight_kg"), F.lit(Decimal(capacity + 1) / MILLIGRAMS)
     return erp.confirmed_orders.join(weights, "order_id", "left").withColumns(
-        {"weight_kg": weight, "size": F.least(weight * MILLIGRAMS, F.lit(capacity + 1)).cast("long")}
+        {"weight_kg": weight, "size": (F.least(weight, overweight) * MILLIGRAMS).cast("long")}
     )
 
 

@@ -65,7 +65,7 @@ def sales_below_list_price(spark: SparkSession, source: Source) -> DataFrame:
     """Find confirmed order lines sold below the list price that was in force when the order was entered.
 
     A template that was never edited has always had its present price. Before a template's first edit its price is not
-    known, so those lines are not judged.
+    known, so those lines are left out.
     """
     erp = Erp.open(spark, source)
     edits = readable(list_price_items(erp)).withColumnRenamed("changed_at", "create_date")

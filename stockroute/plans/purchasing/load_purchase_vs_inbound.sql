@@ -12,7 +12,7 @@ WITH bought AS (
       ON order_id = purchase_id
     WHERE state = 'done' AND location_dest_id = 12 AND location_id <> 12
     GROUP BY ALL
-), judged AS (
+), classed AS (
     SELECT *, coalesce(round(bought, 2), 0)::DOUBLE AS qty_purchased,
            coalesce(round(arrived, 2), 0)::DOUBLE AS qty_received,
            coalesce(['less received', 'received', 'more received'][sign(round(arrived - bought, 2)) + 2],
@@ -21,6 +21,6 @@ WITH bought AS (
 )
 SELECT s.id AS supplier_id, s.name AS supplier_name, order_id AS po_id, order_name AS po_name, p.id AS product_id,
        p.default_code AS product_code, p.tmpl_name AS product_name, qty_purchased, qty_received, state, date_report
-FROM judged j JOIN res_partner s ON s.id = j.partner_id LEFT JOIN product_product p ON p.id = j.product_id
+FROM classed j JOIN res_partner s ON s.id = j.partner_id LEFT JOIN product_product p ON p.id = j.product_id
 QUALIFY row_number() OVER (
     PARTITION BY s.id, p.id, date_report ORDER BY order_id, order_name, qty_purchased, qty_received, state) = 1

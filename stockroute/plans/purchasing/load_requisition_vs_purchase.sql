@@ -9,7 +9,7 @@ WITH asked AS (
     SELECT product_id, create_date::DATE AS date_report,
            sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS bought
     FROM purchase_order_line WHERE order_state = 'approved' GROUP BY ALL
-), judged AS (
+), classed AS (
     SELECT *, coalesce(round(stock, 2), 0) AS qoh, coalesce(round(asked, 2), 0) AS qty_ordered,
            coalesce(round(bought, 2), 0) AS qty_purchased,
            CASE WHEN bought > 0 AND needed IS NOT NULL
@@ -22,6 +22,6 @@ SELECT product_id, p.default_code AS product_code, p.tmpl_name AS product_name,
        p.can_stock, qoh::DOUBLE AS qoh, uom_name, qty_ordered::DOUBLE AS qty_ordered,
        pending_out::DOUBLE AS pending_out_qty, pending_in::DOUBLE AS pending_in_qty,
        coalesce(needed, 0)::DOUBLE AS qty_2_purchase, qty_purchased::DOUBLE AS qty_purchased, state, date_report
-FROM judged, product_product p, product_category c
+FROM classed, product_product p, product_category c
 WHERE p.id = product_id AND c.id = p.categ_id
 QUALIFY row_number() OVER (PARTITION BY product_id, date_report ORDER BY qoh, uom_name) = 1

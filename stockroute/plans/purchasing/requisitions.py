@@ -29,7 +29,7 @@ def approved_purchases(erp: Erp, period: Period) -> DataFrame:
 
 
 def _buying_status() -> Column:
-    """Judge the unrounded totals. A purchase cannot be judged if nobody said how much to buy."""
+    """The status by the unrounded totals. A purchase does not count if nobody said how much to buy."""
     bought, needed = F.col("bought"), F.col("needed")
     gap = F.round(F.when(bought > 0, bought) - needed, 2)
     nothing_extra = F.round(or_zero(bought) - or_zero(needed), 2) <= 0

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classed AS (
     SELECT o.id, o.name, partner_id, state, amount_total, date_order, count(l.id) AS line_count,
            CASE WHEN count(l.id) = 0 THEN 'no lines' WHEN partner_id IS NULL THEN 'no agent'
                 WHEN bool_or(coalesce(product_id IS NULL OR product_uom_qty <= 0 OR price_unit < 0, true))
@@ -12,4 +12,4 @@ SELECT id AS order_id, name AS order_name, partner_id AS agent_id, state AS prev
        if(hold_reason IS NULL, 'sale', state) AS state,
        if(hold_reason IS NULL, date_order::TIMESTAMP, NULL) AS confirmation_date, line_count,
        amount_total::DOUBLE AS amount_total, hold_reason, date_order AS date_report
-FROM judged
+FROM classed

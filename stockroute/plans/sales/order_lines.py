@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroute.arguments import Names, name_list
 from stockroute.codes import BOOKED, NOT_LIVE
 from stockroute.defaults import LAST_MONDAY, REPORT_DATE
 from stockroute.functions.profiles import per_profile, per_route
@@ -140,10 +140,10 @@ def lines_to_pick(erp: Erp, day: date) -> DataFrame:
     )
 
 
-def category_order_lines(erp: Erp, day: date, parents: Sequence[str]) -> DataFrame:
+def category_order_lines(erp: Erp, day: date, parents: Names) -> DataFrame:
     """Like ``lines_to_pick``, for products whose category lies directly under one of ``parents``."""
     lines = described_lines(erp, _taken_before(erp, day), erp.catalogue, "customer", keep_empty=False)
-    return per_profile(lines.where(F.col("parent_category").isin(*parents))).select(
+    return per_profile(lines.where(F.col("parent_category").isin(name_list(parents)))).select(
         "date_order",
         "date_delivery",
         "agent_name",
@@ -173,7 +173,7 @@ def farm_construction_order_lines(
     source: Source,
     as_of: Day = REPORT_DATE,
     output: str | None = None,
-    parents: Sequence[str] = FARM_AND_CONSTRUCTION,
+    parents: Names = FARM_AND_CONSTRUCTION,
 ) -> DataFrame:
     """List the previous working day's order lines for farming and construction goods."""
     day = parse_date(as_of)

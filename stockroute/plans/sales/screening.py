@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroute.arguments import Names, name_list
 from stockroute.codes import LOST
 from stockroute.concurrency import side_by_side
 from stockroute.defaults import REPORT_DATE
@@ -68,7 +68,7 @@ def high_value_orders(
     source: Source,
     as_of: Day = REPORT_DATE,
     output: str | None = None,
-    states: Sequence[str] = ("draft", "sale"),
+    states: Names = ("draft", "sale"),
     order_limit: float = HIGH_ORDER_TOTAL,
     price_limit: float = HIGH_LIST_PRICE,
 ) -> DataFrame:
@@ -85,7 +85,7 @@ def high_value_orders(
             for title, rows in HIGH_VALUE_REPORT.publish_sections(sections, root, day, state).items()
         )
 
-    return stack(side_by_side(spark, publish, states))
+    return stack(side_by_side(spark, publish, name_list(states)))
 
 
 def repeat_customer_lines(erp: Erp, day: date, min_orders: int = 2, whole_day: bool = False) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroute.arguments import Names, name_list
 from stockroute.concurrency import side_by_side
 from stockroute.defaults import SEASON_END, SEASON_START
 from stockroute.functions.amounts import total
@@ -36,10 +35,10 @@ SNAPSHOTS = {
 }
 
 
-def _known(snapshots: str | Sequence[str]) -> list[str]:
-    names = list(dict.fromkeys([snapshots] if isinstance(snapshots, str) else snapshots))
-    if not names or any(name not in SNAPSHOTS for name in names):
-        raise ValueError(f"Unknown snapshot in {names}; choose from {', '.join(SNAPSHOTS)}")
+def _known(snapshots: Names) -> list[str]:
+    names = name_list(snapshots)
+    if unknown := [name for name in names if name not in SNAPSHOTS]:
+        raise ValueError(f"Unknown snapshot {unknown[0]!r}; choose from {', '.join(SNAPSHOTS)}")
     return names
 
 
@@ -49,7 +48,7 @@ def backfill_snapshots(
     start: Day = SEASON_START,
     end: Day = SEASON_END,
     output: str | None = None,
-    snapshots: str | Sequence[str] = tuple(SNAPSHOTS),
+    snapshots: Names = tuple(SNAPSHOTS),
 ) -> DataFrame:
     """Store what loading each day from ``start`` up to ``end`` would, and return each day's row count and check sum.
 
@@ -78,7 +77,7 @@ def copy_snapshots_to_database(
     start: Day,
     end: Day,
     output: str,
-    snapshots: str | Sequence[str] = tuple(SNAPSHOTS),
+    snapshots: Names = tuple(SNAPSHOTS),
     database: str = "reporting",
 ) -> DataFrame:
     """Add a period's stored snapshot rows to tables of the same names in a database, and count those that were new."""

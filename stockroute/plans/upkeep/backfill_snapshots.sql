@@ -25,7 +25,7 @@ WITH days AS (
         SELECT product_id, create_date::DATE AS date_report,
                sum((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12)) AS bought
         FROM purchase_order_line WHERE order_state = 'approved' GROUP BY ALL
-    ), judged AS (
+    ), classed AS (
         SELECT *, coalesce(round(stock, 2), 0) AS qoh, coalesce(round(asked, 2), 0) AS qty_ordered,
                coalesce(round(bought, 2), 0) AS qty_purchased,
                CASE WHEN bought > 0 AND needed IS NOT NULL
@@ -38,7 +38,7 @@ WITH days AS (
            p.can_stock, qoh::DOUBLE AS qoh, uom_name, qty_ordered::DOUBLE AS qty_ordered,
            pending_out::DOUBLE AS pending_out_qty, pending_in::DOUBLE AS pending_in_qty,
            coalesce(needed, 0)::DOUBLE AS qty_2_purchase, qty_purchased::DOUBLE AS qty_purchased, state, date_report
-    FROM judged, product_product p, product_category c
+    FROM classed, product_product p, product_category c
     WHERE p.id = product_id AND c.id = p.categ_id
     QUALIFY row_number() OVER (PARTITION BY product_id, date_report ORDER BY qoh, uom_name) = 1
 ), load_purchase_vs_inbound AS (
@@ -56,7 +56,7 @@ WITH days AS (
           ON order_id = purchase_id
         WHERE state = 'done' AND location_dest_id = 12 AND location_id <> 12
         GROUP BY ALL
-    ), judged AS (
+    ), classed AS (
         SELECT *, coalesce(round(bought, 2), 0)::DOUBLE AS qty_purchased,
                coalesce(round(arrived, 2), 0)::DOUBLE AS qty_received,
                coalesce(['less received', 'received', 'more received'][sign(round(arrived - bought, 2)) + 2],
@@ -65,7 +65,7 @@ WITH days AS (
     )
     SELECT s.id AS supplier_id, s.name AS supplier_name, order_id AS po_id, order_name AS po_name, p.id AS product_id,
            p.default_code AS product_code, p.tmpl_name AS product_name, qty_purchased, qty_received, state, date_report
-    FROM judged j JOIN res_partner s ON s.id = j.partner_id LEFT JOIN product_product p ON p.id = j.product_id
+    FROM classed j JOIN res_partner s ON s.id = j.partner_id LEFT JOIN product_product p ON p.id = j.product_id
     QUALIFY row_number() OVER (
         PARTITION BY s.id, p.id, date_report ORDER BY order_id, order_name, qty_purchased, qty_received, state) = 1
 ), load_available_vs_outbound AS (

@@ -29,9 +29,9 @@ BROKEN_RECORD = "broken_record"
 
 
 def read_delivery_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every field as text, so that one bad value does not cost the rest of its row. Each file's header is checked."""
+    """Every field as text, so that one bad value does not cost the rest of its row."""
     reader = csv_text_reader(spark, [*ACCEPTED.names, BROKEN_RECORD])
-    rows = reader.csv(paths, enforceSchema=False, columnNameOfCorruptRecord=BROKEN_RECORD, recursiveFileLookup=True)
+    rows = reader.csv(paths, columnNameOfCorruptRecord=BROKEN_RECORD, recursiveFileLookup=True)
     return rows.withColumn("source_file", F.col("_metadata.file_path"))
 
 

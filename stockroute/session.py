@@ -28,6 +28,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A few months of daily partitions are listed sooner directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Repeated loads and stream batches run the same plans, which these two let share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -34,10 +34,10 @@ CSV_DIALECT = {
 
 
 def csv_text_reader(spark: SparkSession, columns: list[str]) -> DataFrameReader:
-    """A reader that gives every field of a file in ``CSV_DIALECT`` as the exact text that was written."""
+    """A reader that checks each file's header, and gives every field as the exact text that was written."""
     # Spark reads any field equal to nullValue as null. A value that never occurs keeps "" apart from an empty field.
     return spark.read.schema(record(**dict.fromkeys(columns, TEXT))).options(
-        **CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex
+        **CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
     )
 
 
@@ -76,7 +76,8 @@ class Report:
         log.info("%s written to %s", self.title, version.path)
         return read_report(spark, path)
 
-    def _write(self, rows: DataFrame, path: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, path: str) -> dict[str, dict[str, str]]:
+        """Write one section, and return the column name and type behind each of its headings."""
         shown = {name: kind for name, kind in rows.dtypes if name not in self.hidden}
         if self.order:
             rows = rows.orderBy(*self._sort_keys(rows.columns))
@@ -84,7 +85,7 @@ class Report:
         cells = [as_text(F.col(name)) if kind == "timestamp_ntz" else name for name, kind in shown.items()]
         headings = [self.labels.get(name) or heading(name) for name in shown]
         rows.select(*cells).toDF(*headings).write.options(**CSV_DIALECT).csv(path)
-        return shown
+        return {label: {"name": name, "kind": kind} for label, (name, kind) in zip(headings, shown.items())}
 
     def _sort_keys(self, columns: list[str]) -> list[Column | str]:
         """The stated order, then every other column.
@@ -100,9 +101,10 @@ def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The sections of the current version of a report, by title, with their column names and types restored."""
     version = Versions(spark, path).current()
     sections = {}
-    for title, kinds in version.notes["sections"].items():
-        text = csv_text_reader(spark, list(kinds)).csv(f"{version.path}/{title}")
-        sections[title] = with_doubles(text.select(*[_typed(name, kind) for name, kind in kinds.items()]))
+    for title, columns in version.notes["sections"].items():
+        text = csv_text_reader(spark, list(columns)).csv(f"{version.path}/{title}")
+        named = text.toDF(*[column["name"] for column in columns.values()])
+        sections[title] = with_doubles(named.select(*[_typed(**column) for column in columns.values()]))
     return sections
 
 

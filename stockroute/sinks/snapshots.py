@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from stockroute.functions.amounts import total
 from stockroute.functions.workdays import Period
-from stockroute.operators.frames import conform, empty, input_bytes, spread
+from stockroute.operators.details import is_large, narrowed
+from stockroute.operators.frames import conform, empty, input_bytes, spread, stack
 from stockroute.operators.groups import COPIES, join_groups, smallest_per_key
 from stockroute.storage import Location, pin
 
@@ -31,7 +32,7 @@ class LoadCounts(NamedTuple):
 
 
 class SnapshotTable:
-    """A snapshot table, with one writer at a time.
+    """A snapshot table, whose key starts with an id, with one writer at a time.
 
     A load adds only missing keys, so repeating it changes nothing and repeating a stopped one completes it.
     """
@@ -78,7 +79,12 @@ class SnapshotTable:
         chosen = smallest_per_key(conform(candidates, self.schema, *copies), self.key)
         if not self.exists():
             return chosen.withColumn("is_new", F.lit(True))
-        stored = self.read(period if PARTITION in self.key else None).select(*self.key, F.lit(True).alias("stored"))
+        days = period if PARTITION in self.key else None
+        stored = self.read(days).select(*self.key, F.lit(True).alias("stored"))
+        if days is None and is_large(stored):
+            # The key may be stored on any day, so the history is pruned by id instead.
+            chosen, first = pin(chosen), self.key[0]
+            stored = stack([narrowed(stored, chosen, first), stored.where(F.isnull(first))])
         return join_groups(chosen, stored, self.key, "left").withColumn("is_new", F.isnull("stored"))
 
     def _write_new(self, marked: DataFrame) -> None:

@@ -4,32 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from stockroute.functions.amounts import total, with_doubles
+from stockroute.operators.details import narrowed
 from stockroute.operators.frames import stack
 from stockroute.plans.logistics.backlog import traceable
 from stockroute.sinks.batch_tables import BatchLog, KeyedTable
 from stockroute.sources.erp import Erp
-from stockroute.sources.schemas import COUNT, DOUBLE, TIME, record
+from stockroute.sources.schemas import COUNT, DOUBLE, FLAG, ID, QUANTITY, TIME, record
 from stockroute.streaming.runner import StreamJob
 
+STATUSES = record(
+    line_id=ID, report_count=COUNT, delivered=DecimalType(26, 3), last_sync=TIME, balance=QUANTITY, processed=FLAG
+)
 BACKLOG_WINDOWS = record(
     window_start=TIME, window_end=TIME, report_count=COUNT, unprocessed=COUNT, unprocessed_share=DOUBLE
 )
 
 
-def line_statuses(reports: DataFrame) -> DataFrame:
-    """Each order line's distinct reports added up, with balance and flag from the latest.
+def line_statuses(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each order line in ``arrived``, its distinct reports added up, with balance and flag from the latest.
 
     Of simultaneous reports the one furthest along wins: the lowest balance, then processed before unprocessed.
     """
     latest = F.max(F.struct("date_sync", (-F.col("balance")).alias("progress"), "processed", "balance"))
     return (
-        reports.dropDuplicates()
+        stack([arrived.withColumn("is_new", F.lit(True)), earlier])
+        .groupBy(*arrived.columns)
+        .agg(F.bool_or("is_new").alias("is_new"))
         .groupBy("line_id")
-        .agg(F.count("*").alias("report_count"), total("qty").alias("delivered"), latest.alias("latest"))
-        .select("line_id", "report_count", "delivered", "latest.date_sync", "latest.balance", "latest.processed")
-        .withColumnRenamed("date_sync", "last_sync")
+        .agg(
+            F.count("*").alias("report_count"),
+            total("qty").alias("delivered"),
+            latest["date_sync"].alias("last_sync"),
+            latest["balance"].alias("balance"),
+            latest["processed"].alias("processed"),
+            F.bool_or("is_new").alias("changed"),
+        )
+        .where("changed")
     )
 
 
@@ -39,14 +52,18 @@ def stream_delivery_status(
     """Keep the delivery status of every order line current. Reports without a line or a time go to quarantine."""
     job = StreamJob(spark, source, "stream_delivery_status", output, every)
     reports = job.feed("ofs_delivery")
+    seen, quarantine = (BatchLog(spark, f"{job.folder}/{name}", reports.schema) for name in ("reports", "quarantine"))
+    statuses = KeyedTable(spark, f"{job.folder}/statuses", STATUSES, ["line_id"])
     usable = F.col("line_id").isNotNull() & F.col("date_sync").isNotNull()
-    changed = line_statuses(reports.where(usable))
-    statuses = KeyedTable(spark, f"{job.folder}/statuses", changed.schema, ["line_id"])
-    quarantine = BatchLog(spark, f"{job.folder}/quarantine", reports.schema)
-    job.run(
-        job.query("statuses", changed, statuses.upsert),
-        job.query("quarantine", reports.where(~usable), quarantine.append),
-    )
+
+    # A stream's own dropDuplicates would send all copies of a report to one task, however many a stuck device sends.
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.where(usable)
+        statuses.upsert(line_statuses(arrived, narrowed(seen.read(), arrived, "line_id")), batch_id)
+        seen.append(arrived, batch_id)
+        quarantine.append(batch.where(~usable), batch_id)
+
+    job.run(reports, update)
     return with_doubles(statuses.read())
 
 
@@ -81,5 +98,5 @@ def stream_backlog_windows(
         )
         windows.upsert(changed.withColumn("unprocessed_share", F.col("unprocessed") / F.col("report_count")), batch_id)
 
-    job.run(job.query("windows", job.feed("ofs_delivery").select("line_id", "date_sync", "processed"), update))
+    job.run(job.feed("ofs_delivery").select("line_id", "date_sync", "processed"), update)
     return windows.read()

@@ -99,5 +99,5 @@ def stream_delivery_invoice_match(
             # The events are stored last, so that a batch which is handed over again still finds them new.
             seen.append(arrived, batch_id)
 
-    job.run(job.query("matches", as_events(job.feed("ofs_delivery"), job.feed("account_invoice_line")), update))
+    job.run(as_events(job.feed("ofs_delivery"), job.feed("account_invoice_line")), update)
     return matches.read()

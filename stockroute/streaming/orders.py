@@ -34,7 +34,7 @@ def stream_confirmed_order_lines(
     def load(lines: DataFrame, _: int) -> None:
         snapshot.append(confirmed_order_lines(Erp.open(spark, source).replacing(sale_order_line=lines)))
 
-    job.run(job.query("snapshot", job.feed("sale_order_line").drop("name"), load))
+    job.run(job.feed("sale_order_line").drop("name"), load)
     return snapshot.read()
 
 
@@ -83,5 +83,5 @@ def stream_order_bursts(
         bursts.upsert(burst_changes(orders, bursts.read(touched_by=orders), timedelta(minutes=gap_minutes)), batch_id)
 
     orders = job.feed("sale_order").select("customer_id", "create_date", "amount_total")
-    job.run(job.query("bursts", orders.dropna(subset=["customer_id", "create_date"]), update))
+    job.run(orders.dropna(subset=["customer_id", "create_date"]), update)
     return with_doubles(bursts.read().where(F.col("order_count") > 1))

@@ -54,7 +54,7 @@ def stream_current_prices(
             prices.upsert(merge_edits(edits, prices.read(touched_by=edits)), batch_id)
             set_aside.append(unreadable(arrived), batch_id)
 
-    job.run(job.query("prices", items, update))
+    job.run(items, update)
     last, before = F.get("last_edits", 0), F.get("last_edits", 1)
     return with_doubles(
         prices.read().select(

@@ -1,4 +1,4 @@
-"""Reading a source table as a stream, and running queries over it."""
+"""Reading a source table as a stream, and running a query over it."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ _STARTING = threading.Lock()
 
 
 class StreamJob:
-    """One streaming job, with its tables and checkpoints in the folder ``<output>/<name>``."""
+    """One streaming job, with its tables and its checkpoint in the folder ``<output>/<name>``."""
 
     def __init__(self, spark: SparkSession, source: str, name: str, output: str | None, every: str | None):
         self.spark = spark
@@ -51,31 +51,28 @@ class StreamJob:
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / CATCH_UP_BATCHES)).parquet(copy.path)
         return Location(self.spark, copies.current().path)
 
-    def query(self, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-        """A query that hands each batch of new or changed rows, and its id, to ``on_batch``.
+    def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> None:
+        """Hand each batch of new or changed rows, and its id, to ``on_batch`` until the stream ends or is stopped.
 
         After a stop the last batch may be handed over again, with the same id.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # A stream's own session may run without adaptive execution, and so could not split a hot join key.
+            # This moves the batch to the caller's session. The stream's own may run without adaptive execution, and so
+            # could not split a hot join key.
             on_batch(empty(self.spark, batch.schema).union(batch), batch_id)
 
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.outputMode("update").trigger(**trigger).foreachBatch(handle)
-
-    def run(self, *queries: DataStreamWriter) -> None:
-        """Run the queries side by side until all have ended. If one fails, the others are stopped too."""
-        running = []
+        query = self._start(
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(handle)
+        )
         try:
-            for query in queries:
-                running.append(self._start(query))
-            while not all([query.awaitTermination(1) for query in running]):
-                pass
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
 
     def _start(self, query: DataStreamWriter) -> StreamingQuery:
         """A query keeps a state store for each shuffle partition that the session has at the moment it starts."""

@@ -41,5 +41,5 @@ def stream_stock_on_hand(
     job = StreamJob(spark, source, "stream_stock_on_hand", output, every)
     changed = site_balances(job.feed("stock_move"))
     balances = KeyedTable(spark, f"{job.folder}/balances", changed.schema, ["product_id", "location_id"])
-    job.run(job.query("balances", changed, balances.upsert))
+    job.run(changed, balances.upsert)
     return with_doubles(balances.read())

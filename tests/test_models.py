@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from, and must not have seen those rows' outcomes."""
+"""Models are measured on rows that they did not learn from, and must not have seen those rows' outcomes."""
 
 import math
 from collections import Counter, defaultdict

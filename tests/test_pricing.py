@@ -45,7 +45,7 @@ def test_price_periods_follow_on_from_each_other(spark, erp_with, tmp_path, many
     assert values(read_table(spark, f"{tmp_path}/unreadable_list_prices"), "log_id", "new_value") == [(4, "False")]
 
 
-def test_sales_are_judged_by_the_price_of_their_time(spark, erp_with, many_tasks):
+def test_sales_are_held_to_the_price_of_their_time(spark, erp_with, many_tasks):
     erp = erp_with(
         auditlog_log=[price_edit("2024-01-10", "20"), price_edit("2024-01-15", "8")],
         product_product=[product(product_tmpl_id=1, list_price=50), product(list_price=11)],

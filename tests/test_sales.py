@@ -43,6 +43,7 @@ def test_on_monday_large_orders_are_saturdays_and_expensive_products_sundays(spa
     assert values(rows, "section", "order_name") == [
         ("High Value Orders", "saturday"), ("High Value Products", "sunday")
     ]
+    assert values(high_value_orders(spark, erp, "2024-01-22", states="draft")) == values(rows)
     for section in ("High Value Orders", "High Value Products"):
         [[header]] = csv_files(tmp_path / "high_value_orders" / "2024-01-22" / "sale", section)
         assert header[:2] == ["Delivery Date", "Order Number"]

@@ -71,10 +71,13 @@ def test_a_snapshot_stores_each_key_once_and_never_changes_it(spark, snapshot):
     assert values(snapshot.read(Period.of_day(FRIDAY)), "key", "note") == [(1, "b"), (2, "late"), (None, "x")]
 
 
-def test_a_key_without_the_date_is_looked_for_on_all_days(spark, tmp_path):
+@pytest.mark.parametrize("large_table_bytes", [0, 2**40])
+def test_a_key_without_the_date_is_looked_for_on_all_days(spark, tmp_path, monkeypatch, large_table_bytes):
+    monkeypatch.setattr("stockroute.operators.details.LARGE_TABLE_BYTES", large_table_bytes)
     table = SnapshotTable(spark, str(tmp_path), SNAPSHOT, ["key"])
-    table.append(frame(spark, SNAPSHOT, [(1, "a", FRIDAY)]), Period.of_day(FRIDAY))
-    assert table.append(frame(spark, SNAPSHOT, [(1, "redated", SATURDAY)]), Period.of_day(SATURDAY)) == (0, 1)
+    table.append(frame(spark, SNAPSHOT, [(key, "a", FRIDAY) for key in (1, 9, None)]), Period.of_day(FRIDAY))
+    redated = frame(spark, SNAPSHOT, [(key, "b", SATURDAY) for key in (1, 2, None)])
+    assert table.append(redated, Period.of_day(SATURDAY)) == (1, 2)
 
 
 def test_what_a_killed_load_left_behind_is_not_stored_twice(spark, snapshot, tmp_path):

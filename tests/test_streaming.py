@@ -1,6 +1,8 @@
 """Streams end up with the same table whatever the order of arrival, and wherever they are stopped."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from queue import Queue
 
 import pytest
 
@@ -23,7 +25,8 @@ def arrive(source, **tables):
     """Add one more file to the folder of each given table."""
     for table, rows in tables.items():
         folder = source / f"{table}.parquet"
-        write_table(folder / f"part-{len(list(folder.glob('*')))}.parquet", table, rows)
+        write_table(folder / "_uploading", table, rows)
+        (folder / "_uploading").rename(folder / f"part-{len(list(folder.glob('*')))}.parquet")
     return str(source)
 
 
@@ -32,19 +35,19 @@ def test_a_stream_stopped_after_storing_a_batch_resumes_without_losing_or_repeat
         if "id" in TABLES[table].names:
             rows = [{**row, "id": number} for number, row in enumerate(rows, start=1)]
         random.Random(2).shuffle(rows)
-        for piece in (rows[:150], rows[150:]):
+        for piece in (rows[:150], rows[150:300], rows[300:]):
             source = arrive(tmp_path / "source", **{table: piece})
 
-    query, stopped = StreamJob.query, set()
+    run, stopped = StreamJob.run, set()
 
-    def query_that_stops_once(job, name, stream, on_batch):
+    def run_but_stop_once(job, stream, on_batch):
         def store_then_stop(batch, batch_id):
             on_batch(batch, batch_id)
-            if job.folder not in stopped and name != "quarantine":
+            if batch_id == 1 and job.folder not in stopped:
                 stopped.add(job.folder)
                 raise RuntimeError("power cut")
 
-        return query(job, name, stream, store_then_stop)
+        run(job, stream, store_then_stop)
 
     def stop_and_resume(job):
         with pytest.raises(Exception, match="power cut"):
@@ -52,16 +55,31 @@ def test_a_stream_stopped_after_storing_a_batch_resumes_without_losing_or_repeat
         expected = duckdb_over(source).sql(sql_definitions()[job.__name__]).to_arrow_table()
         assert_same_rows(job(spark, source, tmp_path / "output").toArrow(), expected)
 
-    monkeypatch.setattr(StreamJob, "query", query_that_stops_once)
+    monkeypatch.setattr(StreamJob, "run", run_but_stop_once)
     side_by_side(spark, stop_and_resume, GROUPS["Streams"])
 
 
 def test_a_table_in_one_file_is_worked_off_in_several_batches(spark, messy, tmp_path):
     job, sizes = StreamJob(spark, messy, "count_moves", tmp_path, every=None), []
-    job.run(job.query("sizes", job.feed("stock_move"), lambda batch, _: sizes.append(batch.count())))
+    job.run(job.feed("stock_move"), lambda batch, _: sizes.append(batch.count()))
     assert sizes == [550] * CATCH_UP_BATCHES
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    job, sizes = StreamJob(spark, arrive(tmp_path, stock_move=[{}]), "count_moves", tmp_path, every="1 second"), Queue()
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job.run, job.feed("stock_move"), lambda batch, _: sizes.put(batch.count()))
+        try:
+            assert sizes.get(timeout=120) == 1
+            arrive(tmp_path, stock_move=[{"id": 2}, {"id": 3}])
+            assert sizes.get(timeout=120) == 2
+        finally:
+            for active in spark.streams.active:
+                active.processAllAvailable()
+                active.stop()
+    running.result()
+
+
 def test_a_late_order_joins_two_bursts_into_one(spark, tmp_path):
     def after(*times):
         orders = [
