@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.functions.amounts import or_zero, with_doubles
-from stockroute.functions.geo import AXES, EARTH_RADIUS_M, cartesian
+from stockroute.functions.geo import AXES, EARTH_RADIUS_M, cartesian, is_located
 from stockroute.functions.profiles import first_profile, is_stop
 from stockroute.operators.frames import stack
 from stockroute.operators.groups import join_groups
+from stockroute.operators.nearest import nearest_within
 from stockroute.operators.packing import pack
 from stockroute.operators.tours import plan_tours
 from stockroute.operators.walks import nearest_neighbour_walks
@@ -20,6 +22,8 @@ from stockroute.sources.erp import Erp, Source
 from stockroute.storage import pin
 
 PAYLOAD_KG = 300
+DEPOT_STEP_M = 100
+ANYWHERE_M = math.ceil(math.pi * EARTH_RADIUS_M)
 
 # Quantity and unit weight have three places each, so weights are exact in milligrams.
 MILLIGRAMS = 1_000_000
@@ -45,10 +49,11 @@ def weighed_orders(erp: Erp, capacity: int) -> DataFrame:
     )
 
 
-def agent_places(erp: Erp) -> DataFrame:
-    """Where vehicles stop for each agent: its first profile with both a route and a position."""
+def agent_places(erp: Erp, off_route_too: bool = False) -> DataFrame:
+    """Where vehicles stop for each agent: its first profile with both a route and a position, or just a position."""
+    place = F.coalesce(first_profile(is_stop), first_profile(is_located)) if off_route_too else first_profile(is_stop)
     return (
-        erp.agents.select("agent_id", first_profile(is_stop).alias("place"))
+        erp.agents.select("agent_id", place.alias("place"))
         .where(F.col("place").isNotNull())
         .withColumns(cartesian("place.latitude", "place.longitude"))
         .select("agent_id", "place.route_id", "place.region_name", *AXES)
@@ -77,13 +82,25 @@ def vehicle_packing(spark: SparkSession, source: Source, payload_kg: float = PAY
     return with_doubles(packed.selectExpr("item AS order_id", *trip, "weight_kg", "bin_no AS vehicle_no"))
 
 
-def depot_positions(places: DataFrame) -> DataFrame:
-    """Each ``region_name``'s ``depot``, taken to be on the surface above the centre of the given places."""
-    # Whole metres add up to the same total in any order.
-    sums = places.groupBy("region_name").agg(*[F.sum(F.floor(axis)).cast("double").alias(axis) for axis in AXES])
-    length = F.hypot(F.hypot("x", "y"), "z")
-    depot = F.struct(*[(F.col(axis) / F.greatest(length, F.lit(1.0)) * EARTH_RADIUS_M).alias(axis) for axis in AXES])
-    return sums.select("region_name", depot.alias("depot"))
+def estimated_depots(places: DataFrame) -> DataFrame:
+    """Put each depot on the surface at the median of its agents' places, which a few stray coordinates cannot move."""
+    # An exact median keeps a counter per distinct value, and the earth is only so many steps across.
+    medians = [(F.median(F.floor(F.col(axis) / DEPOT_STEP_M)) + 0.5).alias(axis) for axis in AXES]
+    to_surface = EARTH_RADIUS_M / F.greatest(F.hypot(F.hypot("x", "y"), "z"), F.lit(1.0))
+    centres = places.dropna(subset="region_name").groupBy("region_name").agg(*medians)
+    return centres.withColumns({axis: F.col(axis) * to_surface for axis in AXES})
+
+
+def with_depots(places: DataFrame, depots: DataFrame) -> DataFrame:
+    """Add the position of each place's ``depot``. A place whose own depot is not known goes to the nearest one."""
+    depots = pin(depots.select("region_name", *AXES, F.xxhash64("region_name").alias("target")))
+    strays = places.join(depots, "region_name", "left_anti").withColumnRenamed("agent_id", "seeker")
+    nearest = nearest_within(strays, depots, ANYWHERE_M).withColumnRenamed("seeker", "agent_id")
+    return (
+        places.join(nearest, "agent_id", "left")
+        .select("agent_id", *AXES, F.coalesce("target", F.xxhash64("region_name")).alias("target"))
+        .join(depots.select("target", "region_name", F.struct(*AXES).alias("depot")), "target")
+    )
 
 
 def vehicle_route_plan(
@@ -92,16 +109,15 @@ def vehicle_route_plan(
     """Plan each day's vehicle tours from each depot, for the least distance that the savings method finds.
 
     There is one row for every confirmed order and day on which it travels. ``leg_m`` is the way to its stop from the
-    stop before or the depot, and ``tour_m`` the vehicle's whole round trip. Orders whose agent has no position or no
-    depot cannot be planned and have a null ``vehicle_no``.
+    stop before or the depot, and ``tour_m`` the vehicle's whole round trip. Orders whose agent has no position cannot
+    be planned and have a null ``vehicle_no``.
 
-    The ERP does not say where depots are. Pass ``depots`` with ``region_name``, ``latitude`` and ``longitude``, or each
-    is taken to lie at the centre of its agents.
+    The ERP does not say where depots are. Pass ``depots`` with one ``latitude`` and ``longitude`` per ``region_name``,
+    or each is taken to lie in the middle of its agents.
     """
     erp, capacity = Erp.open(spark, source), _milligrams(payload_kg)
-    places = agent_places(erp)
-    sites = places if depots is None else depots.withColumns(cartesian())
-    places = join_groups(places, depot_positions(sites.dropna(subset="region_name")), ["region_name"], "left")
+    places = agent_places(erp, off_route_too=True)
+    places = with_depots(places, estimated_depots(places) if depots is None else depots.withColumns(cartesian()))
     day = ["load_date", "region_name"]
     orders = pin(
         weighed_orders(erp, capacity)

@@ -34,7 +34,7 @@ def partner_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     partners = pin(partners.select("partner_id", "a", "b"))
 
     nodes = partners.select("partner_id", F.coalesce("a", "b", "partner_id").alias("cluster"))
-    members = relabel(nodes, "cluster", connected_components(partners))
+    members = pin(relabel(nodes, "cluster", connected_components(partners)))
     clusters = members.groupBy("cluster").agg(
         F.min("partner_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

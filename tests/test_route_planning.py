@@ -8,12 +8,12 @@ from itertools import pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from stockroute.functions.geo import cartesian
+from stockroute.functions.geo import AXES, cartesian
 from stockroute.operators.nearest import nearest_within
 from stockroute.operators.packing import pack
 from stockroute.operators.tours import plan_tours
 from stockroute.operators.walks import nearest_neighbour_walks
-from stockroute.plans.logistics.fleet import route_stop_sequence, vehicle_packing, vehicle_route_plan
+from stockroute.plans.logistics.fleet import estimated_depots, route_stop_sequence, vehicle_packing, vehicle_route_plan
 from stockroute.plans.logistics.load_sheets import daily_route_loads
 from tests.rows import line, order, partner, product
 from tests.support import duckdb_over, frame, sample_extract, values
@@ -185,7 +185,7 @@ def test_the_route_plan_accounts_for_every_trip_of_every_order(spark, extract):
     assert len(loads) > 0 and ((loads["sum"].round(6) <= 300) | (loads["size"] == 1)).all()
 
 
-def test_tours_start_from_the_given_depots_and_unplaced_orders_stay_visible(spark, erp_with):
+def test_tours_start_from_the_own_or_else_the_nearest_depot_and_unplaced_orders_stay_visible(spark, erp_with):
     def agent(depot, east):
         return partner(profiles=[{"route_id": 1, "region_name": depot, "latitude": 1, "longitude": east}])
 
@@ -195,8 +195,16 @@ def test_tours_start_from_the_given_depots_and_unplaced_orders_stay_visible(spar
         sale_order_line=[line(order_id=5, product_uom_qty=301)],
         product_product=[product(weight=1)],
     )
-    depots = frame(spark, "region_name string, latitude double, longitude double", [("Hill", 1.0, 36.0)])
+    sites = [("Hill", 1.0, 36.0), ("Lake", 1.0, 36.25), ("Far", -40.0, -120.0)]
+    depots = frame(spark, "region_name string, latitude double, longitude double", sites)
     plan = {row.order_id: row for row in vehicle_route_plan(spark, erp, depots=depots).collect()}
     assert plan[1].vehicle_no == plan[2].vehicle_no != plan[5].vehicle_no
     assert plan[1].tour_m == pytest.approx(2 * metres((1, 36), (1, 36.2)), abs=5)
-    assert plan[3].vehicle_no is None and plan[4].vehicle_no is None
+    assert [plan[number].region_name for number in (1, 3, 4)] == ["Hill", "Lake", None]
+    assert (plan[3].vehicle_no, plan[4].vehicle_no) == (1, None)
+
+
+def test_a_stray_coordinate_does_not_move_an_estimated_depot(spark):
+    places = located(spark, "region_name string", [*[("Hill", 1.0, 36.0)] * 2, ("Hill", -80.0, -170.0)])
+    [depot], [village] = values(estimated_depots(places), *AXES), values(places.where("latitude = 1").limit(1), *AXES)
+    assert math.dist(depot, village) < 100
