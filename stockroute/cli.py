@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", required=True, help="folder to write under")
     parser.add_argument("--start", help="first day, for a job that covers a period")
     parser.add_argument("--end", help="the day after that period")
+    parser.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows of each result")
     parser.add_argument(
         "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option, as text or JSON"
     )
@@ -65,5 +66,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark, source = build_session(), request.source
     if source and not source.startswith("database:") and (newest := next(Versions(spark, source).finished(), None)):
         source = newest.path
-    for job, rows in run_jobs_by_name(spark, source, names, request.date, request.output, **options).collect():
+    counts = run_jobs_by_name(spark, source, names, request.date, request.output, request.show, **options)
+    for job, rows in counts.collect():
         print(f"{job}: {rows} rows")

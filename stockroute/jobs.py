@@ -185,12 +185,14 @@ def run_jobs_by_name(
     names: Names = DAILY_JOBS,
     as_of: Day | None = PEAK_THURSDAY,
     output: str | None = None,
+    show: int = 0,
     **options,
 ) -> DataFrame:
     """Run the named jobs side by side, and count the rows in the table or file that each has delivered.
 
     With ``as_of=None`` each job takes its date from the clock. Nothing runs unless all names and dates are valid. The
-    result of a job that has no output of its own is stored as the Parquet table ``<output>/<name>``.
+    result of a job that has no output of its own is stored as the Parquet table ``<output>/<name>``. The first
+    ``show`` rows of each result are printed.
     """
     root = output_root(spark, output)
     requests = {name: job_arguments(name, source, as_of, root, **options) for name in name_list(names)}
@@ -198,6 +200,8 @@ def run_jobs_by_name(
     def run(name: str) -> DataFrame:
         rows = JOBS[name](spark, **requests[name])
         delivered = rows if "output" in requests[name] else replace_table(rows, f"{root}/{name}")
+        if show:
+            delivered.show(show, truncate=False)
         return delivered.agg(F.lit(name).alias("job"), F.count("*").alias("output_rows"))
 
     return stack(side_by_side(spark, run, requests))

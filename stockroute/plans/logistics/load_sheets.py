@@ -12,7 +12,7 @@ from stockroute.defaults import PEAK_SATURDAY, PEAK_SUNDAY
 from stockroute.functions.amounts import or_zero, total, with_doubles
 from stockroute.functions.profiles import per_profile
 from stockroute.functions.workdays import Day, day_of, parse_date, roll_forward
-from stockroute.plans.sales.order_lines import described_lines
+from stockroute.plans.line_listing import described_lines
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 

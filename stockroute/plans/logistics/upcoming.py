@@ -13,7 +13,7 @@ from stockroute.defaults import REPORT_DATE
 from stockroute.functions.profiles import per_profile
 from stockroute.functions.workdays import FRIDAY, Day, day_of, next_working_day, parse_date
 from stockroute.operators.groups import join_groups
-from stockroute.plans.sales.order_lines import described_lines
+from stockroute.plans.line_listing import described_lines
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 

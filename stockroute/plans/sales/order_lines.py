@@ -12,7 +12,8 @@ from stockroute.codes import BOOKED, NOT_LIVE
 from stockroute.defaults import LAST_MONDAY, REPORT_DATE
 from stockroute.functions.profiles import per_profile, per_route
 from stockroute.functions.workdays import Day, Period, parse_date, previous_working_day
-from stockroute.operators.details import join_details, pin_if_costly
+from stockroute.operators.details import join_details
+from stockroute.plans.line_listing import described_lines
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
@@ -102,24 +103,6 @@ def reload_confirmed_order_lines(spark: SparkSession, source: Source, output: st
     return CONFIRMED_ORDER_LINES.table(spark, output).append_by_day(confirmed_order_lines(Erp.open(spark, source)))
 
 
-def described_lines(
-    erp: Erp, orders: DataFrame, products: DataFrame | None, *roles: str, keep_empty: bool = True
-) -> DataFrame:
-    """The lines of ``orders`` with their order, their agent, their row of ``products`` and the partners in ``roles``.
-
-    Whichever of those is unknown gives nulls, and so does the line of an order that has none.
-    """
-    orders = pin_if_costly(orders.drop("payments"))
-    lines, nearby = join_details(orders, erp.lines, "order_id", keep_empty), erp.around(orders)
-    if products is not None:
-        lines = lines.join(products.withColumn("known_product", F.col("product_id")), "product_id", "left")
-    lines = lines.join(nearby.agents.withColumn("known_agent", F.col("agent_id")), "agent_id", "left")
-    for role in roles:
-        # An agent's mentor is named by the agent's record rather than by the order.
-        lines = lines.join((erp if role == "mentor" else nearby).partners(role), f"{role}_id", "left")
-    return lines
-
-
 def _taken_before(erp: Erp, day: date) -> DataFrame:
     return erp.orders.where((F.col("date_order") == previous_working_day(day)) & ~F.col("state").isin(*NOT_LIVE))
 

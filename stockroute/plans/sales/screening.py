@@ -16,7 +16,7 @@ from stockroute.functions.profiles import per_profile
 from stockroute.functions.workdays import Day, Period, midnight, parse_date, previous_working_day
 from stockroute.operators.frames import stack
 from stockroute.operators.groups import join_groups, oversized_groups
-from stockroute.plans.sales.order_lines import described_lines
+from stockroute.plans.line_listing import described_lines
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 from stockroute.storage import output_root, pin

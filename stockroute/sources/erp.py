@@ -121,7 +121,10 @@ class Erp:
 
     @property
     def agents(self) -> DataFrame:
-        """Every partner in the role of an order's agent, whether flagged ``is_agent`` or not."""
+        """Every partner in the role of an order's agent, whether flagged ``is_agent`` or not.
+
+        ``mentor_id`` is the sales associate who looks after the agent, as opposed to the one named on an order.
+        """
         return self._view(
             "res_partner", id="agent_id", name="agent_name", phone="agent_phone", sale_associate_id="mentor_id"
         )

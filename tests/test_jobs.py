@@ -28,8 +28,9 @@ def test_load_sheets_go_by_the_depots_clock():
 
 
 def test_the_command_line_passes_options_and_stores_plain_results(spark, messy, tmp_path, capsys):
-    main(["backlog_alert", "--source", messy, "--output", str(tmp_path), "--set", "threshold=0"])
-    assert capsys.readouterr().out == "backlog_alert: 1 rows\n"
+    main(["backlog_alert", "--source", messy, "--output", str(tmp_path), "--set", "threshold=0", "--show", "5"])
+    printed = capsys.readouterr().out
+    assert "waiting to be invoiced" in printed and printed.endswith("\nbacklog_alert: 1 rows\n")
     assert values(read_table(spark, f"{tmp_path}/backlog_alert"), "threshold", "alert") == [(0, True)]
 
 
