@@ -190,6 +190,8 @@ def _write_shard(uri: str, encoder: Broadcast, batches: Iterator[pa.RecordBatch]
                 facts = {"n_tokens": counts, "file": pa.repeat(name, len(docs))}
                 yield pa.record_batch({"key": docs["key"], "copy": docs["copy"], **places, **facts})
                 offset += len(ids)
+    # Arrow would hold on to the buffers for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def _index_writer(uri: str) -> Callable[[pa.Table], pa.Table]:

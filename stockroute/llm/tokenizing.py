@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MEMORY_BYTES = 64 * 2**20
-TEXTS_PER_CALL = 256
+WORDS_PER_CALL = 256
+SEPARATOR = "~"
 
 
 class Encoder:
@@ -38,7 +39,7 @@ class Encoder:
             ids = self._recall(coded.dictionary).take(coded.indices)
             ends = ids.offsets.to_numpy()[words.offsets.to_numpy()]
         else:
-            ids = self._tokenize(texts)
+            ids = pa.array(map(self._tokenize, texts.to_pylist()), self._lists)
             ends = ids.offsets.to_numpy()
         return np.insert(ids.flatten().to_numpy(), ends[1:], self.end_id), np.diff(ends).astype(np.int64) + 1
 
@@ -52,23 +53,28 @@ class Encoder:
         unknown = places < 0
         new = words.filter(unknown)
         places[unknown] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        calls = (new.slice(start, WORDS_PER_CALL).to_pylist() for start in range(0, len(new), WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize_words, calls)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], self._lists)
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
+    def _tokenize_words(self, words: list[str]) -> pa.Array:
+        """Encode the words as one text, which is quicker, unless the separator's id would then be ambiguous."""
+        ids, separator = np.array(self._tokenize(f" {SEPARATOR} ".join(words)), self.id_type), self._tokenize(SEPARATOR)
+        gaps = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(gaps) != len(words) - 1:
+            return pa.array(map(self._tokenize, words), self._lists)
+        ends = np.append(gaps, len(ids)) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), np.delete(ids, gaps))
+
+    def _tokenize(self, text: str) -> list[int]:
         if self._tokenizer is None:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        parts = [pa.array([], self._lists)]
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts.slice(start, TEXTS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._lists))
-        return pa.concat_arrays(parts)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
