@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroute.storage import pin
+from stockroute.storage import pin, repin
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), _leader(seed=len(steps)).alias("leader"))
         labels = pin(ends.groupBy("node").agg(F.min("leader")["node"].alias("label")))
         steps.append(labels)
-        links = pin(_simple(relabel(relabel(links, "a", labels), "b", labels)))
+        links = repin(links, _simple(relabel(relabel(links, "a", labels), "b", labels)))
 
     labels = steps.pop() if steps else links.toDF("node", "label")
     for earlier in reversed(steps):

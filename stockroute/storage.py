@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``pin`` has made in this process. No other is ever removed from shared storage.
+_folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[Location] | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out, in which case it gets a temporary folder.
+    Only a single-machine session may leave the setting out, and gets a temporary folder until its process ends.
     """
     if configured := spark.conf.get(CHECKPOINT_SETTING, None):
         return configured.rstrip("/")
@@ -25,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockroute-"))
+        temporary = tempfile.mkdtemp(prefix="stockroute-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -48,7 +58,37 @@ def pin(rows: DataFrame) -> DataFrame:
     A written table has a true size for Spark to choose joins by. ``checkpoint()`` would keep the old plan's estimate,
     which in a loop of joins grows until merely multiplying it takes minutes.
     """
-    return store(rows, f"{shared_folder(rows.sparkSession)}/stockroute-scratch/{uuid.uuid4().hex}")
+    folder = Location(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/stockroute-scratch/{uuid.uuid4().hex}")
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
+    pinned = store(rows, folder.path)
+    _folder_of[pinned] = folder
+    return pinned
+
+
+def repin(pinned: DataFrame, successor: DataFrame) -> DataFrame:
+    """Pin the next state of a loop, and remove the last one if it came straight from ``pin``."""
+    stored = pin(successor)
+    if folder := _folder_of.pop(pinned, None):
+        _remove_scratch(folder)
+    return stored
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove at the end of a block all that was pinned in it. Nothing that depends on that may be used afterwards."""
+    made: list[Location] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            _remove_scratch(folder)
+
+
+def _remove_scratch(folder: Location) -> None:
+    folder._files.delete(folder._path, True)
 
 
 @contextmanager
@@ -88,6 +128,11 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def stamp(self) -> list[int]:
+        """The size and modification time of this file, by which a change can be noticed."""
+        status = self._files.getFileStatus(self._path)
+        return [status.getLen(), status.getModificationTime()]
+
     def entry_count(self) -> int:
         """The number of entries in this folder, leaving out the hidden ones that Spark does not read."""
         return len(self._files.globStatus((self / "[!_.]*")._path))
