@@ -18,7 +18,7 @@ from stockroute.plans.logistics.returns import DELIVERY_RETURNS
 from stockroute.plans.purchasing.receipts import PURCHASE_VS_INBOUND
 from stockroute.plans.purchasing.requisitions import REQUISITION_VS_PURCHASE
 from stockroute.plans.sales.order_lines import CONFIRMED_ORDER_LINES
-from stockroute.sinks.snapshots import PARTITION
+from stockroute.sinks.snapshots import REPORT_DAY
 from stockroute.sources.database import Database
 from stockroute.sources.erp import Erp, Source
 from stockroute.storage import output_root
@@ -35,7 +35,7 @@ SNAPSHOTS = {
 }
 
 
-def _known(snapshots: Names) -> list[str]:
+def known_snapshots(snapshots: Names) -> list[str]:
     names = name_list(snapshots)
     if unknown := [name for name in names if name not in SNAPSHOTS]:
         raise ValueError(f"Unknown snapshot {unknown[0]!r}; choose from {', '.join(SNAPSHOTS)}")
@@ -54,20 +54,20 @@ def backfill_snapshots(
 
     Each snapshot takes one pass over the source as it is now. After a stop, run the same range again.
     """
-    names, period = _known(snapshots), Period.between(start, end)
+    names, period = known_snapshots(snapshots), Period.between(start, end)
     erp, root = Erp.open(spark, source), output_root(spark, output)
-    calendar = spark.range(1).select(F.explode(period.dates()).alias(PARTITION))
+    calendar = spark.range(1).select(F.explode(period.dates()).alias(REPORT_DAY))
 
     def fill(name: str) -> DataFrame:
         snapshot, measure = SNAPSHOTS[name]
         stored = snapshot.backfill(spark, erp, period, root).select(
-            PARTITION, F.lit(True).alias("stored"), F.col(measure).cast("decimal(28,3)").alias("measure")
+            REPORT_DAY, F.lit(True).alias("stored"), F.col(measure).cast("decimal(28,3)").alias("measure")
         )
         return stack([stored, calendar]).withColumn("snapshot", F.lit(name))
 
     return (
         stack(side_by_side(spark, fill, names))
-        .groupBy("snapshot", PARTITION)
+        .groupBy("snapshot", REPORT_DAY)
         .agg(F.count("stored").alias("stored_rows"), total("measure").cast("double").alias("measure_total"))
     )
 
@@ -81,12 +81,12 @@ def copy_snapshots_to_database(
     database: str = "reporting",
 ) -> DataFrame:
     """Add a period's stored snapshot rows to tables of the same names in a database, and count those that were new."""
-    names, period = _known(snapshots), Period.between(start, end)
+    names, period = known_snapshots(snapshots), Period.between(start, end)
     target = Database.from_settings(spark, database)
     counts = []
     for name in names:
         snapshot, _ = SNAPSHOTS[name]
-        same_days = period.has_date(PARTITION) if PARTITION in snapshot.key else None
+        same_days = period.has_date(REPORT_DAY) if REPORT_DAY in snapshot.key else None
         rows = snapshot.table(spark, output).read(period)
         counts.append((name, target.append_new(rows, snapshot.name, snapshot.key, same_days)))
     return spark.createDataFrame(counts, "snapshot string, inserted bigint")

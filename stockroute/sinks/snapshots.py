@@ -1,9 +1,12 @@
-"""Append-only snapshot tables: Parquet partitioned by ``date_report``, in which a key is stored once and for good."""
+"""Append-only snapshot tables, in which a key is stored once and for good.
+
+Each load writes its new rows, in order of ``date_report``, to a Parquet folder of its own. It is published by one small
+file that lists all completed loads with their days, so readers see the whole of a load or none of it.
+"""
 
 from __future__ import annotations
 
 import logging
-import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,14 +17,14 @@ from pyspark.sql.types import StructType
 from stockroute.functions.amounts import total
 from stockroute.functions.workdays import Period
 from stockroute.operators.details import is_large, narrowed
-from stockroute.operators.frames import conform, empty, input_bytes, spread, stack
+from stockroute.operators.frames import conform, empty, stack
 from stockroute.operators.groups import COPIES, join_groups, smallest_per_key
-from stockroute.storage import Location, pin
+from stockroute.sinks.versions import Version, Versions
+from stockroute.storage import pin, scratch
 
 log = logging.getLogger(__name__)
 
-PARTITION = "date_report"
-SMALL_LOAD_BYTES = 64 * 2**20
+REPORT_DAY = "date_report"
 
 
 class LoadCounts(NamedTuple):
@@ -31,6 +34,13 @@ class LoadCounts(NamedTuple):
     duplicates: int
 
 
+class StagedLoad(NamedTuple):
+    """A load whose rows are in storage, but that no reader sees yet."""
+
+    version: Version
+    counts: LoadCounts
+
+
 class SnapshotTable:
     """A snapshot table, whose key starts with an id, with one writer at a time.
 
@@ -43,43 +53,51 @@ class SnapshotTable:
         self.schema = schema
         self.key = list(key)
 
-    def exists(self) -> bool:
-        return Location(self.spark, self.path).exists()
-
     def read(self, period: Period | None = None) -> DataFrame:
-        """The stored rows, of ``period`` if one is given. A table that was never loaded is empty."""
-        if not self.exists():
-            return empty(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return rows if period is None else rows.where(period.has_date(PARTITION))
+        """The published rows, of ``period`` if one is given. A table that was never loaded is empty."""
+        folders = [
+            f"{self.path}/{name}"
+            for name, (first, last) in self._loads().items()
+            if period is None or (first < str(period.end) and last >= str(period.start))
+        ]
+        rows = self.spark.read.schema(self.schema).parquet(*folders) if folders else empty(self.spark, self.schema)
+        return rows if period is None else rows.where(period.has_date(REPORT_DAY))
 
     def append(self, candidates: DataFrame, period: Period | None = None) -> LoadCounts:
-        """Store the smallest candidate of every key that is not stored yet.
+        """Store and publish the smallest candidate of every key that is not stored yet.
 
         Passing the ``period`` that all candidates lie in spares reading the keys of other days.
         """
-        marked = self._mark_new(candidates, period)
-        if period is None or period.days > 1:
-            marked = _gathered_by_day(marked)
-        # Counted in the writing stage itself, where a retried task is not counted twice.
-        observed = Observation()
-        self._write_new(marked.observe(observed, *_count_columns()))
-        counts = LoadCounts(**observed.get)
-        log.info("%s: %d rows inserted, %d duplicates", self.path, *counts)
-        return counts
+        return self.publish(self.stage(candidates, period))
+
+    def stage(self, candidates: DataFrame, period: Period | None = None) -> StagedLoad:
+        """The first half of ``append``. A staged load that is never published counts for nothing."""
+        with scratch():
+            return self._write_new(self._mark_new(candidates, period), period)
+
+    def publish(self, load: StagedLoad) -> LoadCounts:
+        """The second half of ``append``, for the load that was staged last."""
+        Versions(self.spark, self.path).finish(load.version)
+        log.info("%s: %d rows inserted, %d duplicates", self.path, *load.counts)
+        return load.counts
 
     def append_by_day(self, candidates: DataFrame, period: Period | None = None) -> DataFrame:
         """Like ``append``, but return ``inserted`` and ``duplicates`` for each ``date_report``."""
         marked = pin(self._mark_new(candidates, period))
-        self._write_new(_gathered_by_day(marked))
-        return marked.groupBy(PARTITION).agg(*_count_columns())
+        self.publish(self._write_new(marked, period))
+        return marked.groupBy(REPORT_DAY).agg(*_count_columns())
+
+    def _loads(self) -> dict[str, list[str]]:
+        """The folders of the published loads that added rows, each with its first and last day."""
+        newest = next(Versions(self.spark, self.path).finished(), None)
+        return newest.notes["loads"] if newest else {}
 
     def _mark_new(self, candidates: DataFrame, period: Period | None) -> DataFrame:
         copies = [COPIES] if COPIES in candidates.columns else []
         chosen = smallest_per_key(conform(candidates, self.schema, *copies), self.key)
-        if not self.exists():
+        if not self._loads():
             return chosen.withColumn("is_new", F.lit(True))
-        days = period if PARTITION in self.key else None
+        days = period if REPORT_DAY in self.key else None
         stored = self.read(days).select(*self.key, F.lit(True).alias("stored"))
         if days is None and is_large(stored):
             # The key may be stored on any day, so the history is pruned by id instead.
@@ -87,24 +105,19 @@ class SnapshotTable:
             stored = stack([narrowed(stored, chosen, first), stored.where(F.isnull(first))])
         return join_groups(chosen, stored, self.key, "left").withColumn("is_new", F.isnull("stored"))
 
-    def _write_new(self, marked: DataFrame) -> None:
-        (
-            marked.where("is_new")
-            .select(*self.schema.names)
-            .write.mode("append")
-            # Under the default attempt id, Hadoop would also commit the task output that a killed load left behind.
-            .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
-
-
-def _gathered_by_day(rows: DataFrame) -> DataFrame:
-    """Bring each day's rows together, so that not every task writes a file for every day.
-
-    A large load is rebalanced, which cuts a busy day into pieces. A small one is mostly spent opening files.
-    """
-    return spread(rows, PARTITION) if input_bytes(rows) < SMALL_LOAD_BYTES else rows.hint("rebalance", PARTITION)
+    def _write_new(self, marked: DataFrame, period: Period | None) -> StagedLoad:
+        if period is None or period.days > 1:
+            # Rebalancing cuts a busy day into pieces, and the order lets a reader skip the row groups of other days.
+            marked = marked.hint("rebalance", REPORT_DAY).sortWithinPartitions(REPORT_DAY, self.key[0])
+        new_day = F.when(F.col("is_new"), F.col(REPORT_DAY))
+        # Counted in the writing stage itself, where a retried task is not counted twice.
+        seen, version = Observation(), Versions(self.spark, self.path).begin()
+        marked = marked.observe(seen, *_count_columns(), F.min(new_day).alias("first"), F.max(new_day).alias("last"))
+        marked.where("is_new").select(*self.schema.names).write.parquet(version.path)
+        facts = seen.get
+        added = {version.name: [str(facts["first"]), str(facts["last"])]} if facts["inserted"] else {}
+        version.notes.update(loads=self._loads() | added, inserted=facts["inserted"], duplicates=facts["duplicates"])
+        return StagedLoad(version, LoadCounts(facts["inserted"], facts["duplicates"]))
 
 
 def _count_columns() -> list[Column]:

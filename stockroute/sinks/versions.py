@@ -57,16 +57,22 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path} yet")
         return version
 
+    def begin(self) -> Version:
+        """A new version to fill, which no reader sees until it is finished."""
+        self._last_number = (self._last_number or max((int(name[1:]) for name in self._names()), default=0)) + 1
+        name = f"v{self._last_number:08d}"
+        return Version(name, f"{self.folder.path}/{name}")
+
+    def finish(self, version: Version) -> None:
+        (self.folder / f"{version.name}/{NOTES}").create(json.dumps(version.notes, indent=2))
+        (self.folder / f"{version.name}/{FINISHED}").create()
+
     @contextmanager
     def write(self) -> Iterator[Version]:
         """Give out a new version to fill. It becomes current if the block ends without an error."""
-        self._last_number = (self._last_number or max((int(name[1:]) for name in self._names()), default=0)) + 1
-        name = f"v{self._last_number:08d}"
-        folder = self.folder / name
-        version = Version(name, folder.path)
+        version = self.begin()
         yield version
-        (folder / NOTES).create(json.dumps(version.notes, indent=2))
-        (folder / FINISHED).create()
+        self.finish(version)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

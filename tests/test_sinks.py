@@ -1,4 +1,3 @@
-import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -12,7 +11,7 @@ from stockroute.sinks.batch_tables import BatchLog, KeyedTable
 from stockroute.sinks.csv_reports import Report, read_report
 from stockroute.sinks.snapshots import SnapshotTable
 from stockroute.sources.schemas import DATE, ID, TEXT, record
-from stockroute.storage import pin, shared_folder
+from stockroute.storage import Location, pin, repin, scratch, shared_folder
 from tests.support import csv_column, csv_files, frame, values
 
 FRIDAY, SATURDAY = date(2024, 1, 19), date(2024, 1, 20)
@@ -80,11 +79,12 @@ def test_a_key_without_the_date_is_looked_for_on_all_days(spark, tmp_path, monke
     assert table.append(redated, Period.of_day(SATURDAY)) == (1, 2)
 
 
-def test_what_a_killed_load_left_behind_is_not_stored_twice(spark, snapshot, tmp_path):
+def test_what_a_killed_load_left_behind_is_neither_seen_nor_stored_twice(spark, snapshot):
     rows = frame(spark, SNAPSHOT, [(1, "a", FRIDAY), (2, "b", FRIDAY)])
     snapshot.append(rows.where("key = 1"))
-    rows.where("key = 2").write.partitionBy("date_report").parquet(f"{tmp_path}/task")
-    shutil.copytree(tmp_path / "task", tmp_path / "snapshot" / "_temporary" / "0" / "task_1_0001_m_000000")
+    abandoned = snapshot.stage(rows)
+    assert values(spark.read.parquet(abandoned.version.path), "key") == [2]
+    assert values(snapshot.read(), "key") == [1]
     assert snapshot.append(rows) == (1, 1)
     assert values(snapshot.read(), "key") == [1, 2]
 
@@ -122,6 +122,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_only_scratch_that_was_pinned_in_a_block_or_a_loop_is_removed(spark, tmp_path):
+    def is_stored(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, earlier = spark.read.parquet(f"{tmp_path}/given"), pin(spark.range(3))
+    with scratch():
+        first = repin(given, given)
+        second = repin(first, first)
+        assert not is_stored(first) and second.count() == 3
+    assert is_stored(given) and is_stored(earlier) and not is_stored(second)
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
