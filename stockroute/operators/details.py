@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ LARGE_TABLE_BYTES = 10 * 2**20
 # At eight bytes each, this many ids are still cheap to send to every executor.
 MAX_BROADCAST_IDS = 2_000_000
 
+# A prepared extract gives each order line its order's day; in any other the column is null. A null would keep its row
+# group from ever being skipped, so a stand-in marks the rows that have no day.
+ORDER_DAY = "order_day"
+NO_DAY = date(1900, 1, 1)
+
 
 def is_large(rows: DataFrame) -> bool:
     return input_bytes(rows) >= LARGE_TABLE_BYTES
@@ -22,13 +29,17 @@ def is_large(rows: DataFrame) -> bool:
 def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     """Thin out a large table before it is shuffled, keeping at least the rows whose integer ``key`` a header has.
 
-    Ids are handed out in time order, so the span of the headers' ids lets the scan skip most files and row groups. If
-    the headers have been counted as few, their ids are also broadcast to drop the other rows within that span.
+    The span of the headers' ids lets the scan skip files and row groups, and so do the headers' days where the details
+    are order lines. If the headers have been counted as few, their ids are also broadcast to drop the other rows.
     """
     if not is_large(details):
         return details
-    count, lowest, highest = headers.agg(F.count(key), F.min(key), F.max(key)).first()
+    by_day = key == "order_id" and ORDER_DAY in details.columns and "date_order" in headers.columns
+    day = F.coalesce("date_order", F.lit(NO_DAY)) if by_day else F.lit(NO_DAY)
+    count, lowest, highest, days = headers.agg(F.count(key), F.min(key), F.max(key), F.collect_set(day)).first()
     in_span = details.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if by_day:
+        in_span = in_span.where(F.col(ORDER_DAY).isNull() | F.col(ORDER_DAY).isin(days))
     if count > MAX_BROADCAST_IDS:
         return in_span
     return in_span.join(F.broadcast(headers.select(key).dropna()), key, "left_semi")

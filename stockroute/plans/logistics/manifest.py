@@ -32,15 +32,15 @@ def _next_day_orders(erp: Erp, period: Period) -> DataFrame:
 
 
 def _invoice_lines_of(erp: Erp, orders: DataFrame) -> DataFrame:
-    lines = join_details(orders.select("order_id"), erp.lines.select("order_id", "line_id"), "order_id")
-    return join_details(pin_if_costly(lines), erp.invoice_lines, "line_id")
+    lines = join_details(orders, erp.lines, "order_id").select("order_id", "line_id")
+    return join_details(pin_if_costly(lines), erp.invoice_lines_by_order_line, "line_id")
 
 
 def _invoices_of(erp: Erp, orders: DataFrame, link: str) -> DataFrame:
     if link == "line":
         pairs = _invoice_lines_of(erp, orders)
     elif link == "header":
-        links = erp.invoice_lines.select("line_id", "invoice_line_id").toDF("order_id", "invoice_id")
+        links = erp.invoice_lines_by_order_line.select("line_id", "invoice_line_id").toDF("order_id", "invoice_id")
         pairs = join_details(orders, links, "order_id")
     else:
         raise ValueError(f"link must be 'line' or 'header', got {link!r}")

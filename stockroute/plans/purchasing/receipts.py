@@ -26,7 +26,7 @@ def planned_receipts(erp: Erp, period: Period, location: int) -> DataFrame:
         .select(F.col("order_id").alias("purchase_id"), day_of("date_planned").alias("date_report"))
         .distinct()
     )
-    arrivals = erp.done_moves.where(enters(location) & F.col("product_id").isNotNull())
+    arrivals = erp.moves_by_purchase.where(enters(location) & F.col("product_id").isNotNull())
     return (
         join_details(due, arrivals, "purchase_id")
         .groupBy("product_id", "date_report")

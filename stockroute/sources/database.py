@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from stockroute.operators.frames import conform, empty
 from stockroute.operators.groups import join_groups
 from stockroute.sources.schemas import ID, SchemaError
-from stockroute.storage import pin
+from stockroute.storage import pin, scratch
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,7 @@ SETTINGS_PREFIX = "spark.stockroute.database"
 ROWS_PER_TASK = 2_000_000
 HISTOGRAM_BINS = 256
 STAGING_ATTEMPTS = 3
+ALL_ROWS = "1 = 1"
 
 # Timestamps are read as clock readings, and rows are streamed rather than fetched all at once.
 DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
@@ -49,21 +50,29 @@ class Database:
     def columns(self, table: str) -> list[str]:
         return [name.lower() for name in self._relation(_checked(table)).columns]
 
-    def count(self, table: str) -> int:
-        return self._query(f"SELECT COUNT(*) AS n FROM {_checked(table)}")[0][0]
+    def count(self, table: str, where: str = ALL_ROWS) -> int:
+        return self._query(f"SELECT COUNT(*) AS n FROM {_checked(table)} WHERE {where}")[0][0]
 
-    def read(self, table: str, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
-        """The declared columns of a whole table, divided among tasks by the first integer column.
+    def present_rows(self, table: str, schema: StructType) -> str:
+        """A condition that the table's rows meet now, and that those inserted later, under higher ids, do not."""
+        if "id" not in schema.names:
+            return ALL_ROWS
+        [(ceiling,)] = self._query(f'SELECT MAX("id") AS top_id FROM {_checked(table)}')
+        return '"id" IS NULL' if ceiling is None else f'("id" <= {ceiling} OR "id" IS NULL)'
 
-        An ``optional`` column that the table lacks is null. The tasks do not share a transaction, so read from a
-        replica or at a quiet hour.
+    def read(self, table: str, schema: StructType, optional: Sequence[str] = (), where: str = ALL_ROWS) -> DataFrame:
+        """The declared columns of the rows that meet ``where``, divided among tasks by the first integer column.
+
+        An ``optional`` column that the table lacks is null. The tasks do not share a transaction, so each row is as
+        its task finds it.
         """
         present = self.columns(table)
         missing = [name for name in schema.names if name not in present]
         if required := [name for name in missing if name not in optional]:
             raise SchemaError(f"{table} lacks {', '.join(required)}")
         divider = next((field.name for field in schema if field.dataType == ID), None)
-        rows = self._relation(table, self.ranges(table, divider) if divider else None)
+        ranges = self.ranges(table, divider) if divider else [ALL_ROWS]
+        rows = self._relation(table, [f"({part}) AND {where}" for part in ranges])
         return conform(rows.withColumns(dict.fromkeys(missing, F.lit(None))), schema)
 
     def ranges(self, table: str, column: str) -> list[str]:
@@ -79,7 +88,7 @@ class Database:
                 filled = 0
             filled += rows
         if not cuts:
-            return ["1 = 1"]
+            return [ALL_ROWS]
         inner = [f"{quoted} >= {low} AND {quoted} < {high}" for low, high in pairwise(cuts)]
         return [f"{quoted} < {cuts[0]} OR {quoted} IS NULL", *inner, f"{quoted} >= {cuts[-1]}"]
 
@@ -106,26 +115,48 @@ class Database:
         """
         self.write(empty(self.spark, rows.schema), table)
         stored = self.read(table, rows.schema).where(F.lit(True) if among is None else among)
-        new = pin(join_groups(rows, stored.select(*key), key, "left_anti"))
-        count = new.count()
-        if count:
-            self._insert_once(new, count, table)
+        with scratch():
+            count = self._insert_once(pin(join_groups(rows, stored.select(*key), key, "left_anti")), table)
         log.info("%s: %d rows inserted", table, count)
         return count
 
-    def _insert_once(self, rows: DataFrame, count: int, table: str) -> None:
-        """Go through a scratch table, because a task that is lost just after committing writes its rows again."""
-        columns = ", ".join(f'"{_checked(name)}"' for name in rows.columns)
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Exchange all rows of a result table for ``rows`` in one transaction, creating the table if need be."""
+        self.write(empty(self.spark, rows.schema), table)
+        with scratch():
+            self._insert_once(pin(rows), table, f"DELETE FROM {table}")
+
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def _insert_once(self, rows: DataFrame, table: str, *beforehand: str) -> int:
+        """Go through a staging table, because a task that is lost just after committing writes its rows again."""
+        count, columns = rows.count(), ", ".join(f'"{_checked(name)}"' for name in rows.columns)
         for _ in range(STAGING_ATTEMPTS):
-            scratch = f"stockroute_{uuid.uuid4().hex}"
-            self.write(empty(self.spark, rows.schema), scratch)
+            staging = f"stockroute_{uuid.uuid4().hex}"
+            self.write(empty(self.spark, rows.schema), staging)
             try:
-                self.write(rows, scratch)
-                if self.count(scratch) == count:
-                    self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {scratch}")
-                    return
+                self.write(rows, staging)
+                if self.count(staging) == count:
+                    self.execute(*beforehand, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                    return count
             finally:
-                self._execute(f"DROP TABLE {scratch}")
+                self.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"Could not stage exactly {count} rows for {table}; nothing was inserted")
 
     def _relation(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
@@ -135,17 +166,6 @@ class Database:
         """The sorted rows of a query that the database reduces to a few hundred at most."""
         return sorted(map(tuple, self._relation(f"({sql}) answer").collect()))
 
-    def _execute(self, sql: str) -> None:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().executeUpdate(sql)
-        finally:
-            connection.close()
-
 
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", name, re.ASCII):

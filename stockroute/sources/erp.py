@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,10 +15,30 @@ from stockroute.codes import CONFIRMED, POSTED
 from stockroute.functions.profiles import first_profile, is_routed
 from stockroute.functions.text import referenced_id
 from stockroute.functions.workdays import day_index
-from stockroute.operators.details import narrowed
+from stockroute.operators.details import ORDER_DAY, narrowed
+from stockroute.sinks.versions import Versions
 from stockroute.sources.database import Database
 from stockroute.sources.normalised import ERP_TABLES, OPTIONAL_COLUMNS, NormalisedErp
-from stockroute.sources.schemas import DATE, INDEXED_TIMES, TABLES, record, require_columns
+from stockroute.sources.schemas import (
+    DATE,
+    INDEXED_TIMES,
+    INVOICE_LINKS,
+    OPTIONAL_TABLES,
+    PICKING_LINKS,
+    TABLES,
+    SchemaError,
+    record,
+    require_columns,
+)
+from stockroute.storage import Location
+
+DECLARED = TABLES | OPTIONAL_TABLES
+
+# The table and columns that stand in for a link table in an extract that lacks it.
+SINGLE_LINKS = {
+    INVOICE_LINKS: ("account_invoice_line", "sale_line_id", "id"),
+    PICKING_LINKS: ("stock_move", "purchase_id", "picking_id"),
+}
 
 
 class Erp:
@@ -25,6 +47,8 @@ class Erp:
     ``table`` gives a table as it is stored. The properties rename ``id`` and ``name`` to ``order_id``,
     ``product_name`` and so on, so that joins can go by column name. None of them carries a broadcast hint: Spark
     broadcasts a side once it has measured it as small, and shuffles it otherwise.
+
+    Opening a table that lacks a declared column raises ``SchemaError``, where a plain read would fill it with nulls.
     """
 
     def __init__(
@@ -32,27 +56,41 @@ class Erp:
         spark: SparkSession,
         read: Callable[[str], DataFrame],
         stored_schema: Callable[[str], StructType] | None = None,
+        has_optional: Callable[[str], bool] = lambda name: False,
     ):
         self.spark = spark
+        self.has_optional = has_optional
         self._read = read
-        self._stored_schema = stored_schema or (lambda name: read(name).schema)
+        self._stored_schema = stored_schema or (lambda name: self._unchecked(name).schema)
         self._tables: dict[str, DataFrame] = {}
+        self._present: dict[str, list[str]] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str | os.PathLike) -> Erp:
-        """An extract with one ``<table>.parquet`` file or folder per table."""
+        """An extract with one ``<table>.parquet`` file or folder per table, or the newest of a folder of versions."""
+        extract = current_extract(spark, folder)
 
         def read(name: str) -> DataFrame:
             indexes = record(**dict.fromkeys(_day_indexes(name), DATE))
-            return spark.read.schema(StructType([*TABLES[name], *indexes])).parquet(table_path(folder, name))
+            return spark.read.schema(StructType([*DECLARED[name], *indexes])).parquet(table_path(extract, name))
+
+        def stored_schema(name: str) -> StructType:
+            stored = Location(spark, table_path(extract, name))
+            return _parquet_schema(spark, stored.path, *stored.stamp()) or DECLARED[name]
 
-        return cls(spark, read, lambda name: spark.read.parquet(table_path(folder, name)).schema)
+        return cls(spark, read, stored_schema, lambda name: Location(spark, table_path(extract, name)).exists())
+
+    @classmethod
+    def from_normalised(cls, spark: SparkSession, read: Callable[[str], DataFrame]) -> Erp:
+        """The ERP's own tables, which ``read`` gives by name."""
+        return cls(spark, NormalisedErp(read).table, has_optional=lambda name: name in SINGLE_LINKS)
 
     @classmethod
     def from_jdbc(cls, database: Database) -> Erp:
         """The ERP's own database, read afresh by every job. For more than the odd report, extract it first."""
-        tables = NormalisedErp(lambda name: database.read(name, ERP_TABLES[name], OPTIONAL_COLUMNS.get(name, ())))
-        return cls(database.spark, tables.table)
+        return cls.from_normalised(
+            database.spark, lambda name: database.read(name, ERP_TABLES[name], OPTIONAL_COLUMNS.get(name, ()))
+        )
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Erp:
@@ -66,7 +104,12 @@ class Erp:
 
     def replacing(self, **tables: DataFrame) -> Erp:
         """The same data with some tables swapped, for instance for one batch of a stream."""
-        return Erp(self.spark, lambda name: tables[name] if name in tables else self._stored(name))
+        return Erp(
+            self.spark,
+            lambda name: tables[name] if name in tables else self._unchecked(name),
+            lambda name: tables[name].schema if name in tables else self._stored_schema(name),
+            lambda name: name in tables or self.has_optional(name),
+        )
 
     def around(self, orders: DataFrame) -> Erp:
         """The same data, except that partners who have no part in ``orders`` may be missing and so cost no join."""
@@ -74,17 +117,30 @@ class Erp:
         involved = orders.select(F.explode(F.array_distinct(roles)).alias("id"))
         return self.replacing(res_partner=narrowed(self._stored("res_partner"), involved, "id"))
 
-    def table(self, name: str) -> DataFrame:
-        stored = self._stored(name)
-        return stored.select(*[column for column in stored.columns if column in TABLES[name].names])
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """A table's declared columns, or just ``columns``, in which case the others need not exist."""
+        return self._stored(name, *columns).select(*columns or DECLARED[name].names)
 
-    def check_schema(self, name: str) -> None:
-        """Raise if the stored table lacks a declared column, which a plain read would fill with nulls."""
-        require_columns(name, self._stored_schema(name), TABLES[name])
+    def links(self, name: str) -> DataFrame:
+        """The distinct pairs of a many-to-many link table."""
+        pairs = self.table(name) if self.has_optional(name) else self.table(*SINGLE_LINKS[name])
+        return pairs.toDF(*DECLARED[name].names).dropna().distinct()
 
-    def _stored(self, name: str) -> DataFrame:
-        if name not in TABLES:
-            raise ValueError(f"Unknown table {name!r}; choose from {', '.join(TABLES)}")
+    def check_schema(self, name: str) -> None:
+        """Raise unless the stored table has every declared column with exactly its declared type."""
+        require_columns(name, self._stored_schema(name), DECLARED[name])
+
+    def _stored(self, name: str, *columns: str) -> DataFrame:
+        rows = self._unchecked(name)
+        if name not in self._present:
+            self._present[name] = self._stored_schema(name).names
+        if missing := [column for column in columns or DECLARED[name].names if column not in self._present[name]]:
+            raise SchemaError(f"{name} lacks {', '.join(missing)}")
+        return rows
+
+    def _unchecked(self, name: str) -> DataFrame:
+        if name not in DECLARED:
+            raise ValueError(f"Unknown table {name!r}; choose from {', '.join(DECLARED)}")
         if name not in self._tables:
             self._tables[name] = self._read(name)
         return self._tables[name]
@@ -168,10 +224,27 @@ class Erp:
     def done_moves(self) -> DataFrame:
         return self._view("stock_move", id="move_id").where(F.col("state") == "done")
 
+    @property
+    def moves_by_purchase(self) -> DataFrame:
+        """Each done move once for every ``purchase_id`` that its shipment serves. Not for adding up stock."""
+        if not self.has_optional(PICKING_LINKS):
+            return self.done_moves
+        links = self.links(PICKING_LINKS).toDF("purchase_id", "picking_id")
+        return self.done_moves.drop("purchase_id").join(links, "picking_id")
+
     @property
     def invoice_lines(self) -> DataFrame:
+        """Each invoice line once. One that bills several order lines has the first of them as its ``line_id``."""
         return self._view("account_invoice_line", id="invoice_line_id", sale_line_id="line_id")
 
+    @property
+    def invoice_lines_by_order_line(self) -> DataFrame:
+        """Each invoice line once for every ``line_id`` that it bills. Not for adding up amounts."""
+        if not self.has_optional(INVOICE_LINKS):
+            return self.invoice_lines
+        links = self.links(INVOICE_LINKS).toDF("line_id", "invoice_line_id")
+        return self.invoice_lines.drop("line_id").join(links, "invoice_line_id")
+
     @property
     def posted_invoice_lines(self) -> DataFrame:
         return self.invoice_lines.where(F.col("invoice_state").isin(*POSTED))
@@ -202,8 +275,30 @@ Source = Erp | str | os.PathLike
 
 
 def _day_indexes(table: str) -> list[str]:
+    if table == "sale_order_line":
+        return [ORDER_DAY]
     return [day_index(timestamp) for timestamp in INDEXED_TIMES.get(table, ())]
 
 
+@lru_cache(maxsize=256)
+def _parquet_schema(spark: SparkSession, path: str, size: int, modified: int) -> StructType | None:
+    """The columns of a table, looked up again whenever its size or time changes; None while it has no file."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
+def current_extract(spark: SparkSession, folder: str | os.PathLike) -> str:
+    """The newest version in a folder that ``prepare_extract`` fills, or else the folder itself."""
+    folder = os.fspath(folder)
+    if Location(spark, table_path(folder, "sale_order")).exists():
+        return folder
+    newest = next(Versions(spark, folder).finished(), None)
+    return newest.path if newest else folder
+
+
 def table_path(folder: str | os.PathLike, table: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{table}.parquet"

@@ -10,9 +10,23 @@ from pyspark.sql import functions as F
 
 from stockroute.codes import PRICELIST_ITEM
 from stockroute.functions.workdays import day_of
-from stockroute.operators.frames import conform, stack
-from stockroute.operators.groups import join_groups
-from stockroute.sources.schemas import DATE, DOUBLE, FACTOR, FLAG, ID, MONEY, QUANTITY, TABLES, TEXT, TIME, record
+from stockroute.operators.frames import conform
+from stockroute.sources.schemas import (
+    DATE,
+    DOUBLE,
+    FACTOR,
+    FLAG,
+    ID,
+    INVOICE_LINKS,
+    MONEY,
+    OPTIONAL_TABLES,
+    PICKING_LINKS,
+    QUANTITY,
+    TABLES,
+    TEXT,
+    TIME,
+    record,
+)
 
 NAMED = record(id=ID, name=TEXT)
 
@@ -36,7 +50,7 @@ ERP_TABLES = {
         islayaway=FLAG,
     ),
     "sale_order_line": TABLES["sale_order_line"],
-    "sale_order_line_invoice_rel": record(order_line_id=ID, invoice_line_id=ID),
+    INVOICE_LINKS: OPTIONAL_TABLES[INVOICE_LINKS],
     "res_partner": record(id=ID, name=TEXT, phone=TEXT, is_agent=FLAG, sale_associate_id=ID),
     "res_users": record(id=ID, partner_id=ID),
     "res_partner_data": record(id=ID, partner_id=ID, route_id=ID, location_id=ID, latitude=DOUBLE, longitude=DOUBLE),
@@ -85,7 +99,7 @@ ERP_TABLES = {
         date_planned=TIME,
     ),
     "purchase_order_line": record(id=ID, order_id=ID, product_id=ID, product_uom=ID, product_qty=QUANTITY),
-    "purchase_order_stock_picking_rel": record(purchase_order_id=ID, stock_picking_id=ID),
+    PICKING_LINKS: OPTIONAL_TABLES[PICKING_LINKS],
     "stock_move": record(
         id=ID,
         product_id=ID,
@@ -134,18 +148,22 @@ ERP_TABLES = {
     "ir_model_fields": NAMED,
 }
 
-# Columns that only some releases of the ERP have. Where one is missing or empty, another stands in for it.
-OPTIONAL_COLUMNS = {"sale_order": ("date_confirm",), "account_invoice_line": ("uom_id", "uos_id")}
-
-# Link tables of which an extract keeps one link per row: the row's id column, and the column of what it is linked to.
-LINKS = {
-    "sale_order_line_invoice_rel": ("invoice_line_id", "order_line_id"),
-    "purchase_order_stock_picking_rel": ("stock_picking_id", "purchase_order_id"),
+# Columns that only some releases of the ERP have. One that is missing is null, unless another stands in for it.
+OPTIONAL_COLUMNS = {
+    "sale_order": ("date_confirm", "write_date"),
+    "account_invoice_line": ("uom_id", "uos_id", "purchase_line_id"),
+    "account_payment": ("payment_date",),
 }
 
+# Each link table's column for the document, and that for the order or line which the document serves.
+LINKS = {INVOICE_LINKS: ("invoice_line_id", "order_line_id"), PICKING_LINKS: ("stock_picking_id", "purchase_order_id")}
+
 
 class NormalisedErp:
-    """Builds extract tables from the ``ERP_TABLES`` that ``read`` gives by name. No lookup drops or repeats a row."""
+    """Builds extract tables from the ``ERP_TABLES`` that ``read`` gives by name. No lookup drops or repeats a row.
+
+    The link tables are passed on whole. An invoice line or a move also names the first of its links itself.
+    """
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = cache(read)
@@ -163,22 +181,13 @@ class NormalisedErp:
             "auditlog_log": self._audit_log,
         }
         rows = self._read(name)
+        if name in LINKS:
+            return rows
         return conform(builders[name](rows) if name in builders else rows, TABLES[name])
 
-    def further_links(self) -> DataFrame:
-        """The links that an extract has no room for, because their row is also linked to a lower id."""
-        return stack(
-            join_groups(self._links(table), self._first_links(table), ["id"])
-            .where(F.col("linked_id") != F.col("first_id"))
-            .select(F.lit(table).alias("link_table"), "id", "linked_id")
-            for table in LINKS
-        )
-
-    def _links(self, table: str) -> DataFrame:
-        return self._read(table).select(*LINKS[table]).toDF("id", "linked_id")
-
     def _first_links(self, table: str) -> DataFrame:
-        return self._links(table).groupBy("id").agg(F.min("linked_id").alias("first_id"))
+        document, served = LINKS[table]
+        return self._read(table).groupBy(F.col(document).alias("id")).agg(F.min(served).alias("first_id"))
 
     def _look_up(self, rows: DataFrame, pointer: str, table: str, /, **columns: str) -> DataFrame:
         """Add columns, given as new name and old name, from the row of ``table`` whose id is in ``pointer``."""
@@ -224,14 +233,14 @@ class NormalisedErp:
 
     def _moves(self, rows: DataFrame) -> DataFrame:
         shipments = self._read("stock_picking")
-        shipments = self._look_up(shipments, "id", "purchase_order_stock_picking_rel", purchase_id="first_id")
+        shipments = self._look_up(shipments, "id", PICKING_LINKS, purchase_id="first_id")
         rows = rows.join(shipments.withColumnRenamed("id", "picking_id"), "picking_id", "left")
         return self._with_unit(rows, "product_uom")
 
     def _invoice_lines(self, rows: DataFrame) -> DataFrame:
         names = {name: f"invoice_{name}" for name in ("id", "number", "type", "state")}
         rows = rows.join(self._read("account_invoice").withColumnsRenamed(names), "invoice_id", "left")
-        rows = self._look_up(rows, "id", "sale_order_line_invoice_rel", sale_line_id="first_id")
+        rows = self._look_up(rows, "id", INVOICE_LINKS, sale_line_id="first_id")
         return self._with_unit(rows.withColumn("unit", F.coalesce("uom_id", "uos_id")), "unit")
 
     def _return_lines(self, rows: DataFrame) -> DataFrame:

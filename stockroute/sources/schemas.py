@@ -200,6 +200,18 @@ TABLES = {
     ),
 }
 
+INVOICE_LINKS = "sale_order_line_invoice_rel"
+PICKING_LINKS = "purchase_order_stock_picking_rel"
+
+# Tables that an extract may have as well. Without a link table, a row's own ``sale_line_id`` or ``purchase_id`` is its
+# only link.
+OPTIONAL_TABLES = {
+    INVOICE_LINKS: record(order_line_id=ID, invoice_line_id=ID),
+    PICKING_LINKS: record(purchase_order_id=ID, stock_picking_id=ID),
+    "delivery_region": record(id=ID, name=TEXT, latitude=DOUBLE, longitude=DOUBLE, payload_kg=QUANTITY),
+    "agent_recruitment": record(id=ID, partner_id=ID, date_recruited=DATE, create_date=TIME),
+}
+
 # The timestamps that jobs pick days by, and that therefore have a day index.
 INDEXED_TIMES = {
     "sale_order": ("confirmation_date",),

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockroute.session import build_session
+from stockroute.sources.erp import DECLARED
 from stockroute.sources.schemas import TABLES
 
 
@@ -70,16 +71,16 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple])
 
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file. Columns left out are null, except that ``id`` counts from 1."""
-    if "id" in TABLES[table].names:
+    if "id" in DECLARED[table].names:
         rows = [{"id": number, **row} for number, row in enumerate(rows, start=1)]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(typed_rows(TABLES[table], rows), path)
+    pq.write_table(typed_rows(DECLARED[table], rows), path)
 
 
 def write_extract(folder: Path, **tables: list[dict]) -> str:
     """Write a whole extract, in which the tables that are not given are empty."""
-    assert tables.keys() <= TABLES.keys()
-    for table in TABLES:
+    assert tables.keys() <= DECLARED.keys()
+    for table in TABLES | tables:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 

@@ -16,10 +16,11 @@ from stockroute.plans.upkeep.extract import (
     extract_erp,
     extract_table,
 )
-from stockroute.sinks.versions import Versions, read_table
+from stockroute.plans.upkeep.sync import read_synced, sync_copy, sync_orders
+from stockroute.sinks.versions import Versions
 from stockroute.sources.database import Database
 from stockroute.sources.normalised import ERP_TABLES
-from stockroute.sources.schemas import ID, TABLES, TEXT, SchemaError, record
+from stockroute.sources.schemas import ID, INVOICE_LINKS, TABLES, TEXT, SchemaError, record
 from tests.support import frame, typed_rows, values, write_extract
 
 NOTES = record(id=ID, note=TEXT)
@@ -57,7 +58,7 @@ def test_missing_columns_and_odd_names_are_refused(spark, database):
 
 def test_an_extract_with_too_few_rows_does_not_become_current(spark, database, tmp_path, monkeypatch):
     database.write(frame(spark, NOTES, [(1, "a")]), "notes")
-    monkeypatch.setattr(database, "count", lambda table: 2)
+    monkeypatch.setattr(database, "count", lambda table, where: 2)
     with pytest.raises(IncompleteExtract):
         extract_table(database, "notes", NOTES, str(tmp_path))
     assert not any(Versions(spark, str(tmp_path)).finished())
@@ -87,6 +88,45 @@ def test_the_order_summary_keeps_text_and_times_exact_and_stores_no_key_twice(sp
     assert summary == [("Sale", 1, stamp), ("sale", 1, stamp), ("sale ", 1, stamp), (None, 2, stamp)]
 
 
+def insert(database, table, schema, *rows):
+    database.write(database.spark.createDataFrame(typed_rows(schema, list(rows)), schema).coalesce(1), table)
+
+
+@pytest.mark.parametrize("schema, copied", [(NOTES, 1), (record(line_id=ID, note=TEXT), 2)])
+def test_an_insert_during_the_copy_does_not_fail_it(database, tmp_path, monkeypatch, schema, copied):
+    count, ids = database.count, iter(range(1, 9))
+
+    def insert_then_count(*arguments):
+        insert(database, "notes", schema, {schema.names[0]: next(ids)})
+        return count(*arguments)
+
+    insert(database, "notes", schema, {schema.names[0]: next(ids)})
+    monkeypatch.setattr(database, "count", insert_then_count)
+    assert extract_table(database, "notes", schema, str(tmp_path)).count() == copied
+
+
+def test_the_summary_follows_a_change_of_state(spark, database, tmp_path):
+    insert(database, "sale_order", ORDER_HEADERS, {"id": 1, "state": "draft"}, {"id": 2, "state": "sale"})
+    extract_and_summarise_orders(spark, tmp_path)
+    database.execute("""UPDATE sale_order SET "state" = 'sale'""")
+    assert values(extract_and_summarise_orders(spark, tmp_path), "state", "order_count") == [("sale", 2)]
+
+
+def test_a_stopped_sync_leaves_both_tables_as_they_were(spark, database, tmp_path, monkeypatch):
+    insert(database, "sale_order", ORDER_HEADERS, {"id": 1}, {"id": 2}, {"id": 3})
+    insert(database, "sale_order_line", TABLES["sale_order_line"], {"id": 1, "product_uom_qty": 4})
+    sync_orders(spark, tmp_path)
+    insert(database, "sale_order", ORDER_HEADERS, {"id": 4, "amount_total": 2})
+    database.execute('UPDATE sale_order SET "amount_total" = 5 WHERE "id" = 1', 'DELETE FROM sale_order WHERE "id" = 2')
+
+    count = database.count
+    monkeypatch.setattr(database, "count", lambda table, where: count(table, where) + (table == "sale_order_line"))
+    with pytest.raises(IncompleteExtract):
+        sync_copy(database, f"{tmp_path}/synced_orders")
+    assert values(read_synced(spark, f"{tmp_path}/synced_orders")["sale_order"], "id") == [1, 2, 3]
+    assert values(sync_orders(spark, tmp_path)) == [("sale_order", 1, 1, 1, 3, 7), ("sale_order_line", 0, 0, 0, 1, 4)]
+
+
 def test_snapshots_are_copied_to_the_reporting_database_once(spark, database, messy, tmp_path):
     stored = values(load_stock_history(spark, messy, output=tmp_path, recheck=False))
     for inserted in (len(stored), 0):
@@ -177,14 +217,15 @@ ASSEMBLED = {
 def test_an_extract_is_assembled_from_the_erps_own_tables(spark, database, tmp_path):
     def create(table):
         rows = spark.createDataFrame(typed_rows(ERP_TABLES[table], NORMALISED.get(table, [])), ERP_TABLES[table])
-        database.write(rows.drop("date_confirm", "uom_id").coalesce(1), table)
+        lacking = {"sale_order": ["date_confirm", "write_date"], "account_invoice_line": ["uom_id", "purchase_line_id"]}
+        database.write(rows.drop("payment_date", *lacking.get(table, [])).coalesce(1), table)
 
     for table in ERP_TABLES:
         create(table)
     assert dict(values(extract_erp(spark, tmp_path)))["sale_order"] == 2
-    assert values(read_table(spark, f"{tmp_path}/further_links")) == [("sale_order_line_invoice_rel", 4, 9)]
 
-    found = Erp.open(spark, Versions(spark, f"{tmp_path}/erp").current().path)
+    found = Erp.open(spark, tmp_path / "erp")
+    assert values(found.links(INVOICE_LINKS)) == [(3, 4), (9, 4)]
     expected = Erp.open(spark, write_extract(tmp_path / "expected", **ASSEMBLED))
 
     def compare(table):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroute import Erp
-from stockroute.operators.details import join_details
+from stockroute.operators.details import join_details, narrowed
 from stockroute.operators.groups import join_groups
 from stockroute.plans.inventory import demand, ledger, replenishment
 from stockroute.plans.logistics import load_sheets, manifest, upcoming
@@ -17,7 +17,7 @@ from stockroute.plans.sales import assortment, layaway, order_lines, screening,
 from stockroute.plans.upkeep.backfill import SNAPSHOTS
 from stockroute.plans.upkeep.extract import prepare_extract
 from stockroute.sinks.versions import Versions
-from tests.rows import FRIDAY, ON_FRIDAY, request
+from tests.rows import FRIDAY, ON_FRIDAY, line, order, request
 from tests.support import plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -95,8 +95,10 @@ def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(spark, with_setting
 
 def test_a_prepared_extract_lets_a_days_scan_skip_the_other_days(spark, erp_with, with_settings, tmp_path, many_tasks):
     times = [None if hour % 50 == 0 else datetime(2023, 11, 1) + timedelta(hours=hour) for hour in range(80 * 24)]
+    # The ids are out of time order.
+    times = list(enumerate(times))
     plain = erp_with(
-        purchase_requisition_line=[request(requisition_id=n, requisition_date=t) for n, t in enumerate(times)]
+        purchase_requisition_line=[request(requisition_id=n * 769 % 1920, requisition_date=t) for n, t in times]
     )
     prepare_extract(spark, plain, tmp_path)
     prepared = Erp.open(spark, Versions(spark, f"{tmp_path}/erp").current().path)
@@ -111,3 +113,18 @@ def test_a_prepared_extract_lets_a_days_scan_skip_the_other_days(spark, erp_with
     expected, everything = found_and_scanned(plain)
     found, scanned = found_and_scanned(prepared)
     assert found == expected != [] and scanned < everything / 4
+
+
+def test_a_days_lines_are_found_by_their_orders_day_when_ids_do_not_follow_time(
+    spark, erp_with, with_settings, tmp_path, many_tasks, monkeypatch
+):
+    monkeypatch.setattr("stockroute.operators.details.LARGE_TABLE_BYTES", 0)
+    orders = [order(date_order=FRIDAY - timedelta(days=number % 80)) for number in range(1600)]
+    plain = erp_with(sale_order=orders, sale_order_line=[line(order_id=number + 1) for number in range(1600)])
+    prepare_extract(spark, plain, tmp_path)
+    erp = Erp.open(spark, tmp_path / "erp")
+    with with_settings({"spark.sql.adaptive.enabled": "false"}):
+        lines = narrowed(erp.lines, erp.orders.where(F.col("date_order") == FRIDAY), "order_id")
+        assert len(lines.collect()) == 20
+    scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 1600 / 4
