@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from stockroute.jobs import DAILY_JOBS, GROUPS, job_arguments, run_jobs_by_name
 from stockroute.session import build_session
-from stockroute.sinks.versions import Versions
+from stockroute.storage import scratch
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -63,9 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stockroute").setLevel(logging.INFO)
-    spark, source = build_session(), request.source
-    if source and not source.startswith("database:") and (newest := next(Versions(spark, source).finished(), None)):
-        source = newest.path
-    counts = run_jobs_by_name(spark, source, names, request.date, request.output, request.show, **options)
-    for job, rows in counts.collect():
-        print(f"{job}: {rows} rows")
+    spark = build_session()
+    with scratch():
+        counts = run_jobs_by_name(spark, request.source, names, request.date, request.output, request.show, **options)
+        for job, rows in counts.collect():
+            print(f"{job}: {rows} rows")

@@ -16,7 +16,7 @@ ALERT_TEXT = "%d delivered order lines are waiting to be invoiced. Please check
 def traceable(erp: Erp, deliveries: DataFrame) -> DataFrame:
     """The delivery reports that name a known line of a known order, with ``line_name`` and ``order_name``."""
     of_known_lines = join_details(deliveries, erp.lines.select("line_id", "order_id", "line_name"), "line_id")
-    return of_known_lines.join(erp.orders.select("order_id", "order_name"), "order_id")
+    return join_details(of_known_lines, erp.orders.select("order_id", "order_name"), "order_id")
 
 
 def invoicing_backlog(erp: Erp) -> DataFrame:

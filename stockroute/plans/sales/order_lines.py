@@ -12,7 +12,7 @@ from stockroute.codes import BOOKED, NOT_LIVE
 from stockroute.defaults import LAST_MONDAY, REPORT_DATE
 from stockroute.functions.profiles import per_profile, per_route
 from stockroute.functions.workdays import Day, Period, parse_date, previous_working_day
-from stockroute.operators.details import join_details
+from stockroute.operators.details import join_details, pin_if_costly
 from stockroute.plans.line_listing import described_lines
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
@@ -30,13 +30,14 @@ def confirmed_order_lines(erp: Erp, period: Period | None = None) -> DataFrame:
     """
     orders = erp.orders.where(F.col("state").isin(*BOOKED))
     if period is None:
-        lines = join_details(erp.lines, orders.where(F.col("date_order").isNotNull()), "order_id")
+        dated = orders.where(F.col("date_order").isNotNull()).drop("payments", "redelivery_dates")
+        lines = pin_if_costly(join_details(erp.lines.drop("line_name"), dated, "order_id"))
+        lines, erp = join_details(lines, erp.products, "product_id"), erp.around(lines)
     else:
         orders = orders.where(period.has_date("date_order"))
-        lines, erp = join_details(orders, erp.lines, "order_id"), erp.around(orders)
+        lines, erp = join_details(orders, erp.lines, "order_id").join(erp.products, "product_id"), erp.around(orders)
     return per_route(
-        lines.join(erp.products, "product_id")
-        .join(erp.partners("user_partner"), "user_partner_id")
+        lines.join(erp.partners("user_partner"), "user_partner_id")
         .join(erp.partners("customer"), "customer_id")
         .join(erp.agents, "agent_id")
     ).selectExpr(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from stockroute.functions.amounts import total, with_doubles
-from stockroute.operators.details import narrowed
 from stockroute.operators.frames import stack
 from stockroute.plans.logistics.backlog import traceable
 from stockroute.sinks.batch_tables import BatchLog, KeyedTable
 from stockroute.sources.erp import Erp
 from stockroute.sources.schemas import COUNT, DOUBLE, FLAG, ID, QUANTITY, TIME, record
+from stockroute.storage import cached
 from stockroute.streaming.runner import StreamJob
 
 STATUSES = record(
@@ -23,16 +23,14 @@ BACKLOG_WINDOWS = record(
 )
 
 
-def line_statuses(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """For each order line in ``arrived``, its distinct reports added up, with balance and flag from the latest.
+def line_statuses(reports: DataFrame) -> DataFrame:
+    """For each order line, its distinct reports added up, with balance and flag from the latest.
 
     Of simultaneous reports the one furthest along wins: the lowest balance, then processed before unprocessed.
     """
     latest = F.max(F.struct("date_sync", (-F.col("balance")).alias("progress"), "processed", "balance"))
     return (
-        stack([arrived.withColumn("is_new", F.lit(True)), earlier])
-        .groupBy(*arrived.columns)
-        .agg(F.bool_or("is_new").alias("is_new"))
+        reports.dropDuplicates()
         .groupBy("line_id")
         .agg(
             F.count("*").alias("report_count"),
@@ -40,9 +38,7 @@ def line_statuses(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
             latest["date_sync"].alias("last_sync"),
             latest["balance"].alias("balance"),
             latest["processed"].alias("processed"),
-            F.bool_or("is_new").alias("changed"),
         )
-        .where("changed")
     )
 
 
@@ -52,18 +48,16 @@ def stream_delivery_status(
     """Keep the delivery status of every order line current. Reports without a line or a time go to quarantine."""
     job = StreamJob(spark, source, "stream_delivery_status", output, every)
     reports = job.feed("ofs_delivery")
-    seen, quarantine = (BatchLog(spark, f"{job.folder}/{name}", reports.schema) for name in ("reports", "quarantine"))
+    quarantine = BatchLog(spark, f"{job.folder}/quarantine", reports.schema)
     statuses = KeyedTable(spark, f"{job.folder}/statuses", STATUSES, ["line_id"])
     usable = F.col("line_id").isNotNull() & F.col("date_sync").isNotNull()
 
-    # A stream's own dropDuplicates would send all copies of a report to one task, however many a stuck device sends.
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where(usable)
-        statuses.upsert(line_statuses(arrived, narrowed(seen.read(), arrived, "line_id")), batch_id)
-        seen.append(arrived, batch_id)
-        quarantine.append(batch.where(~usable), batch_id)
+        with cached(batch) as rows:
+            statuses.upsert(rows.where(F.col("report_count").isNotNull()), batch_id)
+            quarantine.append(rows.where(F.col("report_count").isNull()), batch_id)
 
-    job.run(reports, update)
+    job.run(stack([line_statuses(reports.where(usable)), reports.where(~usable)]), update)
     return with_doubles(statuses.read())
 
 

@@ -6,9 +6,10 @@ it. Here a delivery is stored as unmatched at once, and that row is taken back i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.codes import CUSTOMER_INVOICE, POSTED
@@ -71,6 +72,12 @@ def table_changes(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return stack([matches.withColumn(REMOVED, F.lit(False)), unmatched])
 
 
+def _near_any(days: Iterable[int], margin: int) -> Column:
+    """Whether ``day`` is within ``margin`` of one of ``days``. A stray date adds its own few days, not all between."""
+    near = sorted({day + shift for day in days for shift in range(-margin, margin + 1)})
+    return F.expr("day IN ({})".format(", ".join(f"date_from_unix_date({day})" for day in near)))
+
+
 def stream_delivery_invoice_match(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None, hours: int = 168
 ) -> DataFrame:
@@ -81,14 +88,15 @@ def stream_delivery_invoice_match(
     job, tolerance = StreamJob(spark, source, "stream_delivery_invoice_match", output, every), timedelta(hours=hours)
     seen = BatchLog(spark, f"{job.folder}/events", EVENTS)
     matches = KeyedTable(spark, f"{job.folder}/matches", MATCHES, [*DELIVERY, "invoice_line_id"])
-    margin = timedelta(days=tolerance.days + 1)
+    margin = tolerance.days + 1
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            first, last = arrived.agg(F.min("day"), F.max("day")).first()
-            if first is None:
+            # Days are taken as numbers, of which the calendar has only so many, and which cannot overflow at its ends.
+            (days,) = arrived.agg(F.collect_set(F.unix_date("day"))).first()
+            if not days:
                 return
-            nearby = seen.read().where(F.col("day").between(first - margin, last + margin))
+            nearby = seen.read().where(_near_any(days, margin))
             earlier = narrowed(nearby, arrived, "line_id").withColumn("is_new", F.lit(False))
             events = stack([arrived.withColumn("is_new", F.lit(True)), earlier])
             with (
@@ -99,5 +107,6 @@ def stream_delivery_invoice_match(
             # The events are stored last, so that a batch which is handed over again still finds them new.
             seen.append(arrived, batch_id)
 
-    job.run(as_events(job.feed("ofs_delivery"), job.feed("account_invoice_line")), update)
+    posted = job.feed("account_invoice_line", ready=F.col("invoice_state").isin(*POSTED))
+    job.run(as_events(job.feed("ofs_delivery"), posted), update)
     return matches.read()

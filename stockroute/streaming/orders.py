@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import sys
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from stockroute.functions.amounts import total, with_doubles
-from stockroute.functions.workdays import time_slot
-from stockroute.operators.frames import stack
+from stockroute.functions.amounts import or_zero, with_doubles
+from stockroute.operators.frames import conform
 from stockroute.plans.sales.order_lines import CONFIRMED_ORDER_LINES, confirmed_order_lines
 from stockroute.sinks.batch_tables import REMOVED, KeyedTable
 from stockroute.sources.erp import Erp
 from stockroute.sources.schemas import COUNT, ID, TIME, record
 from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.state import fold_by_key
+
+# Executors get this module's functions with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BURSTS = record(customer_id=ID, first_at=TIME, last_at=TIME, order_count=COUNT, amount_total=DecimalType(28, 2))
 
@@ -34,39 +41,19 @@ def stream_confirmed_order_lines(
     def load(lines: DataFrame, _: int) -> None:
         snapshot.append(confirmed_order_lines(Erp.open(spark, source).replacing(sale_order_line=lines)))
 
-    job.run(job.feed("sale_order_line").drop("name"), load)
+    job.run(job.feed("sale_order_line").withColumn("name", F.lit(None).cast("string")), load)
     return snapshot.read()
 
 
-def burst_changes(orders: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
-    """The bursts that ``orders`` start, extend or join together, and the ``stored`` ones that are thereby removed."""
-    # Orders in one slot as long as the gap are always one burst. After that a customer has no more rows than there
-    # are slots in the calendar, whatever the number of orders.
-    arrived = orders.groupBy("customer_id", time_slot(F.col("create_date"), gap).alias("slot")).agg(
-        F.min("create_date").alias("first_at"),
-        F.max("create_date").alias("last_at"),
-        F.count("*").alias("order_count"),
-        total("amount_total").alias("amount_total"),
-    )
-    in_time = Window.partitionBy("customer_id").orderBy("first_at", "last_at")
-    reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
-    return (
-        stack([arrived, stored])
-        .withColumn("after_pause", F.col("first_at") >= reach)
-        .withColumn("burst", F.count_if("after_pause").over(in_time))
-        .groupBy("customer_id", "burst")
-        .agg(
-            F.collect_set(F.when(F.col("slot").isNull(), F.col("first_at"))).alias("stored_starts"),
-            F.count("slot").alias("new_slots"),
-            F.min("first_at").alias("start"),
-            F.max("last_at").alias("last_at"),
-            F.sum("order_count").alias("order_count"),
-            F.sum("amount_total").alias("amount_total"),
-        )
-        .where(F.col("new_slots") > 0)
-        .withColumn("first_at", F.explode(F.array_union(F.array("start"), "stored_starts")))
-        .withColumn(REMOVED, F.col("first_at") != F.col("start"))
-    )
+def merge_bursts(gap_microseconds: int, bursts: pd.DataFrame) -> pd.DataFrame:
+    """Join those bursts of a customer that overlap or lie less than the gap apart."""
+    bursts = bursts.sort_values(["customer_id", "first_at"], ignore_index=True)
+    customers, starts = bursts["customer_id"].to_numpy(), bursts["first_at"].to_numpy()
+    reach = bursts.groupby("customer_id")["last_at"].cummax().to_numpy() + gap_microseconds
+    firsts = np.flatnonzero(np.append(True, (customers[1:] != customers[:-1]) | (starts[1:] >= reach[:-1])))
+    folds = {"last_at": np.maximum, "order_count": np.add, "amount_total": np.add}
+    totals = {name: fold.reduceat(bursts[name].to_numpy(), firsts) for name, fold in folds.items()}
+    return pd.DataFrame({"customer_id": customers[firsts], "first_at": starts[firsts], **totals})
 
 
 def stream_order_bursts(
@@ -78,10 +65,9 @@ def stream_order_bursts(
     """
     job = StreamJob(spark, source, "stream_order_bursts", output, every)
     bursts = KeyedTable(spark, f"{job.folder}/bursts", BURSTS, ["customer_id", "first_at"])
-
-    def update(orders: DataFrame, batch_id: int) -> None:
-        bursts.upsert(burst_changes(orders, bursts.read(touched_by=orders), timedelta(minutes=gap_minutes)), batch_id)
-
-    orders = job.feed("sale_order").select("customer_id", "create_date", "amount_total")
-    job.run(orders.dropna(subset=["customer_id", "create_date"]), update)
+    entered = F.col("create_date")
+    alone = {"first_at": entered, "last_at": entered, "order_count": F.lit(1), "amount_total": or_zero("amount_total")}
+    orders = job.feed("sale_order", ready=F.isnotnull("customer_id") & entered.isNotNull()).withColumns(alone)
+    merge = partial(merge_bursts, gap_minutes * 60_000_000)
+    job.run(fold_by_key(conform(orders, BURSTS), bursts.key, merge), bursts.upsert)
     return with_doubles(bursts.read().where(F.col("order_count") > 1))

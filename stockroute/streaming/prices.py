@@ -2,41 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stockroute.functions.amounts import total, with_doubles
+from stockroute.functions.amounts import with_doubles
 from stockroute.operators.frames import stack
 from stockroute.plans.pricing.price_history import EDIT_ORDER, list_price_items, readable, unreadable
-from stockroute.sinks.batch_tables import BatchLog, KeyedTable
+from stockroute.sinks.batch_tables import REMOVED, BatchLog, KeyedTable
 from stockroute.sources.erp import Erp
 from stockroute.sources.schemas import COUNT, ID, INTEGER, MONEY, TIME, record
 from stockroute.storage import cached
 from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.state import fold_by_key
+
+# Executors get this module's functions with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TEMPLATE = "product_tmpl_id"
 EDIT = record(changed_at=TIME, log_id=ID, position=INTEGER, list_price=MONEY)
 PRICES = record(product_tmpl_id=ID, last_edits=ArrayType(EDIT), edit_count=COUNT)
 
 
-def merge_edits(edits: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each template in ``edits``, its last two edits and its number of edits, counting the ``stored`` ones too."""
-    # Spark applies a small row-number limit before the shuffle too, so a busy template sends two rows per task.
-    recency = F.row_number().over(Window.partitionBy(TEMPLATE).orderBy(*map(F.desc, EDIT_ORDER)))
-    last_two = (
-        stack([edits, stored.select(TEMPLATE, F.inline("last_edits"))])
-        .withColumn("recency", recency)
-        .where(F.col("recency") <= 2)
-        .groupBy(TEMPLATE)
-        .agg(F.sort_array(F.collect_list(F.struct(*EDIT.names)), asc=False).alias("last_edits"))
-    )
-    counts = (
-        stack([edits, stored])
-        .groupBy(TEMPLATE)
-        .agg(F.count("log_id").alias("new_edits"), (F.count("log_id") + total("edit_count")).alias("edit_count"))
-    )
-    return last_two.join(counts.where(F.col("new_edits") > 0), TEMPLATE)
+def last_two_edits(edits: pd.DataFrame) -> pd.DataFrame:
+    """Each template's last two edits. The last one's ``edit_count`` stands for all that the template has had."""
+    edits = edits.sort_values([TEMPLATE, *EDIT_ORDER], ignore_index=True)
+    templates = edits.groupby(TEMPLATE)
+    recency = templates.cumcount(ascending=False)
+    return edits.assign(edit_count=templates["edit_count"].transform("sum").where(recency == 0, 0))[recency < 2]
 
 
 def stream_current_prices(
@@ -49,12 +46,14 @@ def stream_current_prices(
     set_aside = BatchLog(spark, f"{job.folder}/unreadable", unreadable(items).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            edits = readable(arrived)
-            prices.upsert(merge_edits(edits, prices.read(touched_by=edits)), batch_id)
-            set_aside.append(unreadable(arrived), batch_id)
+        latest_first = F.sort_array(F.collect_list(F.struct(*EDIT.names)), asc=False).alias("last_edits")
+        with cached(batch) as rows:
+            templates = rows.where(~F.col(REMOVED)).groupBy(TEMPLATE)
+            prices.upsert(templates.agg(latest_first, F.sum("edit_count").alias("edit_count")), batch_id)
+            set_aside.append(unreadable(rows), batch_id)
 
-    job.run(items, update)
+    edits = readable(items).withColumn("edit_count", F.lit(1).cast(COUNT))
+    job.run(stack([fold_by_key(edits, [TEMPLATE, *EDIT_ORDER], last_two_edits), unreadable(items)]), update)
     last, before = F.get("last_edits", 0), F.get("last_edits", 1)
     return with_doubles(
         prices.read().select(

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockroute.operators.frames import empty
 from stockroute.session import PARTITIONS_SETTING, fixed_partitions
-from stockroute.sinks.versions import Versions
-from stockroute.sources.erp import table_path
-from stockroute.sources.schemas import TABLES
-from stockroute.storage import Location, output_root
+from stockroute.sources.erp import Erp, current_extract, table_path
+from stockroute.storage import Location, output_root, scratch
+from stockroute.streaming.feeds import CATCH_UP_BATCHES, Feed
 
-# A backlog of files is worked off in about this many batches, so that a stop costs only part of the work.
-CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
+REFRESH_SECONDS = 30
+
+# Spark would pass over any file that is stamped a week before the newest one, as a moved or restored file may be.
+FILE_OPTIONS = {"maxFileAge": "3650000d", "recursiveFileLookup": "true"}
 
 _STARTING = threading.Lock()
 
@@ -32,24 +33,25 @@ class StreamJob:
         self.every = every
         self.root = output_root(spark, output)
         self.folder = f"{self.root}/{name}"
+        self._feeds: list[Feed] = []
+
+    def feed(self, table: str, ready: Column | None = None) -> DataFrame:
+        """The ``ready`` rows of a source table as a stream.
 
-    def feed(self, table: str) -> DataFrame:
-        """A source table as a stream. A folder is followed in place, and files that are added to it are picked up."""
-        stored = Location(self.spark, table_path(self.source, table))
-        if not stored.is_folder():
-            stored = self._in_pieces(stored, table)
-        share = MAX_FILES_PER_BATCH if self.every else max(stored.entry_count() // CATCH_UP_BATCHES, 1)
-        reader = self.spark.readStream.schema(TABLES[table])
-        return reader.option("maxFilesPerTrigger", min(share, MAX_FILES_PER_BATCH)).parquet(stored.path)
-
-    def _in_pieces(self, file: Location, table: str) -> Location:
-        """A stream reads folders, a whole file at a time, so a table held in one file is first cut up, once."""
-        copies = Versions(self.spark, f"{self.folder}/feeds/{table}")
-        if not any(copies.finished()):
-            rows = self.spark.read.schema(TABLES[table]).parquet(file.path)
-            with copies.write() as copy:
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / CATCH_UP_BATCHES)).parquet(copy.path)
-        return Location(self.spark, copies.current().path)
+        A folder is followed in place, and files that are added to it are picked up. A table that is replaced instead,
+        being one file or part of a versioned extract, is followed through a ``Feed``.
+        """
+        ready, extract = F.lit(True) if ready is None else ready, current_extract(self.spark, self.source)
+        schema = Erp.from_parquet(self.spark, extract).table(table).schema
+        stored = Location(self.spark, table_path(extract, table))
+        backlog = stored.entry_count() if stored.is_folder() else 0
+        if extract != str(self.source) or not stored.is_folder():
+            stored = Location(self.spark, f"{self.folder}/feeds/{table}")
+            self._feeds.append(Feed(self.spark, self.source, table, stored.path, ready))
+            self._feeds[-1].refresh()
+        share = MAX_FILES_PER_BATCH if self.every else min(max(backlog // CATCH_UP_BATCHES, 1), MAX_FILES_PER_BATCH)
+        reader = self.spark.readStream.schema(schema).options(**FILE_OPTIONS, maxFilesPerTrigger=share)
+        return reader.parquet(stored.path).where(ready)
 
     def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> None:
         """Hand each batch of new or changed rows, and its id, to ``on_batch`` until the stream ends or is stopped.
@@ -60,7 +62,8 @@ class StreamJob:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # This moves the batch to the caller's session. The stream's own may run without adaptive execution, and so
             # could not split a hot join key.
-            on_batch(empty(self.spark, batch.schema).union(batch), batch_id)
+            with scratch():
+                on_batch(empty(self.spark, batch.schema).union(batch), batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = self._start(
@@ -70,7 +73,9 @@ class StreamJob:
             .foreachBatch(handle)
         )
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(REFRESH_SECONDS):
+                for feed in self._feeds:
+                    feed.refresh()
         finally:
             query.stop()
 

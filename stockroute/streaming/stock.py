@@ -39,7 +39,7 @@ def stream_stock_on_hand(
 ) -> DataFrame:
     """Keep each product's stock per site current as moves arrive. A batch stores only the balances it changed."""
     job = StreamJob(spark, source, "stream_stock_on_hand", output, every)
-    changed = site_balances(job.feed("stock_move"))
+    changed = site_balances(job.feed("stock_move", ready=F.col("state") == "done"))
     balances = KeyedTable(spark, f"{job.folder}/balances", changed.schema, ["product_id", "location_id"])
     job.run(changed, balances.upsert)
     return with_doubles(balances.read())

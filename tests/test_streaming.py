@@ -1,6 +1,8 @@
 """Streams end up with the same table whatever the order of arrival, and wherever they are stopped."""
 
+import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from queue import Queue
 
@@ -9,16 +11,20 @@ import pytest
 from stockroute.concurrency import side_by_side
 from stockroute.definitions import sql_definitions
 from stockroute.jobs import GROUPS
+from stockroute.plans.upkeep.extract import prepare_extract
 from stockroute.sinks.batch_tables import BatchLog
 from stockroute.sources.schemas import TABLES, TEXT, record
+from stockroute.storage import Location, pin
 from stockroute.streaming.deliveries import stream_delivery_status
+from stockroute.streaming.feeds import CATCH_UP_BATCHES
 from stockroute.streaming.invoicing import stream_delivery_invoice_match
 from stockroute.streaming.orders import stream_order_bursts
 from stockroute.streaming.prices import stream_current_prices
-from stockroute.streaming.runner import CATCH_UP_BATCHES, StreamJob
+from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.stock import stream_stock_on_hand
 from tests.messy import messy_tables
-from tests.rows import invoice_line, order, price_edit
-from tests.support import assert_same_rows, duckdb_over, values, write_table
+from tests.rows import invoice_line, order, price_edit, receipt
+from tests.support import assert_same_rows, duckdb_over, values, write_extract, write_table
 
 
 def arrive(source, **tables):
@@ -83,7 +89,7 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path
 def test_a_late_order_joins_two_bursts_into_one(spark, tmp_path):
     def after(*times):
         orders = [
-            order(id=int(time.replace(":", "")), create_date=f"2024-01-19 {time}", amount_total=1) for time in times
+            order(id=int(at.replace(":", "")), create_date=f"2024-01-19 {at}", amount_total=1) for at in times
         ]
         bursts = stream_order_bursts(spark, arrive(tmp_path, sale_order=orders), tmp_path / "output")
         return [(first[11:16], last[11:16], count) for _, first, last, count, _ in values(bursts)]
@@ -122,3 +128,65 @@ def test_a_late_edit_can_become_the_previous_price(spark, tmp_path):
     assert values(prices) == [(1, 30, 20, "2024-01-09 00:00:00", 3)]
     set_aside = BatchLog(spark, f"{tmp_path}/stream_current_prices/unreadable", record(new_value=TEXT))
     assert values(set_aside.read(), "new_value") == ["False"]
+
+
+def test_a_file_that_is_a_month_old_is_still_read_and_batches_leave_no_scratch(spark, tmp_path):
+    seen, pinned = [], []
+
+    def note(batch, _):
+        copy = pin(batch)
+        seen.extend(values(copy, "id"))
+        pinned.extend(copy.inputFiles())
+
+    for number, age_days in enumerate((0, 30)):
+        job = StreamJob(spark, arrive(tmp_path, stock_move=[{"id": number}]), "list_moves", tmp_path, every=None)
+        os.utime(max(tmp_path.glob("stock_move.parquet/*")), (time.time() - 86_400 * age_days,) * 2)
+        job.run(job.feed("stock_move"), note)
+    assert seen == [0, 1] and not any(Location(spark, file).exists() for file in pinned)
+
+
+@pytest.mark.parametrize("versioned", [False, True])
+def test_a_replaced_table_adds_its_new_rows_and_doubles_none(spark, tmp_path, versioned, caplog):
+    def on_hand(*moves):
+        source = write_extract(tmp_path / "plain", stock_move=list(moves))
+        if versioned:
+            prepare_extract(spark, source, tmp_path)
+        return values(stream_stock_on_hand(spark, tmp_path / "erp" if versioned else source, tmp_path), "on_hand")
+
+    assert on_hand(receipt(product_qty=10), receipt(product_qty=100, state="draft")) == [10]
+    edited = receipt(product_qty=10, picking_id=7)
+    assert on_hand(edited, receipt(product_qty=100), receipt(product_qty=5)) == [115]
+    assert "1 rows of stock_move were edited" in caplog.text
+
+
+def test_dates_at_the_end_of_the_calendar_stop_no_stream(spark, tmp_path):
+    last = "9999-12-31 23:59:59.999999"
+    tables = {
+        "ofs_delivery": [{"line_id": 1, "date_sync": last}],
+        "account_invoice_line": [invoice_line(sale_line_id=1, create_date="2024-01-10")],
+        "sale_order": [order(create_date=last)] * 2,
+    }
+    source = arrive(tmp_path, **tables)
+    assert values(stream_delivery_invoice_match(spark, source), "line_id", "invoice_line_id") == [(1, None)]
+    assert values(stream_order_bursts(spark, source).selectExpr("string(last_at)", "order_count")) == [(last, 2)]
+
+
+@pytest.mark.parametrize(
+    "job, table, row",
+    [
+        (stream_order_bursts, "sale_order", order(create_date="2024-01-19 08:00")),
+        (stream_current_prices, "auditlog_log", price_edit("2024-01-01", "10")),
+        (stream_delivery_status, "ofs_delivery", {"line_id": 1, "date_sync": "2024-01-10"}),
+    ],
+)
+def test_a_batch_reads_nothing_of_the_stored_history(spark, tmp_path, job, table, row):
+    job(spark, arrive(tmp_path, **{table: [row]}), tmp_path / "output")
+    history = {path: path.read_bytes() for path in tmp_path.glob("output/*/*/v*/*.parquet")}
+    # The stored tables are corrupted on purpose, so that a batch would fail if it opened them.
+    for path in history:
+        path.write_bytes(b"unreadable")
+    other = {"qty": 1} if table == "ofs_delivery" else {"id": 2}
+    result = job(spark, arrive(tmp_path, **{table: [row | other]}), tmp_path / "output")
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert history and values(result, *[name for name in result.columns if name.endswith("_count")]) == [2]
