@@ -7,16 +7,16 @@ import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from stockroute.functions.amounts import with_doubles
 from stockroute.operators.frames import empty, stack
 from stockroute.sinks.csv_reports import CSV_DIALECT, csv_text_reader
 from stockroute.sinks.versions import Versions
 from stockroute.sources.erp import Erp, Source
-from stockroute.sources.schemas import TABLES, TEXT, SchemaError, record
+from stockroute.sources.schemas import COUNT, DATE, FLAG, ID, QUANTITY, TABLES, TEXT, TIME, SchemaError, record
 from stockroute.storage import Location, literal_path, output_root
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,17 @@ QUARANTINED = StructType([*ACCEPTED, *record(status=TEXT, raw_text=TEXT, source_
 # Spark fills this column with the whole record when it has the wrong number of fields.
 BROKEN_RECORD = "broken_record"
 
+UPLOADS = record(file=TEXT, size=COUNT, modified=COUNT, digest=TEXT)
+
+# How a value of each type is written. A cast alone would round, complete a partial date, or ignore what follows one.
+FORMS = {
+    ID: r"[+-]?\d+",
+    QUANTITY: r"[+-]?\d+(\.\d{1,3}0*)?",
+    TIME: r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?",
+    DATE: r"\d{4}-\d\d-\d\d",
+    FLAG: "(?i)true|false|[tf01]",
+}
+
 
 def read_delivery_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every field as text, so that one bad value does not cost the rest of its row."""
@@ -35,9 +46,16 @@ def read_delivery_files(spark: SparkSession, paths: str | list[str]) -> DataFram
     return rows.withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    if field.dataType not in FORMS:
+        return text
+    return F.when(text.rlike(rf"\A *(?:{FORMS[field.dataType]}) *\z"), text.try_cast(field.dataType))
+
+
 def screen_deliveries(text: DataFrame, erp: Erp) -> DataFrame:
     """Give each row its types and a ``status``: ``unreadable``, ``no_line``, ``unknown_line`` or ``accepted``."""
-    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in ACCEPTED}
+    typed = {field.name: _typed(field) for field in ACCEPTED}
     unreadable = F.col(BROKEN_RECORD).isNotNull()
     for name, value in typed.items():
         unreadable |= F.col(name).isNotNull() & value.isNull()
@@ -68,38 +86,53 @@ class DeliveryIntake:
         self._runs = Versions(spark, path)
 
     def ingest(self, inbox: str, erp: Erp) -> int:
-        """Take in the files under ``inbox`` that have not been seen before, and return how many there were."""
-        seen = {name for run in self._runs.finished() for name in run.notes["files"]}
-        files = sorted(set(read_delivery_files(self.spark, inbox).inputFiles()) - seen)
-        if files:
-            self._store(screen_deliveries(read_delivery_files(self.spark, [*map(literal_path, files)]), erp), files)
+        """Take in the files under ``inbox`` that have not been seen before, and return how many there were.
+
+        A name that is used again for other content counts as a new file. The same upload once more does not.
+        """
+        seen = self._read("uploads", UPLOADS)
+        touched = _file_paths(self._uploads(inbox).join(seen, ["file", "size", "modified"], "left_anti"))
+        if not touched:
+            return 0
+        with self._runs.write() as run:
+            uploads = self._uploads(touched)
+            if files := _file_paths(uploads.join(seen, ["file", "digest"], "left_anti")):
+                self._store(screen_deliveries(read_delivery_files(self.spark, files), erp), run.path)
+            uploads.write.parquet(f"{run.path}/uploads")
         log.info("%d new delivery files taken in from %s", len(files), inbox)
         return len(files)
 
     def accepted(self) -> DataFrame:
-        return self._read("accepted", ACCEPTED)
+        return self._read("outcome=accepted", ACCEPTED)
 
     def quarantined(self) -> DataFrame:
-        return self._read("quarantined", QUARANTINED)
+        return self._read("outcome=quarantined", QUARANTINED)
 
-    def _store(self, screened: DataFrame, files: list[str]) -> None:
+    def _uploads(self, paths: str | list[str]) -> DataFrame:
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        facts = files.select("_metadata.file_path", "length", F.unix_micros("modificationTime"), F.sha2("content", 256))
+        return facts.toDF(*UPLOADS.names)
+
+    def _store(self, screened: DataFrame, path: str) -> None:
         outcome = F.when(F.col("status") == "accepted", "accepted").otherwise("quarantined")
         try:
-            with self._runs.write() as run:
-                screened.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(run.path)
-                run.notes["files"] = files
+            screened.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
         except (Py4JJavaError, PySparkException) as error:
             complaint = re.search(r"(Number of column in )?CSV header .*?CSV file: \S+", str(error), re.DOTALL)
             if complaint is None:
                 raise
             raise SchemaError(f"Delivery files need the columns {', '.join(ACCEPTED.names)}. {complaint[0]}") from None
 
-    def _read(self, outcome: str, schema: StructType) -> DataFrame:
-        folders = [f"{run.path}/outcome={outcome}" for run in self._runs.finished()]
+    def _read(self, part: str, schema: StructType) -> DataFrame:
+        folders = [f"{run.path}/{part}" for run in self._runs.finished()]
         folders = [folder for folder in folders if Location(self.spark, folder).exists()]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty(self.spark, schema)
 
 
+def _file_paths(uploads: DataFrame) -> list[str]:
+    return sorted(literal_path(row.file) for row in uploads.select("file").collect())
+
+
 def ingest_delivery_files(spark: SparkSession, source: Source, inbox: str, output: str | None = None) -> DataFrame:
     """Store the valid rows of new delivery files, quarantine the rest, and return all rows so far with their status."""
     intake = DeliveryIntake(spark, f"{output_root(spark, output)}/delivery_intake")

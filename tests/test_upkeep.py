@@ -4,14 +4,16 @@ import pytest
 
 from stockroute import Erp, Period
 from stockroute.concurrency import side_by_side
+from stockroute.definitions import sql_definitions
 from stockroute.plans.sales.order_lines import reload_confirmed_order_lines
 from stockroute.plans.upkeep.backfill import SNAPSHOTS, backfill_snapshots
 from stockroute.plans.upkeep.delivery_files import DeliveryIntake
 from stockroute.plans.upkeep.order_copy import ORDER_CHANGES, OrderCopy, merge_order_changes
+from stockroute.plans.upkeep.publication import atomic_snapshot_publish
 from stockroute.plans.upkeep.quality import source_quality_audit
 from stockroute.sources.schemas import SchemaError
 from tests.rows import line, order, partner, product
-from tests.support import frame, values
+from tests.support import assert_same_rows, duckdb_over, frame, values
 
 HEADER = "line_id,qty,balance,receipt_ref,date_sync,date_delivery,processed\n"
 
@@ -43,6 +45,18 @@ def test_a_backfill_checks_its_arguments_before_it_writes(spark, messy, tmp_path
     assert not any(tmp_path.iterdir())
 
 
+def test_a_broken_off_load_shows_nothing_and_its_rerun_everything(spark, messy):
+    by_day = sql_definitions()["backfill_snapshots"]
+    expected = duckdb_over(messy).sql(f"""
+        SELECT snapshot, stage, sum(stored_rows)::BIGINT AS visible_rows,
+               count(*) FILTER (stored_rows > 0) AS visible_days, sum(measure_total) AS measure_total
+        FROM (SELECT *, unnest(['before', 'stopped', 'after']) AS stage FROM ({by_day}))
+        WHERE stage = 'after' OR date_report <= DATE '2024-01-18'
+        GROUP BY ALL
+    """)
+    assert_same_rows(atomic_snapshot_publish(spark, messy).toArrow(), expected.to_arrow_table())
+
+
 def test_a_reload_adds_only_the_late_lines(spark, erp_with, tmp_path):
     def entered(orders):
         return erp_with(
@@ -81,6 +95,10 @@ def test_bad_delivery_rows_are_quarantined_and_files_are_taken_in_once(spark, er
     bad = {
         "1,n/a,2,R1,,,true": "unreadable",
         "1,1,2,R2,,2024-02-30,": "unreadable",
+        "1,0.0004,2,R,,,": "unreadable",
+        "1,1,2,R,2024,,": "unreadable",
+        "1,1,2,R,2024-01-10 08:00:00+03:00,,": "unreadable",
+        "1,1,2,R,,2024-01-10 junk,": "unreadable",
         "1,1,2": "unreadable",
         "1,1,2,R3,,,true,surplus": "unreadable",
         ",1,2,R4,,,": "no_line",
@@ -99,6 +117,14 @@ def test_bad_delivery_rows_are_quarantined_and_files_are_taken_in_once(spark, er
     assert values(intake.quarantined(), "raw_text", "status", "balance") == sorted((*row, 2) for row in bad.items())
 
 
+def test_a_used_file_name_counts_again_only_with_other_content(spark, erp_with, inbox, tmp_path):
+    erp, intake = erp_with(sale_order_line=[line()]), DeliveryIntake(spark, f"{tmp_path}/intake")
+    for qty, taken in ((1, 1), (2, 1), (2, 0)):
+        (inbox / "van.csv").write_text(f"{HEADER}1,{qty},,,,,\n")
+        assert intake.ingest(str(inbox), erp) == taken
+    assert values(intake.accepted(), "qty") == [1, 2]
+
+
 @pytest.mark.parametrize("header", [HEADER.replace("balance,", ""), HEADER.replace("balance", "weight")])
 def test_a_delivery_file_without_a_column_is_refused_and_nothing_is_stored(spark, nothing, inbox, tmp_path, header):
     (inbox / "good.csv").write_text(HEADER + "1,1,1,R,,,true\n")
