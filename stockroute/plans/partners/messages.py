@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +11,27 @@ from stockroute.codes import LOST
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.amounts import total
 from stockroute.functions.text import phone_key
-from stockroute.functions.workdays import Day, Period, parse_date
+from stockroute.functions.workdays import Day, Period, day_of, parse_date
+from stockroute.operators.frames import stack
+from stockroute.operators.groups import join_groups
 from stockroute.plans.logistics.service import customer_billing
 from stockroute.plans.sales.layaway import amount_paid, payments_through
 from stockroute.sinks.snapshots import SnapshotTable
+from stockroute.sinks.versions import replace_table
 from stockroute.sources.erp import Erp, Source
 from stockroute.sources.schemas import COUNT, DATE, DOUBLE, FLAG, ID, TEXT, record
-from stockroute.storage import output_root
+from stockroute.storage import output_root, pin
 
 BALANCE_TEXT = "Hello %s, your balance to pay on %s is %s, for %d order(s). Thank you."
-WELCOME_TEXT = "Welcome, %s! We have your first order%s.%s"
-FOLLOW_UP_TEXT = "Hello %s, it is %d days since your first order. We would be glad to bring you the next one.%s"
+WELCOME_TEXT = "Welcome, %s! We %s your first order%s.%s"
+FOLLOW_UP_TEXT = "Hello %s, it is %d days since you joined us. We would be glad to bring you your next order.%s"
 
 FOLLOW_UP_DAYS = 7
+CATCH_UP_DAYS = 30
 
 ADDRESSED = {"agent_id": ID, "agent_name": TEXT, "phone": TEXT, "sendable": FLAG, "message": TEXT, "date_report": DATE}
 BALANCE_OUTBOX = record(**ADDRESSED, open_orders=COUNT, balance=DOUBLE, oldest_invoice=DATE)
-NEW_AGENT_OUTBOX = record(**ADDRESSED, kind=TEXT, first_order=DATE, order_count=COUNT)
+NEW_AGENT_OUTBOX = record(**ADDRESSED, kind=TEXT, joined=DATE, first_order=DATE, order_count=COUNT)
 
 
 def _dialable(phone: str) -> Column:
@@ -51,17 +55,39 @@ def _addressed(erp: Erp, rows: DataFrame) -> DataFrame:
     return rows.join(agents, "agent_id")
 
 
-def agent_balances(erp: Erp, day: date) -> DataFrame:
+def billing_by_order(erp: Erp, day: date) -> DataFrame:
+    """The customer billing up to ``day``, each line with the ``order_id`` that it counts towards, or null.
+
+    A charge that names no known order goes to the first order on its invoice, if all those orders are one agent's.
+    """
+    billed = customer_billing(erp).where(F.col("date_invoice") <= day)
+    billed = billed.select("invoice_line_id", "invoice_id", "line_id", "invoice_state", "date_invoice", _amount())
+    orders = erp.lines.join(erp.orders, "order_id").select("line_id", "order_id", "agent_id")
+    lines = pin(billed.join(orders, "line_id", "left"))
+    ordered, charges = lines.dropna(subset="order_id"), lines.where(F.isnull("order_id")).drop("order_id")
+    invoices = (
+        ordered.dropna(subset="invoice_id")
+        .groupBy("invoice_id")
+        .agg(F.min(F.when(F.isnotnull("agent_id"), F.col("order_id"))), F.min("agent_id") == F.max("agent_id"))
+        .toDF("invoice_id", "order_id", "one_agent")
+        .where("one_agent")
+    )
+    return stack([ordered, join_groups(charges, invoices, ["invoice_id"], "left")]).drop("agent_id", "one_agent")
+
+
+def _amount() -> Column:
+    return (F.col("quantity") * F.col("price_unit")).alias("amount")
+
+
+def agent_balances(erp: Erp, day: date, billing: DataFrame | None = None) -> DataFrame:
     """What each agent owes at the end of ``day``: open invoices, less open credit notes and unused prepayments.
 
     An order's prepayments first go to its paid invoices, and the rest only offsets what is open on that same order.
-    Charges that are not billed on an order line name no agent and are not counted.
+    Pass the result of ``billing_by_order`` as ``billing`` if it is at hand.
     """
-    amount, is_open = F.col("quantity") * F.col("price_unit"), F.col("invoice_state") == "open"
+    amount, is_open = F.col("amount"), F.col("invoice_state") == "open"
     billed = (
-        customer_billing(erp)
-        .where(F.col("date_invoice") <= day)
-        .join(erp.lines.select("line_id", "order_id"), "line_id")
+        (billing_by_order(erp, day) if billing is None else billing)
         .groupBy("order_id")
         .agg(
             total(F.when(is_open, amount)).alias("open"),
@@ -86,35 +112,48 @@ def agent_balances(erp: Erp, day: date) -> DataFrame:
 def agent_balance_messages(
     spark: SparkSession, source: Source, as_of: Day = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
-    """Queue the nightly message that tells each agent who owes money the balance. A rerun queues none twice."""
-    erp, day = Erp.open(spark, source), parse_date(as_of)
+    """Queue the nightly message that tells each agent who owes money the balance. A rerun queues none twice.
+
+    Open charges that cannot be put down to one agent are set aside in the table ``unattributed_charges``.
+    """
+    erp, day, root = Erp.open(spark, source), parse_date(as_of), output_root(spark, output)
+    billing = billing_by_order(erp, day)
+    nobodys = billing.where(F.isnull("order_id") & (F.col("invoice_state") == "open")).drop("order_id")
+    replace_table(nobodys, f"{root}/unattributed_charges")
     text = F.format_string(
         BALANCE_TEXT, _called("agent_name", "agent"), F.lit(str(day)), F.format_number("balance", 2), "open_orders"
     )
-    owing = _addressed(erp, agent_balances(erp, day).where(F.col("balance") > 0))
-    path = f"{output_root(spark, output)}/agent_balance_messages"
+    owing = _addressed(erp, agent_balances(erp, day, billing).where(F.col("balance") > 0))
+    path = f"{root}/agent_balance_messages"
     return _queue(SnapshotTable(spark, path, BALANCE_OUTBOX, ["agent_id", "date_report"]), owing, text, day)
 
 
-def onboarding_steps(erp: Erp, day: date, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """The agents due a message on ``day``, and its ``kind``.
+def onboarding_steps(erp: Erp, day: date, since: date, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Each ``kind`` of message that the agents who joined on ``since`` or later have become due by ``day``.
 
-    The ERP has no recruitment date, so an agent is new from the day of the first order that was not lost. That day
-    brings a ``welcome``. An agent who has not ordered on any day since gets a ``follow_up`` after ``follow_up_days``.
+    An agent has ``joined`` on the earliest day of a sign-up form, where the extract has those, or of an order that was
+    not lost. That brings a ``welcome``. One who has not ordered since is due a ``follow_up`` after ``follow_up_days``.
     """
-    age = F.datediff(F.lit(day), "first_order")
-    quiet = F.col("last_order") == F.col("first_order")
+    orders = erp.orders.where(~F.col("state").isin(*LOST)).select("agent_id", "date_order", "date_delivery")
+    events = [orders.withColumn("day", F.col("date_order"))]
+    if erp.has_optional("agent_recruitment"):
+        forms = erp.table("agent_recruitment").where(F.isnull("create_date") | (day_of("create_date") <= day))
+        events.append(forms.selectExpr("partner_id AS agent_id", "date_recruited AS day"))
+    quiet = F.isnull("last_order") | (F.col("last_order") == F.col("joined"))
+    overdue = quiet & (F.datediff(F.lit(day), "joined") >= follow_up_days)
     return (
-        erp.orders.where((F.col("date_order") <= day) & ~F.col("state").isin(*LOST))
+        stack(events)
+        .where(F.col("day") <= day)
         .groupBy("agent_id")
         .agg(
+            F.min("day").alias("joined"),
             F.min("date_order").alias("first_order"),
             F.max("date_order").alias("last_order"),
             F.min(F.when(F.col("date_delivery") >= day, F.col("date_delivery"))).alias("next_delivery"),
-            F.count("*").alias("order_count"),
+            F.count("date_order").alias("order_count"),
         )
-        .withColumn("kind", F.when(age == 0, "welcome").when((age == follow_up_days) & quiet, "follow_up"))
-        .where(F.col("kind").isNotNull())
+        .where(F.col("joined") >= since)
+        .withColumn("kind", F.explode(F.array_compact(F.array(F.lit("welcome"), F.when(overdue, "follow_up")))))
     )
 
 
@@ -124,18 +163,29 @@ def new_agent_messages(
     as_of: Day = REPORT_DATE,
     output: str | None = None,
     follow_up_days: int = FOLLOW_UP_DAYS,
+    since: Day | None = None,
 ) -> DataFrame:
-    """Queue the day's welcome and follow-up messages to new agents. An agent never gets the same kind twice."""
+    """Queue the welcome and follow-up messages that new agents are due. An agent never gets the same kind twice.
+
+    Agents who joined on ``since`` or later count as new, by default those of the last 30 days, so a late entry or a
+    missed night is made up for. A follow-up waits until the welcome was queued on an earlier night.
+    """
     erp, day = Erp.open(spark, source), parse_date(as_of)
-    name = _called("agent_name", "agent")
-    delivery = _if_known(" and plan to deliver it on ", F.col("next_delivery").cast("string"))
+    since = day - timedelta(days=CATCH_UP_DAYS) if since is None else parse_date(since)
+    path = f"{output_root(spark, output)}/new_agent_messages"
+    outbox = SnapshotTable(spark, path, NEW_AGENT_OUTBOX, ["agent_id", "kind"])
+    is_welcome = F.col("kind") == "welcome"
+    welcomed = outbox.read(Period(since, day)).where(is_welcome).select("agent_id", F.lit(True).alias("welcomed"))
+    steps = onboarding_steps(erp, day, since, follow_up_days).join(welcomed, "agent_id", "left")
+    due = _addressed(erp, steps.where(is_welcome | F.col("welcomed"))).join(erp.partners("mentor"), "mentor_id", "left")
+
+    name, have = _called("agent_name", "agent"), F.when(F.isnull("first_order"), "look forward to").otherwise("have")
+    delivery = _if_known(" and plan to deliver on ", F.col("next_delivery").cast("string"))
     contact = _if_known(" For help, call ", _called("mentor_name", "us"), " on ", _dialable("mentor_phone"), ".")
-    text = F.when(F.col("kind") == "welcome", F.format_string(WELCOME_TEXT, name, delivery, contact)).otherwise(
-        F.format_string(FOLLOW_UP_TEXT, name, F.lit(follow_up_days), contact)
+    text = F.when(is_welcome, F.format_string(WELCOME_TEXT, name, have, delivery, contact)).otherwise(
+        F.format_string(FOLLOW_UP_TEXT, name, F.datediff(F.lit(day), "joined"), contact)
     )
-    due = _addressed(erp, onboarding_steps(erp, day, follow_up_days)).join(erp.partners("mentor"), "mentor_id", "left")
-    path = f"{output_root(spark, output)}/new_agent_messages"
-    return _queue(SnapshotTable(spark, path, NEW_AGENT_OUTBOX, ["agent_id", "kind"]), due, text, day)
+    return _queue(outbox, due, text, day)
 
 
 def _queue(outbox: SnapshotTable, recipients: DataFrame, text: Column, day: date) -> DataFrame:

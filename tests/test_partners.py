@@ -2,6 +2,7 @@
 
 from stockroute.plans.partners.identity import partner_identity_clusters
 from stockroute.plans.partners.messages import agent_balance_messages, agent_balances, new_agent_messages
+from stockroute.sinks.versions import read_table
 from tests.rows import FRIDAY, invoice_line, line, order, partner
 from tests.support import values
 
@@ -46,7 +47,7 @@ def test_balance_messages_are_queued_once_and_keep_unreachable_agents(spark, erp
     ]
 
 
-def test_new_agents_are_welcomed_and_the_quiet_ones_followed_up(spark, erp_with):
+def test_new_agents_are_welcomed_and_the_quiet_ones_followed_up(spark, erp_with, tmp_path):
     days = {1: ["2024-01-19", "2024-01-25"], 2: ["2024-01-12"], 3: ["2024-01-12", "2024-01-15"], 4: ["2024-01-18"]}
     erp = erp_with(
         res_partner=[
@@ -57,11 +58,39 @@ def test_new_agents_are_welcomed_and_the_quiet_ones_followed_up(spark, erp_with)
             *[order(partner_id=agent, date_order=day) for agent in days for day in days[agent]],
         ],
     )
-    welcome, follow_up = values(new_agent_messages(spark, erp), "agent_id", "kind", "message")
+    assert values(new_agent_messages(spark, erp, "2024-01-18", tmp_path), "agent_id") == [2, 3, 4]
+    welcome, follow_up = values(new_agent_messages(spark, erp, FRIDAY, tmp_path), "agent_id", "kind", "message")
     assert welcome[:2] == (1, "welcome") and "2024-01-20" in welcome[2] and "Zawi on 0000000005" in welcome[2]
     assert follow_up[:2] == (2, "follow_up") and "call" not in follow_up[2]
 
 
+def test_a_late_entry_is_welcomed_exactly_once_and_an_old_hand_never(spark, erp_with, tmp_path):
+    def queued(day, *orders):
+        forms = [
+            {"partner_id": 2, "date_recruited": "2024-01-10", "create_date": "2024-01-19 08:00"},
+            *[{"partner_id": 3, "date_recruited": signed} for signed in ("2021-05-01", "2024-01-18")],
+        ]
+        erp = erp_with(res_partner=[partner()] * 3, sale_order=list(orders), agent_recruitment=forms)
+        return values(new_agent_messages(spark, erp, day, tmp_path), "agent_id", "kind")
+
+    back_dated = order(date_order="2024-01-16")
+    assert queued("2024-01-18") == []
+    assert queued("2024-01-19", back_dated) == [(1, "welcome"), (2, "welcome")]
+    assert queued("2024-01-20", back_dated) == [(2, "follow_up")]
+
+
+def test_a_charge_without_an_order_line_goes_to_the_agent_of_its_invoice(spark, erp_with, tmp_path):
+    billed = [(1, 1, 100), (1, None, 7), (2, 1, 10), (2, 2, 20), (2, None, 3), (3, None, 4)]
+    erp = erp_with(
+        res_partner=[partner()] * 2,
+        sale_order=[order(partner_id=1), order(partner_id=2)],
+        sale_order_line=[line(order_id=1), line(order_id=2)],
+        account_invoice_line=[invoice_line(invoice_id=n, sale_line_id=of, price_unit=price) for n, of, price in billed],
+    )
+    assert values(agent_balance_messages(spark, erp, FRIDAY, tmp_path), "agent_id", "balance") == [(1, 117), (2, 20)]
+    assert values(read_table(spark, f"{tmp_path}/unattributed_charges"), "amount") == [3, 4]
+
+
 def test_partners_are_linked_through_chains_but_not_through_fillers(spark, erp_with):
     people = [("Ada", "0000000001"), ("Bo", "+999 0000000001"), (" BO", "0000000002"), ("Cy", "000-000-0002")]
     fillers = [("", "0000000000"), ("", "0000000000"), (None, None)]
