@@ -18,16 +18,17 @@ from stockroute.operators.sequences import Sequences
 from stockroute.sources.erp import Erp, Source
 
 
-def ledger(erp: Erp, through: date, locations: Sequence[int] = STORES) -> DataFrame:
-    """The moves up to the end of ``through`` that cross the edge of ``locations``.
+def ledger(erp: Erp, through: date | None, locations: Sequence[int] = STORES) -> DataFrame:
+    """The moves up to the end of ``through``, or of any date, that cross the edge of ``locations``.
 
     ``qty`` is in base units, and ``change`` is the same with a minus for goods that leave.
     """
     qty, inward = F.round(base_quantity(), 3), enters(*locations)
+    dated = F.isnotnull("write_date") if through is None else before("write_date", through + timedelta(days=1))
     return (
-        erp.done_moves.where((inward | leaves(*locations)) & before("write_date", through + timedelta(days=1)))
+        erp.done_moves.where((inward | leaves(*locations)) & dated)
         .where(F.col("product_id").isNotNull() & F.col("product_qty").isNotNull() & (F.col("uom_factor") != 0))
-        .select("move_id", "product_id", "write_date", inward.alias("inward"), qty.alias("qty"))
+        .select("move_id", "product_id", "purchase_line_id", "write_date", inward.alias("inward"), qty.alias("qty"))
         .withColumn("change", F.when(F.col("inward"), F.col("qty")).otherwise(-F.col("qty")))
     )
 

@@ -12,7 +12,7 @@ from stockroute.codes import STORES
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.amounts import base_quantity, or_zero, with_doubles
 from stockroute.functions.moves import enters, leaves
-from stockroute.functions.workdays import SUNDAY, Day, parse_date
+from stockroute.functions.workdays import SUNDAY, Day, before, parse_date
 from stockroute.operators.details import join_details
 from stockroute.plans.inventory.demand import pending_orders
 from stockroute.plans.inventory.ledger import ledger
@@ -27,15 +27,15 @@ REPLENISHMENT_REPORT = Report("replenishment_report", "Replenishment")
 POOLED_REPORT = Report("pooled_replenishment_report", "Replenishment, Both Stores Together")
 
 
-def store_flows(erp: Erp, locations: Sequence[int], pool_locations: bool) -> DataFrame:
-    """Each product's all-time ``outflow``, and ``inflows`` with an item per store that received any, in one scan."""
+def store_flows(moves: DataFrame, locations: Sequence[int], pool_locations: bool) -> DataFrame:
+    """Each product's ``outflow``, and ``inflows`` with an item per store that received any, in one scan."""
     stores = [locations] if pool_locations else [[location] for location in locations]
     inflows = [
         F.when(F.bool_or(arrived), F.struct(F.sum(F.when(arrived, F.col("qty"))).alias("inflow")))
         for arrived in (F.col("location_dest_id").isin(*store) for store in stores)
     ]
     return (
-        erp.done_moves.where((enters(*locations) | leaves(*locations)) & F.col("uom_name").isNotNull())
+        moves.where((enters(*locations) | leaves(*locations)) & F.col("uom_name").isNotNull())
         .withColumn("qty", base_quantity())
         .groupBy("product_id")
         .agg(
@@ -59,20 +59,23 @@ def stock_cover(
     """Stock, sales rate, days of cover and band of stocked products, for each of their active reorder rules.
 
     A product that came in at two stores has a row for each, and both subtract its whole outflow; ``pool_locations``
-    gives one true balance instead. Sales count from ``days`` before ``day``, and run on past it unless ``bounded``.
-    Products that look alike and have the same flows, limits and sales share a row.
+    gives one true balance instead. Sales count from ``days`` before ``day``. They, the moves and the purchases run on
+    past it unless ``bounded``. Products that look alike and have the same flows, limits and sales share a row.
     """
     invoiced = erp.invoice_lines.where(
         (F.col("invoice_state") != "cancel")
         & F.col("invoice_number").startswith(prefix)
         & (F.col("date_invoice") >= day - timedelta(days=days))
     )
+    moves, bought = erp.done_moves, erp.purchase_lines
     if bounded:
-        invoiced = invoiced.where(F.col("date_invoice") <= day)
+        end = day + timedelta(days=1)
+        invoiced = invoiced.where(F.col("date_invoice") < end)
+        moves, bought = moves.where(before("write_date", end)), bought.where(before("date_order", end))
     if exclude_sundays:
         invoiced = invoiced.where(F.weekday("date_invoice") != SUNDAY)
     sales = invoiced.groupBy("product_id").agg(F.sum("quantity").alias("sales"))
-    purchases = erp.purchase_lines.groupBy("product_id").agg(F.max("date_order").alias("last_ordered"))
+    purchases = bought.groupBy("product_id").agg(F.max("date_order").alias("last_ordered"))
 
     names = ["tmpl_name", "tmpl_code", "parent_category", "category"]
     qoh, low, high = F.col("qoh"), F.col("product_min_qty"), F.col("product_max_qty")
@@ -82,7 +85,7 @@ def stock_cover(
         .withColumnRenamed("product_name", "tmpl_name")
         .select("product_id", *names, F.inline("orderpoints"))
         .where("active")
-        .join(store_flows(erp, locations, pool_locations), "product_id", "left")
+        .join(store_flows(moves, locations, pool_locations), "product_id", "left")
         .join(sales, "product_id", "left")
         .join(purchases, "product_id", "left")
         .select("*", F.inline_outer("inflows"))
@@ -116,9 +119,10 @@ def replenishment_report(
 def pooled_replenishment_report(
     spark: SparkSession, source: Source, as_of: Day = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
-    """Show cover from one true balance over both stores, and from the working-day sales up to the report date."""
-    day = parse_date(as_of)
-    cover = stock_cover(Erp.open(spark, source), day, pool_locations=True, bounded=True, exclude_sundays=True)
+    """Show cover as it stood on the report date: one true balance over both stores, and sales per working day."""
+    erp, day = Erp.open(spark, source), parse_date(as_of)
+    working_days = sum((day - timedelta(days=back)).weekday() != SUNDAY for back in range(LOOKBACK_DAYS + 1))
+    cover = stock_cover(erp, day, selling_days=working_days, pool_locations=True, bounded=True, exclude_sundays=True)
     return POOLED_REPORT.publish(cover, output, day)
 
 

@@ -1,6 +1,8 @@
+from collections import defaultdict
+
 import pytest
 
-from stockroute import Period
+from stockroute import Erp, Period
 from stockroute.plans.inventory.availability import available_vs_outbound
 from stockroute.plans.inventory.demand import pending_by_template, pending_order_allocation
 from stockroute.plans.inventory.ledger import (
@@ -9,10 +11,12 @@ from stockroute.plans.inventory.ledger import (
     stock_ageing,
     stockout_spells,
 )
-from stockroute.plans.inventory.replenishment import stock_cover
+from stockroute.plans.inventory.replenishment import pooled_replenishment_report, stock_cover
+from stockroute.plans.inventory.safety_stock import safety_stock_levels
 from stockroute.plans.inventory.stock_history import stock_history
-from tests.rows import FRIDAY, ON_FRIDAY, invoice_line, issue, line, order, product, receipt, request
-from tests.support import values
+from stockroute.plans.inventory.valuation import monthly_valuation, stock_valuation
+from tests.rows import FRIDAY, ON_FRIDAY, bill_line, invoice_line, issue, line, order, product, purchase, receipt, request
+from tests.support import duckdb_over, values
 
 
 def test_availability_averages_stock_and_converts_receipts(erp_with):
@@ -109,3 +113,73 @@ def test_stock_goes_to_the_earliest_delivery_first(spark, erp_with, many_tasks):
     allocation = pending_order_allocation(spark, erp)
     assert values(allocation, "order_id", "allocated", "shortfall") == [(1, 0, 5), (2, 5, 0), (3, 2, 3)]
     assert values(pending_by_template(erp, FRIDAY), "tmpl_name", "qty_pending") == [("Soap", 15), (None, None)]
+
+
+def test_the_pooled_report_knows_nothing_after_its_date_and_divides_by_the_days_counted(spark, erp_with):
+    erp = erp_with(
+        product_product=[product(orderpoints=[{"product_min_qty": 20, "product_max_qty": 50, "active": True}])],
+        stock_move=[receipt(product_qty=10), receipt(product_qty=99, write_date="2024-01-20")],
+        purchase_order_line=[purchase(date_order=day) for day in ("2024-01-05", "2024-01-20")],
+        account_invoice_line=[invoice_line(quantity=54), invoice_line(quantity=99, date_invoice="2024-01-20")],
+    )
+    report = values(pooled_replenishment_report(spark, erp, FRIDAY), "qoh", "daily_sales", "cover_days", "last_ordered")
+    assert report == [(10, 2, 5, "2024-01-05 00:00:00")]
+
+
+def test_safety_stock_allows_for_the_spread_of_demand_and_of_lead_times(spark, erp_with):
+    # Demand of 8, 0, 0 and 0 has the mean 2 and the variance 12. Lead times of 2 and 4 days have 3 and 1.
+    erp = erp_with(
+        product_product=[product()],
+        sale_order=[order(date_order="2024-01-16")],
+        sale_order_line=[line(product_uom_qty=8)],
+        purchase_order_line=[purchase(date_order="2024-01-01", product_qty=1)] * 2,
+        stock_move=[receipt(purchase_line_id=n, product_qty=1, write_date=f"2024-01-0{1 + 2 * n}") for n in (1, 2)],
+    )
+    [found] = values(safety_stock_levels(spark, erp, FRIDAY, days=4), "daily_demand", "lead_days", "suggested_min")
+    assert found == pytest.approx((2, 3, 2 * 3 + 1.644854 * (3 * 12 + 2**2 * 1) ** 0.5))
+
+
+def test_only_billed_receipts_move_the_average_cost(spark, erp_with):
+    erp = erp_with(
+        product_product=[product(standard_price=2)],
+        account_invoice_line=[bill_line(purchase_line_id=1, price_unit=10, uom_factor=0.5)],
+        stock_move=[
+            receipt(product_qty=10, write_date="2023-12-01"),
+            issue(product_qty=4, write_date="2023-12-02"),
+            receipt(product_qty=3, purchase_line_id=1, write_date="2024-01-01"),
+            issue(product_qty=10, write_date="2024-01-02"),
+            receipt(product_qty=2, purchase_line_id=1, write_date="2024-02-01"),
+        ],
+    )
+    expected = [(6, 2, 12, 8), (-1, 3, -3, 30), (1, 5, 5, 0)]
+    assert [row[2:] for row in values(stock_valuation(spark, erp))] == [pytest.approx(row) for row in expected]
+
+
+def test_valuing_in_short_runs_equals_following_every_move(spark, messy, many_tasks):
+    moves = duckdb_over(messy).sql("""
+        WITH costs AS (
+            SELECT purchase_line_id, sum(quantity::DOUBLE * price_unit) / sum(quantity / uom_factor) AS cost
+            FROM account_invoice_line
+            WHERE invoice_type = 'in_invoice' AND invoice_state IN ('open', 'paid')
+              AND quantity > 0 AND price_unit > 0 AND uom_factor > 0
+            GROUP BY ALL
+        )
+        SELECT product_id, strftime(write_date, '%Y-%m-01'), location_dest_id IN (12, 61) AS inward,
+               round((product_qty / nullif(uom_factor, 0))::DECIMAL(38, 12), 3) AS qty, cost,
+               coalesce(standard_price, 0)::DOUBLE
+        FROM stock_move m LEFT JOIN costs USING (purchase_line_id) LEFT JOIN product_product p ON p.id = product_id
+        WHERE state = 'done' AND inward <> (location_id IN (12, 61)) AND qty > 0
+          AND product_id IS NOT NULL AND write_date IS NOT NULL
+        ORDER BY product_id, write_date, m.id
+    """)
+    stock, average, spent, closing = defaultdict(float), {}, defaultdict(float), {}
+    for item, month, inward, qty, cost, standard in moves.fetchall():
+        qty, held = float(qty), max(stock[item], 0)
+        average.setdefault(item, standard)
+        if inward and cost is not None:
+            average[item] = (held * average[item] + qty * cost) / (held + qty)
+        spent[item, month] += 0 if inward else qty * average[item]
+        stock[item] += qty if inward else -qty
+        closing[item, month] = stock[item], average[item], stock[item] * average[item], spent[item, month]
+    found = {row[:2]: row[2:] for row in values(monthly_valuation(Erp.open(spark, messy), steps_per_fold=2))}
+    assert len(found) > 50 and found == {key: pytest.approx(row, abs=1e-6) for key, row in closing.items()}
