@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,28 +23,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ITEMS_PER_TASK = 50_000
 
 
-def pack(items: DataFrame, key: Sequence[str], capacity: int, limit: int = ITEMS_PER_TASK) -> DataFrame:
+def pack(items: DataFrame, key: Sequence[str], capacity: int | Column, limit: int = ITEMS_PER_TASK) -> DataFrame:
     """Add a ``bin_no``, running from 1 in each group, to rows with an ``item`` id and a whole, non-negative ``size``.
 
-    An item larger than ``capacity`` gets a bin to itself, and no two bins of a group would fit into one. Packing is
-    best-fit decreasing. A group of more than ``limit`` items is packed in pieces, whose emptiest bins are combined.
+    ``capacity`` is a number, or an expression of the ``key`` columns. A larger item gets a bin to itself, and no two
+    bins of a group would fit into one.
+
+    A group's items are dealt in order of size, like cards, into as few hands as hold at most ``limit`` each. All hands
+    thus have the same mix of sizes. Each is packed best-fit decreasing, and their emptiest bins are combined.
     """
     items = pin(items)
     oversized = oversized_groups(items, key, limit)
+    # With a single hand there is nothing to deal or to combine.
     if oversized.isEmpty():
         return _pack_groups(items, key, capacity).select(*items.columns, "bin_no")
     ordinary = _pack_groups(join_groups(items, oversized, key, "left_anti"), key, capacity)
-    large = _pack_in_pieces(join_groups(items, oversized, key), key, capacity, limit)
+    large = _pack_in_hands(join_groups(items, oversized, key), key, capacity, limit)
     return stack([ordinary, large]).select(*items.columns, "bin_no")
 
 
-def _pack_in_pieces(items: DataFrame, key: Sequence[str], capacity: int, limit: int) -> DataFrame:
-    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("group_size") / limit) + 1)
-    packed = pin(_pack_groups(items.withColumn("piece", piece), [*key, "piece"], capacity))
-    bins = packed.groupBy(*key, "piece", F.col("bin").alias("first_bin"), "bin").agg(F.sum("size").alias("size"))
-    # Only a piece's emptiest bin can be half empty. Combining those leaves one such bin in the group at most, and if
+def _pack_in_hands(items: DataFrame, key: Sequence[str], capacity: int | Column, limit: int) -> DataFrame:
+    hand = F.col("place") % F.ceil(F.col("group_size") / limit)
+    dealt = numbered(items, key, ["size", "item"], "place").withColumn("hand", hand).drop("place")
+    packed = pin(_pack_groups(dealt, [*key, "hand"], capacity))
+    bins = packed.groupBy(*key, "hand", F.col("bin").alias("first_bin"), "bin").agg(F.sum("size").alias("size"))
+    # Only a hand's emptiest bin can be half empty. Combining those leaves one such bin in the group at most, and if
     # that fits together with any other, it does so with the next emptiest.
-    bins = _combine_emptiest(bins, key, [*key, "piece"], 1, capacity)
+    bins = _combine_emptiest(bins, key, [*key, "hand"], 1, capacity)
     bins = _combine_emptiest(bins, key, key, 2, capacity)
     numbers = numbered(bins.select(*key, "bin").distinct(), key, ["bin"], "bin_no")
     renumbered = join_groups(bins, numbers, [*key, "bin"]).select(
@@ -54,7 +59,7 @@ def _pack_in_pieces(items: DataFrame, key: Sequence[str], capacity: int, limit:
 
 
 def _combine_emptiest(
-    bins: DataFrame, key: Sequence[str], among: Sequence[str], count: int, capacity: int
+    bins: DataFrame, key: Sequence[str], among: Sequence[str], count: int, capacity: int | Column
 ) -> DataFrame:
     """Take the ``count`` emptiest bins for each value of ``among``, and pack those of a group as if they were items."""
     emptiest = (
@@ -68,7 +73,7 @@ def _combine_emptiest(
     return pin(moved.withColumn("bin", F.coalesce("moved_to", "bin")).drop("moved_to"))
 
 
-def _pack_groups(items: DataFrame, key: Sequence[str], capacity: int) -> DataFrame:
+def _pack_groups(items: DataFrame, key: Sequence[str], capacity: int | Column) -> DataFrame:
     """Pack each group within one task. Besides its number, a ``bin`` is known by the first item put into it."""
     others = [name for name in items.columns if name not in (*key, "size", "item")]
     largest_first = F.sort_array(F.collect_list(F.struct("size", "item", *others)), asc=False)

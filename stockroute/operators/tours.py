@@ -1,82 +1,166 @@
 """Short round trips from a depot for vehicles of limited capacity.
 
-A depot's drops are swept into sectors by bearing (Gillett and Miller, 1974). Each sector is planned by itself with the
-savings method (Clarke and Wright, 1964), and each tour is then untangled with 2-opt.
+Every drop begins as a tour of its own. A depot's tours are swept by bearing into sectors of bounded size (Gillett and
+Miller, 1974), and each sector is planned anew with the savings method (Clarke and Wright, 1964), by moving single drops
+and with 2-opt. The sweep is then turned, so that its edges fall elsewhere, until the tours stop getting shorter.
 """
 
+import math
 import sys
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stockroute.functions.geo import AXES, EARTH_RADIUS_M
-from stockroute.operators.frames import spread
-from stockroute.operators.sequences import Sequences, numbered
-from stockroute.sources.schemas import COUNT, record
+from stockroute.operators.frames import spread, stack
+from stockroute.operators.groups import join_groups
+from stockroute.operators.sequences import Sequences
+from stockroute.sources.schemas import COUNT, INTEGER, record
 from stockroute.storage import pin
 
 # Executors get this module's functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DROPS_PER_SECTOR = 250
-PLAN_COLUMNS = ("tour", "stop_no", "leg_m", "tour_m")
+DROPS_PER_SECTOR = 1_000
+GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
 
+# A group is settled after this many sweeps in a row that each saved less than this share of its distance.
+IDLE_SWEEPS = 4
+LEAST_GAIN = 1e-4
 
-def plan_tours(drops: DataFrame, key: Sequence[str], capacity: int, sector_size: int = DROPS_PER_SECTOR) -> DataFrame:
+
+def plan_tours(
+    drops: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int = DROPS_PER_SECTOR
+) -> DataFrame:
     """Put every drop on a tour, giving its ``vehicle_no``, ``stop_no``, ``leg_m`` and the round trip's ``tour_m``.
 
     ``drops`` has the ``key`` columns, a ``drop_id``, a whole ``size``, cartesian ``x``, ``y`` and ``z``, and a struct
-    ``depot`` with the same three, equal within a group. A drop larger than ``capacity`` travels alone.
+    ``depot`` with the same three, equal within a group. ``capacity`` is a number or an expression of the key, and a
+    larger drop travels alone. A sector has at most ``sector_size`` drops, and one more tour.
     """
-    x, y, z = (F.col(axis) for axis in AXES)
+    alone = F.array(F.struct("drop_id", "size", *AXES))
+    tours = drops.select(*key, "depot", F.lit(0).alias("idle"), alone.alias("tour"))
+    settled = []
+    for sweep in count():
+        sectors = pin(_sweep(tours, key, capacity, sector_size, sweep * GOLDEN_ANGLE))
+        idle = F.when(F.sum("saved_m") > LEAST_GAIN * F.sum("total_m"), 0).otherwise(F.max("idle") + 1)
+        # A group that fits into one sector has no edge to move.
+        unsettled = sectors.groupBy(*key).agg(idle.alias("idle"), F.count("*").alias("sectors"))
+        unsettled = unsettled.where((F.col("sectors") > 1) & (F.col("idle") < IDLE_SWEEPS))
+        if unsettled.isEmpty():
+            return _stops(stack([*settled, sectors]), key)
+        settled.append(pin(join_groups(sectors, unsettled, key, "left_anti")))
+        remaining = join_groups(sectors.drop("idle"), unsettled, key)
+        tours = remaining.select(*key, "depot", "idle", F.explode("tours").alias("tour"))
+
+
+def _sweep(tours: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int, turn: float) -> DataFrame:
+    """Cut each group into sectors of whole tours, starting at the bearing ``turn``, and give each its new ``tours``."""
+    x, y, z = (F.aggregate(f"tour.{axis}", F.lit(0.0), lambda so_far, value: so_far + value) for axis in AXES)
     up_x, up_y, up_z = (F.col(f"depot.{axis}") / EARTH_RADIUS_M for axis in AXES)
     bearing = F.atan2(up_x * y - up_y * x, z * (up_x * up_x + up_y * up_y) - up_z * (up_x * x + up_y * y))
+    placed = tours.withColumns({"bearing": F.pmod(bearing - turn, math.tau), "first": F.array_min("tour.drop_id")})
+    swept = Sequences.of(placed, key, ["bearing", "first"]).running_sums(drops_so_far=F.size("tour")).rows
+
     coordinates = F.concat(*[F.array_prepend(f"drops.{axis}", F.col(f"depot.{axis}")) for axis in AXES])
-    swept = numbered(drops.withColumn("bearing", bearing), key, ["bearing", "drop_id"], "place")
-    sectors = pin(
-        spread(swept.withColumn("sector", F.ceil(F.col("place") / sector_size)), *key, "sector")
-        .groupBy(*key, "sector", "depot")
-        .agg(F.sort_array(F.collect_list(F.struct("drop_id", "size", *AXES))).alias("drops"))
-        .withColumn("plan", _plan_sectors(coordinates, "drops.size", F.lit(capacity)))
-        .select(*key, "sector", "drops.drop_id", "plan")
+    plan = _plan_sectors(coordinates, "drops.size", F.transform("tours", lambda tour: F.size(tour)), F.lit(capacity))
+    new_tours = F.transform("plan.tours", lambda tour: F.transform(tour, lambda point: F.element_at("drops", point)))
+    return (
+        spread(swept.withColumn("sector", F.ceil(F.col("drops_so_far") / sector_size)), *key, "sector")
+        .groupBy(*key, "sector", "depot", "idle")
+        .agg(F.sort_array(F.collect_list("tour")).alias("tours"))
+        .withColumn("drops", F.flatten("tours"))
+        .withColumn("plan", plan)
+        .select(*key, "sector", "depot", "idle", new_tours.alias("tours"), "plan.legs", "plan.total_m", "plan.saved_m")
     )
-    tours = F.array_max("plan.tour")
+
+
+def _stops(sectors: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per drop. Vehicles are numbered from the sectors' counts, of which a group has few."""
+    counts = sectors.select(*key, "sector", F.size("legs").alias("vehicles"))
+    earlier = F.sum("vehicles").over(Window.partitionBy(*key).orderBy("sector")) - F.col("vehicles")
     return (
-        Sequences.of(sectors, key, ["sector"])
-        .running_sums(tours_so_far=tours)
-        .rows.select(
+        join_groups(sectors, counts.withColumn("earlier", earlier), [*key, "sector"])
+        .select(*key, "earlier", F.posexplode(F.arrays_zip("tours", "legs")).alias("number", "trip"))
+        .withColumn("tour_m", F.aggregate("trip.legs", F.lit(0).cast(COUNT), lambda so_far, leg: so_far + leg))
+        .select("*", F.posexplode("trip.tours.drop_id").alias("place", "drop_id"))
+        .selectExpr(
             *key,
-            (F.col("tours_so_far") - tours).alias("earlier_tours"),
-            F.inline(F.arrays_zip("drop_id", *[f"plan.{name}" for name in PLAN_COLUMNS])),
+            "drop_id",
+            "int(earlier + number + 1) AS vehicle_no",
+            "place + 1 AS stop_no",
+            "trip.legs[place] AS leg_m",
+            "tour_m",
         )
-        .selectExpr(*key, "drop_id", "int(earlier_tours + tour) AS vehicle_no", "int(stop_no)", "leg_m", "tour_m")
     )
 
 
-@F.pandas_udf(record(**dict.fromkeys(PLAN_COLUMNS, ArrayType(COUNT))))
-def _plan_sectors(coordinates: pd.Series, sizes: pd.Series, capacities: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_plan_sector, coordinates, sizes, capacities), columns=list(PLAN_COLUMNS))
+@F.pandas_udf(
+    record(tours=ArrayType(ArrayType(INTEGER)), legs=ArrayType(ArrayType(COUNT)), total_m=COUNT, saved_m=COUNT)
+)
+def _plan_sectors(coordinates: pd.Series, sizes: pd.Series, stops: pd.Series, capacities: pd.Series) -> pd.DataFrame:
+    plans = map(_plan_sector, coordinates, sizes, stops, capacities)
+    return pd.DataFrame(plans, columns=["tours", "legs", "total_m", "saved_m"])
 
 
-def _plan_sector(coordinates: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Each of ``PLAN_COLUMNS`` for every drop of a sector. Point 0 is the depot, and the drops follow."""
-    points = coordinates.reshape(3, -1, 1)
-    chords = np.sqrt(((points - points.transpose(0, 2, 1)) ** 2).sum(axis=0))
+def _plan_sector(coordinates: np.ndarray, sizes: np.ndarray, stops: np.ndarray, capacity: int) -> tuple:
+    """Improve both a fresh plan and the present tours, and keep the shorter.
+
+    Point 0 is the depot. The drops follow, tour by tour, and ``stops`` says how many each tour has.
+    """
+    chords = np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in coordinates.reshape(3, -1)))
     diameter = 2 * EARTH_RADIUS_M
     metres = np.floor(diameter * np.arcsin(np.minimum(chords / diameter, 1)) + 0.5).astype(np.int64)
-
-    plan = np.zeros((len(metres), len(PLAN_COLUMNS)), np.int64)
-    for number, tour in enumerate(_join_by_savings(metres, np.append(0, sizes), capacity), start=1):
-        path = _untangle(np.array([0, *tour, 0]), metres)
-        legs = metres[path[:-1], path[1:]]
-        for stop_no, point in enumerate(path[1:-1], start=1):
-            plan[point] = number, stop_no, legs[stop_no - 1], legs.sum()
-    return plan[1:].T.tolist()
+    sizes = np.append(0, sizes)
+
+    def legs(tour: Sequence[int]) -> list[int]:
+        return metres[[0, *tour], [*tour, 0]].tolist()
+
+    def length(plan: list) -> int:
+        return sum(sum(legs(tour)) for tour in plan)
+
+    def improved(plan: list) -> list[list[int]]:
+        moved = _move_drops(plan, metres, sizes, capacity)
+        return [_untangle(np.array([0, *tour, 0]), metres)[1:-1].tolist() for tour in moved]
+
+    present = [tour.tolist() for tour in np.split(np.arange(1, len(sizes)), np.cumsum(stops)[:-1])]
+    plans = [_join_by_savings(metres, sizes, capacity), *([present] if stops.max() > 1 else [])]
+    best = min(map(improved, plans), key=length)
+    return best, [legs(tour) for tour in best], length(best), length(present) - length(best)
+
+
+def _move_drops(tours: list[list[int]], metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
+    """Keep moving drops into legs of other tours that have room, wherever that shortens the whole."""
+    while len(tours) > 1:
+        tours = [list(tour) for tour in tours if tour]
+        starts = np.concatenate([[0, *tour] for tour in tours])
+        ends = np.concatenate([[*tour, 0] for tour in tours])
+        owners = np.cumsum(starts == 0) - 1
+        into = np.flatnonzero(ends)
+        drops, legs = ends[into], metres[starts, ends]
+        saved = legs[into] + legs[into + 1] - metres[starts[into], ends[into + 1]]
+        gains = saved[:, None] + legs - metres[drops][:, starts] - metres[drops][:, ends]
+        rooms = capacity - np.array([sizes[tour].sum() for tour in tours])
+        gains[(owners[into][:, None] == owners) | (sizes[drops][:, None] > rooms[owners])] = 0
+
+        # Moves that share no tour do not affect each other, so the best of them are all made at once.
+        best, touched = gains.max(axis=1), set()
+        for row in np.argsort(-best, kind="stable")[: np.count_nonzero(best > 0)]:
+            leg = gains[row].argmax()
+            source, target = owners[into[row]], owners[leg]
+            if touched.isdisjoint((source, target)):
+                touched |= {source, target}
+                tours[source].remove(drops[row])
+                tours[target].insert(tours[target].index(starts[leg]) + 1 if starts[leg] else 0, int(drops[row]))
+        if not touched:
+            break
+    return tours
 
 
 def _join_by_savings(metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.functions.amounts import or_zero, with_doubles
 from stockroute.functions.geo import AXES, EARTH_RADIUS_M, cartesian, is_located
 from stockroute.functions.profiles import first_profile, is_stop
 from stockroute.operators.frames import stack
-from stockroute.operators.groups import join_groups
+from stockroute.operators.groups import join_groups, latest_per_key
 from stockroute.operators.nearest import nearest_within
 from stockroute.operators.packing import pack
 from stockroute.operators.tours import plan_tours
@@ -35,18 +34,20 @@ def _milligrams(payload_kg: float) -> int:
     return round(payload_kg * MILLIGRAMS)
 
 
-def weighed_orders(erp: Erp, capacity: int) -> DataFrame:
-    """Confirmed orders with their ``weight_kg``, and as ``size`` the milligrams up to just over a full vehicle."""
+def _size(capacity: int | Column) -> Column:
+    """An order's weight in milligrams, up to just over a full vehicle."""
+    return F.least((F.col("weight_kg") * MILLIGRAMS).try_cast("long"), F.lit(capacity) + 1)
+
+
+def weighed_orders(erp: Erp) -> DataFrame:
+    """Confirmed orders with their ``weight_kg``."""
     weights = (
         erp.lines.join(erp.products, "product_id")
         .where((F.col("qty") > 0) & (F.col("weight") > 0))
         .groupBy("order_id")
         .agg(F.sum(F.col("qty") * F.col("weight")).alias("weight_kg"))
     )
-    weight, overweight = or_zero("weight_kg"), F.lit(Decimal(capacity + 1) / MILLIGRAMS)
-    return erp.confirmed_orders.join(weights, "order_id", "left").withColumns(
-        {"weight_kg": weight, "size": (F.least(weight, overweight) * MILLIGRAMS).cast("long")}
-    )
+    return erp.confirmed_orders.join(weights, "order_id", "left").withColumn("weight_kg", or_zero("weight_kg"))
 
 
 def agent_places(erp: Erp, off_route_too: bool = False) -> DataFrame:
@@ -73,10 +74,10 @@ def vehicle_packing(spark: SparkSession, source: Source, payload_kg: float = PAY
     erp, capacity = Erp.open(spark, source), _milligrams(payload_kg)
     trip = ["date_delivery", "route_id"]
     orders = (
-        weighed_orders(erp, capacity)
+        weighed_orders(erp)
         .where(F.col("date_delivery").isNotNull())
         .join(erp.agent_routes, "agent_id")
-        .select(F.col("order_id").alias("item"), *trip, "weight_kg", "size")
+        .select(F.col("order_id").alias("item"), *trip, "weight_kg", _size(capacity).alias("size"))
     )
     packed = pack(orders, trip, capacity)
     return with_doubles(packed.selectExpr("item AS order_id", *trip, "weight_kg", "bin_no AS vehicle_no"))
@@ -91,20 +92,38 @@ def estimated_depots(places: DataFrame) -> DataFrame:
     return centres.withColumns({axis: F.col(axis) * to_surface for axis in AXES})
 
 
+def known_depots(erp: Erp, places: DataFrame) -> DataFrame:
+    """The extract's depots, of which the first counts where a name comes twice, or else ``estimated_depots``."""
+    if not erp.has_optional("delivery_region"):
+        return estimated_depots(places)
+    depots = latest_per_key(erp.table("delivery_region"), ["name"], -F.col("id").cast("decimal(20,0)"))
+    return depots.withColumnRenamed("name", "region_name").withColumns(cartesian())
+
+
 def with_depots(places: DataFrame, depots: DataFrame) -> DataFrame:
-    """Add the position of each place's ``depot``. A place whose own depot is not known goes to the nearest one."""
-    depots = pin(depots.select("region_name", *AXES, F.xxhash64("region_name").alias("target")))
+    """Add each place's ``depot`` and its ``capacity``. A place whose own depot is not known goes to the nearest one."""
+    depots = pin(depots.select("region_name", "capacity", *AXES, F.xxhash64("region_name").alias("target")))
     strays = places.join(depots, "region_name", "left_anti").withColumnRenamed("agent_id", "seeker")
     nearest = nearest_within(strays, depots, ANYWHERE_M).withColumnRenamed("seeker", "agent_id")
     return (
         places.join(nearest, "agent_id", "left")
         .select("agent_id", *AXES, F.coalesce("target", F.xxhash64("region_name")).alias("target"))
-        .join(depots.select("target", "region_name", F.struct(*AXES).alias("depot")), "target")
+        .join(depots.select("target", "region_name", "capacity", F.struct(*AXES).alias("depot")), "target")
     )
 
 
+def as_drops(orders: DataFrame) -> DataFrame:
+    """Bundle an agent's orders of a day into as few drops as fit a vehicle, each known by its first order."""
+    visit = ["load_date", "agent_id", "capacity"]
+    totals = orders.groupBy(*visit).agg(F.min("item").alias("drop_id"), F.sum("size").alias("load"))
+    orders, fits = join_groups(orders, totals, visit), F.col("load") <= F.col("capacity")
+    packed = pack(orders.where(~fits).drop("drop_id"), visit, F.col("capacity"))
+    firsts = packed.groupBy(*visit, "bin_no").agg(F.min("item").alias("drop_id"))
+    return stack([orders.where(fits), join_groups(packed, firsts, [*visit, "bin_no"])])
+
+
 def vehicle_route_plan(
-    spark: SparkSession, source: Source, payload_kg: float = PAYLOAD_KG, depots: DataFrame | None = None
+    spark: SparkSession, source: Source, payload_kg: float | None = None, depots: DataFrame | None = None
 ) -> DataFrame:
     """Plan each day's vehicle tours from each depot, for the least distance that the savings method finds.
 
@@ -112,29 +131,29 @@ def vehicle_route_plan(
     stop before or the depot, and ``tour_m`` the vehicle's whole round trip. Orders whose agent has no position cannot
     be planned and have a null ``vehicle_no``.
 
-    The ERP does not say where depots are. Pass ``depots`` with one ``latitude`` and ``longitude`` per ``region_name``,
-    or each is taken to lie in the middle of its agents.
+    Depots and their vehicles' payloads come from the table ``delivery_region``, or from ``depots``, with one
+    ``latitude`` and ``longitude`` per ``region_name``. Without either, each depot is taken to lie in the middle of its
+    agents. ``payload_kg`` sets one payload for all depots, which is 300 kg where none is known.
     """
-    erp, capacity = Erp.open(spark, source), _milligrams(payload_kg)
+    erp = Erp.open(spark, source)
     places = agent_places(erp, off_route_too=True)
-    places = with_depots(places, estimated_depots(places) if depots is None else depots.withColumns(cartesian()))
+    depots = known_depots(erp, places) if depots is None else depots.withColumns(cartesian())
+    if payload_kg is None and "payload_kg" in depots.columns:
+        capacity = F.greatest((F.col("payload_kg") * MILLIGRAMS).cast("long"), F.lit(0))
+    else:
+        capacity = F.lit(_milligrams(PAYLOAD_KG if payload_kg is None else payload_kg)).cast("long")
     day = ["load_date", "region_name"]
     orders = pin(
-        weighed_orders(erp, capacity)
-        .join(places, "agent_id", "left")
-        .withColumn("load_date", F.explode(travel_days()))
-        .select(*day, "agent_id", F.col("order_id").alias("item"), "weight_kg", "size", *AXES, "depot")
+        weighed_orders(erp)
+        .join(with_depots(places, depots.withColumn("capacity", capacity)), "agent_id", "left")
+        .withColumns({"load_date": F.explode(travel_days()), "size": _size(F.col("capacity"))})
+        .select(*day, "capacity", "agent_id", F.col("order_id").alias("item"), "weight_kg", "size", *AXES, "depot")
     )
 
-    # An agent's orders are first bundled into as few drops as fit a vehicle, and tours are planned over those.
-    bundle = ["load_date", "agent_id", "bin_no"]
-    bundled = pin(pack(orders.where(F.col("depot").isNotNull()), ["load_date", "agent_id"], capacity))
-    drops = bundled.groupBy(*bundle, "region_name", *AXES, "depot").agg(
-        F.min("item").alias("drop_id"), F.sum("size").alias("size")
-    )
-    planned = join_groups(bundled, drops.select(*bundle, "drop_id"), bundle).join(
-        plan_tours(drops, day, capacity), [*day, "drop_id"]
-    )
+    bundled = pin(as_drops(orders.where(F.col("depot").isNotNull())))
+    drops = bundled.groupBy(*day, "capacity", "drop_id", *AXES, "depot").agg(F.sum("size").alias("size"))
+    tours = plan_tours(drops, [*day, "capacity"], F.col("capacity"))
+    planned = bundled.join(tours.drop("capacity"), [*day, "drop_id"])
     return with_doubles(
         stack([planned, orders.where(F.col("depot").isNull())]).selectExpr(
             *day, "vehicle_no", "stop_no", "agent_id", "item AS order_id", "weight_kg", "leg_m", "tour_m"

@@ -178,7 +178,7 @@ def test_tours_are_feasible_and_close_to_the_shortest(spark, many_tasks):
 
 
 def test_the_route_plan_accounts_for_every_trip_of_every_order(spark, extract):
-    plan = vehicle_route_plan(spark, extract).toPandas()
+    plan = vehicle_route_plan(spark, extract, payload_kg=300).toPandas()
     assert len(plan) == sum(values(daily_route_loads(spark, extract), "order_count"))
     assert not plan.duplicated(["load_date", "order_id"]).any()
     loads = plan.groupby(["load_date", "region_name", "vehicle_no"]).weight_kg.agg(["sum", "size"])
@@ -208,3 +208,39 @@ def test_a_stray_coordinate_does_not_move_an_estimated_depot(spark):
     places = located(spark, "region_name string", [*[("Hill", 1.0, 36.0)] * 2, ("Hill", -80.0, -170.0)])
     [depot], [village] = values(estimated_depots(places), *AXES), values(places.where("latitude = 1").limit(1), *AXES)
     assert math.dist(depot, village) < 100
+
+
+def test_a_day_of_two_thousand_drops_is_planned_in_sectors_as_well_as_in_one_piece(spark):
+    rng, depot = random.Random(5), (1.0, 36.0)
+    rows = [(0, number, rng.randrange(1, 20), *at) for number, at in enumerate(scatter(rng, 2000, depot, 0.3))]
+    at_depot = F.struct(*[value.alias(axis) for axis, value in cartesian(*map(F.lit, depot)).items()])
+    drops = located(spark, "day int, drop_id long, size long", rows).withColumn("depot", at_depot)
+    whole, cut = (
+        values(plan_tours(drops, ["day"], 300, **options).where("stop_no = 1"), "tour_m")
+        for options in ({"sector_size": 2000}, {})
+    )
+    assert sum(cut) <= sum(whole) and len(cut) <= len(whole)
+
+
+def test_dealing_a_group_into_hands_costs_at_most_a_vehicle_per_hand(spark):
+    rng = random.Random(6)
+    items = frame(spark, "trip int, item long, size long", [(0, n, rng.randrange(300_000)) for n in range(6000)])
+    whole, dealt = (max(values(pack(items, ["trip"], 300_000, limit), "bin_no")) for limit in (6000, 2000))
+    assert dealt <= whole + 3
+
+
+def test_each_depot_has_the_place_and_payload_that_the_extract_gives_it(spark, erp_with):
+    sites = [("Hill", 36.0, 100), ("Lake", 37.0, 250), ("Hill", 50.0, 900)]
+    erp = erp_with(
+        delivery_region=[dict(name=name, latitude=1, longitude=east, payload_kg=kg) for name, east, kg in sites],
+        res_partner=[
+            partner(profiles=[{"route_id": 1, "region_name": name, "latitude": 1, "longitude": 36.4}])
+            for name in ("Hill", "Lake")
+        ],
+        sale_order=[order(partner_id=number) for number in (1, 1, 2, 2)],
+        sale_order_line=[line(order_id=number, product_uom_qty=80) for number in (1, 2, 3, 4)],
+        product_product=[product(weight=1)],
+    )
+    hill, lake = (2 * metres((1, 36.4), (1, east)) for east in (36, 37))
+    plan = values(vehicle_route_plan(spark, erp), "region_name", "vehicle_no", "tour_m")
+    assert plan == [("Hill", 1, hill), ("Hill", 2, hill), ("Lake", 1, lake), ("Lake", 1, lake)]
