@@ -9,7 +9,7 @@ from stockroute.defaults import LAST_FORTNIGHT
 from stockroute.functions.amounts import or_zero
 from stockroute.functions.workdays import Day, parse_date
 from stockroute.models.store import Model, ModelStore
-from stockroute.operators.frames import stack
+from stockroute.operators.frames import spread, stack
 from stockroute.operators.groups import join_groups
 from stockroute.operators.sequences import numbered
 from stockroute.sources.erp import Erp, Source
@@ -18,6 +18,9 @@ from stockroute.storage import pin
 # A depot's buying habits are blended with this many agents who buy like the country as a whole.
 PRIOR_AGENTS = 100
 
+# An agent who buys nearly everything needs nearly a whole chart, which is dealt out in blocks of this many places.
+PLACES_PER_BLOCK = 256
+
 
 def first_purchases(erp: Erp) -> DataFrame:
     """The first day on which each agent bought each product, with the agent's depot."""
@@ -56,12 +59,15 @@ def recommend(model: Model, purchases: DataFrame, count: int) -> DataFrame:
     An agent who has bought ``n`` products finds them within the first ``count + n`` places of the depot's chart and the
     national one, so the result is exact without scoring every agent against every product.
     """
+    depth, first = F.col("bought") + count, F.col("first_place")
     places = (
         purchases.groupBy("agent_id", "region_name")
         .agg(F.count("*").alias("bought"))
         .join(model.tables["depots"], "region_name", "left")
         .withColumn("region_name", F.explode(F.array_distinct(F.array("region_name", F.lit(None)))))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + count)))
+        .withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
+        .transform(spread, "agent_id", "first_place")
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + PLACES_PER_BLOCK - 1, depth))))
     )
     score = F.max(F.col("appeal") / (or_zero("agents") + model.parameters["prior_agents"]))
     best_first = Window.partitionBy("agent_id").orderBy(F.desc("score"), "product_id")

@@ -11,7 +11,7 @@ from stockroute.codes import CUSTOMER_INVOICE, DISPATCHING, SUPPLIER_BILL
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.amounts import base_quantity, base_unit_price, or_zero, rounded, total, with_doubles
 from stockroute.functions.workdays import Day, day_of, parse_date, previous_working_day
-from stockroute.operators.details import join_details
+from stockroute.operators.details import join_details, narrowed, pin_if_costly
 from stockroute.operators.sequences import as_of_join
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
@@ -28,7 +28,7 @@ def _saleable_products(erp: Erp) -> DataFrame:
     return erp.products.where(F.col("active") & F.col("sale_ok")).join(erp.categories, "category_id")
 
 
-def last_invoiced(erp: Erp, **invoice_types: str) -> DataFrame:
+def last_invoiced(posted_lines: DataFrame, **invoice_types: str) -> DataFrame:
     """Per product, a struct for each named invoice type that describes its latest posted line, found in one scan.
 
     A line without a creation time counts as the latest, and ties go to the highest id.
@@ -37,7 +37,7 @@ def last_invoiced(erp: Erp, **invoice_types: str) -> DataFrame:
     recency = F.struct(F.isnull("create_date"), "create_date", "invoice_line_id")
     kind = F.col("invoice_type")
     return (
-        erp.posted_invoice_lines.where(kind.isin(*invoice_types.values()))
+        posted_lines.where(kind.isin(*invoice_types.values()))
         .groupBy("product_id")
         .agg(*[F.max_by(line, F.when(kind == wanted, recency)).alias(name) for name, wanted in invoice_types.items()])
     )
@@ -50,7 +50,7 @@ def products_sold_at_a_loss(erp: Erp) -> DataFrame:
     """
     return (
         _saleable_products(erp)
-        .join(last_invoiced(erp, bill=SUPPLIER_BILL), "product_id", "left")
+        .join(last_invoiced(erp.posted_invoice_lines, bill=SUPPLIER_BILL), "product_id", "left")
         .where(or_zero(base_unit_price("bill")) > F.col("list_price"))
         .select(
             "product_id",
@@ -86,7 +86,7 @@ def latest_prices(erp: Erp, day: date) -> DataFrame:
         "list_price",
         "standard_price",
     )
-    products = (
+    products = pin_if_costly(
         _saleable_products(erp)
         .join(sold, "product_id", "left_semi")
         .groupBy("product_code")
@@ -102,7 +102,8 @@ def latest_prices(erp: Erp, day: date) -> DataFrame:
             _or_dash(f"{side}.uom_name").alias(f"{side}_uom"),
         ]
 
-    priced = products.join(last_invoiced(erp, purchase=SUPPLIER_BILL, sale=CUSTOMER_INVOICE), "product_id", "left")
+    history = narrowed(erp.posted_invoice_lines, products, "product_id")
+    priced = products.join(last_invoiced(history, purchase=SUPPLIER_BILL, sale=CUSTOMER_INVOICE), "product_id", "left")
     return priced.select(*products.columns, *price_columns("purchase"), *price_columns("sale"))
 
 

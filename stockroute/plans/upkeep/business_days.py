@@ -20,22 +20,15 @@ from stockroute.sources.erp import Erp, Source
 def working_day_calendar(spark: SparkSession, source: Source, zone: str = BUSINESS_ZONE) -> DataFrame:
     """List every local day from the first order to the last, with its working-day neighbours and its orders."""
     day = F.col("business_date")
-    days = (
-        Erp.open(spark, source)
-        .orders.where(F.col("create_date").isNotNull())
-        .groupBy(business_date("create_date", zone).alias("business_date"))
-        .count()
-        .agg(
-            F.sequence(F.min(day), F.max(day)).alias("calendar"),
-            F.map_from_entries(F.collect_list(F.struct(day, "count"))).alias("daily_counts"),
-        )
-        .withColumn("business_date", F.explode("calendar"))
-    )
+    orders = Erp.open(spark, source).orders.where(F.col("create_date").isNotNull())
+    counts = orders.groupBy(business_date("create_date", zone).alias("business_date")).count()
+    calendar = counts.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days"))
+    days = calendar.toDF("business_date").join(counts, "business_date", "left")
     return days.select(
         day,
         weekday_name(day).alias("weekday_name"),
         previous_working_day(day).alias("previous_working_day"),
         next_working_day(day).alias("next_working_day"),
         roll_forward(day).alias("rolled_day"),
-        or_zero(F.try_element_at("daily_counts", day)).alias("order_count"),
+        or_zero("count").alias("order_count"),
     )
