@@ -16,13 +16,40 @@ from stockroute.defaults import PEAK_THURSDAY
 from stockroute.functions.workdays import BUSINESS_ZONE, Day, Period, parse_date
 from stockroute.models import categories, forecast, recommendations, risks, zones
 from stockroute.operators.frames import stack
-from stockroute.plans.inventory import availability, demand, ledger, picks, replenishment, safety_stock, stock_history
+from stockroute.plans.inventory import (
+    availability,
+    demand,
+    ledger,
+    picks,
+    replenishment,
+    safety_stock,
+    stock_history,
+    valuation,
+)
 from stockroute.plans.logistics import backlog, fleet, load_sheets, manifest, returns, service, upcoming
 from stockroute.plans.partners import agents, identity, messages
 from stockroute.plans.pricing import audit, margins, outliers, price_history
 from stockroute.plans.purchasing import purchase_orders, receipts, requisitions, suppliers
-from stockroute.plans.sales import assortment, confirmation, export, layaway, order_lines, screening, summaries
-from stockroute.plans.upkeep import backfill, business_days, delivery_files, extract, order_copy, quality
+from stockroute.plans.sales import (
+    assortment,
+    confirmation,
+    documents,
+    export,
+    layaway,
+    order_lines,
+    screening,
+    summaries,
+)
+from stockroute.plans.upkeep import (
+    backfill,
+    business_days,
+    delivery_files,
+    extract,
+    order_copy,
+    publication,
+    quality,
+    sync,
+)
 from stockroute.sinks.versions import replace_table
 from stockroute.sources.erp import Source
 from stockroute.storage import output_root
@@ -81,6 +108,8 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         stock_history.backfill_stock_history_trailing,
         order_lines.reload_confirmed_order_lines,
         backfill.copy_snapshots_to_database,
+        publication.atomic_snapshot_publish,
+        sync.sync_orders,
         extract.extract_erp,
         extract.prepare_extract,
         extract.extract_and_summarise_orders,
@@ -96,6 +125,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         ledger.daily_stock_balance,
         ledger.stockout_spells,
         ledger.stock_ageing,
+        valuation.stock_valuation,
         ledger.requisition_stock_check,
         demand.pending_order_allocation,
         replenishment.reorder_proposals,
@@ -113,6 +143,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         assortment.products_bought_together,
         layaway.layaway_balances,
         screening.duplicate_orders,
+        documents.trace_order_documents,
         service.order_line_fulfilment,
         service.route_service_levels,
         returns.product_return_rates,

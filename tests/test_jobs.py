@@ -70,5 +70,6 @@ def test_every_job_copes_with_empty_tables(spark, nothing):
         "sales_rollup": 1,
         "source_quality_audit": 9,
         "prepare_extract": 12,
+        "atomic_snapshot_publish": 21,
         "backfill_snapshots": 588,
     }
