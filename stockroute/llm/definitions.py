@@ -24,7 +24,7 @@ WITH texts AS (
         (SELECT count(DISTINCT place) FROM repeated r WHERE r.doc_id = t.doc_id) AS n_repeat_words,
         (SELECT count(*) FROM placed p WHERE p.doc_id = t.doc_id AND word IN ({_STOP_WORD_LIST})) AS n_stop_words,
         len(lines) AS n_lines,
-        len(list_filter(lines, lambda l: regexp_matches(l, '^[\x20\x09-\x0D]*[-*•‣◦][\x20\x09-\x0D]'))) AS n_bullets,
+        len([l FOR l IN lines IF regexp_matches(l, '^[\x20\x09-\x0D]*[-*•‣◦][\x20\x09-\x0D]')]) AS n_bullets,
         len(list_filter(lines, lambda l: regexp_matches(l, '(\.\.\.|…)[\x20\x09-\x0D]*$'))) AS n_ellipses
     FROM texts t
 ), judged AS (

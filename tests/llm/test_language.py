@@ -1,5 +1,5 @@
 import zlib
-from collections import Counter
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,13 +31,15 @@ def test_a_mixed_text_gets_its_languages_in_proportion_and_no_others(spark, samp
     learned = [(row["doc_id"], row["text"], row["lang"]) for row in sample if not is_held_out(row["doc_id"])]
     model = LanguageModel.from_counts(count_ngrams(documents(spark, learned)))
 
-    # Lines that several documents share, such as licences, need not be in the language of the document.
-    lines = [(row, line) for row in sample for line in row["text"].split("\n")]
-    times = Counter(line for _, line in lines)
+    # Some documents quote another language, so the texts are made of words that come under one label only.
+    labels = defaultdict(set)
+    for row in sample:
+        for word in row["text"].split():
+            labels[word].add(row["lang"])
 
     def unseen(lang, length):
-        own = [line for row, line in lines if is_held_out(row["doc_id"]) and row["lang"] == lang and times[line] == 1]
-        return " ".join(line for line in own if not set("|#!") & set(line))[:length]
+        words = [word for row in sample if is_held_out(row["doc_id"]) for word in row["text"].split()]
+        return " ".join(word for word in words if word.isalpha() and labels[word] == {lang})[:length]
 
     main, score, mixture = model.infer(f"{unseen('de', 6000)} {unseen('fr', 3000)} {unseen('es', 1000)}", penalty=2)
     assert dict(mixture) == pytest.approx({"de": 0.6, "fr": 0.3, "es": 0.1}, abs=0.03)
