@@ -63,7 +63,7 @@ class Erp:
         self._read = read
         self._stored_schema = stored_schema or (lambda name: self._unchecked(name).schema)
         self._tables: dict[str, DataFrame] = {}
-        self._present: dict[str, list[str]] = {}
+        self._null_filled: dict[str, set[str]] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str | os.PathLike) -> Erp:
@@ -119,12 +119,14 @@ class Erp:
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """A table's declared columns, or just ``columns``, in which case the others need not exist."""
-        return self._stored(name, *columns).select(*columns or DECLARED[name].names)
+        stored = self._stored(name, *columns)
+        return stored.select(*columns or [column for column in stored.columns if column in DECLARED[name].names])
 
     def links(self, name: str) -> DataFrame:
         """The distinct pairs of a many-to-many link table."""
-        pairs = self.table(name) if self.has_optional(name) else self.table(*SINGLE_LINKS[name])
-        return pairs.toDF(*DECLARED[name].names).dropna().distinct()
+        ends = DECLARED[name].names
+        pairs = self.table(name, *ends) if self.has_optional(name) else self.table(*SINGLE_LINKS[name])
+        return pairs.toDF(*ends).dropna().distinct()
 
     def check_schema(self, name: str) -> None:
         """Raise unless the stored table has every declared column with exactly its declared type."""
@@ -132,9 +134,9 @@ class Erp:
 
     def _stored(self, name: str, *columns: str) -> DataFrame:
         rows = self._unchecked(name)
-        if name not in self._present:
-            self._present[name] = self._stored_schema(name).names
-        if missing := [column for column in columns or DECLARED[name].names if column not in self._present[name]]:
+        if name not in self._null_filled:
+            self._null_filled[name] = set(rows.columns).difference(self._stored_schema(name).names)
+        if missing := [column for column in columns or DECLARED[name].names if column in self._null_filled[name]]:
             raise SchemaError(f"{name} lacks {', '.join(missing)}")
         return rows
 

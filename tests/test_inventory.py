@@ -15,7 +15,19 @@ from stockroute.plans.inventory.replenishment import pooled_replenishment_report
 from stockroute.plans.inventory.safety_stock import safety_stock_levels
 from stockroute.plans.inventory.stock_history import stock_history
 from stockroute.plans.inventory.valuation import monthly_valuation, stock_valuation
-from tests.rows import FRIDAY, ON_FRIDAY, bill_line, invoice_line, issue, line, order, product, purchase, receipt, request
+from tests.rows import (
+    FRIDAY,
+    ON_FRIDAY,
+    bill_line,
+    invoice_line,
+    issue,
+    line,
+    order,
+    product,
+    purchase,
+    receipt,
+    request,
+)
 from tests.support import duckdb_over, values
 
 
