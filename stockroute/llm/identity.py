@@ -20,7 +20,9 @@ def identity(key: str) -> Column:
 
 def with_rows(decisions: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Give each decision the whole ``row``, as a struct, that its ``identity`` stands for."""
-    distinct = rows.select(identity(key), F.struct("*").alias("row")).dropDuplicates(["identity"])
+    # A stored struct has nullable fields. Left to the join, that cast would cost the rows a second shuffle.
+    own = identity(key).cast(decisions.schema["identity"].dataType).alias("identity")
+    distinct = rows.select(own, F.struct("*").alias("row")).dropDuplicates(["identity"])
     return distinct.join(decisions, "identity")
 
 
