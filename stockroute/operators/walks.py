@@ -16,12 +16,14 @@ from stockroute.operators.frames import spread, stack
 from stockroute.operators.groups import join_groups, oversized_groups
 from stockroute.operators.sequences import numbered
 from stockroute.sources.schemas import ID, record
-from stockroute.storage import pin
+from stockroute.storage import pin, repin
 
 # Executors get this module's functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STOPS_PER_TASK = 20_000
+CELL_M = 5_000
+STAGES_PER_FOLD = 16
 
 
 def nearest_neighbour_walks(stops: DataFrame, key: Sequence[str], limit: int = STOPS_PER_TASK) -> DataFrame:
@@ -51,31 +53,53 @@ def _whole_walks(stops: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _walks_in_stages(stops: DataFrame, key: Sequence[str], limit: int) -> list[DataFrame]:
-    positions = stops.groupBy(*key).agg(F.min_by(F.struct(*AXES), "stop").alias("start"), F.lit(0).alias("visited"))
-    distance = whole_metres(surface_distance(*[F.col(axis) - F.col(f"start.{axis}") for axis in AXES]))
+    """The stops are stored once, in order of their grid cells, and each stage reads only those within ``reach``."""
+    stops = pin(stops.orderBy(*[F.floor(F.col(axis) / CELL_M) for axis in AXES], "stop"))
+    beginnings = stops.groupBy(*key).agg(F.min_by(F.struct(*AXES), "stop").alias("start"), F.count("*").alias("total"))
+    positions = pin(beginnings.withColumns({"visited": F.lit(0), "reach": F.lit(float(CELL_M))}))
+    fetched, farthest = F.count("*"), F.max("distance")
+    horizon = F.when(fetched == F.col("total") - F.col("visited"), math.inf).when(fetched == limit, farthest - 1)
     stages = []
-    while not stops.isEmpty():
-        around = join_groups(stops, positions, key).withColumn("distance", distance)
-        nearby = (
-            numbered(around, key, ["distance", "stop"], "place")
-            .where(F.col("place") <= limit)
-            .groupBy(*key, "start", "visited")
-            .agg(
-                _ascending_stops(),
-                F.when(F.count("*") == limit, F.max("distance") - 1).otherwise(math.inf).alias("horizon"),
-            )
-        )
-        walked = pin(_walk(nearby, key))
-        stages.append(walked)
-        positions = (
-            join_groups(stops, walked, [*key, "stop"])
-            .groupBy(*key)
-            .agg(F.max_by(F.struct(*AXES), "stop_no").alias("start"), F.max("stop_no").alias("visited"))
-        )
-        stops = pin(join_groups(stops, walked, [*key, "stop"], "left_anti"))
+    while not positions.isEmpty():
+        around = _within_reach(stops, positions, key)
+        if stages:
+            around = join_groups(around, stack(stages), [*key, "stop"], "left_anti")
+        nearest = numbered(around, key, ["distance", "stop"], "place").where(F.col("place") <= limit)
+        groups = nearest.groupBy(*positions.columns)
+        walked = pin(_walk(groups.agg(_ascending_stops(), horizon.otherwise(F.col("reach")).alias("horizon")), key))
+        stages = [*stages, walked] if len(stages) < STAGES_PER_FOLD else [pin(stack([*stages, walked]))]
+        positions = repin(positions, _advanced(positions, nearest, walked, key, limit))
     return stages
 
 
+def _within_reach(stops: DataFrame, positions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stops near each walk, with their ``distance``. The box around the walks lets the scan skip other cells."""
+    margin = F.col("reach") + 1
+    starts = [F.col(f"start.{axis}") for axis in AXES]
+    box = positions.agg(*[F.array(F.min(start - margin), F.max(start + margin)) for start in starts]).first()
+    for axis, (low, high) in zip(AXES, box):
+        stops = stops.where(F.col(axis).between(low, high))
+    distance = whole_metres(surface_distance(*[F.col(axis) - start for axis, start in zip(AXES, starts)]))
+    return join_groups(stops, positions, key).withColumn("distance", distance).where("distance <= reach")
+
+
+def _advanced(positions: DataFrame, nearest: DataFrame, walked: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
+    """Where the unfinished walks stand after a stage. One that found too few stops to fill a task looks further."""
+    progress = (
+        join_groups(nearest, walked, [*key, "stop"], "left")
+        .groupBy(*key)
+        .agg(
+            F.max_by(F.struct(*AXES), "stop_no").alias("new_start"),
+            F.max("stop_no").alias("new_visited"),
+            F.when(F.count("*") == limit, 2.0 * F.max("distance") + 1).alias("new_reach"),
+        )
+    )
+    otherwise = {"start": F.col("start"), "visited": F.col("visited"), "reach": 8 * F.col("reach")}
+    moved = join_groups(positions, progress, key, "left")
+    moved = moved.withColumns({name: F.coalesce(f"new_{name}", value) for name, value in otherwise.items()})
+    return moved.where("visited < total").select(*positions.columns)
+
+
 def _walk(groups: DataFrame, key: Sequence[str]) -> DataFrame:
     coordinates = F.concat(*[f"stops.{axis}" for axis in AXES])
     walk = _greedy_walks("stops.stop", coordinates, F.array(*[f"start.{axis}" for axis in AXES]), "horizon")

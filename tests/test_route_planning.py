@@ -74,7 +74,9 @@ def test_a_group_too_large_for_one_task_is_walked_in_the_same_order(spark):
     rng = random.Random(2)
     along_a_road = [(0.5, 30 + rng.random() / 10) for _ in range(22)]
     groups = {
-        1: dict(enumerate([*along_a_road, *[(0.5, 30.05)] * 4])), 2: dict(enumerate(scatter(rng, 5, (1, 36), 0.1)))
+        1: dict(enumerate([*along_a_road, *[(0.5, 30.05)] * 4])),
+        2: dict(enumerate(scatter(rng, 5, (1, 36), 0.1))),
+        3: dict(enumerate([*scatter(rng, 9, (1, 36), 0.005), *scatter(rng, 9, (2, 37), 0.005)])),
     }
     stops = located(
         spark, "route int, stop long", [(n, stop, *place) for n in groups for stop, place in groups[n].items()]
