@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from stockroute.llm.dom import HEADINGS, Node, Page
 from stockroute.llm.expressions import text_or_empty
-from stockroute.llm.spreading import lookup
+from stockroute.llm.spreading import crowded_keys, lookup, pin_with_serials, split_off
 from stockroute.llm.wrappers import LAYOUT_TAGS, Slot, Wrapper
+from stockroute.storage import pin
 
 PAGES_PER_COHORT = 128
 BYTES_PER_COHORT = 16 * 2**20
@@ -48,6 +49,21 @@ def extract_articles(
     once, and copies of a page count as one page, so that they do not make its article look constant.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), text_or_empty(html).alias("html"))
+    rows = rows.withColumn("page", F.xxhash64("key", "url", "html"))
+    mirrored = crowded_keys(rows, "page", pages_per_cohort)
+    if mirrored is None:
+        texts = _texts_by_cohort(rows, pages_per_cohort)
+    else:
+        # Equal rows would all meet in one cohort, so one of them goes there and the others look up its text.
+        ordinary, copies = split_off(rows, mirrored)
+        extracted = _texts_by_cohort(ordinary.unionByName(copies.dropDuplicates(["page"])), pages_per_cohort)
+        texts, shared = split_off(pin(extracted), mirrored)
+        repeats = lookup(pin_with_serials(copies.drop("html")), shared.select("page", "text"), "page", "serial")
+        texts = texts.unionByName(repeats.drop("serial"))
+    return texts.select("key", "url", "text").toDF(key, url, "text")
+
+
+def _texts_by_cohort(rows: DataFrame, pages_per_cohort: int) -> DataFrame:
     rows = rows.withColumn("host", host_of(F.col("url")))
     needed = F.greatest(F.count("*") / pages_per_cohort, F.sum(F.octet_length("html")) / BYTES_PER_COHORT)
     large_hosts = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where(F.col("cohorts") > 1)
@@ -57,11 +73,10 @@ def extract_articles(
         return pa.array([Page.parse(source.as_py()).to_bytes() for source in sources], pa.binary())
 
     # Markup, scripts and styles are most of a page, so it is parsed before it is shuffled.
-    trees = rows.select("key", "url", "host", parsed("html").alias("tree"))
-    place = F.xxhash64("key", "url")
-    dealt = lookup(trees, large_hosts, "host", place).withColumn("cohort", F.pmod(place, F.col("cohorts")))
-    result = rows.select("key", "url", F.col("html").alias("text")).schema
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, result).toDF(key, url, "text")
+    trees = rows.select("key", "url", "page", "host", parsed("html").alias("tree"))
+    dealt = lookup(trees, large_hosts, "host", "page").withColumn("cohort", F.pmod("page", "cohorts"))
+    result = rows.select("key", "url", "page", F.col("html").alias("text")).schema
+    return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, result)
 
 
 def host_of(url: Column) -> Column:
@@ -73,7 +88,7 @@ def host_of(url: Column) -> Column:
 def _extract_cohort(cohort: pa.Table) -> pa.Table:
     cohort = cohort.sort_by("tree")
     texts = articles([Page.from_bytes(tree.as_py()) for tree in cohort["tree"]])
-    return cohort.select(["key", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return cohort.select(["key", "url", "page"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def articles(pages: Sequence[Page]) -> list[str]:

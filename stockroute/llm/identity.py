@@ -1,6 +1,7 @@
 """Let decisions be made on a few narrow columns, and fetch the whole rows once at the end.
 
-Ids may be null or repeated, so a row is known by its id together with a digest of all its columns.
+Ids may be null or repeated, so a row is known by its id together with a digest of all its columns. However many rows
+share an id, or are wholly equal, they are not left to one task.
 """
 
 from __future__ import annotations
@@ -8,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroute.llm.spreading import crowded_keys, lookup, pin_with_serials, split_off
+from stockroute.operators.frames import spread
+from stockroute.operators.sequences import numbered
+from stockroute.storage import pin
+
 
 def row_digest() -> Column:
     return F.xxhash64(F.struct("*").cast("string"))
@@ -19,13 +25,33 @@ def identity(key: str) -> Column:
 
 
 def with_rows(decisions: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Give each decision the whole ``row``, as a struct, that its ``identity`` stands for."""
+    """Give each decision the whole ``row``, as a struct, that its ``identity`` stands for.
+
+    The decisions about a row that is repeated very often are dealt to the tasks by their other columns.
+    """
+    decisions = pin(decisions)
     # A stored struct has nullable fields. Left to the join, that cast would cost the rows a second shuffle.
     own = identity(key).cast(decisions.schema["identity"].dataType).alias("identity")
-    distinct = rows.select(own, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return distinct.join(decisions, "identity")
+    whole = rows.select(own, F.struct("*").alias("row"))
+    crowded = crowded_keys(decisions, "identity")
+    if crowded is None:
+        return whole.dropDuplicates(["identity"]).join(decisions, "identity")
+
+    ordinary, repeated = (part.dropDuplicates(["identity"]) for part in split_off(whole, crowded))
+    few, many = split_off(decisions, crowded)
+    dealt = lookup(spread(many, *many.columns), repeated, "identity", F.struct(*many.columns))
+    return ordinary.join(few, "identity").unionByName(dealt)
 
 
 def number_copies(rows: DataFrame, key: str) -> DataFrame:
     """Add ``copy``, which numbers the rows of one ``key`` from 0 in the order of their other columns."""
-    return rows.withColumn("copy", F.row_number().over(Window.partitionBy(key).orderBy(*rows.columns)) - 1)
+    stored = pin_with_serials(rows)
+    order = [name for name in stored.columns if name != key]
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
+    crowded = crowded_keys(stored, key)
+    if crowded is None:
+        counted = stored.withColumn("copy", place)
+    else:
+        few, many = split_off(stored, crowded)
+        counted = few.withColumn("copy", place).unionByName(numbered(many, [key], order, "copy"))
+    return counted.select(*rows.columns, (F.col("copy") - 1).alias("copy"))

@@ -55,7 +55,8 @@ class Mixture:
     def usage(self) -> DataFrame:
         """Every document with its ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken``."""
         taken = self._pieces().groupBy(boxed("key").alias("box"), "copy").agg(F.sum("length").alias("taken"))
-        docs = lookup(self.docs, self.sources.select("source", "source_size", "target"), "source", "key")
+        targets = self.sources.select("source", "source_size", "target")
+        docs = lookup(self.docs, targets, "source", F.struct("key", "copy"))
         return (
             docs.withColumn("box", boxed("key"))
             .join(taken, ["box", "copy"], "left")
@@ -128,7 +129,7 @@ def mix_texts(
     """
     sizes = docs.select(identity(key), F.col(source).alias("source"), word_count(text_or_empty(text)).alias("size"))
     usage = plan_mixture(sizes, weights, recipe, key="identity").usage()
-    repeats = usage.select("identity", F.round(F.try_divide("taken", "size")).cast("int").alias("times"))
+    repeats = usage.select("identity", "copy", F.round(F.try_divide("taken", "size")).cast("int").alias("times"))
     taken = with_rows(repeats.where(F.col("times") > 0), docs, key)
     return taken.select("row", F.explode(indices(F.col("times")))).select("row.*")
 

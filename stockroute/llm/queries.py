@@ -24,7 +24,7 @@ from stockroute.llm.simhash import near_duplicate_groups
 from stockroute.llm.token_store import write_token_store
 from stockroute.llm.tokenizing import Encoder
 from stockroute.operators.frames import input_bytes
-from stockroute.storage import output_root
+from stockroute.storage import output_root, pin
 
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -58,7 +58,7 @@ def stratified_shards(spark: SparkSession, corpus: str) -> DataFrame:
         "doc_id", "source", (F.length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32")
     )
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    placed = interleave_shards(digests, SHARDS)
+    placed = interleave_shards(pin(digests), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 

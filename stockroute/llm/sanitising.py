@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from stockroute.llm.detectors import PERSONAL_DATA, Detector
 from stockroute.llm.expressions import matches, text_or_empty
-from stockroute.llm.identity import row_digest
 from stockroute.llm.spans import find_spans, outermost, replace_spans
-from stockroute.llm.spreading import lookup
+from stockroute.llm.spreading import lookup, pin_with_serials
 from stockroute.storage import pin
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -68,17 +67,16 @@ def _sanitised_rows(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
     """Each input ``row``, as a struct, with its ``spans`` and its ``sanitised`` text."""
     content = text_or_empty(text)
     is_exposed = reduce(or_, [detector.occurs(content) for detector in policy.detectors])
-    exposed = pin(
+    exposed = pin_with_serials(
         docs.where(is_exposed).select(
             F.struct("*").alias("row"),
-            row_digest().alias("digest"),
             F.sha2(content, 256).alias("text_key"),
             F.concat(*[detector.spans(content) for detector in policy.detectors]).alias("detected"),
         )
     ).withColumn("text", F.col("row")[text])
     texts = _texts_with_supported_entities(exposed, policy.min_support)
     disclosing = _disclosing_terms(texts, docs.select(content.alias("text")), policy)
-    exposed = lookup(exposed, _term_spans(texts, disclosing, policy), "text_key", "digest")
+    exposed = lookup(exposed, _term_spans(texts, disclosing, policy), "text_key", "serial")
 
     spans = F.transform(
         F.concat("detected", _of_kind("outermost", GENERALISED), _of_kind("outermost", REMOVED)),

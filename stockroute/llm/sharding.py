@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroute.llm.expressions import quotient, uniform
-from stockroute.llm.identity import identity
+from stockroute.llm.identity import identity, number_copies, with_rows
 from stockroute.llm.spreading import boxed, running_total
+from stockroute.storage import pin
 
 
 def interleave_shards(
@@ -20,21 +21,24 @@ def interleave_shards(
     """Add each row's ``shard``, from 0, and its ``slot`` there, which runs from 0 without gaps.
 
     The shards' row counts are at most one apart, so with fewer rows than shards some stay empty. Null is a source like
-    any other. Rows with a null or repeated key each get a slot of their own. Texts are carried along as they are.
+    any other. Rows with a null or repeated key each get a slot of their own, and are shuffled apart like any others.
+    Texts, null and empty ones included, take no part in the ranking and come back as they are.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    rows = docs.select(F.struct("*").alias("row"), identity(key), boxed(source).alias("stratum"))
-    ranked = running_total(rows, ["stratum"], uniform(seed, "identity.id"), ["identity"], F.lit(1))
+    rows = docs.select(F.col(key).alias("key"), boxed(source).alias("stratum"), identity(key))
+    rows = pin(number_copies(rows, "key"))
+    ranked = running_total(rows, ["stratum"], uniform(seed, "key", "copy"), ["key", "copy"], F.lit(1))
     # Every source starts at a phase of its own. Otherwise all sources of one row would meet in the middle shard.
     fraction = (F.col("before") + uniform(seed, "stratum")) / F.col("total")
-    ranked = ranked.select("row", "stratum", F.col("before").alias("rank"), fraction.alias("fraction"))
+    ranked = ranked.select("identity", "stratum", F.col("before").alias("rank"), fraction.alias("fraction"))
     merged = running_total(ranked, [], F.col("fraction"), ["stratum", "rank"], F.lit(1))
 
     shard = quotient(F.col("before") * shards, F.col("total"))
     slot = F.col("before") - quotient(shard * F.col("total") + shards - 1, shards)
-    placed = F.col("row").withField("shard", shard.cast("int")).withField("slot", slot)
-    return merged.select(placed.alias("row")).select("row.*")
+    places = merged.select("identity", shard.cast("int").alias("shard"), slot.alias("slot"))
+    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return with_rows(places, docs, key).select(placed.alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, **options) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stockroute.llm.expressions import text_or_empty
 from stockroute.llm.identity import identity, with_rows
-from stockroute.llm.spreading import lookup
+from stockroute.llm.spreading import lookup, pin_with_serials
 from stockroute.operators.components import connected_components
 from stockroute.operators.frames import stack
 from stockroute.storage import pin
@@ -41,7 +41,7 @@ def near_duplicate_groups(
     if the group has no other. Copies share a fingerprint, so they are one node of the search however many they are.
     """
     fingerprint = simhash(text_or_empty(text), shingle_words)
-    rows = pin(docs.select(F.col(key).alias("key"), fingerprint.alias("fingerprint")))
+    rows = pin_with_serials(docs.select(F.col(key).alias("key"), fingerprint.alias("fingerprint")))
     distinct = pin(rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
 
     labels = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "label")
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     shared = pin(shared.withColumn("label", F.coalesce("label", "fingerprint")))
     leaders = shared.groupBy("label").agg(F.min("first").alias("leader"))
     groups = lookup(shared, leaders, "label", "fingerprint").select("fingerprint", "leader")
-    return lookup(rows, groups, "fingerprint", "key").select(
+    return lookup(rows, groups, "fingerprint", "serial").select(
         F.col("key").alias(key), "fingerprint", F.coalesce("leader", "key").alias("component_id")
     )
 

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroute.operators.frames import input_bytes
+from stockroute.operators.groups import join_groups, oversized_groups
 from stockroute.session import PARTITIONS_SETTING
 from stockroute.storage import pin
 
 # Buckets are hashed to partitions, which come out even only if each gets several.
 BUCKETS_PER_PARTITION = 8
 
+# A key with more rows than this is not left to one task.
+ROWS_PER_KEY = 10_000
+
 
 def bucket_count(spark: SparkSession) -> int:
     return BUCKETS_PER_PARTITION * int(spark.conf.get(PARTITIONS_SETTING))
@@ -24,6 +28,22 @@ def boxed(column: str) -> Column:
     return F.struct(F.col(column).alias("value"))
 
 
+def pin_with_serials(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` with a unique ``serial``, by which equal rows can be dealt apart. It must decide nothing else."""
+    return pin(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def crowded_keys(rows: DataFrame, key: str, limit: int | None = None) -> DataFrame | None:
+    """A stored table of the keys with more than ``limit`` rows, by default ``ROWS_PER_KEY``. None if there is none."""
+    keys = oversized_groups(rows, [key], limit or ROWS_PER_KEY).select(key)
+    return None if keys.isEmpty() else pin(keys)
+
+
+def split_off(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key, null included, is not among ``keys``, and those whose key is."""
+    return join_groups(rows, keys, keys.columns, "left_anti"), join_groups(rows, keys, keys.columns, "left_semi")
+
+
 def running_total(
     rows: DataFrame, group: Sequence[str], position: Column, ties: Sequence[str], amount: Column
 ) -> DataFrame:

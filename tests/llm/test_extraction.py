@@ -104,6 +104,14 @@ def test_a_large_host_is_split_and_odd_rows_are_all_returned(spark, no_broadcast
     assert extract_articles(pages.limit(0)).collect() == []
 
 
+def test_a_row_that_is_repeated_beyond_a_cohort_is_returned_each_time(spark, no_broadcasts):
+    rows = [(n, f"https://site.example/{n}", *unmarked_page(n)) for n in range(1, 21)]
+    rows += [rows[0]] * 200 + [(None, None, None, "")] * 100
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string").coalesce(2)
+    found = extract_articles(pages, pages_per_cohort=30).collect()
+    assert Counter(map(tuple, found)) == Counter((row[0], row[1], row[3]) for row in rows)
+
+
 def test_the_sample_gives_its_article_elements(spark):
     corpus = sample_extract("sf0.01")
     found = {row["page_id"]: row["text"] for row in records(page_articles(spark, corpus))}

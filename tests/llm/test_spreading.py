@@ -1,12 +1,19 @@
 """Whole rows move once, and a group with a third of the rows stays spread over the tasks."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
+from stockroute.llm import spreading
 from stockroute.llm.expressions import uniform
-from stockroute.llm.identity import identity, with_rows
+from stockroute.llm.identity import identity, number_copies, with_rows
+from stockroute.llm.mixing import cyclic_weights, mix_texts
+from stockroute.llm.packing import pack_texts
+from stockroute.llm.sharding import interleave_shards
 from stockroute.llm.spreading import lookup, running_total
 from stockroute.storage import pin
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import plan_of, values
 
 
@@ -23,3 +30,26 @@ def test_a_hot_group_is_shared_by_all_tasks(spark, no_broadcasts, many_tasks):
         hot = result.withColumn("task", F.spark_partition_id()).where(F.col("total") == 3000)
         shares = values(hot.groupBy("task").count(), "count")
         assert sum(shares) == 3000 and max(shares) < 1000
+
+
+def test_equal_rows_without_an_id_are_numbered_and_fetched_by_many_tasks(spark, no_broadcasts, many_tasks, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_KEY", 100)
+    docs = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
+    counted = number_copies(docs.select(identity("doc_id")), "identity")
+    for result in (counted, with_rows(counted, docs, "doc_id")):
+        rows = result.select("identity.id", "copy", F.spark_partition_id().alias("task")).collect()
+        hot = [row for row in rows if row["id"] is None]
+        assert len(rows) == 9000 and sorted(row["copy"] for row in hot) == list(range(3000))
+        assert max(Counter(row["task"] for row in hot).values()) < 1500
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [lambda docs: interleave_shards(docs, 3), pack_texts, lambda docs: mix_texts(docs, cyclic_weights(docs, (3, 1)))],
+)
+def test_splitting_crowded_ids_changes_no_result(spark, operator, monkeypatch):
+    rows = [(number if number % 2 else None, prose(number, 9), "en", "web") for number in range(40)]
+    docs = pin(documents(spark, [*rows, *[(5, "said again", "en", None)] * 20]))
+    plain = Counter(operator(docs).collect())
+    monkeypatch.setattr(spreading, "ROWS_PER_KEY", 5)
+    assert Counter(operator(docs).collect()) == plain
