@@ -40,6 +40,7 @@ def pack_documents(
     length: str = "n_tokens",
     *,
     key: str = "doc_id",
+    copy: str | None = None,
     costs: Mapping[int, float] = DEFAULT_COSTS,
     pieces_per_group: int = PIECES_PER_GROUP,
     seed: int = 0,
@@ -51,16 +52,17 @@ def pack_documents(
     Sequence ids are unique but not consecutive.
 
     A document whose length is null or not positive has no piece. Rows that share a key, null included, are all packed
-    and told apart by ``copy``. Pieces of equal length are placed in order of their keys.
+    and told apart by ``copy``. If a column already numbers them, as in a token store, name it so that the pieces refer
+    to the same rows. Pieces of equal length are placed in order of their keys.
     """
     if not costs or min(costs) < 1:
         raise ValueError("Give at least one sequence length, and only positive ones")
     longest, costs = max(costs), dict(costs)
-    lengths = docs.select(F.col(key).alias("key"), F.col(length).cast("long").alias("length"))
+    columns = F.col(key).alias("key"), F.col(length).cast("long").alias("length")
+    lengths = docs.select(*columns, F.col(copy).alias("copy")) if copy else number_copies(docs.select(*columns), "key")
     starts = F.transform(indices(quotient(F.col("length") + longest - 1, longest)), lambda piece: piece * longest)
     pieces = pin(
-        number_copies(lengths, "key")
-        .withColumn("start", F.explode(starts))
+        lengths.withColumn("start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("start"), F.lit(longest)))
         .select("key", "copy", "start", "n_tokens", (F.col("length") <= longest).alias("whole"))
     )

@@ -29,21 +29,23 @@ import pyarrow.compute as pc
 import xxhash
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.llm.expressions import text_or_empty
 from stockroute.llm.perfect_hash import PerfectHashTable
 from stockroute.llm.tokenizing import Encoder
 from stockroute.llm.workers import per_worker
-from stockroute.storage import Location, store
+from stockroute.operators.sequences import SLICE, Sequences
+from stockroute.storage import Location, pin, store
 
 KEYS_PER_INDEX_PART = 2**18
 TEXT_BYTES_AT_ONCE = 8 * 2**20
 IDS_AT_ONCE = 2**20
 
 RECORD = np.dtype([("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u4")])
-CATALOG = "key string, copy int, shard long, offset long, n_tokens long"
+PLACE = "shard long, offset long, n_tokens long"
+CATALOG = f"key string, copy long, {PLACE}"
 
 
 def write_token_store(
@@ -52,20 +54,23 @@ def write_token_store(
     """Encode every row into a new store at ``path``, on a file system that Spark and PyArrow both reach.
 
     Keys are whole numbers or strings. A null or empty text is stored as the end id alone. A null key sorts first
-    and can be looked up like any other. Rows that share a key are all stored, in order of their texts, and told
-    apart by ``copy``, which counts from 0. There is a shard for each shuffle partition.
+    and can be looked up like any other. Rows that share a key are all stored, in order of their texts' ``xxhash64``,
+    and told apart by ``copy``, which counts from 0. There is a shard for each shuffle partition, and a key with many
+    rows, equal or not, runs on over several shards.
     """
     spark = docs.sparkSession
     folder = Location(spark, path)
     ordered = (
         docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-        .repartitionByRange("key")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("text")) - 1)
-        .sortWithinPartitions("key", "text")
-        .withColumn("key", F.col("key").cast("string"))
+        .withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange("key", "digest", "origin")
+        .sortWithinPartitions("key", "digest")
+        .select(F.col("key").cast("string"), "text")
     )
     write_shard = partial(_write_shard, folder.uri, per_worker(spark, encoder))
-    catalog = store(ordered.mapInArrow(write_shard, f"{CATALOG}, file string"), (folder / "catalog").path)
+    written = pin(ordered.mapInArrow(write_shard, f"key string, {PLACE}, file string"))
+    by_key = Sequences(written.withColumn(SLICE, F.col("shard")), ("key",), ("offset",)).running_sums(copy=F.lit(1))
+    catalog = store(by_key.rows.withColumn("copy", F.col("copy") - 1), (folder / "catalog").path)
 
     totals = catalog.groupBy("shard", "file").agg(F.sum("n_tokens").alias("ids"), F.count("*").alias("docs"))
     shards = {row.shard: row for row in totals.collect()}
@@ -113,7 +118,7 @@ class TokenStore(NamedTuple):
         The result has the key, ``copy``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``.
         With ``as_bytes``, the ids come as one binary value of little-endian unsigned 32-bit numbers.
         """
-        requests = wanted.select(F.col(self.key).cast("string").alias("key"), F.lit(copy).cast("int").alias("copy"))
+        requests = wanted.select(F.col(self.key).cast("string").alias("key"), F.lit(copy).cast("long").alias("copy"))
         ids = "binary" if as_bytes else "array<int>"
         return (
             requests.withColumn("part", _index_part(len(self.index_parts)))
@@ -122,7 +127,7 @@ class TokenStore(NamedTuple):
             .mapInArrow(self._resolve, CATALOG)
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard", "offset")
-            .mapInArrow(partial(self._read, as_bytes), f"key string, copy int, start long, n_tokens long, ids {ids}")
+            .mapInArrow(partial(self._read, as_bytes), f"key string, copy long, start long, n_tokens long, ids {ids}")
             .select(F.col("key").cast(self.key_type).alias(self.key), "copy", "start", "n_tokens", "ids")
         )
 
@@ -188,7 +193,7 @@ def _write_shard(uri: str, encoder: Broadcast, batches: Iterator[pa.RecordBatch]
                 file.write(ids.tobytes())
                 places = {"shard": np.full(len(docs), shard), "offset": offset + np.cumsum(counts) - counts}
                 facts = {"n_tokens": counts, "file": pa.repeat(name, len(docs))}
-                yield pa.record_batch({"key": docs["key"], "copy": docs["copy"], **places, **facts})
+                yield pa.record_batch({"key": docs["key"], **places, **facts})
                 offset += len(ids)
     # Arrow would hold on to the buffers for as long as the worker lives.
     pa.default_memory_pool().release_unused()

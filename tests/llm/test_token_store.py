@@ -7,16 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockroute.llm import tokenizing
+from stockroute.llm.packing import assemble_sequences, pack_documents
 from stockroute.llm.perfect_hash import PerfectHashTable
 from stockroute.llm.queries import TOKENIZER_FILE, stored_token_ids
 from stockroute.llm.token_store import open_token_store, write_token_store
 from stockroute.llm.tokenizing import Encoder
-from tests.llm.corpus import ODD_ROWS, records
+from tests.llm.corpus import ODD_ROWS, documents, prose, records
 from tests.support import sample_extract
 
 
@@ -24,6 +27,10 @@ def tokenizer_file(name=TOKENIZER_FILE):
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
+def text_digest(text):
+    return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), "big", signed=True)
+
+
 @pytest.fixture(scope="module")
 def encode_plainly():
     tokenizer = Tokenizer.from_file(tokenizer_file())
@@ -75,7 +82,7 @@ def test_odd_rows_are_stored_raw_in_key_order_and_found_by_key(
     (folder / "shards" / "000000-left-by-a-lost-executor.bin").write_bytes(b"\xff" * 10)
     tokens = open_token_store(spark, str(folder))
 
-    ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    ordered = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0], text_digest(row[1])))
     raw = b"".join((folder / name).read_bytes() for name in tokens.shards if name)
     assert np.frombuffer(raw, "<u2").tolist() == [token for row in ordered for token in encode_plainly(row[1])]
 
@@ -96,3 +103,22 @@ def test_the_report_matches_encoding_every_document_plainly(spark, encode_plainl
     expected = [(doc["doc_id"], start, len(own), zlib.crc32(own)) for doc, start, own in zip(docs, starts, ids)]
     assert sorted(map(tuple, stored_token_ids(spark, corpus).collect())) == expected
     assert stored_token_ids(spark, empty_corpus).collect() == []
+
+
+def test_equal_rows_run_on_over_several_shards(spark, tmp_path, encoder, encode_plainly, many_tasks):
+    rows = [(None, "the same") if number % 2 else (number, prose(number, 2)) for number in range(800)]
+    tokens = write_token_store(documents(spark, rows).repartition(16), str(tmp_path / "store"), encoder)
+    catalog = pq.read_table(tmp_path / "store" / "catalog").to_pylist()
+    repeated = sorted((row["shard"], row["offset"], row["copy"]) for row in catalog if row["key"] is None)
+    assert [copy for *_, copy in repeated] == list(range(400)) and len({shard for shard, *_ in repeated}) >= 3
+    get = tokens.reader()
+    assert get(None, 399).tolist() == encode_plainly("the same") and get(None, 400) is None
+
+
+def test_stored_rows_that_share_a_key_are_packed_whole(spark, tmp_path, encoder, encode_plainly):
+    texts = [prose(seed, 5 * seed) for seed in range(1, 9)]
+    tokens = write_token_store(documents(spark, [(7, text) for text in texts]), str(tmp_path / "store"), encoder)
+    listed = tokens.documents(spark)
+    packed = assemble_sequences(pack_documents(listed, copy="copy"), tokens.fetch(listed, F.col("copy")))
+    parts = [part for row in records(packed) for part in np.split(row["ids"], np.cumsum(row["segments"]))[:-1]]
+    assert sorted(part.tolist() for part in parts) == sorted(map(encode_plainly, texts))
