@@ -15,7 +15,7 @@ from stockroute.llm.quality import drop_failing
 from stockroute.llm.queries import MAX_BIT_DISTANCE, RECIPE, SHINGLE_WORDS, SOURCE_WEIGHTS, read_corpus_table
 from stockroute.llm.sanitising import sanitise_texts
 from stockroute.llm.simhash import drop_near_duplicates
-from stockroute.storage import output_root, store
+from stockroute.storage import output_root, scratch, store
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +59,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents``. Each result is written under ``output`` and read back."""
     root, docs = output_root(spark, output), read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{root}/{name}")
+        with scratch():
+            docs = store(stage(spark, docs, sf_dir), f"{root}/{name}")
     return docs
