@@ -7,11 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroute.operators.frames import input_bytes, stack
-from stockroute.storage import pin
-
-# Below this size, joining a whole table is quicker than first finding out how little of it is needed.
-LARGE_TABLE_BYTES = 10 * 2**20
+from stockroute.operators.frames import stack
 
 # At eight bytes each, this many ids are still cheap to send to every executor.
 MAX_BROADCAST_IDS = 2_000_000
@@ -22,18 +18,12 @@ ORDER_DAY = "order_day"
 NO_DAY = date(1900, 1, 1)
 
 
-def is_large(rows: DataFrame) -> bool:
-    return input_bytes(rows) >= LARGE_TABLE_BYTES
-
-
 def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
-    """Thin out a large table before it is shuffled, keeping at least the rows whose integer ``key`` a header has.
+    """Thin out a table before it is shuffled, keeping at least the rows whose integer ``key`` a header has.
 
     The span of the headers' ids lets the scan skip files and row groups, and so do the headers' days where the details
     are order lines. If the headers have been counted as few, their ids are also broadcast to drop the other rows.
     """
-    if not is_large(details):
-        return details
     by_day = key == "order_id" and ORDER_DAY in details.columns and "date_order" in headers.columns
     day = F.coalesce("date_order", F.lit(NO_DAY)) if by_day else F.lit(NO_DAY)
     count, lowest, highest, days = headers.agg(F.count(key), F.min(key), F.max(key), F.collect_set(day)).first()
@@ -45,11 +35,6 @@ def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     return in_span.join(F.broadcast(headers.select(key).dropna()), key, "left_semi")
 
 
-def pin_if_costly(rows: DataFrame) -> DataFrame:
-    """Store rows that were picked from a large table, before they in turn serve as headers and are read repeatedly."""
-    return pin(rows) if is_large(rows) else rows
-
-
 def join_details(headers: DataFrame, details: DataFrame, key: str, keep_empty: bool = False) -> DataFrame:
     """One row per header and detail row. With ``keep_empty``, a header without details comes once, with nulls.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroute.operators.details import join_details, pin_if_costly
+from stockroute.operators.details import join_details
 from stockroute.sources.erp import Erp
+from stockroute.storage import pin
 
 
 def described_lines(
@@ -17,7 +18,7 @@ def described_lines(
     Whichever of those is unknown gives nulls, and so does the line of an order that has none. ``known_product`` and
     ``known_agent`` repeat the two ids where there is a record for them.
     """
-    orders = pin_if_costly(orders.drop("payments"))
+    orders = pin(orders.drop("payments"))
     lines, nearby = join_details(orders, erp.lines, "order_id", keep_empty), erp.around(orders)
     if products is not None:
         lines = lines.join(products.withColumn("known_product", F.col("product_id")), "product_id", "left")

@@ -11,12 +11,13 @@ from stockroute.codes import DISPATCHING
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.profiles import per_route
 from stockroute.functions.workdays import Day, Period, day_of, next_working_day, parse_date
-from stockroute.operators.details import join_details, pin_if_costly
+from stockroute.operators.details import join_details
 from stockroute.operators.groups import COPIES, smallest_per_key
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 from stockroute.sources.schemas import DATE, DOUBLE, ID, TEXT, record
+from stockroute.storage import pin
 
 INVOICE = ("invoice_number", "receipt_ref", "invoice_state")
 
@@ -33,7 +34,7 @@ def _next_day_orders(erp: Erp, period: Period) -> DataFrame:
 
 def _invoice_lines_of(erp: Erp, orders: DataFrame) -> DataFrame:
     lines = join_details(orders, erp.lines, "order_id").select("order_id", "line_id")
-    return join_details(pin_if_costly(lines), erp.invoice_lines_by_order_line, "line_id")
+    return join_details(pin(lines), erp.invoice_lines_by_order_line, "line_id")
 
 
 def _invoices_of(erp: Erp, orders: DataFrame, link: str) -> DataFrame:
@@ -44,7 +45,7 @@ def _invoices_of(erp: Erp, orders: DataFrame, link: str) -> DataFrame:
         pairs = join_details(orders, links, "order_id")
     else:
         raise ValueError(f"link must be 'line' or 'header', got {link!r}")
-    return pin_if_costly(pairs.select("order_id", "invoice_id").distinct())
+    return pin(pairs.select("order_id", "invoice_id").distinct())
 
 
 def delivery_manifest(erp: Erp, period: Period, link: str = "line") -> DataFrame:

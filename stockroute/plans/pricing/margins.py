@@ -11,10 +11,11 @@ from stockroute.codes import CUSTOMER_INVOICE, DISPATCHING, SUPPLIER_BILL
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.amounts import base_quantity, base_unit_price, or_zero, rounded, total, with_doubles
 from stockroute.functions.workdays import Day, day_of, parse_date, previous_working_day
-from stockroute.operators.details import join_details, narrowed, pin_if_costly
+from stockroute.operators.details import join_details, narrowed
 from stockroute.operators.sequences import as_of_join
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
+from stockroute.storage import pin
 
 LOSS_REPORT = Report("loss_making_products", "Potential Loss Makers", order=("product_code",))
 MARGIN_REPORT = Report("product_margins", "Potential Margins", order=("product_code",))
@@ -86,7 +87,7 @@ def latest_prices(erp: Erp, day: date) -> DataFrame:
         "list_price",
         "standard_price",
     )
-    products = pin_if_costly(
+    products = pin(
         _saleable_products(erp)
         .join(sold, "product_id", "left_semi")
         .groupBy("product_code")

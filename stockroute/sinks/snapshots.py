@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from stockroute.functions.amounts import total
 from stockroute.functions.workdays import Period
-from stockroute.operators.details import is_large, narrowed
+from stockroute.operators.details import narrowed
 from stockroute.operators.frames import conform, empty, stack
 from stockroute.operators.groups import COPIES, join_groups, smallest_per_key
 from stockroute.sinks.versions import Version, Versions
@@ -99,7 +99,7 @@ class SnapshotTable:
             return chosen.withColumn("is_new", F.lit(True))
         days = period if REPORT_DAY in self.key else None
         stored = self.read(days).select(*self.key, F.lit(True).alias("stored"))
-        if days is None and is_large(stored):
+        if days is None:
             # The key may be stored on any day, so the history is pruned by id instead.
             chosen, first = pin(chosen), self.key[0]
             stored = stack([narrowed(stored, chosen, first), stored.where(F.isnull(first))])

@@ -21,10 +21,9 @@ def test_the_smallest_row_puts_nulls_last_and_counts_the_rest(spark):
     assert values(smallest_per_key(rows, ["key"])) == [(1, 2, "z", 3), (None, 5, "x", 1)]
 
 
-@pytest.mark.parametrize("large_table_bytes, max_ids", [(0, 10), (0, 2), (2**40, 10)])
-def test_details_join_like_a_left_join_however_large_either_side(spark, monkeypatch, large_table_bytes, max_ids):
+@pytest.mark.parametrize("max_ids", [10, 2])
+def test_details_join_like_a_left_join_however_large_either_side(spark, monkeypatch, max_ids):
     monkeypatch.setattr(details, "MAX_BROADCAST_IDS", max_ids)
-    monkeypatch.setattr(details, "LARGE_TABLE_BYTES", large_table_bytes)
     headers = frame(spark, "key long, title string", [(2, "a"), (3, "b"), (5, "c"), (None, "d")])
     lines = frame(spark, "key long, qty int", [(1, 1), (2, 2), (2, 2), (5, None), (6, 6), (None, 7)])
     joined = details.join_details(headers, lines, "key", keep_empty=True)
@@ -33,8 +32,7 @@ def test_details_join_like_a_left_join_however_large_either_side(spark, monkeypa
     assert details.join_details(headers.limit(0), lines, "key").isEmpty()
 
 
-def test_the_span_of_the_headers_reaches_the_scan_of_a_large_table(erp_with, monkeypatch):
-    monkeypatch.setattr(details, "LARGE_TABLE_BYTES", 0)
+def test_the_span_of_the_headers_reaches_the_scan_of_the_details(erp_with):
     erp = erp_with(sale_order=[{"id": 40}, {"id": 70}], sale_order_line=[{"order_id": 40}])
     plan = plan_of(details.join_details(erp.orders, erp.lines, "order_id"))
     assert "GreaterThanOrEqual(order_id,40), LessThanOrEqual(order_id,70)" in plan

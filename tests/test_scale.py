@@ -3,6 +3,7 @@
 import re
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,15 +11,15 @@ from stockroute import Erp
 from stockroute.operators.details import join_details, narrowed
 from stockroute.operators.groups import join_groups
 from stockroute.plans.inventory import demand, ledger, replenishment
-from stockroute.plans.logistics import load_sheets, manifest, upcoming
+from stockroute.plans.logistics import backlog, load_sheets, manifest, upcoming
 from stockroute.plans.pricing import margins
 from stockroute.plans.purchasing import purchase_orders, requisitions
 from stockroute.plans.sales import assortment, layaway, order_lines, screening, summaries
 from stockroute.plans.upkeep.backfill import SNAPSHOTS
 from stockroute.plans.upkeep.extract import prepare_extract
 from stockroute.sinks.versions import Versions
-from tests.rows import FRIDAY, ON_FRIDAY, line, order, request
-from tests.support import plan_of
+from tests.rows import FRIDAY, ON_FRIDAY, line, order, partner, product, request
+from tests.support import plan_of, write_extract
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_IS_SKEWED = NO_BROADCASTS | {
@@ -50,10 +51,17 @@ DAILY_PLANS = [(plan, FRIDAY) for plan in DAILY_REPORTS] + [
 ]
 
 
+@pytest.fixture
+def whole_plans(monkeypatch):
+    """Store no intermediate result, so that a plan shows every step back to the source tables."""
+    monkeypatch.setattr("stockroute.storage.store", lambda rows, path: rows)
+
+
 @pytest.mark.parametrize("describe, when", DAILY_PLANS)
 def test_daily_plans_push_their_dates_down_and_force_nothing_into_one_place(
-    spark, messy, with_settings, describe, when
+    spark, messy, with_settings, whole_plans, monkeypatch, describe, when
 ):
+    monkeypatch.setattr("stockroute.operators.details.MAX_BROADCAST_IDS", -1)
     with with_settings(NO_BROADCASTS):
         plan = plan_of(describe(Erp.open(spark, messy), when))
     assert re.search(r"PushedFilters: .*20\d\d-\d\d-\d\d[\])]", plan)
@@ -116,9 +124,8 @@ def test_a_prepared_extract_lets_a_days_scan_skip_the_other_days(spark, erp_with
 
 
 def test_a_days_lines_are_found_by_their_orders_day_when_ids_do_not_follow_time(
-    spark, erp_with, with_settings, tmp_path, many_tasks, monkeypatch
+    spark, erp_with, with_settings, tmp_path, many_tasks
 ):
-    monkeypatch.setattr("stockroute.operators.details.LARGE_TABLE_BYTES", 0)
     orders = [order(date_order=FRIDAY - timedelta(days=number % 80)) for number in range(1600)]
     plain = erp_with(sale_order=orders, sale_order_line=[line(order_id=number + 1) for number in range(1600)])
     prepare_extract(spark, plain, tmp_path)
@@ -128,3 +135,31 @@ def test_a_days_lines_are_found_by_their_orders_day_when_ids_do_not_follow_time(
         assert len(lines.collect()) == 20
     scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 1600 / 4
+
+
+@pytest.mark.parametrize(
+    "look_up", [lambda erp: backlog.traceable(erp, erp.deliveries), order_lines.confirmed_order_lines]
+)
+def test_a_stream_batch_scans_no_more_once_the_history_is_ten_times_as_long(
+    spark, with_settings, tmp_path, whole_plans, look_up
+):
+    def scanned(history: int) -> int:
+        ids, folder = range(1, history + 1), tmp_path / str(history)
+        lines = [line(id=number, order_id=number, product_id=number) for number in ids]
+        write_extract(
+            folder,
+            sale_order=[order(partner_id=number, user_partner_id=number, customer_id=number) for number in ids],
+            sale_order_line=lines[-5:] if look_up is order_lines.confirmed_order_lines else lines,
+            ofs_delivery=[{"line_id": number} for number in ids[-5:]],
+            res_partner=[partner() for _ in ids],
+            product_product=[product() for _ in ids],
+        )
+        for path in folder.glob("*.parquet"):
+            pq.write_table(pq.read_table(path), path, row_group_size=50)
+        with with_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.exchange.reuse": "false"}):
+            found = look_up(Erp.open(spark, folder))
+            assert len(found.collect()) == 5
+        scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+    assert 0 < scanned(2000) <= 1.1 * scanned(200)
