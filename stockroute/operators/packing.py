@@ -1,107 +1,130 @@
-"""Pack each group's items into few bins of one capacity."""
+"""Pack each group's items into few bins of one capacity, by best-fit decreasing over counts of sizes.
+
+Sizes that agree in their leading binary digits form a *grade*. A group has a bounded number of grades however many
+items it has, so one task can plan it from the grades' counts alone. The items then meet their bins by rank, in a join.
+"""
 
 import sys
 from bisect import bisect_left, insort
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stockroute.operators.frames import stack
+from stockroute.operators.frames import spread
 from stockroute.operators.groups import join_groups, oversized_groups
-from stockroute.operators.sequences import numbered
-from stockroute.sources.schemas import ID, INTEGER, record
-from stockroute.storage import pin
+from stockroute.operators.sequences import Sequences, numbered
+from stockroute.sources.schemas import ID, record
+from stockroute.storage import pin, repin
 
 # Executors get this module's functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ITEMS_PER_TASK = 50_000
+GRADE_BITS = 12
+PLACES_PER_BLOCK = 10_000
+
+# So many ``items``, from the rank ``top`` downwards, go ``per_bin`` at a time into the bins from ``first_bin`` on.
+RUN = ("top", "items", "first_bin", "per_bin")
 
 
-def pack(items: DataFrame, key: Sequence[str], capacity: int | Column, limit: int = ITEMS_PER_TASK) -> DataFrame:
+def pack(items: DataFrame, key: Sequence[str], capacity: int | Column, grade_bits: int = GRADE_BITS) -> DataFrame:
     """Add a ``bin_no``, running from 1 in each group, to rows with an ``item`` id and a whole, non-negative ``size``.
 
     ``capacity`` is a number, or an expression of the ``key`` columns. A larger item gets a bin to itself, and no two
     bins of a group would fit into one.
 
-    A group's items are dealt in order of size, like cards, into as few hands as hold at most ``limit`` each. All hands
-    thus have the same mix of sizes. Each is packed best-fit decreasing, and their emptiest bins are combined.
+    An item is given the room of the largest in its grade, which by default is under 0.05% more than it needs. Bins that
+    fit together once their true loads are known are packed again, as if they were items.
     """
-    items = pin(items)
-    oversized = oversized_groups(items, key, limit)
-    # With a single hand there is nothing to deal or to combine.
-    if oversized.isEmpty():
-        return _pack_groups(items, key, capacity).select(*items.columns, "bin_no")
-    ordinary = _pack_groups(join_groups(items, oversized, key, "left_anti"), key, capacity)
-    large = _pack_in_hands(join_groups(items, oversized, key), key, capacity, limit)
-    return stack([ordinary, large]).select(*items.columns, "bin_no")
-
-
-def _pack_in_hands(items: DataFrame, key: Sequence[str], capacity: int | Column, limit: int) -> DataFrame:
-    hand = F.col("place") % F.ceil(F.col("group_size") / limit)
-    dealt = numbered(items, key, ["size", "item"], "place").withColumn("hand", hand).drop("place")
-    packed = pin(_pack_groups(dealt, [*key, "hand"], capacity))
-    bins = packed.groupBy(*key, "hand", F.col("bin").alias("first_bin"), "bin").agg(F.sum("size").alias("size"))
-    # Only a hand's emptiest bin can be half empty. Combining those leaves one such bin in the group at most, and if
-    # that fits together with any other, it does so with the next emptiest.
-    bins = _combine_emptiest(bins, key, [*key, "hand"], 1, capacity)
-    bins = _combine_emptiest(bins, key, key, 2, capacity)
-    numbers = numbered(bins.select(*key, "bin").distinct(), key, ["bin"], "bin_no")
-    renumbered = join_groups(bins, numbers, [*key, "bin"]).select(
-        *key, F.col("first_bin").alias("bin"), F.col("bin_no").cast("int")
-    )
-    return join_groups(packed.drop("bin_no"), renumbered, [*key, "bin"])
-
-
-def _combine_emptiest(
-    bins: DataFrame, key: Sequence[str], among: Sequence[str], count: int, capacity: int | Column
-) -> DataFrame:
-    """Take the ``count`` emptiest bins for each value of ``among``, and pack those of a group as if they were items."""
-    emptiest = (
-        bins.groupBy(*among, F.col("bin").alias("item"))
-        .agg(F.sum("size").alias("size"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*among).orderBy("size", "item")))
-        .where(F.col("place") <= count)
+    capacity = F.lit(capacity)
+    packed = pin(_fit(items, key, capacity, grade_bits))
+    while True:
+        bins = packed.groupBy(*key, F.col("bin_no").alias("item")).agg(F.sum("size").alias("size"))
+        loose = _loose_bins(bins, key, capacity)
+        if loose.isEmpty():
+            return packed
+        numbers = _renumbered(bins, _fit(loose, key, capacity, grade_bits), key)
+        moved = join_groups(packed, numbers, [*key, "bin_no"]).withColumn("bin_no", F.col("new_no").cast("int"))
+        packed = repin(packed, moved.drop("new_no"))
+
+
+def _fit(items: DataFrame, key: Sequence[str], capacity: Column, grade_bits: int) -> DataFrame:
+    """Add the ``bin_no`` that best-fit decreasing gives each item, at the size of the largest in its grade."""
+    by_size = Sequences.of(items, key, ["size", "item"])
+    dropped = f"greatest(length(bin(size)) - {grade_bits}, 0)"
+    leading = F.expr(f"shiftleft(shiftright(size, {dropped}), {dropped})")
+    # No grade reaches across half a bin. Packing loose bins again therefore always merges some of them.
+    grade = [leading, F.col("size") > capacity, F.col("size") > capacity - F.col("size")]
+    grades = by_size.rows.groupBy(*key, *grade).agg(F.max("size").alias("size"), F.count("*").alias("items"))
+    runs = (
+        grades.groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("size", "items")), asc=False).alias("grades"))
+        .withColumn("runs", _best_fits("grades.size", "grades.items", capacity))
+        .select(*key, F.inline(F.arrays_zip(*[f"runs.{name}" for name in RUN])))
     )
-    moves = _pack_groups(emptiest, key, capacity).select(*key, "item", "bin").toDF(*key, "bin", "moved_to")
-    moved = join_groups(bins, moves, [*key, "bin"], "left")
-    return pin(moved.withColumn("bin", F.coalesce("moved_to", "bin")).drop("moved_to"))
+    ranked = by_size.running_sums(place=F.lit(1)).rows
+    return join_groups(ranked, _places(runs, key), [*key, "place"]).select(*items.columns, "bin_no")
 
 
-def _pack_groups(items: DataFrame, key: Sequence[str], capacity: int | Column) -> DataFrame:
-    """Pack each group within one task. Besides its number, a ``bin`` is known by the first item put into it."""
-    others = [name for name in items.columns if name not in (*key, "size", "item")]
-    largest_first = F.sort_array(F.collect_list(F.struct("size", "item", *others)), asc=False)
+def _places(runs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``bin_no`` of every ``place`` in the order of size. A long run is spelt out in blocks, by many tasks."""
+    last = F.col("items") - 1
+    blocks = runs.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(PLACES_PER_BLOCK))))
+    steps = F.sequence("block", F.least(F.col("block") + PLACES_PER_BLOCK - 1, last))
     return (
-        items.groupBy(*key)
-        .agg(largest_first.alias("items"))
-        .withColumn("packed", _best_fits("items.item", "items.size", F.lit(capacity)))
-        .select(*key, F.inline(F.arrays_zip("items", "packed.bin", "packed.bin_no")))
-        .select(*key, "items.*", "bin", "bin_no")
+        spread(blocks, *key, "top", "block")
+        .withColumn("step", F.explode(steps))
+        .withColumns({"place": F.col("top") - F.col("step"), "bin_no": F.expr("int(first_bin + step DIV per_bin)")})
+        .select(*key, "place", "bin_no")
     )
 
 
-@F.pandas_udf(record(bin=ArrayType(ID), bin_no=ArrayType(INTEGER)))
-def _best_fits(items: pd.Series, sizes: pd.Series, capacities: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_best_fit, items, sizes, capacities), columns=["bin", "bin_no"])
-
-
-def _best_fit(items: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[list, list]:
-    """Put each item in turn into the fullest bin that has room for it, or else into a new one."""
-    rooms, first_items, numbers = [], [], []
-    for item, size in zip(items.tolist(), sizes.tolist()):
-        tightest = bisect_left(rooms, (size, 0))
-        if tightest < len(rooms):
-            room, number = rooms.pop(tightest)
-        else:
-            first_items.append(item)
-            room, number = capacity, len(first_items)
-        if size <= room:
-            insort(rooms, (room - size, number))
-        numbers.append(number)
-    return [first_items[number - 1] for number in numbers], numbers
+def _loose_bins(bins: DataFrame, key: Sequence[str], capacity: Column) -> DataFrame:
+    """The bins that would fit into one with some other bin of their group."""
+    lightest = bins.groupBy(*key).agg(F.min("size").alias("lightest"))
+    light = join_groups(bins, lightest, key).where(F.col("size") <= capacity - F.col("lightest")).drop("lightest")
+    return join_groups(light, oversized_groups(light, key, 1), key, "left_semi")
+
+
+def _renumbered(bins: DataFrame, merged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The gapless ``new_no`` of each ``bin_no``, given the ``merged`` bin that each loose one went into."""
+    moves = join_groups(bins, merged.drop("size"), [*key, "item"], "left")
+    moves = pin(moves.select(*key, F.coalesce(-F.col("bin_no"), "item").alias("target"), F.col("item").alias("bin_no")))
+    numbers = numbered(moves.select(*key, "target").distinct(), key, ["target"], "new_no")
+    return join_groups(moves, numbers, [*key, "target"]).drop("target")
+
+
+@F.pandas_udf(record(**dict.fromkeys(RUN, ArrayType(ID))))
+def _best_fits(sizes: pd.Series, counts: pd.Series, capacities: pd.Series) -> pd.DataFrame:
+    plans = map(_best_fit, sizes, counts, capacities)
+    return pd.DataFrame([list(map(list, zip(*runs))) for runs in plans], columns=RUN)
+
+
+def _best_fit(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, int]]:
+    """Put the items, largest first, each into the fullest bin that has room or else a new one, and yield the runs.
+
+    Neighbouring bins with equal room are one stretch ``(room, first, bins)``, and a grade adds at most two stretches.
+    """
+    stretches, opened, top = [], 0, int(counts.sum())
+    for size, left in zip(sizes.tolist(), counts.tolist()):
+        while left:
+            tightest = bisect_left(stretches, (size,))
+            room, first, bins = stretches.pop(tightest) if tightest < len(stretches) else (capacity, opened + 1, None)
+            per_bin = max(room // size, 1) if size else left
+            if bins is None:
+                bins = (left + per_bin - 1) // per_bin
+                opened += bins
+            placed = min(left, per_bin * bins)
+            yield top, placed, first, per_bin
+            top, left = top - placed, left - placed
+
+            full, rest = divmod(placed, per_bin)
+            started = min(rest, 1)
+            for taken, count in ((per_bin, full), (rest, started), (0, bins - full - started)):
+                if count:
+                    insort(stretches, (room - taken * size, first, count))
+                first += count

@@ -2,8 +2,9 @@
 
 import math
 import random
+from bisect import bisect_left, insort
 from collections import defaultdict
-from itertools import pairwise, permutations
+from itertools import chain, pairwise, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,13 +107,14 @@ def test_route_stops_are_in_nearest_first_order(spark, extract):
     assert values(route_stop_sequence(spark, extract)) == expected
 
 
-def test_groups_packed_in_pieces_keep_all_the_rules(spark):
+@pytest.mark.parametrize("grade_bits", [2, 12])
+def test_groups_packed_by_coarse_or_fine_grades_keep_all_the_rules(spark, many_tasks, grade_bits):
     rng = random.Random(3)
     mixes = [[0], [1, 2], [100, 145, 160], [301, 0], [151], range(320), *[rng.sample(range(200), 3) for _ in range(30)]]
     items = [
         (group, item, rng.choice(mix)) for group, mix in enumerate(mixes) for item in range(rng.choice([4, 40, 60]))
     ]
-    packed = values(pack(frame(spark, "trip int, item long, size long", items), ["trip"], 300, limit=6))
+    packed = values(pack(frame(spark, "trip int, item long, size long", items), ["trip"], 300, grade_bits))
     assert [row[:3] for row in packed] == items
     groups = defaultdict(lambda: defaultdict(list))
     for group, _, size, number in packed:
@@ -224,11 +226,40 @@ def test_a_day_of_two_thousand_drops_is_planned_in_sectors_as_well_as_in_one_pie
     assert sum(cut) <= sum(whole) and len(cut) <= len(whole)
 
 
-def test_dealing_a_group_into_hands_costs_at_most_a_vehicle_per_hand(spark):
+def best_fit_loads(sizes, capacity) -> list[int]:
+    """Best-fit decreasing, one item at a time."""
+    rooms = []
+    for size in sorted(sizes, reverse=True):
+        tightest = bisect_left(rooms, size)
+        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else capacity) - size)
+    return sorted(capacity - room for room in rooms)
+
+
+def packed_loads(spark, sizes, capacity) -> list[int]:
+    items = frame(spark, "trip int, item long, size long", [(None, *item) for item in enumerate(sizes)])
+    vehicles = defaultdict(list)
+    for number, size in values(pack(items, ["trip"], capacity), "bin_no", "size"):
+        vehicles[number].append(size)
+    assert sorted(chain(*vehicles.values())) == sorted(sizes)
+    assert_well_packed(vehicles, capacity)
+    return sorted(map(sum, vehicles.values()))
+
+
+@pytest.mark.parametrize("count", [7, 50_001])
+def test_a_group_of_any_size_is_packed_as_if_item_by_item(spark, many_tasks, count):
     rng = random.Random(6)
-    items = frame(spark, "trip int, item long, size long", [(0, n, rng.randrange(300_000)) for n in range(6000)])
-    whole, dealt = (max(values(pack(items, ["trip"], 300_000, limit), "bin_no")) for limit in (6000, 2000))
-    assert dealt <= whole + 3
+    sizes = [rng.choice([0, 70, rng.randrange(3000)]) for _ in range(count)]
+    assert packed_loads(spark, sizes, 3000) == best_fit_loads(sizes, 3000)
+
+
+def test_grading_finely_weighed_items_costs_next_to_nothing(spark):
+    rng = random.Random(6)
+    sizes = [rng.randrange(300_000) for _ in range(6000)]
+    assert len(packed_loads(spark, sizes, 300_000)) <= len(best_fit_loads(sizes, 300_000)) + 3
+
+
+def test_bins_that_only_their_grades_kept_apart_are_merged(spark):
+    assert packed_loads(spark, [100_000, 200_000, 200_001, 300_001], 300_000) == [200_001, 300_000, 300_001]
 
 
 def test_each_depot_has_the_place_and_payload_that_the_extract_gives_it(spark, erp_with):
