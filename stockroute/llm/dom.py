@@ -62,6 +62,10 @@ class Node:
         """The nodes with text, in page order."""
         return [self] if self.text else [leaf for child in self.children for leaf in child.leaves()]
 
+    def nodes(self) -> list[Node]:
+        """This node and all below it, in page order."""
+        return [self, *[node for child in self.children for node in child.nodes()]]
+
 
 class Page(NamedTuple):
     title: str

@@ -9,7 +9,7 @@ A host is dealt into cohorts of bounded size, each of which induces its own wrap
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -19,20 +19,22 @@ from pyspark.sql import functions as F
 from stockroute.llm.dom import HEADINGS, Node, Page
 from stockroute.llm.expressions import text_or_empty
 from stockroute.llm.spreading import crowded_keys, lookup, pin_with_serials, split_off
-from stockroute.llm.wrappers import LAYOUT_TAGS, Slot, Wrapper
+from stockroute.llm.templates import (
+    MENU_LINK_SHARE,
+    Block,
+    blocks_of,
+    constants_of,
+    digest,
+    is_near_copy,
+    largest_prose,
+    layout_of,
+)
+from stockroute.llm.wrappers import LAYOUT_TAGS, Wrapper, shapes_under
 from stockroute.storage import pin
 
 PAGES_PER_COHORT = 128
 BYTES_PER_COHORT = 16 * 2**20
 
-# A slot or a text is constant if it is repeated on this share of the pages. A slot is a menu with this share in links.
-CONSTANT_SHARE = 0.9
-MENU_LINK_SHARE = 0.7
-# Within a slot that otherwise varies, fewer pages than this may well share a text by chance.
-MIN_PAGES_FOR_CONSTANT_TEXT = 5
-
-Blocks = set[tuple[Slot, str]]
-
 
 def extract_articles(
     pages: DataFrame,
@@ -93,69 +95,67 @@ def _extract_cohort(cohort: pa.Table) -> pa.Table:
 
 def articles(pages: Sequence[Page]) -> list[str]:
     """The article of each of one site's ``pages``, whose trees are pruned in place."""
-    wrapper = Wrapper(page.root for page in pages)
-    for page in pages:
-        _drop_furniture(page.root, _prose(page.root.leaves()))
-    is_template = _template_test(pages, wrapper.slot_of)
+    identities = [digest(page.to_bytes()) for page in pages]
+    roots = {identity: page.root for identity, page in sorted(dict(zip(identities, pages)).items())}
+    wrapper = Wrapper(roots.values())
+    nodes = {root: root.nodes() for root in roots.values()}
+    slots = {root: [wrapper.slot_of[node] for node in nodes[root]] for root in nodes}
+    blocks = {root: _unmarked_blocks(nodes[root]) for root in nodes}
+
+    seen, new_on, chars, link_chars = set(), {}, Counter(), Counter()
+    for root in nodes:
+        new = {block.text for block in blocks[root]} - seen
+        seen |= new
+        if not is_near_copy(blocks[root], new):
+            new_on[root] = new
+        for block in blocks[root]:
+            if block.may_be_menu:
+                chars[slots[root][block.place]] += block.chars
+                link_chars[slots[root][block.place]] += block.link_chars
+    constants = constants_of([(layout_of(root), blocks[root]) for root in new_on])
+    menus = {slot for slot in chars if link_chars[slot] > MENU_LINK_SHARE * chars[slot]}
 
     prose_by_slot = Counter()
-    for page in pages:
-        _drop_leaves(page.root, is_template)
-        # Only a slot's largest node on a page counts, or many comments would outweigh one article.
-        ascending = sorted((path[-1] for path in _paths([page.root])), key=_own_prose)
-        prose_by_slot.update({wrapper.slot_of[node]: _own_prose(node) for node in ascending})
-    return [" ".join(leaf.text for leaf in _article(page.root, wrapper, prose_by_slot)) for page in pages]
-
-
-def _template_test(pages: Sequence[Page], slot_of: dict[Node, Slot]) -> Callable[[Node], bool]:
-    """Tell whether a leaf is in a constant slot, is a constant text in a varying slot, or is in a slot of links."""
-    witnesses = _without_copies(pages, slot_of)
-    pages_with = Counter(block for blocks in witnesses for block in blocks)
-    filled, varied = Counter(), Counter()
-    for blocks in witnesses:
-        filled.update({slot for slot, _ in blocks})
-        varied.update({slot for slot, text in blocks if pages_with[slot, text] == 1})
-    enough = 2 if len(witnesses) == 2 else 3
-    constant = {slot for slot, count in filled.items() if count - varied[slot] >= max(enough, CONSTANT_SHARE * count)}
-
-    link_excess = defaultdict(float)
-    for page in pages:
-        for leaf in page.root.leaves():
-            if leaf.tag != "p" and leaf.tag not in HEADINGS:
-                link_excess[slot_of[leaf]] += leaf.link_chars - MENU_LINK_SHARE * len(leaf.text)
-    everywhere = max(MIN_PAGES_FOR_CONSTANT_TEXT, CONSTANT_SHARE * len(witnesses))
-
-    def is_template(leaf: Node) -> bool:
-        slot = slot_of[leaf]
-        if pages_with[slot, leaf.text] >= everywhere:
-            return True
-        return leaf.tag != "h1" and (slot in constant or link_excess[slot] > 0)
-
-    return is_template
-
-
-def _without_copies(pages: Sequence[Page], slot_of: dict[Node, Slot]) -> list[Blocks]:
-    """The blocks of each page but those that repeat an earlier one, or most of the text of some with their title."""
-    witnesses, by_title = [], defaultdict(set)
-    for page in pages:
-        blocks = {(slot_of[leaf], leaf.text) for leaf in page.root.leaves()}
-        new = blocks - by_title[page.title]
-        if blocks not in witnesses and 2 * sum(len(text) for _, text in new) > sum(len(text) for _, text in blocks):
-            witnesses.append(blocks)
-        by_title[page.title] |= new
-    return witnesses
-
-
-def _article(root: Node, wrapper: Wrapper, prose_by_slot: Counter) -> list[Node]:
+    for root, new in new_on.items():
+        prose_by_slot.update(_new_prose(blocks[root], slots[root], new, constants, menus))
+    texts = {root: _text(nodes[root], blocks[root], slots[root], constants, menus, prose_by_slot) for root in nodes}
+    return [texts[roots[identity]] for identity in identities]
+
+
+def _unmarked_blocks(nodes: Sequence[Node]) -> list[Block]:
+    """Drop the furniture from the page with these ``nodes``, and return the blocks that are left."""
+    root = nodes[0]
+    _drop_furniture(root, _prose(root.leaves()))
+    return blocks_of(root, {node: place for place, node in enumerate(nodes)})
+
+
+def _new_prose(blocks: Sequence[Block], slots: Sequence, new: set, constants: set, menus: set) -> dict:
+    """A page's content by slot. A text counts on one page only, so that no repeated notice outweighs the articles."""
+    content = [block for block in blocks if not block.is_template(constants, slots[block.place] in menus)]
+    return largest_prose([block for block in content if block.text in new], slots)
+
+
+def _text(
+    nodes: Sequence[Node], blocks: Sequence[Block], slots: Sequence, constants: set, menus: set, prose_by_slot: Counter
+) -> str:
+    root = nodes[0]
+    shape_of = shapes_under(root)
+    template = {nodes[block.place] for block in blocks if block.is_template(constants, slots[block.place] in menus)}
+    _drop_leaves(root, lambda leaf: leaf in template)
+    site_prose = {node: prose_by_slot[slot] for node, slot in zip(nodes, slots)}
+    return " ".join(leaf.text for leaf in _article(root, shape_of, site_prose))
+
+
+def _article(root: Node, shape_of: dict[Node, int], site_prose: dict[Node, int]) -> list[Node]:
     """The leaves of the element around the slot with the most prose, preceded by their headline and lead."""
 
     def is_part(node: Node, parent: Node) -> bool:
         twins = [other for other in parent.children if (other.tag, other.name) == (node.tag, node.name)]
         if not node.name and node.tag != "section":
-            twins = [other for other in twins if wrapper.shape_of[other] == wrapper.shape_of[node]]
+            twins = [other for other in twins if shape_of[other] == shape_of[node]]
         return node.tag not in LAYOUT_TAGS or len(twins) > 1
 
-    path = max(_paths([root]), key=lambda nodes: (prose_by_slot[wrapper.slot_of[nodes[-1]]], _own_prose(nodes[-1])))
+    path = max(_paths([root]), key=lambda nodes: (site_prose[nodes[-1]], _own_prose(nodes[-1])))
     within_article = any(node.tag == "article" for node in path)
     while len(path) > 1 and path[-1].tag != "article" and (within_article or is_part(path[-1], path[-2])):
         path.pop()

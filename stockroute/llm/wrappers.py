@@ -43,7 +43,7 @@ class Wrapper:
 
     def _number_shape(self, node: Node) -> int:
         """Subtrees that differ only in their text and in the lengths of their runs get the same number."""
-        numbers = [[self._number_shape(child) for child in run] for run in _runs(node)]
+        numbers = [[self._number_shape(child) for child in run] for run in sibling_runs(node)]
         shape = (node.tag, node.name), tuple(run[0] for run in numbers)
         number = self.shape_of[node] = self._shape_numbers.setdefault(shape, len(self._shapes))
         if number == len(self._shapes):
@@ -70,13 +70,20 @@ class Wrapper:
         slot.openings.add(_opening(node))
         if not node.children:
             return
-        pairs = align(slot.children, _runs(node), self._fit)
+        pairs = align(slot.children, sibling_runs(node), self._fit)
         slot.children = [child or Slot(self.shape_of[run[0]]) for child, run in pairs]
         for child, (_, run) in zip(slot.children, pairs):
             for member in run or ():
                 self._merge(child, member)
 
 
+def shapes_under(root: Node) -> dict[Node, int]:
+    """A number for every node of one page, which nodes of the same shape share."""
+    wrapper = Wrapper([])
+    wrapper._number_shape(root)
+    return wrapper.shape_of
+
+
 def align(left: Sequence, right: Sequence, score: Callable) -> list[tuple]:
     """Merge two sequences, keeping their order, so that the pairs score the most. The unpaired come with None."""
     stretches = max(1, math.ceil(min(len(left), len(right)) / SIBLINGS_AT_ONCE))
@@ -109,7 +116,7 @@ def _align_exactly(left: Sequence, right: Sequence, score: Callable) -> list[tup
     return [*pairs, *[(item, None) for item in left[row:]], *[(None, other) for other in right[column:]]]
 
 
-def _runs(node: Node) -> list[list[Node]]:
+def sibling_runs(node: Node) -> list[list[Node]]:
     """The children, with like neighbours together. Unnamed layout elements may hold anything, so each stands alone."""
     runs: list[list[Node]] = []
     for child in node.children:

@@ -60,6 +60,32 @@ def test_copies_and_near_copies_do_not_make_an_article_constant():
     assert extracted(*[page % end for end in endings]) == [f"T {line(1)} More {line(2)} {end}" for end in endings]
 
 
+@pytest.mark.parametrize("stories", [6, 70])
+def test_versions_under_another_title_keep_their_bodies(stories):
+    originals = [unmarked_page(number) for number in range(1, stories + 1)]
+    versions = [[part.replace("Story", "Print version of story") for part in original] for original in originals]
+    pages, expected = zip(*originals, *versions)
+    assert extracted(*pages) == list(expected)
+
+
+@pytest.mark.parametrize("versions", [2, 12])
+def test_a_site_with_only_versions_of_one_article_keeps_its_body(versions):
+    pages = [f"<title>Take {n}</title><div><h1>Take {n}</h1><p>{line(1)}<p>{line(2)}</div>" for n in range(versions)]
+    assert extracted(*pages) == [f"Take {n} {line(1)} {line(2)}" for n in range(versions)]
+
+
+@pytest.mark.parametrize("markup", ["<blockquote>%s</blockquote>", "<div class=q><p>%s</div>"])
+def test_a_passage_that_a_few_articles_quote_is_kept(markup):
+    quotes = [line(99)] * 3 + [""] * 17
+    pages = [f"<title>{n}</title><div><h1>{n}</h1><p>{line(n)}{markup % quote}</div>" for n, quote in enumerate(quotes)]
+    assert extracted(*pages) == [f"{n} {line(n)} {quote}".strip() for n, quote in enumerate(quotes)]
+
+
+def test_small_print_in_two_wordings_does_not_outweigh_the_articles():
+    pages = [f"<div class=b><h1>{n}</h1><p>{line(n, 90)}</div><div class=f>{line(50 + n % 2, 200)}" for n in range(12)]
+    assert extracted(*pages) == [f"{n} {line(n, 90)}" for n in range(12)]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
