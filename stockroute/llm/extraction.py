@@ -4,36 +4,84 @@ The pages of a host are aligned into one wrapper. Slots whose text is constant a
 text varies are content. Adverts, comments and link lists vary too, so the article is the part of the content that has
 the most prose across the pages, without what the markup itself calls furniture.
 
-A host is dealt into cohorts of bounded size, each of which induces its own wrapper from all of its pages.
+Every count is over all pages of a host. Pages with the same outline, which is their tree without its text, are aligned
+once and share their rules, so only hashes and outlines are brought together.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+import json
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stockroute.llm.dom import HEADINGS, Node, Page
 from stockroute.llm.expressions import text_or_empty
-from stockroute.llm.spreading import crowded_keys, lookup, pin_with_serials, split_off
+from stockroute.llm.sites import host_constants, host_slots, new_texts
+from stockroute.llm.spreading import lookup, pin_with_serials
 from stockroute.llm.templates import (
     MENU_LINK_SHARE,
     Block,
+    Mark,
     blocks_of,
     constants_of,
     digest,
     is_near_copy,
     largest_prose,
     layout_of,
+    marks_of,
 )
-from stockroute.llm.wrappers import LAYOUT_TAGS, Wrapper, shapes_under
+from stockroute.llm.wrappers import LAYOUT_TAGS, merge_trees, outline_of, shapes_under
 from stockroute.storage import pin
 
 PAGES_PER_COHORT = 128
-BYTES_PER_COHORT = 16 * 2**20
+
+
+class _Summary(NamedTuple):
+    """What is stored of a page. ``links`` has the spot, characters and link characters of what may be a menu."""
+
+    page: int
+    layout: int
+    structure: str
+    tree: bytes
+    blocks: bytes
+    marks: list[Mark]
+    links: list[tuple[int, int, int]]
+
+
+_SUMMARY = pa.struct(
+    {
+        "page": pa.int64(),
+        "layout": pa.int64(),
+        "structure": pa.string(),
+        "tree": pa.binary(),
+        "blocks": pa.binary(),
+        "marks": pa.list_(pa.struct({"hash": pa.int64(), "is_run": pa.bool_(), "spot": pa.int32()})),
+        "links": pa.list_(pa.struct({"spot": pa.int32(), "chars": pa.int32(), "link_chars": pa.int32()})),
+    }
+)
+_PROSE = pa.list_(pa.struct({"slot": pa.int32(), "prose": pa.int64()}))
+
+
+class _Rules(NamedTuple):
+    """The slot of each spot of an outline, with its host's constant hashes, slots of links, and prose by slot."""
+
+    slots: list[int]
+    constants: set[int]
+    menus: set[int]
+    prose: Counter
+
+    @classmethod
+    def from_json(cls, packed: str) -> _Rules:
+        fields = defaultdict(list, json.loads(packed))
+        prose = Counter(dict(fields["prose"]))
+        return cls(fields["slots"], set(fields["constants"]), set(fields["menus"]), prose)
 
 
 def extract_articles(
@@ -49,36 +97,89 @@ def extract_articles(
     The text is empty if the page is null, empty or all furniture. Pages whose address is null or names no host count
     as one host. A host's only page has no template, and is judged by its markup and prose alone. Every row is returned
     once, and copies of a page count as one page, so that they do not make its article look constant.
+    About ``pages_per_cohort`` pages of different outlines are aligned at a time, and the results are merged.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), text_or_empty(html).alias("html"))
-    rows = rows.withColumn("page", F.xxhash64("key", "url", "html"))
-    mirrored = crowded_keys(rows, "page", pages_per_cohort)
-    if mirrored is None:
-        texts = _texts_by_cohort(rows, pages_per_cohort)
-    else:
-        # Equal rows would all meet in one cohort, so one of them goes there and the others look up its text.
-        ordinary, copies = split_off(rows, mirrored)
-        extracted = _texts_by_cohort(ordinary.unionByName(copies.dropDuplicates(["page"])), pages_per_cohort)
-        texts, shared = split_off(pin(extracted), mirrored)
-        repeats = lookup(pin_with_serials(copies.drop("html")), shared.select("page", "text"), "page", "serial")
-        texts = texts.unionByName(repeats.drop("serial"))
-    return texts.select("key", "url", "text").toDF(key, url, "text")
-
-
-def _texts_by_cohort(rows: DataFrame, pages_per_cohort: int) -> DataFrame:
-    rows = rows.withColumn("host", host_of(F.col("url")))
-    needed = F.greatest(F.count("*") / pages_per_cohort, F.sum(F.octet_length("html")) / BYTES_PER_COHORT)
-    large_hosts = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where(F.col("cohorts") > 1)
-
-    @F.arrow_udf("binary")
-    def parsed(sources: pa.Array) -> pa.Array:
-        return pa.array([Page.parse(source.as_py()).to_bytes() for source in sources], pa.binary())
-
-    # Markup, scripts and styles are most of a page, so it is parsed before it is shuffled.
-    trees = rows.select("key", "url", "page", "host", parsed("html").alias("tree"))
-    dealt = lookup(trees, large_hosts, "host", "page").withColumn("cohort", F.pmod("page", "cohorts"))
-    result = rows.select("key", "url", "page", F.col("html").alias("text")).schema
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, result)
+    summary = _by_row(lambda source: _summarise(Page.parse(source)), _SUMMARY, "html")
+    parsed = pin_with_serials(
+        rows.select("key", "url", summary.alias("summary"))
+        .select("key", "url", host_of(F.col("url")).alias("host"), "summary.*")
+        .withColumns({"layout": F.xxhash64("host", "layout"), "outline": F.xxhash64("host", "structure")})
+    )
+    ruled = lookup(parsed, _outline_rules(parsed, pages_per_cohort), "outline", "serial")
+    text = _by_row(
+        lambda tree, blocks, rules: _text(tree, blocks, _Rules.from_json(rules)), pa.string(), "tree", "blocks", "rules"
+    )
+    return ruled.select("key", "url", text).toDF(key, url, "text")
+
+
+def _outline_rules(parsed: DataFrame, pages_per_cohort: int) -> DataFrame:
+    """The ``rules`` of each ``outline``, as JSON."""
+
+    def witnessed(packed: bytes, new: list[int]) -> list[Mark] | None:
+        blocks, spots = _unpack(packed)
+        return None if is_near_copy(blocks, set(new)) else marks_of(blocks, spots)
+
+    # The marks follow from the blocks, so they are worked out again rather than shuffled.
+    distinct = parsed.select("host", "page", "layout", "outline", "blocks").dropDuplicates(["host", "page"])
+    marks = _by_row(witnessed, _SUMMARY["marks"].type, "blocks", "new")
+    witnesses = pin(distinct.join(new_texts(parsed), ["host", "page"]).withColumn("marks", marks))
+    witnesses = witnesses.where(F.col("marks").isNotNull())
+    outlines = _aligned_outlines(parsed, pin(host_constants(witnesses)), pages_per_cohort)
+    spots = outlines.select("host", "outline", F.posexplode("slots").alias("spot", "slot"))
+
+    def with_facts(table: DataFrame, by_slot: DataFrame, fact: Column, name: str) -> DataFrame:
+        facts = spots.join(by_slot, ["host", "slot"]).groupBy("outline").agg(F.collect_set(fact).alias(name))
+        return table.join(facts, "outline", "left")
+
+    def as_rules(table: DataFrame) -> DataFrame:
+        return table.select("outline", F.to_json(F.struct(*table.drop("host", "outline").columns)).alias("rules"))
+
+    linked = parsed.where(F.size("links") > 0).select("host", "page", "outline", "links").distinct()
+    menus = (
+        linked.select("outline", F.inline("links"))
+        .groupBy("outline", "spot")
+        .agg(F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars"))
+        .join(spots, ["outline", "spot"])
+        .groupBy("host", "slot")
+        .agg((F.sum("link_chars") > MENU_LINK_SHARE * F.sum("chars")).alias("is_menu"))
+        .where("is_menu")
+    )
+    templates = pin(with_facts(outlines, menus, F.col("slot"), "menus"))
+
+    def new_prose(blocks: bytes, new: list[int], rules: str) -> list[tuple[int, int]]:
+        return list(_new_prose(blocks, set(new), _Rules.from_json(rules)).items())
+
+    prose = (
+        lookup(witnesses, as_rules(templates), "outline", "page")
+        .select("host", F.inline_outer(_by_row(new_prose, _PROSE, "blocks", "new", "rules")))
+        .groupBy("host", "slot")
+        .agg(F.sum("prose").alias("prose"))
+    )
+    return as_rules(with_facts(templates, prose, F.array("slot", "prose"), "prose"))
+
+
+def _aligned_outlines(parsed: DataFrame, constants: DataFrame, pages_per_cohort: int) -> DataFrame:
+    """Each ``outline`` with its ``host``, the ``constants`` that its pages have, and the ``slots`` of its spots."""
+    anchors = (
+        parsed.select("host", "outline", F.inline("marks"))
+        .distinct()
+        .join(constants, ["host", "hash"], "left_semi")
+        .groupBy("outline")
+        .agg(F.collect_list(F.array("spot", "hash")).alias("anchors"), F.collect_set("hash").alias("constants"))
+    )
+    structures = parsed.select("host", "outline", "structure").distinct().join(anchors, "outline", "left")
+    tree = _by_row(_anchored_tree, pa.binary(), "structure", F.coalesce("anchors", F.array()))
+    trees = pin(structures.select("host", "outline", "constants", tree.alias("tree")))
+    return pin(trees.drop("tree").join(host_slots(trees.drop("constants"), pages_per_cohort), "outline"))
+
+
+def _by_row(function: Callable, result: pa.DataType, *columns: Column | str) -> Column:
+    @F.arrow_udf(from_arrow_type(result))
+    def batched(*arrays: pa.Array) -> pa.Array:
+        return pa.array([function(*[value.as_py() for value in row]) for row in zip(*arrays)], result)
+
+    return batched(*columns)
 
 
 def host_of(url: Column) -> Column:
@@ -87,62 +188,87 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
-    cohort = cohort.sort_by("tree")
-    texts = articles([Page.from_bytes(tree.as_py()) for tree in cohort["tree"]])
-    return cohort.select(["key", "url", "page"]).append_column("text", pa.array(texts, pa.string()))
-
-
 def articles(pages: Sequence[Page]) -> list[str]:
-    """The article of each of one site's ``pages``, whose trees are pruned in place."""
-    identities = [digest(page.to_bytes()) for page in pages]
-    roots = {identity: page.root for identity, page in sorted(dict(zip(identities, pages)).items())}
-    wrapper = Wrapper(roots.values())
-    nodes = {root: root.nodes() for root in roots.values()}
-    slots = {root: [wrapper.slot_of[node] for node in nodes[root]] for root in nodes}
-    blocks = {root: _unmarked_blocks(nodes[root]) for root in nodes}
-
-    seen, new_on, chars, link_chars = set(), {}, Counter(), Counter()
-    for root in nodes:
-        new = {block.text for block in blocks[root]} - seen
+    """The article of each of one site's ``pages``, by the same rules but in memory. Their trees are pruned in place."""
+    summaries = [_summarise(page) for page in pages]
+    distinct = dict(sorted({summary.page: summary for summary in summaries}.items()))
+    seen, new_on = set(), {}
+    for page, summary in distinct.items():
+        new = {mark.hash for mark in summary.marks if not mark.is_run} - seen
         seen |= new
-        if not is_near_copy(blocks[root], new):
-            new_on[root] = new
-        for block in blocks[root]:
-            if block.may_be_menu:
-                chars[slots[root][block.place]] += block.chars
-                link_chars[slots[root][block.place]] += block.link_chars
-    constants = constants_of([(layout_of(root), blocks[root]) for root in new_on])
-    menus = {slot for slot in chars if link_chars[slot] > MENU_LINK_SHARE * chars[slot]}
-
-    prose_by_slot = Counter()
-    for root, new in new_on.items():
-        prose_by_slot.update(_new_prose(blocks[root], slots[root], new, constants, menus))
-    texts = {root: _text(nodes[root], blocks[root], slots[root], constants, menus, prose_by_slot) for root in nodes}
-    return [texts[roots[identity]] for identity in identities]
-
-
-def _unmarked_blocks(nodes: Sequence[Node]) -> list[Block]:
-    """Drop the furniture from the page with these ``nodes``, and return the blocks that are left."""
-    root = nodes[0]
+        if not is_near_copy(_unpack(summary.blocks)[0], new):
+            new_on[page] = new
+    constants = constants_of([(distinct[page].layout, distinct[page].marks) for page in new_on])
+
+    anchors = defaultdict(set)
+    for summary in distinct.values():
+        anchors[summary.structure].update((mark.spot, mark.hash) for mark in summary.marks if mark.hash in constants)
+    trees = dict(sorted((_anchored_tree(structure, anchors[structure]), structure) for structure in anchors))
+    slots = dict(zip(trees.values(), merge_trees([Page.from_bytes(tree).root for tree in trees])[1]))
+
+    all_chars, in_links = Counter(), Counter()
+    for summary in distinct.values():
+        for spot, chars, link_chars in summary.links:
+            all_chars[slots[summary.structure][spot]] += chars
+            in_links[slots[summary.structure][spot]] += link_chars
+    menus, prose = {slot for slot, chars in all_chars.items() if in_links[slot] > MENU_LINK_SHARE * chars}, Counter()
+    rules = {structure: _Rules(slots[structure], constants, menus, prose) for structure in slots}
+    for page, new in new_on.items():
+        prose.update(_new_prose(distinct[page].blocks, new, rules[distinct[page].structure]))
+    return [_text(summary.tree, summary.blocks, rules[summary.structure]) for summary in summaries]
+
+
+def _summarise(page: Page) -> _Summary:
+    root, tree = page.root, page.to_bytes()
+    place_of = {node: place for place, node in enumerate(root.nodes())}
+    outline, spots = outline_of(root)
     _drop_furniture(root, _prose(root.leaves()))
-    return blocks_of(root, {node: place for place, node in enumerate(nodes)})
+    blocks = blocks_of(root, place_of)
+    packed = zlib.compress(json.dumps([blocks, spots], separators=(",", ":")).encode())
+    links = [(spots[block.place], block.chars, block.link_chars) for block in blocks if block.may_be_menu]
+    return _Summary(digest(tree), layout_of(root), json.dumps(outline), tree, packed, marks_of(blocks, spots), links)
+
 
+def _unpack(packed: bytes) -> tuple[list[Block], list[int]]:
+    """A page's blocks outside its furniture, and the spot of each of its nodes."""
+    blocks, spots = json.loads(zlib.decompress(packed))
+    return [Block(*block) for block in blocks], spots
 
-def _new_prose(blocks: Sequence[Block], slots: Sequence, new: set, constants: set, menus: set) -> dict:
+
+def _anchored_tree(structure: str, anchors: Iterable[Sequence[int]]) -> bytes:
+    """An outline as a packed tree whose only texts stand for the constants at their spots, to guide the alignment."""
+
+    def tree(tag: str, name: str, children: list) -> Node:
+        return Node(tag, [tree(*child) for child in children], name)
+
+    nodes = tree(*json.loads(structure)).nodes()
+    for spot, constant in sorted(anchors):
+        nodes[spot].text = str(constant)
+    return Page("", nodes[0]).to_bytes()
+
+
+def _content(packed: bytes, rules: _Rules) -> tuple[list[Block], list[int]]:
+    """A page's blocks outside the template, and the slot of each of its nodes."""
+    blocks, spots = _unpack(packed)
+    slots = [rules.slots[spot] for spot in spots]
+    content = [block for block in blocks if not block.is_template(rules.constants, slots[block.place] in rules.menus)]
+    return content, slots
+
+
+def _new_prose(packed: bytes, new: set[int], rules: _Rules) -> dict[int, int]:
     """A page's content by slot. A text counts on one page only, so that no repeated notice outweighs the articles."""
-    content = [block for block in blocks if not block.is_template(constants, slots[block.place] in menus)]
-    return largest_prose([block for block in content if block.text in new], slots)
-
-
-def _text(
-    nodes: Sequence[Node], blocks: Sequence[Block], slots: Sequence, constants: set, menus: set, prose_by_slot: Counter
-) -> str:
-    root = nodes[0]
-    shape_of = shapes_under(root)
-    template = {nodes[block.place] for block in blocks if block.is_template(constants, slots[block.place] in menus)}
-    _drop_leaves(root, lambda leaf: leaf in template)
-    site_prose = {node: prose_by_slot[slot] for node, slot in zip(nodes, slots)}
+    blocks, slots = _content(packed, rules)
+    return largest_prose([block for block in blocks if block.text in new], slots)
+
+
+def _text(tree: bytes, packed: bytes, rules: _Rules) -> str:
+    root = Page.from_bytes(tree).root
+    nodes, shape_of = root.nodes(), shapes_under(root)
+    blocks, slots = _content(packed, rules)
+    content = {nodes[block.place] for block in blocks}
+    _drop_furniture(root, _prose(root.leaves()))
+    _drop_leaves(root, lambda leaf: leaf not in content)
+    site_prose = {node: rules.prose[slot] for node, slot in zip(nodes, slots)}
     return " ".join(leaf.text for leaf in _article(root, shape_of, site_prose))
 
 

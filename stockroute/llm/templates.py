@@ -50,6 +50,14 @@ class Block(NamedTuple):
         return self.text in constants or (self.tag != "h1" and (self.run in constants or in_menu))
 
 
+class Mark(NamedTuple):
+    """The hash of a text or of a run, and its spot in the page's outline."""
+
+    hash: int
+    is_run: bool
+    spot: int
+
+
 def digest(value: object) -> int:
     """A 64-bit hash that is the same in every process."""
     octets = value if isinstance(value, bytes) else repr(value).encode()
@@ -111,22 +119,23 @@ def is_near_copy(blocks: Sequence[Block], new: Container[int]) -> bool:
     return shared_prose >= CONSTANT_SHARE or min(shared_prose, shared_blocks) > 0.5
 
 
-def hashes_of(blocks: Sequence[Block]) -> tuple[list[int], list[int]]:
-    """The distinct hashes of a page's texts, and of its runs."""
-    return sorted({block.text for block in blocks}), sorted({block.run for block in blocks})
+def marks_of(blocks: Sequence[Block], spots: Sequence[int]) -> list[Mark]:
+    """The distinct texts and runs of a page."""
+    texts = {block.text: Mark(block.text, False, spots[block.place]) for block in blocks}
+    runs = {block.run: Mark(block.run, True, spots[block.place]) for block in blocks}
+    return [*texts.values(), *runs.values()]
 
 
-def constants_of(witnesses: Sequence[tuple[int, Sequence[Block]]]) -> set[int]:
-    """The constant texts and runs of a site, from the layout and blocks of each page that is no near copy.
+def constants_of(witnesses: Sequence[tuple[int, Sequence[Mark]]]) -> set[int]:
+    """The constant texts and runs of a site, from the layout and marks of each page that is no near copy.
 
     They are on nearly all pages of the site, or of some layouts. A layout's only page says nothing about that.
     """
     layout_pages, pages_with = Counter(layout for layout, _ in witnesses), defaultdict(Counter)
     for_slot = 2 if len(witnesses) == 2 else MIN_PAGES_FOR_CONSTANT_SLOT
-    for layout, blocks in witnesses:
-        for hashes, enough in zip(hashes_of(blocks), (MIN_PAGES_FOR_CONSTANT_TEXT, for_slot)):
-            for value in hashes:
-                pages_with[value, enough][layout] += 1
+    for layout, marks in witnesses:
+        for mark in marks:
+            pages_with[mark.hash, for_slot if mark.is_run else MIN_PAGES_FOR_CONSTANT_TEXT][layout] += 1
 
     def support(counts: Counter) -> int:
         if counts.total() >= CONSTANT_SHARE * len(witnesses):

@@ -36,10 +36,13 @@ class Wrapper:
         self._shapes: list[tuple[tuple[str, str], tuple[int, ...]]] = []
         self._shape_numbers: dict[tuple, int] = {}
         self._matched: dict[tuple[int, int], int] = {}
-        top = Slot(shape=-1)
+        self.top = Slot(shape=-1)
         for root in roots:
             self._number_shape(root)
-            self._merge(top, root)
+            self._merge(self.top, root)
+
+    def label_of(self, slot: Slot) -> tuple[str, str]:
+        return ("body", "") if slot is self.top else self._shapes[slot.shape][0]
 
     def _number_shape(self, node: Node) -> int:
         """Subtrees that differ only in their text and in the lengths of their runs get the same number."""
@@ -67,7 +70,8 @@ class Wrapper:
 
     def _merge(self, slot: Slot, node: Node) -> None:
         self.slot_of[node] = slot
-        slot.openings.add(_opening(node))
+        if opening := _opening(node):
+            slot.openings.add(opening)
         if not node.children:
             return
         pairs = align(slot.children, sibling_runs(node), self._fit)
@@ -77,6 +81,34 @@ class Wrapper:
                 self._merge(child, member)
 
 
+def merge_trees(roots: Sequence[Node]) -> tuple[Node, list[list[int]]]:
+    """The wrapper of ``roots`` as a tree, and for all nodes of each root the number of their node in that tree."""
+    wrapper, numbers = Wrapper(roots), {}
+
+    def tree(slot: Slot) -> Node:
+        numbers[slot] = len(numbers)
+        tag, name = wrapper.label_of(slot)
+        text = "" if slot.children else min(slot.openings, default="")
+        return Node(tag, [tree(child) for child in slot.children], name, text=text)
+
+    return tree(wrapper.top), [[numbers[wrapper.slot_of[node]] for node in root.nodes()] for root in roots]
+
+
+def outline_of(node: Node) -> tuple[tuple, list[int]]:
+    """A tree as nested tags and names, without the repeats within its runs, and the *spot* in that of every node."""
+    children, spots, size = [], [0], 1
+    for run in sibling_runs(node):
+        starts: dict[tuple, int] = {}
+        for member in run:
+            outline, inner = outline_of(member)
+            start = starts.setdefault(outline, size)
+            if start == size:
+                children.append(outline)
+                size += max(inner) + 1
+            spots.extend(start + spot for spot in inner)
+    return (node.tag, node.name, tuple(children)), spots
+
+
 def shapes_under(root: Node) -> dict[Node, int]:
     """A number for every node of one page, which nodes of the same shape share."""
     wrapper = Wrapper([])

@@ -130,6 +130,34 @@ def test_a_large_host_is_split_and_odd_rows_are_all_returned(spark, no_broadcast
     assert extract_articles(pages.limit(0)).collect() == []
 
 
+def texts_by_id(spark, rows, **options):
+    pages = spark.createDataFrame([row[:3] for row in rows], "page_id long, url string, html string").coalesce(2)
+    return {row["page_id"]: row["text"] for row in extract_articles(pages, **options).collect()}
+
+
+def test_a_minority_layout_gives_the_same_text_on_a_small_and_a_large_host(spark):
+    minority = [unmarked_page(n) for n in range(1, 8)]
+    majority = [(f"<title>{n}</title><main><h1>{n}</h1><p>{line(n)}", f"{n} {line(n)}") for n in range(20_000, 22_000)]
+    pages = [("//small.example", *page) for page in minority]
+    pages += [("//large.example", *page) for page in minority + majority]
+    rows = [(n, *page) for n, page in enumerate(pages)]
+    assert texts_by_id(spark, rows) == {row[0]: row[3] for row in rows}
+
+
+def test_the_cohorts_of_a_host_with_many_outlines_share_one_wrapper(spark):
+    def page(number, headline):
+        # Only the other pages can tell that the first one's long comment is not its article.
+        body, comment = line(number), line(500 + number, 10 if number else 400)
+        strip = f"<ul class={'x' * (number + 1)}><li>{number}</ul>"
+        source = f"{strip}<div class=b><h1>{headline}</h1><p>{body}<p>Tell your friends.</div><div class=e>{comment}"
+        return source, f"{headline} {body}"
+
+    pages = [page(number, f"{kind} {number}") for number in range(24) for kind in ("Story", "Print version")]
+    rows = [(n, "//site.example", *page) for n, page in enumerate(pages)]
+    assert texts_by_id(spark, rows, pages_per_cohort=4) == {row[0]: row[3] for row in rows}
+    assert extracted(*[source for source, _ in pages]) == [text for _, text in pages]
+
+
 def test_a_row_that_is_repeated_beyond_a_cohort_is_returned_each_time(spark, no_broadcasts):
     rows = [(n, f"https://site.example/{n}", *unmarked_page(n)) for n in range(1, 21)]
     rows += [rows[0]] * 200 + [(None, None, None, "")] * 100
