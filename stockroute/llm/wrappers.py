@@ -6,15 +6,18 @@ on partial tree alignment" (2005).
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
 
 from stockroute.llm.dom import Node
 
 # Elements that divide up a page, and whose tag says nothing about what they hold.
 LAYOUT_TAGS = frozenset("article body center div form main section td".split())
 
-# Longer rows of siblings are aligned stretch by stretch, which keeps the time linear in their length.
+# The scores of this many siblings are held at once. Those of the others are worked out again when they are needed.
 SIBLINGS_AT_ONCE = 128
 
 
@@ -27,6 +30,13 @@ class Slot:
         self.openings: set[str] = set()
 
 
+class _Run(NamedTuple):
+    """All that decides how well a run of like siblings fits a slot."""
+
+    shape: int
+    opening: str
+
+
 class Wrapper:
     """``slot_of`` has the slot of every node under ``roots``. A run of like siblings, such as paragraphs, has one."""
 
@@ -59,14 +69,14 @@ class Wrapper:
         if label != other_label:
             return 0
         if (first, second) not in self._matched:
-            pairs = align(children, other_children, self._tree_match)
+            pairs = align(children, other_children, self._tree_match, lambda shape: self._shapes[shape][0])
             self._matched[first, second] = 1 + sum(self._tree_match(*pair) for pair in pairs if None not in pair)
         return self._matched[first, second]
 
-    def _fit(self, slot: Slot, run: list[Node]) -> int:
+    def _fit(self, slot: Slot, run: _Run) -> int:
         """A match counts double if the slot has seen the node's opening text before."""
-        matched = self._tree_match(slot.shape, self.shape_of[run[0]])
-        return 2 * matched if matched and _opening(run[0]) in slot.openings else matched
+        matched = self._tree_match(slot.shape, run.shape)
+        return 2 * matched if run.opening in slot.openings else matched
 
     def _merge(self, slot: Slot, node: Node) -> None:
         self.slot_of[node] = slot
@@ -74,10 +84,13 @@ class Wrapper:
             slot.openings.add(opening)
         if not node.children:
             return
-        pairs = align(slot.children, sibling_runs(node), self._fit)
-        slot.children = [child or Slot(self.shape_of[run[0]]) for child, run in pairs]
-        for child, (_, run) in zip(slot.children, pairs):
-            for member in run or ():
+        runs = sibling_runs(node)
+        heads = [_Run(self.shape_of[run[0]], _opening(run[0])) for run in runs]
+        pairs = align(slot.children, heads, self._fit, lambda item: self._shapes[item.shape][0])
+        slot.children = [child or Slot(head.shape) for child, head in pairs]
+        filled = [child for child, (_, head) in zip(slot.children, pairs) if head]
+        for child, run in zip(filled, runs):
+            for member in run:
                 self._merge(child, member)
 
 
@@ -116,36 +129,50 @@ def shapes_under(root: Node) -> dict[Node, int]:
     return wrapper.shape_of
 
 
-def align(left: Sequence, right: Sequence, score: Callable) -> list[tuple]:
-    """Merge two sequences, keeping their order, so that the pairs score the most. The unpaired come with None."""
-    stretches = max(1, math.ceil(min(len(left), len(right)) / SIBLINGS_AT_ONCE))
-
-    def stretch(items: Sequence, number: int) -> Sequence:
-        return items[len(items) * number // stretches : len(items) * (number + 1) // stretches]
-
-    return [pair for at in range(stretches) for pair in _align_exactly(stretch(left, at), stretch(right, at), score)]
-
-
-def _align_exactly(left: Sequence, right: Sequence, score: Callable) -> list[tuple]:
-    gains = [[score(item, other) for other in right] for item in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for row in reversed(range(len(left))):
-        here, below = best[row], best[row + 1]
-        for column in reversed(range(len(right))):
-            here[column] = max(below[column + 1] + gains[row][column], below[column], here[column + 1])
-
-    pairs, row, column = [], 0, 0
-    while row < len(left) and column < len(right):
-        if gains[row][column] and best[row][column] == best[row + 1][column + 1] + gains[row][column]:
-            pairs.append((left[row], right[column]))
-            row, column = row + 1, column + 1
-        elif best[row][column] == best[row + 1][column]:
-            pairs.append((left[row], None))
-            row += 1
-        else:
+def align(left: Sequence, right: Sequence, score: Callable, label: Callable) -> list[tuple]:
+    """Merge two sequences, keeping their order, so that the pairs score the most. The unpaired come with None.
+
+    Only items with the same ``label`` are paired, and equal items on the right are scored once.
+    """
+    columns = defaultdict(lambda: defaultdict(list))
+    for column, other in enumerate(right):
+        columns[label(other)][other].append(column)
+    nothing = np.zeros(len(right) + 1, np.int64)
+
+    def step(item: object, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each column, whether pairing ``item`` there is best, and the best score from there on."""
+        if label(item) not in columns:
+            return nothing, below
+        gains = nothing.copy()
+        for other, places in columns[label(item)].items():
+            gains[places] = score(item, other)
+        paired = gains + np.append(below[1:], 0)
+        best = np.maximum.accumulate(np.maximum(paired, below)[::-1])[::-1]
+        return (gains > 0) & (paired == best), best
+
+    def rows(items: Sequence, below: np.ndarray) -> Iterator[tuple]:
+        if len(items) > SIBLINGS_AT_ONCE:
+            half, middle = len(items) // 2, below
+            for item in reversed(items[half:]):
+                middle = step(item, middle)[1]
+            yield from rows(items[:half], middle)
+            yield from rows(items[half:], below)
+            return
+        table = []
+        for item in reversed(items):
+            pays, best = step(item, below)
+            table.append((item, pays, best, below))
+            below = best
+        yield from reversed(table)
+
+    pairs, column = [], 0
+    for item, pays, best, below in rows(left, nothing):
+        while not pays[column] and best[column] != below[column]:
             pairs.append((None, right[column]))
             column += 1
-    return [*pairs, *[(item, None) for item in left[row:]], *[(None, other) for other in right[column:]]]
+        pairs.append((item, right[column] if pays[column] else None))
+        column += bool(pays[column])
+    return [*pairs, *[(None, other) for other in right[column:]]]
 
 
 def sibling_runs(node: Node) -> list[list[Node]]:

@@ -110,6 +110,14 @@ def test_very_long_pages_are_kept_whole():
     assert [len(text.split()) for text in extracted(*pages)] == [3000, 3000]
 
 
+def test_long_rows_of_unequal_length_are_aligned_in_full():
+    sections = "".join(f"<h2>head {k}<p>text {k}</p>" for k in range(150))
+    first, second = Page.parse(sections).root, Page.parse("<h3>a</h3><pre>b</pre>" * 200 + sections).root
+    wrapper = Wrapper([first, second])
+    slots = [wrapper.slot_of[leaf] for leaf in first.leaves()]
+    assert [wrapper.slot_of[leaf] for leaf in second.leaves()[400:]] == slots
+
+
 TAGS = "p li td tr div a b h1 title script select table article svg".split()
 SCRAPS = [*[f"<{tag}>" for tag in TAGS], *[f"</{tag}>" for tag in TAGS], "<![", "<!", "<?", "&#", "<", ">", "x", "\0"]
 
