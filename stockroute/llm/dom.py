@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -40,8 +41,9 @@ FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
 
-# Elements nested deeper than this only separate blocks, as in a browser. Their text is kept.
+# A block with this many blocks around it, and this many levels within it, is flattened. Its content keeps its mark.
 MAX_DEPTH = 100
+INNER_DEPTH = 10
 
 
 @dataclass(eq=False)
@@ -93,12 +95,27 @@ class Page(NamedTuple):
         return cls(title, node(*root))
 
 
+@dataclass
+class _OpenBlock:
+    """A block at ``level`` of nesting and at ``place`` among the open elements. Its content is ``content[start:]``.
+
+    ``landmarks`` is the number of headlines and main elements before it, and ``height`` that of the levels within it.
+    """
+
+    node: Node
+    content: list[Node]
+    start: int = 0
+    level: int = 0
+    place: int = 0
+    landmarks: int = 0
+    height: int = 0
+
+
 class _Open(NamedTuple):
     """An element that is not closed yet, with the nearest block and the state that its text inherits."""
 
     tag: str
-    block: Node
-    opens_block: bool
+    block: _OpenBlock
     hidden: bool
     in_link: bool
 
@@ -106,7 +123,11 @@ class _Open(NamedTuple):
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self._open = [_Open("", Node("body", []), opens_block=True, hidden=False, in_link=False)]
+        root = Node("body", [])
+        self._open = [_Open("", _OpenBlock(root, root.children), hidden=False, in_link=False)]
+        self._places: dict[str, list[int]] = defaultdict(list)
+        self._flat_furniture: list[slice] = []
+        self._landmarks = 0
         self._title = ""
         self._parts: list[str] = []
         self._link_chars = 0
@@ -115,32 +136,32 @@ class _TreeBuilder(HTMLParser):
         self.close()
         self._close_from(1)
         self._end_text()
-        return Page(self._title, self._open[0].block)
+        return Page(self._title, self._open[0].block.node)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
             self.handle_data(" ")
         if tag in UNTRACKED:
             return
-        while tag in CLOSED_BY.get(self._open[-1].block.tag, ()) and self._open[-1].tag not in UNSEEN:
-            self.handle_endtag(self._open[-1].block.tag)
+        while tag in CLOSED_BY.get(self._open[-1].block.node.tag, ()) and self._open[-1].tag not in UNSEEN:
+            self.handle_endtag(self._open[-1].block.node.tag)
         outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
+        block = outer.block
         if tag in BLOCKS:
             self._end_text()
-        if len(self._open) < MAX_DEPTH or (tag in UNSEEN and not outer.hidden):
-            hidden = outer.hidden or tag in UNSEEN or _is_hidden(attributes)
-            block = _element(tag, attributes) if tag in BLOCKS else outer.block
-            in_link = outer.in_link or (tag == "a" and "href" in attributes)
-            self._open.append(_Open(tag, block, tag in BLOCKS, hidden, in_link))
+            node = _element(tag, attributes)
+            content = node.children if block.level < MAX_DEPTH else block.content
+            block = _OpenBlock(node, content, len(content), block.level + 1, len(self._open), self._landmarks)
+        hidden = outer.hidden or tag in UNSEEN or _is_hidden(attributes)
+        self._landmarks += tag in ("h1", "main") and not hidden
+        self._places[tag].append(len(self._open))
+        self._open.append(_Open(tag, block, hidden, outer.in_link or (tag == "a" and "href" in attributes)))
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                self._close_from(depth)
-                return
-            if self._open[depth].opens_block and tag not in BLOCKS and tag not in UNSEEN:
-                return
-        if tag in BLOCKS:
+        places = self._places[tag]
+        if places and (tag in BLOCKS or tag in UNSEEN or places[-1] > self._open[-1].block.place):
+            self._close_from(places[-1])
+        elif tag in BLOCKS:
             self._end_text()
 
     def handle_data(self, data: str) -> None:
@@ -160,21 +181,39 @@ class _TreeBuilder(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             leaf = Node(TEXT, [], text=text, link_chars=min(self._link_chars, len(text)))
-            self._open[-1].block.children.append(leaf)
+            self._open[-1].block.content.append(leaf)
         self._parts, self._link_chars = [], 0
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            if not self._open[-1].opens_block:
-                self._open.pop()
-                continue
-            self._end_text()
-            block = self._open.pop().block
-            if len(block.children) == 1 and block.children[0].tag == TEXT:
-                only = block.children.pop()
-                block.text, block.link_chars = only.text, only.link_chars
-            if block.text or block.children:
-                self._open[-1].block.children.append(block)
+            if self._open[-1].tag in BLOCKS:
+                self._end_text()
+                self._close_block(self._open[-1].block, self._open[-2].block)
+            self._places[self._open.pop().tag].pop()
+
+    def _close_block(self, block: _OpenBlock, outer: _OpenBlock) -> None:
+        node, outer.height = block.node, max(outer.height, block.height + 1)
+        if block.level > MAX_DEPTH:
+            if block.height >= INNER_DEPTH:
+                self._flatten(block)
+                return
+            node.children = block.content[block.start :]
+            del block.content[block.start :]
+        while block.level == MAX_DEPTH and self._flat_furniture:
+            for child in node.children[self._flat_furniture.pop()]:
+                child.marked = True
+        if len(node.children) == 1 and node.children[0].tag == TEXT and not node.children[0].marked:
+            only = node.children.pop()
+            node.text, node.link_chars = only.text, only.link_chars
+        if node.text or node.children:
+            outer.content.append(node)
+
+    def _flatten(self, block: _OpenBlock) -> None:
+        """Note the content that takes over a block's mark, unless the block has a landmark and may wrap the article."""
+        if block.node.marked and block.landmarks == self._landmarks:
+            while self._flat_furniture and self._flat_furniture[-1].start >= block.start:
+                self._flat_furniture.pop()
+            self._flat_furniture.append(slice(block.start, len(block.content)))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -105,6 +105,21 @@ def test_a_lone_page_is_judged_by_its_markup(page, text):
     assert extracted(page) == [text]
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<div>"])
+@pytest.mark.parametrize("inner", [0, 300])
+def test_deeply_nested_elements_keep_their_marks_and_their_end_tags(opening, inner):
+    no = "<div>no" * inner + "no" + "</div>" * inner
+    long = line(1, 600)
+    body = f"<h1>Head</h1><p>{long}</p><nav>{no}</nav><div class=ad>{no}</div><div hidden>{no}</div><p>End</p>"
+    assert extracted(f"<div class=story>{opening * 300}{body}") == [f"Head {long} End"]
+    assert extracted(f"{opening * 300}<form>{body}</form><footer>{no}</footer>") == [f"Head {long} End"]
+
+
+def test_deep_pages_of_different_outlines_are_aligned():
+    pages = ["<div>" * 5000 + f"<{tag}>{tag}" for tag in ("p", "h2", "pre")]
+    assert extracted(*pages) == ["p", "h2", "pre"]
+
+
 def test_very_long_pages_are_kept_whole():
     pages = [f"<title>{n}</title><article>" + "".join(f"<h2>{n}h{k}<p>{n}p{k}" for k in range(1500)) for n in (1, 2)]
     assert [len(text.split()) for text in extracted(*pages)] == [3000, 3000]
