@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroute.llm.detectors import PERSONAL_DATA, Detector
-from stockroute.llm.expressions import matches, text_or_empty
+from stockroute.llm.expressions import let, matches, text_or_empty
 from stockroute.llm.spans import find_spans, outermost, replace_spans
 from stockroute.llm.spreading import lookup, pin_with_serials
 from stockroute.storage import pin
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
+CAPITALISED = r"^\p{Lu}"
 GENERALISED, REMOVED = "generalised", "removed"
 
 
@@ -32,9 +33,10 @@ GENERALISED, REMOVED = "generalised", "removed"
 class Policy:
     """What is protected, from which disclosure a term is generalised, and from which it is removed.
 
-    A term is judged only if it comes with the entity in ``min_support`` different texts. On less evidence, every rare
-    word of a document would seem to give its entities away. A generalised term becomes what ``taxonomy`` has as
-    ``broader`` for that ``term``, or else a placeholder for a number, a name or a word.
+    Any term is judged if it comes with the entity in ``min_support`` different texts. On less evidence, every rare
+    word of a document would seem to give its entities away. So there the disclosure is smoothed, and it generalises
+    names: terms that those texts always capitalise. A generalised term becomes what ``taxonomy`` has as ``broader``
+    for that ``term``, or else a placeholder for a number, a name or a word.
     """
 
     detectors: Sequence[Detector] = PERSONAL_DATA
@@ -74,7 +76,7 @@ def _sanitised_rows(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
             F.concat(*[detector.spans(content) for detector in policy.detectors]).alias("detected"),
         )
     ).withColumn("text", F.col("row")[text])
-    texts = _texts_with_supported_entities(exposed, policy.min_support)
+    texts = _texts_with_entities(exposed)
     disclosing = _disclosing_terms(texts, docs.select(content.alias("text")), policy)
     exposed = lookup(exposed, _term_spans(texts, disclosing, policy), "text_key", "serial")
 
@@ -100,71 +102,89 @@ def _distinct_terms() -> Column:
     return F.explode(F.array_distinct(F.transform(matches(F.col("text"), TERM), _term_key))).alias("term")
 
 
-def _texts_with_supported_entities(exposed: DataFrame, min_support: int) -> DataFrame:
-    """Each distinct ``text`` with its number of ``copies`` and its ``entities`` that enough texts have.
+def _names() -> Column:
+    """The terms that a text always capitalises outside its ``detected`` spans."""
+    blanks = F.transform(outermost(F.col("detected")), lambda span: span.withField("replacement", F.lit(" ")))
+
+    def capitalised(terms: Column) -> Column:
+        others = F.filter(terms, lambda term: ~term.rlike(CAPITALISED))
+        return F.array_except(F.transform(terms, _term_key), F.transform(others, _term_key))
+
+    return let(F.array_distinct(matches(replace_spans(F.col("text"), blanks), TERM)), capitalised)
+
+
+def _texts_with_entities(exposed: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with its number of ``copies``, its ``names`` and its ``entities``.
 
     Entities that come in exactly the same texts have the same statistics, so they are treated as one. A mirrored list
     of a thousand addresses then costs as much as one address.
     """
     values = F.transform("detected", lambda span: F.concat_ws(":", span["kind"], F.lower(span["value"])))
     distinct = exposed.groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.first("text").alias("text"), F.first(F.array_distinct(values)).alias("all")
+        F.count("*").alias("copies"), F.first("text").alias("text"), F.first("detected").alias("detected")
     )
-    mentions = distinct.select("text_key", "copies", F.explode("all").alias("value"))
-    supported = (
-        mentions.groupBy("value")
-        .agg(
-            F.bit_xor(F.xxhash64("text_key")).alias("entity"),
-            F.sum("copies").alias("entity_docs"),
-            F.count("*").alias("support"),
-        )
-        .where(F.col("support") >= min_support)
+    mentions = distinct.select("text_key", "copies", F.explode(F.array_distinct(values)).alias("value"))
+    counted = mentions.groupBy("value").agg(
+        F.bit_xor(F.xxhash64("text_key")).alias("entity"), F.sum("copies").alias("entity_docs")
     )
     entities = (
-        lookup(mentions, supported, "value", "text_key")
-        .dropna(subset="entity")
+        lookup(mentions, counted, "value", "text_key")
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("entity", "entity_docs")).alias("entities"))
     )
-    return pin(distinct.drop("all").join(entities, "text_key"))
+    return pin(distinct.withColumn("names", _names()).drop("detected").join(entities, "text_key"))
 
 
 def _disclosing_terms(texts: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``term`` of a text that passes the lower threshold, with its greatest ``disclosure`` of an entity there."""
-    pairs = texts.select("text_key", "copies", "entities", _distinct_terms())
-    pairs = pairs.select("text_key", "copies", "term", F.inline("entities"))
+    """Each ``term`` of a text that passes the lower threshold for an entity there, and whether it is ``removed``."""
+
+    def flagged(terms: Column, is_name: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(is_name).alias("is_name")))
+
+    others = F.array_except(F.transform(matches(F.col("text"), TERM), _term_key), "names")
+    terms = F.concat(flagged(F.col("names"), True), flagged(others, False))
+    pairs = texts.select("text_key", "copies", "entities", F.inline(terms))
+    pairs = pairs.select("text_key", "copies", "term", "is_name", F.inline("entities"))
     together = (
         pairs.groupBy("entity", "entity_docs", "term")
-        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("support"))
-        .where(F.col("support") >= policy.min_support)
+        .agg(
+            F.sum("copies").alias("shared_docs"),
+            (F.count("*") >= policy.min_support).alias("supported"),
+            F.bool_and("is_name").alias("is_name"),
+        )
+        .where(F.col("supported") | F.col("is_name"))
     )
     term_docs = corpus.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("term_docs"))
 
+    # With little support, a term is scored as if one more document had it without the entity.
+    smoothed_docs = F.col("term_docs") + F.when(F.col("supported"), 0).otherwise(1)
     information = F.log(corpus.count() / F.col("entity_docs"))
-    mutual_information = information + F.log(F.col("shared_docs") / F.col("term_docs"))
+    mutual_information = information + F.log(F.col("shared_docs") / smoothed_docs)
     disclosing = pin(
         together.join(term_docs, "term")
-        .select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+        .select("entity", "term", "supported", F.try_divide(mutual_information, information).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_from)
     )
     in_texts = pairs.join(disclosing, ["entity", "term"])
-    return in_texts.groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
+    removed = F.col("supported") & (F.col("disclosure") >= policy.remove_from)
+    return pin(in_texts.groupBy("text_key", "term").agg(F.bool_or(removed).alias("removed")))
 
 
 def _term_spans(texts: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
     """For each text, the spans of all occurrences of its disclosing ``terms``."""
     value = F.col("span.value")
     occurrences = (
-        texts.select("text_key", F.explode(find_spans(F.col("text"), TERM)).alias("span"))
+        texts.join(disclosing, "text_key", "left_semi")
+        .select("text_key", F.explode(find_spans(F.col("text"), TERM)).alias("span"))
         .withColumn("term", _term_key(value))
         .join(disclosing, ["text_key", "term"])
     )
-    broader = F.when(value.rlike(r"\p{N}"), "[NUMBER]").when(value.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
+    broader = F.when(value.rlike(r"\p{N}"), "[NUMBER]").when(value.rlike(CAPITALISED), "[NAME]").otherwise("[WORD]")
     if policy.taxonomy is not None:
         known = policy.taxonomy.groupBy(_term_key(F.col("term")).alias("term")).agg(F.min("broader").alias("broader"))
         occurrences, broader = lookup(occurrences, known, "term", "text_key"), F.coalesce("broader", broader)
 
-    removed = F.col("disclosure") >= policy.remove_from
+    removed = F.col("removed")
     span = (
         F.col("span")
         .withField("kind", F.when(removed, REMOVED).otherwise(GENERALISED))

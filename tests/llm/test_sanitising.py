@@ -72,7 +72,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_br
 
     rows = records(result)
     assert Counter(row["text"] for row in rows) == Counter([*texts, *[row[1] for row in ODD_ROWS]])
-    expected = {**cases, copies[0]: "Yorick is [EMAIL]"}
+    expected = {**cases, copies[0]: "[NAME] is [EMAIL]"}
     assert [row["sanitised"] for row in rows] == [expected.get(row["text"], row["text"]) for row in rows]
     assert all(bool(row["spans"]) == (row["text"] != row["sanitised"]) for row in rows)
     (spans,) = [row["spans"] for row in rows if row["text"] == texts[0]]
@@ -81,5 +81,18 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_br
     ]
 
 
+def test_a_name_beside_a_rare_entity_is_generalised_and_rare_words_stay(spark):
+    # Ophelia is in 1 of 2,000 documents, with the address: 1 - ln(2/1) / ln(2000) = 0.91 when smoothed.
+    cases = {
+        "Write to Ophelia, the zitherist: ophelia@x.example": "Write to [NAME], the zitherist: [EMAIL]",
+        "Quinces from Osric at 192.0.2.7, such quinces": "Quinces from [NAME] at [IP], such quinces",
+        "ask Osric at 192.0.2.7": "ask [NAME] at [IP]",
+        "Write to Horatio": "Write to Horatio",
+    }
+    texts = [*cases, *[prose(seed, 5) for seed in range(2000 - len(cases))]]
+    rows = records(sanitise(documents(spark, enumerate(texts))))
+    assert {row["text"]: row["sanitised"] for row in rows} == {text: cases.get(text, text) for text in texts}
+
+
 def test_an_empty_table_has_no_rows(spark, empty_corpus):
     assert personal_data_spans(spark, empty_corpus).collect() == []
