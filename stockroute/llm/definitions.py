@@ -44,3 +44,75 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed, failed_rules = '' AS kept, failed_rules
 FROM judged
 """
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), vocabulary AS (
+    SELECT lang, term,
+        1 + 1000000000::HUGEINT * (count(*) + 5) // sum(count(*) + 5) OVER (PARTITION BY lang) AS lang_share
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 30
+), counts AS (
+    SELECT lang, source, term, lang_share, count(doc) AS seen
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (seen + 5) // sum(seen + 5) OVER (PARTITION BY lang, source) AS share
+    FROM counts
+), findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(abs(p.share - q.share)), 0) AS value
+    FROM sources a
+    JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN shares p ON p.lang = a.lang AND p.source = a.source
+    LEFT JOIN shares q ON q.lang = b.lang AND q.source = b.source AND q.term = p.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, share - lang_share FROM shares WHERE seen > 0 AND share > lang_share
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM findings
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+_ASSIGNMENT = """nearest_{0} AS MATERIALIZED (
+    SELECT vec_id, point, cluster, centroid,
+        list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(point, centroid)]) AS distance
+    FROM points, centroids_{0}
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, cluster) = 1
+)"""
+
+_MOVE = """centroids_{1} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids_{0} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY dimension) AS moved
+        FROM (
+            SELECT cluster, dimension, floor(sum(point[dimension]) / count(*))::BIGINT AS mean
+            FROM nearest_{0}, range(1, 65) dimensions(dimension) GROUP BY ALL
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+_ROUNDS = ", ".join(f"{_ASSIGNMENT}, {_MOVE}".format(done, done + 1) for done in range(5))
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH points AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY sha256('2:' || vec_id) NULLS LAST, point) - 1 AS place
+    FROM (
+        SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+        FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+    )
+), centroids_0 AS (
+    SELECT place::INTEGER AS cluster, point AS centroid FROM points WHERE place < 40
+), {_ROUNDS}, {_ASSIGNMENT.format(5)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia, (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM nearest_5
+"""

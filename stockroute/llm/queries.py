@@ -1,6 +1,6 @@
-"""Ready-made jobs over a corpus folder, which holds the Parquet tables ``documents`` and ``pages``.
+"""Ready-made jobs over a corpus folder, which holds the Parquet tables ``documents``, ``pages`` and ``embeddings``.
 
-Each applies one operator with its production settings to a whole table, and returns a report with a row per document.
+Each applies one operator with its production settings to a whole table, and returns its full result as a report.
 """
 
 from __future__ import annotations
@@ -11,10 +11,14 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroute.llm.clustering import KMeans, cluster_vectors
 from stockroute.llm.detectors import PERSONAL_DATA
+from stockroute.llm.divergence import count_terms, source_divergences
 from stockroute.llm.expressions import text_or_empty, word_count
 from stockroute.llm.extraction import extract_articles
 from stockroute.llm.language import LanguageModel, count_ngrams, identify_languages
+from stockroute.llm.license_texts import COMMON_PHRASES
+from stockroute.llm.licenses import scan_licenses
 from stockroute.llm.mixing import Recipe, cyclic_weights, plan_mixture
 from stockroute.llm.packing import pack_documents
 from stockroute.llm.quality import apply_rules
@@ -32,6 +36,7 @@ RECIPE = Recipe(volume=1.5, max_epochs=2)
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 FOLDS = 5
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
+TOPICS = KMeans(clusters=40, dimensions=64, rounds=5, scale=256, seed=2)
 
 # Parquet writers put up to this much into a row group, which only one task can read.
 ROW_GROUP_BYTES = 128 * 2**20
@@ -140,3 +145,37 @@ def stored_token_ids(
     tokens = write_token_store(docs, f"{output_root(spark, output)}/token_store", encoder)
     stored = tokens.fetch(tokens.documents(spark), F.col("copy"), as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_labels(spark: SparkSession, corpus: str) -> DataFrame:
+    """Where each document has one of the three commonest license phrases, all its labels, and its best span's score."""
+    common = [template.name for template in COMMON_PHRASES]
+    base = F.filter("licenses", lambda span: span["template"].isin(common))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    return scan_licenses(read_corpus_table(spark, corpus).select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def divergence_audit(spark: SparkSession, corpus: str) -> DataFrame:
+    """For each source of each language, its distance from every other source and its 50 most typical terms."""
+    return source_divergences(count_terms(read_corpus_table(spark, corpus)))
+
+
+def embedding_clusters(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each vector's cluster among 40 and its distance, with the inertias and a digest of the cluster's centroid."""
+    clustering = cluster_vectors(spark.read.parquet(f"{corpus}/embeddings.parquet"), TOPICS)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = clustering.clusters().select("cluster", "cluster_inertia", "inertia", digest)
+    members = clustering.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])

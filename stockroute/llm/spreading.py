@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroute.operators.frames import input_bytes
+from stockroute.operators.bloom import BloomFilter
+from stockroute.operators.frames import input_bytes, stack
 from stockroute.operators.groups import join_groups, oversized_groups
 from stockroute.session import PARTITIONS_SETTING
 from stockroute.storage import pin
@@ -76,7 +77,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str)
     The table is stored and measured. Within the session's broadcast limit it is broadcast. Beyond it the rows are
     salted by ``spread_by``, and each row of the table is copied to just those salts that ask for it.
     """
-    spark, table = rows.sparkSession, pin(table)
+    return _join_stored(rows, pin(table), key, spread_by)
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Like ``lookup``, for wide rows of which few have a match. Those that a Bloom filter rules out skip the join."""
+    table = pin(table)
+    keys = BloomFilter.of(table, key, table.count())
+    return stack([_join_stored(keys.possible(rows, key), table, key, spread_by), keys.ruled_out(rows, key)])
+
+
+def _join_stored(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    spark = rows.sparkSession
     if input_bytes(table) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), key, "left")
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(bucket_count(spark))))

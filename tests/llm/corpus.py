@@ -16,7 +16,8 @@ DOCUMENTS = pa.schema(
 
 # Names that the operators use for their results and for their working columns.
 CLASHING = """row identity copy key size shard slot tree fingerprint quality spans sanitised language before total
-    bucket position salt length n_tokens start offset group term host cohort times weight digest dotted.name""".split()
+    bucket position salt length n_tokens start offset group term host cohort times weight digest dotted.name licenses
+    n_words text_key candidates words count share rank part cluster distance point vector""".split()
 
 
 def prose(seed: int, words: int = 120) -> str:
