@@ -21,3 +21,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Like ``side_by_side``, for different jobs."""
+    return side_by_side(spark, lambda job: job(), jobs)

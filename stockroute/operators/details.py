@@ -2,56 +2,127 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroute.operators.bloom import MAX_USEFUL_KEYS, BloomFilter
 from stockroute.operators.frames import stack
 
 # At eight bytes each, this many ids are still cheap to send to every executor.
 MAX_BROADCAST_IDS = 2_000_000
 
+# Scattered ids are located on a grid of so many cells, and a scan is given at most so many ranges to look in.
+GRID_CELLS = 8192
+MAX_SPANS = 64
+
 # A prepared extract gives each order line its order's day; in any other the column is null. A null would keep its row
 # group from ever being skipped, so a stand-in marks the rows that have no day.
 ORDER_DAY = "order_day"
 NO_DAY = date(1900, 1, 1)
 
 
-def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
-    """Thin out a table before it is shuffled, keeping at least the rows whose integer ``key`` a header has.
+@dataclass(frozen=True)
+class Ids:
+    """Integer ids, in the one column of ``values``, measured once so that several tables can be thinned out by them.
 
-    The span of the headers' ids lets the scan skip files and row groups, and so do the headers' days where the details
-    are order lines. If the headers have been counted as few, their ids are also broadcast to drop the other rows.
+    There are at most ``count`` of them, all within ``spans``. Those of orders also come with their ``order_days``.
     """
-    by_day = key == "order_id" and ORDER_DAY in details.columns and "date_order" in headers.columns
-    day = F.coalesce("date_order", F.lit(NO_DAY)) if by_day else F.lit(NO_DAY)
-    count, lowest, highest, days = headers.agg(F.count(key), F.min(key), F.max(key), F.collect_set(day)).first()
-    in_span = details.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if by_day:
-        in_span = in_span.where(F.col(ORDER_DAY).isNull() | F.col(ORDER_DAY).isin(days))
-    if count > MAX_BROADCAST_IDS:
-        return in_span
-    return in_span.join(F.broadcast(headers.select(key).dropna()), key, "left_semi")
+
+    values: DataFrame
+    count: int
+    spans: Sequence[tuple[int, int]]
+    order_days: Sequence[date] | None = None
+
+    @classmethod
+    def of(cls, headers: DataFrame, key: str) -> Ids:
+        return cls.of_each(headers, [key])[0]
+
+    @classmethod
+    def of_each(cls, headers: DataFrame, *groups: Sequence[str]) -> list[Ids]:
+        """For each group of columns, the ids that any of them holds, all measured in one pass over ``headers``."""
+        dated = "date_order" in headers.columns
+        facts = [f"struct(count({name}), min({name}), max({name})) AS {name}" for group in groups for name in group]
+        days = f"collect_set(coalesce(date_order, DATE '{NO_DAY}'))" if dated else "NULL"
+        found = headers.selectExpr(*facts, f"{days} AS order_days").first()
+
+        def measured(group: Sequence[str]) -> Ids:
+            counts, bounds = [found[name][0] for name in group], [end for name in group for end in found[name][1:]]
+            bounds = [end for end in bounds if end is not None]
+            values = headers.select(group[0] if len(group) == 1 else F.explode(F.array_distinct(F.array(*group))))
+            ids = cls.measured(values, sum(counts), min(bounds, default=None), max(bounds, default=None))
+            return replace(ids, order_days=found["order_days"]) if list(group) == ["order_id"] else ids
+
+        return [measured(group) for group in groups]
+
+    @classmethod
+    def measured(cls, values: DataFrame, count: int, lowest: int | None, highest: int | None) -> Ids:
+        return cls(values, count, [(lowest, highest)] if count else [])
+
+    def located(self) -> Ids:
+        """Look once more at where the ids lie, and leave the widest gaps between them out of the spans.
+
+        That pays where a few old ids come with many new ones, as in a night's changes.
+        """
+        if not self.count:
+            return self
+        cell_bits = ((self.spans[-1][1] - self.spans[0][0]) // GRID_CELLS).bit_length()
+        by_cell = self.values.toDF("id").dropna().groupBy(F.shiftright("id", cell_bits)).agg(F.min("id"), F.max("id"))
+        cells = sorted(tuple(cell[1:]) for cell in by_cell.collect())
+        gaps = [(lower[1], upper[0]) for lower, upper in pairwise(cells)]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1]
+        ends = [cells[0][0], *[end for gap in sorted(widest) if gap[1] - gap[0] > 1 for end in gap], cells[-1][1]]
+        return replace(self, spans=list(zip(ends[::2], ends[1::2])))
+
+    def narrow(self, details: DataFrame, key: str) -> DataFrame:
+        """Thin out a table before it is shuffled, keeping at least the rows whose ``key`` is one of the ids.
+
+        The spans let the scan skip files and row groups, and so do the days where the details are order lines. Most
+        other rows are then dropped by the ids themselves if they are few, and else by a Bloom filter of them.
+        """
+        in_a_span = " OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for low, high in self.spans)
+        nearby = details.where(in_a_span or "false")
+        if self.order_days is not None and ORDER_DAY in details.columns:
+            nearby = nearby.where(F.col(ORDER_DAY).isNull() | F.col(ORDER_DAY).isin(self.order_days))
+        if self.count <= MAX_BROADCAST_IDS:
+            return nearby.join(F.broadcast(self.values.toDF(key).dropna()), key, "left_semi")
+        return self._filter.possible(nearby, key) if self.count <= MAX_USEFUL_KEYS else nearby
+
+    def matching(self, details: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows whose ``key`` is one of the ids."""
+        thinned = self.narrow(details, key)
+        return thinned if self.count <= MAX_BROADCAST_IDS else thinned.join(self.values.toDF(key), key, "left_semi")
+
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        return BloomFilter.of(self.values.toDF("id"), "id", self.count)
+
+
+def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:
+    """Thin out a table before it is shuffled, keeping at least the rows whose integer ``key`` a header has."""
+    return Ids.of(headers, key).narrow(details, key)
 
 
 def join_details(headers: DataFrame, details: DataFrame, key: str, keep_empty: bool = False) -> DataFrame:
+    """``pair_up`` the headers with the details, once these have been ``narrowed``."""
+    return pair_up(headers, narrowed(details, headers, key), key, keep_empty)
+
+
+def pair_up(headers: DataFrame, details: DataFrame, key: str, keep_empty: bool) -> DataFrame:
     """One row per header and detail row. With ``keep_empty``, a header without details comes once, with nulls.
 
     That is an inner join plus the unmatched headers rather than a left join, because Spark cannot split a hot key on
     the right of a left join, and cannot broadcast the left side however small it is.
     """
-    details = narrowed(details, headers, key)
     matched = headers.join(details, key)
-    if not keep_empty:
-        return matched
-    return stack([matched, headers.join(_keys_in_use(headers, details, key), key, "left_anti")])
+    return stack([matched, headers.join(details.select(key).distinct(), key, "left_anti")]) if keep_empty else matched
 
 
 def with_details(headers: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """The headers that have at least one detail row."""
-    return headers.join(_keys_in_use(headers, narrowed(details, headers, key), key), key, "left_semi")
-
-
-def _keys_in_use(headers: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    return details.select(key).join(headers, key, "left_semi").distinct()
+    return headers.join(details.select(key).distinct(), key, "left_semi")

@@ -30,6 +30,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def row_hash(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's own skips nulls, and so would not notice a value changing columns."""
+    return F.xxhash64(*[part for name in columns for part in (F.isnull(name), F.col(name))])
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` for work that is slow per byte, which Spark would otherwise leave to very few tasks."""
     return rows.repartition(fixed_partitions(rows.sparkSession), *key)

@@ -32,6 +32,16 @@ def test_details_join_like_a_left_join_however_large_either_side(spark, monkeypa
     assert details.join_details(headers.limit(0), lines, "key").isEmpty()
 
 
+@pytest.mark.parametrize("max_ids", [1000, 2])
+def test_located_ids_leave_out_their_widest_gaps_and_match_exactly(spark, monkeypatch, max_ids):
+    monkeypatch.setattr(details, "MAX_BROADCAST_IDS", max_ids)
+    monkeypatch.setattr(details, "MAX_SPANS", 3)
+    keys = [-(2**63), 1, 2, 50, 2**63 - 9, 2**63 - 1]
+    ids = details.Ids.of(frame(spark, "key long", zip([*keys, None])), "key").located()
+    assert ids.spans == [(keys[0], keys[0]), (1, 50), (keys[-2], keys[-1])]
+    assert values(ids.matching(frame(spark, "id long", zip([*keys, 3, 51, None])), "id"), "id") == keys
+
+
 def test_the_span_of_the_headers_reaches_the_scan_of_the_details(erp_with):
     erp = erp_with(sale_order=[{"id": 40}, {"id": 70}], sale_order_line=[{"order_id": 40}])
     plan = plan_of(details.join_details(erp.orders, erp.lines, "order_id"))
