@@ -18,7 +18,7 @@ from stockroute.plans.logistics.returns import DELIVERY_RETURNS
 from stockroute.plans.purchasing.receipts import PURCHASE_VS_INBOUND
 from stockroute.plans.purchasing.requisitions import REQUISITION_VS_PURCHASE
 from stockroute.plans.sales.order_lines import CONFIRMED_ORDER_LINES
-from stockroute.sinks.snapshots import REPORT_DAY
+from stockroute.sinks.snapshot_parts import REPORT_DAY
 from stockroute.sources.database import Database
 from stockroute.sources.erp import Erp, Source
 from stockroute.storage import output_root

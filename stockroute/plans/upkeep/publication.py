@@ -1,7 +1,8 @@
-"""Rehearse a failed snapshot load, to see on the real storage that readers get all of a load or none of it."""
+"""Rehearse failed and overlapping snapshot loads, to see on the real storage that each is published whole and once."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 
 from stockroute.arguments import Names
 from stockroute.concurrency import side_by_side
-from stockroute.defaults import PEAK_THURSDAY, SEASON_END, SEASON_START
+from stockroute.defaults import PEAK_THURSDAY, REPORT_DATE, SEASON_END, SEASON_START
 from stockroute.functions.amounts import total
 from stockroute.functions.workdays import Day, Period, parse_date
 from stockroute.operators.frames import stack
+from stockroute.plans.sales.order_lines import CONFIRMED_ORDER_LINES
 from stockroute.plans.upkeep.backfill import SNAPSHOTS, known_snapshots
-from stockroute.sinks.snapshots import REPORT_DAY
+from stockroute.sinks.snapshot_parts import REPORT_DAY
 from stockroute.sources.erp import Erp, Source
-from stockroute.storage import output_root
+from stockroute.storage import output_root, pin, scratch
+
+# Two backfills that share a fortnight, and the daily loads after them, each with its start and end.
+OVERLAPPING_LOADS = {
+    "A": (SEASON_START, "2024-01-01"),
+    "B": ("2023-12-18", REPORT_DATE),
+    "C": (REPORT_DATE, SEASON_END),
+}
 
 
 def atomic_snapshot_publish(
@@ -51,10 +60,45 @@ def atomic_snapshot_publish(
             )
 
         snapshot.load(erp, first, snapshot.table(spark, root))
-        before, candidates = seen("before"), snapshot.candidates(erp, second)
-        snapshot.table(spark, root).stage(candidates, second)
-        stopped = seen("stopped")
-        snapshot.table(spark, root).append(candidates, second)
+        with scratch():
+            before, candidates = seen("before"), pin(snapshot.candidates(erp, second))
+            snapshot.table(spark, root).stage(candidates, second)
+            stopped = seen("stopped")
+            snapshot.table(spark, root).append(candidates, second)
         return stack([before, stopped, seen("after")])
 
     return stack(side_by_side(spark, rehearse, names))
+
+
+def overlapping_snapshot_loads(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    loads: Mapping[str, Sequence[Day]] = OVERLAPPING_LOADS,
+) -> DataFrame:
+    """Let several loads fill the snapshot of confirmed lines at once, and account for each load's keys day by day.
+
+    The writers share only storage. All prepare their rows before any completes, and they complete in the order given.
+    Of the keys that a load ``offered``, it ``inserted`` some, and others were ``duplicates`` that another stored first.
+    """
+    snapshot, periods = CONFIRMED_ORDER_LINES, {name: Period.between(*days) for name, days in loads.items()}
+    erp, root = Erp.open(spark, source), output_root(spark, output)
+
+    def prepare(period: Period) -> tuple:
+        writer, candidates = snapshot.table(spark, root), pin(snapshot.candidates(erp, period))
+        return writer, writer.stage(candidates, period), candidates.select(*snapshot.key, REPORT_DAY).distinct()
+
+    keys = []
+    for name, (writer, staged, offered) in zip(periods, side_by_side(spark, prepare, periods.values())):
+        stored = writer.rows_of([writer.publish(staged).part]).select(REPORT_DAY, F.lit(True).alias("stored"))
+        keys.append(stack([offered, stored]).withColumn("load_name", F.lit(name)))
+
+    offered, inserted = F.count_if(F.isnull("stored")), F.count("stored")
+    accounts = stack(keys).groupBy("load_name", REPORT_DAY).agg(
+        offered.alias("offered"), inserted.alias("inserted"), (offered - inserted).alias("duplicates")
+    )
+    visible = snapshot.table(spark, root).read().groupBy(REPORT_DAY).agg(
+        F.count("*").alias("visible_rows"),
+        total(F.col("qty_ordered").cast("decimal(28,3)")).cast("double").alias("qty_ordered"),
+    )
+    return accounts.join(visible, REPORT_DAY, "left").fillna(0).select(*accounts.columns, *visible.columns[1:])

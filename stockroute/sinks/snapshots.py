@@ -1,30 +1,51 @@
 """Append-only snapshot tables, in which a key is stored once and for good.
 
-Each load writes its new rows, in order of ``date_report``, to a Parquet folder of its own. It is published by one small
-file that lists all completed loads with their days, so readers see the whole of a load or none of it.
+Each load writes its new rows, in order of ``date_report``, to a Parquet folder of its own. It is published by a commit
+that lists all of the table's folders with their days and ids. So readers see the whole of a load or none of it, and a
+reader or a later load opens only the folders that can concern it.
+
+Any number of loads and compactions may run at once. A load that finds newer commits checks its keys against just the
+folders that those added, gives up the keys that were taken, and tries again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import math
+import time
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockroute.concurrency import side_by_side
 from stockroute.functions.amounts import total
 from stockroute.functions.workdays import Period
-from stockroute.operators.details import narrowed
+from stockroute.operators.details import Ids
 from stockroute.operators.frames import conform, empty, stack
 from stockroute.operators.groups import COPIES, join_groups, smallest_per_key
-from stockroute.sinks.versions import Version, Versions
-from stockroute.storage import pin, scratch
+from stockroute.sinks.commits import Commit, CommitLog
+from stockroute.sinks.snapshot_parts import (
+    REPORT_DAY,
+    Part,
+    combined,
+    crowded_tiers,
+    day_label,
+    fragmented,
+    part_facts,
+    row_count,
+    stretches,
+)
+from stockroute.sinks.versions import Versions
+from stockroute.storage import Location, discard, new_folder, pin, scratch
 
 log = logging.getLogger(__name__)
 
-REPORT_DAY = "date_report"
+FOLD_EVERY = 16
+ROWS_PER_FILE = 2_000_000
 
 
 class LoadCounts(NamedTuple):
@@ -34,92 +55,234 @@ class LoadCounts(NamedTuple):
     duplicates: int
 
 
-class StagedLoad(NamedTuple):
-    """A load whose rows are in storage, but that no reader sees yet."""
+class Load(NamedTuple):
+    """The ``part`` that a load has written, out of so many ``candidates``, and the parts it was checked against."""
+
+    part: Part
+    candidates: int
+    checked: frozenset[str]
+
+    @property
+    def counts(self) -> LoadCounts:
+        return LoadCounts(self.part.rows, self.candidates - self.part.rows)
+
 
-    version: Version
-    counts: LoadCounts
+class Fold(NamedTuple):
+    """Parts, and new ones that hold the same rows."""
+
+    old: list[Part]
+    new: list[Part]
 
 
 class SnapshotTable:
-    """A snapshot table, whose key starts with an id, with one writer at a time.
+    """A snapshot table, whose key starts with an id.
 
-    A load adds only missing keys, so repeating it changes nothing and repeating a stopped one completes it.
+    A load adds only missing keys, so repeating it changes nothing and repeating a stopped one completes it. Whenever
+    ``fold_every`` small folders of one age have gathered, the load that added the last one folds them together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        fold_every: int = FOLD_EVERY,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.fold_every = fold_every
+        self.rows_per_file = rows_per_file
+        self._log = CommitLog(spark, path)
+
+    def parts(self) -> list[Part]:
+        """The folders that hold the published rows."""
+        newest = self._log.newest()
+        if not newest.number and any(Versions(self.spark, self.path).finished()):
+            raise ValueError(f"{self.path} holds numbered versions, not commits; append their rows to a new snapshot")
+        return _parts_of(newest)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The published rows, of ``period`` if one is given. A table that was never loaded is empty."""
-        folders = [
-            f"{self.path}/{name}"
-            for name, (first, last) in self._loads().items()
-            if period is None or (first < str(period.end) and last >= str(period.start))
-        ]
-        rows = self.spark.read.schema(self.schema).parquet(*folders) if folders else empty(self.spark, self.schema)
-        return rows if period is None else rows.where(period.has_date(REPORT_DAY))
+        if period is None:
+            return self.rows_of(self.parts())
+        return self.rows_of(part for part in self.parts() if part.meets(period)).where(period.has_date(REPORT_DAY))
+
+    def rows_of(self, parts: Iterable[Part]) -> DataFrame:
+        folders = [self._folder(part) for part in parts if part.rows]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty(self.spark, self.schema)
 
     def append(self, candidates: DataFrame, period: Period | None = None) -> LoadCounts:
         """Store and publish the smallest candidate of every key that is not stored yet.
 
         Passing the ``period`` that all candidates lie in spares reading the keys of other days.
         """
-        return self.publish(self.stage(candidates, period))
+        return self.publish(self.stage(candidates, period)).counts
 
-    def stage(self, candidates: DataFrame, period: Period | None = None) -> StagedLoad:
+    def append_by_day(self, candidates: DataFrame, period: Period | None = None) -> DataFrame:
+        """Like ``append``, but return ``inserted`` and ``duplicates`` for each ``date_report``."""
+        chosen, offer = self._measured(self._one_per_key(candidates))
+        with scratch():
+            load = self.publish(self._write_unstored(chosen, period, offer))
+        inserted = F.count("stored")
+        return (
+            stack([chosen, self.rows_of([load.part]).withColumn("stored", F.lit(True))])
+            .groupBy(REPORT_DAY)
+            .agg(inserted.alias("inserted"), (total(COPIES) - inserted).alias("duplicates"))
+        )
+
+    def stage(self, candidates: DataFrame, period: Period | None = None) -> Load:
         """The first half of ``append``. A staged load that is never published counts for nothing."""
         with scratch():
-            return self._write_new(self._mark_new(candidates, period), period)
+            return self._write_unstored(self._one_per_key(candidates), period)
 
-    def publish(self, load: StagedLoad) -> LoadCounts:
-        """The second half of ``append``, for the load that was staged last."""
-        Versions(self.spark, self.path).finish(load.version)
+    def publish(self, load: Load) -> Load:
+        """The second half of ``append``. Returns the load as it was stored, less the keys that others took first."""
+        while load.part.rows:
+            newest = self._log.newest()
+            parts = _parts_of(newest)
+            load = self._without_taken_keys(load, parts)
+            state = {"parts": _listed([*parts, load.part]), "last_fold": newest.state.get("last_fold")}
+            if load.part.rows and self._log.try_after(newest, state):
+                while tiers := crowded_tiers(self.parts(), self.fold_every, self.rows_per_file):
+                    self.publish_fold(self._rewrite(tiers))
+                break
         log.info("%s: %d rows inserted, %d duplicates", self.path, *load.counts)
-        return load.counts
+        return load
 
-    def append_by_day(self, candidates: DataFrame, period: Period | None = None) -> DataFrame:
-        """Like ``append``, but return ``inserted`` and ``duplicates`` for each ``date_report``."""
-        marked = pin(self._mark_new(candidates, period))
-        self.publish(self._write_new(marked, period))
-        return marked.groupBy(REPORT_DAY).agg(*_count_columns())
+    def compact(self) -> Fold:
+        """Gather each day's rows in one folder of few files, leaving alone what is like that already."""
+        return self.publish_fold(self.stage_compaction())
+
+    def stage_compaction(self) -> Fold:
+        """The first half of ``compact``, which no reader notices."""
+        return self._rewrite(fragmented(self.parts(), self.rows_per_file))
+
+    def publish_fold(self, fold: Fold) -> Fold:
+        """Swap the parts, keeping all that were added meanwhile. If another fold took any first, nothing is swapped."""
+        replaced = [part.name for part in fold.old]
+        while fold.old:
+            newest = self._log.newest()
+            parts = {part.name: part for part in _parts_of(newest)}
+            if not all(parts.pop(name, None) for name in replaced):
+                for part in fold.new:
+                    discard(self.spark, self._folder(part))
+                return Fold([], [])
+            record = {"replaced": replaced, "at": time.time(), "previous": newest.state.get("last_fold")}
+            state = {"parts": _listed([*fold.new, *parts.values()]), "last_fold": newest.number + 1, "fold": record}
+            if self._log.try_after(newest, state):
+                log.info("%s: %d folders folded into %d", self.path, len(fold.old), len(fold.new))
+                break
+        return fold
 
-    def _loads(self) -> dict[str, list[str]]:
-        """The folders of the published loads that added rows, each with its first and last day."""
-        newest = next(Versions(self.spark, self.path).finished(), None)
-        return newest.notes["loads"] if newest else {}
+    def expire(self, retention: timedelta) -> list[str]:
+        """Give up the folders that folds replaced over ``retention`` ago, which should outlast the slowest reader.
 
-    def _mark_new(self, candidates: DataFrame, period: Period | None) -> DataFrame:
+        Those that this run wrote itself are removed. The paths of the others are returned, for their owner to remove.
+        """
+        left, number = [], self._log.newest().state.get("last_fold")
+        while number:
+            record = self._log.at(number).state["fold"]
+            if time.time() - record["at"] >= retention.total_seconds():
+                folders = [f"{self.path}/{name}" for name in record["replaced"]]
+                left += [path for path in folders if not discard(self.spark, path)]
+            number = record["previous"]
+        return [path for path in left if Location(self.spark, path).exists()]
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.path}/{part.name}"
+
+    def _one_per_key(self, candidates: DataFrame) -> DataFrame:
         copies = [COPIES] if COPIES in candidates.columns else []
-        chosen = smallest_per_key(conform(candidates, self.schema, *copies), self.key)
-        if not self._loads():
-            return chosen.withColumn("is_new", F.lit(True))
-        days = period if REPORT_DAY in self.key else None
-        stored = self.read(days).select(*self.key, F.lit(True).alias("stored"))
-        if days is None:
+        return smallest_per_key(conform(candidates, self.schema, *copies), self.key)
+
+    def _measured(self, chosen: DataFrame) -> tuple[DataFrame, Part]:
+        seen = Observation()
+        stored = pin(chosen.observe(seen, *part_facts(self.key[0], F.lit(True))))
+        return stored, Part("", **seen.get)
+
+    def _rivals(self, parts: Iterable[Part], offer: Part) -> list[Part]:
+        """The parts that may hold one of the keys that ``offer`` describes."""
+        if REPORT_DAY in self.key:
+            parts = [part for part in parts if not set(offer.days).isdisjoint(part.days)]
+        return [part for part in parts if part.may_share_ids(offer)]
+
+    def _write_unstored(self, chosen: DataFrame, period: Period | None, offer: Part | None = None) -> Load:
+        parts, first = self.parts(), self.key[0]
+        if not parts or (period and REPORT_DAY in self.key):
+            stored = self.rows_of(part for part in parts if part.meets(period))
+        else:
             # The key may be stored on any day, so the history is pruned by id instead.
-            chosen, first = pin(chosen), self.key[0]
-            stored = stack([narrowed(stored, chosen, first), stored.where(F.isnull(first))])
-        return join_groups(chosen, stored, self.key, "left").withColumn("is_new", F.isnull("stored"))
+            chosen, offer = (chosen, offer) if offer else self._measured(chosen)
+            ids = Ids.measured(chosen.select(first), offer.rows - offer.null_ids, offer.lowest, offer.highest)
+            stored = self.rows_of(self._rivals(parts, offer)).select(*self.key)
+            stored = stack([ids.narrow(stored, first), stored.where(F.isnull(first) & F.lit(offer.null_ids > 0))])
+        part, candidates = self._write_new(chosen, stored, one_day=period is not None and period.days == 1)
+        return Load(part, candidates, frozenset(part.name for part in parts))
 
-    def _write_new(self, marked: DataFrame, period: Period | None) -> StagedLoad:
-        if period is None or period.days > 1:
+    def _without_taken_keys(self, load: Load, parts: list[Part]) -> Load:
+        staged = load.part
+        if rivals := self._rivals([part for part in parts if part.name not in load.checked], staged):
+            rows = self.rows_of([staged]).withColumn(COPIES, F.lit(1))
+            load = load._replace(part=self._write_new(rows, self.rows_of(rivals), len(staged.days) == 1)[0])
+            discard(self.spark, self._folder(staged))
+        return load._replace(checked=frozenset(part.name for part in parts))
+
+    def _write_new(self, chosen: DataFrame, stored: DataFrame, one_day: bool) -> tuple[Part, int]:
+        """Write the chosen rows whose key is not stored, and count the candidates that all of them stand for."""
+        marked = join_groups(chosen, stored.select(*self.key, F.lit(True).alias("stored")), self.key, "left")
+        if not one_day:
             # Rebalancing cuts a busy day into pieces, and the order lets a reader skip the row groups of other days.
             marked = marked.hint("rebalance", REPORT_DAY).sortWithinPartitions(REPORT_DAY, self.key[0])
-        new_day = F.when(F.col("is_new"), F.col(REPORT_DAY))
         # Counted in the writing stage itself, where a retried task is not counted twice.
-        seen, version = Observation(), Versions(self.spark, self.path).begin()
-        marked = marked.observe(seen, *_count_columns(), F.min(new_day).alias("first"), F.max(new_day).alias("last"))
-        marked.where("is_new").select(*self.schema.names).write.parquet(version.path)
-        facts = seen.get
-        added = {version.name: [str(facts["first"]), str(facts["last"])]} if facts["inserted"] else {}
-        version.notes.update(loads=self._loads() | added, inserted=facts["inserted"], duplicates=facts["duplicates"])
-        return StagedLoad(version, LoadCounts(facts["inserted"], facts["duplicates"]))
-
-
-def _count_columns() -> list[Column]:
-    inserted = F.count_if("is_new")
-    return [inserted.alias("inserted"), (total(COPIES) - inserted).alias("duplicates")]
+        seen, is_new, folder = Observation(), F.isnull("stored"), new_folder(self.path, "load")
+        marked = marked.observe(seen, total(COPIES).alias(COPIES), *part_facts(self.key[0], is_new))
+        marked.where(is_new).select(*self.schema.names).write.parquet(folder)
+        facts = dict(seen.get)
+        candidates, files = facts.pop(COPIES), Location(self.spark, folder).entry_count()
+        if not facts["rows"]:
+            discard(self.spark, folder)
+        return Part(folder.removeprefix(f"{self.path}/"), files=files, **facts), candidates
+
+    def _rewrite(self, groups: list[list[Part]]) -> Fold:
+        rewritten = side_by_side(self.spark, self._rewrite_group, groups)
+        return Fold([part for group in groups for part in group], [part for group in rewritten for part in group])
+
+    def _rewrite_group(self, old: list[Part]) -> list[Part]:
+        """Store the rows of ``old`` again in order of day and key, with a folder for each stretch of days."""
+        rows = self.rows_of(old)
+        by_day = rows.groupBy(day_label().alias("name")).agg(*part_facts(self.key[0], F.lit(True))).collect()
+        bundles = stretches(sorted(Part(**day.asDict()) for day in by_day), self.rows_per_file)
+        if sum(map(row_count, bundles)) != row_count(old):
+            raise RuntimeError(f"The folders of {self.path} do not hold the rows that were published to them")
+
+        names = [f"stretch={number}" for number in range(len(bundles))]
+        folder, starts = new_folder(self.path, "fold", names), F.lit([bundle[0].name for bundle in bundles[1:]])
+        stretch = F.size(F.filter(starts.cast("array<string>"), lambda start: start <= F.col("day_label")))
+        order = list(dict.fromkeys([REPORT_DAY, *self.key]))
+        (
+            rows.repartitionByRange(math.ceil(row_count(old) / self.rows_per_file), *order)
+            .withColumn("day_label", day_label())
+            .select(*self.schema.names, stretch.alias("stretch"))
+            .sortWithinPartitions("stretch", *order)
+            .write.parquet(folder, partitionBy="stretch")
+        )
+        times_folded = max(part.times_folded for part in old) + 1
+        written = [Location(self.spark, f"{folder}/{name}") for name in names]
+        return [
+            combined(place.path.removeprefix(f"{self.path}/"), bundle)._replace(
+                files=place.entry_count(), times_folded=times_folded
+            )
+            for place, bundle in zip(written, bundles)
+        ]
+
+
+def _parts_of(commit: Commit) -> list[Part]:
+    return [Part(**part) for part in commit.state.get("parts", [])]
+
+
+def _listed(parts: Iterable[Part]) -> list[dict]:
+    return [part._asdict() for part in parts]

@@ -7,17 +7,19 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders that ``pin`` has made in this process. No other is ever removed from shared storage.
+# The folders that ``pin`` and ``new_folder`` have made in this process. No other is ever removed from shared storage.
+_made_in_run: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _made_in_block: ContextVar[list[Location] | None] = ContextVar("made_in_block", default=None)
 
@@ -70,7 +72,7 @@ def repin(pinned: DataFrame, successor: DataFrame) -> DataFrame:
     """Pin the next state of a loop, and remove the last one if it came straight from ``pin``."""
     stored = pin(successor)
     if folder := _folder_of.pop(pinned, None):
-        _remove_scratch(folder)
+        _remove_own(folder)
     return stored
 
 
@@ -84,10 +86,26 @@ def scratch() -> Iterator[None]:
     finally:
         _made_in_block.reset(outer)
         for folder in made:
-            _remove_scratch(folder)
+            _remove_own(folder)
 
 
-def _remove_scratch(folder: Location) -> None:
+def new_folder(parent: str, kind: str, inner: Iterable[str] = ()) -> str:
+    """Name a folder that no other writer will use. This run may ``discard`` it, or its ``inner`` folders."""
+    path = f"{parent}/{kind}-{uuid.uuid4().hex}"
+    _made_in_run.update([path, *[f"{path}/{name}" for name in inner]])
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if it is one that this run got from ``new_folder``, and tell whether it was."""
+    if path not in _made_in_run:
+        return False
+    _remove_own(Location(spark, path))
+    _made_in_run.discard(path)
+    return True
+
+
+def _remove_own(folder: Location) -> None:
     folder._files.delete(folder._path, True)
 
 
@@ -151,9 +169,38 @@ class Location:
         finally:
             stream.close()
 
+    def claim(self, text: str) -> bool:
+        """Make a small file appear whole, unless it exists. Of writers that try at once, exactly one gets True.
+
+        That takes a file system that can rename without overwriting in one step, as HDFS can, or that has hard links.
+        """
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft.create(text)
+        try:
+            if self._files.getUri().getScheme() != "file":
+                return self._files.rename(draft._path, self._path) or self._taken()
+            # A local rename would overwrite the other writer's file, whereas a link fails.
+            java = self.spark._jvm.java
+            link, target = (java.io.File(java.net.URI(end.uri)).toPath() for end in (self, draft))
+            java.nio.file.Files.createLink(link, target)
+            return True
+        except Py4JJavaError as error:
+            return self._taken(error)
+        finally:
+            _remove_own(draft)
+
+    def _taken(self, cause: Exception | None = None) -> bool:
+        if not self.exists():
+            raise OSError(f"Could not create {self.path}") from cause
+        return False
+
     def read(self) -> str:
+        return self.read_from(0).decode()
+
+    def read_from(self, offset: int) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(offset)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()

@@ -81,7 +81,7 @@ def test_what_a_killed_load_left_behind_is_neither_seen_nor_stored_twice(spark,
     rows = frame(spark, SNAPSHOT, [(1, "a", FRIDAY), (2, "b", FRIDAY)])
     snapshot.append(rows.where("key = 1"))
     abandoned = snapshot.stage(rows)
-    assert values(spark.read.parquet(abandoned.version.path), "key") == [2]
+    assert values(snapshot.rows_of([abandoned.part]), "key") == [2]
     assert values(snapshot.read(), "key") == [1]
     assert snapshot.append(rows) == (1, 1)
     assert values(snapshot.read(), "key") == [1, 2]
