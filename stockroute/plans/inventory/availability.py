@@ -30,16 +30,14 @@ def available_vs_outbound(erp: Erp, period: Period, location: int = MAIN_STORE)
         .withColumn("date_delivery", next_working_day(F.col("date_report")))
     )
     inbound = (
-        erp.done_moves.where(enters(location) & period.has_time("scheduled_date"))
+        erp.within("stock_move", "scheduled_date", period.start, period.last)
+        .done_moves.where(enters(location) & period.has_time("scheduled_date"))
         .groupBy("product_id", day_of("scheduled_date").alias("date_report"))
         .agg(F.sum(base_quantity()).alias("inbound"))
     )
-    due = erp.orders.where(
-        F.col("state").isin(*DISPATCHING)
-        & F.col("date_delivery").between(next_working_day(period.start), next_working_day(period.last))
-    )
+    due = erp.orders_due(next_working_day(period.start), next_working_day(period.last))
     outbound = (
-        join_details(due, erp.lines, "order_id")
+        join_details(due.where(F.col("state").isin(*DISPATCHING)), erp.lines, "order_id")
         .groupBy("product_id", "date_delivery")
         .agg(F.sum("qty").alias("outbound"))
     )

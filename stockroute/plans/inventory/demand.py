@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ PENDING_REPORT = Report("pending_demand", "Pending Orders")
 
 def pending_orders(erp: Erp, day: date) -> DataFrame:
     """Orders in progress that are due after ``day``."""
-    return erp.orders.where((F.col("state") == "progress") & (F.col("date_delivery") > day))
+    return erp.orders_due(day + timedelta(days=1)).where(F.col("state") == "progress")
 
 
 def pending_by_template(erp: Erp, day: date) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroute.operators.details import join_details
+from stockroute.operators.details import pair_up
 from stockroute.sources.erp import Erp
 from stockroute.storage import pin
 
@@ -19,7 +19,8 @@ def described_lines(
     ``known_agent`` repeat the two ids where there is a record for them.
     """
     orders = pin(orders.drop("payments"))
-    lines, nearby = join_details(orders, erp.lines, "order_id", keep_empty), erp.around(orders)
+    nearby = erp.around(orders)
+    lines = pair_up(orders, nearby.lines, "order_id", keep_empty)
     if products is not None:
         lines = lines.join(products.withColumn("known_product", F.col("product_id")), "product_id", "left")
     lines = lines.join(nearby.agents.withColumn("known_agent", F.col("agent_id")), "agent_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.functions.amounts import with_doubles
-from stockroute.operators.details import join_details
+from stockroute.operators.details import narrowed
 from stockroute.sources.erp import Erp, Source
 
 BACKLOG_THRESHOLD = 400
@@ -15,8 +15,15 @@ ALERT_TEXT = "%d delivered order lines are waiting to be invoiced. Please check
 
 def traceable(erp: Erp, deliveries: DataFrame) -> DataFrame:
     """The delivery reports that name a known line of a known order, with ``line_name`` and ``order_name``."""
-    of_known_lines = join_details(deliveries, erp.lines.select("line_id", "order_id", "line_name"), "line_id")
-    return join_details(of_known_lines, erp.orders.select("order_id", "order_name"), "order_id")
+    lines, orders = erp.lines.select("line_id", "order_id", "line_name"), erp.orders.select("order_id", "order_name")
+    return deliveries.join(lines, "line_id").join(orders, "order_id")
+
+
+def traceable_batch(erp: Erp, deliveries: DataFrame) -> DataFrame:
+    """Like ``traceable``, for a batch of reports, so that lines and orders far from theirs are not even read."""
+    lines = narrowed(erp.table("sale_order_line"), deliveries.selectExpr("line_id AS id"), "id")
+    orders = narrowed(erp.table("sale_order"), lines.selectExpr("order_id AS id"), "id")
+    return traceable(erp.replacing(sale_order=orders, sale_order_line=lines), deliveries)
 
 
 def invoicing_backlog(erp: Erp) -> DataFrame:

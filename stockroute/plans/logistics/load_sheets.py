@@ -73,7 +73,7 @@ def loads_due(erp: Erp, day: date, weight_by_quantity: bool = False) -> DataFram
 
     Sunday stands for Monday. A line weighs one unit of its product unless ``weight_by_quantity`` is set.
     """
-    orders = erp.orders.where((F.col("state") == "sale") & (F.col("date_delivery") == roll_forward(day)))
+    orders = erp.orders_due(roll_forward(day), roll_forward(day)).where(F.col("state") == "sale")
     return _add_up(_sheet_lines(erp, orders).withColumn("trips", F.lit(1)), weight_by_quantity)
 
 
@@ -94,8 +94,9 @@ def loads_due_or_rescheduled(
     logged = or_zero(F.array_size(F.filter("redelivery_dates", lambda moved_to: moved_to == delivery_day)))
     redeliveries = F.least(logged, F.lit(1)) if distinct_redeliveries else logged
     first_trips = (due & (F.col("product_code") != exclude_code)).cast("int")
+    orders = erp.within("sale_order", ["date_delivery", "redelivery_dates"], delivery_day, delivery_day).orders
     lines = (
-        _sheet_lines(erp, erp.orders.where(due | F.array_contains("redelivery_dates", delivery_day)))
+        _sheet_lines(erp, orders.where(due | F.array_contains("redelivery_dates", delivery_day)))
         .select("*", F.posexplode(F.array(first_trips, redeliveries)).alias("reason", "trips"))
         .where(F.col("trips") > 0)
     )

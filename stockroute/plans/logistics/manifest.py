@@ -11,12 +11,12 @@ from stockroute.codes import DISPATCHING
 from stockroute.defaults import REPORT_DATE
 from stockroute.functions.profiles import per_route
 from stockroute.functions.workdays import Day, Period, day_of, next_working_day, parse_date
-from stockroute.operators.details import join_details
+from stockroute.operators.details import Ids, join_details
 from stockroute.operators.groups import COPIES, smallest_per_key
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
-from stockroute.sources.schemas import DATE, DOUBLE, ID, TEXT, record
+from stockroute.sources.schemas import DATE, DOUBLE, ID, INVOICE_LINKS, TEXT, record
 from stockroute.storage import pin
 
 INVOICE = ("invoice_number", "receipt_ref", "invoice_state")
@@ -24,17 +24,17 @@ INVOICE = ("invoice_number", "receipt_ref", "invoice_state")
 
 def _next_day_orders(erp: Erp, period: Period) -> DataFrame:
     """Orders confirmed in ``period`` for delivery on the working day after their confirmation."""
-    return erp.orders.where(
+    return erp.orders_confirmed_in(period).where(
         F.col("state").isin(*DISPATCHING)
-        & period.has_time("confirmation_date")
         & F.col("date_delivery").between(next_working_day(period.start), next_working_day(period.last))
         & (F.col("date_delivery") == next_working_day(day_of("confirmation_date")))
     )
 
 
 def _invoice_lines_of(erp: Erp, orders: DataFrame) -> DataFrame:
-    lines = join_details(orders, erp.lines, "order_id").select("order_id", "line_id")
-    return join_details(pin(lines), erp.invoice_lines_by_order_line, "line_id")
+    lines = erp.lines.join(orders, "order_id", "left_semi").select("order_id", "line_id")
+    billing = erp.linked_to(INVOICE_LINKS, lines.select("line_id"))
+    return join_details(lines, billing.invoice_lines_by_order_line, "line_id")
 
 
 def _invoices_of(erp: Erp, orders: DataFrame, link: str) -> DataFrame:
@@ -56,12 +56,14 @@ def delivery_manifest(erp: Erp, period: Period, link: str = "line") -> DataFrame
     line ids of that link as order and invoice ids, which only serves to reproduce snapshots that were stored that way.
     """
     orders = _next_day_orders(erp, period)
+    erp = erp.around(orders)
     invoices = _invoices_of(erp, orders, link)
-    billed = join_details(invoices.select("invoice_id").distinct(), erp.invoice_lines, "invoice_id")
+    billing = erp.among("account_invoice_line", "invoice_id", invoices.select("invoice_id"))
+    billed = Ids.of(invoices, "invoice_id").matching(billing.invoice_lines, "invoice_id")
     goods = smallest_per_key(
         billed.select("invoice_id", *INVOICE, "date_invoice", "product_id", "quantity"), ["invoice_id", "product_id"]
     )
-    entered_by = orders.withColumn("agent_id", F.col("user_partner_id")).join(erp.around(orders).agents, "agent_id")
+    entered_by = orders.withColumn("agent_id", F.col("user_partner_id")).join(erp.agents, "agent_id")
     return (
         per_route(entered_by.join(invoices, "order_id"))
         .join(goods, "invoice_id")
@@ -135,8 +137,9 @@ def load_delivery_manifest(
 def dispatch_lines(erp: Erp, day: date) -> DataFrame:
     """One row per invoice line that bills a line of a next-day order, and per route of the order's agent."""
     orders = _next_day_orders(erp, Period.of_day(day))
+    erp = erp.around(orders)
     invoiced = _invoice_lines_of(erp, orders).join(orders, "order_id").join(erp.products, "product_id")
-    return per_route(invoiced.join(erp.around(orders).agents, "agent_id")).select(
+    return per_route(invoiced.join(erp.agents, "agent_id")).select(
         "order_name",
         F.col("state").alias("order_state"),
         "date_order",

@@ -17,8 +17,9 @@ from stockroute.sources.schemas import DATE, DOUBLE, ID, TEXT, TIME, record
 def delivery_returns(erp: Erp, period: Period) -> DataFrame:
     """The period's return lines that have a reason and a known order, agent and product."""
     returns = erp.return_lines.where(period.has_time("return_date") & F.col("reason_code").isNotNull())
+    orders = erp.among("sale_order", "id", returns.select("order_id")).orders
     return (
-        join_details(returns, erp.orders.select("order_id", "order_name"), "order_id")
+        join_details(returns, orders.select("order_id", "order_name"), "order_id")
         .join(erp.partners("agent"), "agent_id")
         .join(erp.products, "product_id")
         .selectExpr(

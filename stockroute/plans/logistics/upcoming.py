@@ -36,11 +36,8 @@ def routing_lines(erp: Erp, day: date, friday_only: bool = True) -> DataFrame:
     """
     next_day = next_working_day(day)
     second_day = next_working_day(next_day)
-    orders = erp.orders.where(
-        F.lit(day.weekday() == FRIDAY or not friday_only)
-        & F.col("state").isin(*BOOKED)
-        & F.col("date_delivery").between(next_day, second_day)
-    )
+    is_wanted = F.lit(day.weekday() == FRIDAY or not friday_only)
+    orders = erp.orders_due(next_day, second_day).where(is_wanted & F.col("state").isin(*BOOKED))
     tag = F.col("tag")
     served_on = F.when(tag == INSTITUTION_TAG, second_day).when(tag.isin(*NEXT_DAY_TAGS), next_day)
     lines = (
@@ -80,10 +77,10 @@ def new_agent_lines(erp: Erp, day: date, max_orders: int = NEW_AGENT_ORDERS) ->
 
     The associate shown is the one who looks after the agent.
     """
-    orders = erp.orders.where(F.col("agent_id").isNotNull())
-    new_agents = orders.groupBy("agent_id").count().where(F.col("count") <= max_orders)
-    due = orders.where(F.col("date_delivery") == day + timedelta(days=1))
-    lines = join_groups(described_lines(erp, due, None, "mentor"), new_agents, ["agent_id"], "left_semi")
+    new_agents = erp.orders.dropna(subset="agent_id").groupBy("agent_id").count().where(F.col("count") <= max_orders)
+    tomorrow = day + timedelta(days=1)
+    due = join_groups(erp.orders_due(tomorrow, tomorrow), new_agents, ["agent_id"], "left_semi")
+    lines = described_lines(erp, due, None, "mentor")
     return per_profile(lines).select(
         "date_order",
         "date_delivery",
@@ -117,8 +114,10 @@ def institution_order_counts(erp: Erp, day: date, offsets: Sequence[int] = (1, 2
     By convention an institution is an agent with a hyphen in its name.
     """
     institutions = erp.agents.where(F.col("is_agent") & F.col("agent_name").contains("-"))
+    days = [day + timedelta(days=offset) for offset in offsets]
     return (
-        erp.orders.where(F.col("date_delivery").isin([day + timedelta(days=offset) for offset in offsets]))
+        erp.orders_due(min(days, default=day), max(days, default=day))
+        .where(F.col("date_delivery").isin(days))
         .groupBy("agent_id", day_of("create_date").alias("date_created"), "date_delivery")
         .agg(F.count("*").alias("order_count"))
         .join(institutions, "agent_id")

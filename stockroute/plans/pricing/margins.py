@@ -77,7 +77,9 @@ def latest_prices(erp: Erp, day: date) -> DataFrame:
 
     Of products that share a code, the one with the lowest id is shown.
     """
-    orders = erp.orders.where(F.col("state").isin(*DISPATCHING) & (F.col("date_confirm") == previous_working_day(day)))
+    confirmed = previous_working_day(day)
+    orders = erp.within("sale_order", "date_confirm", confirmed, confirmed).orders
+    orders = orders.where(F.col("state").isin(*DISPATCHING) & (F.col("date_confirm") == confirmed))
     sold = join_details(orders, erp.lines, "order_id").select("product_id").distinct()
     product = F.struct(
         "product_id",

@@ -31,6 +31,7 @@ def _described(erp: Erp, lines: DataFrame, *columns: Column | str) -> DataFrame:
 
 def purchases_placed(erp: Erp, day: date) -> DataFrame:
     """Live purchase lines ordered strictly after the midnight that starts ``day``, in their own units."""
+    erp = erp.within("purchase_order_line", "date_order", day)
     lines = live_purchase_lines(erp).where(since("date_order", day) & (F.col("date_order") != midnight(day)))
     return _described(erp, lines, "product_code", "product_name", F.col("product_qty").alias("qty_ordered"))
 
@@ -43,10 +44,12 @@ def purchases_received(erp: Erp, day: date, whole_day: bool = False) -> DataFram
     dated = Period.of_day(day).has_time("date_order")
     if not whole_day:
         dated &= F.col("date_order") == midnight(day)
-    receipts = erp.done_moves.select("purchase_line_id", F.col("product_qty").alias("qty_received"))
+    lines = live_purchase_lines(erp.within("purchase_order_line", "date_order", day, day)).where(dated)
+    moves = erp.among("stock_move", "purchase_line_id", lines.select("purchase_line_id")).done_moves
+    receipts = moves.select("purchase_line_id", F.col("product_qty").alias("qty_received"))
     return _described(
         erp,
-        join_details(live_purchase_lines(erp).where(dated), receipts, "purchase_line_id"),
+        join_details(lines, receipts, "purchase_line_id"),
         "tmpl_code",
         F.col("product_name").alias("tmpl_name"),
         F.col("product_qty").alias("qty_ordered"),

@@ -16,17 +16,19 @@ from stockroute.plans.purchasing.requisitions import approved_purchases
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
-from stockroute.sources.schemas import DATE, DOUBLE, ID, TEXT, record
+from stockroute.sources.schemas import DATE, DOUBLE, ID, PICKING_LINKS, TEXT, record
 
 
 def planned_receipts(erp: Erp, period: Period, location: int) -> DataFrame:
     """Per product and day, what has come into ``location`` for the purchase orders that were due that day."""
     due = (
-        erp.purchase_lines.where(period.has_time("date_planned"))
+        erp.within("purchase_order_line", "date_planned", period.start, period.last)
+        .purchase_lines.where(period.has_time("date_planned"))
         .select(F.col("order_id").alias("purchase_id"), day_of("date_planned").alias("date_report"))
         .distinct()
     )
-    arrivals = erp.moves_by_purchase.where(enters(location) & F.col("product_id").isNotNull())
+    moves = erp.linked_to(PICKING_LINKS, due.select("purchase_id")).moves_by_purchase
+    arrivals = moves.where(enters(location) & F.col("product_id").isNotNull())
     return (
         join_details(due, arrivals, "purchase_id")
         .groupBy("product_id", "date_report")

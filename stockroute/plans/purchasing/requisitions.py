@@ -136,6 +136,7 @@ def requisition_vs_purchase_report(
 
 def new_requisition_lines(erp: Erp, day: date) -> DataFrame:
     """Lines of known products added from the start of ``day`` on, however old their requisition is."""
+    erp = erp.within("purchase_requisition_line", "create_date", day)
     lines = erp.requisition_lines.where(since("create_date", day)).join(erp.products, "product_id")
     return lines.select(
         "product_id", "product_name", "product_qty", "qty_available", "pending_out", "qty_to_purchase", "category"

@@ -32,9 +32,7 @@ def payments_through(day: date) -> Column:
 
 def confirmed_layaways(erp: Erp, day: date) -> DataFrame:
     """Layaway orders confirmed on ``day`` that have lines, a known customer and a known login, which is their agent."""
-    orders = erp.orders.where(
-        F.col("islayaway") & (F.col("state") == "sale") & Period.of_day(day).has_time("confirmation_date")
-    )
+    orders = erp.orders_confirmed_in(Period.of_day(day)).where(F.col("islayaway") & (F.col("state") == "sale"))
     erp = erp.around(orders)
     return (
         with_details(orders, erp.lines, "order_id")

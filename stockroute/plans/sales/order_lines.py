@@ -12,13 +12,11 @@ from stockroute.codes import BOOKED, NOT_LIVE
 from stockroute.defaults import LAST_MONDAY, REPORT_DATE
 from stockroute.functions.profiles import per_profile, per_route
 from stockroute.functions.workdays import Day, Period, parse_date, previous_working_day
-from stockroute.operators.details import join_details
 from stockroute.plans.line_listing import described_lines
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
 from stockroute.sources.erp import Erp, Source
 from stockroute.sources.schemas import DATE, DOUBLE, ID, TEXT, record
-from stockroute.storage import pin
 
 # Parent categories of the bulky goods that are dispatched separately.
 FARM_AND_CONSTRUCTION = ("Farm Inputs & Equipment", "Construction Materials and Equipment")
@@ -31,14 +29,14 @@ def confirmed_order_lines(erp: Erp, period: Period | None = None) -> DataFrame:
     """
     orders = erp.orders.where(F.col("state").isin(*BOOKED))
     if period is None:
-        dated = orders.where(F.col("date_order").isNotNull()).drop("payments", "redelivery_dates")
-        lines = pin(join_details(erp.lines.drop("line_name"), dated, "order_id"))
-        lines, erp = join_details(lines, erp.products, "product_id"), erp.around(lines)
+        orders = orders.where(F.col("date_order").isNotNull())
     else:
         orders = orders.where(period.has_date("date_order"))
-        lines, erp = join_details(orders, erp.lines, "order_id").join(erp.products, "product_id"), erp.around(orders)
+        erp = erp.around(orders)
     return per_route(
-        lines.join(erp.partners("user_partner"), "user_partner_id")
+        erp.lines.join(orders, "order_id")
+        .join(erp.products, "product_id")
+        .join(erp.partners("user_partner"), "user_partner_id")
         .join(erp.partners("customer"), "customer_id")
         .join(erp.agents, "agent_id")
     ).selectExpr(

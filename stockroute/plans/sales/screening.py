@@ -94,7 +94,7 @@ def repeat_customer_lines(erp: Erp, day: date, min_orders: int = 2, whole_day: b
     Only the nightly confirmations, which are stamped at midnight, count towards that number unless ``whole_day`` is
     set. The associate shown is the one who looks after the agent.
     """
-    confirmed = erp.orders.where(Period.of_day(day).has_time("confirmation_date") & F.col("customer_id").isNotNull())
+    confirmed = erp.orders_confirmed_in(Period.of_day(day)).where(F.col("customer_id").isNotNull())
     counted = confirmed if whole_day else confirmed.where(F.col("confirmation_date") == midnight(day))
     customers = oversized_groups(counted, ["customer_id"], min_orders - 1)
     lines = described_lines(erp, confirmed, erp.products, "customer", "mentor")

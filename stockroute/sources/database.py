@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from stockroute.operators.frames import conform, empty
 from stockroute.operators.groups import join_groups
+from stockroute.sources.digests import row_digest
 from stockroute.sources.schemas import ID, SchemaError
 from stockroute.storage import pin, scratch
 
@@ -24,19 +25,24 @@ ROWS_PER_TASK = 2_000_000
 HISTOGRAM_BINS = 256
 STAGING_ATTEMPTS = 3
 ALL_ROWS = "1 = 1"
+DIGEST = "row_digest"
 
 # Timestamps are read as clock readings, and rows are streamed rather than fetched all at once.
 DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
 
 class Database:
-    """One database. ``options`` are Spark's JDBC options, such as ``url``, ``user`` and ``password``."""
+    """One database. ``options`` are Spark's JDBC options, such as ``url``, ``user`` and ``password``.
+
+    Two more are taken: ``rowsPerTask``, and the ``hashFunction`` that ``row_digest`` describes.
+    """
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str], rows_per_task: int = ROWS_PER_TASK):
         self.spark = spark
         self.options = {**DEFAULT_OPTIONS, **options}
         self.url = self.options.pop("url")
         self.rows_per_task = int(self.options.pop("rowsPerTask", rows_per_task))
+        self.hash_function = _checked(name) if (name := self.options.pop("hashFunction", None)) else None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, name: str) -> Database:
@@ -53,44 +59,63 @@ class Database:
     def count(self, table: str, where: str = ALL_ROWS) -> int:
         return self._query(f"SELECT COUNT(*) AS n FROM {_checked(table)} WHERE {where}")[0][0]
 
+    def ceiling(self, table: str) -> int | None:
+        """The table's highest id."""
+        return self._query(f'SELECT MAX("id") AS top_id FROM {_checked(table)}')[0][0]
+
     def present_rows(self, table: str, schema: StructType) -> str:
         """A condition that the table's rows meet now, and that those inserted later, under higher ids, do not."""
-        if "id" not in schema.names:
-            return ALL_ROWS
-        [(ceiling,)] = self._query(f'SELECT MAX("id") AS top_id FROM {_checked(table)}')
-        return '"id" IS NULL' if ceiling is None else f'("id" <= {ceiling} OR "id" IS NULL)'
-
-    def read(self, table: str, schema: StructType, optional: Sequence[str] = (), where: str = ALL_ROWS) -> DataFrame:
-        """The declared columns of the rows that meet ``where``, divided among tasks by the first integer column.
-
-        An ``optional`` column that the table lacks is null. The tasks do not share a transaction, so each row is as
-        its task finds it.
+        return ids_up_to(self.ceiling(table)) if "id" in schema.names else ALL_ROWS
+
+    def checksum(self, table: str, schema: StructType, where: str) -> tuple[int, str | None]:
+        """The number of rows that meet ``where``, and the sum of their digests if all have one. No row is fetched."""
+        [(rows, digested, checksum)] = self._query(
+            f'SELECT COUNT(*) AS n, COUNT("{DIGEST}") AS m, SUM(CAST("{DIGEST}" AS DECIMAL(31, 0))) AS total '
+            f"FROM (SELECT {self._digest(schema)} FROM {_checked(table)} WHERE {where}) digested"
+        )
+        return rows, str(int(checksum)) if rows == digested > 0 else None
+
+    def read(
+        self,
+        table: str,
+        schema: StructType,
+        optional: Sequence[str] = (),
+        where: str = ALL_ROWS,
+        ranges: Sequence[str] | None = None,
+        digested: bool = False,
+    ) -> DataFrame:
+        """The declared columns of the rows that meet ``where``, and if ``digested`` also their ``row_digest``.
+
+        There is a task for each of the conditions ``ranges``, which by default divide the table by its first integer
+        column. An ``optional`` column that the table lacks is null. The tasks do not share a transaction, so each row
+        is as its task finds it.
         """
         present = self.columns(table)
         missing = [name for name in schema.names if name not in present]
         if required := [name for name in missing if name not in optional]:
             raise SchemaError(f"{table} lacks {', '.join(required)}")
         divider = next((field.name for field in schema if field.dataType == ID), None)
-        ranges = self.ranges(table, divider) if divider else [ALL_ROWS]
-        rows = self._relation(table, [f"({part}) AND {where}" for part in ranges])
-        return conform(rows.withColumns(dict.fromkeys(missing, F.lit(None))), schema)
+        ranges = ranges or (self.ranges(table, divider) if divider else [ALL_ROWS])
+        relation = f"(SELECT whole.*, {self._digest(schema)} FROM {table} whole) digested" if digested else table
+        rows = self._relation(relation, [f"{part} AND {where}" for part in ranges])
+        return conform(rows.withColumns(dict.fromkeys(missing, F.lit(None))), schema, *[DIGEST] * digested)
 
-    def ranges(self, table: str, column: str) -> list[str]:
-        """Conditions that together cover every row once, each matching no more than about ``rows_per_task`` rows.
+    def ranges(self, table: str, column: str, where: str = ALL_ROWS) -> list[str]:
+        """Conditions that cover every row once, each matching about ``rows_per_task`` at most that meet ``where``.
 
         Spark's own equal strides would give nearly everything to one task as soon as a single id is far out.
         """
         quoted = f'"{_checked(column)}"'
         cuts, filled = [], 0
-        for low, rows in self._bins(_checked(table), quoted, f"{quoted} IS NOT NULL", bin_of="0"):
+        for low, rows in self._bins(_checked(table), quoted, f"{quoted} IS NOT NULL AND {where}", bin_of="0"):
             if filled and filled + rows > self.rows_per_task:
                 cuts.append(low)
                 filled = 0
             filled += rows
-        if not cuts:
-            return [ALL_ROWS]
-        inner = [f"{quoted} >= {low} AND {quoted} < {high}" for low, high in pairwise(cuts)]
-        return [f"{quoted} < {cuts[0]} OR {quoted} IS NULL", *inner, f"{quoted} >= {cuts[-1]}"]
+        return between_cuts(column, cuts)
+
+    def _digest(self, schema: StructType) -> str:
+        return f'{row_digest(self.url, self.hash_function, schema) or "CAST(NULL AS BIGINT)"} AS "{DIGEST}"'
 
     def _bins(self, table: str, column: str, where: str, bin_of: str) -> Iterator[tuple[int, int]]:
         """The lowest value and row count of ascending bins, which the database divides until none is too full."""
@@ -167,6 +192,23 @@ class Database:
         return sorted(map(tuple, self._relation(f"({sql}) answer").collect()))
 
 
+def between_cuts(column: str, cuts: Sequence[int]) -> list[str]:
+    """Conditions that cover every row once, with a new one starting at each of the ascending ``cuts``."""
+    if not cuts:
+        return [ALL_ROWS]
+    quoted = f'"{_checked(column)}"'
+    inner = [f"({quoted} >= {low} AND {quoted} < {high})" for low, high in pairwise(cuts)]
+    return [f"({quoted} < {cuts[0]} OR {quoted} IS NULL)", *inner, f"({quoted} >= {cuts[-1]})"]
+
+
+def ids_up_to(ceiling: int | None) -> str:
+    return '"id" IS NULL' if ceiling is None else f'("id" <= {ceiling} OR "id" IS NULL)'
+
+
+def ids_above(ceiling: int | None) -> str:
+    return '"id" IS NOT NULL' if ceiling is None else f'"id" > {ceiling}'
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain table or column name")

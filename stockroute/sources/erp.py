@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import cache
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockroute.arguments import Names, name_list
 from stockroute.codes import CONFIRMED, POSTED
 from stockroute.functions.profiles import first_profile, is_routed
 from stockroute.functions.text import referenced_id
-from stockroute.functions.workdays import day_index
-from stockroute.operators.details import ORDER_DAY, narrowed
+from stockroute.functions.workdays import Period, day_index
+from stockroute.operators.details import ORDER_DAY, Ids
+from stockroute.operators.groups import join_groups
 from stockroute.sinks.versions import Versions
 from stockroute.sources.database import Database
+from stockroute.sources.footers import MISSING, Fault, refuse, schema_faults
+from stockroute.sources.layout import BUCKETED, SLICE, Layout
 from stockroute.sources.normalised import ERP_TABLES, OPTIONAL_COLUMNS, NormalisedErp
 from stockroute.sources.schemas import (
     DATE,
@@ -26,7 +30,6 @@ from stockroute.sources.schemas import (
     OPTIONAL_TABLES,
     PICKING_LINKS,
     TABLES,
-    SchemaError,
     record,
     require_columns,
 )
@@ -40,6 +43,8 @@ SINGLE_LINKS = {
     PICKING_LINKS: ("stock_move", "purchase_id", "picking_id"),
 }
 
+PARTNER_ROLES = ("agent_id", "user_partner_id", "customer_id", "associate_id")
+
 
 class Erp:
     """Lazy access to one ERP data set.
@@ -48,37 +53,40 @@ class Erp:
     ``product_name`` and so on, so that joins can go by column name. None of them carries a broadcast hint: Spark
     broadcasts a side once it has measured it as small, and shuffles it otherwise.
 
-    Opening a table that lacks a declared column raises ``SchemaError``, where a plain read would fill it with nulls.
+    Opening a table raises ``SchemaError`` if any of its files lacks a declared column, where a plain read would fill
+    that column with nulls.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         read: Callable[[str], DataFrame],
-        stored_schema: Callable[[str], StructType] | None = None,
+        faults: Callable[[str], Sequence[Fault]] = lambda name: (),
         has_optional: Callable[[str], bool] = lambda name: False,
+        layout: Layout = Layout(),
     ):
         self.spark = spark
         self.has_optional = has_optional
-        self._read = read
-        self._stored_schema = stored_schema or (lambda name: self._unchecked(name).schema)
-        self._tables: dict[str, DataFrame] = {}
-        self._null_filled: dict[str, set[str]] = {}
+        self._read = cache(read)
+        self._faults = cache(faults)
+        self._layout = layout
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str | os.PathLike) -> Erp:
         """An extract with one ``<table>.parquet`` file or folder per table, or the newest of a folder of versions."""
         extract = current_extract(spark, folder)
+        layout = Layout.read(spark, extract)
 
+        @cache
         def read(name: str) -> DataFrame:
             indexes = record(**dict.fromkeys(_day_indexes(name), DATE))
             return spark.read.schema(StructType([*DECLARED[name], *indexes])).parquet(table_path(extract, name))
 
-        def stored_schema(name: str) -> StructType:
-            stored = Location(spark, table_path(extract, name))
-            return _parquet_schema(spark, stored.path, *stored.stamp()) or DECLARED[name]
+        def faults(name: str) -> Sequence[Fault]:
+            # A prepared extract was written whole from checked tables, and its point is that few files are opened.
+            return () if layout.folder else schema_faults(spark, read(name).inputFiles(), DECLARED[name])
 
-        return cls(spark, read, stored_schema, lambda name: Location(spark, table_path(extract, name)).exists())
+        return cls(spark, read, faults, lambda name: Location(spark, table_path(extract, name)).exists(), layout)
 
     @classmethod
     def from_normalised(cls, spark: SparkSession, read: Callable[[str], DataFrame]) -> Erp:
@@ -107,20 +115,55 @@ class Erp:
         return Erp(
             self.spark,
             lambda name: tables[name] if name in tables else self._unchecked(name),
-            lambda name: tables[name].schema if name in tables else self._stored_schema(name),
+            lambda name: () if name in tables else self._faults(name),
             lambda name: name in tables or self.has_optional(name),
+            self._layout.without(tables),
         )
 
     def around(self, orders: DataFrame) -> Erp:
-        """The same data, except that partners who have no part in ``orders`` may be missing and so cost no join."""
-        roles = F.array("agent_id", "user_partner_id", "customer_id", "associate_id")
-        involved = orders.select(F.explode(F.array_distinct(roles)).alias("id"))
-        return self.replacing(res_partner=narrowed(self._stored("res_partner"), involved, "id"))
+        """The same data, except that lines and partners without a part in ``orders`` may be missing."""
+        order_ids, partner_ids = Ids.of_each(orders, ["order_id"], PARTNER_ROLES)
+        return self.replacing(
+            sale_order_line=order_ids.narrow(self._stored("sale_order_line"), "order_id"),
+            res_partner=partner_ids.narrow(self._stored("res_partner"), "id"),
+        )
+
+    def around_lines(self) -> Erp:
+        """The same data, except that orders, products and partners without a part in any line may be missing."""
+        order_ids, product_ids = Ids.of_each(self.lines, ["order_id"], ["product_id"])
+        nearby = self.replacing(
+            sale_order=order_ids.narrow(self._stored("sale_order"), "id"),
+            product_product=product_ids.narrow(self._stored("product_product"), "id"),
+        )
+        (partner_ids,) = Ids.of_each(nearby.orders, PARTNER_ROLES)
+        return nearby.replacing(res_partner=partner_ids.narrow(self._stored("res_partner"), "id"))
+
+    def within(self, table: str, columns: Names, first: Column | date, last: Column | date = date.max) -> Erp:
+        """The same data, except that rows of ``table`` may be missing unless one of ``columns`` is on those days."""
+        if table not in self._layout.ids_per_cell:
+            return self
+        rows = self._layout.on_days(self._stored(table), table, name_list(columns), F.lit(first), F.lit(last))
+        return self.replacing(**{table: rows})
+
+    def among(self, table: str, column: str, ids: DataFrame) -> Erp:
+        """The same data, except that rows of ``table`` may be missing unless ``column`` holds one of ``ids``."""
+        if table not in self._layout.ids_per_cell:
+            return self
+        return self.replacing(**{table: self._layout.with_ids(self._stored(table), table, column, ids)})
+
+    def linked_to(self, link: str, served: DataFrame) -> Erp:
+        """Like ``among``, for the invoice lines of some order lines or for the moves of some purchases."""
+        table, pointer, document = SINGLE_LINKS[link]
+        if not self.has_optional(link):
+            return self.among(table, pointer, served)
+        pairs = self.links(link).toDF("served", document).join(served.toDF("served"), "served", "left_semi")
+        return self.among(table, document, pairs.select(document))
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """A table's declared columns, or just ``columns``, in which case the others need not exist."""
         stored = self._stored(name, *columns)
-        return stored.select(*columns or [column for column in stored.columns if column in DECLARED[name].names])
+        present = set(stored.columns)
+        return stored.select(*columns or [column for column in DECLARED[name].names if column in present])
 
     def links(self, name: str) -> DataFrame:
         """The distinct pairs of a many-to-many link table."""
@@ -129,23 +172,19 @@ class Erp:
         return pairs.toDF(*ends).dropna().distinct()
 
     def check_schema(self, name: str) -> None:
-        """Raise unless the stored table has every declared column with exactly its declared type."""
-        require_columns(name, self._stored_schema(name), DECLARED[name])
+        """Raise unless every file of the table has every declared column with exactly its declared type."""
+        require_columns(name, self._unchecked(name).schema, DECLARED[name])
+        refuse(name, self._faults(name))
 
     def _stored(self, name: str, *columns: str) -> DataFrame:
-        rows = self._unchecked(name)
-        if name not in self._null_filled:
-            self._null_filled[name] = set(rows.columns).difference(self._stored_schema(name).names)
-        if missing := [column for column in columns or DECLARED[name].names if column in self._null_filled[name]]:
-            raise SchemaError(f"{name} lacks {', '.join(missing)}")
+        rows, missing = self._unchecked(name), [fault for fault in self._faults(name) if fault.found == MISSING]
+        refuse(name, [fault for fault in missing if not columns or fault.column.partition(".")[0] in columns])
         return rows
 
     def _unchecked(self, name: str) -> DataFrame:
         if name not in DECLARED:
             raise ValueError(f"Unknown table {name!r}; choose from {', '.join(DECLARED)}")
-        if name not in self._tables:
-            self._tables[name] = self._read(name)
-        return self._tables[name]
+        return self._read(name)
 
     def _view(self, table: str, /, **names: str) -> DataFrame:
         rows = self._stored(table)
@@ -159,6 +198,15 @@ class Erp:
             "sale_order", id="order_id", name="order_name", partner_id="agent_id", sale_associate_id="associate_id"
         )
 
+    def orders_due(self, first: Column | date, last: Column | date = date.max) -> DataFrame:
+        """The orders to be delivered from ``first`` through ``last``."""
+        orders = self.within("sale_order", "date_delivery", first, last).orders
+        return orders.where(F.col("date_delivery").between(first, last))
+
+    def orders_confirmed_in(self, period: Period) -> DataFrame:
+        orders = self.within("sale_order", "confirmation_date", period.start, period.last).orders
+        return orders.where(period.has_time("confirmation_date"))
+
     @property
     def confirmed_orders(self) -> DataFrame:
         return self.orders.where(F.col("state").isin(*CONFIRMED))
@@ -170,8 +218,11 @@ class Erp:
 
     @property
     def sold_lines(self) -> DataFrame:
-        """The lines of confirmed orders, each with its order's columns."""
-        return self.lines.join(self.confirmed_orders, "order_id")
+        """The lines of confirmed orders, each with its order's columns. In a prepared extract nothing is shuffled."""
+        if not self._layout.buckets:
+            return self.lines.join(self.confirmed_orders, "order_id")
+        paired = self.replacing(**{table: self._layout.bucketed(self.spark, table) for table in BUCKETED})
+        return paired.lines.join(paired.confirmed_orders, ["order_id", SLICE]).drop(SLICE)
 
     def partners(self, role: str) -> DataFrame:
         """Every partner as ``<role>_id``, ``<role>_name`` and ``<role>_phone``."""
@@ -247,6 +298,27 @@ class Erp:
         links = self.links(INVOICE_LINKS).toDF("line_id", "invoice_line_id")
         return self.invoice_lines.drop("line_id").join(links, "invoice_line_id")
 
+    @property
+    def invoice_line_shares(self) -> DataFrame:
+        """Each invoice line once for every ``line_id`` that it bills, with an equal share of its ``quantity``.
+
+        One that bills no order line comes once and whole. The shares add up exactly, as the first takes the remainder.
+        """
+        if not self.has_optional(INVOICE_LINKS):
+            return self.invoice_lines
+        links = self.links(INVOICE_LINKS).toDF("line_id", "invoice_line_id")
+        holders = links.groupBy("invoice_line_id").agg(F.count("*").alias("holders"), F.min("line_id").alias("first"))
+        count = F.coalesce("holders", F.lit(1)).cast("int")
+        share = F.round(F.col("quantity") / count, 9)
+        rest = F.col("quantity") - share * (count - 1)
+        quantity = F.when(F.col("line_id") > F.col("first"), share).otherwise(rest).cast("decimal(22,9)")
+        return (
+            self.invoice_lines.drop("line_id")
+            .join(join_groups(links, holders, ["invoice_line_id"]), "invoice_line_id", "left")
+            .withColumn("quantity", quantity)
+            .drop("holders", "first")
+        )
+
     @property
     def posted_invoice_lines(self) -> DataFrame:
         return self.invoice_lines.where(F.col("invoice_state").isin(*POSTED))
@@ -282,17 +354,6 @@ def _day_indexes(table: str) -> list[str]:
     return [day_index(timestamp) for timestamp in INDEXED_TIMES.get(table, ())]
 
 
-@lru_cache(maxsize=256)
-def _parquet_schema(spark: SparkSession, path: str, size: int, modified: int) -> StructType | None:
-    """The columns of a table, looked up again whenever its size or time changes; None while it has no file."""
-    try:
-        return spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None
-
-
 def current_extract(spark: SparkSession, folder: str | os.PathLike) -> str:
     """The newest version in a folder that ``prepare_extract`` fills, or else the folder itself."""
     folder = os.fspath(folder)

@@ -148,6 +148,55 @@ ERP_TABLES = {
     "ir_model_fields": NAMED,
 }
 
+# Each table's foreign keys, with the tables whose ids they hold.
+REFERENCES = {
+    "sale_order": dict(
+        partner_id="res_partner", user_id="res_users", customer_id="res_partner", sale_associate_id="res_partner"
+    ),
+    "sale_order_line": dict(order_id="sale_order", product_id="product_product"),
+    INVOICE_LINKS: dict(order_line_id="sale_order_line", invoice_line_id="account_invoice_line"),
+    "res_partner": dict(sale_associate_id="res_partner"),
+    "res_users": dict(partner_id="res_partner"),
+    "res_partner_data": dict(partner_id="res_partner", route_id="delivery_route", location_id="res_partner_location"),
+    "res_partner_res_partner_category_rel": dict(partner_id="res_partner", category_id="res_partner_category"),
+    "delivery_route": dict(region_id="delivery_region"),
+    "product_product": dict(product_tmpl_id="product_template"),
+    "product_template": dict(categ_id="product_category"),
+    "product_category": dict(parent_id="product_category"),
+    "product_pricelist_item": dict(pricelist_id="product_pricelist"),
+    "purchase_requisition_line": dict(
+        requisition_id="purchase_requisition", product_id="product_product", product_uom_id="product_uom"
+    ),
+    "purchase_order": dict(partner_id="res_partner", picking_type_id="stock_picking_type"),
+    "purchase_order_line": dict(order_id="purchase_order", product_id="product_product", product_uom="product_uom"),
+    PICKING_LINKS: dict(purchase_order_id="purchase_order", stock_picking_id="stock_picking"),
+    "stock_move": dict(
+        product_id="product_product",
+        picking_id="stock_picking",
+        purchase_line_id="purchase_order_line",
+        product_uom="product_uom",
+    ),
+    "stock_picking": dict(sale_id="sale_order"),
+    "stock_picking_type": dict(warehouse_id="stock_warehouse"),
+    "stock_warehouse_orderpoint": dict(product_id="product_product"),
+    "account_invoice_line": dict(
+        invoice_id="account_invoice",
+        product_id="product_product",
+        purchase_line_id="purchase_order_line",
+        uom_id="product_uom",
+        uos_id="product_uom",
+    ),
+    "account_payment": dict(order_id="sale_order"),
+    "product_return": dict(partner_id="res_partner"),
+    "product_return_line": dict(
+        product_return_id="product_return", product_id="product_product", return_reason_id="return_reason"
+    ),
+    "redelivery_log": dict(picking_id="stock_picking"),
+    "ofs_delivery": dict(line_id="sale_order_line"),
+    "auditlog_log": dict(model_id="ir_model", user_id="res_users"),
+    "auditlog_log_line": dict(log_id="auditlog_log", field_id="ir_model_fields"),
+}
+
 # Columns that only some releases of the ERP have. One that is missing is null, unless another stands in for it.
 OPTIONAL_COLUMNS = {
     "sale_order": ("date_confirm", "write_date"),

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from stockroute.functions.amounts import total, with_doubles
 from stockroute.operators.frames import stack
-from stockroute.plans.logistics.backlog import traceable
+from stockroute.plans.logistics.backlog import traceable_batch
 from stockroute.sinks.batch_tables import BatchLog, KeyedTable
 from stockroute.sources.erp import Erp
 from stockroute.sources.schemas import COUNT, DOUBLE, FLAG, ID, QUANTITY, TIME, record
@@ -79,7 +79,8 @@ def stream_backlog_windows(
 
     # Joining inside the batch, unlike a stream-to-table join, sees the lines and orders added since the stream began.
     def update(reports: DataFrame, batch_id: int) -> None:
-        added = window_counts(traceable(Erp.open(spark, source), reports), hours).withColumn("is_new", F.lit(True))
+        known = traceable_batch(Erp.open(spark, source), reports)
+        added = window_counts(known, hours).withColumn("is_new", F.lit(True))
         changed = (
             stack([added, windows.read()])
             .groupBy("window_start", "window_end")

@@ -39,7 +39,7 @@ def stream_confirmed_order_lines(
     snapshot = CONFIRMED_ORDER_LINES.table(spark, job.root)
 
     def load(lines: DataFrame, _: int) -> None:
-        snapshot.append(confirmed_order_lines(Erp.open(spark, source).replacing(sale_order_line=lines)))
+        snapshot.append(confirmed_order_lines(Erp.open(spark, source).replacing(sale_order_line=lines).around_lines()))
 
     job.run(job.feed("sale_order_line").drop("name"), load)
     return snapshot.read()

@@ -87,9 +87,9 @@ def write_extract(folder: Path, **tables: list[dict]) -> str:
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for table in DECLARED:
+        if (path := Path(folder) / f"{table}.parquet").exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     return connection
 
 
@@ -129,6 +129,21 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scan_metrics(rows: DataFrame, metric: str) -> list[int]:
+    """A metric, such as ``numFiles``, of each file scan behind a result that has been collected."""
+
+    def below(node) -> list[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return [node.metrics().apply(metric).value()]
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.plan() if kind.endswith("QueryStageExec") else node.executedPlan())
+        children = node.children()
+        return [value for number in range(children.size()) for value in below(children.apply(number))]
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def csv_files(report: Path, section: str = "*") -> list[list[list[str]]]:
     """The records of each file of a report's newest version, as an independent CSV reader sees them."""
     files = []

@@ -2,6 +2,8 @@
 
 import os
 import uuid
+from itertools import count as counting
+from types import SimpleNamespace
 
 import pytest
 
@@ -12,14 +14,17 @@ from stockroute.plans.upkeep.backfill import copy_snapshots_to_database
 from stockroute.plans.upkeep.extract import (
     ORDER_HEADERS,
     IncompleteExtract,
+    copy_linked_tables,
     extract_and_summarise_orders,
     extract_erp,
     extract_table,
 )
 from stockroute.plans.upkeep.sync import read_synced, sync_copy, sync_orders
 from stockroute.sinks.versions import Versions
+from stockroute.sources.cut import Cut
 from stockroute.sources.database import Database
-from stockroute.sources.normalised import ERP_TABLES
+from stockroute.sources.digests import LONGEST_TEXT
+from stockroute.sources.normalised import ERP_TABLES, REFERENCES
 from stockroute.sources.schemas import ID, INVOICE_LINKS, TABLES, TEXT, SchemaError, record
 from tests.support import frame, typed_rows, values, write_extract
 
@@ -127,6 +132,95 @@ def test_a_stopped_sync_leaves_both_tables_as_they_were(spark, database, tmp_pat
     assert values(sync_orders(spark, tmp_path)) == [("sale_order", 1, 1, 1, 3, 7), ("sale_order_line", 0, 0, 0, 1, 4)]
 
 
+def test_a_sync_after_one_edit_fetches_and_rewrites_one_range(spark, database, tmp_path, monkeypatch):
+    database.execute(
+        "CREATE FUNCTION hash_text (spelled VARCHAR(32672)) RETURNS BIGINT LANGUAGE JAVA PARAMETER STYLE JAVA NO SQL "
+        "DETERMINISTIC RETURNS NULL ON NULL INPUT EXTERNAL NAME 'org.apache.commons.codec.digest.MurmurHash2.hash64'"
+    )
+    database.hash_function, database.rows_per_task = "hash_text", 10
+    insert(database, "sale_order", ORDER_HEADERS, *[{"id": n, "partner_id": 5, "name": "a"} for n in range(1, 41)])
+    insert(database, "sale_order_line", TABLES["sale_order_line"], {"id": 1})
+    read, fetched = database.read, []
+    monkeypatch.setattr(database, "read", lambda *given, **how: fetched.extend(how["ranges"]) or read(*given, **how))
+
+    def after(*statements) -> tuple:
+        """The ranges that a sync fetches and writes, and the orders that it inserts, updates and deletes."""
+        database.execute(*statements)
+        fetched.clear()
+        stored = set(tmp_path.glob("*/range=*"))
+        counts = values(sync_copy(database, str(tmp_path)))[0][1:4]
+        assert values(read_synced(spark, str(tmp_path))["sale_order"]) == values(read("sale_order", ORDER_HEADERS))
+        return len(fetched), len(set(tmp_path.glob("*/range=*")) - stored), *counts
+
+    assert after() == (5, 5, 40, 0, 0)
+    assert after() == (0, 0, 0, 0, 0)
+    assert after('UPDATE sale_order SET "partner_id" = NULL, "user_partner_id" = 5 WHERE "id" = 15') == (1, 1, 0, 1, 0)
+    assert after("""UPDATE sale_order SET "name" = 'a ' WHERE "id" = 25""") == (1, 1, 0, 1, 0)
+    assert after('DELETE FROM sale_order WHERE "id" <= 11') == (1, 1, 0, 0, 11)
+    assert after(*[f'INSERT INTO sale_order ("id") VALUES {n}' for n in (-5, *range(41, 56))]) == (4, 4, 16, 0, 0)
+    # A text that is too long to hash keeps its range from ever passing for unchanged.
+    insert(database, "sale_order", ORDER_HEADERS, {"id": 56, "name": "x" * (LONGEST_TEXT + 1)})
+    assert [after(), after()] == [(1, 1, 1, 0, 0), (1, 1, 0, 0, 0)]
+
+
+def test_deletions_during_a_copy_do_not_hide_a_lost_row(spark, database, tmp_path, monkeypatch):
+    insert(database, "notes", NOTES, *[{"id": number} for number in range(9)])
+    read, faults = database.read, iter(["id != 7", "true", "id != 2", "true"])
+    deletions = iter(["-1", "0, 1", "-1", "2, 3"])
+
+    def delete_then_count(table, where):
+        database.execute(f'DELETE FROM notes WHERE "id" IN ({next(deletions)})')
+        return Database.count(database, table, where)
+
+    monkeypatch.setattr(database, "read", lambda *given, **named: read(*given, **named).where(next(faults)))
+    monkeypatch.setattr(database, "count", delete_then_count)
+    with pytest.raises(IncompleteExtract, match="1 rows of notes were not extracted"):
+        extract_table(database, "notes", NOTES, str(tmp_path))
+    assert values(extract_table(database, "notes", NOTES, str(tmp_path)), "id") == list(range(3, 9))
+
+
+def test_the_ceilings_of_all_tables_are_fixed_children_first():
+    clock = counting()
+    cut = Cut.take(SimpleNamespace(ceiling=lambda table: next(clock)), ERP_TABLES, REFERENCES)
+    assert len(cut.tables) == 39
+    for child, pointers in REFERENCES.items():
+        assert set(pointers) <= set(ERP_TABLES[child].names)
+        assert all(cut.ceilings.get(child, -1) <= cut.ceilings[parent] for parent in pointers.values())
+
+
+def test_inserts_and_edits_during_a_copy_leave_no_child_without_its_parent(spark, database, tmp_path, monkeypatch):
+    schemas = dict.fromkeys(("agents", "orders", "lines"), record(id=ID, up=ID)) | {"reports": record(up=ID)}
+    parents = {"agents": "agents", "orders": "agents", "lines": "orders", "reports": "lines"}
+    for table, schema in schemas.items():
+        insert(database, table, schema, dict.fromkeys(schema.names, 1))
+    insert(database, "reports", schemas["reports"], {"up": 404}, {})
+    ids, ceiling, take = counting(2), database.ceiling, Cut.take
+
+    def insert_a_family() -> int:
+        key = next(ids)
+        rows = {"agents": (key, key - 1), "orders": (key, key), "lines": (key, key), "reports": key}
+        database.execute(*[f"INSERT INTO {table} VALUES {row}" for table, row in rows.items()])
+        return key
+
+    def take_among_inserts(*given):
+        with monkeypatch.context() as patched:
+            patched.setattr(database, "ceiling", lambda table: (ceiling(table), insert_a_family())[0])
+            cut = take(*given)
+        database.execute(f'UPDATE lines SET "up" = {insert_a_family()} WHERE "id" = 1')
+        insert_a_family()
+        return cut
+
+    monkeypatch.setattr(Cut, "take", take_among_inserts)
+    references = {table: {"up": parent} for table, parent in parents.items()}
+    copies = copy_linked_tables(database, schemas, references, str(tmp_path))
+    assert {table: values(rows) for table, rows in copies.items()} == {
+        "reports": [(1,), (404,), (None,)],
+        "lines": [(1, 5)],
+        "orders": [(1, 1), (2, 2), (5, 5)],
+        "agents": [(1, 1), (2, 1), (3, 2), (4, 3), (5, 4)],
+    }
+
+
 def test_snapshots_are_copied_to_the_reporting_database_once(spark, database, messy, tmp_path):
     stored = values(load_stock_history(spark, messy, output=tmp_path, recheck=False))
     for inserted in (len(stored), 0):

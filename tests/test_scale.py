@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroute import Erp
+from stockroute.operators import bloom
+from stockroute.operators.bloom import BloomFilter
 from stockroute.operators.details import join_details, narrowed
 from stockroute.operators.groups import join_groups
 from stockroute.plans.inventory import demand, ledger, replenishment
@@ -19,7 +21,7 @@ from stockroute.plans.upkeep.backfill import SNAPSHOTS
 from stockroute.plans.upkeep.extract import prepare_extract
 from stockroute.sinks.versions import Versions
 from tests.rows import FRIDAY, ON_FRIDAY, line, order, partner, product, request
-from tests.support import plan_of, write_extract
+from tests.support import plan_of, values, write_extract
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_IS_SKEWED = NO_BROADCASTS | {
@@ -62,6 +64,7 @@ def test_daily_plans_push_their_dates_down_and_force_nothing_into_one_place(
     spark, messy, with_settings, whole_plans, monkeypatch, describe, when
 ):
     monkeypatch.setattr("stockroute.operators.details.MAX_BROADCAST_IDS", -1)
+    monkeypatch.setattr("stockroute.operators.details.MAX_USEFUL_KEYS", -1)
     with with_settings(NO_BROADCASTS):
         plan = plan_of(describe(Erp.open(spark, messy), when))
     assert re.search(r"PushedFilters: .*20\d\d-\d\d-\d\d[\])]", plan)
@@ -137,9 +140,33 @@ def test_a_days_lines_are_found_by_their_orders_day_when_ids_do_not_follow_time(
     assert scan.metrics().apply("numOutputRows").value() < 1600 / 4
 
 
-@pytest.mark.parametrize(
-    "look_up", [lambda erp: backlog.traceable(erp, erp.deliveries), order_lines.confirmed_order_lines]
-)
+def test_ten_million_scattered_ids_give_the_same_rows_and_few_others_are_shuffled(spark, with_settings):
+    def scattered(first: int, end: int):
+        return spark.range(first, end, 1, 8).select("id", F.xxhash64("id").alias("key"))
+
+    headers, details = scattered(0, 10_000_000).drop("id"), scattered(9_950_000, 12_000_000)
+    with with_settings(NO_BROADCASTS):
+        thinned = narrowed(details, headers, "key")
+        assert "hashpartitioning" not in plan_of(thinned) and "bloom_block" in plan_of(thinned)
+        matching, others = thinned.agg(F.count_if(F.col("id") < 10**7), F.count_if(F.col("id") >= 10**7)).first()
+        assert matching == 50_000 and others < 0.01 * 2_000_000
+        assert values(headers.join(thinned, "key").agg(F.count("*"), F.max("id"))) == [(50_000, 10**7 - 1)]
+
+
+def test_a_full_bloom_filter_keeps_its_size_and_still_loses_no_member(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 16)
+    members = BloomFilter.of(spark.range(2000), "id", expected=2000)
+    probes = spark.range(-1, 4000).selectExpr("int(nullif(id, -1)) AS key")
+    possible, ruled_out = (values(side(probes, "key"), "key") for side in (members.possible, members.ruled_out))
+    assert members.blocks.count() == 16 and possible[:2000] == list(range(2000))
+    assert len(possible) + len(ruled_out) == 4001 and len(ruled_out) > 1000 and ruled_out[-1] is None
+
+
+def described_batch(erp):
+    return order_lines.confirmed_order_lines(erp.around_lines())
+
+
+@pytest.mark.parametrize("look_up", [lambda erp: backlog.traceable_batch(erp, erp.deliveries), described_batch])
 def test_a_stream_batch_scans_no_more_once_the_history_is_ten_times_as_long(
     spark, with_settings, tmp_path, whole_plans, look_up
 ):
@@ -149,7 +176,7 @@ def test_a_stream_batch_scans_no_more_once_the_history_is_ten_times_as_long(
         write_extract(
             folder,
             sale_order=[order(partner_id=number, user_partner_id=number, customer_id=number) for number in ids],
-            sale_order_line=lines[-5:] if look_up is order_lines.confirmed_order_lines else lines,
+            sale_order_line=lines[-5:] if look_up is described_batch else lines,
             ofs_delivery=[{"line_id": number} for number in ids[-5:]],
             res_partner=[partner() for _ in ids],
             product_product=[product() for _ in ids],
