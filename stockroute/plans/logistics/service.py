@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroute.codes import CREDIT_NOTE, CUSTOMER_INVOICE
+from stockroute.codes import CREDIT_NOTE, CUSTOMER_INVOICE, POSTED
 from stockroute.functions.amounts import or_zero, with_doubles
 from stockroute.functions.workdays import week_start
 from stockroute.sources.erp import Erp, Source
 
 
 def customer_billing(erp: Erp) -> DataFrame:
-    """Posted lines of customer invoices and credit notes, with a credit note's ``quantity`` negated."""
+    """Posted lines of customer invoices and credit notes, with a credit note's ``quantity`` negated.
+
+    A line that bills several order lines is shared among them.
+    """
     quantity, kind = F.col("quantity"), F.col("invoice_type")
-    lines = erp.posted_invoice_lines.where(kind.isin(CUSTOMER_INVOICE, CREDIT_NOTE))
+    posted = erp.invoice_line_shares.where(F.col("invoice_state").isin(*POSTED))
+    lines = posted.where(kind.isin(CUSTOMER_INVOICE, CREDIT_NOTE))
     return lines.withColumn("quantity", F.when(kind == CREDIT_NOTE, -quantity).otherwise(quantity))
 
 

@@ -7,6 +7,8 @@ from stockroute import Erp
 from stockroute.plans.inventory.ledger import ledger
 from stockroute.plans.logistics.backlog import backlog_alert
 from stockroute.plans.logistics.manifest import delivery_manifest, dispatch_lines
+from stockroute.plans.logistics.service import order_line_fulfilment
+from stockroute.plans.partners.messages import agent_balances
 from stockroute.plans.purchasing.receipts import planned_receipts
 from stockroute.plans.sales.documents import trace_order_documents
 from stockroute.sources.normalised import ERP_TABLES
@@ -53,6 +55,18 @@ def test_merged_documents_are_found_through_every_link_and_counted_once(spark):
     ]
 
 
+def test_a_merged_invoice_line_is_shared_among_its_order_lines(spark, erp_with):
+    erp = erp_with(
+        sale_order=[order(partner_id=number) for number in (1, 2, 3)],
+        sale_order_line=[line(order_id=number, product_uom_qty=5) for number in (1, 2, 3)],
+        account_invoice_line=[invoice_line(sale_line_id=1, quantity=quantity, price_unit=3) for quantity in (10, 1, 8)],
+        **{INVOICE_LINKS: [dict(order_line_id=n, invoice_line_id=of) for of in (1, 1, 2) for n in range(1, of + 2)]},
+    )
+    assert values(order_line_fulfilment(spark, erp), "invoiced") == pytest.approx([1 / 3, 5 + 1 / 3, 5 + 1 / 3])
+    assert values(agent_balances(erp, FRIDAY), "agent_id", "balance") == [(1, 16), (2, 16), (3, 1)]
+    assert values(erp.invoice_line_shares.selectExpr("sum(quantity) = 19")) == [(True,)]
+
+
 def test_a_missing_column_fails_the_jobs_that_open_it_and_no_others(spark, tmp_path):
     def lose(table, column):
         path = tmp_path / f"{table}.parquet"
