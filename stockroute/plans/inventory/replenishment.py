@@ -27,22 +27,26 @@ REPLENISHMENT_REPORT = Report("replenishment_report", "Replenishment")
 POOLED_REPORT = Report("pooled_replenishment_report", "Replenishment, Both Stores Together")
 
 
-def store_flows(moves: DataFrame, locations: Sequence[int], pool_locations: bool) -> DataFrame:
+def store_flows(moves: DataFrame, locations: Sequence[int]) -> DataFrame:
+    """The moves across the edge of ``locations``, with their base ``qty`` and the ``store`` that they enter, if any."""
+    store = F.when(enters(*locations), F.col("location_dest_id"))
+    return moves.where(enters(*locations) | leaves(*locations)).withColumns({"store": store, "qty": base_quantity()})
+
+
+def is_sale(prefix: str = SALES_JOURNAL) -> Column:
+    """Whether an invoice line counts towards its product's sales."""
+    return (F.col("invoice_state") != "cancel") & F.col("invoice_number").startswith(prefix)
+
+
+def _flow_totals(flows: DataFrame, locations: Sequence[int], pool_locations: bool) -> DataFrame:
     """Each product's ``outflow``, and ``inflows`` with an item per store that received any, in one scan."""
     stores = [locations] if pool_locations else [[location] for location in locations]
     inflows = [
         F.when(F.bool_or(arrived), F.struct(F.sum(F.when(arrived, F.col("qty"))).alias("inflow")))
-        for arrived in (F.col("location_dest_id").isin(*store) for store in stores)
+        for arrived in (F.col("store").isin(*store) for store in stores)
     ]
-    return (
-        moves.where((enters(*locations) | leaves(*locations)) & F.col("uom_name").isNotNull())
-        .withColumn("qty", base_quantity())
-        .groupBy("product_id")
-        .agg(
-            F.sum(F.when(leaves(*locations), F.col("qty"))).alias("outflow"),
-            F.array_compact(F.array(*inflows)).alias("inflows"),
-        )
-    )
+    outflow = F.sum(F.when(F.isnull("store"), F.col("qty"))).alias("outflow")
+    return flows.groupBy("product_id").agg(outflow, F.array_compact(F.array(*inflows)).alias("inflows"))
 
 
 def stock_cover(
@@ -62,11 +66,7 @@ def stock_cover(
     gives one true balance instead. Sales count from ``days`` before ``day``. They, the moves and the purchases run on
     past it unless ``bounded``. Products that look alike and have the same flows, limits and sales share a row.
     """
-    invoiced = erp.invoice_lines.where(
-        (F.col("invoice_state") != "cancel")
-        & F.col("invoice_number").startswith(prefix)
-        & (F.col("date_invoice") >= day - timedelta(days=days))
-    )
+    invoiced = erp.invoice_lines.where(is_sale(prefix) & (F.col("date_invoice") >= day - timedelta(days=days)))
     moves, bought = erp.done_moves, erp.purchase_lines
     if bounded:
         end = day + timedelta(days=1)
@@ -75,8 +75,21 @@ def stock_cover(
     if exclude_sundays:
         invoiced = invoiced.where(F.weekday("date_invoice") != SUNDAY)
     sales = invoiced.groupBy("product_id").agg(F.sum("quantity").alias("sales"))
-    purchases = bought.groupBy("product_id").agg(F.max("date_order").alias("last_ordered"))
+    flows = store_flows(moves.where(F.col("uom_name").isNotNull()), locations)
+    return cover_from(erp, flows, sales, bought, locations, selling_days, pool_locations)
+
 
+def cover_from(
+    erp: Erp,
+    flows: DataFrame,
+    sales: DataFrame,
+    bought: DataFrame,
+    locations: Sequence[int] = STORES,
+    selling_days: int = SELLING_DAYS,
+    pool_locations: bool = False,
+) -> DataFrame:
+    """``stock_cover`` from the ``store_flows`` or any partial sums of them, each product's sales, and the purchases."""
+    purchases = bought.groupBy("product_id").agg(F.max("date_order").alias("last_ordered"))
     names = ["tmpl_name", "tmpl_code", "parent_category", "category"]
     qoh, low, high = F.col("qoh"), F.col("product_min_qty"), F.col("product_max_qty")
     band = F.when(qoh >= high, "Over Max").when(qoh < low, "Under Min").when(qoh.between(low, high), "Within Min/Max")
@@ -85,7 +98,7 @@ def stock_cover(
         .withColumnRenamed("product_name", "tmpl_name")
         .select("product_id", *names, F.inline("orderpoints"))
         .where("active")
-        .join(store_flows(moves, locations, pool_locations), "product_id", "left")
+        .join(_flow_totals(flows, locations, pool_locations), "product_id", "left")
         .join(sales, "product_id", "left")
         .join(purchases, "product_id", "left")
         .select("*", F.inline_outer("inflows"))
