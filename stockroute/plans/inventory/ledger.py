@@ -28,7 +28,8 @@ def ledger(erp: Erp, through: date | None, locations: Sequence[int] = STORES) ->
     return (
         erp.done_moves.where((inward | leaves(*locations)) & dated)
         .where(F.col("product_id").isNotNull() & F.col("product_qty").isNotNull() & (F.col("uom_factor") != 0))
-        .select("move_id", "product_id", "purchase_line_id", "write_date", inward.alias("inward"), qty.alias("qty"))
+        .withColumns({"inward": inward, "qty": qty})
+        .select("move_id", "product_id", "purchase_line_id", "sale_id", "write_date", "inward", "qty")
         .withColumn("change", F.when(F.col("inward"), F.col("qty")).otherwise(-F.col("qty")))
     )
 

@@ -11,6 +11,7 @@ from stockroute.plans.inventory.ledger import (
     stock_ageing,
     stockout_spells,
 )
+from stockroute.plans.inventory.recall import recall_contacts, receipt_recall_trace
 from stockroute.plans.inventory.replenishment import pooled_replenishment_report, stock_cover
 from stockroute.plans.inventory.safety_stock import safety_stock_levels
 from stockroute.plans.inventory.stock_history import stock_history
@@ -23,6 +24,7 @@ from tests.rows import (
     issue,
     line,
     order,
+    partner,
     product,
     purchase,
     receipt,
@@ -195,3 +197,27 @@ def test_valuing_in_short_runs_equals_following_every_move(spark, messy, many_ta
         closing[item, month] = stock[item], average[item], stock[item] * average[item], spent[item, month]
     found = {row[:2]: row[2:] for row in values(monthly_valuation(Erp.open(spark, messy), steps_per_fold=2))}
     assert len(found) > 50 and found == {key: pytest.approx(row, abs=1e-6) for key, row in closing.items()}
+
+
+def test_shipments_draw_on_the_earliest_receipts_and_a_recall_finds_them(spark, erp_with, tmp_path, many_tasks):
+    erp = erp_with(
+        res_partner=[partner(name="Zawi")],
+        sale_order=[order()],
+        purchase_order_line=[purchase(order_id=70), purchase(order_id=80)],
+        stock_move=[
+            issue(product_qty=4, sale_id=1, write_date="2024-01-01"),
+            receipt(product_qty=4, purchase_line_id=1, write_date="2024-01-02"),
+            receipt(product_qty=1, purchase_line_id=2, uom_factor=0.25, write_date="2024-01-03"),
+            receipt(product_qty=2, purchase_line_id=404, write_date="2024-01-03"),
+            issue(product_qty=1.5, sale_id=1),
+            issue(product_qty=7, sale_id=1),
+            issue(product_qty=-3),
+            issue(product_qty=2, product_id=2, sale_id=404),
+        ],
+    )
+    trace = receipt_recall_trace(spark, erp, tmp_path)
+    assert values(trace, "out_move_id", "in_move_id", "qty", "purchase_order_id", "sale_order_id") == [
+        *[(1, 2, 4, 70, 1), (5, 3, 1.5, 80, 1), (6, 3, 2.5, 80, 1), (6, 4, 2, None, 1)],
+        *[(6, None, 2.5, None, 1), (8, None, 2, None, None)],
+    ]
+    assert values(recall_contacts(spark, erp, 80, tmp_path), "customer_name", "qty") == [("Zawi", 4)]
