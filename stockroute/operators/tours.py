@@ -40,6 +40,8 @@ def plan_tours(
 ) -> DataFrame:
     """Put every drop on a tour, giving its ``vehicle_no``, ``stop_no``, ``leg_m`` and the round trip's ``tour_m``.
 
+    A tour's last drop also has the way back as ``return_m``, which is 0 for the others.
+
     ``drops`` has the ``key`` columns, a ``drop_id``, a whole ``size``, cartesian ``x``, ``y`` and ``z``, and a struct
     ``depot`` with the same three, equal within a group. ``capacity`` is a number or an expression of the key, and a
     larger drop travels alone. A sector has at most ``sector_size`` drops, and one more tour.
@@ -97,6 +99,7 @@ def _stops(sectors: DataFrame, key: Sequence[str]) -> DataFrame:
             "place + 1 AS stop_no",
             "trip.legs[place] AS leg_m",
             "tour_m",
+            "if(place + 2 = size(trip.legs), trip.legs[place + 1], 0) AS return_m",
         )
     )
 

@@ -14,6 +14,7 @@ from stockroute.operators.frames import stack
 from stockroute.operators.groups import join_groups, latest_per_key
 from stockroute.operators.nearest import nearest_within
 from stockroute.operators.packing import pack
+from stockroute.operators.sequences import numbered
 from stockroute.operators.tours import plan_tours
 from stockroute.operators.walks import nearest_neighbour_walks
 from stockroute.plans.logistics.load_sheets import travel_days
@@ -26,6 +27,7 @@ ANYWHERE_M = math.ceil(math.pi * EARTH_RADIUS_M)
 
 # Quantity and unit weight have three places each, so weights are exact in milligrams.
 MILLIGRAMS = 1_000_000
+MAX_CAPACITY = 10**9 * MILLIGRAMS
 
 
 def _milligrams(payload_kg: float) -> int:
@@ -92,14 +94,16 @@ def estimated_depots(places: DataFrame) -> DataFrame:
     return centres.withColumns({axis: F.col(axis) * to_surface for axis in AXES})
 
 
-def known_depots(erp: Erp, places: DataFrame) -> DataFrame:
-    """The extract's depots, of which the first counts where a name comes twice, or else ``estimated_depots``."""
-    if not erp.has_optional("delivery_region"):
-        return estimated_depots(places)
+def listed_depots(erp: Erp) -> DataFrame:
+    """The extract's depots, of which the first counts where a name comes twice."""
     depots = latest_per_key(erp.table("delivery_region"), ["name"], -F.col("id").cast("decimal(20,0)"))
     return depots.withColumnRenamed("name", "region_name").withColumns(cartesian())
 
 
+def known_depots(erp: Erp, places: DataFrame) -> DataFrame:
+    return listed_depots(erp) if erp.has_optional("delivery_region") else estimated_depots(places)
+
+
 def with_depots(places: DataFrame, depots: DataFrame) -> DataFrame:
     """Add each place's ``depot`` and its ``capacity``. A place whose own depot is not known goes to the nearest one."""
     depots = pin(depots.select("region_name", "capacity", *AXES, F.xxhash64("region_name").alias("target")))
@@ -115,17 +119,70 @@ def with_depots(places: DataFrame, depots: DataFrame) -> DataFrame:
 def as_drops(orders: DataFrame) -> DataFrame:
     """Bundle an agent's orders of a day into as few drops as fit a vehicle, each known by its first order."""
     visit = ["load_date", "agent_id", "capacity"]
-    totals = orders.groupBy(*visit).agg(F.min("item").alias("drop_id"), F.sum("size").alias("load"))
+    ends = [F.min("item").alias("drop_id"), F.max("item").alias("last_item")]
+    totals = orders.groupBy(*visit).agg(*ends, F.sum("size").alias("load"))
     orders, fits = join_groups(orders, totals, visit), F.col("load") <= F.col("capacity")
-    packed = pack(orders.where(~fits).drop("drop_id"), visit, F.col("capacity"))
-    firsts = packed.groupBy(*visit, "bin_no").agg(F.min("item").alias("drop_id"))
-    return stack([orders.where(fits), join_groups(packed, firsts, [*visit, "bin_no"])])
+    packed = pack(orders.where(~fits).drop("drop_id", "last_item"), visit, F.col("capacity"))
+    bins = packed.groupBy(*visit, "bin_no").agg(*ends)
+    return stack([orders.where(fits), join_groups(packed, bins, [*visit, "bin_no"])])
+
+
+def vehicle_route_plan(spark: SparkSession, source: Source) -> DataFrame:
+    """Plan each delivery day's vehicle tours from each depot, for the least distance that the savings method finds.
+
+    Every confirmed order with a delivery date is a stop. ``leg_m`` is the way to it from the stop before or the depot,
+    and ``return_m`` the way back from a vehicle's last stop. The source needs the table ``delivery_region``. An order
+    is not planned, and has nulls from ``depot_id`` on, unless its agent has a place that names a depot there.
+    """
+    erp = Erp.open(spark, source)
+    depots = listed_depots(erp).select(
+        "region_name", F.col("id").alias("depot_id"), _payload().alias("capacity"), F.struct(*AXES).alias("depot")
+    )
+    orders = (
+        weighed_orders(erp)
+        .where(F.col("date_delivery").isNotNull())
+        .join(agent_places(erp).join(depots, "region_name"), "agent_id", "left")
+        .withColumnRenamed("date_delivery", "load_date")
+    )
+    planned, unplanned = _on_tours(orders, "depot_id")
+    # Orders that are dropped off together become stops in a row, of which only the first has a way to go.
+    stops = numbered(planned, ["load_date", "depot_id", "vehicle_no"], ["stop_no", "item"], "place").withColumns(
+        {
+            "leg_m": F.when(F.col("item") == F.col("drop_id"), F.col("leg_m")).otherwise(0),
+            "return_m": F.when(F.col("item") == F.col("last_item"), F.col("return_m")).otherwise(0),
+        }
+    )
+    return stack([stops, unplanned]).selectExpr(
+        "item AS order_id",
+        "load_date AS date_delivery",
+        "double(weight_kg) AS weight_kg",
+        "depot_id",
+        "vehicle_no",
+        "int(place) AS stop_no",
+        "leg_m",
+        "return_m",
+    )
+
 
+def _payload() -> Column:
+    return F.greatest(F.least(F.col("payload_kg") * MILLIGRAMS, F.lit(MAX_CAPACITY)).cast("long"), F.lit(0))
+
+
+def _on_tours(orders: DataFrame, depot_name: str) -> tuple[DataFrame, DataFrame]:
+    """The orders that have a ``depot``, each with its drop's place on a tour, and apart from them all others."""
+    day = ["load_date", depot_name]
+    sized = orders.withColumns({"item": F.col("order_id"), "size": _size(F.col("capacity"))})
+    sized = pin(sized.select(*day, "capacity", "agent_id", "item", "weight_kg", "size", *AXES, "depot"))
+    bundled = pin(as_drops(sized.where(F.col("depot").isNotNull())))
+    drops = bundled.groupBy(*day, "capacity", "drop_id", *AXES, "depot").agg(F.sum("size").alias("size"))
+    tours = plan_tours(drops, [*day, "capacity"], F.col("capacity")).drop("capacity")
+    return bundled.drop(*AXES, "depot").join(tours, [*day, "drop_id"]), sized.where(F.col("depot").isNull())
 
-def vehicle_route_plan(
+
+def vehicle_tours_with_redeliveries(
     spark: SparkSession, source: Source, payload_kg: float | None = None, depots: DataFrame | None = None
 ) -> DataFrame:
-    """Plan each day's vehicle tours from each depot, for the least distance that the savings method finds.
+    """Plan tours for rescheduled trips too, and serve an agent without a known depot from the nearest one.
 
     There is one row for every confirmed order and day on which it travels. ``leg_m`` is the way to its stop from the
     stop before or the depot, and ``tour_m`` the vehicle's whole round trip. Orders whose agent has no position cannot
@@ -139,23 +196,10 @@ def vehicle_route_plan(
     places = agent_places(erp, off_route_too=True)
     depots = known_depots(erp, places) if depots is None else depots.withColumns(cartesian())
     if payload_kg is None and "payload_kg" in depots.columns:
-        capacity = F.greatest((F.col("payload_kg") * MILLIGRAMS).cast("long"), F.lit(0))
+        capacity = _payload()
     else:
         capacity = F.lit(_milligrams(PAYLOAD_KG if payload_kg is None else payload_kg)).cast("long")
-    day = ["load_date", "region_name"]
-    orders = pin(
-        weighed_orders(erp)
-        .join(with_depots(places, depots.withColumn("capacity", capacity)), "agent_id", "left")
-        .withColumns({"load_date": F.explode(travel_days()), "size": _size(F.col("capacity"))})
-        .select(*day, "capacity", "agent_id", F.col("order_id").alias("item"), "weight_kg", "size", *AXES, "depot")
-    )
-
-    bundled = pin(as_drops(orders.where(F.col("depot").isNotNull())))
-    drops = bundled.groupBy(*day, "capacity", "drop_id", *AXES, "depot").agg(F.sum("size").alias("size"))
-    tours = plan_tours(drops, [*day, "capacity"], F.col("capacity"))
-    planned = bundled.join(tours.drop("capacity"), [*day, "drop_id"])
-    return with_doubles(
-        stack([planned, orders.where(F.col("depot").isNull())]).selectExpr(
-            *day, "vehicle_no", "stop_no", "agent_id", "item AS order_id", "weight_kg", "leg_m", "tour_m"
-        )
-    )
+    orders = weighed_orders(erp).join(with_depots(places, depots.withColumn("capacity", capacity)), "agent_id", "left")
+    trips = stack(_on_tours(orders.withColumn("load_date", F.explode(travel_days())), "region_name"))
+    stop = ["load_date", "region_name", "vehicle_no", "stop_no"]
+    return with_doubles(trips.selectExpr(*stop, "agent_id", "item AS order_id", "weight_kg", "leg_m", "tour_m"))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.codes import LOST
-from stockroute.defaults import REPORT_DATE
+from stockroute.defaults import REPORT_DATE, SEASON_END, SEASON_START
 from stockroute.functions.amounts import total
 from stockroute.functions.text import phone_key
 from stockroute.functions.workdays import Day, Period, day_of, parse_date
 from stockroute.operators.frames import stack
 from stockroute.operators.groups import join_groups
 from stockroute.plans.logistics.service import customer_billing
+from stockroute.plans.logistics.upcoming import NEW_AGENT_ORDERS
 from stockroute.plans.sales.layaway import amount_paid, payments_through
 from stockroute.sinks.snapshots import SnapshotTable
 from stockroute.sinks.versions import replace_table
@@ -22,7 +24,10 @@ from stockroute.sources.erp import Erp, Source
 from stockroute.sources.schemas import COUNT, DATE, DOUBLE, FLAG, ID, TEXT, record
 from stockroute.storage import output_root, pin
 
+log = logging.getLogger(__name__)
+
 BALANCE_TEXT = "Hello %s, your balance to pay on %s is %s, for %d order(s). Thank you."
+RECRUIT_TEXT = "Welcome, %s! We look forward to your %s order."
 WELCOME_TEXT = "Welcome, %s! We %s your first order%s.%s"
 FOLLOW_UP_TEXT = "Hello %s, it is %d days since you joined us. We would be glad to bring you your next order.%s"
 
@@ -31,7 +36,10 @@ CATCH_UP_DAYS = 30
 
 ADDRESSED = {"agent_id": ID, "agent_name": TEXT, "phone": TEXT, "sendable": FLAG, "message": TEXT, "date_report": DATE}
 BALANCE_OUTBOX = record(**ADDRESSED, open_orders=COUNT, balance=DOUBLE, oldest_invoice=DATE)
-NEW_AGENT_OUTBOX = record(**ADDRESSED, kind=TEXT, joined=DATE, first_order=DATE, order_count=COUNT)
+ONBOARDING_OUTBOX = record(**ADDRESSED, kind=TEXT, joined=DATE, first_order=DATE, order_count=COUNT)
+RECRUIT_OUTBOX = record(
+    agent_id=ID, agent_name=TEXT, agent_phone=TEXT, date_report=DATE, order_count=COUNT, message=TEXT
+)
 
 
 def _dialable(phone: str) -> Column:
@@ -128,6 +136,50 @@ def agent_balance_messages(
     return _queue(SnapshotTable(spark, path, BALANCE_OUTBOX, ["agent_id", "date_report"]), owing, text, day)
 
 
+def recruits_due(erp: Erp, period: Period, max_orders: int = NEW_AGENT_ORDERS) -> DataFrame:
+    """The agents whose first sign-up form fell due in ``period``, with their ``order_count`` before that day.
+
+    A form is due once the agent is recruited and the form is entered. An agent with more than ``max_orders`` by then is
+    an old hand who was only registered late.
+    """
+    forms = erp.table("agent_recruitment").dropna(subset=["date_recruited", "create_date"])
+    recruits = (
+        forms.groupBy(F.col("partner_id").alias("agent_id"))
+        .agg(F.min(F.greatest("date_recruited", day_of("create_date"))).alias("date_report"))
+        .where(period.has_date("date_report"))
+    )
+    by_day = erp.orders.where(F.col("date_order") < period.last).groupBy("agent_id", "date_order").count()
+    return (
+        recruits.join(by_day, "agent_id", "left")
+        .groupBy(*recruits.columns)
+        .agg(total(F.when(F.col("date_order") < F.col("date_report"), F.col("count"))).alias("order_count"))
+        .where(F.col("order_count") <= max_orders)
+        .join(erp.agents.where("is_agent").select("agent_id", "agent_name", "agent_phone"), "agent_id")
+    )
+
+
+def new_agent_messages(
+    spark: SparkSession,
+    source: Source,
+    start: Day = SEASON_START,
+    end: Day = SEASON_END,
+    output: str | None = None,
+    max_orders: int = NEW_AGENT_ORDERS,
+) -> DataFrame:
+    """Queue a welcome for each newly recruited agent of the nights from ``start`` up to ``end``, and return those.
+
+    The source needs the table ``agent_recruitment``. However the nights are run, no agent gets a second message.
+    """
+    period, path = Period.between(start, end), f"{output_root(spark, output)}/new_agent_messages"
+    outbox = SnapshotTable(spark, path, RECRUIT_OUTBOX, ["agent_id"])
+    which = F.when(F.col("order_count") == 0, "first").otherwise("next")
+    text = F.format_string(RECRUIT_TEXT, F.coalesce("agent_name", F.lit("agent")), which)
+    recruits = recruits_due(Erp.open(spark, source), period, max_orders)
+    counts = outbox.append(recruits.withColumn("message", text), period)
+    log.info("%d messages to new agents prepared, %d were queued already", *counts)
+    return outbox.read(period).withColumnRenamed("date_report", "send_date")
+
+
 def onboarding_steps(erp: Erp, day: date, since: date, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Each ``kind`` of message that the agents who joined on ``since`` or later have become due by ``day``.
 
@@ -157,7 +209,7 @@ def onboarding_steps(erp: Erp, day: date, since: date, follow_up_days: int = FOL
     )
 
 
-def new_agent_messages(
+def agent_onboarding_messages(
     spark: SparkSession,
     source: Source,
     as_of: Day = REPORT_DATE,
@@ -172,8 +224,8 @@ def new_agent_messages(
     """
     erp, day = Erp.open(spark, source), parse_date(as_of)
     since = day - timedelta(days=CATCH_UP_DAYS) if since is None else parse_date(since)
-    path = f"{output_root(spark, output)}/new_agent_messages"
-    outbox = SnapshotTable(spark, path, NEW_AGENT_OUTBOX, ["agent_id", "kind"])
+    path = f"{output_root(spark, output)}/agent_onboarding_messages"
+    outbox = SnapshotTable(spark, path, ONBOARDING_OUTBOX, ["agent_id", "kind"])
     is_welcome = F.col("kind") == "welcome"
     welcomed = outbox.read(Period(since, day)).where(is_welcome).select("agent_id", F.lit(True).alias("welcomed"))
     steps = onboarding_steps(erp, day, since, follow_up_days).join(welcomed, "agent_id", "left")

@@ -27,7 +27,7 @@ def messy(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def nothing(tmp_path_factory) -> str:
-    return write_extract(tmp_path_factory.mktemp("nothing"))
+    return write_extract(tmp_path_factory.mktemp("nothing"), agent_recruitment=[], delivery_region=[])
 
 
 @pytest.fixture(scope="session")

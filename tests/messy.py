@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import types as T
 
-from stockroute.sources.schemas import FACTOR, MONEY, TABLES
+from stockroute.sources.schemas import FACTOR, MONEY, OPTIONAL_TABLES, TABLES
 
 SIZES = {
     "sale_order": 900,
@@ -109,7 +109,16 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         rows = [{f.name: _value(rng, table, f.name, f.dataType) for f in columns} for _ in range(SIZES[table])]
         tables[table] = rows + rng.sample(rows, len(rows) // 10)
     _add_rare_cases(rng, tables["sale_order"], tables["sale_order_line"])
-    return tables
+    return tables | _optional_tables(rng)
+
+
+def _optional_tables(rng: random.Random) -> dict[str, list[dict]]:
+    form = OPTIONAL_TABLES["agent_recruitment"][1:]
+    sites = [("a", 0.01, 30), ("A ", -179.9, 300), ("a", 5, 1), ("", 0, 0.125), ("😀", 0.02, 0), ("x-y", 0.5, 26)]
+    return {
+        "agent_recruitment": [{f.name: _value(rng, "", f.name, f.dataType) for f in form} for _ in range(120)],
+        "delivery_region": [dict(name=name, latitude=0.02, longitude=east, payload_kg=kg) for name, east, kg in sites],
+    }
 
 
 def _add_rare_cases(rng: random.Random, orders: list[dict], lines: list[dict]) -> None:

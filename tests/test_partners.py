@@ -1,7 +1,12 @@
 """All names and phone numbers here are made up for the tests."""
 
 from stockroute.plans.partners.identity import partner_identity_clusters
-from stockroute.plans.partners.messages import agent_balance_messages, agent_balances, new_agent_messages
+from stockroute.plans.partners.messages import (
+    agent_balance_messages,
+    agent_balances,
+    agent_onboarding_messages,
+    new_agent_messages,
+)
 from stockroute.sinks.versions import read_table
 from tests.rows import FRIDAY, invoice_line, line, order, partner
 from tests.support import values
@@ -58,8 +63,9 @@ def test_new_agents_are_welcomed_and_the_quiet_ones_followed_up(spark, erp_with,
             *[order(partner_id=agent, date_order=day) for agent in days for day in days[agent]],
         ],
     )
-    assert values(new_agent_messages(spark, erp, "2024-01-18", tmp_path), "agent_id") == [2, 3, 4]
-    welcome, follow_up = values(new_agent_messages(spark, erp, FRIDAY, tmp_path), "agent_id", "kind", "message")
+    assert values(agent_onboarding_messages(spark, erp, "2024-01-18", tmp_path), "agent_id") == [2, 3, 4]
+    queued = agent_onboarding_messages(spark, erp, FRIDAY, tmp_path)
+    welcome, follow_up = values(queued, "agent_id", "kind", "message")
     assert welcome[:2] == (1, "welcome") and "2024-01-20" in welcome[2] and "Zawi on 0000000005" in welcome[2]
     assert follow_up[:2] == (2, "follow_up") and "call" not in follow_up[2]
 
@@ -71,7 +77,7 @@ def test_a_late_entry_is_welcomed_exactly_once_and_an_old_hand_never(spark, erp_
             *[{"partner_id": 3, "date_recruited": signed} for signed in ("2021-05-01", "2024-01-18")],
         ]
         erp = erp_with(res_partner=[partner()] * 3, sale_order=list(orders), agent_recruitment=forms)
-        return values(new_agent_messages(spark, erp, day, tmp_path), "agent_id", "kind")
+        return values(agent_onboarding_messages(spark, erp, day, tmp_path), "agent_id", "kind")
 
     back_dated = order(date_order="2024-01-16")
     assert queued("2024-01-18") == []
@@ -79,6 +85,22 @@ def test_a_late_entry_is_welcomed_exactly_once_and_an_old_hand_never(spark, erp_
     assert queued("2024-01-20", back_dated) == [(2, "follow_up")]
 
 
+def test_a_recruit_is_welcomed_on_the_night_of_the_first_form_and_never_again(spark, erp_with, tmp_path):
+    signed = [(1, "10", "18"), (1, "19", "19"), (2, "19", "17"), (3, "18", "18"), (4, "18", "18")]
+    erp = erp_with(
+        res_partner=[partner(name="Zawi"), partner(name=None), partner(), partner(is_agent=False)],
+        sale_order=[order(partner_id=3, date_order="2024-01-17")] * 4 + [order(date_order="2024-01-18")] * 4,
+        agent_recruitment=[
+            dict(partner_id=agent, date_recruited=f"2024-01-{day}", create_date=f"2024-01-{entered} 23:59")
+            for agent, day, entered in signed
+        ],
+    )
+    (first,) = values(new_agent_messages(spark, erp, "2024-01-18", "2024-01-19", tmp_path))
+    assert first[:5] == (1, "Zawi", None, "2024-01-18", 0) and "Zawi" in first[5]
+    all_nights = new_agent_messages(spark, erp, output=tmp_path)
+    assert values(all_nights, "agent_id", "send_date") == [(1, "2024-01-18"), (2, "2024-01-19")]
+
+
 def test_a_charge_without_an_order_line_goes_to_the_agent_of_its_invoice(spark, erp_with, tmp_path):
     billed = [(1, 1, 100), (1, None, 7), (2, 1, 10), (2, 2, 20), (2, None, 3), (3, None, 4)]
     erp = erp_with(

@@ -14,7 +14,13 @@ from stockroute.operators.nearest import nearest_within
 from stockroute.operators.packing import pack
 from stockroute.operators.tours import plan_tours
 from stockroute.operators.walks import nearest_neighbour_walks
-from stockroute.plans.logistics.fleet import estimated_depots, route_stop_sequence, vehicle_packing, vehicle_route_plan
+from stockroute.plans.logistics.fleet import (
+    estimated_depots,
+    route_stop_sequence,
+    vehicle_packing,
+    vehicle_route_plan,
+    vehicle_tours_with_redeliveries,
+)
 from stockroute.plans.logistics.load_sheets import daily_route_loads
 from tests.rows import line, order, partner, product
 from tests.support import duckdb_over, frame, sample_extract, values
@@ -181,8 +187,60 @@ def test_tours_are_feasible_and_close_to_the_shortest(spark, many_tasks):
     assert shortest <= sum(length for (day, _), length in lengths.items() if day < 12) <= 1.05 * shortest
 
 
+def nearest_first(depot, payload, orders: dict) -> int:
+    """The distance of always driving to the nearest order, and starting afresh whenever that one does not fit."""
+    left = {number: order for number, order in orders.items() if order[0] <= payload}
+    total, here, load = sum(2 * metres(depot, orders[number][1]) for number in orders.keys() - left.keys()), depot, 0
+    while left:
+        leg, number = min((metres(here, place), number) for number, (_, place) in left.items())
+        if load + left[number][0] > payload:
+            total, here, load = total + metres(here, depot), depot, 0
+        else:
+            weight, here = left.pop(number)
+            total, load = total + leg, load + weight
+    return total + metres(here, depot)
+
+
+def planned_over_nearest_first(spark, extract: str) -> float:
+    """Hold the route plan to its rules, and give its distance as a share of the simple way's."""
+    orders = duckdb_over(extract).sql("""
+        SELECT o.id, date_delivery::VARCHAR,
+               (SELECT coalesce(sum(product_uom_qty::DECIMAL(30, 3) * weight), 0)
+                FROM sale_order_line JOIN product_product g ON g.id = product_id
+                WHERE order_id = o.id AND product_uom_qty > 0 AND weight > 0),
+               d.id, d.payload_kg, [d.latitude, d.longitude], [place.latitude, place.longitude]
+        FROM sale_order o
+        LEFT JOIN (SELECT id, [p FOR p IN profiles IF p.route_id IS NOT NULL AND abs(p.latitude) <= 90
+                               AND abs(p.longitude) <= 180 AND (p.latitude <> 0 OR p.longitude <> 0)][1] AS place
+                   FROM res_partner) a ON a.id = partner_id
+        LEFT JOIN (FROM delivery_region QUALIFY id = min(id) OVER (PARTITION BY name)) d ON d.name = place.region_name
+        WHERE state IN ('sale', 'progress', 'done') AND date_delivery IS NOT NULL ORDER BY 1
+    """)
+    days, plan = defaultdict(lambda: defaultdict(dict)), values(vehicle_route_plan(spark, extract))
+    for row, (number, day, weight, depot_id, payload, depot, place) in zip(plan, orders.fetchall(), strict=True):
+        assert row[:4] == (number, day, float(weight), depot_id) and (depot_id or row[4:] == (None,) * 4)
+        if depot_id:
+            assert days[day, depot_id, tuple(depot), payload][row[4]].setdefault(row[5], (row, weight, place))[0] is row
+
+    simple = 0
+    for (_, _, depot, payload), vehicles in days.items():
+        assert sorted(vehicles) == list(range(1, len(vehicles) + 1))
+        for stops in vehicles.values():
+            rows, weights, places = zip(*[stops[stop_no] for stop_no in range(1, len(stops) + 1)])
+            assert len(rows) == 1 or sum(weights) <= payload
+            assert [row[6] for row in rows] == [metres(*leg) for leg in pairwise([depot, *places])]
+            assert [row[7] for row in rows] == [0] * (len(rows) - 1) + [metres(places[-1], depot)]
+        served = {row[0]: rest for stops in vehicles.values() for row, *rest in stops.values()}
+        simple += nearest_first(depot, payload, served)
+    return sum(row[6] + row[7] for row in plan if row[3]) / simple
+
+
+def test_the_route_plan_keeps_its_rules_and_is_no_longer_than_driving_to_the_nearest_order(spark, extract):
+    assert planned_over_nearest_first(spark, extract) <= 1
+
+
 def test_the_route_plan_accounts_for_every_trip_of_every_order(spark, extract):
-    plan = vehicle_route_plan(spark, extract, payload_kg=300).toPandas()
+    plan = vehicle_tours_with_redeliveries(spark, extract, payload_kg=300).toPandas()
     assert len(plan) == sum(values(daily_route_loads(spark, extract), "order_count"))
     assert not plan.duplicated(["load_date", "order_id"]).any()
     loads = plan.groupby(["load_date", "region_name", "vehicle_no"]).weight_kg.agg(["sum", "size"])
@@ -201,7 +259,7 @@ def test_tours_start_from_the_own_or_else_the_nearest_depot_and_unplaced_orders_
     )
     sites = [("Hill", 1.0, 36.0), ("Lake", 1.0, 36.25), ("Far", -40.0, -120.0)]
     depots = frame(spark, "region_name string, latitude double, longitude double", sites)
-    plan = {row.order_id: row for row in vehicle_route_plan(spark, erp, depots=depots).collect()}
+    plan = {row.order_id: row for row in vehicle_tours_with_redeliveries(spark, erp, depots=depots).collect()}
     assert plan[1].vehicle_no == plan[2].vehicle_no != plan[5].vehicle_no
     assert plan[1].tour_m == pytest.approx(2 * metres((1, 36), (1, 36.2)), abs=5)
     assert [plan[number].region_name for number in (1, 3, 4)] == ["Hill", "Lake", None]
@@ -275,5 +333,5 @@ def test_each_depot_has_the_place_and_payload_that_the_extract_gives_it(spark, e
         product_product=[product(weight=1)],
     )
     hill, lake = (2 * metres((1, 36.4), (1, east)) for east in (36, 37))
-    plan = values(vehicle_route_plan(spark, erp), "region_name", "vehicle_no", "tour_m")
+    plan = values(vehicle_tours_with_redeliveries(spark, erp), "region_name", "vehicle_no", "tour_m")
     assert plan == [("Hill", 1, hill), ("Hill", 2, hill), ("Lake", 1, lake), ("Lake", 1, lake)]
