@@ -19,8 +19,10 @@ from stockroute.operators.frames import stack
 from stockroute.plans.inventory import (
     availability,
     demand,
+    figures,
     ledger,
     picks,
+    recall,
     replenishment,
     safety_stock,
     stock_history,
@@ -43,8 +45,10 @@ from stockroute.plans.sales import (
 from stockroute.plans.upkeep import (
     backfill,
     business_days,
+    compaction,
     delivery_files,
     extract,
+    landing,
     order_copy,
     publication,
     quality,
@@ -81,6 +85,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         availability.available_vs_outbound_report,
         replenishment.replenishment_report,
         replenishment.pooled_replenishment_report,
+        figures.reports_from_figures,
         demand.pending_demand,
         order_lines.warehouse_order_lines,
         order_lines.farm_construction_order_lines,
@@ -101,6 +106,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         backlog.backlog_alert,
         messages.agent_balance_messages,
         messages.new_agent_messages,
+        messages.agent_onboarding_messages,
     ),
     "Upkeep": (
         backfill.backfill_snapshots,
@@ -109,6 +115,11 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         order_lines.reload_confirmed_order_lines,
         backfill.copy_snapshots_to_database,
         publication.atomic_snapshot_publish,
+        publication.overlapping_snapshot_loads,
+        compaction.compact_snapshots,
+        compaction.snapshot_compaction,
+        figures.update_stock_and_prices,
+        landing.publish_landed_tables,
         sync.sync_orders,
         extract.extract_erp,
         extract.prepare_extract,
@@ -126,6 +137,8 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         ledger.stockout_spells,
         ledger.stock_ageing,
         valuation.stock_valuation,
+        recall.receipt_recall_trace,
+        recall.recall_contacts,
         ledger.requisition_stock_check,
         demand.pending_order_allocation,
         replenishment.reorder_proposals,
@@ -156,6 +169,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         fleet.route_stop_sequence,
         fleet.vehicle_packing,
         fleet.vehicle_route_plan,
+        fleet.vehicle_tours_with_redeliveries,
     ),
     "Streams": (
         orders.stream_confirmed_order_lines,
