@@ -1,9 +1,10 @@
 """Mask personal data, and with it the terms from which a reader could tell what was masked.
 
 Every distinct detected value is a protected entity. Naming it gives away ``-log p(entity)`` of information, and a term
-gives away the pointwise mutual information of the two, both estimated from the documents of the whole corpus. Their
-ratio is the term's *disclosure*: 0 if it is independent of the entity, and 1 if it never comes without it. See Sánchez
-and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
+gives away the pointwise mutual information of the two, both estimated from the texts of the whole corpus. See Sánchez
+and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016). What is left between them,
+``-log p(entity | term)``, is the reader's remaining *doubt*. Thresholds are set on that, since it rests on the evidence
+for the pair alone, and does not shrink as unrelated documents are added.
 
 Only built-in functions are used, and the text of a document without personal data is never shuffled.
 """
@@ -19,32 +20,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroute.llm.detectors import PERSONAL_DATA, Detector
-from stockroute.llm.expressions import let, matches, text_or_empty
+from stockroute.llm.expressions import matches, text_or_empty
 from stockroute.llm.spans import find_spans, outermost, replace_spans
 from stockroute.llm.spreading import lookup, pin_with_serials
+from stockroute.operators.details import narrowed
+from stockroute.operators.frames import spread, stack
 from stockroute.storage import pin
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
-CAPITALISED = r"^\p{Lu}"
+TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
+TERM = f"[{TERM_CHARACTERS}]+"
+CAPITALISED = rf"\p{{Lu}}(?<![{TERM_CHARACTERS}].)[{TERM_CHARACTERS}]*"
+
+# The start of a text, line or sentence, and its first term. The full stop of a title ends no sentence.
+TITLE = r"(?:Mr|Mrs|Ms|Mx|Dr|Prof)\."
+OPENING = rf"(?:\A|[.!?:…\n\r](?<!{TITLE}))[^{TERM_CHARACTERS}]*+[{TERM_CHARACTERS}]*+"
+
 GENERALISED, REMOVED = "generalised", "removed"
 
 
 @dataclass(frozen=True)
 class Policy:
-    """What is protected, from which disclosure a term is generalised, and from which it is removed.
+    """What is protected, and up to how many bits of doubt a term is generalised, or even removed.
 
     Any term is judged if it comes with the entity in ``min_support`` different texts. On less evidence, every rare
-    word of a document would seem to give its entities away. So there the disclosure is smoothed, and it generalises
-    names: terms that those texts always capitalise. A generalised term becomes what ``taxonomy`` has as ``broader``
-    for that ``term``, or else a placeholder for a number, a name or a word.
+    word of a document would seem to give its entities away. So there a term counts as if half a text more had it
+    without the entity, and only names are generalised: terms that at least half of their documents in the corpus
+    capitalise inside a sentence. A term must also tell ``min_gain`` bits, or else all common words would seem to give
+    away an entity that most texts have.
+
+    A generalised term becomes what ``taxonomy`` has as ``broader`` for that ``term``, or else a placeholder for a
+    number, a name or a word.
     """
 
     detectors: Sequence[Detector] = PERSONAL_DATA
-    generalise_from: float = 0.9
-    remove_from: float = 0.99
+    generalise_up_to: float = 0.75
+    remove_up_to: float = 0.05
+    min_gain: float = 2.0
     min_support: int = 3
     taxonomy: DataFrame | None = None
 
+    def verdict(self, shared_texts: Column, entity_share: Column) -> Column:
+        """Whether a term that has ``term_texts`` and ``is_name`` is removed, or only generalised. Null if it stays."""
+        supported = shared_texts >= self.min_support
+        certainty = shared_texts / (F.col("term_texts") + F.when(supported, 0.0).otherwise(0.5))
+        telling = (certainty >= 2**-self.generalise_up_to) & (certainty >= entity_share * 2**self.min_gain)
+        return F.when(telling & (supported | F.col("is_name")), supported & (certainty >= 2**-self.remove_up_to))
+
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
     """Add the ``spans`` (``kind``, ``start``, ``end``) to hide, and the text without them as ``sanitised``.
@@ -53,7 +74,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
     ``generalised`` and ``removed`` follow, for terms that disclose an entity of the same document.
 
     A text without personal data, null and empty ones included, has no spans and stays as it is. Every row is returned
-    once. Repeated rows count towards the probabilities, but as one text towards the support.
+    once, and copies of a text with personal data count as one text. A text of any length is searched whole, and the
+    work on one with many entities is spread over the tasks. A term exactly at a threshold is hidden.
     """
     row = F.col("row").withField("spans", F.col("spans")).withField("sanitised", F.col("sanitised"))
     return _sanitised_rows(docs, policy, text).select(row.alias("row")).select("row.*")
@@ -98,23 +120,12 @@ def _term_key(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
 
-def _distinct_terms() -> Column:
-    return F.explode(F.array_distinct(F.transform(matches(F.col("text"), TERM), _term_key))).alias("term")
-
-
-def _names() -> Column:
-    """The terms that a text always capitalises outside its ``detected`` spans."""
-    blanks = F.transform(outermost(F.col("detected")), lambda span: span.withField("replacement", F.lit(" ")))
-
-    def capitalised(terms: Column) -> Column:
-        others = F.filter(terms, lambda term: ~term.rlike(CAPITALISED))
-        return F.array_except(F.transform(terms, _term_key), F.transform(others, _term_key))
-
-    return let(F.array_distinct(matches(replace_spans(F.col("text"), blanks), TERM)), capitalised)
+def _distinct_keys(terms: Column) -> Column:
+    return F.array_distinct(F.transform(F.array_distinct(terms), _term_key))
 
 
 def _texts_with_entities(exposed: DataFrame) -> DataFrame:
-    """Each distinct ``text`` with its number of ``copies``, its ``names`` and its ``entities``.
+    """Each distinct ``text`` with its number of ``copies`` and its ``entities``, of which the rarest is first.
 
     Entities that come in exactly the same texts have the same statistics, so they are treated as one. A mirrored list
     of a thousand addresses then costs as much as one address.
@@ -123,51 +134,80 @@ def _texts_with_entities(exposed: DataFrame) -> DataFrame:
     distinct = exposed.groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first("text").alias("text"), F.first("detected").alias("detected")
     )
-    mentions = distinct.select("text_key", "copies", F.explode(F.array_distinct(values)).alias("value"))
+    mentions = distinct.select("text_key", F.explode(F.array_distinct(values)).alias("value"))
     counted = mentions.groupBy("value").agg(
-        F.bit_xor(F.xxhash64("text_key")).alias("entity"), F.sum("copies").alias("entity_docs")
+        F.bit_xor(F.xxhash64("text_key")).alias("entity"), F.count("*").alias("entity_texts")
     )
     entities = (
         lookup(mentions, counted, "value", "text_key")
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct("entity", "entity_docs")).alias("entities"))
+        .agg(F.sort_array(F.collect_set(F.struct("entity_texts", "entity"))).alias("entities"))
     )
-    return pin(distinct.withColumn("names", _names()).drop("detected").join(entities, "text_key"))
+    return pin(distinct.drop("detected").join(entities, "text_key"))
 
 
-def _disclosing_terms(texts: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``term`` of a text that passes the lower threshold for an entity there, and whether it is ``removed``."""
-
-    def flagged(terms: Column, is_name: bool) -> Column:
-        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(is_name).alias("is_name")))
-
-    others = F.array_except(F.transform(matches(F.col("text"), TERM), _term_key), "names")
-    terms = F.concat(flagged(F.col("names"), True), flagged(others, False))
-    pairs = texts.select("text_key", "copies", "entities", F.inline(terms))
-    pairs = pairs.select("text_key", "copies", "term", "is_name", F.inline("entities"))
-    together = (
-        pairs.groupBy("entity", "entity_docs", "term")
-        .agg(
-            F.sum("copies").alias("shared_docs"),
-            (F.count("*") >= policy.min_support).alias("supported"),
-            F.bool_and("is_name").alias("is_name"),
-        )
-        .where(F.col("supported") | F.col("is_name"))
+def _suspects(uses: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
+    """The terms that would disclose an entity if all the texts with personal data that use them had the same one.
+
+    No other term can disclose any, so only these few are ever paired with entities.
+    """
+    text, one = F.col("text"), F.lit(1).cast("long")
+    inside_sentences = matches(F.regexp_replace(text, OPENING, " "), CAPITALISED)
+    kinds = F.posexplode(F.array(_distinct_keys(matches(text, TERM)), _distinct_keys(inside_sentences)))
+    listed = corpus.select(kinds.alias("named", "terms"))
+    everywhere = listed.selectExpr("explode(terms) AS term", "1 - named AS docs", "named")
+    counted = (
+        stack([everywhere, uses.select("term", one.alias("exposed"), "copies")])
+        .groupBy("term")
+        .agg(*[F.sum(name).alias(name) for name in ("docs", "named", "exposed", "copies")])
+        .selectExpr("term", "exposed", "docs - copies + exposed AS term_texts", "2 * named >= docs AS is_name")
     )
-    term_docs = corpus.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("term_docs"))
-
-    # With little support, a term is scored as if one more document had it without the entity.
-    smoothed_docs = F.col("term_docs") + F.when(F.col("supported"), 0).otherwise(1)
-    information = F.log(corpus.count() / F.col("entity_docs"))
-    mutual_information = information + F.log(F.col("shared_docs") / smoothed_docs)
-    disclosing = pin(
-        together.join(term_docs, "term")
-        .select("entity", "term", "supported", F.try_divide(mutual_information, information).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.generalise_from)
+    return pin(counted.where(policy.verdict(F.col("exposed"), F.lit(0)).isNotNull()).drop("exposed"))
+
+
+def _disclosing_terms(texts: DataFrame, corpus: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` of a text that discloses an entity there, and whether it is ``removed``."""
+    (surplus,) = texts.agg(F.sum(F.col("copies") - 1)).first()
+    text_count = max(corpus.count() - (surplus or 0), 1)
+    uses = texts.select(
+        "text_key",
+        "copies",
+        F.size("entities").alias("breadth"),
+        F.col("entities")[0]["entity_texts"].alias("rarest"),
+        _distinct_keys(matches(F.col("text"), TERM)).alias("term"),
+    ).withColumn("term", F.explode("term"))
+    suspects = _suspects(uses, corpus, policy)
+    uses = pin(narrowed(uses, suspects, "term").join(suspects, "term"))
+
+    # Every term shares at least its own text with every entity of that text, which takes no pairing to see.
+    alone = uses.select("text_key", "term", policy.verdict(F.lit(1), F.col("rarest") / text_count).alias("removed"))
+    mentions = texts.select("text_key", F.inline("entities")).where(F.col("entity_texts") > 1)
+    verdict = policy.verdict(F.col("shared_texts"), F.col("entity_texts") / text_count).alias("removed")
+    disclosing = pin(_shared_texts(uses, mentions).select("term", "entity", verdict).dropna())
+    together = uses.join(disclosing, "term").join(mentions, ["text_key", "entity"], "left_semi")
+    found = alone.dropna().union(together.select(*alone.columns))
+    return pin(found.groupBy("text_key", "term").agg(F.bool_or("removed").alias("removed")))
+
+
+def _shared_texts(uses: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Count the texts that a term and an entity share, for at least all pairs that share more than one.
+
+    Such a pair also meets outside the term's broadest text, the one with the most entities. So that text is only looked
+    up for the pairs that were found elsewhere, and a directory of thousands of addresses is never paired out.
+    """
+    by_term = uses.groupBy("term", "term_texts", "is_name")
+    broadest = pin(by_term.agg(F.max(F.struct("breadth", "text_key"))["text_key"].alias("text_key")))
+    elsewhere = spread(uses.join(broadest, ["term", "text_key"], "left_anti"), "term", "text_key")
+    listed = mentions.groupBy("text_key").agg(F.collect_list(F.struct("entity", "entity_texts")).alias("entities"))
+    return (
+        lookup(elsewhere.select("text_key", "term"), listed, "text_key", "term")
+        .select("term", F.inline("entities"))
+        .groupBy("term", "entity", "entity_texts")
+        .count()
+        .join(broadest, "term")
+        .join(mentions.select("text_key", "entity", F.lit(1).alias("there")), ["text_key", "entity"], "left")
+        .withColumn("shared_texts", F.col("count") + F.coalesce("there", F.lit(0)))
     )
-    in_texts = pairs.join(disclosing, ["entity", "term"])
-    removed = F.col("supported") & (F.col("disclosure") >= policy.remove_from)
-    return pin(in_texts.groupBy("text_key", "term").agg(F.bool_or(removed).alias("removed")))
 
 
 def _term_spans(texts: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
@@ -179,7 +219,7 @@ def _term_spans(texts: DataFrame, disclosing: DataFrame, policy: Policy) -> Data
         .withColumn("term", _term_key(value))
         .join(disclosing, ["text_key", "term"])
     )
-    broader = F.when(value.rlike(r"\p{N}"), "[NUMBER]").when(value.rlike(CAPITALISED), "[NAME]").otherwise("[WORD]")
+    broader = F.when(value.rlike(r"\p{N}"), "[NUMBER]").when(value.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
     if policy.taxonomy is not None:
         known = policy.taxonomy.groupBy(_term_key(F.col("term")).alias("term")).agg(F.min("broader").alias("broader"))
         occurrences, broader = lookup(occurrences, known, "term", "text_key"), F.coalesce("broader", broader)

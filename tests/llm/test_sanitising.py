@@ -1,10 +1,15 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
+from functools import cache
 
+import pytest
+
+from stockroute.llm import sanitising
 from stockroute.llm.queries import personal_data_spans
 from stockroute.llm.sanitising import Policy, sanitise
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, records, write_corpus
@@ -52,8 +57,8 @@ def test_detected_spans_match_the_plain_patterns(spark, tmp_path):
 
 
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_broadcasts):
-    # The address is in 3 of 100 documents. Zed never comes without it: a disclosure of 1. Quillby and oboist do so once
-    # in 4: 1 - ln(4/3) / ln(100/3) = 0.92. Chess does so 3 times in 6: 0.80.
+    # The address is in 3 of 100 documents. Zed never comes without it, which leaves no doubt. Quillby and oboist do so
+    # once in 4, which leaves log2(4/3) = 0.42 bits. Chess does so 3 times in 6: 1 bit.
     cases = {
         "Zed, oboist in Quillby, plays chess: z@x.example": ", musician in [NAME], plays chess: [EMAIL]",
         "Écrivez à Z@x.example (zed) oboist Quillby chess": "Écrivez à [EMAIL] () musician [NAME] chess",
@@ -63,7 +68,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_br
         "Chess!": "Chess!",
         "call +1 192.168.100.200 now": "call [PHONE] now",
     }
-    copies = ["Yorick is y@x.example"] * 5
+    copies = ["Poor Yorick is y@x.example"] * 5
     texts = [*cases, *copies, *[prose(seed, 5) for seed in range(100 - len(cases) - len(copies) - len(ODD_ROWS))]]
     docs = documents(spark, [*ODD_ROWS, *enumerate(texts)], clashing=True)
     taxonomy = spark.createDataFrame([("Oboist", "musician")], "term string, broader string")
@@ -72,7 +77,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_br
 
     rows = records(result)
     assert Counter(row["text"] for row in rows) == Counter([*texts, *[row[1] for row in ODD_ROWS]])
-    expected = {**cases, copies[0]: "[NAME] is [EMAIL]"}
+    expected = {**cases, copies[0]: "Poor [NAME] is [EMAIL]"}
     assert [row["sanitised"] for row in rows] == [expected.get(row["text"], row["text"]) for row in rows]
     assert all(bool(row["spans"]) == (row["text"] != row["sanitised"]) for row in rows)
     (spans,) = [row["spans"] for row in rows if row["text"] == texts[0]]
@@ -81,17 +86,75 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_br
     ]
 
 
-def test_a_name_beside_a_rare_entity_is_generalised_and_rare_words_stay(spark):
-    # Ophelia is in 1 of 2,000 documents, with the address: 1 - ln(2/1) / ln(2000) = 0.91 when smoothed.
+@pytest.mark.parametrize("size", [1_000, 100_000])
+def test_a_name_beside_a_rare_entity_is_generalised_and_rare_words_stay(spark, size):
+    # Ophelia is in one text, with the address. Smoothed, that leaves log2(1.5/1) = 0.58 bits in a corpus of any size.
     cases = {
         "Write to Ophelia, the zitherist: ophelia@x.example": "Write to [NAME], the zitherist: [EMAIL]",
+        "Ask Dr. Voltimand at v@x.example. Unfortunately we": "Ask [NAME]. [NAME] at [EMAIL]. Unfortunately we",
         "Quinces from Osric at 192.0.2.7, such quinces": "Quinces from [NAME] at [IP], such quinces",
         "ask Osric at 192.0.2.7": "ask [NAME] at [IP]",
         "Write to Horatio": "Write to Horatio",
+        "our Rosemary is r@x.example": "our Rosemary is [EMAIL]",
+        "some rosemary": "some rosemary",
     }
-    texts = [*cases, *[prose(seed, 5) for seed in range(2000 - len(cases))]]
-    rows = records(sanitise(documents(spark, enumerate(texts))))
-    assert {row["text"]: row["sanitised"] for row in rows} == {text: cases.get(text, text) for text in texts}
+    filler = spark.range(size - len(cases)).selectExpr("concat('we have word', id) AS text")
+    sanitised = sanitise(documents(spark, enumerate(cases)).select("text").union(filler))
+    changed = records(sanitised.where("text != sanitised").select("text", "sanitised"))
+    assert dict(map(dict.values, changed)) == {text: hidden for text, hidden in cases.items() if text != hidden}
+
+
+def added_spans_by_hand(texts, policy=Policy()):
+    """Score every pair of a term and an entity. The texts are ASCII, and their entities are e-mail addresses."""
+    address = PLAIN_PATTERNS["email"][0]
+    entities = {text: {match[0].lower() for match in re.finditer(address, text)} for text in texts}
+    terms = {text: set(re.findall(r"[a-z0-9]+", text.lower())) for text in texts}
+    inside = {text: set(map(str.lower, re.findall(r"(?<=\w)[ ,@]+([A-Z]\w*)", text))) for text in texts}
+    counted = [*[text for text in texts if not entities[text]], *{text for text in texts if entities[text]}]
+
+    @cache
+    def verdict(term, entity):
+        having = [text for text in counted if term in terms[text]]
+        shared = sum(entity in entities[text] for text in having)
+        supported = shared >= policy.min_support
+        is_name = 2 * sum(term in inside[text] for text in texts) >= sum(term in terms[text] for text in texts)
+        doubt = math.log2((len(having) + (0 if supported else 0.5)) / shared)
+        information = math.log2(len(counted) / sum(entity in entities[text] for text in counted))
+        if doubt > policy.generalise_up_to or information - doubt < policy.min_gain or not (supported or is_name):
+            return ""
+        return "removed" if supported and doubt <= policy.remove_up_to else "generalised"
+
+    def spans(text):
+        blanked = re.sub(address, lambda match: " " * len(match[0]), text)
+        for match in re.finditer(r"\w+", blanked):
+            if kind := max((verdict(match[0].lower(), entity) for entity in entities[text]), default=""):
+                yield kind, *match.span()
+
+    return {text: sorted(spans(text)) for text in texts}
+
+
+def test_added_spans_equal_those_from_scoring_every_pair(spark, no_broadcasts):
+    draw, texts = random.Random(7), []
+    for number in range(400):
+        people = draw.sample(range(150), draw.choice([0, 1, 1, 1, 2, 2 if number % 9 else 25]))
+        words = [f"{form}{person}" for person in people for form in ("Name", "name", "job") if draw.random() < 0.5]
+        words += [f"p{person}@x.example" for person in people if draw.random() < 0.85]
+        words += ["footer@x.example", "Footer"] * (number % 3 == 0) + draw.choices(["the", "of.", "And", "it,"], k=4)
+        texts += [" ".join(draw.sample(words, len(words)))] * draw.choice([1, 1, 1, 4])
+    rows, expected = records(sanitise(documents(spark, enumerate(texts)))), added_spans_by_hand(texts)
+    assert min(Counter(span[0] for spans in expected.values() for span in spans).values()) > 30
+    for row in rows:
+        assert [tuple(span.values()) for span in row["spans"] if span["kind"] != "email"] == expected[row["text"]]
+
+
+def test_a_directory_of_thousands_of_addresses_is_not_paired_out(spark, monkeypatch):
+    entries = [f"ask Name{number} at p{number}@x.example" for number in range(4000)]
+    shared_texts, pairs = sanitising._shared_texts, []
+    monkeypatch.setattr(sanitising, "_shared_texts", lambda *given: pairs.append(shared_texts(*given)) or pairs[0])
+    rows = records(sanitise(documents(spark, enumerate([*entries, ", ".join(entries)]))).select("sanitised"))
+    hidden = "ask [NUMBER] at [EMAIL]"
+    assert Counter(row["sanitised"] for row in rows) == {hidden: 4000, ", ".join([hidden] * 4000): 1}
+    assert pairs[0].count() <= 6 * 4000
 
 
 def test_an_empty_table_has_no_rows(spark, empty_corpus):
