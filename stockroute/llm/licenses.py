@@ -22,8 +22,9 @@ from stockroute.llm.license_texts import KNOWN_LICENSES, template_table
 from stockroute.llm.spreading import sparse_lookup
 from stockroute.storage import pin
 
-# ASCII letters and digits, and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything outside ASCII. Java looks single characters up in a table, which is over ten
+# times faster than trying the same ones as ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 GRAM_WORDS = 3
 
 # Templates are broadcast if they have been counted to have no more words than this in all.
