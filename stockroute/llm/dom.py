@@ -1,4 +1,7 @@
-"""Reduce a web page to the tree of its block elements that show text."""
+"""Reduce a web page to the tree of its block elements that show text.
+
+Pages nest to any depth, so nothing here or in the modules that work on these trees uses recursion.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,13 @@ import json
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from stockroute.llm.furniture import DECLARED, FURNITURE_TAGS, UNMARKED, mark_of
+
 TEXT = "#text"
 
 # HTML's elements by how they are rendered and closed.
@@ -33,40 +39,44 @@ CLOSED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
-# Tags, and words in a class, id or role, with which pages mark what surrounds their article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
-)
-
-# A block with this many blocks around it, and this many levels within it, is flattened. Its content keeps its mark.
-MAX_DEPTH = 100
-INNER_DEPTH = 10
-
 
 @dataclass(eq=False)
 class Node:
     """A block element with either ``children`` or a ``text``, of which ``link_chars`` characters are in links.
 
-    ``name`` is its first class, or else its id, without digits. ``marked`` says that its markup calls it furniture.
+    ``name`` is its first class, or else its id, without digits. ``mark`` is how firmly its markup calls it furniture.
     """
 
     tag: str
     children: list[Node]
     name: str = ""
-    marked: bool = False
+    mark: int = UNMARKED
     text: str = ""
     link_chars: int = 0
 
+    @classmethod
+    def from_rows(cls, rows: Sequence[Sequence]) -> Node:
+        """The tree whose nodes, in page order, have these fields, with a count in the place of the children."""
+        built: list[Node] = []
+        for tag, child_count, *rest in reversed(rows):
+            built.append(cls(tag, [built.pop() for _ in range(child_count)], *rest))
+        return built[0]
+
+    @property
+    def prose(self) -> int:
+        return len(self.text) - self.link_chars
+
     def leaves(self) -> list[Node]:
         """The nodes with text, in page order."""
-        return [self] if self.text else [leaf for child in self.children for leaf in child.leaves()]
+        return [node for node in self.nodes() if node.text]
 
     def nodes(self) -> list[Node]:
         """This node and all below it, in page order."""
-        return [self, *[node for child in self.children for node in child.nodes()]]
+        found, pending = [], [self]
+        while pending:
+            found.append(node := pending.pop())
+            pending += node.children[::-1]
+        return found
 
 
 class Page(NamedTuple):
@@ -81,34 +91,20 @@ class Page(NamedTuple):
         return builder.page()
 
     def to_bytes(self) -> bytes:
-        def fields(node: Node) -> tuple:
-            return node.tag, node.children, node.name, node.marked, node.text, node.link_chars
-
-        return zlib.compress(json.dumps(self, default=fields, ensure_ascii=False).encode(), level=1)
+        rows = [(at.tag, len(at.children), at.name, at.mark, at.text, at.link_chars) for at in self.root.nodes()]
+        return zlib.compress(json.dumps([self.title, rows], ensure_ascii=False, separators=(",", ":")).encode())
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Page:
-        def node(tag: str, children: list, *rest) -> Node:
-            return Node(tag, [node(*child) for child in children], *rest)
-
-        title, root = json.loads(zlib.decompress(packed))
-        return cls(title, node(*root))
+        title, rows = json.loads(zlib.decompress(packed))
+        return cls(title, Node.from_rows(rows))
 
 
-@dataclass
-class _OpenBlock:
-    """A block at ``level`` of nesting and at ``place`` among the open elements. Its content is ``content[start:]``.
-
-    ``landmarks`` is the number of headlines and main elements before it, and ``height`` that of the levels within it.
-    """
+class _OpenBlock(NamedTuple):
+    """A block, and its ``place`` among the open elements."""
 
     node: Node
-    content: list[Node]
-    start: int = 0
-    level: int = 0
-    place: int = 0
-    landmarks: int = 0
-    height: int = 0
+    place: int
 
 
 class _Open(NamedTuple):
@@ -123,11 +119,8 @@ class _Open(NamedTuple):
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        root = Node("body", [])
-        self._open = [_Open("", _OpenBlock(root, root.children), hidden=False, in_link=False)]
+        self._open = [_Open("", _OpenBlock(Node("body", []), 0), hidden=False, in_link=False)]
         self._places: dict[str, list[int]] = defaultdict(list)
-        self._flat_furniture: list[slice] = []
-        self._landmarks = 0
         self._title = ""
         self._parts: list[str] = []
         self._link_chars = 0
@@ -149,11 +142,8 @@ class _TreeBuilder(HTMLParser):
         block = outer.block
         if tag in BLOCKS:
             self._end_text()
-            node = _element(tag, attributes)
-            content = node.children if block.level < MAX_DEPTH else block.content
-            block = _OpenBlock(node, content, len(content), block.level + 1, len(self._open), self._landmarks)
+            block = _OpenBlock(_element(tag, attributes), len(self._open))
         hidden = outer.hidden or tag in UNSEEN or _is_hidden(attributes)
-        self._landmarks += tag in ("h1", "main") and not hidden
         self._places[tag].append(len(self._open))
         self._open.append(_Open(tag, block, hidden, outer.in_link or (tag == "a" and "href" in attributes)))
 
@@ -181,39 +171,23 @@ class _TreeBuilder(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             leaf = Node(TEXT, [], text=text, link_chars=min(self._link_chars, len(text)))
-            self._open[-1].block.content.append(leaf)
+            self._open[-1].block.node.children.append(leaf)
         self._parts, self._link_chars = [], 0
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             if self._open[-1].tag in BLOCKS:
                 self._end_text()
-                self._close_block(self._open[-1].block, self._open[-2].block)
+                _close_block(self._open[-1].block.node, self._open[-2].block.node)
             self._places[self._open.pop().tag].pop()
 
-    def _close_block(self, block: _OpenBlock, outer: _OpenBlock) -> None:
-        node, outer.height = block.node, max(outer.height, block.height + 1)
-        if block.level > MAX_DEPTH:
-            if block.height >= INNER_DEPTH:
-                self._flatten(block)
-                return
-            node.children = block.content[block.start :]
-            del block.content[block.start :]
-        while block.level == MAX_DEPTH and self._flat_furniture:
-            for child in node.children[self._flat_furniture.pop()]:
-                child.marked = True
-        if len(node.children) == 1 and node.children[0].tag == TEXT and not node.children[0].marked:
-            only = node.children.pop()
-            node.text, node.link_chars = only.text, only.link_chars
-        if node.text or node.children:
-            outer.content.append(node)
-
-    def _flatten(self, block: _OpenBlock) -> None:
-        """Note the content that takes over a block's mark, unless the block has a landmark and may wrap the article."""
-        if block.node.marked and block.landmarks == self._landmarks:
-            while self._flat_furniture and self._flat_furniture[-1].start >= block.start:
-                self._flat_furniture.pop()
-            self._flat_furniture.append(slice(block.start, len(block.content)))
+
+def _close_block(node: Node, parent: Node) -> None:
+    if len(node.children) == 1 and node.children[0].tag == TEXT:
+        only = node.children.pop()
+        node.text, node.link_chars = only.text, only.link_chars
+    if node.text or node.children:
+        parent.children.append(node)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -222,8 +196,6 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _element(tag: str, attributes: dict[str, str]) -> Node:
     if not attributes:
-        return Node(tag, [], marked=tag in FURNITURE_TAGS)
+        return Node(tag, [], mark=DECLARED if tag in FURNITURE_TAGS else UNMARKED)
     names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role"))
-    words = map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))
-    name = re.sub(r"\d+", "", next(iter(names.split()), ""))
-    return Node(tag, [], name, marked=tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words))
+    return Node(tag, [], re.sub(r"\d+", "", next(iter(names.split()), "")), mark_of(tag, attributes))

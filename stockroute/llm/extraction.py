@@ -2,7 +2,8 @@
 
 The pages of a host are aligned into one wrapper. Slots whose text is constant are the site's template, and slots whose
 text varies are content. Adverts, comments and link lists vary too, so the article is the part of the content that has
-the most prose across the pages, without what the markup itself calls furniture.
+the most prose across the pages. What the markup declares to be furniture is left out from the start, but a mere word in
+an element's names counts only once the alignment has shown that the article's prose is not there.
 
 Every count is over all pages of a host. Pages with the same outline, which is their tree without its text, are aligned
 once and share their rules, so only hashes and outlines are brought together.
@@ -10,51 +11,23 @@ once and share their rules, so only hashes and outlines are brought together.
 
 from __future__ import annotations
 
-import json
-import zlib
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stockroute.llm.dom import HEADINGS, Node, Page
+from stockroute.llm.dom import Page
 from stockroute.llm.expressions import text_or_empty
+from stockroute.llm.page_summaries import Rules, anchored_tree, article_text, prose_by_slot, summarise, unpack
 from stockroute.llm.sites import host_constants, host_slots, new_texts
 from stockroute.llm.spreading import lookup, pin_with_serials
-from stockroute.llm.templates import (
-    MENU_LINK_SHARE,
-    Block,
-    Mark,
-    blocks_of,
-    constants_of,
-    digest,
-    is_near_copy,
-    largest_prose,
-    layout_of,
-    marks_of,
-)
-from stockroute.llm.wrappers import LAYOUT_TAGS, merge_trees, outline_of, shapes_under
+from stockroute.llm.templates import MENU_LINK_SHARE, Mark, is_near_copy, marks_of
 from stockroute.storage import pin
 
 PAGES_PER_COHORT = 128
 
-
-class _Summary(NamedTuple):
-    """What is stored of a page. ``links`` has the spot, characters and link characters of what may be a menu."""
-
-    page: int
-    layout: int
-    structure: str
-    tree: bytes
-    blocks: bytes
-    marks: list[Mark]
-    links: list[tuple[int, int, int]]
-
-
 _SUMMARY = pa.struct(
     {
         "page": pa.int64(),
@@ -69,21 +42,6 @@ _SUMMARY = pa.struct(
 _PROSE = pa.list_(pa.struct({"slot": pa.int32(), "prose": pa.int64()}))
 
 
-class _Rules(NamedTuple):
-    """The slot of each spot of an outline, with its host's constant hashes, slots of links, and prose by slot."""
-
-    slots: list[int]
-    constants: set[int]
-    menus: set[int]
-    prose: Counter
-
-    @classmethod
-    def from_json(cls, packed: str) -> _Rules:
-        fields = defaultdict(list, json.loads(packed))
-        prose = Counter(dict(fields["prose"]))
-        return cls(fields["slots"], set(fields["constants"]), set(fields["menus"]), prose)
-
-
 def extract_articles(
     pages: DataFrame,
     *,
@@ -97,27 +55,31 @@ def extract_articles(
     The text is empty if the page is null, empty or all furniture. Pages whose address is null or names no host count
     as one host. A host's only page has no template, and is judged by its markup and prose alone. Every row is returned
     once, and copies of a page count as one page, so that they do not make its article look constant.
+    A page of any length and depth is worked on whole. Of slots with equally much prose on the site, that with more on
+    the page wins, and then the first.
+
     About ``pages_per_cohort`` pages of different outlines are aligned at a time, and the results are merged.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), text_or_empty(html).alias("html"))
-    summary = _by_row(lambda source: _summarise(Page.parse(source)), _SUMMARY, "html")
+    summary = _by_row(lambda source: summarise(Page.parse(source)), _SUMMARY, "html")
     parsed = pin_with_serials(
         rows.select("key", "url", summary.alias("summary"))
         .select("key", "url", host_of(F.col("url")).alias("host"), "summary.*")
         .withColumns({"layout": F.xxhash64("host", "layout"), "outline": F.xxhash64("host", "structure")})
     )
     ruled = lookup(parsed, _outline_rules(parsed, pages_per_cohort), "outline", "serial")
-    text = _by_row(
-        lambda tree, blocks, rules: _text(tree, blocks, _Rules.from_json(rules)), pa.string(), "tree", "blocks", "rules"
-    )
-    return ruled.select("key", "url", text).toDF(key, url, "text")
+
+    def text(tree: bytes, blocks: bytes, rules: str) -> str:
+        return article_text(tree, blocks, Rules.from_json(rules))
+
+    return ruled.select("key", "url", _by_row(text, pa.string(), "tree", "blocks", "rules")).toDF(key, url, "text")
 
 
 def _outline_rules(parsed: DataFrame, pages_per_cohort: int) -> DataFrame:
     """The ``rules`` of each ``outline``, as JSON."""
 
     def witnessed(packed: bytes, new: list[int]) -> list[Mark] | None:
-        blocks, spots = _unpack(packed)
+        blocks, spots = unpack(packed)
         return None if is_near_copy(blocks, set(new)) else marks_of(blocks, spots)
 
     # The marks follow from the blocks, so they are worked out again rather than shuffled.
@@ -148,7 +110,7 @@ def _outline_rules(parsed: DataFrame, pages_per_cohort: int) -> DataFrame:
     templates = pin(with_facts(outlines, menus, F.col("slot"), "menus"))
 
     def new_prose(blocks: bytes, new: list[int], rules: str) -> list[tuple[int, int]]:
-        return list(_new_prose(blocks, set(new), _Rules.from_json(rules)).items())
+        return list(prose_by_slot(blocks, set(new), Rules.from_json(rules)).items())
 
     prose = (
         lookup(witnesses, as_rules(templates), "outline", "page")
@@ -169,7 +131,7 @@ def _aligned_outlines(parsed: DataFrame, constants: DataFrame, pages_per_cohort:
         .agg(F.collect_list(F.array("spot", "hash")).alias("anchors"), F.collect_set("hash").alias("constants"))
     )
     structures = parsed.select("host", "outline", "structure").distinct().join(anchors, "outline", "left")
-    tree = _by_row(_anchored_tree, pa.binary(), "structure", F.coalesce("anchors", F.array()))
+    tree = _by_row(anchored_tree, pa.binary(), "structure", F.coalesce("anchors", F.array()))
     trees = pin(structures.select("host", "outline", "constants", tree.alias("tree")))
     return pin(trees.drop("tree").join(host_slots(trees.drop("constants"), pages_per_cohort), "outline"))
 
@@ -186,148 +148,3 @@ def host_of(url: Column) -> Column:
     """The lower-cased host of an address, or the empty text."""
     host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     return F.coalesce(F.lower(host), F.lit(""))
-
-
-def articles(pages: Sequence[Page]) -> list[str]:
-    """The article of each of one site's ``pages``, by the same rules but in memory. Their trees are pruned in place."""
-    summaries = [_summarise(page) for page in pages]
-    distinct = dict(sorted({summary.page: summary for summary in summaries}.items()))
-    seen, new_on = set(), {}
-    for page, summary in distinct.items():
-        new = {mark.hash for mark in summary.marks if not mark.is_run} - seen
-        seen |= new
-        if not is_near_copy(_unpack(summary.blocks)[0], new):
-            new_on[page] = new
-    constants = constants_of([(distinct[page].layout, distinct[page].marks) for page in new_on])
-
-    anchors = defaultdict(set)
-    for summary in distinct.values():
-        anchors[summary.structure].update((mark.spot, mark.hash) for mark in summary.marks if mark.hash in constants)
-    trees = dict(sorted((_anchored_tree(structure, anchors[structure]), structure) for structure in anchors))
-    slots = dict(zip(trees.values(), merge_trees([Page.from_bytes(tree).root for tree in trees])[1]))
-
-    all_chars, in_links = Counter(), Counter()
-    for summary in distinct.values():
-        for spot, chars, link_chars in summary.links:
-            all_chars[slots[summary.structure][spot]] += chars
-            in_links[slots[summary.structure][spot]] += link_chars
-    menus, prose = {slot for slot, chars in all_chars.items() if in_links[slot] > MENU_LINK_SHARE * chars}, Counter()
-    rules = {structure: _Rules(slots[structure], constants, menus, prose) for structure in slots}
-    for page, new in new_on.items():
-        prose.update(_new_prose(distinct[page].blocks, new, rules[distinct[page].structure]))
-    return [_text(summary.tree, summary.blocks, rules[summary.structure]) for summary in summaries]
-
-
-def _summarise(page: Page) -> _Summary:
-    root, tree = page.root, page.to_bytes()
-    place_of = {node: place for place, node in enumerate(root.nodes())}
-    outline, spots = outline_of(root)
-    _drop_furniture(root, _prose(root.leaves()))
-    blocks = blocks_of(root, place_of)
-    packed = zlib.compress(json.dumps([blocks, spots], separators=(",", ":")).encode())
-    links = [(spots[block.place], block.chars, block.link_chars) for block in blocks if block.may_be_menu]
-    return _Summary(digest(tree), layout_of(root), json.dumps(outline), tree, packed, marks_of(blocks, spots), links)
-
-
-def _unpack(packed: bytes) -> tuple[list[Block], list[int]]:
-    """A page's blocks outside its furniture, and the spot of each of its nodes."""
-    blocks, spots = json.loads(zlib.decompress(packed))
-    return [Block(*block) for block in blocks], spots
-
-
-def _anchored_tree(structure: str, anchors: Iterable[Sequence[int]]) -> bytes:
-    """An outline as a packed tree whose only texts stand for the constants at their spots, to guide the alignment."""
-
-    def tree(tag: str, name: str, children: list) -> Node:
-        return Node(tag, [tree(*child) for child in children], name)
-
-    nodes = tree(*json.loads(structure)).nodes()
-    for spot, constant in sorted(anchors):
-        nodes[spot].text = str(constant)
-    return Page("", nodes[0]).to_bytes()
-
-
-def _content(packed: bytes, rules: _Rules) -> tuple[list[Block], list[int]]:
-    """A page's blocks outside the template, and the slot of each of its nodes."""
-    blocks, spots = _unpack(packed)
-    slots = [rules.slots[spot] for spot in spots]
-    content = [block for block in blocks if not block.is_template(rules.constants, slots[block.place] in rules.menus)]
-    return content, slots
-
-
-def _new_prose(packed: bytes, new: set[int], rules: _Rules) -> dict[int, int]:
-    """A page's content by slot. A text counts on one page only, so that no repeated notice outweighs the articles."""
-    blocks, slots = _content(packed, rules)
-    return largest_prose([block for block in blocks if block.text in new], slots)
-
-
-def _text(tree: bytes, packed: bytes, rules: _Rules) -> str:
-    root = Page.from_bytes(tree).root
-    nodes, shape_of = root.nodes(), shapes_under(root)
-    blocks, slots = _content(packed, rules)
-    content = {nodes[block.place] for block in blocks}
-    _drop_furniture(root, _prose(root.leaves()))
-    _drop_leaves(root, lambda leaf: leaf not in content)
-    site_prose = {node: rules.prose[slot] for node, slot in zip(nodes, slots)}
-    return " ".join(leaf.text for leaf in _article(root, shape_of, site_prose))
-
-
-def _article(root: Node, shape_of: dict[Node, int], site_prose: dict[Node, int]) -> list[Node]:
-    """The leaves of the element around the slot with the most prose, preceded by their headline and lead."""
-
-    def is_part(node: Node, parent: Node) -> bool:
-        twins = [other for other in parent.children if (other.tag, other.name) == (node.tag, node.name)]
-        if not node.name and node.tag != "section":
-            twins = [other for other in twins if shape_of[other] == shape_of[node]]
-        return node.tag not in LAYOUT_TAGS or len(twins) > 1
-
-    path = max(_paths([root]), key=lambda nodes: (site_prose[nodes[-1]], _own_prose(nodes[-1])))
-    within_article = any(node.tag == "article" for node in path)
-    while len(path) > 1 and path[-1].tag != "article" and (within_article or is_part(path[-1], path[-2])):
-        path.pop()
-
-    body, leaves = path[-1].leaves(), root.leaves()
-    earlier = leaves[: leaves.index(body[0])] if body else []
-    headlines = [place for place, leaf in enumerate(earlier) if leaf.tag == "h1"]
-    if not headlines or any(leaf.tag == "h1" for leaf in body):
-        return body
-    return [leaf for leaf in earlier[headlines[-1] :] if leaf.tag == "p" or leaf.tag in HEADINGS] + body
-
-
-def _drop_furniture(node: Node, page_prose: int, in_article: bool = False) -> None:
-    """Remove marked elements, except an article's headline and wrappers such as a form around the whole page."""
-    kept = []
-    for child in node.children:
-        _drop_furniture(child, page_prose, in_article or child.tag in ("article", "main"))
-        if not child.marked or _wraps_article(child, page_prose):
-            kept.append(child)
-        elif in_article:
-            kept.extend(leaf for leaf in child.leaves() if leaf.tag == "h1")
-    node.children = kept
-
-
-def _wraps_article(node: Node, page_prose: int) -> bool:
-    tags = {path[-1].tag for path in _paths([node])}
-    return "main" in tags or ("h1" in tags and node.tag in LAYOUT_TAGS and 2 * _prose(node.leaves()) > page_prose)
-
-
-def _drop_leaves(node: Node, unwanted: Callable[[Node], bool]) -> None:
-    for child in node.children:
-        _drop_leaves(child, unwanted)
-    node.children = [child for child in node.children if child.children or (child.text and not unwanted(child))]
-
-
-def _paths(path: list[Node]) -> Iterator[list[Node]]:
-    """``path`` and its continuation to every node below its last."""
-    yield path
-    for child in path[-1].children:
-        yield from _paths([*path, child])
-
-
-def _prose(leaves: Sequence[Node]) -> int:
-    return sum(len(leaf.text) - leaf.link_chars for leaf in leaves)
-
-
-def _own_prose(node: Node) -> int:
-    """The characters outside links in a node's own text and in its paragraphs, headings and list items."""
-    return _prose([node, *[child for child in node.children if child.tag not in LAYOUT_TAGS]])

@@ -23,7 +23,10 @@ def new_texts(pages: DataFrame) -> DataFrame:
 
 
 def host_constants(witnesses: DataFrame) -> DataFrame:
-    """The ``host`` and ``hash`` of each constant text and run, by the rule of ``templates.constants_of``."""
+    """The ``host`` and ``hash`` of each constant text and run, from the pages that are no near copies.
+
+    They are on nearly all pages of the site, or of some layouts. A layout's only page says nothing about that.
+    """
     layouts = witnesses.groupBy("host", "layout").agg(F.count("*").alias("layout_pages"))
     hosts = witnesses.groupBy("host").agg(F.count("*").alias("host_pages"))
     sizes = lookup(layouts, hosts, "host", "layout").drop("host")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from stockroute.llm.dom import HEADINGS, Node
@@ -22,6 +22,8 @@ MIN_PAGES_FOR_CONSTANT_SLOT = 3
 MIN_PAGES_FOR_CONSTANT_TEXT = 5
 # An element with less prose than this, between a headline and its body, is a byline or a date.
 BYLINE_CHARS = 80
+# A longer path goes on from its hash, so that a deep page costs no more than a wide one.
+SPELLED_PATH_CHARS = 200
 
 
 class Block(NamedTuple):
@@ -66,26 +68,31 @@ def digest(value: object) -> int:
 
 def blocks_of(root: Node, place_of: Mapping[Node, int]) -> list[Block]:
     """The leaves under ``root``, in page order."""
-
-    def visit(run: list[Node], parent: Node, path: str) -> Iterator[Block]:
-        path = f"{path} {run[0].tag}.{run[0].name}"
-        texts = {node: digest(f"{path}\n{node.text}".encode()) for node in run if node.text}
-        whole = digest(list(texts.values()))
-        for node in run:
-            if node.text:
+    nodes, blocks = root.nodes(), {}
+    paths = {root: ""}
+    for parent in nodes:
+        for run in sibling_runs(parent):
+            path = f"{paths[parent]} {run[0].tag}.{run[0].name}"
+            path = path if len(path) <= SPELLED_PATH_CHARS else str(digest(path))
+            texts = {node: digest(f"{path}\n{node.text}".encode()) for node in run if node.text}
+            whole = texts and digest(list(texts.values()))
+            paths.update(dict.fromkeys(run, path))
+            for node, text in texts.items():
                 holder = place_of[node if node.tag in LAYOUT_TAGS else parent]
-                yield Block(node.tag, texts[node], whole, len(node.text), node.link_chars, place_of[node], holder)
-            for inner in sibling_runs(node):
-                yield from visit(inner, node, path)
-
-    return list(visit([root], root, ""))
+                blocks[node] = Block(node.tag, text, whole, len(node.text), node.link_chars, place_of[node], holder)
+    return [blocks[node] for node in nodes if node in blocks]
 
 
-def layout_of(node: Node) -> int:
+def layout_of(root: Node) -> int:
     """A hash of the elements that divide up a page. What stands within running text, such as a quote, is left out."""
-    is_text = node.tag == "article" or sum(child.tag == "p" or child.tag in HEADINGS for child in node.children) > 1
-    parts = () if is_text else {layout_of(child) for child in node.children if _divides(child)}
-    return digest((node.tag, node.name, sorted(parts)))
+    dividers, parts, hashes = [root], {}, {}
+    for node in dividers:
+        texts = sum(child.tag == "p" or child.tag in HEADINGS for child in node.children)
+        parts[node] = [] if node.tag == "article" or texts > 1 else list(filter(_divides, node.children))
+        dividers += parts[node]
+    for node in reversed(dividers):
+        hashes[node] = digest((node.tag, node.name, sorted({hashes[part] for part in parts[node]})))
+    return hashes[root]
 
 
 def _divides(node: Node) -> bool:
@@ -126,25 +133,6 @@ def marks_of(blocks: Sequence[Block], spots: Sequence[int]) -> list[Mark]:
     return [*texts.values(), *runs.values()]
 
 
-def constants_of(witnesses: Sequence[tuple[int, Sequence[Mark]]]) -> set[int]:
-    """The constant texts and runs of a site, from the layout and marks of each page that is no near copy.
-
-    They are on nearly all pages of the site, or of some layouts. A layout's only page says nothing about that.
-    """
-    layout_pages, pages_with = Counter(layout for layout, _ in witnesses), defaultdict(Counter)
-    for_slot = 2 if len(witnesses) == 2 else MIN_PAGES_FOR_CONSTANT_SLOT
-    for layout, marks in witnesses:
-        for mark in marks:
-            pages_with[mark.hash, for_slot if mark.is_run else MIN_PAGES_FOR_CONSTANT_TEXT][layout] += 1
-
-    def support(counts: Counter) -> int:
-        if counts.total() >= CONSTANT_SHARE * len(witnesses):
-            return counts.total()
-        return sum(count for layout, count in counts.items() if count >= max(2, CONSTANT_SHARE * layout_pages[layout]))
-
-    return {value for (value, enough), counts in pages_with.items() if support(counts) >= enough}
-
-
 def largest_prose(blocks: Iterable[Block], slots: Sequence) -> dict:
     """The prose of each slot's largest element on a page. Were all counted, many comments would outweigh an article."""
     prose = Counter()

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
 from stockroute.llm.dom import Node
+from stockroute.llm.furniture import UNMARKED
 
 # Elements that divide up a page, and whose tag says nothing about what they hold.
 LAYOUT_TAGS = frozenset("article body center div form main section td".split())
@@ -46,86 +48,105 @@ class Wrapper:
         self._shapes: list[tuple[tuple[str, str], tuple[int, ...]]] = []
         self._shape_numbers: dict[tuple, int] = {}
         self._matched: dict[tuple[int, int], int] = {}
+        self._opening_of: dict[Node, str] = {}
         self.top = Slot(shape=-1)
         for root in roots:
-            self._number_shape(root)
-            self._merge(self.top, root)
+            self._number_shapes(root)
+            pending = [(self.top, root)]
+            while pending:
+                pending += reversed(self._merge(*pending.pop()))
 
     def label_of(self, slot: Slot) -> tuple[str, str]:
-        return ("body", "") if slot is self.top else self._shapes[slot.shape][0]
+        return ("body", "") if slot is self.top else self._label(slot.shape)
 
-    def _number_shape(self, node: Node) -> int:
+    def _label(self, shape: int) -> tuple[str, str]:
+        return self._shapes[shape][0]
+
+    def _number_shapes(self, root: Node) -> None:
         """Subtrees that differ only in their text and in the lengths of their runs get the same number."""
-        numbers = [[self._number_shape(child) for child in run] for run in sibling_runs(node)]
-        shape = (node.tag, node.name), tuple(run[0] for run in numbers)
-        number = self.shape_of[node] = self._shape_numbers.setdefault(shape, len(self._shapes))
-        if number == len(self._shapes):
-            self._shapes.append(shape)
-        return number
+        for node in reversed(root.nodes()):
+            shape = (node.tag, node.name), tuple(self.shape_of[run[0]] for run in sibling_runs(node))
+            self.shape_of[node] = self._shape_numbers.setdefault(shape, len(self._shapes))
+            if self.shape_of[node] == len(self._shapes):
+                self._shapes.append(shape)
+            self._opening_of[node] = self._opening_of[node.children[0]] if node.children else node.text
 
     def _tree_match(self, first: int, second: int) -> int:
         """Simple tree matching: how many nodes of two shapes can be paired, keeping their labels, parents and order."""
-        (label, children), (other_label, other_children) = self._shapes[first], self._shapes[second]
-        if label != other_label:
+        if self._label(first) != self._label(second):
             return 0
-        if (first, second) not in self._matched:
-            pairs = align(children, other_children, self._tree_match, lambda shape: self._shapes[shape][0])
-            self._matched[first, second] = 1 + sum(self._tree_match(*pair) for pair in pairs if None not in pair)
-        return self._matched[first, second]
+        pending, matched = [(first, second)], self._matched
+        while pending:
+            if (pair := pending.pop()) in matched:
+                continue
+            left, right = (self._shapes[shape][1] for shape in pair)
+            alike = [inner for inner in product(set(left), set(right)) if len(set(map(self._label, inner))) == 1]
+            if needed := [inner for inner in alike if inner not in matched]:
+                pending += [pair, *needed]
+            else:
+                pairs = align(left, right, lambda *inner: matched[inner], self._label)
+                matched[pair] = 1 + sum(matched.get(inner, 0) for inner in pairs)
+        return matched[first, second]
 
     def _fit(self, slot: Slot, run: _Run) -> int:
         """A match counts double if the slot has seen the node's opening text before."""
         matched = self._tree_match(slot.shape, run.shape)
         return 2 * matched if run.opening in slot.openings else matched
 
-    def _merge(self, slot: Slot, node: Node) -> None:
+    def _merge(self, slot: Slot, node: Node) -> list[tuple[Slot, Node]]:
+        """Put a node into its slot, and return the slot that each of its children belongs in."""
         self.slot_of[node] = slot
-        if opening := _opening(node):
+        if opening := self._opening_of[node]:
             slot.openings.add(opening)
         if not node.children:
-            return
+            return []
         runs = sibling_runs(node)
-        heads = [_Run(self.shape_of[run[0]], _opening(run[0])) for run in runs]
-        pairs = align(slot.children, heads, self._fit, lambda item: self._shapes[item.shape][0])
+        heads = [_Run(self.shape_of[run[0]], self._opening_of[run[0]]) for run in runs]
+        pairs = align(slot.children, heads, self._fit, lambda item: self._label(item.shape))
         slot.children = [child or Slot(head.shape) for child, head in pairs]
         filled = [child for child, (_, head) in zip(slot.children, pairs) if head]
-        for child, run in zip(filled, runs):
-            for member in run:
-                self._merge(child, member)
+        return [(child, member) for child, run in zip(filled, runs) for member in run]
 
 
 def merge_trees(roots: Sequence[Node]) -> tuple[Node, list[list[int]]]:
     """The wrapper of ``roots`` as a tree, and for all nodes of each root the number of their node in that tree."""
-    wrapper, numbers = Wrapper(roots), {}
-
-    def tree(slot: Slot) -> Node:
-        numbers[slot] = len(numbers)
-        tag, name = wrapper.label_of(slot)
-        text = "" if slot.children else min(slot.openings, default="")
-        return Node(tag, [tree(child) for child in slot.children], name, text=text)
-
-    return tree(wrapper.top), [[numbers[wrapper.slot_of[node]] for node in root.nodes()] for root in roots]
-
+    wrapper, numbers, rows = Wrapper(roots), {}, []
+    pending = [wrapper.top]
+    while pending:
+        slot = pending.pop()
+        numbers[slot], (tag, name) = len(numbers), wrapper.label_of(slot)
+        rows.append((tag, len(slot.children), name, UNMARKED, "" if slot.children else min(slot.openings, default="")))
+        pending += reversed(slot.children)
+    return Node.from_rows(rows), [[numbers[wrapper.slot_of[node]] for node in root.nodes()] for root in roots]
+
+
+def outline_of(root: Node) -> tuple[list[tuple[str, int, str]], list[int]]:
+    """A tree's tags and names without the repeats within its runs, as rows, and the *spot* there of every node."""
+    nodes, kinds, kind_of, size_of, offset_of = root.nodes(), {}, {}, {}, {}
+    for node in reversed(nodes):
+        kept, size = [], 1
+        for run in sibling_runs(node):
+            starts: dict[tuple, int] = {}
+            for member in run:
+                offset_of[member] = starts.setdefault(kind_of[member], size)
+                if offset_of[member] == size:
+                    kept.append(kind_of[member][0])
+                    size += size_of[member]
+        row = node.tag, len(kept), node.name
+        kind_of[node], size_of[node] = (kinds.setdefault((row, *kept), len(kinds)), row), size
 
-def outline_of(node: Node) -> tuple[tuple, list[int]]:
-    """A tree as nested tags and names, without the repeats within its runs, and the *spot* in that of every node."""
-    children, spots, size = [], [0], 1
-    for run in sibling_runs(node):
-        starts: dict[tuple, int] = {}
-        for member in run:
-            outline, inner = outline_of(member)
-            start = starts.setdefault(outline, size)
-            if start == size:
-                children.append(outline)
-                size += max(inner) + 1
-            spots.extend(start + spot for spot in inner)
-    return (node.tag, node.name, tuple(children)), spots
+    spot_of = {root: 0}
+    for node in nodes:
+        for child in node.children:
+            spot_of[child] = spot_of[node] + offset_of[child]
+    rows = {spot_of[node]: kind_of[node][1] for node in nodes}
+    return list(rows.values()), [spot_of[node] for node in nodes]
 
 
 def shapes_under(root: Node) -> dict[Node, int]:
     """A number for every node of one page, which nodes of the same shape share."""
     wrapper = Wrapper([])
-    wrapper._number_shape(root)
+    wrapper._number_shapes(root)
     return wrapper.shape_of
 
 
@@ -185,9 +206,3 @@ def sibling_runs(node: Node) -> list[list[Node]]:
         else:
             runs.append([child])
     return runs
-
-
-def _opening(node: Node) -> str:
-    while node.children:
-        node = node.children[0]
-    return node.text

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockroute.llm.dom import Page
-from stockroute.llm.extraction import articles, extract_articles
+from stockroute.llm.extraction import extract_articles
 from stockroute.llm.queries import page_articles
 from stockroute.llm.wrappers import Wrapper
 from tests.llm.corpus import prose, records
+from tests.llm.one_site import articles
 from tests.support import sample_extract
 
 
@@ -158,6 +159,37 @@ def texts_by_id(spark, rows, **options):
     return {row["page_id"]: row["text"] for row in extract_articles(pages, **options).collect()}
 
 
+# Each is a page with the places for its headline, two paragraphs and something else, and then its article.
+MISLEADING = [
+    ('<article class="post category-social"><h2>{0}</h2><p>{1}<p>{2}</article>', "{0} {1} {2}"),
+    ('<article class="post social"><h2>{0}</h2><p>{1}<p>{2}</article><div class="col sidebar">{3}', "{0} {1} {2}"),
+    ('<h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}</div>', "{0} {1} {2}"),
+    ('<h1>{0}</h1><div class="story promo"><p>{1}<p>{2}</div><div class="col sidebar"><p>{3}</div>', "{0} {1} {2}"),
+    ("<article><h1>{0}</h1><p>{1}<section id=market-share><p>{2}</section></article>", "{0} {1} {2}"),
+    ("<article><h1>{0}</h1><p>{1}<section id=cookies><p>{2}</section><div class=ad-slot>{3}</div>", "{0} {1} {2}"),
+    ("<div><h1>{0}</h1><p>{1}<div class=more-related><a href=/>{3}</a></div><p>{2}</div>", "{0} {1} {2}"),
+    (
+        "<h2>Our kitchen</h2><article><h1>{0}</h1><h2>Ingredients</h2><p>{1}<h2>Method</h2><p>{2}<h2>Share</h2>",
+        "{0} Ingredients {1} Method {2}",
+    ),
+    ("<article><h1>{0}</h1><p>{1}<p>{2}</article><div class=kommentare><p>{3}</div>", "{0} {1} {2}"),
+    ("<h1>{0}</h1><article><p>{1}<p>{2}</article><div class=kommentare><p>{3}</div>", "{0} {1} {2}"),
+    *[
+        ("<div>" * depth + "<p>Seen {0} times</p><article><h1>{0}</h1><p>{1}" + "<div>" * 12 + "{2}", "{0} {1} {2}")
+        for depth in (5, 105, 1500)
+    ],
+]
+
+
+def test_misleading_names_constant_subheadings_and_depth_cost_no_part_of_an_article(spark):
+    rows = []
+    for host, (page, article) in enumerate(MISLEADING):
+        for number in range(10):
+            parts = f"Story {number}", line(number), line(100 + number), line(200 + number, 400)
+            rows.append((len(rows), f"//host{host}.example", page.format(*parts), article.format(*parts)))
+    assert texts_by_id(spark, rows) == {row[0]: row[3] for row in rows}
+
+
 def test_a_minority_layout_gives_the_same_text_on_a_small_and_a_large_host(spark):
     minority = [unmarked_page(n) for n in range(1, 8)]
     majority = [(f"<title>{n}</title><main><h1>{n}</h1><p>{line(n)}", f"{n} {line(n)}") for n in range(20_000, 22_000)]
