@@ -19,19 +19,21 @@ from pyspark.sql import functions as F
 
 from stockroute.llm.expressions import text_or_empty
 from stockroute.llm.workers import per_worker
+from stockroute.storage import pin
 
 UNDETERMINED = "und"
 
-# N-grams of two, three and four bytes are hashed into a fixed table, so a language takes 1 MiB whatever the corpus.
+# N-grams of two, three and four bytes are hashed into a fixed table, so a language takes 1 MiB at most.
 NGRAM_MASKS = np.array([[0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 TABLE_BITS = 18
-MAX_LANGUAGES = 256
+MODEL_BYTES = 64 * 2**20
 LANGUAGES_COUNTED_AT_ONCE = 32
 
 # Every byte lies in 2 + 3 + 4 n-grams, whose evidence would otherwise count as if it were independent.
 NGRAMS_PER_BYTE = 9
 STRETCH_BYTES = 32
-BYTES_AT_ONCE = 256 * STRETCH_BYTES
+STRETCHES_AT_ONCE = 256
+SCORES_AT_ONCE = 2**15
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -44,26 +46,33 @@ class LanguageModel:
     table: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, smoothing: float = 0.01) -> LanguageModel:
+    def from_counts(cls, counts: DataFrame, smoothing: float = 0.01, max_bytes: int = MODEL_BYTES) -> LanguageModel:
         """Build the model from ``count_ngrams``. ``smoothing`` is the probability spread evenly over all n-grams.
 
-        More than ``MAX_LANGUAGES`` languages are an error, which bounds what is collected and broadcast.
+        Every language is learned. The table is halved, so that more n-grams share a row, until it fits ``max_bytes``.
+        That bounds what is collected and broadcast, and by default begins beyond 64 languages.
         """
-        by_language = counts.groupBy("lang").agg(F.collect_list(F.struct("ngram", "count")).alias("seen"))
-        learned = by_language.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-        if learned.num_rows > MAX_LANGUAGES:
-            raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-        table = np.full((2**TABLE_BITS, learned.num_rows), smoothing / 2**TABLE_BITS, np.float32)
-        for column, seen in enumerate(learned["seen"]):
-            ngrams, times = (seen.values.field(name).to_numpy() for name in ("ngram", "count"))
-            table[ngrams, column] += (1 - smoothing) * times / times.sum()
-        return cls(tuple(learned["lang"].to_pylist()), np.log(table) / NGRAMS_PER_BYTE)
+        counts = pin(counts)
+        room = max_bytes // (4 * max(counts.select("lang").distinct().count(), 1))
+        bits = min(TABLE_BITS, max(room, 1).bit_length() - 1)
+
+        def column(seen: pa.Table) -> pa.Table:
+            times = np.bincount(seen["ngram"].to_numpy() >> (TABLE_BITS - bits), seen["count"].to_numpy(), 2**bits)
+            scores = np.log(smoothing / 2**bits + (1 - smoothing) * times / times.sum()) / NGRAMS_PER_BYTE
+            return pa.table({"lang": seen["lang"][:1], "scores": [scores.astype(np.float32).tobytes()]})
+
+        learned = counts.groupBy("lang").applyInArrow(column, "lang string, scores binary").toArrow().sort_by("lang")
+        table = np.empty((2**bits, learned.num_rows), np.float32)
+        for number, scores in enumerate(learned["scores"]):
+            table[:, number] = np.frombuffer(scores.as_buffer(), np.float32)
+        return cls(tuple(learned["lang"].to_pylist()), table)
 
     def infer(self, text: str, penalty: float) -> tuple[str, float, list[tuple[str, float]]]:
         """The main language, the confidence in it, and each chosen language with its share, largest first."""
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, []
-        scores = np.concatenate([self._stretch_scores(ngrams) for ngrams in _hashed_ngrams(text)])
+        blocks = _hashed_ngrams(text, min(STRETCHES_AT_ONCE, SCORES_AT_ONCE // len(self.languages) + 1))
+        scores = np.concatenate([self._stretch_scores(ngrams) for ngrams in blocks])
         shares = _choose_mixture(scores, penalty)
         chosen = sorted(np.flatnonzero(shares), key=lambda language: -shares[language])
         totals = scores.sum(axis=0)
@@ -72,7 +81,7 @@ class LanguageModel:
         return mixture[0][0], min(1.0, mixture[0][1] / (1 + float(odds_against))), mixture
 
     def _stretch_scores(self, ngrams: np.ndarray) -> np.ndarray:
-        by_byte = self.table.take(ngrams, axis=0).sum(axis=0)
+        by_byte = self.table.take(ngrams >> (TABLE_BITS + 1 - len(self.table).bit_length()), axis=0).sum(axis=0)
         return np.add.reduceat(by_byte, np.arange(0, len(by_byte), STRETCH_BYTES)).astype(np.float64)
 
 
@@ -93,7 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float
     further language must raise the log-likelihood by ``penalty`` times the logarithm of the text's length.
 
     Only the text is looked at. If it is null or has no letter, or if nothing was learned, the language is ``und`` with
-    the score 0. Ties go to the language that sorts first.
+    the score 0. Ties go to the language that sorts first. A text of any length is judged whole.
     """
     shared = per_worker(docs.sparkSession, model)
     share = pa.struct([("lang", pa.string()), ("share", pa.float64())])
@@ -106,14 +115,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float
     return docs.withColumn("language", infer(text_or_empty(text)))
 
 
-def _hashed_ngrams(text: str) -> Iterator[np.ndarray]:
+def _hashed_ngrams(text: str, stretches: int = STRETCHES_AT_ONCE) -> Iterator[np.ndarray]:
     """The table rows of the n-grams at each byte of the lower-cased words, in blocks with a row per n-gram length."""
     words = b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
     if not words:
         return
     windows = np.ndarray(len(words) + 1, "<u4", buffer=b" " + words + b"   ", strides=1)
-    for start in range(0, len(windows), BYTES_AT_ONCE):
-        ngrams = windows[start : start + BYTES_AT_ONCE].copy() & NGRAM_MASKS
+    for start in range(0, len(windows), stretches * STRETCH_BYTES):
+        ngrams = windows[start : start + stretches * STRETCH_BYTES].copy() & NGRAM_MASKS
         yield (ngrams * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS)
 
 

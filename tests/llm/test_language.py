@@ -1,5 +1,8 @@
+import math
+import random
+import string
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,6 +52,31 @@ def test_a_mixed_text_gets_its_languages_in_proportion_and_no_others(spark, samp
     assert model.infer(with_a_phrase, penalty=100)[2] == [("en", 1.0)]
 
 
+def test_three_hundred_languages_fit_a_small_model_that_agrees_with_exact_counts(spark):
+    # Each language is made up, of thirty random words.
+    draw = random.Random(1)
+    words = [["".join(draw.choices(string.ascii_lowercase, k=5)) for _ in range(30)] for _ in range(300)]
+    learned = {f"l{number:03d}": " ".join(draw.choices(own, k=150)) for number, own in enumerate(words)}
+    unseen = [" ".join(draw.choices(own, k=15)) for own in words[::6]]
+
+    def ngrams(text):
+        return Counter(f" {text} "[at : at + size] for size in (2, 3, 4) for at in range(len(text) + 3 - size))
+
+    def likeliest(text):
+        def score(lang):
+            return sum(times * math.log(counts[lang][ngram] + 0.001) for ngram, times in found.items())
+
+        found = ngrams(text)
+        return max(counts, key=score)
+
+    counts = {lang: ngrams(text) for lang, text in learned.items()}
+    labelled = documents(spark, [(0, text, lang) for lang, text in learned.items()])
+    model = LanguageModel.from_counts(count_ngrams(labelled), max_bytes=5 * 2**20)
+    assert len(model.languages) == 300 and model.table.nbytes <= 5 * 2**20
+    rows = records(identify_languages(documents(spark, [*ODD_ROWS, *enumerate(unseen)]), model))
+    assert [row["language"]["main"] for row in rows[len(ODD_ROWS) :]] == list(map(likeliest, unseen))
+
+
 def test_texts_without_letters_are_undetermined(odd_docs):
     rows = records(identify_languages(odd_docs, LanguageModel.from_counts(count_ngrams(odd_docs))))
     assert len(rows) == len(ODD_ROWS)
