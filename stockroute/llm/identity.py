@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroute.llm.spreading import crowded_keys, lookup, pin_with_serials, split_off
+from stockroute.operators.bloom import BloomFilter
 from stockroute.operators.frames import spread
 from stockroute.operators.sequences import numbered
 from stockroute.storage import pin
@@ -43,6 +44,18 @@ def with_rows(decisions: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return ordinary.join(few, "identity").unionByName(dealt)
 
 
+def with_copy_numbers(numbers: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``with_rows`` for the ``identity`` and ``copy`` of every row. Hardly any but repeated rows are shuffled."""
+    whole, first = rows.select(identity(key), F.struct("*").alias("row")), F.lit(0).cast("long")
+    repeated = numbers.where(F.col("copy") == 1)
+    if not (count := repeated.count()):
+        return whole.withColumn("copy", first)
+    suspects = BloomFilter.of(repeated, "identity", count)
+    their_numbers, their_rows = (suspects.possible(side, "identity") for side in (numbers, whole))
+    several = with_rows(their_numbers, their_rows.select("row.*"), key)
+    return suspects.ruled_out(whole, "identity").withColumn("copy", first).unionByName(several)
+
+
 def number_copies(rows: DataFrame, key: str) -> DataFrame:
     """Add ``copy``, which numbers the rows of one ``key`` from 0 in the order of their other columns."""
     stored = pin_with_serials(rows)

@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroute.llm.expressions import indices, quotient, text_or_empty, uniform, word_count
-from stockroute.llm.identity import identity, number_copies, with_rows
+from stockroute.llm.expressions import WORD, indices, quotient, text_or_empty, uniform, word_count
+from stockroute.llm.identity import identity, number_copies, with_copy_numbers
 from stockroute.llm.spreading import boxed, bucket_count, lookup, running_total
 from stockroute.operators.sequences import numbered
 from stockroute.storage import pin
@@ -50,20 +50,31 @@ class Mixture:
 
         Slots run from 0 without gaps. All hold ``block_size`` tokens but the last of each source.
         """
-        return self._pieces().withColumnRenamed("key", self.key)
+        return self._pieces().drop("size").withColumnRenamed("key", self.key)
 
     def usage(self) -> DataFrame:
-        """Every document with its ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken``."""
-        taken = self._pieces().groupBy(boxed("key").alias("box"), "copy").agg(F.sum("length").alias("taken"))
+        """Every document with its ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken``.
+
+        ``first_slot`` is where it enters the mix, and null if it never does.
+        """
+        by_document = self._pieces().groupBy(boxed("key").alias("box"), "copy")
+        taken = by_document.agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
         targets = self.sources.select("source", "source_size", "target")
         docs = lookup(self.docs, targets, "source", F.struct("key", "copy"))
         return (
             docs.withColumn("box", boxed("key"))
             .join(taken, ["box", "copy"], "left")
             .fillna({"taken": 0})
-            .select(F.col("key").alias(self.key), "copy", "size", "source_size", "target", "taken")
+            .select(F.col("key").alias(self.key), "copy", "size", "source_size", "target", "taken", "first_slot")
         )
 
+    def ends(self) -> DataFrame:
+        """For each boxed ``source``, the ``epoch`` and ``draw`` of the last document that is at least half taken."""
+        turns = self._pieces().groupBy("source", "key", "copy", "epoch", "size").agg(F.sum("length").alias("taken"))
+        turn = F.struct("epoch", _draw(self.recipe).alias("draw"))
+        mostly = turns.where(2 * F.col("taken") >= F.col("size"))
+        return mostly.groupBy(boxed("source").alias("source")).agg(F.max(turn).alias("end")).select("source", "end.*")
+
     def _pieces(self) -> DataFrame:
         block_size = self.recipe.block_size
         block_start = F.col("block") * block_size
@@ -80,6 +91,7 @@ class Mixture:
                 "key",
                 "copy",
                 "epoch",
+                "size",
                 (first - F.col("before")).alias("start"),
                 (end - first).alias("length"),
             )
@@ -101,7 +113,8 @@ def plan_mixture(
     Each source then gives exactly its target, rounded to a whole token, and each epoch has a shuffle of its own.
 
     Null is a source like any other. A source without a positive weight gives nothing, and repeated weights add up. A
-    null or negative size is 0. Rows that share a key are separate documents, told apart by ``copy``.
+    null or negative size is 0. Rows that share a key are separate documents, told apart by ``copy``. Documents that
+    draw the same place go by key and copy, and one longer than a block runs on through its source's next slots.
     """
     tokens = F.greatest(F.col(size).cast("long"), F.lit(0))
     rows = docs.select(F.col(key).alias("key"), boxed(source).alias("source"), tokens.alias("size"))
@@ -128,10 +141,32 @@ def mix_texts(
     Rows stay whole. The one document of a source in which its target falls counts if half of it is taken.
     """
     sizes = docs.select(identity(key), F.col(source).alias("source"), word_count(text_or_empty(text)).alias("size"))
-    usage = plan_mixture(sizes, weights, recipe, key="identity").usage()
-    repeats = usage.select("identity", "copy", F.round(F.try_divide("taken", "size")).cast("int").alias("times"))
-    taken = with_rows(repeats.where(F.col("times") > 0), docs, key)
-    return taken.select("row", F.explode(indices(F.col("times")))).select("row.*")
+    mixture = plan_mixture(sizes, weights, recipe, key="identity")
+    # A row can tell from its own draw whether it comes before its source's end, so the texts stay where they are.
+    rows = with_copy_numbers(mixture.docs.selectExpr("key AS identity", "copy"), docs, key)
+    rows = rows.select(F.col("identity").alias("key"), "copy", "row", boxed(f"row.{source}").alias("source"))
+    ended = lookup(rows.where(F.col("row")[text].rlike(WORD)), mixture.ends(), "source", F.struct("key", "copy"))
+    times = F.col("epoch") + (_draw(recipe) <= F.col("draw")).cast("int")
+    return ended.select("row", F.explode(indices(times))).select("row.*")
+
+
+def slots_of_mixed(mixed: DataFrame, recipe: Recipe, *, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """Put documents that have been mixed whole back on the schedule: each ``key``, ``copy`` and ``size`` with its slot.
+
+    A table has no order, but the rows imply it. A key's n-th ``copy`` is that of the n-th epoch, where it has the draw
+    that it had when it was mixed, and each source's quota is what it has. The ``slot`` is that of the first token.
+    """
+    rows = mixed.select(F.col(key).alias("key"), boxed(source).alias("source"), "size").where(F.col("size") > 0)
+    rows, epochs = pin(number_copies(rows, "key")), math.ceil(recipe.max_epochs)
+    repeat = F.col("copy")
+    turns = {"repeat": repeat, "epoch": (repeat % epochs).cast("int"), "copy": quotient(repeat, epochs)}
+    sources = pin(rows.groupBy("source").agg(F.sum("size").alias("quota")))
+    return (
+        _laid_out(rows.withColumns(turns), recipe)
+        .withColumn("block", quotient(F.col("before"), recipe.block_size))
+        .join(_schedule(sources, recipe), ["source", "block"])
+        .select(F.col("key").alias(key), F.col("repeat").alias("copy"), "size", "slot")
+    )
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...], source: str = "source") -> DataFrame:
@@ -201,12 +236,21 @@ def _schedule(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return ranked.select("slot", "source", "quota", F.col("before").alias("block"))
 
 
+def _draw(recipe: Recipe) -> Column:
+    """A document's place, from 0 to 1, in the shuffle of one epoch."""
+    return uniform(recipe.seed, "epoch", "key", "copy")
+
+
+def _laid_out(turns: DataFrame, recipe: Recipe) -> DataFrame:
+    """Lay each source's epochs end to end, and add the tokens ``before`` each document."""
+    position = (F.col("epoch") + _draw(recipe)) / math.ceil(recipe.max_epochs)
+    return running_total(turns, ["source"], position, ["epoch", "key", "copy"], F.col("size")).drop("total")
+
+
 def _blocks(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Lay each source's epochs end to end, and list every document with each ``block`` that it reaches into."""
-    epochs = math.ceil(recipe.max_epochs)
-    rows = docs.where(F.col("size") > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    position = (F.col("epoch") + uniform(recipe.seed, "epoch", "key", "copy")) / epochs
-    laid_out = running_total(rows, ["source"], position, ["epoch", "key", "copy"], F.col("size"))
+    """Every document in every epoch, with each ``block`` that it reaches into."""
+    epochs = F.sequence(F.lit(0), F.lit(math.ceil(recipe.max_epochs) - 1))
+    laid_out = _laid_out(docs.where(F.col("size") > 0).withColumn("epoch", F.explode(epochs)), recipe)
     first = quotient(F.col("before"), recipe.block_size)
     last = quotient(F.col("before") + F.col("size") - 1, recipe.block_size)
-    return laid_out.drop("total").withColumn("block", F.explode(F.sequence(first, last)))
+    return laid_out.withColumn("block", F.explode(F.sequence(first, last)))

@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 
 from stockroute.llm.expressions import indices, matches, quotient, text_or_empty, word_count
 from stockroute.llm.identity import identity, number_copies, with_rows
+from stockroute.llm.mixing import Recipe, slots_of_mixed
 from stockroute.storage import pin
 
 PIECES_PER_GROUP = 4096
 
+# A mix is packed in stretches of about this many tokens, each of which has close to the whole mixture.
+TOKENS_PER_STRETCH = 2**18
+IDS_PER_STRETCH = 2**32
+
 
 def sequence_costs(lengths: Iterable[int], overhead: float = 64, attention_span: float = 16_384) -> dict[int, float]:
     """What it costs to train on one sequence of each length, padding included, in units of one token.
@@ -41,6 +46,7 @@ def pack_documents(
     *,
     key: str = "doc_id",
     copy: str | None = None,
+    stretch: str | None = None,
     costs: Mapping[int, float] = DEFAULT_COSTS,
     pieces_per_group: int = PIECES_PER_GROUP,
     seed: int = 0,
@@ -54,36 +60,45 @@ def pack_documents(
     A document whose length is null or not positive has no piece. Rows that share a key, null included, are all packed
     and told apart by ``copy``. If a column already numbers them, as in a token store, name it so that the pieces refer
     to the same rows. Pieces of equal length are placed in order of their keys.
+
+    To keep a training order, name a column that numbers its stretches, each of a bounded number of tokens. Pieces then
+    stay in their ``stretch``, sequence ids ascend with it, and a piece never shares a sequence with one of its copies.
     """
     if not costs or min(costs) < 1:
         raise ValueError("Give at least one sequence length, and only positive ones")
     longest, costs = max(costs), dict(costs)
-    columns = F.col(key).alias("key"), F.col(length).cast("long").alias("length")
+    columns = [F.col(key).alias("key"), F.col(length).cast("long").alias("length")]
+    columns.append((F.col(stretch) if stretch else F.lit(0)).cast("long").alias("stretch"))
     lengths = docs.select(*columns, F.col(copy).alias("copy")) if copy else number_copies(docs.select(*columns), "key")
     starts = F.transform(indices(quotient(F.col("length") + longest - 1, longest)), lambda piece: piece * longest)
     pieces = pin(
         lengths.withColumn("start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("start"), F.lit(longest)))
-        .select("key", "copy", "start", "n_tokens", (F.col("length") <= longest).alias("whole"))
+        .select("key", "copy", "start", "n_tokens", (F.col("length") <= longest).alias("whole"), "stretch")
     )
-    groups = max(1, math.ceil(pieces.count() / pieces_per_group))
-    group = F.pmod(F.xxhash64(F.lit(seed), "key", "copy", "start"), F.lit(groups))
+    if stretch:
+        group, sequence_id = F.col("stretch"), F.col("group") * IDS_PER_STRETCH + F.col("place.bin")
+        labels = F.transform("piece", lambda piece: F.xxhash64(piece["key"], piece["start"]))
+    else:
+        groups = max(1, math.ceil(pieces.count() / pieces_per_group))
+        group = F.pmod(F.xxhash64(F.lit(seed), "key", "copy", "start"), F.lit(groups))
+        sequence_id, labels = F.col("place.bin") * groups + F.col("group"), F.lit(None).cast("array<long>")
     longest_first = F.sort_array(F.collect_list(F.struct((-F.col("n_tokens")).alias("order"), *pieces.columns)))
 
     @F.arrow_udf("array<struct<bin: long, capacity: long, offset: long>>")
-    def places(sizes: pa.Array) -> pa.Array:
-        plans = [cheapest_packing(group_sizes.as_py(), costs).places() for group_sizes in sizes]
+    def places(sizes: pa.Array, apart: pa.Array) -> pa.Array:
+        plans = [cheapest_packing(some.as_py(), costs, their.as_py()).places() for some, their in zip(sizes, apart)]
         return pa.array(plans, pa.list_(pa.struct([(name, pa.int64()) for name in ("bin", "capacity", "offset")])))
 
     return (
         pieces.groupBy(group.alias("group"))
         .agg(longest_first.alias("piece"))
-        .withColumn("place", places("piece.n_tokens"))
+        .withColumn("place", places("piece.n_tokens", labels))
         .select("group", F.inline(F.arrays_zip("piece", "place")))
         .select(
             F.col("piece.key").alias(key),
             *[f"piece.{name}" for name in ("copy", "start", "n_tokens", "whole")],
-            (F.col("place.bin") * groups + F.col("group")).alias("sequence_id"),
+            sequence_id.alias("sequence_id"),
             "place.capacity",
             "place.offset",
         )
@@ -93,12 +108,34 @@ def pack_documents(
 def pack_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``pack_documents`` with words for tokens, and with the ``text`` of each piece. A text without words has none."""
     lengths = docs.select(identity(key), word_count(text_or_empty(text)).alias("n_tokens"))
-    placed = pack_documents(lengths, key="identity", **options)
+    return _with_texts(pack_documents(lengths, key="identity", **options), docs, key, text)
+
+
+def pack_mixed_texts(
+    mixed: DataFrame,
+    recipe: Recipe,
+    *,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+    costs: Mapping[int, float] = DEFAULT_COSTS,
+    tokens_per_stretch: int = TOKENS_PER_STRETCH,
+) -> DataFrame:
+    """Like ``pack_texts``, for what ``mix_texts`` made by ``recipe``. The sequence ids follow its schedule."""
+    sizes = mixed.select(identity(key), F.col(source).alias("source"), word_count(text_or_empty(text)).alias("size"))
+    stretch = quotient(F.col("slot"), max(tokens_per_stretch // recipe.block_size, 1))
+    ordered = slots_of_mixed(sizes, recipe, key="identity").withColumn("stretch", stretch)
+    placed = pack_documents(ordered, "size", key="identity", copy="copy", stretch="stretch", costs=costs)
+    return _with_texts(placed, mixed, key, text, source)
+
+
+def _with_texts(placed: DataFrame, docs: DataFrame, key: str, text: str, *carried: str) -> DataFrame:
     content = F.col("row")[text]
     spaced_words = matches(content, r"\G\s*+\S++\s*+")
     part = F.array_join(F.slice(spaced_words, F.col("start").cast("int") + 1, F.col("n_tokens").cast("int")), "")
     piece = F.when(F.col("whole"), content).otherwise(part)
-    return with_rows(placed, docs, key).select(F.col("identity.id").alias(key), *placed.columns[1:], piece.alias(text))
+    columns = [*placed.columns[1:], *[F.col("row")[name].alias(name) for name in carried], piece.alias(text)]
+    return with_rows(placed, docs, key).select(F.col("identity.id").alias(key), *columns)
 
 
 def assemble_sequences(
@@ -133,24 +170,28 @@ class Packing(NamedTuple):
         return [(number, self.capacities[number], offset) for number, offset in zip(self.bins, self.offsets)]
 
 
-def cheapest_packing(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
+def cheapest_packing(sizes: Sequence[int], costs: Mapping[int, float], labels: Sequence[int] | None = None) -> Packing:
     """Pack ``sizes``, given largest first, once for each choice of the smallest bin to open, and keep the cheapest.
 
     The bin that is cheapest per token is not the best if the items fill it badly, as items of 600 do bins of 1,024.
+    Items with equal ``labels`` never share a bin.
     """
-    return min((_best_fit(sizes, costs, smallest) for smallest in sorted(costs)), key=lambda packing: packing.cost)
+    packings = (_best_fit(sizes, labels or range(len(sizes)), costs, smallest) for smallest in sorted(costs))
+    return min(packings, key=lambda packing: packing.cost)
 
 
-def _best_fit(sizes: Sequence[int], costs: Mapping[int, float], smallest: int) -> Packing:
+def _best_fit(sizes: Sequence[int], labels: Sequence[int], costs: Mapping[int, float], smallest: int) -> Packing:
     """Put each item into the bin, of whatever capacity, that it leaves the least room in. Then downsize the bins.
 
     A new bin has the capacity that costs the least for each token that is still there to fill it.
     """
     permitted = sorted(costs)
     rooms, loads, bins, offsets = [], [], [], []
-    unplaced = sum(sizes)
-    for size in sizes:
+    unplaced, holding = sum(sizes), set()
+    for size, label in zip(sizes, labels):
         tightest = bisect_left(rooms, (size, 0))
+        while tightest < len(rooms) and (rooms[tightest][1], label) in holding:
+            tightest += 1
         if tightest < len(rooms):
             room, number = rooms.pop(tightest)
         else:
@@ -160,6 +201,7 @@ def _best_fit(sizes: Sequence[int], costs: Mapping[int, float], smallest: int) -
             loads.append(0)
         if room > size:
             insort(rooms, (room - size, number))
+        holding.add((number, label))
         bins.append(number)
         offsets.append(loads[number])
         loads[number] += size

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema(
@@ -55,6 +56,14 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def drawn(*parts: bytes) -> int:
+    """Spark's hash of several values, each of which seeds the next."""
+    state = 42
+    for part in parts:
+        state = xxhash.xxh64_intdigest(part, state)
+    return state
+
+
 ODD_TEXTS = [
     None,
     "",

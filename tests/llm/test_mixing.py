@@ -1,12 +1,17 @@
 import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import pytest
 
-from stockroute.llm.mixing import Recipe, golden_stride, plan_mixture
+from stockroute.llm.expressions import text_or_empty, word_count
+from stockroute.llm.identity import identity
+from stockroute.llm.mixing import Recipe, golden_stride, mix_texts, plan_mixture
+from stockroute.llm.packing import pack_mixed_texts, sequence_costs
 from stockroute.llm.queries import source_mixture
-from tests.llm.corpus import ODD_ROWS, records
+from tests.llm.corpus import ODD_ROWS, documents, drawn, records
+from tests.support import frame, values
 
 
 def test_the_golden_stride_visits_every_slot():
@@ -42,6 +47,49 @@ def test_the_schedule_meets_the_targets_in_every_stretch(spark, no_broadcasts):
     assert pieces == records(plan_mixture(docs.repartition(3), weights, recipe).pieces().orderBy("slot", "offset"))
 
 
+def test_the_mix_equals_one_dealt_token_by_token(spark):
+    draw, seed = random.Random(2), struct.pack("<i", 0)
+    rows = [(doc_id, draw.choice("aaabc"), draw.randint(0, 60)) for doc_id in range(150)]
+    weights, volume = {"a": 2.0, "b": 1.0, "c": 1.0}, sum(size for _, _, size in rows)
+
+    blocks = {}
+    for source in sorted(weights, key=lambda name: drawn(seed, name.encode())):
+        turns = [(epoch, doc_id, size) for epoch in (0, 1) for doc_id, name, size in rows if name == source]
+        turns.sort(key=lambda turn: (turn[0], drawn(seed, *map(struct.pack, ("<i", "<q", "<q"), (*turn[:2], 0)))))
+        tokens = [doc_id for _, doc_id, size in turns for _ in range(size)][: int(volume * weights[source] / 4 + 0.5)]
+        blocks[source] = [tokens[start : start + 20] for start in range(0, len(tokens), 20)]
+    shares, taken, first_slot = [source for source in blocks for _ in blocks[source]], Counter(), {}
+    for slot in range(len(shares)):
+        for doc_id in blocks[shares[slot * golden_stride(len(shares)) % len(shares)]].pop(0):
+            taken[doc_id] += 1
+            first_slot.setdefault(doc_id, slot)
+
+    docs = frame(spark, "doc_id long, source string, size long", rows)
+    wishes = frame(spark, "source string, weight double", weights.items())
+    usage = plan_mixture(docs, wishes, Recipe(max_epochs=2, block_size=20)).usage()
+    keys = range(len(rows))
+    assert values(usage, "doc_id", "taken", "first_slot") == [(key, taken[key], first_slot.get(key)) for key in keys]
+
+
+def test_mixed_texts_follow_the_plan_and_their_sequences_hold_the_mixture_from_the_start(spark, no_broadcasts):
+    draw, shares = random.Random(3), {"a": 0.5, "b": 0.3, None: 0.2}
+    rows = [(key, f"w{key} " * draw.randint(1, 20), "en", draw.choice([*"aaab", None])) for key in range(1000)]
+    docs, recipe = documents(spark, [*rows, *rows[:3] * 20]), Recipe(volume=1.3, max_epochs=2, block_size=40)
+    weights = frame(spark, "source string, weight double", shares.items())
+    mixed = mix_texts(docs, weights, recipe)
+    sizes = docs.select(identity("doc_id"), "source", word_count(text_or_empty("text")).alias("size"))
+    planned = records(plan_mixture(sizes, weights, recipe, key="identity").usage())
+    repeats = [row["identity"]["id"] for row in planned for _ in range(int(row["taken"] / row["size"] + 0.5))]
+    assert values(mixed, "doc_id") == sorted(repeats)
+
+    packed = pack_mixed_texts(mixed, recipe, costs=sequence_costs([32, 64]), tokens_per_stretch=400)
+    pieces, given = records(packed.orderBy("sequence_id", "offset")), Counter()
+    assert len({(piece["sequence_id"], piece["doc_id"]) for piece in pieces}) == len(pieces) == len(repeats)
+    for piece in pieces:
+        given[piece["source"]] += piece["n_tokens"]
+        assert all(abs(given[source] - share * given.total()) < 200 for source, share in shares.items())
+
+
 def test_odd_rows_are_all_reported_and_the_excess_is_shared_again(spark, odd_corpus):
     sizes = Counter()
     for _, text, _, source in ODD_ROWS:

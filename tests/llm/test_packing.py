@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from stockroute.llm.packing import assemble_sequences, cheapest_packing, pack_documents, pack_texts, sequence_costs
 from stockroute.llm.queries import packed_sequences
 from tests.llm.corpus import ODD_ROWS, records
+from tests.support import frame, values
 
 COSTS = {4: 5.0, 8: 9.0, 16: 20.0}
 
@@ -32,6 +33,29 @@ def test_every_bin_is_the_smallest_that_holds_its_items(sizes):
     assert packing.cost <= cheapest_packing(sizes, {16: COSTS[16]}).cost
 
 
+def least_cost(sizes, loads=()):
+    """Try every way of dealing the items to bins."""
+    if not sizes:
+        return sum(min(cost for capacity, cost in COSTS.items() if capacity >= load) for load in loads)
+    size, ways = sizes[0], [(*loads, sizes[0])]
+    ways += [(*loads[:at], load + size, *loads[at + 1 :]) for at, load in enumerate(loads) if load + size <= max(COSTS)]
+    return min(least_cost(sizes[1:], way) for way in ways)
+
+
+def test_packings_cost_little_more_than_the_best_of_all(spark):
+    draw = random.Random(2)
+    groups = [[draw.randint(1, 16) for _ in range(7)] for _ in range(100)]
+    rows = [(7 * group + at, size, group) for group, sizes in enumerate(groups) for at, size in enumerate(sizes)]
+    placed = pack_documents(frame(spark, "doc_id long, n_tokens long, part long", rows), stretch="part", costs=COSTS)
+    cost = sum(COSTS[capacity] for _, capacity in set(values(placed, "sequence_id", "capacity")))
+    assert 1 <= cost / sum(map(least_cost, groups)) < 1.03
+
+
+def test_items_with_one_label_are_kept_apart():
+    assert cheapest_packing([4, 4, 4, 4], COSTS).bins == [0, 0, 1, 1]
+    assert cheapest_packing([4, 4, 4, 4], COSTS, labels=[7, 7, 9, 9]).bins == [0, 1, 0, 1]
+
+
 def test_sequences_hold_every_token_once_with_little_padding(spark):
     draw, rows, used = random.Random(1), [], 0
     for doc_id in range(600):

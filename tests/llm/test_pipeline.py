@@ -3,6 +3,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from stockroute.concurrency import side_by_side
 from tests.llm.corpus import ODD_ROWS, document_table, prose, records, write_corpus
 
 
@@ -31,3 +32,17 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_goes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_every_stage_copes_with_the_odd_rows_by_itself(spark, odd_docs, odd_corpus):
+    def kept(stage) -> Counter:
+        return Counter((row["doc_id"], row["text"]) for row in records(stage(spark, odd_docs, odd_corpus)))
+
+    given = Counter(row[:2] for row in ODD_ROWS)
+    worded = Counter({row: count for row, count in given.items() if (row[1] or "").encode().split()})
+    prose_only, distinct, sanitised, mixed, packed = side_by_side(spark, kept, dict(corpus_pipeline.STAGES).values())
+    assert prose_only == Counter({row: count for row, count in worded.items() if len(row[1].split()) >= 50})
+    assert worded.keys() < distinct.keys() and distinct.total() == len(worded) + 1
+    assert sanitised == given
+    assert worded < mixed <= worded + worded
+    assert [doc_id for doc_id, _ in worded - packed] == [8] == list({doc_id for doc_id, _ in packed - worded})
