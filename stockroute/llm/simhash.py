@@ -39,6 +39,7 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``max_distance`` bits. A text without words, null included, has
     the fingerprint 0 and is linked like any other. Repeated rows are all returned. A null key stands for a group only
     if the group has no other. Copies share a fingerprint, so they are one node of the search however many they are.
+    A text of any length is hashed whole, a bounded number of shingles at a time.
     """
     fingerprint = simhash(text_or_empty(text), shingle_words)
     rows = pin_with_serials(docs.select(F.col(key).alias("key"), fingerprint.alias("fingerprint")))

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import duckdb
 import pytest
 
@@ -18,6 +21,21 @@ def test_counts_worked_by_hand(spark):
     }
 
 
+def test_the_base_counts_equal_those_of_a_plain_count(spark, tmp_path):
+    draw = random.Random(1)
+    texts = [*ODD_TEXTS, *["".join(draw.choices("ab#é  \t\n\xa0", k=draw.randint(0, 400))) for _ in range(300)]]
+    for row in records(quality_verdicts(spark, write_corpus(tmp_path, enumerate(texts)))):
+        text = (texts[row["doc_id"]] or "").encode()
+        words, lines = text.split(), [line for line in text.split(b"\n") if line.split()]
+        windows = list(zip(words, words[1:], words[2:]))
+        seen = Counter(windows)
+        repeats = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
+        assert list(row.values())[1:7] == [
+            *(len(words), len(b"".join(words).decode()), sum(map(text.count, b"#*$%&|<>"))),
+            *(len(lines) - len(set(lines)), repeats, len(words) < 50 or 2 * repeats > len(words)),
+        ]
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     # Deliberately corrupted texts, made up for this test.
     good = prose(1)

@@ -1,3 +1,4 @@
+import struct
 import zlib
 from collections import Counter
 
@@ -5,8 +6,8 @@ import pyarrow.parquet as pq
 
 from stockroute.llm.queries import stratified_shards
 from stockroute.llm.sharding import interleave_shards, write_shards
-from tests.llm.corpus import ODD_ROWS, documents, records
-from tests.support import plan_of
+from tests.llm.corpus import ODD_ROWS, documents, drawn, records
+from tests.support import plan_of, values
 
 SIZES = {"hot": 700, "middling": 210, None: 63, "rare": 7}
 ROWS = [(number, "text", "en", source) for number, source in enumerate(Counter(SIZES).elements())]
@@ -22,6 +23,16 @@ def test_every_written_shard_has_the_mixture_in_gapless_slots(spark, tmp_path, m
         assert all(abs(counts[source] - size / 7) <= 1 for source, size in SIZES.items())
 
 
+def test_the_shards_equal_those_from_sorting_all_rows_at_once(spark):
+    seed, ranked = struct.pack("<i", 5), []
+    for source, size in SIZES.items():
+        own = sorted((drawn(seed, struct.pack("<q", key), bytes(8)), key) for key, *_, name in ROWS if name == source)
+        phase = (drawn(seed, source.encode()) if source else drawn(seed)) / 2**64
+        ranked += [((rank + phase) / size, key) for rank, (_, key) in enumerate(own)]
+    expected = [(*divmod(place, 140), key) for place, (_, key) in enumerate(sorted(ranked))]
+    assert values(interleave_shards(documents(spark, ROWS), 7, seed=5), "shard", "slot", "doc_id") == expected
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     def places(docs, seed):
         return sorted(interleave_shards(docs, 5, seed=seed).select("doc_id", "shard", "slot").collect())
