@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, sanitise, mix and pack.
 
 Every stage is a function of the session, the documents that the stage before kept, and the corpus folder. All but the
-last return the columns that they were given, and an empty table goes through all of them.
+last return the columns that they were given, and an empty table goes through all of them. Every stage works on a text
+of any length whole, takes null in any column, and is not disturbed by further columns, whatever their names.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.llm.mixing import cyclic_weights, mix_texts
-from stockroute.llm.packing import pack_texts
+from stockroute.llm.packing import pack_mixed_texts
 from stockroute.llm.quality import drop_failing
 from stockroute.llm.queries import MAX_BIT_DISTANCE, RECIPE, SHINGLE_WORDS, SOURCE_WEIGHTS, read_corpus_table
 from stockroute.llm.sanitising import sanitise_texts
@@ -24,7 +25,10 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows.
+
+    Texts without words, null ones included, form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
 
 
@@ -42,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of text its place in a sequence. Each repeat is packed, and a text without words is not."""
-    return pack_texts(docs)
+    """Give every piece of text its place in a sequence. Each repeat is packed, and a text without words is not.
+
+    Read by ascending ``sequence_id``, the sequences follow the mix's schedule. No sequence has a piece twice.
+    """
+    return pack_mixed_texts(docs, RECIPE)
 
 
 STAGES = [
