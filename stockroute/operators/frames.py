@@ -35,6 +35,13 @@ def row_hash(columns: Iterable[str]) -> Column:
     return F.xxhash64(*[part for name in columns for part in (F.isnull(name), F.col(name))])
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. That is done in two steps, so that no array grows with it."""
+    count, step = F.col(times), 2**16
+    blocks = rows.where(count > 0).withColumn(times, F.explode(F.sequence(count, F.lit(1), F.lit(-step))))
+    return blocks.withColumn(times, F.explode(F.sequence(F.lit(1), F.least(count, F.lit(step))))).drop(times)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` for work that is slow per byte, which Spark would otherwise leave to very few tasks."""
     return rows.repartition(fixed_partitions(rows.sparkSession), *key)

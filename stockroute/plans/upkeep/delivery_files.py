@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stockroute.functions.amounts import with_doubles
-from stockroute.operators.frames import empty, stack
+from stockroute.functions.amounts import or_zero, with_doubles
+from stockroute.operators.details import narrowed
+from stockroute.operators.frames import empty, repeated, row_hash, stack
 from stockroute.sinks.csv_reports import CSV_DIALECT, csv_text_reader
 from stockroute.sinks.versions import Versions
 from stockroute.sources.erp import Erp, Source
 from stockroute.sources.schemas import COUNT, DATE, FLAG, ID, QUANTITY, TABLES, TEXT, TIME, SchemaError, record
-from stockroute.storage import Location, literal_path, output_root
+from stockroute.storage import Location, literal_path, output_root, pin, scratch
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +30,10 @@ QUARANTINED = StructType([*ACCEPTED, *record(status=TEXT, raw_text=TEXT, source_
 # Spark fills this column with the whole record when it has the wrong number of fields.
 BROKEN_RECORD = "broken_record"
 
-UPLOADS = record(file=TEXT, size=COUNT, modified=COUNT, digest=TEXT)
+UPLOADS = record(file=TEXT, size=COUNT, modified=COUNT)
+
+# Every stored row keeps these, by which it is recognised if its file comes again.
+ORIGIN = record(source_file=TEXT, text_hash=ID)
 
 # How a value of each type is written. A cast alone would round, complete a partial date, or ignore what follows one.
 FORMS = {
@@ -43,7 +49,7 @@ def read_delivery_files(spark: SparkSession, paths: str | list[str]) -> DataFram
     """Every field as text, so that one bad value does not cost the rest of its row."""
     reader = csv_text_reader(spark, [*ACCEPTED.names, BROKEN_RECORD])
     rows = reader.csv(paths, columnNameOfCorruptRecord=BROKEN_RECORD, recursiveFileLookup=True)
-    return rows.withColumn("source_file", F.col("_metadata.file_path"))
+    return rows.withColumns({"source_file": F.col("_metadata.file_path"), "text_hash": row_hash(rows.columns)})
 
 
 def _typed(field: StructField) -> Column:
@@ -71,7 +77,7 @@ def screen_deliveries(text: DataFrame, erp: Erp) -> DataFrame:
         .withColumn("status", status)
         .withColumn("raw_text", F.when(F.col("status") != "accepted", F.coalesce(BROKEN_RECORD, as_sent)))
         .withColumns(typed)
-        .select(*QUARANTINED.names)
+        .select(*QUARANTINED.names, "text_hash")
     )
 
 
@@ -86,21 +92,31 @@ class DeliveryIntake:
         self._runs = Versions(spark, path)
 
     def ingest(self, inbox: str, erp: Erp) -> int:
-        """Take in the files under ``inbox`` that have not been seen before, and return how many there were.
+        """Take in what is new under ``inbox``, and return the number of files that were new or had new rows.
 
-        A name that is used again for other content counts as a new file. The same upload once more does not.
+        Of a file that has grown or been sent again, only the rows count that it has more often than ever before.
         """
         seen = self._read("uploads", UPLOADS)
-        touched = _file_paths(self._uploads(inbox).join(seen, ["file", "size", "modified"], "left_anti"))
-        if not touched:
+        listed = self.spark.read.load(inbox, "binaryFile", recursiveFileLookup=True)
+        uploads = listed.select("_metadata.file_path", "length", F.unix_micros("modificationTime")).toDF(*UPLOADS.names)
+        touched = uploads.join(seen, UPLOADS.names, "left_anti")
+        known_names = seen.select("file", F.lit(True).alias("known")).distinct()
+        files = {literal_path(row.file): row.known for row in touched.join(known_names, "file", "left").collect()}
+        if not files:
             return 0
-        with self._runs.write() as run:
-            uploads = self._uploads(touched)
-            if files := _file_paths(uploads.join(seen, ["file", "digest"], "left_anti")):
-                self._store(screen_deliveries(read_delivery_files(self.spark, files), erp), run.path)
-            uploads.write.parquet(f"{run.path}/uploads")
-        log.info("%d new delivery files taken in from %s", len(files), inbox)
-        return len(files)
+        new, known = ([file for file in sorted(files) if bool(files[file]) is wanted] for wanted in (False, True))
+        with scratch(), self._runs.write() as run:
+            texts, count = [read_delivery_files(self.spark, new)] if new else [], len(new)
+            with _clear_header_errors():
+                if known:
+                    texts.append(pin(self._gained(read_delivery_files(self.spark, known))))
+                    count += texts[-1].select("source_file").distinct().count()
+                outcome = F.when(F.col("status") == "accepted", "accepted").otherwise("quarantined")
+                screened = screen_deliveries(stack(texts), erp).withColumn("outcome", outcome)
+                screened.write.parquet(run.path, partitionBy="outcome")
+            touched.write.parquet(f"{run.path}/uploads")
+        log.info("New rows of %d delivery files taken in from %s", count, inbox)
+        return count
 
     def accepted(self) -> DataFrame:
         return self._read("outcome=accepted", ACCEPTED)
@@ -108,20 +124,12 @@ class DeliveryIntake:
     def quarantined(self) -> DataFrame:
         return self._read("outcome=quarantined", QUARANTINED)
 
-    def _uploads(self, paths: str | list[str]) -> DataFrame:
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        facts = files.select("_metadata.file_path", "length", F.unix_micros("modificationTime"), F.sha2("content", 256))
-        return facts.toDF(*UPLOADS.names)
-
-    def _store(self, screened: DataFrame, path: str) -> None:
-        outcome = F.when(F.col("status") == "accepted", "accepted").otherwise("quarantined")
-        try:
-            screened.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
-        except (Py4JJavaError, PySparkException) as error:
-            complaint = re.search(r"(Number of column in )?CSV header .*?CSV file: \S+", str(error), re.DOTALL)
-            if complaint is None:
-                raise
-            raise SchemaError(f"Delivery files need the columns {', '.join(ACCEPTED.names)}. {complaint[0]}") from None
+    def _gained(self, text: DataFrame) -> DataFrame:
+        stored = stack(self._read(f"outcome={outcome}", ORIGIN) for outcome in ("accepted", "quarantined"))
+        sent = pin(text.groupBy(*text.columns).agg(F.count("*").alias("sent")))
+        taken = narrowed(stored, sent, "text_hash").groupBy(*ORIGIN.names).count()
+        surplus = sent.join(taken, ORIGIN.names, "left").withColumn("sent", F.col("sent") - or_zero("count"))
+        return repeated(surplus.drop("count"), "sent")
 
     def _read(self, part: str, schema: StructType) -> DataFrame:
         folders = [f"{run.path}/{part}" for run in self._runs.finished()]
@@ -129,8 +137,15 @@ class DeliveryIntake:
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty(self.spark, schema)
 
 
-def _file_paths(uploads: DataFrame) -> list[str]:
-    return sorted(literal_path(row.file) for row in uploads.select("file").collect())
+@contextmanager
+def _clear_header_errors() -> Iterator[None]:
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        complaint = re.search(r"(Number of column in )?CSV header .*?CSV file: \S+", str(error), re.DOTALL)
+        if complaint is None:
+            raise
+        raise SchemaError(f"Delivery files need the columns {', '.join(ACCEPTED.names)}. {complaint[0]}") from None
 
 
 def ingest_delivery_files(spark: SparkSession, source: Source, inbox: str, output: str | None = None) -> DataFrame:

@@ -125,6 +125,16 @@ def test_a_used_file_name_counts_again_only_with_other_content(spark, erp_with,
     assert values(intake.accepted(), "qty") == [1, 2]
 
 
+def test_a_grown_file_adds_only_its_new_rows_and_is_never_loaded_whole(spark, erp_with, inbox, tmp_path, with_settings):
+    erp, intake = erp_with(sale_order_line=[line()]), DeliveryIntake(spark, f"{tmp_path}/intake")
+    rows = ["1,1,,,,,\n", "9,1,,,,,\n", "1,1,,,,,\n", "1,,1,,,,\n", "1,1,,,,,\n"]
+    with with_settings({"spark.sql.sources.binaryFile.maxLength": "10"}):
+        for length in (2, 5):
+            (inbox / "van.csv").write_text(HEADER + "".join(rows[:length]))
+            assert intake.ingest(str(inbox), erp) == 1
+    assert values(intake.accepted(), "qty") == [1, 1, 1, None] and values(intake.quarantined(), "line_id") == [9]
+
+
 @pytest.mark.parametrize("header", [HEADER.replace("balance,", ""), HEADER.replace("balance", "weight")])
 def test_a_delivery_file_without_a_column_is_refused_and_nothing_is_stored(spark, nothing, inbox, tmp_path, header):
     (inbox / "good.csv").write_text(HEADER + "1,1,1,R,,,true\n")
