@@ -17,6 +17,7 @@ from stockroute.functions.profiles import first_profile, is_routed
 from stockroute.functions.text import referenced_id
 from stockroute.functions.workdays import Period, day_index
 from stockroute.operators.details import ORDER_DAY, Ids
+from stockroute.operators.frames import input_bytes
 from stockroute.operators.groups import join_groups
 from stockroute.sinks.versions import Versions
 from stockroute.sources.database import Database
@@ -54,7 +55,8 @@ class Erp:
     broadcasts a side once it has measured it as small, and shuffles it otherwise.
 
     Opening a table raises ``SchemaError`` if any of its files lacks a declared column, where a plain read would fill
-    that column with nulls.
+    that column with nulls. The ``layout`` is relied on only for a table that ``is_prepared``, which means that it is
+    still as ``prepare_extract`` wrote it.
     """
 
     def __init__(
@@ -64,9 +66,11 @@ class Erp:
         faults: Callable[[str], Sequence[Fault]] = lambda name: (),
         has_optional: Callable[[str], bool] = lambda name: False,
         layout: Layout = Layout(),
+        is_prepared: Callable[[str], bool] = lambda name: False,
     ):
         self.spark = spark
         self.has_optional = has_optional
+        self.is_prepared = is_prepared
         self._read = cache(read)
         self._faults = cache(faults)
         self._layout = layout
@@ -82,11 +86,18 @@ class Erp:
             indexes = record(**dict.fromkeys(_day_indexes(name), DATE))
             return spark.read.schema(StructType([*DECLARED[name], *indexes])).parquet(table_path(extract, name))
 
+        @cache
+        def is_prepared(name: str) -> bool:
+            return name in layout.table_bytes and input_bytes(read(name)) == layout.table_bytes[name]
+
         def faults(name: str) -> Sequence[Fault]:
-            # A prepared extract was written whole from checked tables, and its point is that few files are opened.
-            return () if layout.folder else schema_faults(spark, read(name).inputFiles(), DECLARED[name])
+            # A prepared table was written whole from a checked one, and its point is that few files are opened.
+            return () if is_prepared(name) else schema_faults(spark, read(name).inputFiles(), DECLARED[name])
+
+        def has_optional(name: str) -> bool:
+            return Location(spark, table_path(extract, name)).exists()
 
-        return cls(spark, read, faults, lambda name: Location(spark, table_path(extract, name)).exists(), layout)
+        return cls(spark, read, faults, has_optional, layout, is_prepared)
 
     @classmethod
     def from_normalised(cls, spark: SparkSession, read: Callable[[str], DataFrame]) -> Erp:
@@ -117,7 +128,8 @@ class Erp:
             lambda name: tables[name] if name in tables else self._unchecked(name),
             lambda name: () if name in tables else self._faults(name),
             lambda name: name in tables or self.has_optional(name),
-            self._layout.without(tables),
+            self._layout,
+            lambda name: name not in tables and self.is_prepared(name),
         )
 
     def around(self, orders: DataFrame) -> Erp:
@@ -140,14 +152,14 @@ class Erp:
 
     def within(self, table: str, columns: Names, first: Column | date, last: Column | date = date.max) -> Erp:
         """The same data, except that rows of ``table`` may be missing unless one of ``columns`` is on those days."""
-        if table not in self._layout.ids_per_cell:
+        if not self.is_prepared(table):
             return self
         rows = self._layout.on_days(self._stored(table), table, name_list(columns), F.lit(first), F.lit(last))
         return self.replacing(**{table: rows})
 
     def among(self, table: str, column: str, ids: DataFrame) -> Erp:
         """The same data, except that rows of ``table`` may be missing unless ``column`` holds one of ``ids``."""
-        if table not in self._layout.ids_per_cell:
+        if not self.is_prepared(table):
             return self
         return self.replacing(**{table: self._layout.with_ids(self._stored(table), table, column, ids)})
 
@@ -219,7 +231,7 @@ class Erp:
     @property
     def sold_lines(self) -> DataFrame:
         """The lines of confirmed orders, each with its order's columns. In a prepared extract nothing is shuffled."""
-        if not self._layout.buckets:
+        if not all(map(self.is_prepared, BUCKETED)):
             return self.lines.join(self.confirmed_orders, "order_id")
         paired = self.replacing(**{table: self._layout.bucketed(self.spark, table) for table in BUCKETED})
         return paired.lines.join(paired.confirmed_orders, ["order_id", SLICE]).drop(SLICE)

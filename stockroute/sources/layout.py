@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,10 +66,12 @@ NOTES = "_layout.json"
 class Layout:
     """What an extract has besides its tables, which for one that was not prepared is nothing.
 
-    ``ids_per_cell`` has an entry for each table with a guide.
+    ``table_bytes`` has each table's size as it was written, by which a later change to its files is noticed, and
+    ``ids_per_cell`` an entry for each table with a guide.
     """
 
     folder: str | None = None
+    table_bytes: dict[str, int] = field(default_factory=dict)
     ids_per_cell: dict[str, dict[str, int]] = field(default_factory=dict)
     buckets: int = 0
 
@@ -79,13 +81,8 @@ class Layout:
         return cls(folder, **json.loads(notes.read())) if notes.exists() else cls()
 
     def save(self, spark: SparkSession) -> None:
-        notes = {"ids_per_cell": self.ids_per_cell, "buckets": self.buckets}
-        Location(spark, f"{self.folder}/{NOTES}").create(json.dumps(notes))
-
-    def without(self, tables: Iterable[str]) -> Layout:
-        """What still holds once ``tables`` have been swapped for other rows."""
-        guides = {table: widths for table, widths in self.ids_per_cell.items() if table not in tables}
-        return replace(self, ids_per_cell=guides, buckets=self.buckets if BUCKETED.keys().isdisjoint(tables) else 0)
+        notes = asdict(self)
+        Location(spark, f"{notes.pop('folder')}/{NOTES}").create(json.dumps(notes))
 
     def on_days(self, rows: DataFrame, table: str, columns: list[str], first: Column, last: Column) -> DataFrame:
         """The ``rows`` of those folders in which one of ``columns`` has a day from ``first`` through ``last``."""
