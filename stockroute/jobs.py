@@ -121,6 +121,7 @@ GROUPS: dict[str, Sequence[Callable[..., DataFrame]]] = {
         figures.update_stock_and_prices,
         landing.publish_landed_tables,
         sync.sync_orders,
+        sync.sync_stock_and_prices,
         extract.extract_erp,
         extract.prepare_extract,
         extract.extract_and_summarise_orders,

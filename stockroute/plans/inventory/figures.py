@@ -225,6 +225,20 @@ def update_stock_and_prices(
     return figures.read()
 
 
+def stored_cover(tables: TableSet, erp: Erp) -> DataFrame:
+    """What ``stock_cover`` gives for the last batch's date, from ``ProductFigures.stored``."""
+    totals = tallied(tables.read("totals"))
+    flows = totals.where(F.col("measure") == "flow").select("product_id", "store", tallied_sum().alias("qty"))
+    sales = totals.where(F.col("measure") == "sales").withColumn("sales", tallied_sum().cast("decimal(26,3)"))
+    return cover_from(erp, flows, sales.select("product_id", "sales"), erp.purchase_lines)
+
+
+def with_stored_prices(tables: TableSet, erp: Erp) -> Erp:
+    """A source whose only invoice lines are the latest posted ones, which to the price reports are as good as all."""
+    latest = consolidated(tables.read("latest")).withColumn("invoice_state", F.lit(POSTED[0]))
+    return erp.replacing(account_invoice_line=latest)
+
+
 def reports_from_figures(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Write the replenishment, loss and margin reports from the stored figures, reading no move and no invoice line.
 
@@ -233,20 +247,14 @@ def reports_from_figures(spark: SparkSession, source: Source, output: str) -> Da
     tables = ProductFigures(spark, output).stored()
     if not tables.notes:
         raise FileNotFoundError(f"No batch has been applied to {tables.path} yet")
-    day, totals = parse_date(tables.notes["as_of"]), tallied(tables.read("totals"))
-    flows = totals.where(F.col("measure") == "flow").select("product_id", "store", tallied_sum().alias("qty"))
-    sales = totals.where(F.col("measure") == "sales")
-    sales = sales.select("product_id", tallied_sum().cast("decimal(26,3)").alias("sales"))
-    # To the price reports, the latest posted lines are as good as all lines.
-    latest = consolidated(tables.read("latest")).withColumn("invoice_state", F.lit(POSTED[0]))
-    erp = Erp.open(spark, source).replacing(account_invoice_line=latest)
+    erp, day = with_stored_prices(tables, Erp.open(spark, source)), parse_date(tables.notes["as_of"])
 
     def published(report: Report, rows: DataFrame, *issue: date) -> DataFrame:
         return report.publish(rows, output, *issue).selectExpr(f"'{report.name}' AS report", "count(*) AS row_count")
 
     counts = at_once(
         spark,
-        lambda: published(REPLENISHMENT_REPORT, cover_from(erp, flows, sales, erp.purchase_lines), day),
+        lambda: published(REPLENISHMENT_REPORT, stored_cover(tables, erp), day),
         lambda: published(LOSS_REPORT, products_sold_at_a_loss(erp)),
         lambda: published(MARGIN_REPORT, latest_prices(erp, day), day),
     )

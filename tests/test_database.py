@@ -11,21 +11,16 @@ from stockroute import Erp
 from stockroute.concurrency import side_by_side
 from stockroute.plans.inventory.stock_history import STOCK_HISTORY, load_stock_history
 from stockroute.plans.upkeep.backfill import copy_snapshots_to_database
-from stockroute.plans.upkeep.extract import (
-    ORDER_HEADERS,
-    IncompleteExtract,
-    copy_linked_tables,
-    extract_and_summarise_orders,
-    extract_erp,
-    extract_table,
-)
-from stockroute.plans.upkeep.sync import read_synced, sync_copy, sync_orders
+from stockroute.plans.upkeep.extract import ORDER_HEADERS, extract_and_summarise_orders, extract_erp
+from stockroute.plans.upkeep.sync import LEDGERS, read_synced, sync_copy, sync_orders, sync_stock_and_prices
 from stockroute.sinks.versions import Versions
+from stockroute.sources.copying import IncompleteExtract, copy_linked_tables, extract_table
 from stockroute.sources.cut import Cut
 from stockroute.sources.database import Database
 from stockroute.sources.digests import LONGEST_TEXT
 from stockroute.sources.normalised import ERP_TABLES, REFERENCES
 from stockroute.sources.schemas import ID, INVOICE_LINKS, TABLES, TEXT, SchemaError, record
+from stockroute.sources.synced import SyncedCopy
 from tests.support import frame, typed_rows, values, write_extract
 
 NOTES = record(id=ID, note=TEXT)
@@ -163,6 +158,32 @@ def test_a_sync_after_one_edit_fetches_and_rewrites_one_range(spark, database, t
     assert [after(), after()] == [(1, 1, 1, 0, 0), (1, 1, 0, 0, 0)]
 
 
+def test_the_figures_follow_the_database_even_where_only_a_header_or_a_unit_changes(spark, database, tmp_path):
+    arrival = dict(product_id=1, state="done", location_id=8, location_dest_id=12, write_date="2024-01-10")
+    invoice = dict(number="SAJ/1", type="out_invoice", state="open", date_invoice="2024-01-10")
+    tables = {
+        "product_uom": [dict(id=1, name="Piece", factor=1), dict(id=2, name="Pair", factor=0.5)],
+        "stock_move": [arrival | dict(id=number, product_uom=number, product_qty=10) for number in (1, 2)],
+        "account_invoice": [invoice | dict(id=number) for number in (1, 2)],
+        "account_invoice_line": [
+            dict(id=n, invoice_id=n, product_id=1, uos_id=1, quantity=3, price_unit=n) for n in (1, 2)
+        ],
+    }
+    for table, rows in tables.items():
+        insert(database, table, ERP_TABLES[table], *rows)
+    database.execute('ALTER TABLE account_invoice_line DROP COLUMN "uom_id"')
+
+    def figures(day: str) -> list:
+        return values(sync_stock_and_prices(spark, day, tmp_path), "qoh", "sales_qty", "sale_unit_price")
+
+    assert figures("2024-01-19") == [(30, 6, 2)]
+    # This run stops after its copy, so the next has two to take in.
+    database.execute("""UPDATE account_invoice SET "state" = 'cancel' WHERE "id" = 2""")
+    SyncedCopy(spark, f"{tmp_path}/synced_ledgers", LEDGERS).refresh(database)
+    database.execute('DELETE FROM stock_move WHERE "id" = 1', 'UPDATE product_uom SET "factor" = 0.25 WHERE "id" = 2')
+    assert figures("2024-01-20") == [(40, 3, 1)]
+
+
 def test_deletions_during_a_copy_do_not_hide_a_lost_row(spark, database, tmp_path, monkeypatch):
     insert(database, "notes", NOTES, *[{"id": number} for number in range(9)])
     read, faults = database.read, iter(["id != 7", "true", "id != 2", "true"])
