@@ -28,15 +28,21 @@ class _Parts:
 
     Whenever the last ``fold_every`` parts hold equally many batches they are folded into one. Reads thus stay short,
     and a row is rewritten only a few times however long a stream runs.
+
+    To a writer of a later ``generation`` than the stored one, the table is empty. Others see that with its first batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold_every: int = FOLD_EVERY):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, fold_every: int = FOLD_EVERY, generation: int = 0
+    ):
         self.spark = spark
         self.schema = self._stored_schema = schema
         self._fold_every = fold_every
         self._versions = Versions(spark, path)
         newest = next(self._versions.finished(), None)
-        self._parts, self._batch_id = (newest.notes["parts"], newest.notes["batch_id"]) if newest else ({}, -1)
+        notes = newest.notes if newest and newest.notes.get("generation", 0) >= generation else {}
+        self._parts, self._batch_id = notes.get("parts", {}), notes.get("batch_id", -1)
+        self._generation = notes.get("generation", generation)
 
     def _add(self, rows: DataFrame, batch_id: int | None) -> None:
         if batch_id is not None and batch_id <= self._batch_id:
@@ -64,7 +70,7 @@ class _Parts:
         with self._versions.write() as version:
             rows.withColumn(WRITTEN_IN, F.lit(version.number)).write.parquet(version.path)
             parts[version.name] = sum(map(parts.pop, replaces)) or 1
-            version.notes.update(parts=parts, batch_id=batch_id)
+            version.notes.update(parts=parts, batch_id=batch_id, generation=self._generation)
         self._parts, self._batch_id = parts, batch_id
 
 
@@ -81,10 +87,8 @@ class BatchLog(_Parts):
 class KeyedTable(_Parts):
     """A table with one row per key, in which a later batch's row replaces an earlier one."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = FOLD_EVERY
-    ):
-        super().__init__(spark, path, schema, fold_every)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], **options: int):
+        super().__init__(spark, path, schema, **options)
         self.key = list(key)
         self._stored_schema = StructType([*schema, *record(**{REMOVED: FLAG, WRITTEN_IN: INTEGER})])
 

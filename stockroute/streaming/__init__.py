@@ -2,5 +2,6 @@
 
 Source rows come days late and out of order, so no stream uses a watermark: a result is the same for any split into
 batches and any order of arrival. Each job takes what has arrived and returns, or with ``every="1 minute"`` keeps
-running. Started again with the same ``output``, it goes on from where it stopped.
+running. Started again with the same ``output``, it goes on from where it stopped. Where a replaced table has
+changed or lost a row that was taken in, the job rebuilds its tables, so they always equal those of a fresh run.
 """

@@ -9,11 +9,10 @@ from pyspark.sql.types import DecimalType
 from stockroute.functions.amounts import total, with_doubles
 from stockroute.operators.frames import stack
 from stockroute.plans.logistics.backlog import traceable_batch
-from stockroute.sinks.batch_tables import BatchLog, KeyedTable
 from stockroute.sources.erp import Erp
 from stockroute.sources.schemas import COUNT, DOUBLE, FLAG, ID, QUANTITY, TIME, record
 from stockroute.storage import cached
-from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.runner import StreamJob, follows_edits
 
 STATUSES = record(
     line_id=ID, report_count=COUNT, delivered=DecimalType(26, 3), last_sync=TIME, balance=QUANTITY, processed=FLAG
@@ -42,14 +41,15 @@ def line_statuses(reports: DataFrame) -> DataFrame:
     )
 
 
+@follows_edits
 def stream_delivery_status(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the delivery status of every order line current. Reports without a line or a time go to quarantine."""
     job = StreamJob(spark, source, "stream_delivery_status", output, every)
     reports = job.feed("ofs_delivery")
-    quarantine = BatchLog(spark, f"{job.folder}/quarantine", reports.schema)
-    statuses = KeyedTable(spark, f"{job.folder}/statuses", STATUSES, ["line_id"])
+    quarantine = job.batch_log("quarantine", reports.schema)
+    statuses = job.keyed_table("statuses", STATUSES, ["line_id"])
     usable = F.col("line_id").isNotNull() & F.col("date_sync").isNotNull()
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -70,12 +70,13 @@ def window_counts(reports: DataFrame, hours: int) -> DataFrame:
     return windows.selectExpr("window.start AS window_start", "window.end AS window_end", "report_count", "unprocessed")
 
 
+@follows_edits
 def stream_backlog_windows(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None, hours: int = 6
 ) -> DataFrame:
     """Watch the share of unprocessed deliveries over sliding windows, to catch an invoicing outage within hours."""
     job = StreamJob(spark, source, "stream_backlog_windows", output, every)
-    windows = KeyedTable(spark, f"{job.folder}/windows", BACKLOG_WINDOWS, ["window_start"])
+    windows = job.keyed_table("windows", BACKLOG_WINDOWS, ["window_start"])
 
     # Joining inside the batch, unlike a stream-to-table join, sees the lines and orders added since the stream began.
     def update(reports: DataFrame, batch_id: int) -> None:
@@ -93,5 +94,5 @@ def stream_backlog_windows(
         )
         windows.upsert(changed.withColumn("unprocessed_share", F.col("unprocessed") / F.col("report_count")), batch_id)
 
-    job.run(job.feed("ofs_delivery").select("line_id", "date_sync", "processed"), update)
+    job.run(job.feed("ofs_delivery", "line_id", "date_sync", "processed"), update)
     return windows.read()

@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroute.operators.groups import join_groups
+from stockroute.operators.changes import WEIGHT, differences
+from stockroute.operators.details import Ids
+from stockroute.operators.frames import row_hash
 from stockroute.sinks.versions import Versions
 from stockroute.sources.erp import Erp, current_extract, table_path
-from stockroute.sources.schemas import TABLES
 from stockroute.storage import Location, pin, scratch
 
-log = logging.getLogger(__name__)
-
 # A backlog of files is worked off in about this many batches, so that a stop costs only part of the work.
 CATCH_UP_BATCHES = 3
 
 
+class SourceEdited(Exception):
+    """A table no longer has a row that a stream has taken in."""
+
+
+@dataclass(frozen=True)
 class Feed:
-    """The rows of a one-file table, or of a table in a versioned extract, each added once: when it is first ``ready``.
+    """The ``wanted`` rows and columns of a one-file table, or of a table in a versioned extract, each added once.
 
-    A stream cannot take a row back, so later edits and removals are not passed on. They are counted in a warning.
+    If a row is edited in those columns or removed afterwards, ``SourceEdited`` is raised. With ``append_only``, an
+    edited row is added once more instead, and a removal is passed over.
     """
 
-    def __init__(self, spark: SparkSession, source: str, table: str, path: str, ready: Column):
-        self.spark, self.source, self.table, self.path, self.ready = spark, source, table, path, ready
+    spark: SparkSession
+    source: str
+    table: str
+    path: str
+    wanted: Callable[[DataFrame], DataFrame]
+    append_only: bool = False
 
     def refresh(self) -> None:
         """Add the rows that the table has gained, unless it is still the same file or version."""
@@ -38,21 +47,19 @@ class Feed:
         if (last := next(additions.finished(), None)) and last.notes.get("origin") == origin:
             return
         with scratch(), additions.write() as addition:
-            rows = Erp.from_parquet(self.spark, extract).table(self.table).where(self.ready)
+            rows = self.wanted(Erp.from_parquet(self.spark, extract).table(self.table))
             if additions.folder.exists():
                 rows = pin(self._not_fed_yet(rows))
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / CATCH_UP_BATCHES)).parquet(addition.path)
             addition.notes["origin"] = origin
 
     def _not_fed_yet(self, rows: DataFrame) -> DataFrame:
+        """Only the rows' hashes are compared over the whole table. Whole rows meet just where those differ."""
         # The files of an addition that was stopped halfway count too, since the stream will read them.
-        fed = self.spark.read.schema(TABLES[self.table]).parquet(self.path, recursiveFileLookup=True)
-        key = ["id"] if "id" in rows.columns else [name for name in rows.columns if name != "processed"]
-        outdated = pin(_numbered(fed.exceptAll(rows), key).select(*key, "nth"))
-        if count := outdated.count():
-            log.warning("%d rows of %s were edited or removed after the stream had taken them in", count, self.table)
-        return join_groups(_numbered(rows.exceptAll(fed), key), outdated, [*key, "nth"], "left_anti").drop("nth")
-
-
-def _numbered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.withColumn("nth", F.row_number().over(Window.partitionBy(*key).orderBy(*rows.columns)))
+        fed = self.spark.read.schema(rows.schema).parquet(self.path, recursiveFileLookup=True)
+        fed, rows = (side.withColumn("hash", row_hash(side.columns)) for side in (fed, rows))
+        changes = pin(differences(fed.select("hash", F.lit(1).alias(WEIGHT)), rows.select("hash")))
+        if not self.append_only and (count := changes.where(F.col(WEIGHT) < 0).count()):
+            raise SourceEdited(f"{count} rows of {self.table} were edited or removed after they had been taken in")
+        gained = Ids.of(changes.where(F.col(WEIGHT) > 0), "hash")
+        return gained.narrow(rows, "hash").exceptAll(gained.narrow(fed, "hash")).drop("hash")

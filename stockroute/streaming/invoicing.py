@@ -16,10 +16,11 @@ from stockroute.codes import CUSTOMER_INVOICE, POSTED
 from stockroute.functions.workdays import day_of, time_slot
 from stockroute.operators.details import narrowed
 from stockroute.operators.frames import stack
-from stockroute.sinks.batch_tables import REMOVED, BatchLog, KeyedTable
-from stockroute.sources.schemas import DATE, ID, TIME, record
+from stockroute.sinks.batch_tables import REMOVED
+from stockroute.sources.erp import Erp
+from stockroute.sources.schemas import DATE, ID, INVOICE_LINKS, TIME, record
 from stockroute.storage import cached
-from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.runner import StreamJob, follows_edits
 
 # A delivery is an event without an invoice line.
 EVENTS = record(line_id=ID, happened_at=TIME, day=DATE, invoice_line_id=ID, invoice_id=ID)
@@ -27,8 +28,8 @@ MATCHES = record(line_id=ID, date_sync=TIME, invoice_line_id=ID, invoice_id=ID,
 DELIVERY = ["line_id", "date_sync"]
 
 
-def as_events(reports: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    billed = invoice_lines.where((F.col("invoice_type") == CUSTOMER_INVOICE) & F.col("invoice_state").isin(*POSTED))
+def as_events(reports: DataFrame, posted_lines: DataFrame) -> DataFrame:
+    billed = posted_lines.where(F.col("invoice_type") == CUSTOMER_INVOICE)
     events = stack(
         [
             reports.selectExpr("line_id", "date_sync AS happened_at"),
@@ -37,7 +38,16 @@ def as_events(reports: DataFrame, invoice_lines: DataFrame) -> DataFrame:
             ),
         ]
     )
-    return events.dropna(subset=["line_id", "happened_at"]).withColumn("day", day_of("happened_at"))
+    return events.dropna(subset="happened_at").withColumn("day", day_of("happened_at"))
+
+
+def per_order_line(erp: Erp, events: DataFrame) -> DataFrame:
+    """Each event once for every order line that it concerns. A merged invoice line bills several."""
+    if erp.has_optional(INVOICE_LINKS):
+        billed = events.dropna(subset="invoice_line_id").drop("line_id")
+        links = narrowed(erp.table(INVOICE_LINKS).toDF("line_id", "invoice_line_id"), billed, "invoice_line_id")
+        events = stack([events.where(F.isnull("invoice_line_id")), billed.join(links.distinct(), "invoice_line_id")])
+    return events.dropna(subset="line_id")
 
 
 def distinct_deliveries(events: DataFrame) -> DataFrame:
@@ -75,9 +85,10 @@ def table_changes(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def _near_any(days: Iterable[int], margin: int) -> Column:
     """Whether ``day`` is within ``margin`` of one of ``days``. A stray date adds its own few days, not all between."""
     near = sorted({day + shift for day in days for shift in range(-margin, margin + 1)})
-    return F.expr("day IN ({})".format(", ".join(f"date_from_unix_date({day})" for day in near)))
+    return F.expr("day IN ({})".format(", ".join(f"date_from_unix_date({day})" for day in near) or "NULL"))
 
 
+@follows_edits
 def stream_delivery_invoice_match(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None, hours: int = 168
 ) -> DataFrame:
@@ -86,16 +97,15 @@ def stream_delivery_invoice_match(
     A delivery without any has one row, whose invoice columns are null.
     """
     job, tolerance = StreamJob(spark, source, "stream_delivery_invoice_match", output, every), timedelta(hours=hours)
-    seen = BatchLog(spark, f"{job.folder}/events", EVENTS)
-    matches = KeyedTable(spark, f"{job.folder}/matches", MATCHES, [*DELIVERY, "invoice_line_id"])
+    seen = job.batch_log("events", EVENTS)
+    matches = job.keyed_table("matches", MATCHES, [*DELIVERY, "invoice_line_id"])
     margin = tolerance.days + 1
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
+        with cached(batch) as unlinked:
+            arrived = per_order_line(Erp.open(spark, source), unlinked)
             # Days are taken as numbers, of which the calendar has only so many, and which cannot overflow at its ends.
             (days,) = arrived.agg(F.collect_set(F.unix_date("day"))).first()
-            if not days:
-                return
             nearby = seen.read().where(_near_any(days, margin))
             earlier = narrowed(nearby, arrived, "line_id").withColumn("is_new", F.lit(False))
             events = stack([arrived.withColumn("is_new", F.lit(True)), earlier])
@@ -107,6 +117,7 @@ def stream_delivery_invoice_match(
             # The events are stored last, so that a batch which is handed over again still finds them new.
             seen.append(arrived, batch_id)
 
-    posted = job.feed("account_invoice_line", ready=F.col("invoice_state").isin(*POSTED))
+    used = ["id", "invoice_id", "invoice_type", "sale_line_id", "create_date"]
+    posted = job.feed("account_invoice_line", *used, ready=F.col("invoice_state").isin(*POSTED))
     job.run(as_events(job.feed("ofs_delivery"), posted), update)
     return matches.read()

@@ -15,10 +15,9 @@ from pyspark.sql.types import DecimalType
 from stockroute.functions.amounts import or_zero, with_doubles
 from stockroute.operators.frames import conform
 from stockroute.plans.sales.order_lines import CONFIRMED_ORDER_LINES, confirmed_order_lines
-from stockroute.sinks.batch_tables import KeyedTable
 from stockroute.sources.erp import Erp
 from stockroute.sources.schemas import COUNT, ID, TIME, record
-from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.runner import StreamJob, follows_edits
 from stockroute.streaming.state import fold_by_key
 
 # Executors get this module's functions with the task, so the package need not be installed on them.
@@ -27,13 +26,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BURSTS = record(customer_id=ID, first_at=TIME, last_at=TIME, order_count=COUNT, amount_total=DecimalType(28, 2))
 
 
+@follows_edits
 def stream_confirmed_order_lines(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Feed the snapshot of confirmed order lines as the lines arrive, and return the snapshot.
 
     Each batch sees orders, products and partners as they are then. A line whose order is confirmed only later is left
-    to the daily load, which fills the same table.
+    to the daily load, which may fill the same table at the same time. As ever, a stored row is not changed.
     """
     job = StreamJob(spark, source, "stream_confirmed_order_lines", output, every)
     snapshot = CONFIRMED_ORDER_LINES.table(spark, job.root)
@@ -41,7 +41,8 @@ def stream_confirmed_order_lines(
     def load(lines: DataFrame, _: int) -> None:
         snapshot.append(confirmed_order_lines(Erp.open(spark, source).replacing(sale_order_line=lines).around_lines()))
 
-    job.run(job.feed("sale_order_line").drop("name"), load)
+    used = ["id", "order_id", "product_id", "product_uom_qty", "price_unit"]
+    job.run(job.feed("sale_order_line", *used, append_only=True), load)
     return snapshot.read()
 
 
@@ -56,6 +57,7 @@ def merge_bursts(gap_microseconds: int, bursts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"customer_id": customers[firsts], "first_at": starts[firsts], **totals})
 
 
+@follows_edits
 def stream_order_bursts(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None, gap_minutes: int = 60
 ) -> DataFrame:
@@ -64,10 +66,11 @@ def stream_order_bursts(
     The stored table also holds lone orders, since a late order can turn one into a burst or join two bursts together.
     """
     job = StreamJob(spark, source, "stream_order_bursts", output, every)
-    bursts = KeyedTable(spark, f"{job.folder}/bursts", BURSTS, ["customer_id", "first_at"])
+    bursts = job.keyed_table("bursts", BURSTS, ["customer_id", "first_at"])
     entered = F.col("create_date")
     alone = {"first_at": entered, "last_at": entered, "order_count": F.lit(1), "amount_total": or_zero("amount_total")}
-    orders = job.feed("sale_order", ready=F.isnotnull("customer_id") & entered.isNotNull()).withColumns(alone)
+    ready = F.isnotnull("customer_id") & entered.isNotNull()
+    orders = job.feed("sale_order", "customer_id", "create_date", "amount_total", ready=ready).withColumns(alone)
     merge = partial(merge_bursts, gap_minutes * 60_000_000)
     job.run(fold_by_key(conform(orders, BURSTS), bursts.key, merge), bursts.upsert)
     return with_doubles(bursts.read().where(F.col("order_count") > 1))

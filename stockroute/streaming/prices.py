@@ -13,11 +13,11 @@ from pyspark.sql.types import ArrayType
 from stockroute.functions.amounts import with_doubles
 from stockroute.operators.frames import stack
 from stockroute.plans.pricing.price_history import EDIT_ORDER, list_price_items, readable, unreadable
-from stockroute.sinks.batch_tables import REMOVED, BatchLog, KeyedTable
+from stockroute.sinks.batch_tables import REMOVED
 from stockroute.sources.erp import Erp
 from stockroute.sources.schemas import COUNT, ID, INTEGER, MONEY, TIME, record
 from stockroute.storage import cached
-from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.runner import StreamJob, follows_edits
 from stockroute.streaming.state import fold_by_key
 
 # Executors get this module's functions with the task, so the package need not be installed on them.
@@ -36,14 +36,15 @@ def last_two_edits(edits: pd.DataFrame) -> pd.DataFrame:
     return edits.assign(edit_count=templates["edit_count"].transform("sum").where(recency == 0, 0))[recency < 2]
 
 
+@follows_edits
 def stream_current_prices(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each template's current and previous list price up to date, and set aside edits that cannot be read."""
     job = StreamJob(spark, source, "stream_current_prices", output, every)
     items = list_price_items(Erp.open(spark, source).replacing(auditlog_log=job.feed("auditlog_log")))
-    prices = KeyedTable(spark, f"{job.folder}/prices", PRICES, [TEMPLATE])
-    set_aside = BatchLog(spark, f"{job.folder}/unreadable", unreadable(items).schema)
+    prices = job.keyed_table("prices", PRICES, [TEMPLATE])
+    set_aside = job.batch_log("unreadable", unreadable(items).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         latest_first = F.sort_array(F.collect_list(F.struct(*EDIT.names)), asc=False).alias("last_edits")

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from stockroute.operators.frames import empty
 from stockroute.session import PARTITIONS_SETTING, fixed_partitions
+from stockroute.sinks.batch_tables import BatchLog, KeyedTable
+from stockroute.sinks.commits import CommitLog
 from stockroute.sources.erp import Erp, current_extract, table_path
 from stockroute.storage import Location, output_root, scratch
-from stockroute.streaming.feeds import CATCH_UP_BATCHES, Feed
+from stockroute.streaming.feeds import CATCH_UP_BATCHES, Feed, SourceEdited
+
+log = logging.getLogger(__name__)
 
 MAX_FILES_PER_BATCH = 2_000
 REFRESH_SECONDS = 30
@@ -24,8 +31,26 @@ FILE_OPTIONS = {"maxFileAge": "3650000d", "recursiveFileLookup": "true"}
 _STARTING = threading.Lock()
 
 
+def follows_edits(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a streaming job start its next generation whenever a row that it has taken in is edited or removed."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        while True:
+            try:
+                return job(*arguments, **options)
+            except SourceEdited as edit:
+                log.warning("%s: %s, so its tables are being rebuilt", job.__name__, edit)
+
+    return run
+
+
 class StreamJob:
-    """One streaming job, with its tables and its checkpoint in the folder ``<output>/<name>``."""
+    """One streaming job, with its tables and its checkpoint in the folder ``<output>/<name>``.
+
+    A latest value or a burst cannot give a row back. So after an edit in the source, a new ``generation`` of the job
+    starts from a checkpoint of its own and takes in all rows again. Its first batch then replaces the job's tables.
+    """
 
     def __init__(self, spark: SparkSession, source: str, name: str, output: str | None, every: str | None):
         self.spark = spark
@@ -33,25 +58,39 @@ class StreamJob:
         self.every = every
         self.root = output_root(spark, output)
         self.folder = f"{self.root}/{name}"
+        self._restarts = CommitLog(spark, self.folder)
+        self.generation = self._restarts.newest().number
+        self._progress = f"{self.folder}/generation-{self.generation}" if self.generation else self.folder
         self._feeds: list[Feed] = []
 
-    def feed(self, table: str, ready: Column | None = None) -> DataFrame:
-        """The ``ready`` rows of a source table as a stream.
+    def keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, generation=self.generation)
+
+    def batch_log(self, name: str, schema: StructType) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, generation=self.generation)
+
+    def feed(self, table: str, *columns: str, ready: Column | None = None, append_only: bool = False) -> DataFrame:
+        """The ``ready`` rows of a source table as a stream, with just ``columns`` if any are named.
 
         A folder is followed in place, and files that are added to it are picked up. A table that is replaced instead,
         being one file or part of a versioned extract, is followed through a ``Feed``.
         """
-        ready, extract = F.lit(True) if ready is None else ready, current_extract(self.spark, self.source)
-        schema = Erp.from_parquet(self.spark, extract).table(table).schema
-        stored = Location(self.spark, table_path(extract, table))
-        backlog = stored.entry_count() if stored.is_folder() else 0
-        if extract != str(self.source) or not stored.is_folder():
-            stored = Location(self.spark, f"{self.folder}/feeds/{table}")
-            self._feeds.append(Feed(self.spark, self.source, table, stored.path, ready))
-            self._feeds[-1].refresh()
-        share = MAX_FILES_PER_BATCH if self.every else min(max(backlog // CATCH_UP_BATCHES, 1), MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(schema).options(**FILE_OPTIONS, maxFilesPerTrigger=share)
-        return reader.parquet(stored.path).where(ready)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows.where(F.lit(True) if ready is None else ready).select(*columns or "*")
+
+        extract = current_extract(self.spark, self.source)
+        erp, stored = Erp.from_parquet(self.spark, extract), Location(self.spark, table_path(extract, table))
+        in_place = extract == str(self.source) and stored.is_folder() and not erp.is_prepared(table)
+        rows, backlog = erp.table(table), stored.entry_count() if stored.is_folder() else 0
+        share = MAX_FILES_PER_BATCH if self.every or self.generation else max(backlog // CATCH_UP_BATCHES, 1)
+        reader = self.spark.readStream.options(**FILE_OPTIONS, maxFilesPerTrigger=min(share, MAX_FILES_PER_BATCH))
+        if in_place:
+            return wanted(reader.schema(rows.schema).parquet(stored.path))
+        feed = Feed(self.spark, self.source, table, f"{self._progress}/feeds/{table}", wanted, append_only)
+        self._feeds.append(feed)
+        self._refresh(feed)
+        return reader.schema(wanted(rows).schema).parquet(feed.path)
 
     def run(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> None:
         """Hand each batch of new or changed rows, and its id, to ``on_batch`` until the stream ends or is stopped.
@@ -68,17 +107,24 @@ class StreamJob:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = self._start(
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self._progress}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(handle)
         )
         try:
             while not query.awaitTermination(REFRESH_SECONDS):
                 for feed in self._feeds:
-                    feed.refresh()
+                    self._refresh(feed)
         finally:
             query.stop()
 
+    def _refresh(self, feed: Feed) -> None:
+        try:
+            feed.refresh()
+        except SourceEdited as edit:
+            self._restarts.commit_after(self._restarts.newest(), {"reason": str(edit)})
+            raise
+
     def _start(self, query: DataStreamWriter) -> StreamingQuery:
         """A query keeps a state store for each shuffle partition that the session has at the moment it starts."""
         with _STARTING:

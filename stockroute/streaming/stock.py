@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from stockroute.codes import SITES
 from stockroute.functions.amounts import base_quantity, total, with_doubles
-from stockroute.sinks.batch_tables import KeyedTable
-from stockroute.streaming.runner import StreamJob
+from stockroute.streaming.runner import StreamJob, follows_edits
 
 
 def site_balances(moves: DataFrame, locations: Sequence[int] = SITES) -> DataFrame:
@@ -34,12 +33,14 @@ def site_balances(moves: DataFrame, locations: Sequence[int] = SITES) -> DataFra
     )
 
 
+@follows_edits
 def stream_stock_on_hand(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each product's stock per site current as moves arrive. A batch stores only the balances it changed."""
     job = StreamJob(spark, source, "stream_stock_on_hand", output, every)
-    changed = site_balances(job.feed("stock_move", ready=F.col("state") == "done"))
-    balances = KeyedTable(spark, f"{job.folder}/balances", changed.schema, ["product_id", "location_id"])
+    used = ["product_id", "location_id", "location_dest_id", "product_qty", "uom_factor", "state", "write_date"]
+    changed = site_balances(job.feed("stock_move", *used, ready=F.col("state") == "done"))
+    balances = job.keyed_table("balances", changed.schema, ["product_id", "location_id"])
     job.run(changed, balances.upsert)
     return with_doubles(balances.read())

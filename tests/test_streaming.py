@@ -14,12 +14,12 @@ from stockroute.jobs import GROUPS
 from stockroute.plans.upkeep.extract import prepare_extract
 from stockroute.sinks.batch_tables import BatchLog
 from stockroute.sources.erp import DECLARED
-from stockroute.sources.schemas import TABLES, TEXT, record
+from stockroute.sources.schemas import INVOICE_LINKS, TABLES, TEXT, record
 from stockroute.storage import Location, pin
 from stockroute.streaming.deliveries import stream_delivery_status
 from stockroute.streaming.feeds import CATCH_UP_BATCHES
 from stockroute.streaming.invoicing import stream_delivery_invoice_match
-from stockroute.streaming.orders import stream_order_bursts
+from stockroute.streaming.orders import stream_confirmed_order_lines, stream_order_bursts
 from stockroute.streaming.prices import stream_current_prices
 from stockroute.streaming.runner import StreamJob
 from stockroute.streaming.stock import stream_stock_on_hand
@@ -157,9 +157,32 @@ def test_a_replaced_table_adds_its_new_rows_and_doubles_none(spark, tmp_path, ve
     assert on_hand(receipt(product_qty=10), receipt(product_qty=100, state="draft")) == [10]
     edited = receipt(product_qty=10, picking_id=7)
     assert on_hand(edited, receipt(product_qty=100), receipt(product_qty=5)) == [115]
+    assert "were edited" not in caplog.text
+    assert on_hand(edited, receipt(product_qty=100, state="cancel"), receipt(product_qty=5)) == [15]
     assert "1 rows of stock_move were edited" in caplog.text
 
 
+def test_after_edits_and_removals_in_replaced_tables_the_streams_equal_a_fresh_run(spark, tmp_path):
+    before, others = messy_tables(seed=2), messy_tables(seed=3)
+    after = {name: [*rows[:100], *others[name][100:130], *rows[130:-20]] for name, rows in before.items()}
+    jobs = [job for job in GROUPS["Streams"] if job is not stream_confirmed_order_lines]
+    for tables in (before, after):
+        source = write_extract(tmp_path / "source", **tables)
+        results = side_by_side(spark, lambda job: job(spark, source, tmp_path).toArrow(), jobs)
+    for job, result in zip(jobs, results):
+        assert_same_rows(result, duckdb_over(source).sql(sql_definitions()[job.__name__]).to_arrow_table())
+
+
+def test_a_merged_invoice_line_settles_the_deliveries_of_all_its_order_lines(spark, tmp_path):
+    tables = {
+        "ofs_delivery": [{"line_id": number, "date_sync": "2024-01-10"} for number in (1, 2, 3)],
+        "account_invoice_line": [invoice_line(id=7, sale_line_id=1, create_date="2024-01-11")],
+        INVOICE_LINKS: [{"order_line_id": number, "invoice_line_id": 7} for number in (1, 2, 2)],
+    }
+    matches = stream_delivery_invoice_match(spark, arrive(tmp_path, **tables))
+    assert values(matches, "line_id", "invoice_line_id") == [(1, 7), (2, 7), (3, None)]
+
+
 def test_dates_at_the_end_of_the_calendar_stop_no_stream(spark, tmp_path):
     last = "9999-12-31 23:59:59.999999"
     tables = {
