@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockroute.operators.frames import conform, empty
+from stockroute.operators.frames import conform, empty, input_bytes
 from stockroute.sinks.batch_tables import FOLD_EVERY
 from stockroute.sinks.commits import CommitLog
 from stockroute.storage import new_folder
@@ -26,8 +26,10 @@ class TableSet:
     """The tables as they were when this object was made, with the changes that have been made through it since.
 
     Nobody else sees those changes before ``commit``, and then all at once. After that, or after a failure, make a new
-    object. Each append is a folder, and ``fold_every`` folders of one age are folded into one, so reads stay short.
-    Different tables may be changed from different threads.
+    object. Different tables may be changed from different threads.
+
+    Each append is a folder. The newest are folded into one once there are ``fold_every``, so reads stay short. A large
+    folder takes part only when the newer ones have grown as large together, so history is seldom rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table], fold_every: int = FOLD_EVERY):
@@ -38,7 +40,7 @@ class TableSet:
         self._log = CommitLog(spark, path)
         self._base = self._log.newest()
         self.notes = self._base.state.get("notes", {})
-        # For each table its folders, oldest first, with the number of appends that each holds.
+        # For each table its folders, oldest first, with their sizes in bytes.
         self._folders = {name: dict(self._base.state.get("folders", {}).get(name, {})) for name in tables}
 
     def read(self, name: str) -> DataFrame:
@@ -46,14 +48,12 @@ class TableSet:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return their stored copy."""
-        folders, added = self._folders[name], self._write(name, rows)
-        folders[added] = 1
-        while len(last := list(folders)[-self._fold_every :]) == self._fold_every:
-            if folders[last[0]] != folders[last[-1]]:
-                break
-            folded = self._write(name, self._tables[name].fold(self._scan(name, last)))
-            folders[folded] = sum(map(folders.pop, last))
-        return self._scan(name, [added])
+        added, folders = self._write(name, rows), self._folders[name]
+        if len(due := _outgrown(folders)) >= self._fold_every:
+            self._write(name, self._tables[name].fold(self._scan(name, due)).hint("rebalance"))
+            for folder in due:
+                del folders[folder]
+        return added
 
     def clear(self, name: str) -> None:
         """Let a table start afresh. Its files stay, for the readers of earlier commits."""
@@ -63,12 +63,25 @@ class TableSet:
         """Publish all changes, or raise ``ConcurrentChange`` if another writer has committed since they were begun."""
         self._log.commit_after(self._base, {"folders": self._folders, "notes": notes})
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        table, folder = self._tables[name], new_folder(f"{self.path}/{name}", "part")
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        table, path = self._tables[name], new_folder(f"{self.path}/{name}", "part")
         rows = conform(rows, table.schema)
-        (rows.orderBy(*table.order) if table.order else rows).write.parquet(folder)
-        return folder.rpartition("/")[2]
+        (rows.orderBy(*table.order) if table.order else rows).write.parquet(path)
+        folder = path.rpartition("/")[2]
+        stored = self._scan(name, [folder])
+        self._folders[name][folder] = input_bytes(stored)
+        return stored
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema, paths = self._tables[name].schema, [f"{self.path}/{name}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
+
+
+def _outgrown(sizes: dict[str, int]) -> list[str]:
+    """The oldest folder that is no larger than all newer ones together, and those newer ones."""
+    folders, newer = list(sizes), sum(sizes.values())
+    for place, folder in enumerate(folders):
+        newer -= sizes[folder]
+        if sizes[folder] <= newer:
+            return folders[place:]
+    return []

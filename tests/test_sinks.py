@@ -10,6 +10,7 @@ from stockroute import Period
 from stockroute.sinks.batch_tables import BatchLog, KeyedTable
 from stockroute.sinks.csv_reports import Report, read_report
 from stockroute.sinks.snapshots import SnapshotTable
+from stockroute.sinks.table_sets import Table, TableSet
 from stockroute.sources.schemas import DATE, ID, TEXT, record
 from stockroute.storage import Location, pin, repin, scratch, shared_folder
 from tests.support import csv_column, csv_files, frame, values
@@ -115,6 +116,24 @@ def test_a_batch_log_skips_a_replayed_batch(spark, tmp_path):
     assert values(BatchLog(spark, str(tmp_path), record(id=ID)).read(), "id") == [0, 0, 1, 1]
 
 
+def test_a_table_set_changes_as_one_and_folds_small_appends_without_its_history(spark, tmp_path):
+    def opened():
+        return TableSet(spark, str(tmp_path), dict.fromkeys("ab", Table(record(id=ID))), fold_every=3)
+
+    def add(first, end):
+        tables = opened()
+        added = [tables.append(name, spark.range(first, end, 1, 1)) for name in "ab"]
+        assert opened().notes.get("rows", 0) == opened().read("a").count() == first
+        tables.commit(rows=end)
+        return added[0].inputFiles()
+
+    history = add(0, 10_000)
+    for first in range(10_000, 10_004):
+        add(first, first + 1)
+    files = opened().read("a").inputFiles()
+    assert len(files) == 3 and history[0] in files and values(opened().read("b"), "id") == list(range(10_004))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = pin(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
