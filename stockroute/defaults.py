@@ -1,10 +1,14 @@
 """Dates that a job uses when it is called from Python without any.
 
-They are fixed so that such a call is repeatable, and they describe one twelve-week trading season. The command line
-never uses them: it takes its dates from the arguments or the clock.
+They are fixed so that such a call is repeatable, and they describe one twelve-week trading season. The first use of
+each is logged as a warning. The command line never uses them: it takes its dates from the arguments or the clock.
 """
 
+import logging
 from datetime import date
+from functools import cache
+
+log = logging.getLogger(__name__)
 
 SEASON_START = date(2023, 11, 6)
 SEASON_END = date(2024, 1, 29)
@@ -19,3 +23,16 @@ LAST_MONDAY = date(2024, 1, 22)
 # Models learn from what came before these days and are measured on the rest.
 LAST_FORTNIGHT = date(2024, 1, 15)
 LAST_FOUR_WEEKS = date(2024, 1, 1)
+
+_DEFAULTS = [value for value in list(globals().values()) if isinstance(value, date)]
+
+
+def warn_if_default(day: date) -> None:
+    """Only these very objects count, not an equal date that a caller has chosen."""
+    if any(day is default for default in _DEFAULTS):
+        _warn_once(day)
+
+
+@cache
+def _warn_once(day: date) -> None:
+    log.warning("A job was given no date, and uses the fixed default %s", day)

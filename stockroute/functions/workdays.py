@@ -12,6 +12,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockroute.defaults import warn_if_default
+
 BUSINESS_ZONE = "Africa/Nairobi"
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONDAY, FRIDAY, SATURDAY, SUNDAY = 0, 4, 5, 6
@@ -22,6 +24,7 @@ Day = date | str
 def parse_date(value: Day) -> date:
     """Accept a date or ``YYYY-MM-DD`` text, and reject everything else."""
     if isinstance(value, date) and not isinstance(value, datetime):
+        warn_if_default(value)
         return value
     if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"Expected a date as YYYY-MM-DD, got {value!r}")

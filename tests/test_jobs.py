@@ -3,6 +3,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
+from stockroute import Period, defaults
 from stockroute.cli import main
 from stockroute.concurrency import side_by_side
 from stockroute.definitions import sql_definitions
@@ -51,19 +52,26 @@ def test_the_command_line_rejects_a_bad_request_before_running_anything(tmp_path
     assert not any(tmp_path.iterdir())
 
 
+def required_arguments(job) -> list[str]:
+    parameters = inspect.signature(job).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty and each.kind != each.VAR_KEYWORD]
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "as_of" in inspect.signature(job).parameters])
 def test_every_dated_job_rejects_a_malformed_date(spark, name):
     with pytest.raises(ValueError, match="not a date"):
-        JOBS[name](spark, "unused", as_of="2024-01-32")
+        JOBS[name](spark, *["unused" for _ in required_arguments(JOBS[name])[1:]], as_of="2024-01-32")
 
 
-def test_every_job_copes_with_empty_tables(spark, nothing):
-    def needs_only_a_source(job):
-        parameters = inspect.signature(job).parameters.values()
-        required = [each.name for each in parameters if each.default is each.empty and each.kind != each.VAR_KEYWORD]
-        return required == ["spark", "source"]
+def test_a_default_date_is_warned_of_once_and_a_chosen_one_never(caplog):
+    defaults._warn_once.cache_clear()
+    for day in (date(2024, 1, 18), defaults.REPORT_DATE, defaults.REPORT_DATE):
+        Period.of_day(day)
+    assert caplog.messages == ["A job was given no date, and uses the fixed default 2024-01-19"]
 
-    names = [name for name, job in JOBS.items() if needs_only_a_source(job)]
+
+def test_every_job_copes_with_empty_tables(spark, nothing):
+    names = [name for name, job in JOBS.items() if required_arguments(job) == ["spark", "source"]]
     counts = side_by_side(spark, lambda name: len(JOBS[name](spark, nothing).collect()), names)
     assert {name: count for name, count in zip(names, counts) if count} == {
         "backlog_alert": 1,
