@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -44,10 +44,9 @@ def pack(items: DataFrame, key: Sequence[str], capacity: int | Column, grade_bit
     packed = pin(_fit(items, key, capacity, grade_bits))
     while True:
         bins = packed.groupBy(*key, F.col("bin_no").alias("item")).agg(F.sum("size").alias("size"))
-        loose = _loose_bins(bins, key, capacity)
-        if loose.isEmpty():
+        if not _two_would_fit(bins, key, capacity):
             return packed
-        numbers = _renumbered(bins, _fit(loose, key, capacity, grade_bits), key)
+        numbers = _renumbered(bins, _fit(_loose_bins(bins, key, capacity), key, capacity, grade_bits), key)
         moved = join_groups(packed, numbers, [*key, "bin_no"]).withColumn("bin_no", F.col("new_no").cast("int"))
         packed = repin(packed, moved.drop("new_no"))
 
@@ -83,6 +82,14 @@ def _places(runs: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def _two_would_fit(bins: DataFrame, key: Sequence[str], capacity: Column) -> bool:
+    """Whether any group's two lightest bins would fit into one. Each task hands on only its own two of a group."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("size"))
+    lightest = bins.withColumn("place", place).where(F.col("place") <= 2)
+    pairs = lightest.groupBy(*key).agg(F.sum("size").alias("load"), F.count("*").alias("bins"))
+    return pairs.where((F.col("bins") == 2) & (F.col("load") <= capacity)).count() > 0
+
+
 def _loose_bins(bins: DataFrame, key: Sequence[str], capacity: Column) -> DataFrame:
     """The bins that would fit into one with some other bin of their group."""
     lightest = bins.groupBy(*key).agg(F.min("size").alias("lightest"))
