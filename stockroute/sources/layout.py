@@ -91,7 +91,8 @@ class Layout:
 
     def with_ids(self, rows: DataFrame, table: str, column: str, ids: DataFrame) -> DataFrame:
         """The ``rows`` of those folders in which ``column`` has one of ``ids``, or a neighbour of one."""
-        cells = ids.toDF("id").select(_id_cell("id", self.ids_per_cell[table][column]).alias("cell")).distinct()
+        # Spark repeats the pruning side's plan inside the scan, so ids that come from pruned scans are stored first.
+        cells = pin(ids.toDF("id").select(_id_cell("id", self.ids_per_cell[table][column]).alias("cell")).distinct())
         guide = self._guide(rows.sparkSession, table, [column])
         return _in_folders(rows, table, guide.join(F.broadcast(cells), "cell", "left_semi"))
 
