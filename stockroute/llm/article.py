@@ -39,12 +39,14 @@ def article_of(root: Node, content: Container[Node], site_prose: Mapping[Node, i
 
     The tree is pruned in place.
     """
-    shape_of, all_leaves = shapes_under(root), root.leaves()
+    unpruned = {node: node.children for node in root.nodes()}
+    all_leaves = [node for node in unpruned if node.text]
     drop_declared_furniture(root)
     _drop_doubtful(root, content)
-    subheadings = {leaf for leaf in root.leaves() if leaf.tag in HEADINGS and leaf.tag != "h1"}
-    _drop(root.nodes(), lambda node: not node.children and node not in content)
-    article = _densest_part(root, shape_of, site_prose)
+    nodes = root.nodes()
+    subheadings = {node for node in nodes if node.tag in HEADINGS and node.tag != "h1"}
+    _drop(nodes, lambda node: not node.children and node not in content)
+    article = _densest_part(root, unpruned, site_prose)
 
     # A heading that all articles have, such as "Ingredients", is constant and yet belongs to the text that it heads.
     kept, onward = set(article), all_leaves[all_leaves.index(article[0]) :] if article else []
@@ -88,7 +90,7 @@ def _drop_doubtful(root: Node, content: Container[Node]) -> None:
     _drop(nodes, is_furniture)
 
 
-def _densest_part(root: Node, shape_of: Mapping[Node, int], site_prose: Mapping[Node, int]) -> list[Node]:
+def _densest_part(root: Node, unpruned: dict[Node, list[Node]], site_prose: Mapping[Node, int]) -> list[Node]:
     """The leaves of the element around the slot with the most prose, preceded by their headline and lead."""
 
     def is_part(node: Node) -> bool:
@@ -101,6 +103,7 @@ def _densest_part(root: Node, shape_of: Mapping[Node, int], site_prose: Mapping[
     leaves, parent_of = [node for node in nodes if node.text], _parents(nodes)
     part = max(_main_element(nodes, leaves, parent_of).nodes(), key=lambda node: (site_prose[node], _own_prose(node)))
     within_article = any(node.tag == "article" for node in _around([part], parent_of))
+    shape_of = {} if within_article else _shapes(unpruned)
     while part is not root and part.tag != "article" and (within_article or is_part(part)):
         part = parent_of[part]
 
@@ -127,6 +130,12 @@ def _main_element(nodes: list[Node], leaves: list[Node], parent_of: Mapping[Node
     return next((article for article in articles if article in holders), nodes[0])
 
 
+def _shapes(children_of: dict[Node, list[Node]]) -> dict[Node, int]:
+    """The shape that each node had when these were its children. The nodes come in page order."""
+    copy = Node.from_rows([(node.tag, len(children), node.name) for node, children in children_of.items()])
+    return dict(zip(children_of, map(shapes_under(copy).get, copy.nodes())))
+
+
 def _headline(leaves: list[Node]) -> Node:
     return min(leaves, key=lambda leaf: (leaf.tag != "h1", leaf.tag not in HEADINGS))
 

@@ -27,6 +27,7 @@ BLOCKS = HEADINGS | frozenset(
 UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+INLINE = frozenset("a b br code em i span strong".split())
 UNTRACKED = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 CLOSED_BY = {
     "li": {"li"},
@@ -39,6 +40,9 @@ CLOSED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
+# A lower-case tag with at most one attribute, whose value is quoted and has no character reference.
+PLAIN_START_TAG = re.compile(r'<([a-z][a-z0-9]*)(?: ([a-z]+)="([^"&]*)")?>')
+
 
 @dataclass(eq=False)
 class Node:
@@ -75,7 +79,8 @@ class Node:
         found, pending = [], [self]
         while pending:
             found.append(node := pending.pop())
-            pending += node.children[::-1]
+            if node.children:
+                pending += node.children[::-1]
         return found
 
 
@@ -138,12 +143,12 @@ class _TreeBuilder(HTMLParser):
             return
         while tag in CLOSED_BY.get(self._open[-1].block.node.tag, ()) and self._open[-1].tag not in UNSEEN:
             self.handle_endtag(self._open[-1].block.node.tag)
-        outer, attributes = self._open[-1], {name: value or "" for name, value in attrs}
+        outer, attributes = self._open[-1], {name: value or "" for name, value in attrs} if attrs else {}
         block = outer.block
         if tag in BLOCKS:
             self._end_text()
             block = _OpenBlock(_element(tag, attributes), len(self._open))
-        hidden = outer.hidden or tag in UNSEEN or _is_hidden(attributes)
+        hidden = outer.hidden or tag in UNSEEN or (bool(attrs) and _is_hidden(attributes))
         self._places[tag].append(len(self._open))
         self._open.append(_Open(tag, block, hidden, outer.in_link or (tag == "a" and "href" in attributes)))
 
@@ -162,12 +167,24 @@ class _TreeBuilder(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if inner.in_link else 0
 
+    def parse_starttag(self, start: int) -> int:
+        """Most tags are plain, and need none of the base class's tolerance. Those that hold raw text are left to it."""
+        plain = PLAIN_START_TAG.match(self.rawdata, start)
+        if not plain or not (plain[1] in BLOCKS or plain[1] in INLINE):
+            return super().parse_starttag(start)
+        self.handle_starttag(plain[1], [plain.group(2, 3)] if plain[2] else [])
+        return plain.end()
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Nothing here needs the line numbers that the base class counts."""
+        return end
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(start, report)
 
     def _end_text(self) -> None:
-        if self._open[-1].hidden:
+        if not self._parts or self._open[-1].hidden:
             return
         if text := " ".join("".join(self._parts).split()):
             leaf = Node(TEXT, [], text=text, link_chars=min(self._link_chars, len(text)))
