@@ -8,7 +8,8 @@ import re
 # a furniture name among others, as in "column sidebar". Of a DECLARED one the markup says nothing else.
 UNMARKED, HINTED, NAMED, DECLARED = range(4)
 
-# Tags, and words in a class, id or role, with which pages mark what surrounds their article.
+# Tags, and words in a class, id or role, with which pages mark what surrounds their article. The sure words seldom mean
+# anything else.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 SURE_WORDS = frozenset(
     """ads advert adverts advertisement breadcrumb breadcrumbs comment comments contentinfo footer masthead nav navbar
@@ -19,10 +20,11 @@ FURNITURE_WORDS = SURE_WORDS | frozenset(
     related reply share sidebar social sponsor subscribe widget""".split()
 )
 
-# Words that only say where or in what kind of box something stands.
+# Words that only say whose something is, where it stands or in what kind of box.
 PLACE_WORDS = frozenset(
     """area article articles bar block bottom box button buttons container content entry global inline item left link
-    links list main media page panel post posts primary right secondary section site slot top unit wrapper""".split()
+    links list main media page panel post posts primary reader right secondary section site slot top unit user wrap
+    wrapper""".split()
 )
 
 # Words that start a name for what an element has or is about.
@@ -47,6 +49,6 @@ def _mark_of_name(name: str) -> int:
     words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
     if FURNITURE_WORDS.isdisjoint(words):
         return UNMARKED
-    if words[0] not in QUALIFIERS and not SURE_WORDS.isdisjoint(words):
-        return DECLARED
-    return NAMED if all(word in FURNITURE_WORDS or word in PLACE_WORDS for word in words) else HINTED
+    is_sure = words[0] not in QUALIFIERS and not SURE_WORDS.isdisjoint(words)
+    is_whole = all(word in FURNITURE_WORDS or word in PLACE_WORDS for word in words)
+    return DECLARED if is_sure and is_whole else NAMED if is_sure or is_whole else HINTED

@@ -164,6 +164,7 @@ MISLEADING = [
     ('<article class="post category-social"><h2>{0}</h2><p>{1}<p>{2}</article>', "{0} {1} {2}"),
     ('<article class="post social"><h2>{0}</h2><p>{1}<p>{2}</article><div class="col sidebar">{3}', "{0} {1} {2}"),
     ('<h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}</div>', "{0} {1} {2}"),
+    ('<h1>{0}</h1><div class="content comments-open"><h2 id=no-comment>{1}</h2><p>{2}</div>', "{0} {1} {2}"),
     ('<h1>{0}</h1><div class="story promo"><p>{1}<p>{2}</div><div class="col sidebar"><p>{3}</div>', "{0} {1} {2}"),
     ("<article><h1>{0}</h1><p>{1}<section id=market-share><p>{2}</section></article>", "{0} {1} {2}"),
     ("<article><h1>{0}</h1><p>{1}<section id=cookies><p>{2}</section><div class=ad-slot>{3}</div>", "{0} {1} {2}"),
