@@ -61,6 +61,15 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     return let(values, passes)
 
 
+def count_below(ascending: Column, limit: Column) -> Column:
+    """How many of the ascending values, which should be bound by ``let``, are below ``limit``. Found by halving."""
+
+    def step(count: Column, half: Column) -> Column:
+        return F.when(F.get(ascending, count + half - 1) < limit, count + half).otherwise(count)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(30))]), F.lit(0), step)
+
+
 def uniform(seed: int, *values: Column | str) -> Column:
     """A number in [0, 1) that looks random but follows from ``values``, so a repeated task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)

@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroute.llm.expressions import indices, let, matches, text_or_empty
+from stockroute.llm.expressions import count_below, indices, let, matches, text_or_empty
 from stockroute.llm.license_texts import KNOWN_LICENSES, template_table
 from stockroute.llm.spreading import sparse_lookup
 from stockroute.storage import pin
@@ -171,20 +171,28 @@ def _best(verified: Column) -> Column:
     def agreement(span: Column) -> Column:
         return span["length"] - 2 * span["edits"]
 
-    def beats(rival: Column, span: Column) -> Column:
+    def beats(rival: Column, span: Column, is_earlier: Column) -> Column:
         shared = F.least(rival["end"], span["end"]) - F.greatest(rival["start"], span["start"])
-        is_twin = (agreement(rival) == agreement(span)) & (rival["template"] == span["template"]) & (rival < span)
+        is_twin = (agreement(rival) == agreement(span)) & (rival["template"] == span["template"]) & is_earlier
         return (2 * shared > span["end"] - span["start"]) & ((agreement(rival) > agreement(span)) | is_twin)
 
-    def unbeaten(rivals: Column) -> Column:
-        return F.filter(rivals, lambda span: ~F.exists(rivals, lambda rival: beats(rival, span)))
+    def unbeaten(ordered: Column) -> Column:
+        """A span is compared only with those that start near enough to reach it."""
+
+        def stands(span: Column, place: Column, known: Column) -> Column:
+            first, end = (count_below(known["starts"], at) for at in (span["start"] - known["longest"], span["end"]))
+            return ~F.exists(F.sequence(first, end - 1), lambda other: beats(ordered[other], span, other < place))
+
+        longest = F.array_max(F.transform(ordered, lambda span: span["end"] - span["start"]))
+        bounds = F.struct(ordered["start"].alias("starts"), longest.alias("longest"))
+        return let(bounds, lambda known: F.filter(ordered, lambda span, place: stands(span, place, known)))
 
     def reported(span: Column) -> Column:
         score = ((span["length"] - span["edits"]) / span["length"]).alias("score")
         return F.struct(*[span[name].alias(name) for name in ("start", "template", "end", "label")], score)
 
     def chosen(spans: Column) -> Column:
-        tolerant = let(F.array_distinct(F.filter(spans, lambda span: span["slack"] > 0)), unbeaten)
+        tolerant = let(F.sort_array(F.filter(spans, lambda span: span["slack"] > 0)), unbeaten)
         return F.concat(F.filter(spans, lambda span: span["slack"] == 0), tolerant)
 
     return F.sort_array(F.transform(let(verified, chosen), reported))

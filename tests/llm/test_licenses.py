@@ -80,8 +80,8 @@ def test_a_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
 def test_copies_in_a_row_stay_apart_and_words_out_of_order_do_not_count(spark):
     grant = words_of(MIT_GRANT)
     shuffled = [word for start in range(len(grant) // 6 * 6, -1, -6) for word in grant[start : start + 6]]
-    repeated, jumbled, clipped = spans_of(spark, [f"{MIT_GRANT} " * 3, " ".join(shuffled), " ".join(grant[4:-3])])
-    assert [span["start"] for span in repeated] == [0, len(grant), 2 * len(grant)] and jumbled == []
+    repeated, jumbled, clipped = spans_of(spark, [f"{MIT_GRANT} " * 5000, " ".join(shuffled), " ".join(grant[4:-3])])
+    assert [span["start"] for span in repeated] == list(range(0, 5000 * len(grant), len(grant))) and jumbled == []
     assert [(span["start"], span["end"]) for span in clipped] == [(0, len(grant) - 7)]
 
 
