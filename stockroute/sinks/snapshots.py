@@ -140,10 +140,15 @@ class SnapshotTable:
             return self._write_unstored(self._one_per_key(candidates), period)
 
     def publish(self, load: Load) -> Load:
-        """The second half of ``append``. Returns the load as it was stored, less the keys that others took first."""
+        """The second half of ``append``. Returns the load as it was stored, less the keys that others took first.
+
+        Publishing that load once more, as after a commit whose answer was lost, changes nothing.
+        """
         while load.part.rows:
             newest = self._log.newest()
             parts = _parts_of(newest)
+            if load.part in parts:
+                break
             load = self._without_taken_keys(load, parts)
             state = {"parts": _listed([*parts, load.part]), "last_fold": newest.state.get("last_fold")}
             if load.part.rows and self._log.try_after(newest, state):
@@ -167,6 +172,8 @@ class SnapshotTable:
         while fold.old:
             newest = self._log.newest()
             parts = {part.name: part for part in _parts_of(newest)}
+            if any(part.name in parts for part in fold.new):
+                break
             if not all(parts.pop(name, None) for name in replaced):
                 for part in fold.new:
                     discard(self.spark, self._folder(part))

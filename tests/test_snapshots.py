@@ -87,6 +87,13 @@ def test_loads_that_complete_at_the_same_moment_share_out_the_keys(spark, writer
     assert inserted == [stored[str(number)] for number in range(5)]
 
 
+def test_publishing_a_load_or_a_compaction_twice_changes_nothing(spark, writer):
+    loads = [writer().stage(notes(spark, [key])) for key in (1, 2)]
+    assert all(writer().publish(load).part == load.part for load in loads * 2)
+    fold = writer().compact()
+    assert writer().publish_fold(fold) == fold and values(writer().read(), "key") == [1, 2]
+
+
 def test_a_load_opens_no_folder_whose_ids_are_far_from_its_own(spark, writer, tmp_path):
     writer().append(notes(spark, range(100)))
     # The first load is corrupted on purpose, so that a later one would fail if it opened it.
