@@ -30,7 +30,7 @@ from stockroute.sinks.batch_tables import FOLD_EVERY
 from stockroute.sinks.csv_reports import Report
 from stockroute.sinks.table_sets import Table, TableSet
 from stockroute.sources.erp import Erp, Source, table_path
-from stockroute.sources.footers import refuse, schema_faults
+from stockroute.sources.footers import refuse, table_faults
 from stockroute.sources.schemas import COUNT, DATE, FACTOR, FLAG, ID, MONEY, QUANTITY, TABLES, TEXT, TIME, record
 from stockroute.storage import Location, output_root, pin, scratch
 
@@ -210,7 +210,7 @@ def read_changes(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         if Location(spark, table_path(folder, name)).exists():
             schema = StructType([*TABLES[name], *CHANGE_MARKS])
             changes[name] = spark.read.schema(schema).parquet(table_path(folder, name))
-            refuse(name, schema_faults(spark, changes[name].inputFiles(), TABLES[name]))
+            refuse(name, table_faults(changes[name], table_path(folder, name), TABLES[name]))
     if not changes:
         raise FileNotFoundError(f"{folder} holds changes to neither {MOVES} nor {LINES}")
     return changes

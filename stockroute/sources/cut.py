@@ -14,26 +14,26 @@ from pyspark.sql.types import StructType
 
 from stockroute.sources.database import ALL_ROWS, Database, ids_above, ids_up_to
 
-References = Mapping[str, Mapping[str, str]]
+ForeignKeys = Mapping[str, Mapping[str, str]]
 
 
 @dataclass(frozen=True)
 class Cut:
-    """``references`` gives each table's pointers with the tables that they point to, and ``tables`` has children first.
+    """``links`` gives each table's pointers with the tables that they point to, and ``tables`` has children first.
 
     ``ceilings`` has an entry for every table with ids, which is None if it was empty.
     """
 
-    references: References
+    links: ForeignKeys
     tables: list[str]
     ceilings: dict[str, int | None]
 
     @classmethod
-    def take(cls, database: Database, schemas: Mapping[str, StructType], references: References) -> Cut:
-        parents = {table: sorted(set(references.get(table, {}).values()) - {table}) for table in schemas}
+    def take(cls, database: Database, schemas: Mapping[str, StructType], links: ForeignKeys) -> Cut:
+        parents = {table: sorted(set(links.get(table, {}).values()) - {table}) for table in schemas}
         tables = list(TopologicalSorter(parents).static_order())[::-1]
         ceilings = {table: database.ceiling(table) for table in tables if "id" in schemas[table].names}
-        return cls(references, tables, ceilings)
+        return cls(links, tables, ceilings)
 
     def condition(self, table: str) -> str:
         """What a table's rows in the cut meet. A row without an id is in it unless it points to a row that is not.
@@ -44,7 +44,7 @@ class Cut:
             return ids_up_to(self.ceilings[table])
         tests = [
             f'("{pointer}" IS NULL OR "{pointer}" NOT IN (SELECT "id" FROM {parent} WHERE {self.beyond(parent)}))'
-            for pointer, parent in self.references.get(table, {}).items()
+            for pointer, parent in self.links.get(table, {}).items()
         ]
         return " AND ".join(tests) or ALL_ROWS
 
@@ -54,5 +54,5 @@ class Cut:
 
     def pointers_to(self, table: str) -> list[tuple[str, str]]:
         """Each table and column that holds ids of ``table``."""
-        pointers = self.references.items()
+        pointers = self.links.items()
         return [(child, column) for child, columns in pointers for column, parent in columns.items() if parent == table]

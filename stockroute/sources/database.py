@@ -70,7 +70,8 @@ class Database:
     def checksum(self, table: str, schema: StructType, where: str) -> tuple[int, str | None]:
         """The number of rows that meet ``where``, and the sum of their digests if all have one. No row is fetched."""
         [(rows, digested, checksum)] = self._query(
-            f'SELECT COUNT(*) AS n, COUNT("{DIGEST}") AS m, SUM(CAST("{DIGEST}" AS DECIMAL(31, 0))) AS total '
+            f'SELECT COUNT(*) AS n, COUNT("{DIGEST}") AS m, '
+            f'CAST(SUM(CAST("{DIGEST}" AS DECIMAL(31, 0))) AS DECIMAL(31, 0)) AS total '
             f"FROM (SELECT {self._digest(schema)} FROM {_checked(table)} WHERE {where}) digested"
         )
         return rows, str(int(checksum)) if rows == digested > 0 else None

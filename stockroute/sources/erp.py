@@ -21,7 +21,7 @@ from stockroute.operators.frames import input_bytes
 from stockroute.operators.groups import join_groups
 from stockroute.sinks.versions import Versions
 from stockroute.sources.database import Database
-from stockroute.sources.footers import MISSING, Fault, refuse, schema_faults
+from stockroute.sources.footers import MISSING, Fault, refuse, table_faults
 from stockroute.sources.layout import BUCKETED, SLICE, Layout
 from stockroute.sources.normalised import ERP_TABLES, OPTIONAL_COLUMNS, NormalisedErp
 from stockroute.sources.schemas import (
@@ -92,7 +92,7 @@ class Erp:
 
         def faults(name: str) -> Sequence[Fault]:
             # A prepared table was written whole from a checked one, and its point is that few files are opened.
-            return () if is_prepared(name) else schema_faults(spark, read(name).inputFiles(), DECLARED[name])
+            return () if is_prepared(name) else table_faults(read(name), table_path(extract, name), DECLARED[name])
 
         def has_optional(name: str) -> bool:
             return Location(spark, table_path(extract, name)).exists()

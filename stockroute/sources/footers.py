@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,11 +51,19 @@ class Fault(NamedTuple):
         return f"has {self.column} as {self.found} in {where}"
 
 
+def table_faults(rows: DataFrame, path: str, declared: StructType) -> list[Fault]:
+    """The ``schema_faults`` of the files that ``rows`` are read from. A folder ``name=value`` is a column."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    folders = files[0].rpartition(f"/{path.rpartition('/')[2]}")[2].split("/")[:-1] if files else []
+    in_folders = {folder.partition("=")[0].lower() for folder in folders if "=" in folder}
+    return schema_faults(spark, files, StructType([field for field in declared if field.name not in in_folders]))
+
+
 def schema_faults(spark: SparkSession, files: Sequence[str], declared: StructType) -> list[Fault]:
     """Every way in which the files at these URIs, empty ones included, fall short of ``declared``.
 
-    Further columns are fine, names match in any case, and a ``name=value`` folder counts as a column. Executors reach
-    the files through PyArrow. Those on a file system that only Spark can open are read from here instead.
+    Further columns are fine, and names match in any case. Executors reach the files through PyArrow. Those on a file
+    system that only Spark can open are read from here instead.
     """
     wanted = _leaves(to_arrow_schema(declared))
     if len(files) <= FILES_PER_TASK:
@@ -122,8 +130,7 @@ def _faults_through_spark(spark: SparkSession, file: str, wanted: dict[str, str]
 
 def _faults(file: str, schema: pa.Schema, wanted: dict[str, str]) -> list[Fault]:
     found = _leaves(schema)
-    in_folders = {folder.partition("=")[0].lower() for folder in unquote(file).split("/")[:-1] if "=" in folder}
-    differing = [name for name, kind in wanted.items() if found.get(name) != kind and name not in in_folders]
+    differing = [name for name, kind in wanted.items() if found.get(name) != kind]
     # A field is not reported again if the whole column that should hold it is at fault.
     outermost = [name for name in differing if name.rpartition(".")[0] not in differing]
     return [Fault(name, found.get(name, MISSING), file) for name in outermost]

@@ -149,7 +149,7 @@ ERP_TABLES = {
 }
 
 # Each table's foreign keys, with the tables whose ids they hold.
-REFERENCES = {
+FOREIGN_KEYS = {
     "sale_order": dict(
         partner_id="res_partner", user_id="res_users", customer_id="res_partner", sale_associate_id="res_partner"
     ),

@@ -151,9 +151,9 @@ class Location:
         status = self._files.getFileStatus(self._path)
         return [status.getLen(), status.getModificationTime()]
 
-    def entry_count(self) -> int:
-        """The number of entries in this folder, leaving out the hidden ones that Spark does not read."""
-        return len(self._files.globStatus((self / "[!_.]*")._path))
+    def entry_count(self, pattern: str = "[!_.]*") -> int:
+        """The number of entries in this folder that match, by default all but the hidden ones that Spark skips."""
+        return len(self._files.globStatus((self / pattern)._path))
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""

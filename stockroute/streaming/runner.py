@@ -73,7 +73,8 @@ class StreamJob:
         """The ``ready`` rows of a source table as a stream, with just ``columns`` if any are named.
 
         A folder is followed in place, and files that are added to it are picked up. A table that is replaced instead,
-        being one file or part of a versioned extract, is followed through a ``Feed``.
+        being one file or part of a versioned extract, is followed through a ``Feed``. So is one that has a column in
+        the names of its folders, which a stream over nested folders would read as nulls.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ class StreamJob:
 
         extract = current_extract(self.spark, self.source)
         erp, stored = Erp.from_parquet(self.spark, extract), Location(self.spark, table_path(extract, table))
-        in_place = extract == str(self.source) and stored.is_folder() and not erp.is_prepared(table)
+        in_place = extract == str(self.source) and stored.is_folder() and not stored.entry_count("*=*")
         rows, backlog = erp.table(table), stored.entry_count() if stored.is_folder() else 0
         share = MAX_FILES_PER_BATCH if self.every or self.generation else max(backlog // CATCH_UP_BATCHES, 1)
         reader = self.spark.readStream.options(**FILE_OPTIONS, maxFilesPerTrigger=min(share, MAX_FILES_PER_BATCH))

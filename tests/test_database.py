@@ -18,7 +18,7 @@ from stockroute.sources.copying import IncompleteExtract, copy_linked_tables, ex
 from stockroute.sources.cut import Cut
 from stockroute.sources.database import Database
 from stockroute.sources.digests import LONGEST_TEXT
-from stockroute.sources.normalised import ERP_TABLES, REFERENCES
+from stockroute.sources.normalised import ERP_TABLES, FOREIGN_KEYS
 from stockroute.sources.schemas import ID, INVOICE_LINKS, TABLES, TEXT, SchemaError, record
 from stockroute.sources.synced import SyncedCopy
 from tests.support import frame, typed_rows, values, write_extract
@@ -202,9 +202,9 @@ def test_deletions_during_a_copy_do_not_hide_a_lost_row(spark, database, tmp_pat
 
 def test_the_ceilings_of_all_tables_are_fixed_children_first():
     clock = counting()
-    cut = Cut.take(SimpleNamespace(ceiling=lambda table: next(clock)), ERP_TABLES, REFERENCES)
+    cut = Cut.take(SimpleNamespace(ceiling=lambda table: next(clock)), ERP_TABLES, FOREIGN_KEYS)
     assert len(cut.tables) == 39
-    for child, pointers in REFERENCES.items():
+    for child, pointers in FOREIGN_KEYS.items():
         assert set(pointers) <= set(ERP_TABLES[child].names)
         assert all(cut.ceilings.get(child, -1) <= cut.ceilings[parent] for parent in pointers.values())
 
@@ -232,8 +232,8 @@ def test_inserts_and_edits_during_a_copy_leave_no_child_without_its_parent(spark
         return cut
 
     monkeypatch.setattr(Cut, "take", take_among_inserts)
-    references = {table: {"up": parent} for table, parent in parents.items()}
-    copies = copy_linked_tables(database, schemas, references, str(tmp_path))
+    links = {table: {"up": parent} for table, parent in parents.items()}
+    copies = copy_linked_tables(database, schemas, links, str(tmp_path))
     assert {table: values(rows) for table, rows in copies.items()} == {
         "reports": [(1,), (404,), (None,)],
         "lines": [(1, 5)],

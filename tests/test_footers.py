@@ -63,7 +63,11 @@ def test_a_field_that_is_missing_inside_a_list_counts_too(spark, tmp_path):
         erp.table("sale_order", "payments")
 
 
-def test_a_column_may_stand_in_the_name_of_a_folder(spark, tmp_path):
-    write_files(tmp_path / "ofs_delivery.parquet/date_delivery=2024-01-19", DELIVERIES.drop_columns("date_delivery"))
+def test_a_column_may_stand_in_the_name_of_a_folder_within_the_table_but_not_above_it(spark, tmp_path):
+    day, undated = "date_delivery=2024-01-19", DELIVERIES.drop_columns("date_delivery")
+    write_files(tmp_path / day / "ofs_delivery.parquet", undated)
+    with pytest.raises(SchemaError, match="lacks date_delivery"):
+        Erp.open(spark, tmp_path / day).table("ofs_delivery")
+    write_files(tmp_path / "ofs_delivery.parquet" / day, undated)
     deliveries = Erp.open(spark, tmp_path).deliveries
     assert deliveries.columns == DELIVERIES.column_names and values(deliveries, "date_delivery") == ["2024-01-19"]
