@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroute.codes import LOST
+from stockroute.concurrency import at_once
 from stockroute.defaults import REPORT_DATE, SEASON_END, SEASON_START
 from stockroute.functions.amounts import total
 from stockroute.functions.text import phone_key
@@ -127,13 +128,15 @@ def agent_balance_messages(
     erp, day, root = Erp.open(spark, source), parse_date(as_of), output_root(spark, output)
     billing = billing_by_order(erp, day)
     nobodys = billing.where(F.isnull("order_id") & (F.col("invoice_state") == "open")).drop("order_id")
-    replace_table(nobodys, f"{root}/unattributed_charges")
     text = F.format_string(
         BALANCE_TEXT, _called("agent_name", "agent"), F.lit(str(day)), F.format_number("balance", 2), "open_orders"
     )
     owing = _addressed(erp, agent_balances(erp, day, billing).where(F.col("balance") > 0))
-    path = f"{root}/agent_balance_messages"
-    return _queue(SnapshotTable(spark, path, BALANCE_OUTBOX, ["agent_id", "date_report"]), owing, text, day)
+    outbox = SnapshotTable(spark, f"{root}/agent_balance_messages", BALANCE_OUTBOX, ["agent_id", "date_report"])
+    queued, _ = at_once(
+        spark, lambda: _queue(outbox, owing, text, day), lambda: replace_table(nobodys, f"{root}/unattributed_charges")
+    )
+    return queued
 
 
 def recruits_due(erp: Erp, period: Period, max_orders: int = NEW_AGENT_ORDERS) -> DataFrame:

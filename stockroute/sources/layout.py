@@ -133,10 +133,10 @@ def write_guide(rows: DataFrame, table: str, folder: str) -> dict[str, int]:
     return widths
 
 
-def write_buckets(orders: DataFrame, lines: DataFrame, folder: str) -> int:
+def write_buckets(orders: DataFrame, lines: DataFrame, line_count: int, folder: str) -> int:
     """Store the orders and all lines that name one in sorted buckets, one file each, and return their number."""
     spark, lines = orders.sparkSession, lines.dropna(subset="order_id")
-    buckets = min(max(lines.count() // LINES_PER_BUCKET, fixed_partitions(spark)), MAX_BUCKETS)
+    buckets = min(max(line_count // LINES_PER_BUCKET, fixed_partitions(spark)), MAX_BUCKETS)
     slices = F.ceil(F.coalesce("group_size", F.lit(1)) / LINES_PER_SLICE).cast(INTEGER)
     with scratch():
         large = pin(oversized_groups(lines, ["order_id"], LINES_PER_SLICE))
