@@ -17,6 +17,8 @@ from stockroute.session import PARTITIONS_SETTING, fixed_partitions
 from stockroute.sinks.batch_tables import BatchLog, KeyedTable
 from stockroute.sinks.commits import CommitLog
 from stockroute.sources.erp import Erp, current_extract, table_path
+from stockroute.sources.footers import MISSING, refuse, schema_faults
+from stockroute.sources.schemas import TABLES
 from stockroute.storage import Location, output_root, scratch
 from stockroute.streaming.feeds import CATCH_UP_BATCHES, Feed, SourceEdited
 
@@ -62,6 +64,7 @@ class StreamJob:
         self.generation = self._restarts.newest().number
         self._progress = f"{self.folder}/generation-{self.generation}" if self.generation else self.folder
         self._feeds: list[Feed] = []
+        self._checked_files: dict[str, set[str]] = {}
 
     def keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, generation=self.generation)
@@ -87,6 +90,7 @@ class StreamJob:
         share = MAX_FILES_PER_BATCH if self.every or self.generation else max(backlog // CATCH_UP_BATCHES, 1)
         reader = self.spark.readStream.options(**FILE_OPTIONS, maxFilesPerTrigger=min(share, MAX_FILES_PER_BATCH))
         if in_place:
+            self._checked_files[table] = set()
             return wanted(reader.schema(rows.schema).parquet(stored.path))
         feed = Feed(self.spark, self.source, table, f"{self._progress}/feeds/{table}", wanted, append_only)
         self._feeds.append(feed)
@@ -100,6 +104,7 @@ class StreamJob:
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            self._check_new_files()
             # This moves the batch to the caller's session. The stream's own may run without adaptive execution, and so
             # could not split a hot join key.
             with scratch():
@@ -119,6 +124,15 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _check_new_files(self) -> None:
+        """Stop before a batch is stored if a file that has arrived lacks a column, which would be read as nulls."""
+        for table, checked in self._checked_files.items():
+            reader = self.spark.read.schema(TABLES[table])
+            new = set(reader.parquet(table_path(self.source, table), recursiveFileLookup=True).inputFiles()) - checked
+            faults = schema_faults(self.spark, sorted(new), TABLES[table])
+            refuse(table, [fault for fault in faults if fault.found == MISSING])
+            checked |= new
+
     def _refresh(self, feed: Feed) -> None:
         try:
             feed.refresh()

@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from queue import Queue
 
+import pyarrow.parquet as pq
 import pytest
 
 from stockroute.concurrency import side_by_side
@@ -25,7 +26,7 @@ from stockroute.streaming.runner import StreamJob
 from stockroute.streaming.stock import stream_stock_on_hand
 from tests.messy import messy_tables
 from tests.rows import invoice_line, order, price_edit, receipt
-from tests.support import assert_same_rows, duckdb_over, values, write_extract, write_table
+from tests.support import assert_same_rows, duckdb_over, typed_rows, values, write_extract, write_table
 
 
 def arrive(source, **tables):
@@ -87,6 +88,21 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path
     running.result()
 
 
+def test_a_file_that_arrives_without_a_column_stops_the_stream_before_it_is_stored(spark, tmp_path):
+    job, batches = StreamJob(spark, arrive(tmp_path, stock_move=[{}]), "count_moves", tmp_path, every=None), []
+    moves = job.feed("stock_move")
+    pq.write_table(typed_rows(TABLES["stock_move"], [{}]).drop_columns("state"), tmp_path / "stock_move.parquet/late")
+    with pytest.raises(Exception, match="stock_move lacks state in .*late"):
+        job.run(moves, lambda _, batch_id: batches.append(batch_id))
+    assert batches == []
+
+
+def test_a_column_in_the_names_of_folders_reaches_the_stream(spark, tmp_path):
+    moves = typed_rows(TABLES["stock_move"], [receipt(id=1, product_qty=4)])
+    pq.write_to_dataset(moves, tmp_path / "stock_move.parquet", ["state"])
+    assert values(stream_stock_on_hand(spark, str(tmp_path)), "on_hand") == [4]
+
+
 def test_a_late_order_joins_two_bursts_into_one(spark, tmp_path):
     def after(*times):
         orders = [
