@@ -45,28 +45,6 @@ class LanguageModel:
     languages: tuple[str, ...]
     table: np.ndarray
 
-    @classmethod
-    def from_counts(cls, counts: DataFrame, smoothing: float = 0.01, max_bytes: int = MODEL_BYTES) -> LanguageModel:
-        """Build the model from ``count_ngrams``. ``smoothing`` is the probability spread evenly over all n-grams.
-
-        Every language is learned. The table is halved, so that more n-grams share a row, until it fits ``max_bytes``.
-        That bounds what is collected and broadcast, and by default begins beyond 64 languages.
-        """
-        counts = pin(counts)
-        room = max_bytes // (4 * max(counts.select("lang").distinct().count(), 1))
-        bits = min(TABLE_BITS, max(room, 1).bit_length() - 1)
-
-        def column(seen: pa.Table) -> pa.Table:
-            times = np.bincount(seen["ngram"].to_numpy() >> (TABLE_BITS - bits), seen["count"].to_numpy(), 2**bits)
-            scores = np.log(smoothing / 2**bits + (1 - smoothing) * times / times.sum()) / NGRAMS_PER_BYTE
-            return pa.table({"lang": seen["lang"][:1], "scores": [scores.astype(np.float32).tobytes()]})
-
-        learned = counts.groupBy("lang").applyInArrow(column, "lang string, scores binary").toArrow().sort_by("lang")
-        table = np.empty((2**bits, learned.num_rows), np.float32)
-        for number, scores in enumerate(learned["scores"]):
-            table[:, number] = np.frombuffer(scores.as_buffer(), np.float32)
-        return cls(tuple(learned["lang"].to_pylist()), table)
-
     def infer(self, text: str, penalty: float) -> tuple[str, float, list[tuple[str, float]]]:
         """The main language, the confidence in it, and each chosen language with its share, largest first."""
         if not self.languages or not any(map(str.isalpha, text)):
@@ -95,6 +73,28 @@ def count_ngrams(docs: DataFrame, *, text: str = "text", lang: str = "lang") ->
     return by_task.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
 
 
+def learn_languages(counts: DataFrame, smoothing: float = 0.01, max_bytes: int = MODEL_BYTES) -> LanguageModel:
+    """Build the model from ``count_ngrams``. ``smoothing`` is the probability spread evenly over all n-grams.
+
+    Every language is learned. The table is halved, so that more n-grams share a row, until it fits ``max_bytes``.
+    That bounds what is collected and broadcast, and by default begins beyond 64 languages.
+    """
+    counts = pin(counts)
+    room = max_bytes // (4 * max(counts.select("lang").distinct().count(), 1))
+    bits = min(TABLE_BITS, max(room, 1).bit_length() - 1)
+
+    def column(seen: pa.Table) -> pa.Table:
+        times = np.bincount(seen["ngram"].to_numpy() >> (TABLE_BITS - bits), seen["count"].to_numpy(), 2**bits)
+        scores = np.log(smoothing / 2**bits + (1 - smoothing) * times / times.sum()) / NGRAMS_PER_BYTE
+        return pa.table({"lang": seen["lang"][:1], "scores": [scores.astype(np.float32).tobytes()]})
+
+    learned = counts.groupBy("lang").applyInArrow(column, "lang string, scores binary").toArrow().sort_by("lang")
+    table = np.empty((2**bits, learned.num_rows), np.float32)
+    for number, scores in enumerate(learned["scores"]):
+        table[:, number] = np.frombuffer(scores.as_buffer(), np.float32)
+    return LanguageModel(tuple(learned["lang"].to_pylist()), table)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float = 2.0, text: str = "text") -> DataFrame:
     """Add the struct ``language``: the ``main`` language, a ``score`` from 0 to 1, and the ``mixture`` of all found.
 

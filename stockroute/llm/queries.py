@@ -16,7 +16,7 @@ from stockroute.llm.detectors import PERSONAL_DATA
 from stockroute.llm.divergence import count_terms, source_divergences
 from stockroute.llm.expressions import text_or_empty, word_count
 from stockroute.llm.extraction import extract_articles
-from stockroute.llm.language import LanguageModel, count_ngrams, identify_languages
+from stockroute.llm.language import count_ngrams, identify_languages, learn_languages
 from stockroute.llm.license_texts import COMMON_PHRASES
 from stockroute.llm.licenses import scan_licenses
 from stockroute.llm.mixing import Recipe, cyclic_weights, plan_mixture
@@ -116,7 +116,7 @@ def language_predictions(spark: SparkSession, corpus: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
     held_out = F.coalesce(fold == 0, F.lit(True))
     docs = read_corpus_table(spark, corpus).select("doc_id", "text", "lang", held_out.alias("held_out"))
-    model = LanguageModel.from_counts(count_ngrams(docs.where(~F.col("held_out"))))
+    model = learn_languages(count_ngrams(docs.where(~F.col("held_out"))))
     shares = F.transform("language.mixture", lambda part: F.format_string("%s:%.3f", part["lang"], part["share"]))
     return identify_languages(docs, model).select(
         "doc_id",

@@ -1,13 +1,16 @@
 import math
 import random
 import string
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
-from stockroute.llm.language import LanguageModel, count_ngrams, identify_languages
+from stockroute.llm.language import count_ngrams, identify_languages, learn_languages
 from stockroute.llm.queries import language_predictions
 from tests.llm.corpus import ODD_ROWS, documents, records, write_corpus
 from tests.support import sample_extract
@@ -32,7 +35,7 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, tmp_path,
 
 def test_a_mixed_text_gets_its_languages_in_proportion_and_no_others(spark, sample):
     learned = [(row["doc_id"], row["text"], row["lang"]) for row in sample if not is_held_out(row["doc_id"])]
-    model = LanguageModel.from_counts(count_ngrams(documents(spark, learned)))
+    model = learn_languages(count_ngrams(documents(spark, learned)))
 
     # Some documents quote another language, so the texts are made of words that come under one label only.
     labels = defaultdict(set)
@@ -71,14 +74,14 @@ def test_three_hundred_languages_fit_a_small_model_that_agrees_with_exact_counts
 
     counts = {lang: ngrams(text) for lang, text in learned.items()}
     labelled = documents(spark, [(0, text, lang) for lang, text in learned.items()])
-    model = LanguageModel.from_counts(count_ngrams(labelled), max_bytes=5 * 2**20)
+    model = learn_languages(count_ngrams(labelled), max_bytes=5 * 2**20)
     assert len(model.languages) == 300 and model.table.nbytes <= 5 * 2**20
     rows = records(identify_languages(documents(spark, [*ODD_ROWS, *enumerate(unseen)]), model))
     assert [row["language"]["main"] for row in rows[len(ODD_ROWS) :]] == list(map(likeliest, unseen))
 
 
 def test_texts_without_letters_are_undetermined(odd_docs):
-    rows = records(identify_languages(odd_docs, LanguageModel.from_counts(count_ngrams(odd_docs))))
+    rows = records(identify_languages(odd_docs, learn_languages(count_ngrams(odd_docs))))
     assert len(rows) == len(ODD_ROWS)
     for row in rows:
         lettered = any(character.isalpha() for character in row["text"] or "")
@@ -86,7 +89,13 @@ def test_texts_without_letters_are_undetermined(odd_docs):
 
 
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark, tmp_path, empty_corpus):
-    twins = LanguageModel.from_counts(count_ngrams(documents(spark, [(1, "same", "yy"), (2, "same", "xx")])))
+    twins = learn_languages(count_ngrams(documents(spark, [(1, "same", "yy"), (2, "same", "xx")])))
     assert twins.infer("same", penalty=2)[:2] == ("xx", 0.5)
     assert language_predictions(spark, write_corpus(tmp_path, [(1, "words", None)])).first().lang_pred == "und"
     assert language_predictions(spark, empty_corpus).collect() == []
+
+
+def test_a_model_works_where_this_package_is_not_installed(spark, tmp_path):
+    packed = cloudpickle.dumps(learn_languages(count_ngrams(documents(spark, [(1, "some words")]))))
+    worker = "import pickle, sys; sys.modules['stockroute'] = None; pickle.load(sys.stdin.buffer).infer('words', 2)"
+    subprocess.run([sys.executable, "-c", worker], input=packed, cwd=tmp_path, check=True, timeout=120)
