@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stockroute.concurrency import side_by_side
 from stockroute.functions.amounts import or_zero, with_doubles
 from stockroute.operators.details import narrowed
-from stockroute.operators.frames import empty, repeated, row_hash, stack
+from stockroute.operators.frames import repeated, row_hash, stack
 from stockroute.sinks.csv_reports import CSV_DIALECT, csv_text_reader
+from stockroute.sinks.table_sets import Table, TableSet
 from stockroute.sinks.versions import Versions
 from stockroute.sources.erp import Erp, Source
 from stockroute.sources.schemas import COUNT, DATE, FLAG, ID, QUANTITY, TABLES, TEXT, TIME, SchemaError, record
@@ -35,6 +37,12 @@ UPLOADS = record(file=TEXT, size=COUNT, modified=COUNT)
 # Every stored row keeps these, by which it is recognised if its file comes again.
 ORIGIN = record(source_file=TEXT, text_hash=ID)
 
+STORED = {
+    "accepted": Table(StructType([*ACCEPTED, *ORIGIN])),
+    "quarantined": Table(StructType([*QUARANTINED, ORIGIN["text_hash"]])),
+    "uploads": Table(UPLOADS),
+}
+
 # How a value of each type is written. A cast alone would round, complete a partial date, or ignore what follows one.
 FORMS = {
     ID: r"[+-]?\d+",
@@ -84,19 +92,21 @@ def screen_deliveries(text: DataFrame, erp: Erp) -> DataFrame:
 class DeliveryIntake:
     """The accepted and the quarantined rows of all files taken in so far.
 
-    A run stores both kinds of rows and the names of their files together or not at all, so no file counts twice.
+    A run stores both kinds of rows and the names of their files together or not at all, so no file counts twice. Of
+    two runs that overlap, the later one stores nothing and raises ``ConcurrentChange``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._runs = Versions(spark, path)
+        self.path = path
 
     def ingest(self, inbox: str, erp: Erp) -> int:
         """Take in what is new under ``inbox``, and return the number of files that were new or had new rows.
 
         Of a file that has grown or been sent again, only the rows count that it has more often than ever before.
         """
-        seen = self._read("uploads", UPLOADS)
+        tables = self._stored()
+        seen = tables.read("uploads")
         listed = self.spark.read.load(inbox, "binaryFile", recursiveFileLookup=True)
         uploads = listed.select("_metadata.file_path", "length", F.unix_micros("modificationTime")).toDF(*UPLOADS.names)
         touched = uploads.join(seen, UPLOADS.names, "left_anti")
@@ -105,36 +115,45 @@ class DeliveryIntake:
         if not files:
             return 0
         new, known = ([file for file in sorted(files) if bool(files[file]) is wanted] for wanted in (False, True))
-        with scratch(), self._runs.write() as run:
+        with scratch():
             texts, count = [read_delivery_files(self.spark, new)] if new else [], len(new)
             with _clear_header_errors():
                 if known:
-                    texts.append(pin(self._gained(read_delivery_files(self.spark, known))))
+                    texts.append(pin(_gained(read_delivery_files(self.spark, known), tables)))
                     count += texts[-1].select("source_file").distinct().count()
-                outcome = F.when(F.col("status") == "accepted", "accepted").otherwise("quarantined")
-                screened = screen_deliveries(stack(texts), erp).withColumn("outcome", outcome)
-                screened.write.parquet(run.path, partitionBy="outcome")
-            touched.write.parquet(f"{run.path}/uploads")
+                screened = pin(screen_deliveries(stack(texts), erp))
+            is_good = F.col("status") == "accepted"
+            added = {"accepted": screened.where(is_good), "quarantined": screened.where(~is_good), "uploads": touched}
+            side_by_side(self.spark, lambda name: tables.append(name, added[name]), added)
+        tables.commit(runs=tables.notes.get("runs", 0) + 1)
         log.info("New rows of %d delivery files taken in from %s", count, inbox)
         return count
 
     def accepted(self) -> DataFrame:
-        return self._read("outcome=accepted", ACCEPTED)
+        return self._stored().read("accepted").select(*ACCEPTED.names)
 
     def quarantined(self) -> DataFrame:
-        return self._read("outcome=quarantined", QUARANTINED)
-
-    def _gained(self, text: DataFrame) -> DataFrame:
-        stored = stack(self._read(f"outcome={outcome}", ORIGIN) for outcome in ("accepted", "quarantined"))
-        sent = pin(text.groupBy(*text.columns).agg(F.count("*").alias("sent")))
-        taken = narrowed(stored, sent, "text_hash").groupBy(*ORIGIN.names).count()
-        surplus = sent.join(taken, ORIGIN.names, "left").withColumn("sent", F.col("sent") - or_zero("count"))
-        return repeated(surplus.drop("count"), "sent")
-
-    def _read(self, part: str, schema: StructType) -> DataFrame:
-        folders = [f"{run.path}/{part}" for run in self._runs.finished()]
-        folders = [folder for folder in folders if Location(self.spark, folder).exists()]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty(self.spark, schema)
+        return self._stored().read("quarantined").select(*QUARANTINED.names)
+
+    def _stored(self) -> TableSet:
+        """An intake that still has a numbered version for each run is taken over the first time it is opened."""
+        tables = TableSet(self.spark, self.path, STORED)
+        if tables.notes or not (runs := list(Versions(self.spark, self.path).finished())):
+            return tables
+        for name, part in zip(STORED, ("outcome=accepted", "outcome=quarantined", "uploads")):
+            folders = [Location(self.spark, f"{run.path}/{part}") for run in runs]
+            if paths := [folder.path for folder in folders if folder.exists()]:
+                tables.append(name, self.spark.read.schema(STORED[name].schema).parquet(*paths))
+        tables.commit(runs=len(runs))
+        return TableSet(self.spark, self.path, STORED)
+
+
+def _gained(text: DataFrame, tables: TableSet) -> DataFrame:
+    stored = stack(tables.read(name).select(*ORIGIN.names) for name in ("accepted", "quarantined"))
+    sent = pin(text.groupBy(*text.columns).agg(F.count("*").alias("sent")))
+    taken = narrowed(stored, sent, "text_hash").groupBy(*ORIGIN.names).count()
+    surplus = sent.join(taken, ORIGIN.names, "left").withColumn("sent", F.col("sent") - or_zero("count"))
+    return repeated(surplus.drop("count"), "sent")
 
 
 @contextmanager

@@ -1,12 +1,16 @@
 """Parquet tables that change one batch at a time.
 
-A batch writes only its own rows, as a new version. It therefore costs what it holds rather than what the table holds,
+A batch writes only its own rows, to a new folder. It therefore costs what it holds rather than what the table holds,
 is seen whole or not at all, and is not stored again when a restarted stream offers it a second time.
+
+A batch is usually worked out from the table as its writer last saw it. If another writer has changed the table since,
+the batch is refused with ``ConcurrentChange``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +19,10 @@ from pyspark.sql.types import StructType
 from stockroute.operators.details import narrowed
 from stockroute.operators.frames import conform, empty
 from stockroute.operators.groups import latest_per_key
+from stockroute.sinks.commits import CommitLog, ConcurrentChange
 from stockroute.sinks.versions import Versions
 from stockroute.sources.schemas import FLAG, INTEGER, record
+from stockroute.storage import discard, new_folder
 
 REMOVED = "removed"
 WRITTEN_IN = "written_in"
@@ -24,7 +30,7 @@ FOLD_EVERY = 16
 
 
 class _Parts:
-    """The versions that together make up a table. The newest one's notes say how many batches each of them holds.
+    """The folders that together make up a table. The newest commit says how many batches each of them holds.
 
     Whenever the last ``fold_every`` parts hold equally many batches they are folded into one. Reads thus stay short,
     and a row is rewritten only a few times however long a stream runs.
@@ -38,9 +44,11 @@ class _Parts:
         self.spark = spark
         self.schema = self._stored_schema = schema
         self._fold_every = fold_every
-        self._versions = Versions(spark, path)
-        newest = next(self._versions.finished(), None)
-        notes = newest.notes if newest and newest.notes.get("generation", 0) >= generation else {}
+        self._path, self._log = path, CommitLog(spark, path)
+        self._base = self._log.newest()
+        stored = self._base.state or _state_of_versions(Versions(spark, path))
+        self._written_in = stored.get(WRITTEN_IN, 0)
+        notes = stored if stored.get("generation", 0) >= generation else {}
         self._parts, self._batch_id = notes.get("parts", {}), notes.get("batch_id", -1)
         self._generation = notes.get("generation", generation)
 
@@ -50,11 +58,14 @@ class _Parts:
             rows.write.format("noop").mode("append").save()
             return
         self._commit(rows, self._batch_id if batch_id is None else batch_id)
-        while True:
-            last = list(self._parts)[-self._fold_every :]
-            if len(last) < self._fold_every or self._parts[last[0]] != self._parts[last[-1]]:
-                return
-            self._commit(self._folded(last), self._batch_id, replaces=last)
+        # The batch is stored by now, so a fold that is overtaken can be left to the writer that overtook it.
+        with suppress(ConcurrentChange):
+            while due := self._due_for_folding():
+                self._commit(self._folded(due), self._batch_id, replaces=due)
+
+    def _due_for_folding(self) -> list[str]:
+        last = list(self._parts)[-self._fold_every :]
+        return last if len(last) == self._fold_every and self._parts[last[0]] == self._parts[last[-1]] else []
 
     def _folded(self, parts: Sequence[str]) -> DataFrame:
         return self._scan(parts)
@@ -62,16 +73,27 @@ class _Parts:
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return empty(self.spark, self._stored_schema)
-        paths = [f"{self._versions.folder.path}/{name}" for name in parts]
+        paths = [f"{self._path}/{name}" for name in parts]
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _commit(self, rows: DataFrame, batch_id: int, replaces: Sequence[str] = ()) -> None:
-        parts = dict(self._parts)
-        with self._versions.write() as version:
-            rows.withColumn(WRITTEN_IN, F.lit(version.number)).write.parquet(version.path)
-            parts[version.name] = sum(map(parts.pop, replaces)) or 1
-            version.notes.update(parts=parts, batch_id=batch_id, generation=self._generation)
-        self._parts, self._batch_id = parts, batch_id
+        parts, number = dict(self._parts), self._written_in + 1
+        folder = new_folder(self._path, f"v{number:08d}")
+        rows.withColumn(WRITTEN_IN, F.lit(number)).write.parquet(folder)
+        parts[folder.rpartition("/")[2]] = sum(map(parts.pop, replaces)) or 1
+        state = {"parts": parts, "batch_id": batch_id, "generation": self._generation, WRITTEN_IN: number}
+        try:
+            self._base = self._log.commit_after(self._base, state)
+        except ConcurrentChange:
+            discard(self.spark, folder)
+            raise
+        self._parts, self._batch_id, self._written_in = parts, batch_id, number
+
+
+def _state_of_versions(versions: Versions) -> dict:
+    """A table without commits may still consist of numbered versions, of which the newest lists the others."""
+    newest = next(versions.finished(), None)
+    return newest.notes | {WRITTEN_IN: newest.number} if newest else {}
 
 
 class BatchLog(_Parts):

@@ -53,9 +53,10 @@ class CommitLog:
         """Make ``state`` the newest, unless another commit has come after ``base``."""
         return self._file(base.number + 1).claim(json.dumps(state))
 
-    def commit_after(self, base: Commit, state: dict) -> None:
+    def commit_after(self, base: Commit, state: dict) -> Commit:
         if not self.try_after(base, state):
             raise ConcurrentChange(f"Another writer has committed to {self._folder.path} meanwhile; run this one again")
+        return Commit(base.number + 1, state)
 
     def _file(self, number: int) -> Location:
         return self._folder / f"{number:010d}.json"

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -147,7 +147,8 @@ class SnapshotTable:
         while load.part.rows:
             newest = self._log.newest()
             parts = _parts_of(newest)
-            if load.part in parts:
+            folded_since = any(part.times_folded and part.name not in load.checked for part in parts)
+            if load.part in parts or (folded_since and self._was_replaced(load.part, newest)):
                 break
             load = self._without_taken_keys(load, parts)
             state = {"parts": _listed([*parts, load.part]), "last_fold": newest.state.get("last_fold")}
@@ -175,6 +176,8 @@ class SnapshotTable:
             if any(part.name in parts for part in fold.new):
                 break
             if not all(parts.pop(name, None) for name in replaced):
+                if self._was_replaced(fold.new[0], newest):
+                    break
                 for part in fold.new:
                     discard(self.spark, self._folder(part))
                 return Fold([], [])
@@ -190,15 +193,24 @@ class SnapshotTable:
 
         Those that this run wrote itself are removed. The paths of the others are returned, for their owner to remove.
         """
-        left, number = [], self._log.newest().state.get("last_fold")
-        while number:
-            record = self._log.at(number).state["fold"]
+        left = []
+        for record in self._folds(self._log.newest()):
             if time.time() - record["at"] >= retention.total_seconds():
                 folders = [f"{self.path}/{name}" for name in record["replaced"]]
                 left += [path for path in folders if not discard(self.spark, path)]
-            number = record["previous"]
         return [path for path in left if Location(self.spark, path).exists()]
 
+    def _folds(self, commit: Commit) -> Iterator[dict]:
+        """The records of all folds up to ``commit``, newest first."""
+        number = commit.state.get("last_fold")
+        while number:
+            record = self._log.at(number).state["fold"]
+            yield record
+            number = record["previous"]
+
+    def _was_replaced(self, part: Part, commit: Commit) -> bool:
+        return any(part.name in record["replaced"] for record in self._folds(commit))
+
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.name}"
 

@@ -1,8 +1,8 @@
 """Replace an output safely by writing a new numbered folder beside the old one.
 
 Overwriting in place leaves nothing readable if the job stops halfway, and wipes whatever a mistyped path points at.
-Here a version counts only once its marker file exists, which needs no rename and so also holds on object stores.
-There should be one writer per folder at a time.
+Here a version counts only once its marker file exists. Writers that overlap each claim a number of their own, so their
+files never mix, and the one that began last has the last word.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from stockroute.storage import Location, store
 
 NOTES = "_notes.json"
 FINISHED = "_FINISHED"
+CLAIMS = "_begun"
 
 
 @dataclass
@@ -39,7 +40,6 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
-        self._last_number: int | None = None
 
     def _names(self) -> list[str]:
         return [name for name in self.folder.names() if re.fullmatch(r"v[0-9]{8}", name)]
@@ -59,8 +59,10 @@ class Versions:
 
     def begin(self) -> Version:
         """A new version to fill, which no reader sees until it is finished."""
-        self._last_number = (self._last_number or max((int(name[1:]) for name in self._names()), default=0)) + 1
-        name = f"v{self._last_number:08d}"
+        number = max((int(name[1:]) for name in self._names()), default=0) + 1
+        while not (self.folder / f"{CLAIMS}/{number:08d}").claim(""):
+            number += 1
+        name = f"v{number:08d}"
         return Version(name, f"{self.folder.path}/{name}")
 
     def finish(self, version: Version) -> None:

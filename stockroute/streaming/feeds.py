@@ -48,7 +48,7 @@ class Feed:
             return
         with scratch(), additions.write() as addition:
             rows = self.wanted(Erp.from_parquet(self.spark, extract).table(self.table))
-            if additions.folder.exists():
+            if addition.number > 1:
                 rows = pin(self._not_fed_yet(rows))
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / CATCH_UP_BATCHES)).parquet(addition.path)
             addition.notes["origin"] = origin

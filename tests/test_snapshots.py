@@ -94,6 +94,16 @@ def test_publishing_a_load_or_a_compaction_twice_changes_nothing(spark, writer):
     assert writer().publish_fold(fold) == fold and values(writer().read(), "key") == [1, 2]
 
 
+def test_publishing_again_after_later_folds_keeps_the_counts_and_the_folders_of_slow_readers(spark, writer):
+    loads = [writer().publish(writer().stage(notes(spark, [key]))) for key in (1, 2)]
+    readers, fold = [writer().read()], writer().compact()
+    readers.append(writer().read())
+    writer().append(notes(spark, [3]))
+    writer().compact()
+    assert [writer().publish(load).counts for load in loads] == [(1, 0)] * 2 and writer().publish_fold(fold) == fold
+    assert [values(rows, "key") for rows in (*readers, writer().read())] == [[1, 2], [1, 2], [1, 2, 3]]
+
+
 def test_a_load_opens_no_folder_whose_ids_are_far_from_its_own(spark, writer, tmp_path):
     writer().append(notes(spark, range(100)))
     # The first load is corrupted on purpose, so that a later one would fail if it opened it.

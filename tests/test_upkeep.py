@@ -7,10 +7,13 @@ from stockroute.concurrency import side_by_side
 from stockroute.definitions import sql_definitions
 from stockroute.plans.sales.order_lines import reload_confirmed_order_lines
 from stockroute.plans.upkeep.backfill import SNAPSHOTS, backfill_snapshots
+from stockroute.plans.upkeep import delivery_files
 from stockroute.plans.upkeep.delivery_files import DeliveryIntake
 from stockroute.plans.upkeep.order_copy import ORDER_CHANGES, OrderCopy, merge_order_changes
 from stockroute.plans.upkeep.publication import atomic_snapshot_publish
 from stockroute.plans.upkeep.quality import source_quality_audit
+from stockroute.sinks.commits import ConcurrentChange
+from stockroute.sinks.versions import Versions
 from stockroute.sources.schemas import SchemaError
 from tests.rows import line, order, partner, product
 from tests.support import assert_same_rows, duckdb_over, frame, values
@@ -135,6 +138,31 @@ def test_a_grown_file_adds_only_its_new_rows_and_is_never_loaded_whole(spark, er
     assert values(intake.accepted(), "qty") == [1, 1, 1, None] and values(intake.quarantined(), "line_id") == [9]
 
 
+def test_two_intakes_at_once_do_not_store_a_file_twice(spark, erp_with, inbox, tmp_path, monkeypatch):
+    erp, intake = erp_with(sale_order_line=[line()]), DeliveryIntake(spark, f"{tmp_path}/intake")
+    (inbox / "van.csv").write_text(f"{HEADER}1,4,,,,,\n")
+
+    def screen_after_a_rival(text, erp):
+        monkeypatch.undo()
+        DeliveryIntake(spark, intake.path).ingest(str(inbox), erp)
+        return delivery_files.screen_deliveries(text, erp)
+
+    monkeypatch.setattr(delivery_files, "screen_deliveries", screen_after_a_rival)
+    with pytest.raises(ConcurrentChange):
+        intake.ingest(str(inbox), erp)
+    assert intake.ingest(str(inbox), erp) == 0 and values(intake.accepted(), "qty") == [4]
+
+
+def test_an_intake_of_numbered_versions_is_taken_over(spark, erp_with, inbox, tmp_path):
+    erp = erp_with(sale_order_line=[line()], ofs_delivery=[dict(line_id=1, qty=3)])
+    intake = DeliveryIntake(spark, f"{tmp_path}/intake")
+    for _ in range(2):
+        with Versions(spark, intake.path).write() as run:
+            erp.deliveries.write.parquet(f"{run.path}/outcome=accepted")
+    (inbox / "van.csv").write_text(f"{HEADER}1,4,,,,,\n")
+    assert intake.ingest(str(inbox), erp) == 1 and values(intake.accepted(), "qty") == [3, 3, 4]
+
+
 @pytest.mark.parametrize("header", [HEADER.replace("balance,", ""), HEADER.replace("balance", "weight")])
 def test_a_delivery_file_without_a_column_is_refused_and_nothing_is_stored(spark, nothing, inbox, tmp_path, header):
     (inbox / "good.csv").write_text(HEADER + "1,1,1,R,,,true\n")
