@@ -12,6 +12,7 @@ Only built-in functions are used. The hits are shuffled, but a text without a ca
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,9 @@ MAX_BROADCAST_WORDS = 1_000_000
 # For its edit distance a passage is spelled with one character a word, taken from this code point upwards.
 FIRST_LETTER = 0x10000
 
+# Votes cannot see an edit beyond the outermost of them, so each end of an edited span is tried this far to either side.
+END_SHIFT_WORDS = 8
+
 
 def scan_licenses(
     docs: DataFrame, templates: DataFrame | None = None, *, gram_words: int = GRAM_WORDS, text: str = "text"
@@ -144,15 +148,19 @@ def _verified(text: Column, candidates: Column) -> Column:
         vocabulary = known["words"]
 
         def checked(span: Column, wanted: Column) -> Column:
-            start, end = span["start"], F.least(span["end"], F.size(words))
-            # Inside an array function, a slice would copy all words of the text for every span.
-            passage = F.transform(indices(end - start), lambda step: words[start + step])
-            return F.struct(
-                start.cast("long").alias("start"),
-                end.cast("long").alias("end"),
-                *[known[name].alias(name) for name in ("template", "label", "length", "slack")],
-                F.levenshtein(_spelled(passage, vocabulary), wanted).alias("edits"),
-            )
+            def edits(start: Column, end: Column) -> Column:
+                # Inside an array function, a slice would copy all words of the text for every span.
+                passage = F.transform(indices(end - start), lambda step: words[start + step])
+                return F.levenshtein(_spelled(passage, vocabulary), wanted)
+
+            def labelled(found: Column) -> Column:
+                return F.struct(
+                    *[found[name].alias(name) for name in ("start", "end")],
+                    *[known[name].alias(name) for name in ("template", "label", "length", "slack")],
+                    found["edits"].alias("edits"),
+                )
+
+            return let(_with_best_ends(span, F.size(words), known["slack"], edits), labelled)
 
         def all_checked(wanted: Column) -> Column:
             return F.transform(known["spans"], lambda span: checked(span, wanted))
@@ -165,6 +173,23 @@ def _verified(text: Column, candidates: Column) -> Column:
     return let(_words(text), of_all_templates)
 
 
+def _with_best_ends(span: Column, n_words: Column, slack: Column, edits: Callable[[Column, Column], Column]) -> Column:
+    """Move first the span's start and then its end to the nearest place with the fewest ``edits``."""
+
+    def measured(found: Column, start_shift: Column, end_shift: Column) -> Column:
+        start = F.greatest(found["start"] + start_shift, F.lit(0)).cast("long")
+        end = F.least(found["end"] + end_shift, n_words).cast("long")
+        moved = F.abs(start_shift + end_shift).cast("long")
+        return F.struct(edits(start, end).alias("edits"), moved.alias("moved"), start.alias("start"), end.alias("end"))
+
+    def improved(found: Column, at_end: Column) -> Column:
+        reach = F.least(found["edits"], slack.cast("int"), F.lit(END_SHIFT_WORDS))
+        tried = F.transform(F.sequence(-reach, reach), lambda by: measured(found, by * (1 - at_end), by * at_end))
+        return F.when(reach == 0, found).otherwise(F.array_min(tried))
+
+    return F.aggregate(F.lit([0, 1]), measured(span, F.lit(0), F.lit(0)), improved)
+
+
 def _best(verified: Column) -> Column:
     """Leave out each tolerant span that shares over half of itself with a better one, and put the rest in order."""
 

@@ -70,6 +70,21 @@ def test_an_edited_notice_scores_what_a_full_alignment_gives(spark):
     assert 20 < sum(map(bool, expected)) < 140
 
 
+def test_edits_at_the_very_ends_of_a_notice_cost_no_more_than_in_a_full_alignment(spark):
+    # The notices are corrupted on purpose within their first and last six words, which then get few votes or none.
+    draw, grant, texts = random.Random(5), words_of(MIT_GRANT), []
+    for number in range(200):
+        edited = list(grant)
+        for _ in range(1 + number % 8):
+            place = draw.choice([draw.randrange(6), len(edited) - 1 - draw.randrange(6)])
+            edited[place : place + draw.randint(0, 1)] = ["smudge"] * draw.randint(0, 2)
+        texts.append(" ".join([prose(number, number % 7 * 2), *edited, prose(number, number % 3 * 9)]))
+    for text, (span,) in zip(texts, spans_of(spark, texts)):
+        words, edits = words_of(text), round((1 - span["score"]) * len(grant))
+        assert edits == fewest_edits(grant, words) == fewest_edits(grant, words[span["start"] : span["end"]])
+        assert 0 <= span["start"] < span["end"] <= len(words)
+
+
 def test_a_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
     texts = [f"{prose(1, 7)}\n# {notice.text.upper()}\n{prose(2, 60)}" for notice in NOTICES]
     for notice, spans in zip(NOTICES, spans_of(spark, texts, NOTICES)):
