@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
@@ -72,7 +73,9 @@ class Clustering:
         return self.members.sparkSession.createDataFrame(pa.table(columns))
 
 
-def cluster_vectors(rows: DataFrame, settings: KMeans, *, key: str = "vec_id", vector: str = "embedding") -> Clustering:
+def cluster_vectors(
+    rows: DataFrame, settings: KMeans, *, start: ArrayLike | None = None, key: str = "vec_id", vector: str = "embedding"
+) -> Clustering:
     """Cluster all vectors that have exactly the given dimensions and only finite components. Others are left out.
 
     The centroids start as the vectors with the smallest SHA-256 of ``<seed>:<key>``, in that order. Null keys come
@@ -81,11 +84,16 @@ def cluster_vectors(rows: DataFrame, settings: KMeans, *, key: str = "vec_id", v
     number, and moves each centroid to the floor of its vectors' mean; one without vectors stays. After the last round
     the vectors are assigned once more.
 
+    Given the centroids of an earlier clustering as ``start``, the rounds go on from those, and the clusters keep their
+    numbers. With no rounds, that just places new vectors in the known clusters.
+
     Repeated rows each count and are each returned. A scaled component beyond the range of a long counts as the end of
     that range. A distance that does not fit a long is compared exactly all the same, and reported as null.
     """
+    if start is not None:
+        start = _checked_centroids(start, settings)
     points = pin(_quantised(rows.select(F.col(key).alias("key"), F.col(vector).alias("vector")), settings))
-    centroids = _first_centroids(points, settings)
+    centroids = _first_centroids(points, settings) if start is None else start
     for _ in range(settings.rounds):
         centroids, earlier = _moved(points, centroids), centroids
         if np.array_equal(centroids, earlier):
@@ -109,6 +117,14 @@ def _first_centroids(points: DataFrame, settings: KMeans) -> np.ndarray:
     return _matrix(drawn["point"].combine_chunks(), settings.dimensions)
 
 
+def _checked_centroids(given: ArrayLike, settings: KMeans) -> np.ndarray:
+    centroids = np.asarray(given)
+    fits = centroids.shape[1:] == (settings.dimensions,) and 0 < len(centroids) <= settings.clusters
+    if not fits or centroids.dtype.kind != "i":
+        raise ValueError(f"Start from 1 to {settings.clusters} centroids of {settings.dimensions} whole numbers each")
+    return centroids.astype(np.int64)
+
+
 def _moved(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """The centroids after one round."""
     dimensions = centroids.shape[1]

@@ -72,6 +72,24 @@ def test_the_clusters_equal_those_worked_out_by_hand(spark, monkeypatch, case):
     ]
 
 
+def test_a_clustering_can_be_carried_on_and_can_place_new_vectors(spark):
+    def clustered(rows, rounds, start=None):
+        return cluster_vectors(frame(spark, VECTORS, rows), KMeans(9, 3, rounds), start=start)
+
+    rows = CASES["ordinary"]
+    members, centres = k_means_by_hand(rows, KMeans(9, 3, rounds=3))
+    halfway = clustered(rows, 1).centroids
+    assert clustered(rows, 2, halfway).centroids.tolist() == centres != halfway.tolist()
+    assert values(clustered(rows[:4], 0, centres).members) == members[:4]
+    assert clustered([], 2, centres).centroids.tolist() == centres
+
+
+@pytest.mark.parametrize("start", [[], [[1, 2]], [[0.5, 1, 2]], [[1, 2, 3]] * 3])
+def test_centroids_that_do_not_fit_the_settings_are_refused(spark, start):
+    with pytest.raises(ValueError, match="Start from 1 to 2 centroids"):
+        cluster_vectors(frame(spark, VECTORS, []), KMeans(2, 3), start=start)
+
+
 def test_the_report_agrees_with_its_sql(spark):
     corpus, database = sample_extract("sf0.01"), duckdb.connect()
     database.read_parquet(f"{corpus}/embeddings.parquet").create_view("embeddings")
