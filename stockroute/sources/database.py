@@ -138,13 +138,18 @@ class Database:
         """Insert, in one transaction, those of ``rows`` whose key is not stored yet, and return how many there were.
 
         ``rows`` has one row per key. ``among`` limits the stored rows that are compared with, say to the same days.
+        Loads may overlap, provided that nothing deletes from the table meanwhile. One that finds the table grown since
+        it compared the keys inserts nothing, and compares them again.
         """
         self.write(empty(self.spark, rows.schema), table)
-        stored = self.read(table, rows.schema).where(F.lit(True) if among is None else among)
-        with scratch():
-            count = self._insert_once(pin(join_groups(rows, stored.select(*key), key, "left_anti")), table)
-        log.info("%s: %d rows inserted", table, count)
-        return count
+        while True:
+            unchanged = f"(SELECT COUNT(*) FROM {table}) = {self.count(table)}"
+            stored = self.read(table, rows.schema).where(F.lit(True) if among is None else among)
+            with scratch():
+                new = pin(join_groups(rows, stored.select(*key), key, "left_anti"))
+                if (count := self._insert_once(new, table, only_if=unchanged)) == new.count():
+                    log.info("%s: %d rows inserted", table, count)
+                    return count
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Exchange all rows of a result table for ``rows`` in one transaction, creating the table if need be."""
@@ -152,8 +157,8 @@ class Database:
         with scratch():
             self._insert_once(pin(rows), table, f"DELETE FROM {table}")
 
-    def execute(self, *statements: str) -> None:
-        """Run SQL statements in one transaction."""
+    def execute(self, *statements: str) -> list[int]:
+        """Run SQL statements in one transaction, and return how many rows each has changed."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
@@ -161,17 +166,20 @@ class Database:
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+            counts = [connection.createStatement().executeLargeUpdate(statement) for statement in statements]
             connection.commit()
+            return counts
         except BaseException:
             connection.rollback()
             raise
         finally:
             connection.close()
 
-    def _insert_once(self, rows: DataFrame, table: str, *beforehand: str) -> int:
-        """Go through a staging table, because a task that is lost just after committing writes its rows again."""
+    def _insert_once(self, rows: DataFrame, table: str, *beforehand: str, only_if: str = ALL_ROWS) -> int:
+        """Go through a staging table, because a task that is lost just after committing writes its rows again.
+
+        Other writers are locked out only for the last step, which stays inside the database.
+        """
         count, columns = rows.count(), ", ".join(f'"{_checked(name)}"' for name in rows.columns)
         for _ in range(STAGING_ATTEMPTS):
             staging = f"stockroute_{uuid.uuid4().hex}"
@@ -179,8 +187,8 @@ class Database:
             try:
                 self.write(rows, staging)
                 if self.count(staging) == count:
-                    self.execute(*beforehand, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                    return count
+                    insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {only_if}"
+                    return self.execute(f"LOCK TABLE {table} IN EXCLUSIVE MODE", *beforehand, insert)[-1]
             finally:
                 self.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"Could not stage exactly {count} rows for {table}; nothing was inserted")

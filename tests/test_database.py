@@ -76,6 +76,25 @@ def test_rows_that_a_retried_task_wrote_twice_are_inserted_once(spark, database,
     assert values(database.read("notes", NOTES)) == [(1, "a"), (None, "b")]
 
 
+def test_a_load_that_is_overtaken_gives_up_the_keys_that_were_taken_and_keeps_the_rest(spark, database, monkeypatch):
+    def execute_after_a_rival(*statements):
+        monkeypatch.undo()
+        assert database.append_new(frame(spark, NOTES, [(key, "rival") for key in (2, 3, None)]), "notes", ["id"]) == 3
+        return database.execute(*statements)
+
+    monkeypatch.setattr(database, "execute", execute_after_a_rival)
+    assert database.append_new(frame(spark, NOTES, [(key, "slow") for key in (1, 2, None)]), "notes", ["id"]) == 1
+    assert values(database.read("notes", NOTES)) == [(1, "slow"), (2, "rival"), (3, "rival"), (None, "rival")]
+
+
+def test_loads_that_run_at_the_same_moment_store_each_key_once(spark, database):
+    def load(first: int) -> int:
+        return database.append_new(frame(spark, NOTES, [(key, "") for key in range(first, first + 6)]), "notes", ["id"])
+
+    assert load(0) + sum(side_by_side(spark, load, (3, 5, 7))) == 13
+    assert values(database.read("notes", NOTES), "id") == list(range(13))
+
+
 def test_the_order_summary_keeps_text_and_times_exact_and_stores_no_key_twice(spark, database, with_settings, tmp_path):
     stamp = "2024-03-10 02:30:00.000001"
     orders = [
