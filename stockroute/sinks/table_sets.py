@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from stockroute.operators.frames import conform, empty, input_bytes
 from stockroute.sinks.batch_tables import FOLD_EVERY
-from stockroute.sinks.commits import CommitLog
-from stockroute.storage import new_folder
+from stockroute.sinks.commits import CommitLog, ConcurrentChange
+from stockroute.storage import discard, new_folder
 
 
 class Table(NamedTuple):
@@ -42,6 +42,7 @@ class TableSet:
         self.notes = self._base.state.get("notes", {})
         # For each table its folders, oldest first, with their sizes in bytes.
         self._folders = {name: dict(self._base.state.get("folders", {}).get(name, {})) for name in tables}
+        self._unpublished: list[str] = []
 
     def read(self, name: str) -> DataFrame:
         return self._scan(name, list(self._folders[name]))
@@ -61,10 +62,17 @@ class TableSet:
 
     def commit(self, **notes) -> None:
         """Publish all changes, or raise ``ConcurrentChange`` if another writer has committed since they were begun."""
-        self._log.commit_after(self._base, {"folders": self._folders, "notes": notes})
+        written, self._unpublished = self._unpublished, []
+        try:
+            self._log.commit_after(self._base, {"folders": self._folders, "notes": notes})
+        except ConcurrentChange:
+            for path in written:
+                discard(self.spark, path)
+            raise
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         table, path = self._tables[name], new_folder(f"{self.path}/{name}", "part")
+        self._unpublished.append(path)
         rows = conform(rows, table.schema)
         (rows.orderBy(*table.order) if table.order else rows).write.parquet(path)
         folder = path.rpartition("/")[2]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroute.sinks.batch_tables import REMOVED, WRITTEN_IN, BatchLog, KeyedTable
 from stockroute.sinks.commits import ConcurrentChange
+from stockroute.sinks.table_sets import Table, TableSet
 from stockroute.sinks.versions import Versions, read_table
 from stockroute.sources.schemas import ID, TEXT, record
 from tests.support import frame, values
@@ -44,6 +45,17 @@ def test_of_two_overlapping_appends_the_later_fails_and_can_be_repeated(spark, t
     assert values(BatchLog(spark, str(tmp_path), NOTES).read(), "key") == [1, 2]
 
 
+def test_an_overtaken_table_set_removes_what_it_wrote_and_nothing_that_was_published(spark, tmp_path):
+    first, second = (TableSet(spark, str(tmp_path), {"notes": Table(NOTES)}) for _ in range(2))
+    first.append("notes", notes(spark, "first", 1))
+    second.append("notes", notes(spark, "second", 2))
+    first.commit()
+    for stale in (second, first):
+        with pytest.raises(ConcurrentChange):
+            stale.commit()
+    assert values(spark.read.parquet(f"{tmp_path}/notes/*")) == [(1, "first")]
+
+
 def test_a_stream_of_an_old_generation_cannot_write_over_the_rebuilt_table(spark, tmp_path):
     def table(generation=0):
         return KeyedTable(spark, str(tmp_path), NOTES, ["key"], generation=generation)
