@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +43,19 @@ def repeated(rows: DataFrame, times: str) -> DataFrame:
     return blocks.withColumn(times, F.explode(F.sequence(F.lit(1), F.least(count, F.lit(step))))).drop(times)
 
 
+def fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of a flat table, without a shuffle.
+
+    In a stream, ``dropDuplicates`` has no such first step, and sends every copy of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` for work that is slow per byte, which Spark would otherwise leave to very few tasks."""
     return rows.repartition(fixed_partitions(rows.sparkSession), *key)

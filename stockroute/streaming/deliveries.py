@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from stockroute.functions.amounts import total, with_doubles
-from stockroute.operators.frames import stack
+from stockroute.operators.frames import fewer_copies, stack
 from stockroute.plans.logistics.backlog import traceable_batch
 from stockroute.sources.erp import Erp
 from stockroute.sources.schemas import COUNT, DOUBLE, FLAG, ID, QUANTITY, TIME, record
@@ -29,7 +29,8 @@ def line_statuses(reports: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("date_sync", (-F.col("balance")).alias("progress"), "processed", "balance"))
     return (
-        reports.dropDuplicates()
+        fewer_copies(reports)
+        .dropDuplicates()
         .groupBy("line_id")
         .agg(
             F.count("*").alias("report_count"),

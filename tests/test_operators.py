@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockroute.operators import details
 from stockroute.operators.baskets import frequent_pairs
 from stockroute.operators.components import connected_components
+from stockroute.operators.frames import fewer_copies
 from stockroute.operators.groups import smallest_per_key
 from stockroute.operators.hierarchy import lineages
 from stockroute.operators.sequences import SLICE, Sequences, as_of_join
@@ -21,6 +22,14 @@ def test_the_smallest_row_puts_nulls_last_and_counts_the_rest(spark):
     assert values(smallest_per_key(rows, ["key"])) == [(1, 2, "z", 3), (None, 5, "x", 1)]
 
 
+def test_a_row_that_makes_up_a_third_of_a_table_is_thinned_out_before_any_shuffle(spark):
+    keys = spark.range(0, 90_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    rows = keys.selectExpr("key", "cast(key / 8 AS decimal(16,3)) AS qty", "'é' AS note", "key > 9 AS flag")
+    thinned = fewer_copies(rows)
+    assert "Exchange" not in plan_of(thinned) and thinned.where("key IS NULL").count() == 9
+    assert thinned.count() == 60_009 and rows.subtract(thinned).isEmpty()
+
+
 @pytest.mark.parametrize("max_ids", [10, 2])
 def test_details_join_like_a_left_join_however_large_either_side(spark, monkeypatch, max_ids):
     monkeypatch.setattr(details, "MAX_BROADCAST_IDS", max_ids)
