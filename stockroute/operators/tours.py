@@ -7,8 +7,8 @@ and with 2-opt. The sweep is then turned, so that its edges fall elsewhere, unti
 
 import math
 import sys
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,11 @@ GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
 IDLE_SWEEPS = 4
 LEAST_GAIN = 1e-4
 
+# Distances and pairs are worked through in blocks that stay in the processor's cache. Their size changes no tour.
+ROWS_PER_BLOCK = 32
+PAIRS_PER_BLOCK = 512
+DROPS_PER_RING = 100
+
 
 def plan_tours(
     drops: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int = DROPS_PER_SECTOR
@@ -117,16 +122,13 @@ def _plan_sector(coordinates: np.ndarray, sizes: np.ndarray, stops: np.ndarray,
 
     Point 0 is the depot. The drops follow, tour by tour, and ``stops`` says how many each tour has.
     """
-    chords = np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in coordinates.reshape(3, -1)))
-    diameter = 2 * EARTH_RADIUS_M
-    metres = np.floor(diameter * np.arcsin(np.minimum(chords / diameter, 1)) + 0.5).astype(np.int64)
-    sizes = np.append(0, sizes)
+    metres, sizes = _distances(coordinates.reshape(3, -1)), np.append(0, sizes)
 
     def legs(tour: Sequence[int]) -> list[int]:
         return metres[[0, *tour], [*tour, 0]].tolist()
 
     def length(plan: list) -> int:
-        return sum(sum(legs(tour)) for tour in plan)
+        return int(metres[_legs_of(plan)].sum(dtype=np.int64))
 
     def improved(plan: list) -> list[list[int]]:
         moved = _move_drops(plan, metres, sizes, capacity)
@@ -138,61 +140,131 @@ def _plan_sector(coordinates: np.ndarray, sizes: np.ndarray, stops: np.ndarray,
     return best, [legs(tour) for tour in best], length(best), length(present) - length(best)
 
 
+def _distances(axes: np.ndarray) -> np.ndarray:
+    """Whole metres over the surface between all points. Each pair is worked out once, and mirrored."""
+    points, diameter = axes.shape[1], 2 * EARTH_RADIUS_M
+    metres = np.empty((points, points), np.int32)
+    for first in range(0, points, ROWS_PER_BLOCK):
+        rows = slice(first, first + ROWS_PER_BLOCK)
+        x, y, z = ((axis[rows, None] - axis[first:]) ** 2 for axis in axes)
+        block = (diameter * np.arcsin(np.minimum(np.sqrt(x + y + z) / diameter, 1)) + 0.5).astype(np.int32)
+        metres[rows, first:], metres[first:, rows] = block, block.T
+    return metres
+
+
+def _legs_of(tours: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The points at which the legs of all tours start, and those at which they end."""
+    path = np.fromiter(chain([0], *([*tour, 0] for tour in tours)), int)
+    return path[:-1], path[1:]
+
+
 def _move_drops(tours: list[list[int]], metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Keep moving drops into legs of other tours that have room, wherever that shortens the whole."""
+    """Keep moving drops into legs of other tours that have room, wherever that shortens the whole.
+
+    ``offers`` lists each leg and drop whose detour is below the drop's ``reach``, the most that taking it out has ever
+    saved. A leg is named after the drop that it starts at, or else its tour, so a move outdates only three legs.
+    """
+    tours, points = [list(tour) for tour in tours], len(sizes)
+    known_ends, leg_of = np.full((2, points - 1 + len(tours)), -1)
+    offers, reach = np.empty((3, 0), int), np.full(points, np.iinfo(metres.dtype).min, metres.dtype)
     while len(tours) > 1:
-        tours = [list(tour) for tour in tours if tour]
-        starts = np.concatenate([[0, *tour] for tour in tours])
-        ends = np.concatenate([[*tour, 0] for tour in tours])
-        owners = np.cumsum(starts == 0) - 1
-        into = np.flatnonzero(ends)
-        drops, legs = ends[into], metres[starts, ends]
-        saved = legs[into] + legs[into + 1] - metres[starts[into], ends[into + 1]]
-        gains = saved[:, None] + legs - metres[drops][:, starts] - metres[drops][:, ends]
-        rooms = capacity - np.array([sizes[tour].sum() for tour in tours])
-        gains[(owners[into][:, None] == owners) | (sizes[drops][:, None] > rooms[owners])] = 0
+        starts, ends = _legs_of(tours)
+        owners, legs = np.cumsum(starts == 0) - 1, metres[starts, ends]
+        names = np.where(starts, starts, points + owners) - 1
+        leg_of[names] = np.arange(len(names))
+        outdated, known_ends = known_ends != ends[leg_of], ends[leg_of]
+        first_legs, onward = leg_of[points - 1 :], np.append(0, leg_of[: points - 1])
+        rooms = np.where(ends[first_legs], capacity - np.add.reduceat(sizes[starts], first_legs), -1)
+        saved = legs[onward - 1] + legs[onward] - metres[starts[onward - 1], ends[onward]]
+        grown = np.flatnonzero(((saved > reach) & (sizes <= rooms.max()))[1:]) + 1
+        reach[grown] = saved[grown]
+
+        new, old = leg_of[outdated], leg_of[~outdated]
+        detours = metres[grown[:, None], starts[old]] + metres[grown[:, None], ends[old]] - legs[old]
+        drop, leg, detour = _below(detours, reach[grown, None])
+        current = ~outdated[offers[0]] & ~np.isin(np.arange(points), grown)[offers[1]]
+        found = [offers.compress(current, axis=1), (names[old[leg]], grown[drop], detour)]
+        for first in range(0, len(new), ROWS_PER_BLOCK):
+            block = new[first : first + ROWS_PER_BLOCK]
+            leg, drop, detour = _below(metres[starts[block]] + metres[ends[block]] - legs[block, None], reach)
+            found.append((names[block[leg]], drop, detour))
+        offers = np.hstack(found)
+
+        name, drops, detour = offers.compress(sizes[offers[1]] <= rooms[owners[leg_of]][offers[0]], axis=1)
+        into, out_of, costs = leg_of[name], onward[drops], detour - saved[drops]
+        useful = np.flatnonzero((costs < 0) & (owners[into] != owners[out_of]))
+        best_first = useful[np.lexsort((into[useful], out_of[useful], costs[useful]))]
+        best = best_first[np.sort(np.unique(drops[best_first], return_index=True)[1])]
 
         # Moves that share no tour do not affect each other, so the best of them are all made at once.
-        best, touched = gains.max(axis=1), set()
-        for row in np.argsort(-best, kind="stable")[: np.count_nonzero(best > 0)]:
-            leg = gains[row].argmax()
-            source, target = owners[into[row]], owners[leg]
+        moves, touched = (drops[best], starts[into[best]], owners[out_of[best]], owners[into[best]]), set()
+        for drop, after, source, target in np.column_stack(moves).tolist():
             if touched.isdisjoint((source, target)):
                 touched |= {source, target}
-                tours[source].remove(drops[row])
-                tours[target].insert(tours[target].index(starts[leg]) + 1 if starts[leg] else 0, int(drops[row]))
+                tours[source].remove(drop)
+                tours[target].insert(tours[target].index(after) + 1 if after else 0, drop)
         if not touched:
             break
-    return tours
+    return [tour for tour in tours if tour]
+
+
+def _below(values: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of each cell that is below its limit."""
+    cells = np.flatnonzero(values < limits)
+    rows = cells // values.shape[1]
+    return rows, cells - rows * values.shape[1], values.take(cells)
 
 
 def _join_by_savings(metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Begin with a tour per drop, and keep joining the two tour ends that save most and fit one vehicle."""
-    savings = np.triu(metres[0][:, None] + metres[0] - metres, k=1)
-    firsts, seconds = np.nonzero((savings > 0) & (sizes[:, None] + sizes <= capacity))
-    best_first = np.argsort(-savings[firsts, seconds], kind="stable")
-
-    tour_of, loads = list(range(len(sizes))), sizes.tolist()
-    tours = {point: [point] for point in range(1, len(sizes))}
-    for first, second in zip(firsts[best_first].tolist(), seconds[best_first].tolist()):
+    tour_of, loads, end_loads = list(range(len(sizes))), sizes.tolist(), sizes.astype(np.int64)
+    tours, closed = {point: [point] for point in range(1, len(sizes))}, np.iinfo(np.int64).max
+    for first, second in chain.from_iterable(_joinable_pairs(metres, end_loads, capacity)):
         kept, added = tour_of[first], tour_of[second]
-        if kept == added or loads[kept] + loads[added] > capacity:
+        if kept == added or not kept or not added or loads[kept] + loads[added] > capacity:
             continue
-        head, tail = tours[kept], tours[added]
-        if first in (head[0], head[-1]) and second in (tail[0], tail[-1]):
-            tours[kept] = (head if head[-1] == first else head[::-1]) + (tail if tail[0] == second else tail[::-1])
-            loads[kept] += loads[added]
-            for point in tours.pop(added):
-                tour_of[point] = kept
+        head, tail = tours[kept], tours.pop(added)
+        tours[kept] = tour = (head if head[-1] == first else head[::-1]) + (tail if tail[0] == second else tail[::-1])
+        loads[kept] += loads[added]
+        # Only a tour's ends can be joined again, so only they keep its number and its load.
+        tour_of[first] = tour_of[second] = 0
+        tour_of[tour[0]] = tour_of[tour[-1]] = kept
+        end_loads[first] = end_loads[second] = closed
+        end_loads[tour[0]] = end_loads[tour[-1]] = loads[kept]
     return list(tours.values())
 
 
+def _joinable_pairs(metres: np.ndarray, end_loads: np.ndarray, capacity: int) -> Iterator[Iterator[tuple[int, int]]]:
+    """Blocks of the pairs that save something, best first, less those that ``end_loads`` rules out when a block is due.
+
+    Loads only grow, so a pair that is ruled out could never be joined. A pair saves at most the round trip to its
+    nearer drop, so drops are let in ring by ring from the outside, and most are inside a tour before many more come.
+    """
+    from_depot, bits = metres[0].astype(np.int64), len(metres).bit_length()
+    # The two metres cover the rounding of a pair's three distances.
+    most_saved = 2 * from_depot + 2
+    for least in [*np.sort(most_saved)[-DROPS_PER_RING::-DROPS_PER_RING].clip(1).tolist(), 1]:
+        ends = np.flatnonzero((most_saved >= least) & (end_loads <= capacity))
+        costs = metres[ends].take(ends, axis=1) - metres[0, ends, None] - metres[0, ends]
+        wanted = (costs <= -least) & (ends[:, None] < ends) & (end_loads[ends, None] <= capacity - end_loads[ends])
+        # With the pair in the low bits, one sort of plain numbers also settles the ties.
+        cells = np.flatnonzero(wanted)
+        cells = np.sort(costs.take(cells).astype(np.int64) << 2 * bits | cells) & (4**bits - 1)
+        rows = cells // max(len(ends), 1)
+        pairs = ends[np.stack([rows, cells - rows * len(ends)])]
+        for first in range(0, len(cells), PAIRS_PER_BLOCK):
+            firsts, seconds = pairs[:, first : first + PAIRS_PER_BLOCK]
+            fits = end_loads[firsts] <= capacity - end_loads[seconds]
+            yield zip(firsts[fits].tolist(), seconds[fits].tolist())
+
+
 def _untangle(path: np.ndarray, metres: np.ndarray) -> np.ndarray:
     """Reverse the stretch of a round trip that shortens it most, until none does."""
     while len(path) > 4:
-        starts, ends = path[:-1], path[1:]
-        legs = metres[starts, ends]
-        gains = np.triu(legs[:, None] + legs - metres[np.ix_(starts, starts)] - metres[np.ix_(ends, ends)], k=2)
+        between = metres.take(path[:, None] * len(metres) + path)
+        legs = between.diagonal(1)
+        gains = legs[:, None] + legs - between[:-1, :-1] - between[1:, 1:]
+        np.fill_diagonal(gains, 0)
         before, last = divmod(gains.argmax(), len(legs))
         if gains[before, last] <= 0:
             break

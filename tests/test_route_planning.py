@@ -2,17 +2,19 @@
 
 import math
 import random
+import tracemalloc
 from bisect import bisect_left, insort
 from collections import defaultdict
 from itertools import chain, pairwise, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stockroute.functions.geo import AXES, cartesian
 from stockroute.operators.nearest import nearest_within
 from stockroute.operators.packing import pack
-from stockroute.operators.tours import plan_tours
+from stockroute.operators.tours import _distances, _join_by_savings, plan_tours
 from stockroute.operators.walks import nearest_neighbour_walks
 from stockroute.plans.logistics.fleet import (
     estimated_depots,
@@ -335,3 +337,40 @@ def test_each_depot_has_the_place_and_payload_that_the_extract_gives_it(spark, e
     hill, lake = (2 * metres((1, 36.4), (1, east)) for east in (36, 37))
     plan = values(vehicle_tours_with_redeliveries(spark, erp), "region_name", "vehicle_no", "tour_m")
     assert plan == [("Hill", 1, hill), ("Hill", 2, hill), ("Lake", 1, lake), ("Lake", 1, lake)]
+
+
+def sector(seed: int, drops: int, places: int = 6) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and sizes of a depot and its drops. With few decimal places, many distances are tied."""
+    rng = np.random.default_rng(seed)
+    north, east = np.radians(rng.random((2, drops + 1)).round(places))
+    axes = 6_371_000 * np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    return _distances(axes), np.append(0, rng.choice([0, 1, 3, 9, 20, 110], drops))
+
+
+def peak_bytes(step, *arguments) -> int:
+    tracemalloc.start()
+    try:
+        step(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("drops, places", [(1, 6), (40, 1), (330, 1), (330, 6)])
+def test_joining_ring_by_ring_gives_the_tours_of_trying_every_pair_in_turn(drops, places):
+    apart, sizes = sector(7, drops, places)
+    points = range(1, drops + 1)
+    tour_of = {point: [point] for point in points}
+    costs = [(apart[a, b] - apart[0, a] - apart[0, b], a, b) for a in points for b in points if a < b]
+    for cost, a, b in sorted(costs):
+        head, tail = tour_of[a], tour_of[b]
+        at_ends = head is not tail and a in (head[0], head[-1]) and b in (tail[0], tail[-1])
+        if cost < 0 and at_ends and sizes[head + tail].sum() <= 100:
+            joined = (head if head[-1] == a else head[::-1]) + (tail if tail[0] == b else tail[::-1])
+            tour_of |= dict.fromkeys(joined, joined)
+    assert sorted(map(tuple, _join_by_savings(apart, sizes, 100))) == sorted(set(map(tuple, tour_of.values())))
+
+
+def test_joining_a_full_sector_never_lists_all_its_pairs():
+    apart, sizes = sector(8, 1000)
+    assert peak_bytes(_join_by_savings, apart, sizes, 600) < 8 * apart.size
