@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockroute.functions.geo import AXES, cartesian
 from stockroute.operators.nearest import nearest_within
 from stockroute.operators.packing import pack
-from stockroute.operators.tours import _distances, _join_by_savings, plan_tours
+from stockroute.operators.tours import _distances, _join_by_savings, _move_drops, plan_tours
 from stockroute.operators.walks import nearest_neighbour_walks
 from stockroute.plans.logistics.fleet import (
     estimated_depots,
@@ -374,3 +374,21 @@ def test_joining_ring_by_ring_gives_the_tours_of_trying_every_pair_in_turn(drops
 def test_joining_a_full_sector_never_lists_all_its_pairs():
     apart, sizes = sector(8, 1000)
     assert peak_bytes(_join_by_savings, apart, sizes, 600) < 8 * apart.size
+
+
+@pytest.mark.parametrize("places", [1, 6])
+def test_drops_are_moved_until_no_move_to_another_tour_would_help(places):
+    apart, sizes = sector(9, 120, places)
+    tours = _move_drops([[point] for point in range(1, 121)], apart, sizes, 100)
+    assert sorted(chain(*tours)) == list(range(1, 121))
+    assert all(len(tour) == 1 or sizes[tour].sum() <= 100 for tour in tours)
+    for source, target in permutations(tours, 2):
+        for before, drop, after in zip([0, *source], source, [*source[1:], 0]):
+            saved = apart[before, drop] + apart[drop, after] - apart[before, after]
+            detour = min(apart[a, drop] + apart[drop, b] - apart[a, b] for a, b in pairwise([0, *target, 0]))
+            assert detour >= saved or sizes[[*target, drop]].sum() > 100
+
+
+def test_moving_drops_never_holds_a_table_of_every_drop_and_leg():
+    apart, sizes = sector(8, 1000)
+    assert peak_bytes(_move_drops, _join_by_savings(apart, sizes, 600), apart, sizes, 600) < 8 * apart.size
