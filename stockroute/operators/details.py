@@ -8,11 +8,12 @@ from datetime import date
 from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockroute.operators.bloom import MAX_USEFUL_KEYS, BloomFilter
 from stockroute.operators.frames import stack
+from stockroute.storage import pin
 
 # At eight bytes each, this many ids are still cheap to send to every executor.
 MAX_BROADCAST_IDS = 2_000_000
@@ -64,6 +65,13 @@ class Ids:
     def measured(cls, values: DataFrame, count: int, lowest: int | None, highest: int | None) -> Ids:
         return cls(values, count, [(lowest, highest)] if count else [])
 
+    @classmethod
+    def pinned(cls, values: DataFrame) -> Ids:
+        """Store ids that were costly to find, and measure them on the way."""
+        seen, facts = Observation(), [F.count("id").alias("count"), F.min("id").alias("lowest")]
+        stored = pin(values.toDF("id").observe(seen, *facts, F.max("id").alias("highest")))
+        return cls.measured(stored, **seen.get)
+
     def located(self) -> Ids:
         """Look once more at where the ids lie, and leave the widest gaps between them out of the spans.
 
@@ -98,6 +106,17 @@ class Ids:
         thinned = self.narrow(details, key)
         return thinned if self.count <= MAX_BROADCAST_IDS else thinned.join(self.values.toDF(key), key, "left_semi")
 
+    def divide(self, details: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Cut a table in two without shuffling it: the rows whose ``key`` may be one of the ids, and all others."""
+        if not self.count:
+            return details.limit(0), details
+        if self.count <= MAX_BROADCAST_IDS:
+            ids = F.broadcast(self.values.toDF(key).dropna())
+            return details.join(ids, key, "left_semi"), details.join(ids, key, "left_anti")
+        if self.count <= MAX_USEFUL_KEYS:
+            return self._filter.possible(details, key), self._filter.ruled_out(details, key)
+        return details.where(F.isnotnull(key)), details.where(F.isnull(key))
+
     @cached_property
     def _filter(self) -> BloomFilter:
         return BloomFilter.of(self.values.toDF("id"), "id", self.count)

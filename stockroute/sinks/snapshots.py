@@ -25,7 +25,7 @@ from stockroute.concurrency import side_by_side
 from stockroute.functions.amounts import total
 from stockroute.functions.workdays import Period
 from stockroute.operators.details import Ids
-from stockroute.operators.frames import conform, empty, stack
+from stockroute.operators.frames import conform, empty, row_hash, stack
 from stockroute.operators.groups import COPIES, join_groups, smallest_per_key
 from stockroute.sinks.commits import Commit, CommitLog
 from stockroute.sinks.snapshot_parts import (
@@ -40,13 +40,17 @@ from stockroute.sinks.snapshot_parts import (
     stretches,
 )
 from stockroute.sinks.versions import Versions
-from stockroute.storage import Location, discard, new_folder, pin, scratch
+from stockroute.storage import Location, discard, is_pinned, new_folder, pin, scratch
 
 log = logging.getLogger(__name__)
 
 FOLD_EVERY = 16
 ROWS_PER_FILE = 2_000_000
 
+# Up to this many candidates are shuffled whole sooner than their keys are looked at first.
+SMALL_LOAD_ROWS = 100_000
+KEY_HASH = "key_hash"
+
 
 class LoadCounts(NamedTuple):
     """How many of a load's candidate rows were stored, and how many had a key that was taken."""
@@ -55,6 +59,14 @@ class LoadCounts(NamedTuple):
     duplicates: int
 
 
+class Offer(NamedTuple):
+    """A load's pinned ``rows``, their ``facts``, and the number of ``candidates`` that they stand for."""
+
+    rows: DataFrame
+    facts: Part
+    candidates: int
+
+
 class Load(NamedTuple):
     """The ``part`` that a load has written, out of so many ``candidates``, and the parts it was checked against."""
 
@@ -124,12 +136,12 @@ class SnapshotTable:
 
     def append_by_day(self, candidates: DataFrame, period: Period | None = None) -> DataFrame:
         """Like ``append``, but return ``inserted`` and ``duplicates`` for each ``date_report``."""
-        chosen, offer = self._measured(self._one_per_key(candidates))
+        offer = self._offer(candidates, self.schema)
         with scratch():
-            load = self.publish(self._write_unstored(chosen, period, offer))
+            load = self.publish(self._write_unstored(offer, period))
         inserted = F.count("stored")
         return (
-            stack([chosen, self.rows_of([load.part]).withColumn("stored", F.lit(True))])
+            stack([offer.rows, self.rows_of([load.part]).withColumn("stored", F.lit(True))])
             .groupBy(REPORT_DAY)
             .agg(inserted.alias("inserted"), (total(COPIES) - inserted).alias("duplicates"))
         )
@@ -137,7 +149,7 @@ class SnapshotTable:
     def stage(self, candidates: DataFrame, period: Period | None = None) -> Load:
         """The first half of ``append``. A staged load that is never published counts for nothing."""
         with scratch():
-            return self._write_unstored(self._one_per_key(candidates), period)
+            return self._write_unstored(self._offer(candidates, self.schema), period)
 
     def publish(self, load: Load) -> Load:
         """The second half of ``append``. Returns the load as it was stored, less the keys that others took first.
@@ -214,14 +226,21 @@ class SnapshotTable:
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.name}"
 
-    def _one_per_key(self, candidates: DataFrame) -> DataFrame:
-        copies = [COPIES] if COPIES in candidates.columns else []
-        return smallest_per_key(conform(candidates, self.schema, *copies), self.key)
+    def _offer(self, candidates: DataFrame, columns: StructType) -> Offer:
+        copies = F.col(COPIES) if COPIES in candidates.columns else F.lit(1)
+        rows = conform(candidates, columns, copies.cast("long").alias(COPIES))
+        measures = [total(COPIES).alias(COPIES), *part_facts(self.key[0], F.lit(True))]
+        if is_pinned(candidates):
+            facts = rows.agg(*measures).first().asDict()
+        else:
+            seen = Observation()
+            rows = pin(rows.observe(seen, *measures))
+            facts = dict(seen.get)
+        count = facts.pop(COPIES)
+        return Offer(rows, Part("", **facts), count)
 
-    def _measured(self, chosen: DataFrame) -> tuple[DataFrame, Part]:
-        seen = Observation()
-        stored = pin(chosen.observe(seen, *part_facts(self.key[0], F.lit(True))))
-        return stored, Part("", **seen.get)
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(KEY_HASH, row_hash(self.key))
 
     def _rivals(self, parts: Iterable[Part], offer: Part) -> list[Part]:
         """The parts that may hold one of the keys that ``offer`` describes."""
@@ -229,42 +248,63 @@ class SnapshotTable:
             parts = [part for part in parts if not set(offer.days).isdisjoint(part.days)]
         return [part for part in parts if part.may_share_ids(offer)]
 
-    def _write_unstored(self, chosen: DataFrame, period: Period | None, offer: Part | None = None) -> Load:
-        parts, first = self.parts(), self.key[0]
-        if not parts or (period and REPORT_DAY in self.key):
-            stored = self.rows_of(part for part in parts if part.meets(period))
-        else:
-            # The key may be stored on any day, so the history is pruned by id instead.
-            chosen, offer = (chosen, offer) if offer else self._measured(chosen)
-            ids = Ids.measured(chosen.select(first), offer.rows - offer.null_ids, offer.lowest, offer.highest)
-            stored = self.rows_of(self._rivals(parts, offer)).select(*self.key)
-            stored = stack([ids.narrow(stored, first), stored.where(F.isnull(first) & F.lit(offer.null_ids > 0))])
-        part, candidates = self._write_new(chosen, stored, one_day=period is not None and period.days == 1)
-        return Load(part, candidates, frozenset(part.name for part in parts))
+    def _stored_keys(self, parts: list[Part], offer: Offer, period: Period | None) -> DataFrame:
+        """At least those keys of ``parts`` that are offered again."""
+        facts, first = offer.facts, self.key[0]
+        rivals = self._rivals(parts, facts)
+        stored = self.rows_of(rivals).select(*self.key)
+        if not rivals:
+            return stored
+        if period and REPORT_DAY in self.key:
+            return stored.where(day_label().isin(facts.days))
+        # The key may be stored on any day, so the history is pruned by id instead.
+        ids = Ids.measured(offer.rows.select(first), facts.rows - facts.null_ids, facts.lowest, facts.highest)
+        return stack([ids.narrow(stored, first), stored.where(F.isnull(first) & F.lit(facts.null_ids > 0))])
+
+    def _write_unstored(self, offer: Offer, period: Period | None) -> Load:
+        parts = self.parts()
+        new = self._unstored(offer, self._stored_keys(parts, offer, period))
+        part = self._write(new, one_day=period is not None and period.days == 1)
+        return Load(part, offer.candidates, frozenset(part.name for part in parts))
 
     def _without_taken_keys(self, load: Load, parts: list[Part]) -> Load:
         staged = load.part
         if rivals := self._rivals([part for part in parts if part.name not in load.checked], staged):
-            rows = self.rows_of([staged]).withColumn(COPIES, F.lit(1))
-            load = load._replace(part=self._write_new(rows, self.rows_of(rivals), len(staged.days) == 1)[0])
+            offer = Offer(self.rows_of([staged]), staged, staged.rows)
+            left = self._unstored(offer, self.rows_of(rivals).select(*self.key))
+            load = load._replace(part=self._write(left, one_day=len(staged.days) == 1))
             discard(self.spark, self._folder(staged))
         return load._replace(checked=frozenset(part.name for part in parts))
 
-    def _write_new(self, chosen: DataFrame, stored: DataFrame, one_day: bool) -> tuple[Part, int]:
-        """Write the chosen rows whose key is not stored, and count the candidates that all of them stand for."""
-        marked = join_groups(chosen, stored.select(*self.key, F.lit(True).alias("stored")), self.key, "left")
+    def _unstored(self, offer: Offer, stored: DataFrame) -> DataFrame:
+        """The smallest offered row of each key that is not ``stored``.
+
+        Of a large offer, only the keys' hashes are compared. Whole rows meet just where a hash comes more than once.
+        """
+
+        def settled(rows: DataFrame, taken: DataFrame) -> DataFrame:
+            return join_groups(smallest_per_key(rows, self.key), taken.select(*self.key), self.key, "left_anti")
+
+        if offer.facts.rows <= SMALL_LOAD_ROWS:
+            return settled(offer.rows, stored)
+        rows, stored = self._hashed(offer.rows), self._hashed(stored)
+        hashes = stack([rows, stored]).groupBy(KEY_HASH).count()
+        repeated = Ids.pinned(hashes.where(F.col("count") > 1).select(KEY_HASH))
+        contested, sole = repeated.divide(rows, KEY_HASH)
+        return stack([sole, settled(contested.drop(KEY_HASH), repeated.divide(stored, KEY_HASH)[0])])
+
+    def _write(self, rows: DataFrame, one_day: bool) -> Part:
+        rows = rows.select(*self.schema.names)
         if not one_day:
             # Rebalancing cuts a busy day into pieces, and the order lets a reader skip the row groups of other days.
-            marked = marked.hint("rebalance", REPORT_DAY).sortWithinPartitions(REPORT_DAY, self.key[0])
+            rows = rows.hint("rebalance", REPORT_DAY).sortWithinPartitions(REPORT_DAY, self.key[0])
         # Counted in the writing stage itself, where a retried task is not counted twice.
-        seen, is_new, folder = Observation(), F.isnull("stored"), new_folder(self.path, "load")
-        marked = marked.observe(seen, total(COPIES).alias(COPIES), *part_facts(self.key[0], is_new))
-        marked.where(is_new).select(*self.schema.names).write.parquet(folder)
-        facts = dict(seen.get)
-        candidates, files = facts.pop(COPIES), Location(self.spark, folder).entry_count()
-        if not facts["rows"]:
+        seen, folder = Observation(), new_folder(self.path, "load")
+        rows.observe(seen, *part_facts(self.key[0], F.lit(True))).write.parquet(folder)
+        part = Part(folder.removeprefix(f"{self.path}/"), files=Location(self.spark, folder).entry_count(), **seen.get)
+        if not part.rows:
             discard(self.spark, folder)
-        return Part(folder.removeprefix(f"{self.path}/"), files=files, **facts), candidates
+        return part
 
     def _rewrite(self, groups: list[list[Part]]) -> Fold:
         rewritten = side_by_side(self.spark, self._rewrite_group, groups)

@@ -68,6 +68,11 @@ def pin(rows: DataFrame) -> DataFrame:
     return pinned
 
 
+def is_pinned(rows: DataFrame) -> bool:
+    """Whether ``rows`` came straight from ``pin``, and so are cheap to read again and the same every time."""
+    return rows in _folder_of
+
+
 def repin(pinned: DataFrame, successor: DataFrame) -> DataFrame:
     """Pin the next state of a loop, and remove the last one if it came straight from ``pin``."""
     stored = pin(successor)

@@ -6,7 +6,8 @@ import csv
 import io
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
@@ -156,3 +157,20 @@ def csv_files(report: Path, section: str = "*") -> list[list[list[str]]]:
 def csv_column(report: Path, heading: str, section: str = "*") -> list[str]:
     """One column of a report, in the order in which it was written."""
     return [record[header.index(heading)] for header, *records in csv_files(report, section) for record in records]
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and add up what its stages wrote for shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for found in jobs for stage in found.stageIds}
+    # Spark is quick to forget the stages that it skipped, which wrote nothing.
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
