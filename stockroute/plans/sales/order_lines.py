@@ -33,13 +33,14 @@ def confirmed_order_lines(erp: Erp, period: Period | None = None) -> DataFrame:
     else:
         orders = orders.where(period.has_date("date_order"))
         erp = erp.around(orders)
-    return per_route(
-        erp.lines.join(orders, "order_id")
-        .join(erp.products, "product_id")
+    # Orders and lines are each described before they meet, so that no line is shuffled with its order's names.
+    headers = (
+        orders.join(per_route(erp.agents.select("agent_id", "profiles")), "agent_id")
         .join(erp.partners("user_partner"), "user_partner_id")
         .join(erp.partners("customer"), "customer_id")
-        .join(erp.agents, "agent_id")
-    ).selectExpr(
+    )
+    goods = erp.lines.join(erp.products, "product_id")
+    return goods.join(headers, "order_id").selectExpr(
         "order_id AS so_id",
         "order_name AS so_name",
         "state AS so_state",

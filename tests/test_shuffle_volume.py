@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from stockroute.plans.upkeep.backfill import backfill_snapshots
 from stockroute.sinks.snapshots import SnapshotTable
 from stockroute.sources.schemas import DATE, ID, TEXT, record
-from tests.rows import FRIDAY
-from tests.support import frame, shuffled_bytes, values
+from tests.rows import FRIDAY, line, order, partner, product
+from tests.support import frame, shuffled_bytes, values, write_extract
 
 NOTES = record(key=ID, note=TEXT, date_report=DATE)
 
@@ -36,3 +37,20 @@ def test_a_large_load_moves_rows_once_and_still_settles_repeated_and_stored_keys
     assert 0.5 * ONCE < shuffled_bytes(spark, lambda: counts.extend(table.append(rows))) < 1.5 * ONCE
     assert counts == [200, 4]
     assert values(table.read(), "key", "note") == list((TEXTS | {1: "stored", 2: "", None: "a"}).items())
+
+
+@pytest.fixture(scope="module")
+def sales(tmp_path_factory) -> str:
+    """One order with so long a name that its twenty lines, once they have that name, weigh as much as the texts."""
+    return write_extract(
+        tmp_path_factory.mktemp("sales"),
+        sale_order=[order(name="".join(TEXTS.values())[: ONCE // 20])],
+        sale_order_line=[line() for _ in range(20)],
+        res_partner=[partner()],
+        product_product=[product()],
+    )
+
+
+def test_a_backfill_does_not_carry_an_orders_names_along_with_each_line(spark, sales, tmp_path):
+    options = {"output": tmp_path, "snapshots": "load_confirmed_order_lines"}
+    assert 0.5 * ONCE < shuffled_bytes(spark, lambda: backfill_snapshots(spark, sales, **options)) < 2 * ONCE
