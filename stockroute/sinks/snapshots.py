@@ -135,13 +135,24 @@ class SnapshotTable:
         return self.publish(self.stage(candidates, period)).counts
 
     def append_by_day(self, candidates: DataFrame, period: Period | None = None) -> DataFrame:
-        """Like ``append``, but return ``inserted`` and ``duplicates`` for each ``date_report``."""
+        """Like ``append``, but return ``inserted`` and ``duplicates`` for each ``date_report``.
+
+        A reload finds most of its keys stored. So the candidates' keys and days are worked out first, which is all that
+        counting a duplicate takes, and their other columns only where the key may be new.
+        """
+        known = []
+        if parts := self.parts():
+            keys = self._offer(candidates, StructType([self.schema[name] for name in sorted({*self.key, REPORT_DAY})]))
+            unstored = join_groups(keys.rows, self._stored_keys(parts, keys, period), self.key, "left_anti")
+            new = Ids.pinned(unstored.select(row_hash(self.key)))
+            known.append(new.divide(self._hashed(keys.rows), KEY_HASH)[1])
+            candidates = new.divide(self._hashed(_with_copies(candidates, self.schema)), KEY_HASH)[0]
         offer = self._offer(candidates, self.schema)
         with scratch():
             load = self.publish(self._write_unstored(offer, period))
         inserted = F.count("stored")
         return (
-            stack([offer.rows, self.rows_of([load.part]).withColumn("stored", F.lit(True))])
+            stack([*known, offer.rows, self.rows_of([load.part]).withColumn("stored", F.lit(True))])
             .groupBy(REPORT_DAY)
             .agg(inserted.alias("inserted"), (total(COPIES) - inserted).alias("duplicates"))
         )
@@ -227,8 +238,7 @@ class SnapshotTable:
         return f"{self.path}/{part.name}"
 
     def _offer(self, candidates: DataFrame, columns: StructType) -> Offer:
-        copies = F.col(COPIES) if COPIES in candidates.columns else F.lit(1)
-        rows = conform(candidates, columns, copies.cast("long").alias(COPIES))
+        rows = _with_copies(candidates, columns)
         measures = [total(COPIES).alias(COPIES), *part_facts(self.key[0], F.lit(True))]
         if is_pinned(candidates):
             facts = rows.agg(*measures).first().asDict()
@@ -339,6 +349,11 @@ class SnapshotTable:
         ]
 
 
+def _with_copies(candidates: DataFrame, columns: StructType) -> DataFrame:
+    copies = F.col(COPIES) if COPIES in candidates.columns else F.lit(1)
+    return conform(candidates, columns, copies.cast("long").alias(COPIES))
+
+
 def _parts_of(commit: Commit) -> list[Part]:
     return [Part(**part) for part in commit.state.get("parts", [])]
 

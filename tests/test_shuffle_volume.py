@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from stockroute import Erp
+from stockroute.plans.sales.order_lines import reload_confirmed_order_lines
 from stockroute.plans.upkeep.backfill import backfill_snapshots
 from stockroute.sinks.snapshots import SnapshotTable
 from stockroute.sources.schemas import DATE, ID, TEXT, record
@@ -54,3 +56,11 @@ def sales(tmp_path_factory) -> str:
 def test_a_backfill_does_not_carry_an_orders_names_along_with_each_line(spark, sales, tmp_path):
     options = {"output": tmp_path, "snapshots": "load_confirmed_order_lines"}
     assert 0.5 * ONCE < shuffled_bytes(spark, lambda: backfill_snapshots(spark, sales, **options)) < 2 * ONCE
+
+
+def test_a_reload_builds_whole_rows_only_for_new_keys(spark, sales, tmp_path):
+    erp, counts = Erp.open(spark, sales), []
+    earlier = erp.replacing(sale_order_line=erp.table("sale_order_line").where("id <> 7"))
+    assert values(reload_confirmed_order_lines(spark, earlier, tmp_path)) == [("2024-01-19", 19, 0)]
+    moved = shuffled_bytes(spark, lambda: counts.extend(values(reload_confirmed_order_lines(spark, erp, tmp_path))))
+    assert counts == [("2024-01-19", 1, 19)] and moved < 0.5 * ONCE
