@@ -117,6 +117,18 @@ class Ids:
             return self._filter.possible(details, key), self._filter.ruled_out(details, key)
         return details.where(F.isnotnull(key)), details.where(F.isnull(key))
 
+    def split(self, details: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Exactly the rows whose ``key`` is one of the ids, and all others.
+
+        The strangers that a Bloom filter lets through are found from the keys alone, and are few enough to broadcast
+        long after the ids themselves have become too many.
+        """
+        possible, others = self.divide(details, key)
+        if self.count <= MAX_BROADCAST_IDS:
+            return possible, others
+        strangers = pin(possible.select(key).distinct().join(self.values.toDF(key), key, "left_anti"))
+        return possible.join(strangers, key, "left_anti"), stack([others, possible.join(strangers, key, "left_semi")])
+
     @cached_property
     def _filter(self) -> BloomFilter:
         return BloomFilter.of(self.values.toDF("id"), "id", self.count)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from stockroute.concurrency import at_once, side_by_side
 from stockroute.functions.amounts import total
-from stockroute.operators.details import narrowed
+from stockroute.operators.details import Ids, narrowed
 from stockroute.operators.frames import empty, stack
 from stockroute.sinks.commits import ConcurrentChange
 from stockroute.sinks.table_sets import Table, TableSet
@@ -137,29 +137,25 @@ class PublishedCopy:
     def _sort_out(self, name: str, rows: DataFrame) -> None:
         """Publish the rows whose links are all met, and make the others the table's waiting rows.
 
-        Only the distinct ids of a link meet the parent's. The few that are missing are then joined to the whole rows.
+        Only the distinct ids of a link meet the parent's. The whole rows are then split by the ids that are missing,
+        where they lie, even if a late parent file leaves millions waiting.
         """
 
-        def missing(link: str) -> DataFrame:
+        def missing(link: str) -> Ids:
             named = rows.select(F.col(link).alias("id")).dropna()
             parents = narrowed(self._tables.read(PARENTS[name][link]).select("id"), named, "id")
-            unmet = pin(named.distinct().join(parents, "id", "left_anti"))
-            return unmet.select(F.col("id").alias(link), F.struct(F.lit(link), "id").cast(WAITING).alias(f"no_{link}"))
+            return Ids.pinned(named.distinct().join(parents, "id", "left_anti"))
 
         links, tables = list(PARENTS[name]), self._tables
         if not links:
             tables.append(name, rows)
             return
-        marked = rows
-        for link, unmet in zip(links, side_by_side(self.spark, missing, links)):
-            marked = marked.join(unmet, link, "left")
-        marked = marked.withColumn("unmet", F.coalesce(*[f"no_{link}" for link in links]))
+        met, waiting = rows, []
+        for link, ids in zip(links, side_by_side(self.spark, missing, links)):
+            unmet, met = ids.split(met, link)
+            waiting.append(unmet.withColumns({"waits_for": F.lit(link), "missing_id": F.col(link)}))
         tables.clear(f"waiting/{name}")
-        at_once(
-            self.spark,
-            lambda: tables.append(name, marked.where(F.isnull("unmet"))),
-            lambda: tables.append(f"waiting/{name}", marked.where(F.isnotnull("unmet")).select("*", "unmet.*")),
-        )
+        at_once(self.spark, lambda: tables.append(name, met), lambda: tables.append(f"waiting/{name}", stack(waiting)))
 
 
 def _landed(spark: SparkSession, landing: str) -> DataFrame:

@@ -5,12 +5,14 @@ import random
 import pytest
 
 from stockroute import Erp
+from stockroute.operators.details import Ids
 from stockroute.plans.sales.order_lines import reload_confirmed_order_lines
 from stockroute.plans.upkeep.backfill import backfill_snapshots
+from stockroute.plans.upkeep.landing import PublishedCopy, publish_landed_tables
 from stockroute.sinks.snapshots import SnapshotTable
 from stockroute.sources.schemas import DATE, ID, TEXT, record
 from tests.rows import FRIDAY, line, order, partner, product
-from tests.support import frame, shuffled_bytes, values, write_extract
+from tests.support import frame, shuffled_bytes, values, write_extract, write_table
 
 NOTES = record(key=ID, note=TEXT, date_report=DATE)
 
@@ -64,3 +66,23 @@ def test_a_reload_builds_whole_rows_only_for_new_keys(spark, sales, tmp_path):
     assert values(reload_confirmed_order_lines(spark, earlier, tmp_path)) == [("2024-01-19", 19, 0)]
     moved = shuffled_bytes(spark, lambda: counts.extend(values(reload_confirmed_order_lines(spark, erp, tmp_path))))
     assert counts == [("2024-01-19", 1, 19)] and moved < 0.5 * ONCE
+
+
+def test_landed_rows_are_published_or_left_waiting_without_being_shuffled(spark, tmp_path):
+    lines = [{"order_id": number, "name": text} for number, text in TEXTS.items()]
+    write_table(tmp_path / "landing" / "sale_order_line.parquet", "sale_order_line", lines)
+    write_table(tmp_path / "landing" / "sale_order.parquet", "sale_order", [{}] * 150)
+    assert 0 < shuffled_bytes(spark, lambda: publish_landed_tables(spark, tmp_path / "landing", tmp_path)) < 0.2 * ONCE
+    copy = PublishedCopy(spark, tmp_path)
+    assert values(copy.table("sale_order_line"), "id") == list(range(1, 151))
+    assert values(copy.waiting("sale_order_line"), "missing_id") == list(range(151, 201))
+
+
+@pytest.mark.parametrize("exceeded", [["MAX_BROADCAST_IDS"], ["MAX_BROADCAST_IDS", "MAX_USEFUL_KEYS"]])
+def test_a_split_by_more_ids_than_a_filter_can_tell_apart_is_exact(spark, monkeypatch, exceeded):
+    monkeypatch.setattr("stockroute.operators.bloom.MAX_BLOCKS", 1)
+    for limit in exceeded:
+        monkeypatch.setattr(f"stockroute.operators.details.{limit}", 0)
+    rows = spark.range(-1, 600).selectExpr("nullif(id, -1) AS key")
+    matching, others = Ids.pinned(spark.range(200)).split(rows, "key")
+    assert values(matching, "key") == list(range(200)) and values(others, "key") == [*range(200, 600), None]
