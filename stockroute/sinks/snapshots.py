@@ -278,12 +278,16 @@ class SnapshotTable:
         return Load(part, offer.candidates, frozenset(part.name for part in parts))
 
     def _without_taken_keys(self, load: Load, parts: list[Part]) -> Load:
+        """Compare keys with the loads that got ahead, and write the rows again only if those took any."""
         staged = load.part
         if rivals := self._rivals([part for part in parts if part.name not in load.checked], staged):
-            offer = Offer(self.rows_of([staged]), staged, staged.rows)
-            left = self._unstored(offer, self.rows_of(rivals).select(*self.key))
-            load = load._replace(part=self._write(left, one_day=len(staged.days) == 1))
-            discard(self.spark, self._folder(staged))
+            rows, stored = self.rows_of([staged]), self.rows_of(rivals).select(*self.key)
+            with scratch():
+                taken = pin(join_groups(rows.select(*self.key), stored, self.key, "left_semi"))
+                if not taken.isEmpty():
+                    left = self._unstored(Offer(rows, staged, staged.rows), taken)
+                    load = load._replace(part=self._write(left, one_day=len(staged.days) == 1))
+                    discard(self.spark, self._folder(staged))
         return load._replace(checked=frozenset(part.name for part in parts))
 
     def _unstored(self, offer: Offer, stored: DataFrame) -> DataFrame:

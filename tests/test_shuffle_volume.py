@@ -86,3 +86,10 @@ def test_a_split_by_more_ids_than_a_filter_can_tell_apart_is_exact(spark, monkey
     rows = spark.range(-1, 600).selectExpr("nullif(id, -1) AS key")
     matching, others = Ids.pinned(spark.range(200)).split(rows, "key")
     assert values(matching, "key") == list(range(200)) and values(others, "key") == [*range(200, 600), None]
+
+
+def test_an_overtaken_load_keeps_its_files_unless_a_key_was_taken(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), NOTES, ["key"])
+    staged = [table.stage(frame(spark, NOTES, [(key, "", FRIDAY) for key in keys])) for keys in ([1, 3], [2, 4])]
+    assert [table.publish(load).part for load in staged] == [load.part for load in staged]
+    assert values(table.read(), "key") == [1, 2, 3, 4]
