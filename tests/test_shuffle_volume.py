@@ -11,6 +11,7 @@ from stockroute.plans.upkeep.backfill import backfill_snapshots
 from stockroute.plans.upkeep.landing import PublishedCopy, publish_landed_tables
 from stockroute.sinks.snapshots import SnapshotTable
 from stockroute.sources.schemas import DATE, ID, TEXT, record
+from stockroute.streaming.orders import stream_confirmed_order_lines
 from tests.rows import FRIDAY, line, order, partner, product
 from tests.support import frame, shuffled_bytes, values, write_extract, write_table
 
@@ -93,3 +94,7 @@ def test_an_overtaken_load_keeps_its_files_unless_a_key_was_taken(spark, tmp_pat
     staged = [table.stage(frame(spark, NOTES, [(key, "", FRIDAY) for key in keys])) for keys in ([1, 3], [2, 4])]
     assert [table.publish(load).part for load in staged] == [load.part for load in staged]
     assert values(table.read(), "key") == [1, 2, 3, 4]
+
+
+def test_a_stream_moves_each_described_line_once(spark, sales, tmp_path):
+    assert 0.5 * ONCE < shuffled_bytes(spark, lambda: stream_confirmed_order_lines(spark, sales, tmp_path)) < 2 * ONCE
