@@ -9,6 +9,7 @@ from stockroute.operators.details import Ids
 from stockroute.plans.sales.order_lines import reload_confirmed_order_lines
 from stockroute.plans.upkeep.backfill import backfill_snapshots
 from stockroute.plans.upkeep.landing import PublishedCopy, publish_landed_tables
+from stockroute.plans.upkeep.publication import overlapping_snapshot_loads
 from stockroute.sinks.snapshots import SnapshotTable
 from stockroute.sources.schemas import DATE, ID, TEXT, record
 from stockroute.streaming.orders import stream_confirmed_order_lines
@@ -98,3 +99,7 @@ def test_an_overtaken_load_keeps_its_files_unless_a_key_was_taken(spark, tmp_pat
 
 def test_a_stream_moves_each_described_line_once(spark, sales, tmp_path):
     assert 0.5 * ONCE < shuffled_bytes(spark, lambda: stream_confirmed_order_lines(spark, sales, tmp_path)) < 2 * ONCE
+
+
+def test_overlapping_writers_move_each_described_line_once(spark, sales, tmp_path):
+    assert 0.5 * ONCE < shuffled_bytes(spark, lambda: overlapping_snapshot_loads(spark, sales, tmp_path)) < 2 * ONCE
