@@ -3,6 +3,9 @@
 Every drop begins as a tour of its own. A depot's tours are swept by bearing into sectors of bounded size (Gillett and
 Miller, 1974), and each sector is planned anew with the savings method (Clarke and Wright, 1964), by moving single drops
 and with 2-opt. The sweep is then turned, so that its edges fall elsewhere, until the tours stop getting shorter.
+
+A group of a few sectors makes all its sweeps in the task that gets it. A larger one has its sectors dealt out anew for
+every sweep, which gives the same tours.
 """
 
 import math
@@ -12,14 +15,15 @@ from itertools import chain, count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from stockroute.functions.geo import AXES, EARTH_RADIUS_M
 from stockroute.operators.frames import spread, stack
-from stockroute.operators.groups import join_groups
+from stockroute.operators.groups import join_groups, oversized_groups
 from stockroute.operators.sequences import Sequences
 from stockroute.sources.schemas import COUNT, INTEGER, record
 from stockroute.storage import pin
@@ -28,6 +32,7 @@ from stockroute.storage import pin
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DROPS_PER_SECTOR = 1_000
+SECTORS_PER_TASK = 20
 GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
 
 # A group is settled after this many sweeps in a row that each saved less than this share of its distance.
@@ -39,6 +44,8 @@ ROWS_PER_BLOCK = 32
 PAIRS_PER_BLOCK = 512
 DROPS_PER_RING = 100
 
+STOP = record(vehicle_no=INTEGER, stop_no=INTEGER, leg_m=COUNT, tour_m=COUNT, return_m=COUNT)
+
 
 def plan_tours(
     drops: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int = DROPS_PER_SECTOR
@@ -51,6 +58,75 @@ def plan_tours(
     ``depot`` with the same three, equal within a group. ``capacity`` is a number or an expression of the key, and a
     larger drop travels alone. A sector has at most ``sector_size`` drops, and one more tour.
     """
+    large = pin(oversized_groups(drops, key, SECTORS_PER_TASK * sector_size))
+    plans = [_plan_within_tasks(join_groups(drops, large, key, "left_anti"), key, capacity, sector_size)]
+    if not large.isEmpty():
+        plans.append(_plan_across_tasks(join_groups(drops, large, key, "left_semi"), key, capacity, sector_size))
+    return stack(plans)
+
+
+def _plan_within_tasks(drops: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int) -> DataFrame:
+    """Shuffle the drops once, however many sweeps their groups take."""
+    names, stops = [*key, "drop_id"], STOP.names
+
+    def plan(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in ("drop_id", "size", *AXES)])
+        axes, depots = (np.array([group[prefix + axis].to_numpy() for axis in AXES]) for prefix in ("", "depot_"))
+        tours, legs = _settle(depots[:, 0], axes, group["size"].to_numpy(), group["payload"][0].as_py(), sector_size)
+        planned = group.select(names).take(np.concatenate(tours))
+        return pa.table([*planned.columns, *_stop_columns(legs)], names=[*names, *stops])
+
+    depot = [F.col(f"depot.{axis}").alias(f"depot_{axis}") for axis in AXES]
+    flat = drops.select(*names, "size", *AXES, *depot, F.lit(capacity).alias("payload"))
+    return pin(spread(flat, *key).groupBy(*key).applyInArrow(plan, StructType([*drops.select(names).schema, *STOP])))
+
+
+def _settle(depot: np.ndarray, axes: np.ndarray, sizes: np.ndarray, capacity: int, sector_size: int) -> tuple:
+    """Sweep one group until it is settled, and give its tours and their legs."""
+    tours, idle = [[drop] for drop in range(len(sizes))], 0
+    for sweep in count():
+        sectors = _cut_into_sectors(tours, depot, axes, sector_size, sweep * GOLDEN_ANGLE)
+        tours, legs, total_m, saved_m = [], [], 0, 0
+        for sector in sectors:
+            drops, stops = np.fromiter(chain(*sector), int), np.fromiter(map(len, sector), int)
+            coordinates = np.column_stack([depot, axes[:, drops]]).ravel()
+            new_tours, new_legs, length, saved = _plan_sector(coordinates, sizes[drops], stops, capacity)
+            drop_at = [None, *drops.tolist()]
+            tours += [[drop_at[point] for point in tour] for tour in new_tours]
+            legs, total_m, saved_m = legs + new_legs, total_m + length, saved_m + saved
+        idle = 0 if saved_m > LEAST_GAIN * total_m else idle + 1
+        if len(sectors) == 1 or idle == IDLE_SWEEPS:
+            return tours, legs
+
+
+def _cut_into_sectors(tours: list, depot: np.ndarray, axes: np.ndarray, sector_size: int, turn: float) -> list:
+    """The sectors that ``_sweep`` would make of one group's tours."""
+    drops, stops = np.fromiter(chain(*tours), int), np.fromiter(map(len, tours), int)
+    owners = np.repeat(np.arange(len(tours)), stops)
+    east, north = _heading(depot, [np.bincount(owners, axis[drops]) for axis in axes])
+    swept = np.lexsort((list(map(min, tours)), (np.arctan2(east, north) - turn) % math.tau))
+    edges = np.flatnonzero(np.diff((stops[swept].cumsum() - 1) // sector_size)) + 1
+    return [sorted(tours[number] for number in sector.tolist()) for sector in np.split(swept, edges)]
+
+
+def _stop_columns(legs: list[list[int]]) -> list[np.ndarray]:
+    """The columns of ``STOP``, from the legs of each of a group's tours."""
+    stops = np.fromiter(map(len, legs), int) - 1
+    vehicle = np.repeat(np.arange(len(legs)), stops)
+    stop_no = np.arange(len(vehicle)) - (stops.cumsum() - stops)[vehicle] + 1
+    leg_m = np.fromiter(chain.from_iterable(trip[:-1] for trip in legs), np.int64)
+    tour_m, way_back = np.array([(sum(trip), trip[-1]) for trip in legs], np.int64)[vehicle].T
+    return [np.int32(vehicle + 1), np.int32(stop_no), leg_m, tour_m, way_back * (stop_no == stops[vehicle])]
+
+
+def _heading(depot: Sequence, place: Sequence) -> tuple:
+    """How far east and north of the depot a place lies, up to a common factor. Takes columns or arrays."""
+    (up_x, up_y, up_z), (x, y, z) = (axis / EARTH_RADIUS_M for axis in depot), place
+    return up_x * y - up_y * x, z * (up_x * up_x + up_y * up_y) - up_z * (up_x * x + up_y * y)
+
+
+def _plan_across_tasks(drops: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int) -> DataFrame:
+    """Share out the sectors of every sweep, so that a group may have any size."""
     alone = F.array(F.struct("drop_id", "size", *AXES))
     tours = drops.select(*key, "depot", F.lit(0).alias("idle"), alone.alias("tour"))
     settled = []
@@ -69,9 +145,8 @@ def plan_tours(
 
 def _sweep(tours: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int, turn: float) -> DataFrame:
     """Cut each group into sectors of whole tours, starting at the bearing ``turn``, and give each its new ``tours``."""
-    x, y, z = (F.aggregate(f"tour.{axis}", F.lit(0.0), lambda so_far, value: so_far + value) for axis in AXES)
-    up_x, up_y, up_z = (F.col(f"depot.{axis}") / EARTH_RADIUS_M for axis in AXES)
-    bearing = F.atan2(up_x * y - up_y * x, z * (up_x * up_x + up_y * up_y) - up_z * (up_x * x + up_y * y))
+    sums = [F.aggregate(f"tour.{axis}", F.lit(0.0), lambda so_far, value: so_far + value) for axis in AXES]
+    bearing = F.atan2(*_heading([F.col(f"depot.{axis}") for axis in AXES], sums))
     placed = tours.withColumns({"bearing": F.pmod(bearing - turn, math.tau), "first": F.array_min("tour.drop_id")})
     swept = Sequences.of(placed, key, ["bearing", "first"]).running_sums(drops_so_far=F.size("tour")).rows
 
@@ -120,7 +195,8 @@ def _plan_sectors(coordinates: pd.Series, sizes: pd.Series, stops: pd.Series, ca
 def _plan_sector(coordinates: np.ndarray, sizes: np.ndarray, stops: np.ndarray, capacity: int) -> tuple:
     """Improve both a fresh plan and the present tours, and keep the shorter.
 
-    Point 0 is the depot. The drops follow, tour by tour, and ``stops`` says how many each tour has.
+    Point 0 is the depot. The drops follow, tour by tour, and ``stops`` says how many each tour has. The present tours
+    are single drops or come from an earlier sweep, so they need untangling only if they change.
     """
     metres, sizes = _distances(coordinates.reshape(3, -1)), np.append(0, sizes)
 
@@ -131,10 +207,13 @@ def _plan_sector(coordinates: np.ndarray, sizes: np.ndarray, stops: np.ndarray,
         return int(metres[_legs_of(plan)].sum(dtype=np.int64))
 
     def improved(plan: list) -> list[list[int]]:
-        moved = _move_drops(plan, metres, sizes, capacity)
-        return [_untangle(np.array([0, *tour, 0]), metres)[1:-1].tolist() for tour in moved]
+        return [
+            tour if tuple(tour) in untangled else _untangle(np.array([0, *tour, 0]), metres)[1:-1].tolist()
+            for tour in _move_drops(plan, metres, sizes, capacity)
+        ]
 
     present = [tour.tolist() for tour in np.split(np.arange(1, len(sizes)), np.cumsum(stops)[:-1])]
+    untangled = set(map(tuple, present))
     plans = [_join_by_savings(metres, sizes, capacity), *([present] if stops.max() > 1 else [])]
     best = min(map(improved, plans), key=length)
     return best, [legs(tour) for tour in best], length(best), length(present) - length(best)
@@ -146,8 +225,13 @@ def _distances(axes: np.ndarray) -> np.ndarray:
     metres = np.empty((points, points), np.int32)
     for first in range(0, points, ROWS_PER_BLOCK):
         rows = slice(first, first + ROWS_PER_BLOCK)
-        x, y, z = ((axis[rows, None] - axis[first:]) ** 2 for axis in axes)
-        block = (diameter * np.arcsin(np.minimum(np.sqrt(x + y + z) / diameter, 1)) + 0.5).astype(np.int32)
+        x, y, z = (axis[rows, None] - axis[first:] for axis in axes)
+        way = np.square(x, out=x)
+        way += np.square(y, out=y)
+        way += np.square(z, out=z)
+        np.divide(np.sqrt(way, out=way), diameter, out=way)
+        np.multiply(np.arcsin(np.minimum(way, 1, out=way), out=way), diameter, out=way)
+        block = np.add(way, 0.5, out=way).astype(np.int32)
         metres[rows, first:], metres[first:, rows] = block, block.T
     return metres
 
@@ -161,60 +245,40 @@ def _legs_of(tours: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 def _move_drops(tours: list[list[int]], metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Keep moving drops into legs of other tours that have room, wherever that shortens the whole.
 
-    ``offers`` lists each leg and drop whose detour is below the drop's ``reach``, the most that taking it out has ever
-    saved. A leg is named after the drop that it starts at, or else its tour, so a move outdates only three legs.
+    ``offers`` holds each tour's shortest detour to every drop that it has room for. A move outdates only two tours.
     """
-    tours, points = [list(tour) for tour in tours], len(sizes)
-    known_ends, leg_of = np.full((2, points - 1 + len(tours)), -1)
-    offers, reach = np.empty((3, 0), int), np.full(points, np.iinfo(metres.dtype).min, metres.dtype)
-    while len(tours) > 1:
-        starts, ends = _legs_of(tours)
-        owners, legs = np.cumsum(starts == 0) - 1, metres[starts, ends]
-        names = np.where(starts, starts, points + owners) - 1
-        leg_of[names] = np.arange(len(names))
-        outdated, known_ends = known_ends != ends[leg_of], ends[leg_of]
-        first_legs, onward = leg_of[points - 1 :], np.append(0, leg_of[: points - 1])
-        rooms = np.where(ends[first_legs], capacity - np.add.reduceat(sizes[starts], first_legs), -1)
-        saved = legs[onward - 1] + legs[onward] - metres[starts[onward - 1], ends[onward]]
-        grown = np.flatnonzero(((saved > reach) & (sizes <= rooms.max()))[1:]) + 1
-        reach[grown] = saved[grown]
-
-        new, old = leg_of[outdated], leg_of[~outdated]
-        detours = metres[grown[:, None], starts[old]] + metres[grown[:, None], ends[old]] - legs[old]
-        drop, leg, detour = _below(detours, reach[grown, None])
-        current = ~outdated[offers[0]] & ~np.isin(np.arange(points), grown)[offers[1]]
-        found = [offers.compress(current, axis=1), (names[old[leg]], grown[drop], detour)]
-        for first in range(0, len(new), ROWS_PER_BLOCK):
-            block = new[first : first + ROWS_PER_BLOCK]
-            leg, drop, detour = _below(metres[starts[block]] + metres[ends[block]] - legs[block, None], reach)
-            found.append((names[block[leg]], drop, detour))
-        offers = np.hstack(found)
-
-        name, drops, detour = offers.compress(sizes[offers[1]] <= rooms[owners[leg_of]][offers[0]], axis=1)
-        into, out_of, costs = leg_of[name], onward[drops], detour - saved[drops]
-        useful = np.flatnonzero((costs < 0) & (owners[into] != owners[out_of]))
-        best_first = useful[np.lexsort((into[useful], out_of[useful], costs[useful]))]
-        best = best_first[np.sort(np.unique(drops[best_first], return_index=True)[1])]
+    tours, never = [list(tour) for tour in tours], np.iinfo(metres.dtype).max
+    offers = np.empty((len(tours), len(sizes)), metres.dtype)
+    saved, owners, places = np.zeros((3, len(sizes)), int)
+    touched = range(len(tours))
+    while touched:
+        for number in touched:
+            path = np.array([0, *tours[number], 0])
+            drops, legs = path[1:-1], metres[path[:-1], path[1:]]
+            saved[drops] = legs[:-1] + legs[1:] - metres[path[:-2], path[2:]]
+            owners[drops], places[drops] = number, np.arange(len(drops))
+            ways = metres[path]
+            detours = ways[:-1] + ways[1:]
+            detours -= legs[:, None]
+            room = capacity - sizes[drops].sum() if len(drops) else -1
+            offers[number] = np.where(sizes <= room, detours.min(axis=0), never)
+            offers[number, path] = never
+
+        costs = offers.min(axis=0) - saved
+        useful = np.flatnonzero(costs < 0)
+        best_first = useful[np.lexsort((places[useful], owners[useful], costs[useful]))]
 
         # Moves that share no tour do not affect each other, so the best of them are all made at once.
-        moves, touched = (drops[best], starts[into[best]], owners[out_of[best]], owners[into[best]]), set()
-        for drop, after, source, target in np.column_stack(moves).tolist():
+        moves, touched = (best_first, owners[best_first], offers[:, best_first].argmin(axis=0)), set()
+        for drop, source, target in np.column_stack(moves).tolist():
             if touched.isdisjoint((source, target)):
                 touched |= {source, target}
+                starts, ends = _legs_of([tours[target]])
                 tours[source].remove(drop)
-                tours[target].insert(tours[target].index(after) + 1 if after else 0, drop)
-        if not touched:
-            break
+                tours[target].insert((metres[drop, starts] + metres[drop, ends] - metres[starts, ends]).argmin(), drop)
     return [tour for tour in tours if tour]
 
 
-def _below(values: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and value of each cell that is below its limit."""
-    cells = np.flatnonzero(values < limits)
-    rows = cells // values.shape[1]
-    return rows, cells - rows * values.shape[1], values.take(cells)
-
-
 def _join_by_savings(metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Begin with a tour per drop, and keep joining the two tour ends that save most and fit one vehicle."""
     tour_of, loads, end_loads = list(range(len(sizes))), sizes.tolist(), sizes.astype(np.int64)
