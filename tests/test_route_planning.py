@@ -339,6 +339,35 @@ def test_each_depot_has_the_place_and_payload_that_the_extract_gives_it(spark, e
     assert plan == [("Hill", 1, hill), ("Hill", 2, hill), ("Lake", 1, lake), ("Lake", 1, lake)]
 
 
+def crowded_days(spark):
+    """Days of one, a few and many sectors, in which some drops share a place and some are too large for a vehicle."""
+    rng, depot = random.Random(10), (1.0, 36.0)
+    places, counts = scatter(rng, 50, depot, 0.3), {1: 1, 2: 25, None: 70}
+    rows = [
+        (day, number, rng.choice([0, 20, 45, 90, 301]), *rng.choice(places))
+        for day, count in counts.items()
+        for number in rng.sample(range(-99, 99), count)
+    ]
+    at_depot = F.struct(*[value.alias(axis) for axis, value in cartesian(*map(F.lit, depot)).items()])
+    return located(spark, "day int, drop_id long, size long", rows).withColumn("depot", at_depot)
+
+
+def test_tours_are_the_same_whether_one_task_sweeps_a_day_or_many(spark, monkeypatch):
+    within = values(plan_tours(crowded_days(spark), ["day"], 300, sector_size=20))
+    monkeypatch.setattr("stockroute.operators.tours.SECTORS_PER_TASK", 2)
+    assert len(within) == 96 and values(plan_tours(crowded_days(spark), ["day"], 300, sector_size=20)) == within
+
+
+def test_sweeping_a_day_again_and_again_stores_no_more_tables_than_planning_it_once(spark, with_settings, tmp_path):
+    def tables(sector_size: int) -> int:
+        with with_settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+            with with_settings({"spark.checkpoint.dir": str(tmp_path / str(sector_size))}):
+                plan_tours(crowded_days(spark), ["day"], 300, sector_size).collect()
+        return len(list((tmp_path / str(sector_size)).rglob("_SUCCESS")))
+
+    assert 0 < tables(20) == tables(1000)
+
+
 def sector(seed: int, drops: int, places: int = 6) -> tuple[np.ndarray, np.ndarray]:
     """The distances and sizes of a depot and its drops. With few decimal places, many distances are tied."""
     rng = np.random.default_rng(seed)
