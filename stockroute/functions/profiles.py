@@ -24,6 +24,19 @@ def first_profile(matching: Callable[[Column], Column]) -> Column:
     return F.get(F.filter("profiles", matching), 0)
 
 
+def lowest_route(rows: DataFrame, count_as: str) -> DataFrame:
+    """The row of ``per_route`` with the lowest route id and then name, nulls last, and how many it stands for."""
+
+    def ranked(profile: Column) -> Column:
+        route, name = (profile[field].alias(field) for field in ("route_id", "route_name"))
+        return F.struct(route, profile["route_name"].isNull(), name)
+
+    routes = F.filter("profiles", is_routed)
+    routed = rows.where(F.exists("profiles", is_routed)).withColumn("route", F.array_min(F.transform(routes, ranked)))
+    found = routed.select("*", "route.route_id", "route.route_name", F.size(routes).alias(count_as))
+    return found.drop("profiles", "route")
+
+
 def per_profile(rows: DataFrame) -> DataFrame:
     """Repeat each row for each of its profiles, whose fields become columns. Without any they are null."""
     return rows.select("*", F.inline_outer("profiles")).drop("profiles")

@@ -33,12 +33,14 @@ class Ids:
     """Integer ids, in the one column of ``values``, measured once so that several tables can be thinned out by them.
 
     There are at most ``count`` of them, all within ``spans``. Those of orders also come with their ``order_days``.
+    ``distinct`` is a rough count without repeats, by which a Bloom filter is sized.
     """
 
     values: DataFrame
     count: int
     spans: Sequence[tuple[int, int]]
     order_days: Sequence[date] | None = None
+    distinct: int | None = None
 
     @classmethod
     def of(cls, headers: DataFrame, key: str) -> Ids:
@@ -48,15 +50,17 @@ class Ids:
     def of_each(cls, headers: DataFrame, *groups: Sequence[str]) -> list[Ids]:
         """For each group of columns, the ids that any of them holds, all measured in one pass over ``headers``."""
         dated = "date_order" in headers.columns
-        facts = [f"struct(count({name}), min({name}), max({name})) AS {name}" for group in groups for name in group]
+        measures = "struct(count({0}), approx_count_distinct({0}, 0.15), min({0}), max({0})) AS {0}"
+        facts = [measures.format(name) for group in groups for name in group]
         days = f"collect_set(coalesce(date_order, DATE '{NO_DAY}'))" if dated else "NULL"
         found = headers.selectExpr(*facts, f"{days} AS order_days").first()
 
         def measured(group: Sequence[str]) -> Ids:
-            counts, bounds = [found[name][0] for name in group], [end for name in group for end in found[name][1:]]
+            counts, bounds = [found[name][0] for name in group], [end for name in group for end in found[name][2:]]
             bounds = [end for end in bounds if end is not None]
             values = headers.select(group[0] if len(group) == 1 else F.explode(F.array_distinct(F.array(*group))))
             ids = cls.measured(values, sum(counts), min(bounds, default=None), max(bounds, default=None))
+            ids = replace(ids, distinct=sum(found[name][1] for name in group))
             return replace(ids, order_days=found["order_days"]) if list(group) == ["order_id"] else ids
 
         return [measured(group) for group in groups]
@@ -131,7 +135,9 @@ class Ids:
 
     @cached_property
     def _filter(self) -> BloomFilter:
-        return BloomFilter.of(self.values.toDF("id"), "id", self.count)
+        # Every task sends a filter of its own, so its size counts many times. The quarter allows for a low estimate.
+        expected = min(self.count, self.distinct * 5 // 4) if self.distinct else self.count
+        return BloomFilter.of(self.values.toDF("id"), "id", expected)
 
 
 def narrowed(details: DataFrame, headers: DataFrame, key: str) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from stockroute.arguments import Names, name_list
 from stockroute.codes import BOOKED, NOT_LIVE
 from stockroute.defaults import LAST_MONDAY, REPORT_DATE
-from stockroute.functions.profiles import per_profile, per_route
+from stockroute.functions.profiles import lowest_route, per_profile
 from stockroute.functions.workdays import Day, Period, parse_date, previous_working_day
+from stockroute.operators.details import narrowed
+from stockroute.operators.groups import COPIES
 from stockroute.plans.line_listing import described_lines
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
@@ -23,23 +25,26 @@ FARM_AND_CONSTRUCTION = ("Farm Inputs & Equipment", "Construction Materials and
 
 
 def confirmed_order_lines(erp: Erp, period: Period | None = None) -> DataFrame:
-    """One row per booked order line and route of the order's agent, for orders dated in ``period`` or on any day.
+    """One row per booked order line, for orders dated in ``period`` or on any day.
 
-    The agent shown is the partner whose login entered the order. A line with any part unknown is left out.
+    The agent shown is the partner whose login entered the order. A line with any part unknown is left out. The route
+    is the lowest that the order's agent has, and ``copies`` counts them all, so that the others count as duplicates.
     """
     orders = erp.orders.where(F.col("state").isin(*BOOKED))
     if period is None:
         orders = orders.where(F.col("date_order").isNotNull())
+        lines = narrowed(erp.lines, orders.select("order_id"), "order_id")
     else:
         orders = orders.where(period.has_date("date_order"))
         erp = erp.around(orders)
+        lines = erp.lines
     # Orders and lines are each described before they meet, so that no line is shuffled with its order's names.
     headers = (
-        orders.join(per_route(erp.agents.select("agent_id", "profiles")), "agent_id")
+        orders.join(lowest_route(erp.agents.select("agent_id", "profiles"), COPIES), "agent_id")
         .join(erp.partners("user_partner"), "user_partner_id")
         .join(erp.partners("customer"), "customer_id")
     )
-    goods = erp.lines.join(erp.products, "product_id")
+    goods = lines.join(erp.products, "product_id")
     return goods.join(headers, "order_id").selectExpr(
         "order_id AS so_id",
         "order_name AS so_name",
@@ -59,6 +64,7 @@ def confirmed_order_lines(erp: Erp, period: Period | None = None) -> DataFrame:
         "line_id AS sol_id",
         "sale_value AS sol_value",
         "date_order AS date_report",
+        COPIES,
     )
 
 

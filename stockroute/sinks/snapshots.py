@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,7 +60,7 @@ class LoadCounts(NamedTuple):
 
 
 class Offer(NamedTuple):
-    """A load's pinned ``rows``, their ``facts``, and the number of ``candidates`` that they stand for."""
+    """A load's pinned or drafted ``rows``, their ``facts``, and the number of ``candidates`` that they stand for."""
 
     rows: DataFrame
     facts: Part
@@ -158,10 +158,33 @@ class SnapshotTable:
         )
 
     def stage(self, candidates: DataFrame, period: Period | None = None) -> Load:
-        """The first half of ``append``. A staged load that is never published counts for nothing."""
+        """The first half of ``append``. A staged load that is never published counts for nothing.
+
+        Candidates go straight to the load's folder, unless they are stored already or their days were loaded before.
+        """
+        if not is_pinned(candidates) and not (period and any(part.meets(period) for part in self.parts())):
+            return self.stage_draft(self.draft(candidates, period), period)
         with scratch():
             return self._write_unstored(self._offer(candidates, self.schema), period)
 
+    def draft(self, candidates: DataFrame, period: Period | None = None) -> Offer:
+        """Write all candidates as a load would, before their keys are looked at."""
+        part, count = self._write_counted(_with_copies(candidates, self.schema), gather_days=not _is_one_day(period))
+        return Offer(self.rows_of([part]), part, count)
+
+    def stage_draft(self, draft: Offer, period: Period | None = None) -> Load:
+        """Stage a draft as it is if all its keys are new and come once. Otherwise its folder is replaced."""
+        parts, part = self.parts(), draft.facts
+        with scratch():
+            stored = self._stored_keys(parts, draft, period)
+            keys = stack([draft.rows.select(*self.key), stored]).groupBy(*self.key).count()
+            if part.rows and keys.where(F.col("count") > 1).count():
+                # The rows of a large draft stay where they are, but for those that contest a key.
+                gather_days = part.rows <= SMALL_LOAD_ROWS and not _is_one_day(period)
+                part = self._write(self._unstored(draft, stored), gather_days)
+                discard(self.spark, self._folder(draft.facts))
+        return Load(part, draft.candidates, frozenset(known.name for known in parts))
+
     def publish(self, load: Load) -> Load:
         """The second half of ``append``. Returns the load as it was stored, less the keys that others took first.
 
@@ -237,9 +260,11 @@ class SnapshotTable:
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.name}"
 
+    def _measures(self) -> list[Column]:
+        return [total(COPIES).alias(COPIES), *part_facts(self.key[0], F.lit(True))]
+
     def _offer(self, candidates: DataFrame, columns: StructType) -> Offer:
-        rows = _with_copies(candidates, columns)
-        measures = [total(COPIES).alias(COPIES), *part_facts(self.key[0], F.lit(True))]
+        rows, measures = _with_copies(candidates, columns), self._measures()
         if is_pinned(candidates):
             facts = rows.agg(*measures).first().asDict()
         else:
@@ -274,7 +299,7 @@ class SnapshotTable:
     def _write_unstored(self, offer: Offer, period: Period | None) -> Load:
         parts = self.parts()
         new = self._unstored(offer, self._stored_keys(parts, offer, period))
-        part = self._write(new, one_day=period is not None and period.days == 1)
+        part = self._write(new, gather_days=not _is_one_day(period))
         return Load(part, offer.candidates, frozenset(part.name for part in parts))
 
     def _without_taken_keys(self, load: Load, parts: list[Part]) -> Load:
@@ -286,7 +311,7 @@ class SnapshotTable:
                 taken = pin(join_groups(rows.select(*self.key), stored, self.key, "left_semi"))
                 if not taken.isEmpty():
                     left = self._unstored(Offer(rows, staged, staged.rows), taken)
-                    load = load._replace(part=self._write(left, one_day=len(staged.days) == 1))
+                    load = load._replace(part=self._write(left, gather_days=len(staged.days) > 1))
                     discard(self.spark, self._folder(staged))
         return load._replace(checked=frozenset(part.name for part in parts))
 
@@ -307,18 +332,23 @@ class SnapshotTable:
         contested, sole = repeated.divide(rows, KEY_HASH)
         return stack([sole, settled(contested.drop(KEY_HASH), repeated.divide(stored, KEY_HASH)[0])])
 
-    def _write(self, rows: DataFrame, one_day: bool) -> Part:
-        rows = rows.select(*self.schema.names)
-        if not one_day:
+    def _write(self, rows: DataFrame, gather_days: bool) -> Part:
+        return self._write_counted(rows.select(*self.schema.names), gather_days)[0]
+
+    def _write_counted(self, rows: DataFrame, gather_days: bool) -> tuple[Part, int]:
+        """A new folder with ``rows``, and the number of candidates that they stand for."""
+        if gather_days:
             # Rebalancing cuts a busy day into pieces, and the order lets a reader skip the row groups of other days.
             rows = rows.hint("rebalance", REPORT_DAY).sortWithinPartitions(REPORT_DAY, self.key[0])
         # Counted in the writing stage itself, where a retried task is not counted twice.
         seen, folder = Observation(), new_folder(self.path, "load")
-        rows.observe(seen, *part_facts(self.key[0], F.lit(True))).write.parquet(folder)
-        part = Part(folder.removeprefix(f"{self.path}/"), files=Location(self.spark, folder).entry_count(), **seen.get)
+        _with_copies(rows, self.schema).observe(seen, *self._measures()).drop(COPIES).write.parquet(folder)
+        facts = dict(seen.get)
+        count = facts.pop(COPIES)
+        part = Part(folder.removeprefix(f"{self.path}/"), files=Location(self.spark, folder).entry_count(), **facts)
         if not part.rows:
             discard(self.spark, folder)
-        return part
+        return part, count
 
     def _rewrite(self, groups: list[list[Part]]) -> Fold:
         rewritten = side_by_side(self.spark, self._rewrite_group, groups)
@@ -358,6 +388,10 @@ def _with_copies(candidates: DataFrame, columns: StructType) -> DataFrame:
     return conform(candidates, columns, copies.cast("long").alias(COPIES))
 
 
+def _is_one_day(period: Period | None) -> bool:
+    return period is not None and period.days == 1
+
+
 def _parts_of(commit: Commit) -> list[Part]:
     return [Part(**part) for part in commit.state.get("parts", [])]
 

@@ -161,6 +161,15 @@ def csv_column(report: Path, heading: str, section: str = "*") -> list[str]:
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run ``job``, and add up what its stages wrote for shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, job))
+
+
+def written_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and add up the rows that its stages wrote to files."""
+    return sum(stage.outputRecords() for stage in _stages(spark, job))
+
+
+def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -173,4 +182,4 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     stages = {stage for found in jobs for stage in found.stageIds}
     # Spark is quick to forget the stages that it skipped, which wrote nothing.
     known = filter(context.statusTracker().getStageInfo, stages)
-    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in known]

@@ -14,7 +14,7 @@ from stockroute.sinks.snapshots import SnapshotTable
 from stockroute.sources.schemas import DATE, ID, TEXT, record
 from stockroute.streaming.orders import stream_confirmed_order_lines
 from tests.rows import FRIDAY, line, order, partner, product
-from tests.support import frame, shuffled_bytes, values, write_extract, write_table
+from tests.support import frame, shuffled_bytes, values, write_extract, write_table, written_rows
 
 NOTES = record(key=ID, note=TEXT, date_report=DATE)
 
@@ -103,3 +103,24 @@ def test_a_stream_moves_each_described_line_once(spark, sales, tmp_path):
 
 def test_overlapping_writers_move_each_described_line_once(spark, sales, tmp_path):
     assert 0.5 * ONCE < shuffled_bytes(spark, lambda: overlapping_snapshot_loads(spark, sales, tmp_path)) < 2 * ONCE
+
+
+def test_a_stream_writes_each_described_line_once_with_its_agents_lowest_route(spark, tmp_path):
+    routes = [{"route_id": 2, "route_name": "A"}, {"route_id": 1}, {"route_id": 1, "route_name": "B"}, {}, None]
+    source = write_extract(
+        tmp_path / "source",
+        sale_order=[order()],
+        sale_order_line=[line() for _ in range(20)],
+        res_partner=[partner(profiles=routes)],
+        product_product=[product()],
+    )
+    fed, stored = 20, []
+    assert written_rows(spark, lambda: stored.append(stream_confirmed_order_lines(spark, source, tmp_path))) == fed + 20
+    assert values(stored[0], "sol_id", "route_id", "route_name") == [(number, 1, "B") for number in range(1, 21)]
+
+
+def test_a_filter_of_ids_does_not_grow_with_their_repeats(spark, monkeypatch):
+    monkeypatch.setattr("stockroute.operators.details.MAX_BROADCAST_IDS", 0)
+    ids, kept = Ids.of(spark.range(40_000).selectExpr("id % 100 AS key"), "key"), []
+    assert written_rows(spark, lambda: kept.extend(values(ids.narrow(spark.range(200), "id"), "id"))) < 10
+    assert kept == list(range(100))
