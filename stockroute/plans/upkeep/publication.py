@@ -85,15 +85,17 @@ def overlapping_snapshot_loads(
     erp, root = Erp.open(spark, source), output_root(spark, output)
 
     def prepare(period: Period) -> tuple:
-        writer, candidates = snapshot.table(spark, root), pin(snapshot.candidates(erp, period))
-        return writer, writer.stage(candidates, period), candidates.select(*snapshot.key, REPORT_DAY).distinct()
+        writer = snapshot.table(spark, root)
+        draft = writer.draft(snapshot.candidates(erp, period), period)
+        offered = pin(draft.rows.select(*snapshot.key, REPORT_DAY).distinct().groupBy(REPORT_DAY).count())
+        return writer, writer.stage_draft(draft, period), offered
 
     keys = []
     for name, (writer, staged, offered) in zip(periods, side_by_side(spark, prepare, periods.values())):
         stored = writer.rows_of([writer.publish(staged).part]).select(REPORT_DAY, F.lit(True).alias("stored"))
         keys.append(stack([offered, stored]).withColumn("load_name", F.lit(name)))
 
-    offered, inserted = F.count_if(F.isnull("stored")), F.count("stored")
+    offered, inserted = total("count"), F.count("stored")
     accounts = stack(keys).groupBy("load_name", REPORT_DAY).agg(
         offered.alias("offered"), inserted.alias("inserted"), (offered - inserted).alias("duplicates")
     )

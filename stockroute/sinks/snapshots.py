@@ -310,11 +310,16 @@ class SnapshotTable:
             with scratch():
                 taken = pin(join_groups(rows.select(*self.key), stored, self.key, "left_semi"))
                 if not taken.isEmpty():
-                    left = self._unstored(Offer(rows, staged, staged.rows), taken)
-                    load = load._replace(part=self._write(left, gather_days=len(staged.days) > 1))
+                    load = load._replace(part=self._write(self._without(rows, taken), gather_days=False))
                     discard(self.spark, self._folder(staged))
         return load._replace(checked=frozenset(part.name for part in parts))
 
+    def _without(self, rows: DataFrame, taken: DataFrame) -> DataFrame:
+        """Drop the rows of the ``taken`` keys where they lie. Those that merely look taken are told apart by key."""
+        suspects, others = Ids.of(self._hashed(taken).select(KEY_HASH), KEY_HASH).divide(self._hashed(rows), KEY_HASH)
+        spared = pin(join_groups(suspects.select(*self.key), taken, self.key, "left_anti"))
+        return others if spared.isEmpty() else stack([others, join_groups(suspects, spared, self.key, "left_semi")])
+
     def _unstored(self, offer: Offer, stored: DataFrame) -> DataFrame:
         """The smallest offered row of each key that is not ``stored``.
 

@@ -124,3 +124,23 @@ def test_a_filter_of_ids_does_not_grow_with_their_repeats(spark, monkeypatch):
     ids, kept = Ids.of(spark.range(40_000).selectExpr("id % 100 AS key"), "key"), []
     assert written_rows(spark, lambda: kept.extend(values(ids.narrow(spark.range(200), "id"), "id"))) < 10
     assert kept == list(range(100))
+
+
+def test_an_overtaken_load_gives_up_its_taken_keys_without_shuffling_its_rows(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), NOTES, ["key"])
+    late = table.stage(frame(spark, NOTES, [(key, text, f"2024-01-1{key % 3}") for key, text in TEXTS.items()]))
+    table.append(frame(spark, NOTES, [(key, "first", FRIDAY) for key in range(1, 101)]))
+    assert shuffled_bytes(spark, lambda: table.publish(late)) < 0.1 * ONCE
+    assert values(table.read(), "key", "note") == list((TEXTS | dict.fromkeys(range(1, 101), "first")).items())
+
+
+@pytest.mark.parametrize("exceeded", [["MAX_BROADCAST_IDS"], ["MAX_BROADCAST_IDS", "MAX_USEFUL_KEYS"]])
+def test_an_overtaken_load_keeps_the_keys_that_a_filter_mistakes_for_taken(spark, tmp_path, monkeypatch, exceeded):
+    monkeypatch.setattr("stockroute.operators.bloom.MAX_BLOCKS", 1)
+    for limit in exceeded:
+        monkeypatch.setattr(f"stockroute.operators.details.{limit}", 0)
+    table = SnapshotTable(spark, str(tmp_path), NOTES, ["key"])
+    late = table.stage(frame(spark, NOTES, [(key, "late", FRIDAY) for key in [*range(600), None]]))
+    table.append(frame(spark, NOTES, [(key, "first", FRIDAY) for key in [*range(200), None]]))
+    assert table.publish(late).counts == (400, 201)
+    assert values(table.read().where("note = 'late'"), "key") == list(range(200, 600))
