@@ -10,8 +10,8 @@ every sweep, which gives the same tours.
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
-from itertools import chain, count
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain, count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,8 +23,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from stockroute.functions.geo import AXES, EARTH_RADIUS_M
 from stockroute.operators.frames import spread, stack
-from stockroute.operators.groups import join_groups, oversized_groups
+from stockroute.operators.groups import join_groups
 from stockroute.operators.sequences import Sequences
+from stockroute.session import fixed_partitions
 from stockroute.sources.schemas import COUNT, INTEGER, record
 from stockroute.storage import pin
 
@@ -41,8 +42,8 @@ LEAST_GAIN = 1e-4
 
 # Distances and pairs are worked through in blocks that stay in the processor's cache. Their size changes no tour.
 ROWS_PER_BLOCK = 32
-PAIRS_PER_BLOCK = 512
-DROPS_PER_RING = 100
+PAIRS_PER_BLOCK = 128
+DROPS_PER_RING = 50
 
 STOP = record(vehicle_no=INTEGER, stop_no=INTEGER, leg_m=COUNT, tour_m=COUNT, return_m=COUNT)
 
@@ -58,15 +59,24 @@ def plan_tours(
     ``depot`` with the same three, equal within a group. ``capacity`` is a number or an expression of the key, and a
     larger drop travels alone. A sector has at most ``sector_size`` drops, and one more tour.
     """
-    large = pin(oversized_groups(drops, key, SECTORS_PER_TASK * sector_size))
-    plans = [_plan_within_tasks(join_groups(drops, large, key, "left_anti"), key, capacity, sector_size)]
-    if not large.isEmpty():
-        plans.append(_plan_across_tasks(join_groups(drops, large, key, "left_semi"), key, capacity, sector_size))
+    drops, per_task = pin(drops.select(*key, "drop_id", "size", *AXES, "depot")), SECTORS_PER_TASK * sector_size
+    groups = pin(drops.groupBy(*key).agg(F.count("*").alias("group_size")))
+    drops, fits = join_groups(drops, groups, key), F.col("group_size") <= per_task
+    in_small, large = groups.agg(F.sum(F.when(fits, F.col("group_size"))), F.count_if(~fits)).first()
+    tasks = max(fixed_partitions(drops.sparkSession), math.ceil((in_small or 0) / per_task))
+    plans = [_plan_within_tasks(drops.where(fits), key, capacity, sector_size, tasks)]
+    if large:
+        plans.append(_plan_across_tasks(drops.where(~fits), key, capacity, sector_size))
     return stack(plans)
 
 
-def _plan_within_tasks(drops: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int) -> DataFrame:
-    """Shuffle the drops once, however many sweeps their groups take."""
+def _plan_within_tasks(
+    drops: DataFrame, key: Sequence[str], capacity: int | Column, sector_size: int, tasks: int
+) -> DataFrame:
+    """Shuffle the drops once, however many sweeps their groups take.
+
+    The tasks get about equally many drops. The largest groups take longest, so they start first.
+    """
     names, stops = [*key, "drop_id"], STOP.names
 
     def plan(group: pa.Table) -> pa.Table:
@@ -77,20 +87,21 @@ def _plan_within_tasks(drops: DataFrame, key: Sequence[str], capacity: int | Col
         return pa.table([*planned.columns, *_stop_columns(legs)], names=[*names, *stops])
 
     depot = [F.col(f"depot.{axis}").alias(f"depot_{axis}") for axis in AXES]
-    flat = drops.select(*names, "size", *AXES, *depot, F.lit(capacity).alias("payload"))
-    return pin(spread(flat, *key).groupBy(*key).applyInArrow(plan, StructType([*drops.select(names).schema, *STOP])))
+    flat = drops.select(*names, "group_size", "size", *AXES, *depot, F.lit(capacity).alias("payload"))
+    groups = flat.repartitionByRange(tasks, F.desc("group_size"), *key).groupBy("group_size", *key)
+    return pin(groups.applyInArrow(plan, StructType([*drops.select(names).schema, *STOP])))
 
 
 def _settle(depot: np.ndarray, axes: np.ndarray, sizes: np.ndarray, capacity: int, sector_size: int) -> tuple:
     """Sweep one group until it is settled, and give its tours and their legs."""
-    tours, idle = [[drop] for drop in range(len(sizes))], 0
+    tours, idle, known = [[drop] for drop in range(len(sizes))], 0, {}
     for sweep in count():
         sectors = _cut_into_sectors(tours, depot, axes, sector_size, sweep * GOLDEN_ANGLE)
         tours, legs, total_m, saved_m = [], [], 0, 0
         for sector in sectors:
             drops, stops = np.fromiter(chain(*sector), int), np.fromiter(map(len, sector), int)
             coordinates = np.column_stack([depot, axes[:, drops]]).ravel()
-            new_tours, new_legs, length, saved = _plan_sector(coordinates, sizes[drops], stops, capacity)
+            new_tours, new_legs, length, saved = _plan_sector(coordinates, sizes[drops], stops, capacity, known)
             drop_at = [None, *drops.tolist()]
             tours += [[drop_at[point] for point in tour] for tour in new_tours]
             legs, total_m, saved_m = legs + new_legs, total_m + length, saved_m + saved
@@ -192,145 +203,207 @@ def _plan_sectors(coordinates: pd.Series, sizes: pd.Series, stops: pd.Series, ca
     return pd.DataFrame(plans, columns=["tours", "legs", "total_m", "saved_m"])
 
 
-def _plan_sector(coordinates: np.ndarray, sizes: np.ndarray, stops: np.ndarray, capacity: int) -> tuple:
+def _plan_sector(
+    coordinates: np.ndarray, sizes: np.ndarray, stops: np.ndarray, capacity: int, known: dict | None = None
+) -> tuple:
     """Improve both a fresh plan and the present tours, and keep the shorter.
 
     Point 0 is the depot. The drops follow, tour by tour, and ``stops`` says how many each tour has. The present tours
-    are single drops or come from an earlier sweep, so they need untangling only if they change.
+    are single drops or come from an earlier sweep, so they need untangling only if they change. Many fresh tours come
+    up again in later sweeps, so ``known`` keeps the untangled order of every sequence of places.
     """
-    metres, sizes = _distances(coordinates.reshape(3, -1)), np.append(0, sizes)
+    # The drops are renumbered by size, so that the few which a well-filled tour has room for lie side by side.
+    given = np.append(0, np.argsort(sizes) + 1)
+    points, axes = np.argsort(given)[1:], coordinates.reshape(3, -1).take(given, axis=1)
+    metres, sizes, capacity = _distances(axes), np.append(0, sizes)[given], int(capacity)
+    known = {} if known is None else known
+
+    def legs_of(plan: list) -> list[int]:
+        path = _path_of(plan)
+        return metres[path[:-1], path[1:]].tolist()
+
+    def untangled(tour: list[int]) -> list[int]:
+        places = axes.take(tour, axis=1).tobytes()
+        if places not in known:
+            known[places] = _untangle(tour, metres)
+        return [tour[place] for place in known[places]]
 
-    def legs(tour: Sequence[int]) -> list[int]:
-        return metres[[0, *tour], [*tour, 0]].tolist()
+    def improved(plan: list) -> tuple[list[list[int]], list[int]]:
+        plan = _move_drops(plan, metres, sizes, capacity)
+        plan = [tour if tuple(tour) in unchanged else untangled(tour) for tour in plan]
+        return plan, legs_of(plan)
 
-    def length(plan: list) -> int:
-        return int(metres[_legs_of(plan)].sum(dtype=np.int64))
+    present = _pieces(points.tolist(), stops.tolist())
+    unchanged = set(map(tuple, present))
+    plans = [_join_by_savings(metres, sizes, capacity, points), *([present] if stops.max() > 1 else [])]
+    best, legs = min(map(improved, plans), key=lambda found: sum(found[1]))
+    tours = _pieces(given[list(chain(*best))].tolist(), map(len, best))
+    return tours, _pieces(legs, [len(tour) + 1 for tour in best]), sum(legs), sum(legs_of(present)) - sum(legs)
 
-    def improved(plan: list) -> list[list[int]]:
-        return [
-            tour if tuple(tour) in untangled else _untangle(np.array([0, *tour, 0]), metres)[1:-1].tolist()
-            for tour in _move_drops(plan, metres, sizes, capacity)
-        ]
 
-    present = [tour.tolist() for tour in np.split(np.arange(1, len(sizes)), np.cumsum(stops)[:-1])]
-    untangled = set(map(tuple, present))
-    plans = [_join_by_savings(metres, sizes, capacity), *([present] if stops.max() > 1 else [])]
-    best = min(map(improved, plans), key=length)
-    return best, [legs(tour) for tour in best], length(best), length(present) - length(best)
+def _pieces(values: list, lengths: Iterable[int]) -> list[list]:
+    return [values[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
 
 
 def _distances(axes: np.ndarray) -> np.ndarray:
     """Whole metres over the surface between all points. Each pair is worked out once, and mirrored."""
     points, diameter = axes.shape[1], 2 * EARTH_RADIUS_M
-    metres = np.empty((points, points), np.int32)
+    metres, space = np.empty((points, points), np.int32), np.empty(3 * ROWS_PER_BLOCK * points)
+    # The product of (a, 1) and (1, -b) is exactly a - b, and takes less time than a broadcast subtraction.
+    left, right = np.stack([axes, np.ones_like(axes)], axis=2), np.stack([np.ones_like(axes), -axes], axis=1)
+    spans_the_earth = np.ptp(axes, axis=1).sum() > EARTH_RADIUS_M
     for first in range(0, points, ROWS_PER_BLOCK):
-        rows = slice(first, first + ROWS_PER_BLOCK)
-        x, y, z = (axis[rows, None] - axis[first:] for axis in axes)
-        way = np.square(x, out=x)
-        way += np.square(y, out=y)
-        way += np.square(z, out=z)
+        last = min(first + ROWS_PER_BLOCK, points)
+        gaps = space[: 3 * (last - first) * last].reshape(3, -1, last)
+        way, y, z = np.square(np.matmul(left[:, first:last], right[:, :, :last], out=gaps), out=gaps)
+        way += y
+        way += z
         np.divide(np.sqrt(way, out=way), diameter, out=way)
-        np.multiply(np.arcsin(np.minimum(way, 1, out=way), out=way), diameter, out=way)
+        if spans_the_earth:
+            np.minimum(way, 1, out=way)
+        np.multiply(np.arcsin(way, out=way), diameter, out=way)
         block = np.add(way, 0.5, out=way).astype(np.int32)
-        metres[rows, first:], metres[first:, rows] = block, block.T
+        metres[first:last, :last], metres[:last, first:last] = block, block.T
     return metres
 
 
-def _legs_of(tours: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """The points at which the legs of all tours start, and those at which they end."""
-    path = np.fromiter(chain([0], *([*tour, 0] for tour in tours)), int)
-    return path[:-1], path[1:]
+def _path_of(tours: Iterable[list[int]]) -> np.ndarray:
+    """The points of all tours in a row, with the depot before, between and after them."""
+    path = [0]
+    for tour in tours:
+        path += tour
+        path.append(0)
+    return np.fromiter(path, int, len(path))
 
 
 def _move_drops(tours: list[list[int]], metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Keep moving drops into legs of other tours that have room, wherever that shortens the whole.
 
-    ``offers`` holds each tour's shortest detour to every drop that it has room for. A move outdates only two tours.
+    ``offers`` holds each tour's shortest detour to every drop that it has room for. A move outdates only two tours,
+    and if the drops are numbered by size, a tour is not even measured against those that it has no room for.
     """
     tours, never = [list(tour) for tour in tours], np.iinfo(metres.dtype).max
     offers = np.empty((len(tours), len(sizes)), metres.dtype)
     saved, owners, places = np.zeros((3, len(sizes)), int)
-    touched = range(len(tours))
+    touched, trips, by_size = list(range(len(tours))), {}, (sizes[:-1] <= sizes[1:]).all()
     while touched:
-        for number in touched:
-            path = np.array([0, *tours[number], 0])
-            drops, legs = path[1:-1], metres[path[:-1], path[1:]]
-            saved[drops] = legs[:-1] + legs[1:] - metres[path[:-2], path[2:]]
-            owners[drops], places[drops] = number, np.arange(len(drops))
-            ways = metres[path]
+        path, numbers = _path_of(tours[number] for number in touched), np.array(touched)
+        at_depot, drops, legs = (path == 0).nonzero()[0], path[1:-1], metres[path[:-1], path[1:]]
+        leg_counts = at_depot[1:] - at_depot[:-1]
+        carriers = numbers.repeat(leg_counts)[1:]
+        saved[drops] = legs[:-1] + legs[1:] - metres[path[:-2], path[2:]]
+        owners[drops], places[drops] = carriers, np.arange(len(drops))
+        rooms = np.where(leg_counts > 1, capacity - np.add.reduceat(sizes[path], at_depot[:-1]), -1)
+        widths = sizes.searchsorted(rooms, "right").tolist() if by_size else [len(sizes)] * len(touched)
+        offers[numbers] = never
+        for number, (start, end), width in zip(touched, pairwise(at_depot.tolist()), widths):
+            trips[number] = trip, lengths = path[start : end + 1], legs[start:end]
+            ways = metres[trip, :width]
             detours = ways[:-1] + ways[1:]
-            detours -= legs[:, None]
-            room = capacity - sizes[drops].sum() if len(drops) else -1
-            offers[number] = np.where(sizes <= room, detours.min(axis=0), never)
-            offers[number, path] = never
+            detours -= lengths[:, None]
+            np.minimum.reduce(detours, out=offers[number, :width])
+        if not by_size:
+            offers[numbers] = np.where(sizes <= rooms[:, None], offers[numbers], never)
+        offers[carriers, drops] = offers[:, 0] = never
 
         costs = offers.min(axis=0) - saved
-        useful = np.flatnonzero(costs < 0)
-        best_first = useful[np.lexsort((places[useful], owners[useful], costs[useful]))]
+        useful = (costs < 0).nonzero()[0]
+        moves = costs[useful], owners[useful], places[useful], useful, offers[:, useful].argmin(axis=0)
 
         # Moves that share no tour do not affect each other, so the best of them are all made at once.
-        moves, touched = (best_first, owners[best_first], offers[:, best_first].argmin(axis=0)), set()
-        for drop, source, target in np.column_stack(moves).tolist():
-            if touched.isdisjoint((source, target)):
-                touched |= {source, target}
-                starts, ends = _legs_of([tours[target]])
+        changed = set()
+        for _, source, _, drop, target in sorted(zip(*[column.tolist() for column in moves])):
+            if source not in changed and target not in changed:
+                changed |= {source, target}
+                trip, lengths = trips[target]
+                ways = metres[drop][trip]
                 tours[source].remove(drop)
-                tours[target].insert((metres[drop, starts] + metres[drop, ends] - metres[starts, ends]).argmin(), drop)
+                tours[target].insert((ways[:-1] + ways[1:] - lengths).argmin(), drop)
+        touched = list(changed)
     return [tour for tour in tours if tour]
 
 
-def _join_by_savings(metres: np.ndarray, sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Begin with a tour per drop, and keep joining the two tour ends that save most and fit one vehicle."""
+def _join_by_savings(
+    metres: np.ndarray, sizes: np.ndarray, capacity: int, points: np.ndarray | None = None
+) -> list[list[int]]:
+    """Begin with a tour per drop, and keep joining the two tour ends that save most and fit one vehicle.
+
+    Ties go to the drops that come first in ``points``, by default to the lowest.
+    """
+    points = np.arange(1, len(sizes)) if points is None else points
     tour_of, loads, end_loads = list(range(len(sizes))), sizes.tolist(), sizes.astype(np.int64)
-    tours, closed = {point: [point] for point in range(1, len(sizes))}, np.iinfo(np.int64).max
-    for first, second in chain.from_iterable(_joinable_pairs(metres, end_loads, capacity)):
-        kept, added = tour_of[first], tour_of[second]
-        if kept == added or not kept or not added or loads[kept] + loads[added] > capacity:
+    tours, closed, shown = {point: [point] for point in points.tolist()}, capacity + 1, memoryview(end_loads)
+    for first, second in chain.from_iterable(_joinable_pairs(metres, points, end_loads, capacity)):
+        load = loads[first] + loads[second]
+        if load > capacity or (kept := tour_of[first]) == tour_of[second]:
             continue
-        head, tail = tours[kept], tours.pop(added)
-        tours[kept] = tour = (head if head[-1] == first else head[::-1]) + (tail if tail[0] == second else tail[::-1])
-        loads[kept] += loads[added]
+        tour, tail = tours[kept], tours.pop(tour_of[second])
+        if tour[-1] != first:
+            tour.reverse()
+        tour += tail if tail[0] == second else tail[::-1]
         # Only a tour's ends can be joined again, so only they keep its number and its load.
-        tour_of[first] = tour_of[second] = 0
-        tour_of[tour[0]] = tour_of[tour[-1]] = kept
-        end_loads[first] = end_loads[second] = closed
-        end_loads[tour[0]] = end_loads[tour[-1]] = loads[kept]
+        start, end = tour[0], tour[-1]
+        tour_of[end] = kept
+        loads[first] = loads[second] = shown[first] = shown[second] = closed
+        loads[start] = loads[end] = shown[start] = shown[end] = load
     return list(tours.values())
 
 
-def _joinable_pairs(metres: np.ndarray, end_loads: np.ndarray, capacity: int) -> Iterator[Iterator[tuple[int, int]]]:
+def _joinable_pairs(
+    metres: np.ndarray, points: np.ndarray, end_loads: np.ndarray, capacity: int
+) -> Iterator[Iterator[tuple[int, int]]]:
     """Blocks of the pairs that save something, best first, less those that ``end_loads`` rules out when a block is due.
 
     Loads only grow, so a pair that is ruled out could never be joined. A pair saves at most the round trip to its
     nearer drop, so drops are let in ring by ring from the outside, and most are inside a tour before many more come.
     """
-    from_depot, bits = metres[0].astype(np.int64), len(metres).bit_length()
+    from_depot, bits = metres[0], len(metres).bit_length()
     # The two metres cover the rounding of a pair's three distances.
-    most_saved = 2 * from_depot + 2
-    for least in [*np.sort(most_saved)[-DROPS_PER_RING::-DROPS_PER_RING].clip(1).tolist(), 1]:
-        ends = np.flatnonzero((most_saved >= least) & (end_loads <= capacity))
-        costs = metres[ends].take(ends, axis=1) - metres[0, ends, None] - metres[0, ends]
-        wanted = (costs <= -least) & (ends[:, None] < ends) & (end_loads[ends, None] <= capacity - end_loads[ends])
-        # With the pair in the low bits, one sort of plain numbers also settles the ties.
-        cells = np.flatnonzero(wanted)
-        cells = np.sort(costs.take(cells).astype(np.int64) << 2 * bits | cells) & (4**bits - 1)
+    most_saved = 2 * from_depot[points] + 2
+    for least in dict.fromkeys([*np.sort(most_saved)[-DROPS_PER_RING::-DROPS_PER_RING].clip(1).tolist(), 1]):
+        ends = points[(most_saved >= least) & (end_loads[points] <= capacity)]
+        loads, ways_out, turns = end_loads[ends], from_depot[ends], np.arange(len(ends), dtype=np.int32)
+        # Of two tours that fit one vehicle, one fills at most half of it. Each pair is found from its first such end.
+        is_light = loads <= capacity // 2
+        light = turns[is_light]
+        costs = metres.take(ends[light], axis=0).take(ends, axis=1)
+        costs -= ways_out
+        costs -= ways_out[light, None]
+        wanted = costs <= -least
+        wanted &= light[:, None] < np.where(is_light, turns, len(ends))
+        wanted &= loads[light, None] <= capacity - loads
+        cells = wanted.ravel().nonzero()[0]
         rows = cells // max(len(ends), 1)
-        pairs = ends[np.stack([rows, cells - rows * len(ends)])]
-        for first in range(0, len(cells), PAIRS_PER_BLOCK):
-            firsts, seconds = pairs[:, first : first + PAIRS_PER_BLOCK]
-            fits = end_loads[firsts] <= capacity - end_loads[seconds]
-            yield zip(firsts[fits].tolist(), seconds[fits].tolist())
-
-
-def _untangle(path: np.ndarray, metres: np.ndarray) -> np.ndarray:
-    """Reverse the stretch of a round trip that shortens it most, until none does."""
-    while len(path) > 4:
-        between = metres.take(path[:, None] * len(metres) + path)
-        legs = between.diagonal(1)
-        gains = legs[:, None] + legs - between[:-1, :-1] - between[1:, 1:]
-        np.fill_diagonal(gains, 0)
-        before, last = divmod(gains.argmax(), len(legs))
+        one, other = light.astype(int)[rows], cells - rows * len(ends)
+        # With the pair in the low bits, one sort of plain numbers also settles the ties.
+        ranked = (costs.take(cells).astype(np.int64) << bits | np.minimum(one, other)) << bits | np.maximum(one, other)
+        ranked.sort()
+        firsts, seconds = ends[ranked >> bits & 2**bits - 1], ends[ranked & 2**bits - 1]
+        block = PAIRS_PER_BLOCK
+        while len(firsts):
+            yield zip(firsts[:block].tolist(), seconds[:block].tolist())
+            firsts, seconds = firsts[block:], seconds[block:]
+            fitting = (end_loads[firsts] <= capacity - end_loads[seconds]).nonzero()[0]
+            firsts, seconds, block = firsts[fitting], seconds[fitting], block + block // 4
+
+
+def _untangle(tour: list[int], metres: np.ndarray) -> list[int]:
+    """Reverse the stretch of a round trip that shortens it most, until none does, and give its stops' new order."""
+    order = list(range(len(tour)))
+    if len(tour) < 3:
+        return order
+    path, legs = np.array([0, *tour, 0]), len(tour) + 1
+    between = metres.take(path[:, None] * len(metres) + path)
+    lengths, gains = between.diagonal(1), np.empty((legs, legs), metres.dtype)
+    starts, ends, same_leg = between[:-1, :-1], between[1:, 1:], gains.ravel()[:: legs + 1]
+    while True:
+        np.add(lengths[:, None], lengths.copy(), out=gains)
+        gains -= starts
+        gains -= ends
+        same_leg.fill(0)
+        before, last = divmod(int(gains.argmax()), legs)
         if gains[before, last] <= 0:
-            break
-        path[before + 1 : last + 1] = path[last:before:-1].copy()
-    return path
+            return order
+        order[before:last] = order[before:last][::-1]
+        between[before + 1 : last + 1] = between[last:before:-1]
+        between[:, before + 1 : last + 1] = between[:, last:before:-1]

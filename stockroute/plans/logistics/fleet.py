@@ -121,10 +121,10 @@ def as_drops(orders: DataFrame) -> DataFrame:
     visit = ["load_date", "agent_id", "capacity"]
     ends = [F.min("item").alias("drop_id"), F.max("item").alias("last_item")]
     totals = orders.groupBy(*visit).agg(*ends, F.sum("size").alias("load"))
-    orders, fits = join_groups(orders, totals, visit), F.col("load") <= F.col("capacity")
+    orders, fits = pin(join_groups(orders, totals, visit)), F.col("load") <= F.col("capacity")
     packed = pack(orders.where(~fits).drop("drop_id", "last_item"), visit, F.col("capacity"))
     bins = packed.groupBy(*visit, "bin_no").agg(*ends)
-    return stack([orders.where(fits), join_groups(packed, bins, [*visit, "bin_no"])])
+    return stack([orders.where(fits), pin(join_groups(packed, bins, [*visit, "bin_no"]))])
 
 
 def vehicle_route_plan(spark: SparkSession, source: Source) -> DataFrame:
@@ -173,7 +173,7 @@ def _on_tours(orders: DataFrame, depot_name: str) -> tuple[DataFrame, DataFrame]
     day = ["load_date", depot_name]
     sized = orders.withColumns({"item": F.col("order_id"), "size": _size(F.col("capacity"))})
     sized = pin(sized.select(*day, "capacity", "agent_id", "item", "weight_kg", "size", *AXES, "depot"))
-    bundled = pin(as_drops(sized.where(F.col("depot").isNotNull())))
+    bundled = as_drops(sized.where(F.col("depot").isNotNull()))
     drops = bundled.groupBy(*day, "capacity", "drop_id", *AXES, "depot").agg(F.sum("size").alias("size"))
     tours = plan_tours(drops, [*day, "capacity"], F.col("capacity")).drop("capacity")
     return bundled.drop(*AXES, "depot").join(tours, [*day, "drop_id"]), sized.where(F.col("depot").isNull())

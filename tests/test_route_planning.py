@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockroute.functions.geo import AXES, cartesian
 from stockroute.operators.nearest import nearest_within
 from stockroute.operators.packing import pack
-from stockroute.operators.tours import _distances, _join_by_savings, _move_drops, plan_tours
+from stockroute.operators.tours import _distances, _join_by_savings, _move_drops, _settle, _untangle, plan_tours
 from stockroute.operators.walks import nearest_neighbour_walks
 from stockroute.plans.logistics.fleet import (
     estimated_depots,
@@ -421,3 +421,49 @@ def test_drops_are_moved_until_no_move_to_another_tour_would_help(places):
 def test_moving_drops_never_holds_a_table_of_every_drop_and_leg():
     apart, sizes = sector(8, 1000)
     assert peak_bytes(_move_drops, _join_by_savings(apart, sizes, 600), apart, sizes, 600) < 8 * apart.size
+
+
+@pytest.mark.parametrize("places", [1, 6])
+def test_numbering_the_drops_by_size_changes_neither_the_joins_nor_the_moves(places):
+    apart, sizes = sector(11, 330, places)
+    given = np.argsort(sizes, kind="stable")
+    by_size = apart[np.ix_(given, given)], sizes[given], 100
+    joined, expected = _join_by_savings(*by_size, np.argsort(given)[1:]), _join_by_savings(apart, sizes, 100)
+    assert [given[tour].tolist() for tour in joined] == expected
+    assert [given[tour].tolist() for tour in _move_drops(joined, *by_size)] == _move_drops(expected, apart, sizes, 100)
+
+
+@pytest.mark.parametrize("drops", [1, 2, 3, 40])
+def test_no_reversed_stretch_would_shorten_an_untangled_tour(drops):
+    apart, _ = sector(12, drops)
+    tour = [place + 1 for place in _untangle(list(range(1, drops + 1)), apart)]
+    assert sorted(tour) == list(range(1, drops + 1))
+    for (a, b), (c, d) in permutations(pairwise([0, *tour, 0]), 2):
+        assert apart[a, b] + apart[c, d] <= apart[a, c] + apart[b, d]
+
+
+def test_a_tour_that_comes_up_again_in_a_later_sweep_is_untangled_only_once(monkeypatch):
+    rng, seen = np.random.default_rng(13), []
+
+    def recording(tour, apart):
+        seen.append(apart[0, tour].tobytes())
+        return _untangle(tour, apart)
+
+    monkeypatch.setattr("stockroute.operators.tours._untangle", recording)
+    north, east = np.radians(rng.random((2, 301)))
+    axes = 6_371_000 * np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    tours, _ = _settle(axes[:, 0], axes[:, 1:], rng.integers(1, 20, 300), 100, 100)
+    assert sorted(chain(*tours)) == list(range(300))
+    assert len(tours) < len(seen) == len(set(seen))
+
+
+def test_days_are_dealt_to_tasks_by_their_drops_and_the_largest_start_first(spark):
+    rng, depot = random.Random(14), (1.0, 36.0)
+    rows = [(day, number, 9, *at) for day in range(1, 31) for number, at in enumerate(scatter(rng, day, depot, 0.3))]
+    at_depot = F.struct(*[value.alias(axis) for axis, value in cartesian(*map(F.lit, depot)).items()])
+    drops = located(spark, "day int, drop_id long, size long", rows).withColumn("depot", at_depot)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("int")
+    dealt = values(plan_tours(drops, ["day"], 300, sector_size=2).withColumn("task", task), "day", "task")
+    tasks = [number for _, number in dealt]
+    assert len(tasks) == len(rows) and tasks == sorted(tasks, reverse=True)
+    assert max(map(tasks.count, tasks)) <= 80
