Let a rehearsal's loads share one pass over the source

Symptom: atomic_snapshot_publish ran every snapshot's scans and joins twice, once for each of its two periods.
Evidence: on 0.11 GB of tables it read 56.1M rows in 192 scans and 359 stages, and scanned sale_order 30 times.
Fix: work out both periods' candidates once, store them for the run, and give each load its days. Confirmed lines keep their two passes, because copying their wide rows measured dearer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3560 -> 3057 s, shuffle 6.51 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 5.30 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 246 -> 261 MB; at 6 GB of input CPU 12377 -> 9736 s, shuffle 45.56 -> 42.49 GB, spill 0.00 -> 0.00 GB, read 40.54 -> 31.24 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 738 -> 772 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from stockroute.functions.amounts import total
 from stockroute.functions.workdays import Day, Period, parse_date
 from stockroute.operators.frames import stack
 from stockroute.plans.sales.order_lines import CONFIRMED_ORDER_LINES
+from stockroute.plans.snapshot import Snapshot
 from stockroute.plans.upkeep.backfill import SNAPSHOTS, known_snapshots
 from stockroute.sinks.snapshot_parts import REPORT_DAY
 from stockroute.sources.erp import Erp, Source
@@ -28,6 +30,16 @@ OVERLAPPING_LOADS = {
 }
 
 
+def _with_pinned_candidates(snapshot: Snapshot, erp: Erp, *periods: Period) -> Snapshot:
+    """The same snapshot for loads of ``periods``, which then share one pass over the source.
+
+    That is sound because a day's candidates are the same whichever period they are worked out with.
+    """
+    whole = Period(min(period.start for period in periods), max(period.end for period in periods))
+    candidates = pin(snapshot.candidates(erp, whole))
+    return replace(snapshot, candidates=lambda _, period: candidates.where(period.has_date(REPORT_DAY)))
+
+
 def atomic_snapshot_publish(
     spark: SparkSession,
     source: Source,
@@ -59,8 +71,11 @@ def atomic_snapshot_publish(
                 total(F.col(measure).cast("decimal(28,3)")).cast("double").alias("measure_total"),
             )
 
-        snapshot.load(erp, first, snapshot.table(spark, root))
         with scratch():
+            # Confirmed lines are as many as their source rows and wider, so a copy costs more than a second pass.
+            if snapshot is not CONFIRMED_ORDER_LINES:
+                snapshot = _with_pinned_candidates(snapshot, erp, first, second)
+            snapshot.load(erp, first, snapshot.table(spark, root))
             before, candidates = seen("before"), pin(snapshot.candidates(erp, second))
             snapshot.table(spark, root).stage(candidates, second)
             stopped = seen("stopped")

@@ -169,6 +169,11 @@ def written_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(stage.outputRecords() for stage in _stages(spark, job))
 
 
+def read_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and add up the rows that its stages read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, job))
+
+
 def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
