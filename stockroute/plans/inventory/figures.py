@@ -10,7 +10,7 @@ import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
@@ -51,6 +51,12 @@ PRICE = dict(create_date=TIME, id=ID, price_unit=MONEY, uom_factor=FACTOR, date_
 PRICE_KEY = dict(product_id=ID, invoice_type=TEXT)
 MOVE = dict(id=ID, product_id=ID, store=ID, qty=BASE_QUANTITY, dated=FLAG, unit=FLAG)
 
+# The columns of a changed row that decide what it counts for with its product.
+DECISIVE = {
+    MOVES: ("id", "state", "location_id", "location_dest_id", "product_qty", "uom_factor", "uom_name", "write_date"),
+    LINES: (*PRICE, "invoice_type", "invoice_state", "invoice_number", "quantity"),
+}
+
 STORED = {
     # What each source row counts for. A move's ``store`` is the one that it enters, and null if it leaves.
     MOVES: Table(signed(**MOVE), ("id",), consolidated),
@@ -144,11 +150,22 @@ def _note(tables: TableSet, name: str, changes: DataFrame | None) -> DataFrame:
     marked = stack([changes, empty(tables.spark, CHANGE_MARKS)]).dropna(subset="id").fillna({DELETED: False})
     marked = conform(marked, TABLES[name], *CHANGE_MARKS.names)
     final = latest_per_key(marked, ["id"], F.struct(CHANGE_NO, DELETED, F.xxhash64(*TABLES[name].names)))
+    before = tables.read(name)
+    if tables.notes:
+        # Looking up the ids takes several passes, each of which would otherwise work out the changes anew.
+        final, ids = _pin_with_ids(final.select("product_id", *DECISIVE[name], DELETED))
+        before = ids.located().matching(before, "id")
     after = counted(final.where(~F.col(DELETED) & F.isnotnull("product_id"))).select(*schema.names[:-1])
-    before = Ids.of(marked, "id").located().matching(tables.read(name), "id") if tables.notes else tables.read(name)
     return tables.append(name, differences(before, after))
 
 
+def _pin_with_ids(rows: DataFrame) -> tuple[DataFrame, Ids]:
+    """Store ``rows``, and measure their ids on the way."""
+    seen, facts = Observation(), [F.count("id").alias("count"), F.min("id").alias("lowest")]
+    stored = pin(rows.observe(seen, *facts, F.max("id").alias("highest")))
+    return stored, Ids.measured(stored.select("id"), **seen.get)
+
+
 def _update_totals(tables: TableSet, moves: DataFrame, lines: DataFrame, sales_from: date) -> None:
     """Every total is a sum, so a batch only appends what it adds. Days that leave the sales period are taken back."""
     qty, day = F.round("qty", 3), F.col("date_invoice")

@@ -2,8 +2,9 @@
 
 import pytest
 
+from stockroute.plans.inventory.figures import LINES, MOVES, ProductFigures
 from stockroute.plans.upkeep.publication import atomic_snapshot_publish
-from tests.rows import issue, product, request
+from tests.rows import FRIDAY, bill_line, issue, product, receipt, request
 from tests.support import read_rows, values
 
 # So many rows that count for nothing outweigh all else, so that the rows read tell how often their table was scanned.
@@ -31,3 +32,17 @@ def test_the_loads_of_a_rehearsal_share_one_pass_over_the_source(spark, erp_with
     read = read_rows(spark, lambda: seen.extend(values(atomic_snapshot_publish(spark, erp, start, end, **options))))
     assert {row[1]: row[2:] for row in seen} == {"before": before, "stopped": before, "after": after}
     assert ONCE < read < 1.5 * ONCE
+
+
+def test_a_night_reads_its_changes_once_however_odd_they_are(spark, erp_with, tmp_path):
+    figures = ProductFigures(spark, tmp_path)
+    start = erp_with(stock_move=[receipt(product_qty=10)] * 3, account_invoice_line=[bill_line(price_unit=7)])
+    figures.apply(1, {name: start.table(name) for name in (MOVES, LINES)}, FRIDAY)
+
+    edited = receipt(id=1, product_qty=4)
+    odd = [edited, edited, receipt(id=2, product_id=None, product_qty=10), receipt(id=None, product_qty=99)]
+    erp = erp_with(stock_move=odd + [receipt(id=5)] * ONCE)
+    changes = {MOVES: erp.table(MOVES).where("product_qty > 0"), LINES: erp.table(LINES).limit(0)}
+    read = read_rows(spark, lambda: figures.apply(2, changes, FRIDAY))
+    assert values(figures.read(), "product_id", "qoh", "purchase_unit_price") == [(1, 14, 7)]
+    assert ONCE < read < 1.5 * ONCE
