@@ -15,10 +15,11 @@ from stockroute.operators.details import Ids, join_details
 from stockroute.operators.groups import COPIES, smallest_per_key
 from stockroute.plans.snapshot import Snapshot
 from stockroute.sinks.csv_reports import Report
-from stockroute.sources.erp import Erp, Source
+from stockroute.sources.erp import PARTNER_ROLES, Erp, Source
 from stockroute.sources.schemas import DATE, DOUBLE, ID, INVOICE_LINKS, TEXT, record
 from stockroute.storage import pin
 
+ORDER = ("order_id", "order_name", "state", "date_order", "confirmation_date", "date_delivery", *PARTNER_ROLES)
 INVOICE = ("invoice_number", "receipt_ref", "invoice_state")
 
 
@@ -32,7 +33,7 @@ def _next_day_orders(erp: Erp, period: Period) -> DataFrame:
 
 
 def _invoice_lines_of(erp: Erp, orders: DataFrame) -> DataFrame:
-    lines = erp.lines.join(orders, "order_id", "left_semi").select("order_id", "line_id")
+    lines = pin(erp.lines.join(orders, "order_id", "left_semi").select("order_id", "line_id"))
     billing = erp.linked_to(INVOICE_LINKS, lines.select("line_id"))
     return join_details(lines, billing.invoice_lines_by_order_line, "line_id")
 
@@ -55,7 +56,8 @@ def delivery_manifest(erp: Erp, period: Period, link: str = "line") -> DataFrame
     Of an invoice's lines for one product the smallest is taken, and ``copies`` counts them. ``link="header"`` reads the
     line ids of that link as order and invoice ids, which only serves to reproduce snapshots that were stored that way.
     """
-    orders = _next_day_orders(erp, period)
+    # The orders, and then their lines, are each needed to measure ids, to thin out the next table and to join it.
+    orders = pin(_next_day_orders(erp, period).select(*ORDER))
     erp = erp.around(orders)
     invoices = _invoices_of(erp, orders, link)
     billing = erp.among("account_invoice_line", "invoice_id", invoices.select("invoice_id"))

@@ -3,8 +3,9 @@
 import pytest
 
 from stockroute.plans.inventory.figures import LINES, MOVES, ProductFigures
+from stockroute.plans.upkeep.backfill import backfill_snapshots
 from stockroute.plans.upkeep.publication import atomic_snapshot_publish
-from tests.rows import FRIDAY, bill_line, issue, product, receipt, request
+from tests.rows import FRIDAY, bill_line, invoice_line, issue, line, order, partner, product, receipt, request
 from tests.support import read_rows, values
 
 # So many rows that count for nothing outweigh all else, so that the rows read tell how often their table was scanned.
@@ -46,3 +47,19 @@ def test_a_night_reads_its_changes_once_however_odd_they_are(spark, erp_with, tm
     read = read_rows(spark, lambda: figures.apply(2, changes, FRIDAY))
     assert values(figures.read(), "product_id", "qoh", "purchase_unit_price") == [(1, 14, 7)]
     assert ONCE < read < 1.5 * ONCE
+
+
+def test_a_backfill_of_manifests_reads_orders_and_lines_once(spark, erp_with):
+    confirmed = order(id=1, state="progress", confirmation_date="2024-01-19 09:00")
+    orders = [confirmed, confirmed, confirmed | {"id": None}, confirmed | {"id": 2, "confirmation_date": None}]
+    erp = erp_with(
+        sale_order=orders + [confirmed | {"id": 3, "state": "draft"}] * ONCE,
+        sale_order_line=[line(id=1), line(id=1), line(id=None)] + [line(order_id=3)] * ONCE,
+        account_invoice_line=[invoice_line(sale_line_id=1, quantity=6), invoice_line(invoice_id=2)],
+        res_partner=[partner()],
+        product_product=[product()],
+    )
+    options, days = {"start": "2024-01-19", "end": "2024-01-21", "snapshots": "load_delivery_manifest"}, []
+    read = read_rows(spark, lambda: days.extend(values(backfill_snapshots(spark, erp, **options))))
+    assert [day[1:] for day in days] == [("2024-01-19", 1, 6), ("2024-01-20", 0, 0)]
+    assert 2 * ONCE < read < 2.5 * ONCE
